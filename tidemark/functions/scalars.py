@@ -1,0 +1,117 @@
+"""Numbers, dates and arrays. Bad input gives NULL, with or without ANSI mode, in any time zone."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SECONDS_PER_DAY = 86_400
+# 10000-01-01T00:00:00Z, the first instant that no four-digit year covers.
+EPOCH_SECONDS_END = 253_402_300_800
+
+DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Turn SQL text into columns, for the DataFrame methods that take no text, such as ``agg``."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def listed(expressions: Iterable[object]) -> str:
+    """Join expressions into an argument list."""
+    return ", ".join(map(str, expressions))
+
+
+def literal(text: str) -> str:
+    """Quote any text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """An array of string literals."""
+    return f"array({listed(map(literal, texts))})"
+
+
+def identifier(name: str) -> str:
+    """Quote any text as a column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate a costly ``value`` once and use it in ``body`` as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def with_costly_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add ``columns`` through a one-row generator. In a projection, every later filter on them would repeat the work."""
+    return rows.selectExpr("*", f"inline(array(struct({listed(columns)})))")
+
+
+def all_or_null(items: str) -> str:
+    """The array ``items``, or NULL if any of its elements is NULL."""
+    return let("items", items, "IF(exists(items, item -> item IS NULL), NULL, items)")
+
+
+def is_finite(number: str) -> str:
+    """False for infinity and for NaN, which Spark orders above it."""
+    return f"abs({number}) < double('inf')"
+
+
+def finite(number: str) -> str:
+    """``number``, with NaN and infinity as NULL, so that they never win a maximum or spoil a sum."""
+    return f"IF({is_finite(number)}, {number}, NULL)"
+
+
+def finite_doubles(rows: DataFrame) -> DataFrame:
+    """Apply :func:`finite` to every DOUBLE column."""
+    columns = [(identifier(name), kind) for name, kind in rows.dtypes]
+    return rows.selectExpr(*(f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in columns))
+
+
+def percent_of_max(value: str, maximum: str) -> str:
+    """``value`` on a scale where ``maximum`` is 100. A maximum of 0 leaves it unchanged."""
+    return finite(f"IF({maximum} = 0, {value}, {value} / {maximum} * 100)")
+
+
+def growth_rate(before: str, after: str) -> str:
+    """The return from one price to the next; NULL unless both are positive."""
+    return f"IF({before} > 0 AND {after} > 0, {finite(f'{after} / {before} - 1')}, NULL)"
+
+
+def parse_decimal(text: str) -> str:
+    """A finite decimal number with optional sign and exponent. Unlike a cast, rejects padding and suffixes."""
+    return f"IF({text} RLIKE r'{DECIMAL_NUMBER}', {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+
+
+def parse_iso_date(text: str) -> str:
+    """A real date written exactly ``YYYY-MM-DD``."""
+    return f"IF({text} RLIKE r'{ISO_DATE}', try_cast({text} AS DATE), NULL)"
+
+
+def parse_slash_date(text: str) -> str:
+    """A real date written ``YYYY/MM/DD``."""
+    return parse_iso_date(f"replace({text}, '/', '-')")
+
+
+def format_iso_date(date: str) -> str:
+    """A date as ``YYYY-MM-DD``."""
+    return f"string({date})"
+
+
+def whole_epoch(number: str, ticks_per_second: int = 1) -> str:
+    """``number`` as a BIGINT if it is a whole epoch time in the years 1970 to 9999."""
+    end = EPOCH_SECONDS_END * ticks_per_second
+    return f"IF({number} >= 0 AND {number} < {end} AND {number} % 1 = 0, try_cast({number} AS BIGINT), NULL)"
+
+
+def epoch_to_date(epoch: str, ticks_per_second: int = 1) -> str:
+    """The UTC day of a :func:`whole_epoch`."""
+    return f"date_from_unix_date(int({epoch} DIV {SECONDS_PER_DAY * ticks_per_second}))"
+
+
+def within_lookback(date: str, days: int) -> str:
+    """Whether ``date`` lies from ``days`` before ``run_date`` through ``run_date``, both included."""
+    return f"datediff(run_date, {date}) >= 0 AND datediff(run_date, {date}) <= {days}"
