@@ -30,6 +30,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def double(number: float) -> str:
+    """A finite number as a DOUBLE literal that loses no digit."""
+    return f"{float(number)!r}D"
+
+
 def text_array(texts: Iterable[str]) -> str:
     """An array of string literals."""
     return f"array({listed(map(literal, texts))})"

@@ -108,6 +108,23 @@ def source_row_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def ranked_files(lines: DataFrame) -> DataFrame:
+    """Each source's files in order of precedence, with the dates that they hold and win.
+
+    A file that wins no date has no effect on the index.
+    """
+    file = ("is_backfill", "run_date")
+    return (
+        lines.select(*BY_SOURCE_DATE, *file)
+        .distinct()
+        .repartition(*BY_LOG)
+        .selectExpr("*", f"{Series(BY_SOURCE_DATE, listed(file)).row_number()} = 1 AS wins")
+        .groupBy(*BY_LOG, *file)
+        .agg(*exprs("count(*) AS dates_held", "count_if(wins) AS dates_won"))
+        .selectExpr("*", f"{Series(BY_LOG, listed(file)).row_number()} AS file_rank")
+    )
+
+
 def snapshot_conflicts(lines: DataFrame) -> DataFrame:
     """The dates on which lines disagree about a proxy, NULL being a value, with the value that is kept."""
     keys = ("market_id", "obs_date", "proxy")

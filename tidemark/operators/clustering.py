@@ -1 +1,123 @@
-"""placeholder"""
+"""K-means whose result depends on the points alone.
+
+MLlib seeds its k-means by partition, so the same rows in another layout can give another split.
+Here the seeds come from a bounded sample in hash order, and the passes over all points sum exactly.
+"""
+
+from __future__ import annotations
+
+import logging
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tidemark.functions.scalars import double, exprs, listed
+from tidemark.functions.vectors import nearest_centres, stacked
+from tidemark.session import checkpointed
+
+log = logging.getLogger(__name__)
+
+SEED_SAMPLE_ROWS = 5_000
+CLUSTERS_SCHEMA = "market_id BIGINT, cluster_no INT, cluster_size BIGINT, distance DOUBLE"
+
+
+def seed_centres(sample: np.ndarray, k: int, starts: int = 1, passes: int = 10) -> np.ndarray:
+    """``k`` centres for a sample in random order: the best of several ``starts``, each from ``k`` of its rows."""
+
+    def settle(start: int) -> tuple[float, np.ndarray]:
+        centres = np.take(sample, range(start * k, start * k + k), axis=0, mode="wrap")
+        cells = None
+        for _ in range(passes):
+            previous, cells = cells, nearest_centres(sample, centres)[:, 0]
+            if np.array_equal(previous, cells):
+                break
+            for cell in np.unique(cells):
+                centres[cell] = sample[cells == cell].mean(axis=0)
+        return ((sample - centres[cells]) ** 2).sum(), centres
+
+    return min(map(settle, range(starts)), key=lambda result: result[0])[1]
+
+
+def cluster_markets(
+    markets: DataFrame,
+    k: int = 6,
+    tolerance: float = 0.005,
+    max_passes: int = 100,
+    sample_rows: int = SEED_SAMPLE_ROWS,
+) -> DataFrame:
+    """Split markets by their ``point`` into ``k`` clusters, or as many as there are different points.
+
+    Clusters are numbered by their lowest ``market_id``. Passes go on until at most ``tolerance``
+    of the markets are nearer to another cluster's mean than to their own.
+    """
+    # Rounding lets points that differ only by floating-point noise count as one.
+    points = checkpointed(markets.selectExpr("market_id", "transform(point, value -> round(value, 13)) AS point"))
+    sample = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").limit(sample_rows).toArrow()
+    if not len(sample):
+        return markets.sparkSession.createDataFrame([], CLUSTERS_SCHEMA)
+    centres = seed_centres(stacked(sample["point"]), min(k, len(sample)), starts=10, passes=100)
+    clusters = _summarize(points, centres, centres)
+    for _ in range(max_passes):
+        means = _next_centres(clusters, centres)
+        if np.allclose(means, centres, rtol=0, atol=1e-14):
+            break
+        following = _summarize(points, means, centres)
+        moved = sum(cluster.moved for cluster in following) / sum(cluster.size for cluster in following)
+        if len(clusters) == len(centres) and moved <= tolerance:
+            break
+        centres, clusters = means, following
+    else:
+        log.warning("The clusters had not settled after %d passes.", max_passes)
+    return _labelled(points, centres, clusters)
+
+
+def _squared_distance(centre: list[str]) -> str:
+    return " + ".join(f"pow(point[{axis}] - {value}, 2)" for axis, value in enumerate(centre))
+
+
+def _nearest(centres: np.ndarray) -> str:
+    """A point's nearest centre, as its number ``cell`` and its squared ``distance``."""
+    options = (
+        f"struct({_squared_distance(list(map(double, centre)))} AS distance, {cell} AS cell)"
+        for cell, centre in enumerate(centres)
+    )
+    return f"array_min(array({listed(options)}))"
+
+
+def _summarize(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
+    """One pass over all points: a row per non-empty cluster, which tells how many ``moved`` in since ``previous``."""
+    means = (f"double(sum(cast(point[{axis}] AS DECIMAL(24, 13)))) / count(*)" for axis in range(centres.shape[1]))
+    return (
+        points.selectExpr("*", f"{_nearest(centres)} AS nearest", f"{_nearest(previous)}.cell AS previous_cell")
+        .groupBy("nearest.cell")
+        .agg(
+            *exprs(
+                "count(*) AS size",
+                "count_if(nearest.cell != previous_cell) AS moved",
+                "min(market_id) AS first_market",
+                f"array({listed(means)}) AS mean",
+                "max(struct(nearest.distance, point)) AS farthest",
+            )
+        )
+        .collect()
+    )
+
+
+def _next_centres(clusters: list[Row], centres: np.ndarray) -> np.ndarray:
+    """The clusters' means. A centre that has lost all its points restarts at the point that fits worst."""
+    means = {cluster.cell: cluster.mean for cluster in clusters}
+    worst = max(cluster.farthest for cluster in clusters).point
+    return np.array([means.get(cell, worst) for cell in range(len(centres))])
+
+
+def _labelled(points: DataFrame, centres: np.ndarray, clusters: list[Row]) -> DataFrame:
+    cases = (
+        f"WHEN {cluster.cell} THEN struct({number} AS number, {cluster.size}L AS size, "
+        f"array({listed(map(double, cluster.mean))}) AS mean)"
+        for number, cluster in enumerate(sorted(clusters, key=lambda cluster: cluster.first_market), 1)
+    )
+    distance = _squared_distance([f"own.mean[{axis}]" for axis in range(centres.shape[1])])
+    return points.selectExpr("*", f"CASE {_nearest(centres)}.cell {' '.join(cases)} END AS own").selectExpr(
+        "market_id", "own.number AS cluster_no", "own.size AS cluster_size", f"sqrt({distance}) AS distance"
+    )

@@ -66,6 +66,21 @@ def cap_weighted_index(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     return cap_weighted(largest_coins(day_quotes(quotes), n))
 
 
+def market_totals(quotes: DataFrame) -> DataFrame:
+    """Each market's daily totals over all its coins, and how concentrated its cap is.
+
+    ``concentration`` is the sum of the squared cap shares: 1 for a single coin, 1/n for n equal ones.
+    """
+    totals = exprs(
+        "count(*) AS coin_count",
+        "count(market_cap) AS capped_coins",
+        "coalesce(sum(market_cap), 0D) AS total_market_cap",
+        "coalesce(sum(total_volume), 0D) AS dollar_volume",
+        "try_divide(sum(market_cap * market_cap), pow(sum(market_cap), 2)) AS concentration",
+    )
+    return finite_doubles(day_quotes(quotes).groupBy(*BY_RUN).agg(*totals))
+
+
 def price_proxies(index: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
     """A :func:`cap_weighted_index` and the rolling deviation of its level, raw and scaled to a maximum of 100."""
     rolling = MARKET_DAYS.rolling_std("price_index", window_rows)

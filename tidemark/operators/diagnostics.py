@@ -13,7 +13,7 @@ from tidemark.catalog import FEATURES, LAG_ROWS, PROXIES
 from tidemark.functions.components import BOOTSTRAP_TYPE, MOMENTS_TYPE, TIE, bootstrap_intervals, describe
 from tidemark.functions.matrices import matrix_udf
 from tidemark.functions.scalars import exprs, is_finite, listed, text_array
-from tidemark.functions.statistics import correlation
+from tidemark.functions.statistics import correlation, varies
 from tidemark.operators import model
 from tidemark.operators.panel import MARKET_DATES, complete_markets, scale_and_fill
 
@@ -40,6 +40,22 @@ def standardized_features(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFra
     )
 
 
+def feature_moments(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
+    """The mean and population standard deviation that each market's features are standardized by."""
+    features = listed(
+        f"struct('{name}' AS feature, avg({name}) AS feature_mean, "
+        f"IF({varies(name)}, stddev_pop({name}), 0D) AS feature_std)"
+        for name in FEATURES
+    )
+    return (
+        model.add_lags(panel, lag_rows)
+        .groupBy("market_id")
+        .agg(*exprs("count(*) AS panel_rows", f"array({features}) AS features"))
+        .where(f"panel_rows > {lag_rows}")
+        .selectExpr("market_id", "panel_rows", "inline(features)")
+    )
+
+
 def with_moments(packed: DataFrame) -> DataFrame:
     """Add the ``moments`` of each packed series: its features' means, deviations and correlations."""
     return packed.withColumn("moments", matrix_udf(describe, len(FEATURES), MOMENTS_TYPE)(F.flatten("days.x")))

@@ -183,18 +183,6 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     return responses.where("reason IS NOT NULL").select(*BY_RESPONSE, "reason", "http_status", "body_text").distinct()
 
 
-def usable_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The usable responses of one feed, once each, with its decoded column."""
-    usable = responses.where(f"{is_from([feed])} AND {feed.column} IS NOT NULL")
-    return usable.select(*BY_RESPONSE, feed.column).dropDuplicates(list(BY_RESPONSE))
-
-
-def coin_records(responses: DataFrame) -> DataFrame:
-    """One row per coin of every usable coin list, numbered as it was served."""
-    coins = usable_responses(responses, MARKETS).selectExpr(*BY_ATTEMPT, "page_no", "posexplode(coins) AS (pos, coin)")
-    return coins.selectExpr(*BY_ATTEMPT, "page_no", "pos + 1 AS entry_no", "coin.*")
-
-
 def check_pages(pages: DataFrame) -> DataFrame:
     """Extract the dated ``counts`` of every chart page.
 

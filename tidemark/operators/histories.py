@@ -7,11 +7,14 @@ attempt per market is ever turned into rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tidemark.catalog import BY_ATTEMPT, BY_MARKET, BY_RUN, DEFAULTS, Source
 from tidemark.functions.scalars import epoch_to_date, exprs, format_iso_date, listed, text_array, within_lookback
 from tidemark.functions.series import Series
+from tidemark.operators.decode import paired_points
 from tidemark.operators.feeds import ADDRESS_CHART, MARKET_CHART, USD_CHART, is_from
 from tidemark.operators.ranking import first_by
 from tidemark.operators.snapshots import latest_export, latest_response, newest_scores, search_interest
@@ -26,7 +29,8 @@ def market_history(responses: DataFrame, days: int = DEFAULTS.market_history_day
     charts = responses.where(f"{is_from([MARKET_CHART])} AND chart IS NOT NULL").selectExpr(
         *BY_ATTEMPT, f"filter(chart.prices, point -> {within_lookback(day, days)}) AS prices", "chart.volumes"
     )
-    pairs = _paired_points(charts, "epoch", prices="price_index", volumes="dollar_volume")
+    latest = latest_response(charts.where("arrays_overlap(prices.epoch, volumes.epoch)"), BY_MARKET, ["prices", "volumes"])
+    pairs = paired_points(latest, BY_RUN, "epoch", prices="price_index", volumes="dollar_volume")
     dated = pairs.selectExpr("*", f"{epoch_to_date('epoch', ticks_per_second=1000)} AS obs_date")
     return _numbered(first_by(dated, (*BY_RUN, "obs_date"), "pos", ["price_index", "dollar_volume"]))
 
@@ -43,36 +47,13 @@ def onchain_history(responses: DataFrame, days: int = DEFAULTS.history_days) ->
         .selectExpr(*BY_ATTEMPT, dated("address_points"), dated("usd_points"))
         .groupBy(*BY_ATTEMPT)
         .agg(*exprs("first(address_points, true) AS addresses", "first(usd_points, true) AS dollars"))
+        .where("arrays_overlap(addresses.obs_date, dollars.obs_date)")
     )
-    pairs = _paired_points(attempts, "obs_date", addresses="active_addresses", dollars="onchain_usd")
+    latest = latest_response(attempts, BY_MARKET, ["addresses", "dollars"])
+    pairs = paired_points(latest, BY_RUN, "obs_date", addresses="active_addresses", dollars="onchain_usd")
     return _numbered(pairs.drop("pos"))
 
 
-def _paired_points(attempts: DataFrame, on: str, **measures: str) -> DataFrame:
-    """Match two arrays of points ``on`` a field, in each market's latest attempt that has a match.
-
-    ``measures`` maps both arrays to the names that their values get. Of repeated points the first
-    counts, so they are grouped instead of joined and never multiply. ``pos`` is the place in the first array.
-    """
-    (left, left_measure), (right, right_measure) = measures.items()
-    matching = attempts.where(f"arrays_overlap({left}.{on}, {right}.{on})")
-    return (
-        latest_response(matching, BY_MARKET, [left, right])
-        .selectExpr(*BY_RUN, f"size({left}) AS border", f"posexplode(concat({left}, {right})) AS (pos, point)")
-        .groupBy(*BY_RUN, f"point.{on}")
-        .agg(
-            *exprs(
-                "min(pos) AS pos",
-                f"min_by(point.value, pos) AS {left_measure}",
-                f"min_by(point.value, pos) FILTER (WHERE pos >= border) AS {right_measure}",
-                "bool_or(pos < border) AND bool_or(pos >= border) AS in_both",
-            )
-        )
-        .where("in_both")
-        .drop("in_both")
-    )
-
-
 def social_history(responses: DataFrame, scores: int = DEFAULTS.history_days) -> DataFrame:
     """The newest fear-and-greed ``scores``; of several on one day, the first served."""
     newest = newest_scores(responses, BY_MARKET, scores)

@@ -59,6 +59,16 @@ def scale_and_fill(rows: DataFrame, keys: Sequence[str] = BY_MARKET) -> DataFram
     return with_peaks.selectExpr(*keys, "obs_date", *scaled)
 
 
+def proxy_peaks(rows: DataFrame) -> DataFrame:
+    """The maximum that each proxy of a raw panel is scaled by, in its own unit, and the first date that reaches it."""
+    peaks = listed(
+        f"struct('{proxy}' AS proxy, max({proxy}) AS peak_value, min_by(obs_date, "
+        f"IF({proxy} IS NULL, NULL, struct(-{proxy}, obs_date))) AS peak_date)"
+        for proxy in PROXIES
+    )
+    return rows.groupBy("market_id").agg(*exprs(f"array({peaks}) AS peaks")).selectExpr("market_id", "inline(peaks)")
+
+
 def proxy_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
     """The scaled and filled panel of every market that has all four sources."""
     return scale_and_fill(raw_panel(aligned, window_rows))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.catalog import FEATURES, PROXIES
 from tidemark.functions.components import model_from_moments, to_correlation
-from tidemark.functions.scalars import exprs
+from tidemark.functions.scalars import double, exprs
 from tidemark.operators import model
 from tidemark.operators.panel import MARKET_DATES
 
@@ -35,7 +35,7 @@ def fit_pool(described: DataFrame) -> dict:
 def score_pool(described: DataFrame, pool: dict) -> DataFrame:
     """Every market's sentiment and its change under the model from :func:`fit_pool`."""
     terms = [
-        f"{loading / pool['std'][feature]:.17e} * {model.standard_score(feature, 'moments')}"
+        f"{double(loading / pool['std'][feature])} * {model.standard_score(feature, 'moments')}"
         for feature, loading in zip(pool["chosen"], pool["loading"])
         if loading
     ]

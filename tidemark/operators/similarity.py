@@ -1 +1,132 @@
-"""placeholder"""
+"""Each market's most similar markets, without comparing all pairs.
+
+Markets are filed under the nearest of about sqrt(n) centres, and each looks for neighbours only
+under the few centres nearest to it (an inverted-file search). How many it must probe depends on
+the data, so that number is measured: the exact neighbours of some test markets show how far from
+home true neighbours lie. A crowded cell is cut into blocks, all of which are searched.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.matrices import matrix_udf
+from tidemark.functions.scalars import exprs
+from tidemark.functions.vectors import best_matches, nearest_centres, stacked, unit_vector
+from tidemark.operators.clustering import seed_centres
+from tidemark.operators.model import pack_days
+from tidemark.operators.ranking import top_n
+from tidemark.session import checkpointed
+
+log = logging.getLogger(__name__)
+
+# These bound what is collected and broadcast, in vectors as long as the calendar.
+MAX_CELLS = 4_096
+MAX_SAMPLE_ROWS = 16_384
+TEST_MARKETS = 200
+
+PAIRS_SCHEMA = "market_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
+BEST_FIRST = "similarity DESC, neighbor_id"
+
+
+def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97, block_rows: int = 8_192) -> DataFrame:
+    """Up to ``neighbors`` markets per market, by the cosine of their sentiment over all dates.
+
+    A date without a row counts as 0. Every similarity is the pair's true cosine, and about
+    ``recall`` of the true neighbours are found.
+    """
+    histories = pack_days(index.where("sentiment != 0"), columns=["double(unix_date(obs_date))", "sentiment"])
+    histories = checkpointed(histories.selectExpr("market_id", "days.x AS entries"))
+    entries = histories.selectExpr("posexplode(entries) AS (pos, entry)")
+    markets, days = entries.agg(*exprs("count_if(pos = 0)", "collect_set(entry[0])")).first()
+    if markets < 2:
+        return _ranked(index.sparkSession.createDataFrame([], PAIRS_SCHEMA), neighbors)
+
+    def as_points(rows: DataFrame) -> DataFrame:
+        densify = matrix_udf(partial(unit_vector, axis=np.sort(days)), 2, "ARRAY<DOUBLE>")
+        return rows.select("market_id", densify(F.flatten("entries")).alias("point"))
+
+    cells = min(math.isqrt(markets), MAX_CELLS)
+    sample = as_points(histories.orderBy(F.xxhash64("market_id")).limit(min(16 * cells, MAX_SAMPLE_ROWS))).toArrow()
+    centres = index.sparkSession.sparkContext.broadcast(_unit_rows(seed_centres(stacked(sample["point"]), cells)))
+    tests = as_points(histories.orderBy(F.xxhash64("market_id", F.lit("test"))).limit(TEST_MARKETS)).toArrow()
+
+    # Of markets with the very same history, only those with the lowest ids can be anyone's neighbours.
+    eligible = top_n(histories, ["xxhash64(entries)"], "market_id", neighbors + 1)
+    members = checkpointed(_filed(as_points(eligible), centres, probes=1))
+    probes = _probes_needed(tests, members, centres.value, neighbors, recall)
+    log.info("Each of %d markets searches %d of %d cells.", markets, probes, cells)
+    seekers = _filed(as_points(histories), centres, probes)
+    return _ranked(_search_cells(seekers, members, neighbors, block_rows), neighbors)
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+
+
+def _ranked(pairs: DataFrame, neighbors: int) -> DataFrame:
+    best = top_n(pairs, ["market_id"], BEST_FIRST, neighbors, "neighbor_rank")
+    return best.select("market_id", "neighbor_id", "neighbor_rank", "similarity")
+
+
+def _filed(points: DataFrame, centres: Broadcast, probes: int) -> DataFrame:
+    """Each point once for every ``cell`` of its ``probes`` nearest centres."""
+
+    def route(column):
+        return pa.array(list(nearest_centres(stacked(column), centres.value, probes).astype(np.int32)))
+
+    return points.withColumn("cell", F.explode_outer(F.arrow_udf(route, "ARRAY<INT>")("point")))
+
+
+def _probes_needed(tests: pa.Table, members: DataFrame, centres: np.ndarray, neighbors: int, recall: float) -> int:
+    """The fewest cells that the test markets must search to find ``recall`` of their exact neighbours."""
+    test_ids, test_points = tests["market_id"].to_numpy(), stacked(tests["point"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["market_id"].to_numpy()
+            test, member, cosine = best_matches(test_ids, test_points, ids, stacked(batch["point"]), neighbors)
+            columns = [test, ids[member], cosine, batch["cell"].take(member)]
+            yield pa.record_batch(columns, names=["test_no", "neighbor_id", "similarity", "cell"])
+
+    found = members.mapInArrow(scan, "test_no BIGINT, neighbor_id BIGINT, similarity DOUBLE, cell INT")
+    exact = top_n(found, ["test_no"], BEST_FIRST, neighbors).toArrow()
+    probe_no = np.argsort(nearest_centres(test_points, centres, len(centres)), axis=1) + 1
+    return int(np.quantile(probe_no[exact["test_no"].to_numpy(), exact["cell"].to_numpy()], recall, method="higher"))
+
+
+def _search_cells(seekers: DataFrame, members: DataFrame, neighbors: int, block_rows: int) -> DataFrame:
+    """Each seeker's best members in each of its cells. Every block of seekers meets every block of members."""
+    sides = seekers.selectExpr("*", "false AS is_member").unionByName(members.selectExpr("*", "true AS is_member"))
+    # One row per cell, so at most MAX_CELLS.
+    blocks = sides.groupBy("cell").agg(
+        *exprs(
+            f"count_if(NOT is_member) DIV {block_rows} + 1 AS seeker_blocks",
+            f"count_if(is_member) DIV {block_rows} + 1 AS member_blocks",
+        )
+    )
+
+    def search(block: pa.Table) -> pa.Table:
+        ids, points, filed = block["market_id"].to_numpy(), stacked(block["point"]), block["is_member"].to_numpy()
+        seeker, member, cosine = best_matches(ids[~filed], points[~filed], ids[filed], points[filed], neighbors)
+        return pa.table({"market_id": ids[~filed][seeker], "neighbor_id": ids[filed][member], "similarity": cosine})
+
+    def block_numbers(is_own_side: str, count: str) -> str:
+        return f"explode(IF({is_own_side}, array(pmod(xxhash64(market_id), {count})), sequence(0, {count} - 1)))"
+
+    return (
+        sides.join(F.broadcast(blocks), "cell")
+        .selectExpr("*", f"{block_numbers('NOT is_member', 'seeker_blocks')} AS seeker_block")
+        .selectExpr("*", f"{block_numbers('is_member', 'member_blocks')} AS member_block")
+        .groupBy("cell", "seeker_block", "member_block")
+        .applyInArrow(search, PAIRS_SCHEMA)
+    )

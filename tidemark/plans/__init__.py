@@ -4,3 +4,22 @@ The input folder is only read. A query that runs a job gives it a new store and
 under ``spark.checkpoint.dir`` and returns what the job wrote. ``sql`` holds DuckDB statements of the
 same results, which the tests compare the queries with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.plans import backfill, coins, decode, index, ingest, research, snapshots, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (ingest, decode, backfill, snapshots, index, coins, research, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -19,6 +19,11 @@ def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
     return coins.cap_weighted_index(quotes_in(spark, folder))
 
 
+def market_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's daily cap and volume over all its coins, and how far a few coins dominate it."""
+    return coins.market_totals(quotes_in(spark, folder))
+
+
 def cap_index_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """The two price proxies straight from the quotes: the cap-weighted price and its volatility."""
     return coins.price_proxies(cap_weighted_index(spark, folder))

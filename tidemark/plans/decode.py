@@ -1,18 +1,70 @@
-"""Queries that flatten one kind of landed response into a typed table, over all attempts."""
+"""Queries that flatten one kind of landed response into a typed table, over all attempts.
+
+The snapshots keep one attempt a day. These tables show the others too, for tracing a value back to what was served.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import feeds
+from tidemark.catalog import BY_ATTEMPT, DEFAULTS
+from tidemark.operators import decode, feeds
+from tidemark.operators.snapshots import search_interest
 from tidemark.plans.common import empty_store
 from tidemark.session import checkpointed
-from tidemark.sources.inputs import read_table
+from tidemark.sources.inputs import read_table, union_all
+
+
+def _checked(spark: SparkSession, folder: str, table: str, feed: feeds.Feed) -> DataFrame:
+    return feeds.check_responses(read_table(spark, folder, table).where(feeds.is_from([feed])), [feed])
 
 
 def decode_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Every coin of every usable coin list, in the order served. Unusable lists are quarantined."""
-    lists = read_table(spark, folder, "feed_payloads").where(feeds.is_from([feeds.MARKETS]))
-    responses = checkpointed(feeds.check_responses(lists, [feeds.MARKETS]))
+    responses = checkpointed(_checked(spark, folder, "feed_payloads", feeds.MARKETS))
     empty_store(spark).quarantine.responses.upsert(feeds.rejected_responses(responses))
-    return feeds.coin_records(responses)
+    return decode.coin_records(responses)
+
+
+def decode_global_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The worldwide 24-hour volume that each attempt was told."""
+    responses = _checked(spark, folder, "feed_payloads", feeds.GLOBAL)
+    return decode.usable(responses, feeds.GLOBAL).select(*BY_ATTEMPT, "totals.dollar_volume")
+
+
+def decode_latest_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The last point of each attempt's address chart."""
+    return decode.usable(_checked(spark, folder, "feed_payloads", feeds.ADDRESSES), feeds.ADDRESSES)
+
+
+def decode_chain_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction value in each attempt's chain statistics; 0 where they do not mention it."""
+    return decode.usable(_checked(spark, folder, "feed_payloads", feeds.CHAIN_STATS), feeds.CHAIN_STATS)
+
+
+def decode_fear_greed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every score of every daily fear-and-greed response."""
+    scores = decode.dated_points(_checked(spark, folder, "feed_payloads", feeds.FEAR_GREED), feeds.FEAR_GREED)
+    return scores.drop("feed").withColumnRenamed("value", "social_score")
+
+
+def decode_market_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The prices and volumes of every history chart, paired by their millisecond."""
+    return decode.price_points(_checked(spark, folder, "history_payloads", feeds.MARKET_CHART))
+
+
+def decode_xy_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point of the two on-chain history charts."""
+    charts = (feeds.ADDRESS_CHART, feeds.USD_CHART)
+    return union_all(decode.dated_points(_checked(spark, folder, "history_payloads", feed), feed) for feed in charts)
+
+
+def extract_html_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post count of every readable chart page."""
+    return decode.post_counts(feeds.check_pages(read_table(spark, folder, "chart_pages")))
+
+
+def shape_search_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """The interest in the index's keyword in every daily export, within the range that was asked for."""
+    daily = read_table(spark, folder, "search_exports").where("NOT is_backfill")
+    return search_interest(daily, DEFAULTS.keyword, DEFAULTS.search_days).distinct()

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import build
-from tidemark.operators import backtest, diagnostics, model
+from tidemark.operators import backtest, diagnostics, model, panel
+from tidemark.operators.rescale import without_scale_breaks
 from tidemark.plans.common import aligned_in, empty_if_refused, features_in, index_in, models_in, panel_in
 from tidemark.session import checkpointed, scratch_folder
+from tidemark.sources.inputs import read_logs
 from tidemark.sources.store import Publication
 
 
@@ -32,6 +34,22 @@ def proxy_panel(spark: SparkSession, folder: str) -> DataFrame:
     return build.build_panel(spark, folder, scratch_folder(spark, "output"))
 
 
+def rescaled_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index on spliced prices and chained search interest, so that changes of scale do not pass for sentiment."""
+    aligned = without_scale_breaks(read_logs(spark, folder), aligned_in(spark, folder))
+    return model.sentiment_index(panel.proxy_panel(aligned))
+
+
+def column_max(spark: SparkSession, folder: str) -> DataFrame:
+    """What 100 stands for in each proxy of the panel, and when it was reached."""
+    return panel.proxy_peaks(panel.raw_panel(aligned_in(spark, folder)))
+
+
+def column_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean and standard deviation of each market's 14 features."""
+    return diagnostics.feature_moments(panel_in(spark, folder))
+
+
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     """The proxies and their lags as standard scores within each market."""
     return diagnostics.standardized_features(panel_in(spark, folder))

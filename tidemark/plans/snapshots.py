@@ -44,6 +44,11 @@ def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.source_row_counts(read_logs(spark, folder))
 
 
+def rank_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored files in order of precedence, with the number of dates that each contributes."""
+    return audit.ranked_files(read_logs(spark, folder))
+
+
 def snapshot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The dates on which stored files disagree, with the value kept and the range of those hidden."""
     return audit.snapshot_conflicts(read_logs(spark, folder))

@@ -1 +1,24 @@
-"""placeholder"""
+"""What the queries return, stated in plain DuckDB SQL over views named like the input tables.
+
+``NAME.sql`` states the result of the query ``NAME``, by the most direct method instead of the
+fastest. ``$other`` in a file stands for the statement of that name, from here or from ``parts``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+from string import Template
+
+_FOLDER = Path(__file__).parent
+
+
+def names() -> list[str]:
+    """The queries that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """The self-contained statement called ``name``."""
+    (path,) = _FOLDER.rglob(f"{name}.sql")
+    template = Template(path.read_text(encoding="utf-8"))
+    return template.substitute({other: f"(\n{statement(other)})" for other in template.get_identifiers()})

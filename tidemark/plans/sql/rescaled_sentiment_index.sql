@@ -1,0 +1,7 @@
+WITH winners AS MATERIALIZED (
+    SELECT stored.* REPLACE (spliced_price AS price_index, chained_interest AS search_interest)
+    FROM $reconcile_snapshots AS stored
+    LEFT JOIN $splice_market_history USING (market_id, obs_date)
+    LEFT JOIN $chain_search_windows USING (market_id, obs_date)
+)
+SELECT * FROM $index_of_winners
