@@ -36,7 +36,7 @@ def build_index(spark: SparkSession, store: str, output: str, settings: Settings
 
 
 def build_index_from_files(spark: SparkSession, raw: str, output: str, settings: Settings = DEFAULTS) -> Publication:
-    """Like :func:`build_index`, from the CSV snapshots in ``raw`` to a CSV index. Undated lines are quarantined."""
+    """Build the index from the CSV snapshots in ``raw`` and publish it as CSV. Undated lines are quarantined."""
     publication = Publication(spark, output)
     with cached(csv_files.parse_lines(csv_files.latest_writes(read_snapshot_files(spark, raw)))) as parsed:
         publication.quarantine.lines.replace(csv_files.rejected_lines(parsed))

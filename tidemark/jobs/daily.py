@@ -66,7 +66,7 @@ def ingest(
 
 
 def daily_update(spark: SparkSession, landing: str, store: str, output: str, settings: Settings = DEFAULTS) -> list[Step]:
-    """Run :func:`ingest`, rebuild the index from the store whatever failed, and add the steps to the store's log."""
+    """Ingest all sources, rebuild the index from the store whatever failed, and add the steps to the store's log."""
     steps = ingest(spark, landing, store, settings)
     steps.append(_run_step("index", lambda: build_index(spark, store, output, settings).index.read()))
     run_id = uuid.uuid4().hex

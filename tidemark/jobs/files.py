@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import csv_files
-from tidemark.sources.folders import read_snapshot_files, write_snapshot_folders
+from tidemark.sources.folders import read_snapshot_files, read_snapshot_folders, write_snapshot_folders
+from tidemark.sources.inputs import read_table, table_path
+from tidemark.sources.paths import exists
 from tidemark.sources.store import Publication, SnapshotStore
 
 
@@ -18,6 +20,18 @@ def scan_files(spark: SparkSession, raw: str, output: str) -> DataFrame:
     return csv_files.dated_lines(parsed)
 
 
+def land_files(spark: SparkSession, raw: str, landing: str) -> None:
+    """Add the new and rewritten CSV files below ``raw`` to the table of file writes in ``landing``.
+
+    A stream never looks at a path twice, so this is how rewritten files reach it.
+    """
+    table = table_path(landing, "snapshot_files")
+    writes = read_snapshot_folders(spark, raw)
+    if exists(spark, table):
+        writes = writes.join(read_table(spark, landing, "snapshot_files"), "file_id", "left_anti")
+    writes.write.mode("append").parquet(table)
+
+
 def export_files(spark: SparkSession, store: str, output: str, folders: str | None = None) -> DataFrame:
     """Render every stored snapshot as a CSV file, into a table in ``output`` that is keyed by market and file name.
 

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.catalog import FEATURES
+from tidemark.catalog import FEATURES, LAG_ROWS, VOLATILITY_ROWS
 from tidemark.functions.components import EXPANDING_TYPE, expanding_scores
 from tidemark.functions.matrices import matrix_udf
 from tidemark.functions.scalars import finite_doubles, growth_rate
 from tidemark.operators import model
 from tidemark.operators.diagnostics import MIN_FIT_ROWS
-from tidemark.operators.panel import MARKET_DATES
+from tidemark.operators.panel import MARKET_DATES, raw_panel, scale_and_fill
 
 
 def point_in_time_index(packed: DataFrame, min_rows: int = MIN_FIT_ROWS) -> DataFrame:
@@ -30,6 +30,17 @@ def point_in_time_index(packed: DataFrame, min_rows: int = MIN_FIT_ROWS) -> Data
     )
 
 
+def unscaled_features(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS, lag_rows: int = LAG_ROWS) -> DataFrame:
+    """Packed features in the proxies' own units, for models that are saved.
+
+    Standard scores do not depend on the unit, so these give the same sentiment as the panel does.
+    But a new maximum rescales the whole panel, which a model saved on its scale would not survive.
+    Only the sign of the scaling is kept.
+    """
+    panel = scale_and_fill(raw_panel(aligned, window_rows), scale=lambda value, peak: f"IF({peak} < 0, -{value}, {value})")
+    return model.market_features(panel, lag_rows)
+
+
 def train_models(packed: DataFrame, held_out_rows: int = 30, min_rows: int = MIN_FIT_ROWS) -> DataFrame:
     """One model per market, fitted to all but its last ``held_out_rows``, with the date it was ``trained_through``."""
     training = packed.where(f"size(days) >= {held_out_rows + min_rows}").selectExpr(

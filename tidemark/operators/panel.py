@@ -7,7 +7,7 @@ shuffle and one sort by market.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -46,8 +46,10 @@ def raw_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFra
     return complete_markets(aligned).selectExpr("*", f"{volatility} AS volatility").where(is_finite("volatility"))
 
 
-def scale_and_fill(rows: DataFrame, keys: Sequence[str] = BY_MARKET) -> DataFrame:
-    """Scale each proxy of a raw panel to a maximum of 100, carry search interest forward and fill the rest with 0."""
+def scale_and_fill(
+    rows: DataFrame, keys: Sequence[str] = BY_MARKET, scale: Callable[[str, str], str] = percent_of_max
+) -> DataFrame:
+    """Scale each proxy of a raw panel by its maximum, carry search interest forward and fill the rest with 0."""
     dates = Series(keys)
     with_peaks = rows.selectExpr(
         *keys,
@@ -55,7 +57,7 @@ def scale_and_fill(rows: DataFrame, keys: Sequence[str] = BY_MARKET) -> DataFram
         *(f"{dates.forward_fill(proxy)} AS {proxy}" if proxy == CARRIED_PROXY else proxy for proxy in PROXIES),
         *(f"{dates.whole(f'max({proxy})')} AS peak_{proxy}" for proxy in PROXIES),
     )
-    scaled = (f"coalesce({percent_of_max(proxy, f'peak_{proxy}')}, 0D) AS {proxy}" for proxy in PROXIES)
+    scaled = (f"coalesce({scale(proxy, f'peak_{proxy}')}, 0D) AS {proxy}" for proxy in PROXIES)
     return with_peaks.selectExpr(*keys, "obs_date", *scaled)
 
 

@@ -116,7 +116,7 @@ def point_in_time_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features_and_saved_models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    features = checkpointed(features_in(spark, folder))
+    features = checkpointed(backtest.unscaled_features(aligned_in(spark, folder)))
     saved_models = Publication(spark, scratch_folder(spark, "output")).saved_models
     saved_models.replace(backtest.train_models(features))
     return features, saved_models.read()

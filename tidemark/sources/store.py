@@ -93,6 +93,7 @@ class Publication:
         self.incomplete_markets = Table(spark, f"{path}/incomplete_markets")
         self.pooled_loadings = Table(spark, f"{path}/pooled_loadings")
         self.saved_models = Table(spark, f"{path}/saved_models")
+        self.frozen_scores = Table(spark, f"{path}/frozen_scores")
         self.scanned_lines = Table(spark, f"{path}/scanned_lines")
         self.exported_files = Table(spark, f"{path}/exported_files", key=("market_id", "file_name"))
         self.quarantine = Quarantine(spark, path)

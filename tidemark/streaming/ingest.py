@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.catalog import BY_RUN, DEFAULTS, MEASURES, SEARCH, SOCIAL, TOP_COINS, Settings
+from tidemark.catalog import BY_RUN, DEFAULTS, MEASURES, SEARCH, SOCIAL, Settings
 from tidemark.functions.scalars import exprs, listed
 from tidemark.jobs.loaders import daily_loaders
 from tidemark.operators import csv_files, feeds
@@ -89,7 +89,9 @@ def snapshot_files(spark: SparkSession, raw: str, output: str, pace: Pace = CATC
     return maintain(table, csv_files.parse_lines(writes), on_batch, pace)
 
 
-def cap_weighted(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP, n: int = TOP_COINS) -> Maintained:
+def cap_weighted(
+    spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
+) -> Maintained:
     """Keep each market's daily cap-weighted price.
 
     A correction can let any coin into the largest ``n``, so the touched days are ranked again from all their quotes.
@@ -103,6 +105,6 @@ def cap_weighted(spark: SparkSession, landing: str, output: str, pace: Pace = CA
 
     def on_batch(quotes: DataFrame) -> None:
         arrival = journal.record(quotes)
-        table.upsert(cap_weighted_index(arrival.history, n), cleared=arrival.touched)
+        table.upsert(cap_weighted_index(arrival.history, settings.top_coins), cleared=arrival.touched)
 
     return maintain(table, read_stream(spark, landing, "coin_quotes", pace), on_batch, pace)

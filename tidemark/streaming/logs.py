@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.catalog import BY_MARKET, DEFAULTS, MARKET, VOLATILITY_ROWS, Settings
+from tidemark.catalog import BY_MARKET, DEFAULTS, MARKET, Settings
 from tidemark.functions.scalars import exprs, finite_doubles
 from tidemark.operators.model import sentiment_index
 from tidemark.operators.panel import MARKET_DATES, proxy_panel
@@ -22,7 +22,7 @@ def reconcile(spark: SparkSession, logs: str, output: str, pace: Pace = CATCH_UP
 
 
 def rolling_volatility(
-    spark: SparkSession, logs: str, output: str, pace: Pace = CATCH_UP, window_rows: int = VOLATILITY_ROWS
+    spark: SparkSession, logs: str, output: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
 ) -> Maintained:
     """Keep each market's price and its rolling deviation. Only the dates whose window holds a new line are written."""
     schema = "market_id BIGINT, obs_date DATE, price_index DOUBLE, volatility DOUBLE"
@@ -38,8 +38,8 @@ def rolling_volatility(
             .agg(*exprs("min_by(price_index, precedence) AS price_index", "bool_or(is_new) AS is_new"))
             .selectExpr(
                 "* EXCEPT (is_new)",
-                f"{MARKET_DATES.rolling_std('price_index', window_rows)} AS volatility",
-                f"{MARKET_DATES.rolling('bool_or(is_new)', window_rows)} AS is_revised",
+                f"{MARKET_DATES.rolling_std('price_index', settings.volatility_rows)} AS volatility",
+                f"{MARKET_DATES.rolling('bool_or(is_new)', settings.volatility_rows)} AS is_revised",
             )
         )
         table.upsert(finite_doubles(revised.where("is_revised").drop("is_revised")))

@@ -89,7 +89,7 @@ def hourly_health(payloads: DataFrame) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
-    """Keep the :func:`hourly_health` of the feeds. A late response counts in its own hour."""
+    """Keep hourly counts of responses and failures per feed. A late response counts in its own hour."""
     hours = hourly_health(read_stream(spark, landing, "feed_payloads", pace))
     table = Table(spark, f"{output}/feed_health", ("feed", "hour_start"), hours.schema.toNullable().toDDL())
     return maintain(table, hours, table.upsert, pace)
