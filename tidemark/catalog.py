@@ -57,6 +57,7 @@ FEATURES = (*PROXIES, *(f"{proxy}_lag" for proxy in PROXIES))
 BY_MARKET = ("market_id",)
 BY_RUN = ("market_id", "run_date")
 BY_ATTEMPT = ("market_id", "run_date", "fetched_at")
+BY_SOURCE_DATE = ("market_id", "obs_date", "source_name")
 BY_RESPONSE = ("is_backfill", "market_id", "feed", "run_date", "fetched_at", "page_no")
 
 TOP_COINS = 100

@@ -64,8 +64,8 @@ def leading_component(correlation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[..., ::-1], np.where(varies, vector * np.sign(np.take_along_axis(vector, largest, -1)), 0.0)
 
 
-def two_stage(correlation: np.ndarray) -> TwoStageFit:
-    """Fit both stages to the features' correlations.
+def two_stage(correlation: np.ndarray, takes_lag: np.ndarray | None = None) -> TwoStageFit:
+    """Fit both stages to the features' correlations. ``takes_lag``, one flag per proxy, overrules stage one's choice.
 
     A column's ``strength`` is its absolute correlation with the first score, which equals its
     loading times the root of the eigenvalue. It is NaN for a constant column, and NaN on either
@@ -75,8 +75,9 @@ def two_stage(correlation: np.ndarray) -> TwoStageFit:
     first_values, first_loading = leading_component(correlation)
     strength = np.minimum(np.abs(first_loading) * np.sqrt(first_values[..., :1]), 1.0)
     strength = np.where(_diagonal(correlation) > 0, strength, np.nan)
-    keeps_current = strength[..., :proxies] >= strength[..., proxies:] - TIE
-    chosen = np.arange(proxies) + np.where(keeps_current, 0, proxies)
+    if takes_lag is None:
+        takes_lag = ~(strength[..., :proxies] >= strength[..., proxies:] - TIE)
+    chosen = np.arange(proxies) + np.where(takes_lag, proxies, 0)
     chosen_rows = np.take_along_axis(correlation, chosen[..., :, None], -2)
     eigenvalue, loading = leading_component(np.take_along_axis(chosen_rows, chosen[..., None, :], -1))
     return TwoStageFit(first_values.max(axis=-1), first_loading, strength, chosen.astype(np.int32), loading, eigenvalue)
@@ -88,21 +89,28 @@ MODEL_TYPE = (
 )
 
 
-def model_from_moments(mean: np.ndarray, std: np.ndarray, correlation: np.ndarray) -> dict:
+def model_from_moments(
+    mean: np.ndarray, std: np.ndarray, correlation: np.ndarray, takes_lag: np.ndarray | None = None
+) -> dict:
     """A :data:`MODEL_TYPE` value. ``varying`` counts the chosen columns that are not constant."""
-    fit = two_stage(correlation)
+    fit = two_stage(correlation, takes_lag)
     return {"mean": mean, "std": std, **fit._asdict(), "varying": np.count_nonzero(std[fit.chosen])}
 
 
-def fit_model(matrix: np.ndarray) -> dict:
-    """Fit both stages to all rows of ``matrix``."""
-    return model_from_moments(*moments(matrix))
+FITTED_TYPE = f"model STRUCT<{MODEL_TYPE}>, scores ARRAY<DOUBLE>"
+
+
+def fit_and_score(matrix: np.ndarray, takes_lag: np.ndarray | None = None) -> dict:
+    """A :data:`FITTED_TYPE` value: both stages fitted to all rows of ``matrix``, and each row's score."""
+    model = model_from_moments(*moments(matrix), takes_lag)
+    standard = _ratio(matrix - model["mean"], model["std"])
+    return {"model": model, "scores": (standard[:, model["chosen"]] * model["loading"]).sum(axis=1)}
 
 
 def fit_models_at_lags(proxies: np.ndarray, lags: list[int]) -> list[dict]:
     """Fit both stages once per lag to a matrix that holds only the current ``proxies``."""
     lagged = (np.pad(proxies, ((lag, 0), (0, 0)))[: len(proxies)] for lag in lags)
-    return [fit_model(np.hstack([proxies, earlier])) for earlier in lagged]
+    return [model_from_moments(*moments(np.hstack([proxies, earlier]))) for earlier in lagged]
 
 
 MOMENTS_TYPE = "mean ARRAY<DOUBLE>, std ARRAY<DOUBLE>, correlation ARRAY<DOUBLE>"

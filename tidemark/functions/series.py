@@ -47,6 +47,10 @@ class Series:
         """``aggregate`` over the ``rows`` rows before this one."""
         return self.over(aggregate, f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
 
+    def coming(self, aggregate: str, rows: int) -> str:
+        """``aggregate`` over the next ``rows`` rows, this one included."""
+        return self.over(aggregate, f"ROWS BETWEEN CURRENT ROW AND {rows - 1} FOLLOWING")
+
     def row_number(self) -> str:
         """The row's position, from 1."""
         return self.over("row_number()")

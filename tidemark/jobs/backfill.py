@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,23 @@ from tidemark.sources.inputs import union_all
 from tidemark.sources.store import SnapshotStore
 
 
-def backfill(spark: SparkSession, landing: str, store: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load each market's market, on-chain, social and search history, in that order, and return the report.
+@dataclass(frozen=True)
+class Loads:
+    """The lines that a backfill ``saved``, and its ``report`` per market and source, both as read back."""
+
+    saved: DataFrame
+    report: DataFrame
+
+
+def backfill(spark: SparkSession, landing: str, store: str, settings: Settings = DEFAULTS) -> Loads:
+    """Load each market's market, on-chain, social and search history, in that order.
 
     The first source that gives a market nothing stops that market: its earlier loads stand and its
     other backfills stay as they were. All loads reach the store in one write. Daily files are left
     alone, and the index is not rebuilt.
     """
     snapshots = SnapshotStore(spark, store)
-    snapshots.prepare()
+    snapshots.compact()
     loaders = history_loaders(settings)
     order = [loader.source for loader in loaders]
     with ExitStack() as stack:
@@ -32,7 +41,8 @@ def backfill(spark: SparkSession, landing: str, store: str, settings: Settings =
         }
         loaded = union_all(loader.lines(landed[loader.table]) for loader in loaders)
         saved = snapshots.save(until_first_failure(loaded, order))
-        return snapshots.backfill_report.replace(load_report(_markets_asked_for(list(landed.values())), saved, order))
+        report = load_report(_markets_asked_for(list(landed.values())), saved, order)
+        return Loads(saved, snapshots.backfill_report.replace(report))
 
 
 def backfill_source(
@@ -40,7 +50,7 @@ def backfill_source(
 ) -> DataFrame:
     """Replace one source's backfill in every market that has a good load, and return the new lines."""
     snapshots = SnapshotStore(spark, store)
-    snapshots.prepare()
+    snapshots.compact()
     loaders = history_loaders(settings, [source])
     with open_landed(landing, loaders, snapshots, settings) as landed:
         return snapshots.save(loaders[0].lines(landed))

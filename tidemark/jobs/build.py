@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.catalog import ALL_SOURCES, DEFAULTS, SOURCES, Settings
+from tidemark.catalog import DEFAULTS, SOURCES, Settings
+from tidemark.jobs.files import parse_files
 from tidemark.operators import csv_files, model, pooled
+from tidemark.operators.audit import market_outcomes
 from tidemark.operators.diagnostics import with_moments
-from tidemark.operators.panel import build_outcome, proxy_panel, source_coverage
+from tidemark.operators.panel import proxy_panel, source_coverage
 from tidemark.operators.reconcile import PRECEDENCE, align_sources
 from tidemark.session import cached, checkpointed, run_together
-from tidemark.sources.folders import read_snapshot_files
 from tidemark.sources.inputs import small_table
 from tidemark.sources.store import Publication, SnapshotStore
 from tidemark.sources.table import Table
@@ -35,39 +37,39 @@ def build_index(spark: SparkSession, store: str, output: str, settings: Settings
     return publication
 
 
-def build_index_from_files(spark: SparkSession, raw: str, output: str, settings: Settings = DEFAULTS) -> Publication:
+def build_index_from_files(
+    spark: SparkSession, raw: str, output: str, settings: Settings = DEFAULTS, aliases: Mapping[str, str] | None = None
+) -> Publication:
     """Build the index from the CSV snapshots in ``raw`` and publish it as CSV. Undated lines are quarantined."""
     publication = Publication(spark, output)
-    with cached(csv_files.parse_lines(csv_files.latest_writes(read_snapshot_files(spark, raw)))) as parsed:
-        publication.quarantine.lines.replace(csv_files.rejected_lines(parsed))
+    with cached(parse_files(spark, raw, aliases)) as parsed:
+        publication.rejected_lines.replace(csv_files.rejected_lines(parsed))
         _publish(csv_files.dated_lines(parsed), csv_files.FILE_PRECEDENCE, publication, publication.index_csv, settings)
     return publication
 
 
 def _publish(lines: DataFrame, precedence: str, publication: Publication, index: Table, settings: Settings) -> None:
     panel = proxy_panel(align_sources(lines, precedence), settings.volatility_rows)
-    fitted = model.fit(model.pack_days(model.add_lags(panel, settings.lag_rows)))
-    with cached(source_coverage(lines).join(fitted, "market_id", "left")) as markets:
-        _require_every_source(markets)
-        built = markets.where(model.long_enough(settings.lag_rows)).select("market_id", "days", "model")
-        report = markets.selectExpr("market_id", "missing_sources", "coalesce(array_size(days), 0) AS panel_rows")
-        outcome = build_outcome("missing_sources = ''", "panel_rows", settings.lag_rows)
+    packed = model.pack_days(model.add_lags(panel, settings.lag_rows))
+    with cached(source_coverage(lines)) as coverage, cached(model.fit(packed)) as fitted:
+        run_together(lines.sparkSession, [lambda: _require_every_source(coverage), fitted.count])
+        built = fitted.where(model.long_enough(settings.lag_rows))
         run_together(
             lines.sparkSession,
             [
-                lambda: index.replace(model.score(built).sortWithinPartitions("market_id", "obs_date")),
+                # Scoring unpacks each market's days in order, so the files need no sort.
+                lambda: index.replace(model.score(built)),
                 lambda: publication.loadings.replace(model.loadings(built)),
-                lambda: publication.market_report.replace(report.selectExpr("*", f"{outcome} AS outcome")),
+                lambda: publication.market_report.replace(market_outcomes(coverage, fitted, settings.lag_rows)),
             ],
         )
     log.info("Published the index at %s; skipped markets are in %s.", index.path, publication.market_report.path)
 
 
 def _require_every_source(coverage: DataFrame) -> None:
-    present = coverage.selectExpr("coalesce(bit_or(sources), 0)").first()[0]
-    if present != ALL_SOURCES:
-        missing = ", ".join(source.name for source in SOURCES if not present & source.bit)
-        raise MissingSourceError(f"No market has any data from: {missing}. Nothing was published.")
+    (present,) = coverage.selectExpr("coalesce(bit_or(sources), 0)").first()
+    if missing := [source.name for source in SOURCES if not present & source.bit]:
+        raise MissingSourceError(f"No market has any data from: {', '.join(missing)}. Nothing was published.")
 
 
 def build_panel(spark: SparkSession, store: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:

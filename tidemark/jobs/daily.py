@@ -48,7 +48,7 @@ def ingest(
     by side, and one that fails is reported in its step without stopping the others.
     """
     snapshots = SnapshotStore(spark, store)
-    snapshots.prepare()
+    snapshots.compact()
 
     def save(loader: Loader, landed: DataFrame) -> Step:
         return _run_step(loader.source.name, lambda: snapshots.save(loader.lines(landed)))

@@ -1,32 +1,59 @@
-"""Move snapshots between the store and folders of CSV files."""
+"""Move snapshots between the store and folders of CSV files.
+
+``aliases`` map other file name prefixes to the sources, as in ``{"prices": "market"}``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import csv_files
+from tidemark.session import cached
 from tidemark.sources.folders import read_snapshot_files, read_snapshot_folders, write_snapshot_folders
 from tidemark.sources.inputs import read_table, table_path
 from tidemark.sources.paths import exists
 from tidemark.sources.store import Publication, SnapshotStore
 
 
-def scan_files(spark: SparkSession, raw: str, output: str) -> DataFrame:
+def parse_files(spark: SparkSession, raw: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """The parsed lines of the current version of every CSV snapshot in ``raw``."""
+    writes = csv_files.with_source_prefixes(read_snapshot_files(spark, raw), aliases or {})
+    return csv_files.parse_lines(csv_files.latest_writes(writes))
+
+
+def scan_files(spark: SparkSession, raw: str, output: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Parse the CSV snapshots in ``raw`` into a typed table in ``output``, quarantining the lines without a date."""
     publication = Publication(spark, output)
-    writes = csv_files.latest_writes(read_snapshot_files(spark, raw))
-    parsed = publication.scanned_lines.replace(csv_files.parse_lines(writes))
-    publication.quarantine.lines.replace(csv_files.rejected_lines(parsed))
+    parsed = publication.scanned_lines.replace(parse_files(spark, raw, aliases))
+    publication.rejected_lines.replace(csv_files.rejected_lines(parsed))
     return csv_files.dated_lines(parsed)
 
 
-def land_files(spark: SparkSession, raw: str, landing: str) -> None:
+def import_files(spark: SparkSession, raw: str, store: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the CSV snapshots in ``raw`` to ``store``, so that daily updates can go on from them.
+
+    Undated lines are quarantined. A file whose name tells no run day has no place in the order of
+    the files, so it fails the import before anything is saved.
+    """
+    snapshots = SnapshotStore(spark, store)
+    snapshots.compact()
+    with cached(parse_files(spark, raw, aliases)) as parsed:
+        lines = csv_files.as_snapshot_lines(parsed)
+        if stray := lines.where("run_date IS NULL").first():
+            raise ValueError(f"Market {stray.market_id} has a {stray.source_name} file whose name tells no run day.")
+        snapshots.quarantine.lines.upsert(csv_files.rejected_lines(parsed))
+        return snapshots.save(lines)
+
+
+def land_files(spark: SparkSession, raw: str, landing: str, aliases: Mapping[str, str] | None = None) -> None:
     """Add the new and rewritten CSV files below ``raw`` to the table of file writes in ``landing``.
 
     A stream never looks at a path twice, so this is how rewritten files reach it.
     """
     table = table_path(landing, "snapshot_files")
-    writes = read_snapshot_folders(spark, raw)
+    writes = csv_files.with_source_prefixes(read_snapshot_folders(spark, raw), aliases or {})
     if exists(spark, table):
         writes = writes.join(read_table(spark, landing, "snapshot_files"), "file_id", "left_anti")
     writes.write.mode("append").parquet(table)

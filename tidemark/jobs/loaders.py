@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tidemark.catalog import MARKET, ONCHAIN, SEARCH, SOCIAL, SOURCES, Settings, Source
 from tidemark.operators import feeds, histories, snapshots
 from tidemark.session import cached
-from tidemark.sources.inputs import as_lines, read_table, search_export_schema
+from tidemark.sources.inputs import as_lines, on_all_cores, read_table, search_export_schema
 from tidemark.sources.store import SnapshotStore
 
 _FEEDS_IN = {"feed_payloads": feeds.DAILY_FEEDS_OF, "history_payloads": feeds.HISTORY_FEEDS_OF}
@@ -66,22 +66,34 @@ def by_table(loaders: Sequence[Loader]) -> dict[str, list[Loader]]:
     return {loader.table: [other for other in loaders if other.table == loader.table] for loader in loaders}
 
 
+def read_responses(spark: SparkSession, landing: str, table: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """The checked responses in a table of payloads, except those that only other sources need."""
+    wanted = [feed for source, known in _FEEDS_IN[table].items() if source in sources for feed in known]
+    others = [feed for source, known in _FEEDS_IN[table].items() if source not in sources for feed in known]
+    payloads = read_table(spark, landing, table)
+    if others:
+        payloads = payloads.where(f"NOT {feeds.is_from(others)}")
+    return feeds.check_responses(on_all_cores(payloads), wanted)
+
+
+def read_pages(spark: SparkSession, landing: str) -> DataFrame:
+    """The checked chart pages."""
+    return feeds.check_pages(on_all_cores(read_table(spark, landing, "chart_pages")))
+
+
 @contextmanager
-def open_landed(landing: str, loaders: Sequence[Loader], store: SnapshotStore, settings: Settings) -> Iterator[DataFrame]:
+def open_landed(
+    landing: str, loaders: Sequence[Loader], store: SnapshotStore, settings: Settings
+) -> Iterator[DataFrame]:
     """The checked rows of the table that ``loaders`` share, parsed once, with the unusable ones quarantined."""
     spark, table = store.spark, loaders[0].table
     if table == "search_exports":
         yield read_table(spark, landing, table, search_export_schema(spark, landing, settings.keyword))
     elif table == "chart_pages":
-        with cached(feeds.check_pages(read_table(spark, landing, table))) as pages:
+        with cached(read_pages(spark, landing)) as pages:
             store.quarantine.pages.upsert(feeds.rejected_pages(pages))
             yield pages
     else:
-        wanted = [feed for loader in loaders for feed in _FEEDS_IN[table][loader.source]]
-        others = [feed for known in _FEEDS_IN[table].values() for feed in known if feed not in wanted]
-        payloads = read_table(spark, landing, table)
-        if others:
-            payloads = payloads.where(f"NOT {feeds.is_from(others)}")
-        with cached(feeds.check_responses(payloads, wanted)) as responses:
+        with cached(read_responses(spark, landing, table, [loader.source for loader in loaders])) as responses:
             store.quarantine.responses.upsert(feeds.rejected_responses(responses))
             yield responses

@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.catalog import BY_MARKET, BY_RUN, LAG_ROWS, MARKET, SEARCH, SOURCES, STORED_PROXIES, VOLATILITY_ROWS
+from tidemark.catalog import (
+    BY_MARKET,
+    BY_RUN,
+    BY_SOURCE_DATE,
+    LAG_ROWS,
+    MARKET,
+    SEARCH,
+    SOURCES,
+    STORED_PROXIES,
+    VOLATILITY_ROWS,
+)
 from tidemark.functions.scalars import exprs, listed, text_array
 from tidemark.functions.series import Series
 from tidemark.operators.feeds import source_of_feed
 from tidemark.operators.panel import CARRIED_PROXY, MARKET_DATES, build_outcome
-from tidemark.operators.reconcile import BY_SOURCE_DATE, PRECEDENCE, by_proxy, distinct_lines, has_source, of_source
+from tidemark.operators.reconcile import PRECEDENCE, by_proxy, has_source
 
 BY_LOG = ("source_name", "market_id")
 
@@ -50,6 +60,14 @@ def daily_run_report(responses: DataFrame, exports: DataFrame, saved: DataFrame)
     )
 
 
+def market_outcomes(coverage: DataFrame, packed: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
+    """What a build did with every market, given their source ``coverage`` and the ``packed`` panels that it made."""
+    sizes = packed.selectExpr("market_id", "size(days) AS panel_rows")
+    outcome = build_outcome("missing_sources = ''", "panel_rows", lag_rows)
+    markets = coverage.drop("sources").join(sizes, "market_id", "left").fillna(0, subset=["panel_rows"])
+    return markets.selectExpr("*", f"{outcome} AS outcome")
+
+
 def build_report(
     markets: DataFrame, aligned: DataFrame, window_rows: int = VOLATILITY_ROWS, lag_rows: int = LAG_ROWS
 ) -> DataFrame:
@@ -129,9 +147,11 @@ def snapshot_conflicts(lines: DataFrame) -> DataFrame:
     """The dates on which lines disagree about a proxy, NULL being a value, with the value that is kept."""
     keys = ("market_id", "obs_date", "proxy")
     return (
-        by_proxy(distinct_lines(lines))
+        by_proxy(lines)
+        .selectExpr(*keys, "value", f"{PRECEDENCE} AS precedence")
+        .distinct()
         .groupBy(*keys, "value")
-        .agg(*exprs("count(*) AS lines", f"min({PRECEDENCE}) AS precedence"))
+        .agg(*exprs("count(*) AS lines", "min(precedence) AS precedence"))
         .groupBy(*keys)
         .agg(
             *exprs(

@@ -51,7 +51,7 @@ def train_models(packed: DataFrame, held_out_rows: int = 30, min_rows: int = MIN
 
 def _apply_models(packed: DataFrame, models: DataFrame) -> DataFrame:
     """Score all days with given models. Both sides of the join hold one row per market."""
-    return model.score(packed.join(models, "market_id"))
+    return model.score(model.apply_model(packed.join(models, "market_id")), keep=("market_id", "trained_through"))
 
 
 def score_new_days(packed: DataFrame, models: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tidemark.catalog import SEARCH
-from tidemark.functions.scalars import exprs, finite_doubles, let, listed
+from tidemark.catalog import SEARCH, SOURCE_OF, STORED_PROXIES
+from tidemark.functions.scalars import exprs, finite_doubles, listed
 from tidemark.functions.series import Series
-from tidemark.operators.ranking import first_by
+from tidemark.operators.ranking import first_row
 from tidemark.operators.reconcile import PRECEDENCE, by_proxy, of_source
 from tidemark.operators.rescale import STORED_CHUNK
 
-BY_SERIES = ("market_id", "source_name", "proxy")
+BY_SERIES = ("market_id", "proxy")
 
 # The ratio of a normal distribution's standard deviation to its median absolute value.
 MAD_TO_STD = 1.4826
@@ -47,21 +47,22 @@ def level_breaks(lines: DataFrame, rules: BreakRules | None = None) -> DataFrame
     """
     rules = rules or BreakRules()
     values = _values_per_scale(lines)
-    candidates = _candidates(values, rules)
-    scale_pair = [*BY_SERIES, "scale", "previous_scale"]
-    overlaps = _overlaps(candidates.where("is_seam").select(*scale_pair).distinct(), values)
+    sources = listed(f"'{proxy}', '{SOURCE_OF[proxy].name}'" for proxy in STORED_PROXIES)
     # Fewer than three shared dates cannot show their own scatter, so the series' noise stands in.
     overlap_error = f"IF(overlap_days < 3, noise, greatest(overlap_std, {rules.min_noise})) / sqrt(overlap_days)"
     clearest = "max(IF(is_seam, score, NULL)) OVER (PARTITION BY market_id, source_name, obs_date)"
     return (
-        candidates.join(overlaps, scale_pair, "left")
-        .where("overlap_days IS NOT NULL OR lasts")
-        .selectExpr("*", "coalesce(overlap_jump, step) AS jump")
+        _candidates(first_row(values, (*BY_SERIES, "obs_date"), "precedence"), rules)
+        .selectExpr("*", f"map({sources})[proxy] AS source_name", "sort_array(array(previous_scale, scale)) AS scales")
+        .join(_overlaps(values), [*BY_SERIES, "scales"], "left")
+        .selectExpr("*", "coalesce(IF(scale > previous_scale, log_ratio, -log_ratio), step) AS jump")
         .selectExpr("*", f"abs(jump) / coalesce({overlap_error}, step_error) AS score")
         .selectExpr("*", f"{clearest} AS seam_score")
         .where(f"abs(jump) >= {math.log(rules.min_factor)} AND (NOT is_seam OR seam_score >= {rules.seam_score})")
         .selectExpr(
-            *BY_SERIES,
+            "market_id",
+            "source_name",
+            "proxy",
             "obs_date AS break_date",
             "previous_date",
             f"""CASE
@@ -79,39 +80,47 @@ def level_breaks(lines: DataFrame, rules: BreakRules | None = None) -> DataFrame
 
 
 def _values_per_scale(lines: DataFrame) -> DataFrame:
-    """The first line's log value per series, scale and date. A scale is coded as the precedence of a notional line."""
+    """The first line's log value per series, scale and date, by market. The calendar bounds both scales and dates.
+
+    A scale is coded as the precedence of a notional line.
+    """
     scale = f"""CASE
         WHEN {of_source(SEARCH)} THEN precedence - line_no + {STORED_CHUNK}
         WHEN is_backfill THEN precedence - line_no
         ELSE 0
     END"""
     return (
-        by_proxy(lines.selectExpr("*", f"{PRECEDENCE} AS precedence"))
+        lines.selectExpr("*", f"{PRECEDENCE} AS precedence")
         .selectExpr("*", f"{scale} AS scale")
+        .transform(by_proxy)
+        # A later join adds this filter to one side only, after which the sides would no longer share these shuffles.
+        .where("market_id IS NOT NULL AND proxy IS NOT NULL")
         .groupBy(*BY_SERIES, "scale", "obs_date")
         .agg(*exprs("ln(min_by(value, precedence)) AS level", "min(precedence) AS precedence"))
+        .repartition("market_id")
     )
 
 
-def _candidates(values: DataFrame, rules: BreakRules) -> DataFrame:
-    """The dates of the reconciled series that start a new scale or make an unusual step."""
-    dates = Series(BY_SERIES)
-    before = listed(dates.lag("level", rows) for rows in range(1, rules.lasting_rows + 1))
-    after = listed(["level", *(dates.lag("level", -rows) for rows in range(1, rules.lasting_rows))])
+def _candidates(winners: DataFrame, rules: BreakRules) -> DataFrame:
+    """The dates of the reconciled series that start a new scale, or that make an unusual step which lasts."""
+    dates, rows = Series(BY_SERIES), rules.lasting_rows
+    # How far the values from this row on stay clear of those before it, upwards or downwards.
+    rise = f"{dates.coming('min(level)', rows)} - {dates.trailing('max(level)', rows)}"
+    fall = f"{dates.trailing('min(level)', rows)} - {dates.coming('max(level)', rows)}"
+    is_inside = f"{dates.coming('count(*)', rows)} + {dates.trailing('count(*)', rows)} = {2 * rows}"
     return (
-        first_by(values, (*BY_SERIES, "obs_date"), "precedence", ["scale", "level"])
-        .where("level IS NOT NULL")
+        winners.where("level IS NOT NULL")
         .selectExpr(
-            "*",
+            *BY_SERIES,
+            "obs_date",
+            "scale",
             f"{dates.lag('obs_date')} AS previous_date",
             f"{dates.lag('scale')} AS previous_scale",
-            f"array({before}) AS before",
-            f"array({after}) AS after",
+            f"{dates.difference('level')} AS step",
+            f"IF({is_inside}, greatest({rise}, {fall}), 0D) AS clearance",
         )
         .where("previous_date IS NOT NULL")
-        .selectExpr(
-            "*", "scale != previous_scale AS is_seam", "level - before[0] AS step", "datediff(obs_date, previous_date) AS days"
-        )
+        .selectExpr("*", "scale != previous_scale AS is_seam", "datediff(obs_date, previous_date) AS days")
         .selectExpr(
             "*",
             f"greatest({MAD_TO_STD} * {dates.whole('percentile(abs(step), 0.5)')}, {rules.min_noise}) AS noise",
@@ -119,33 +128,27 @@ def _candidates(values: DataFrame, rules: BreakRules) -> DataFrame:
         )
         # A series drifts further over an outage, as a random walk would.
         .selectExpr("*", "noise * sqrt(greatest(days / usual_days, 1)) AS step_error")
-        .where(f"is_seam OR abs(step) >= {rules.step_score} * step_error")
-        .selectExpr(
-            "* EXCEPT (before, after)",
-            f"try_divide({_median('after')} - {_median('before')}, step) >= 0.75 AS lasts",
-        )
+        .where(f"is_seam OR (abs(step) >= {rules.step_score} * step_error AND clearance >= abs(step) * 2 / 3)")
     )
 
 
-def _median(levels: str) -> str:
-    """The median of an array's values; NULL if most of them are missing, as at the ends of a series."""
-    middle = f"IF(2 * size(known) > size({levels}), known[int(size(known) DIV 2)], NULL)"
-    return let("known", f"array_sort(array_compact({levels}))", middle)
-
+def _overlaps(values: DataFrame) -> DataFrame:
+    """For two ``scales``, the mean and scatter of the second's ``log_ratio`` to the first on their shared dates.
 
-def _overlaps(seams: DataFrame, values: DataFrame) -> DataFrame:
-    """The mean and scatter of the log ratio between the two scales of each seam, over the dates that both cover."""
-    known = values.where("level IS NOT NULL").select(*BY_SERIES, "scale", "obs_date", "level")
-    previous = known.withColumnsRenamed({"scale": "previous_scale", "level": "previous_level"})
+    Each value is compared with at most two others of its date: the winner and the one just ahead of it.
+    """
+    same_date = Series((*BY_SERIES, "obs_date"), "precedence")
+    value = "struct(scale, level)"
     return (
-        seams.join(known, [*BY_SERIES, "scale"])
-        .join(previous, [*BY_SERIES, "previous_scale", "obs_date"])
-        .groupBy(*seams.columns)
-        .agg(
-            *exprs(
-                "avg(level - previous_level) AS overlap_jump",
-                "stddev_samp(level - previous_level) AS overlap_std",
-                "count(*) AS overlap_days",
-            )
+        values.selectExpr("*", f"{same_date.lag(value)} AS ahead", f"{same_date.running(f'first({value})')} AS winner")
+        .where("ahead IS NOT NULL")
+        .selectExpr("*", "explode(array_distinct(array(ahead, winner))) AS other")
+        .selectExpr(
+            *BY_SERIES,
+            "sort_array(array(other.scale, scale)) AS scales",
+            "IF(scale > other.scale, level - other.level, other.level - level) AS gap",
         )
+        .where("gap IS NOT NULL")
+        .groupBy(*BY_SERIES, "scales")
+        .agg(*exprs("avg(gap) AS log_ratio", "stddev_samp(gap) AS overlap_std", "count(*) AS overlap_days"))
     )

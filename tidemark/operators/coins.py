@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame
 from tidemark.catalog import BY_MARKET, BY_RUN, LAG_ROWS, TOP_COINS, VOLATILITY_ROWS
 from tidemark.functions.scalars import exprs, finite, finite_doubles, percent_of_max
 from tidemark.functions.series import Series
-from tidemark.operators.ranking import in_order, last_by, top_n
+from tidemark.operators.ranking import first_row, in_order, last_by, top_n
 
 BY_COIN = ("market_id", "coin_id")
+BY_COIN_DAY = ("market_id", "coin_id", "run_date")
 COIN_DAYS = Series(BY_COIN, "run_date")
 MARKET_DAYS = Series(BY_MARKET, "run_date")
 
 
 def day_quotes(quotes: DataFrame) -> DataFrame:
-    """Each coin's latest quote per market and day, whole, so that a correction also brings its nulls."""
-    columns = ("quoted_at", "symbol", "market_cap", "current_price", "total_volume")
-    return finite_doubles(last_by(quotes, (*BY_COIN, "run_date"), "quoted_at", columns))
+    """The numbers of each coin's latest quote per market and day. A correction also brings its nulls."""
+    columns = ("quoted_at", "market_cap", "current_price", "total_volume")
+    return finite_doubles(last_by(quotes, BY_COIN_DAY, "quoted_at", columns))
 
 
 def largest_coins(coins: DataFrame, n: int = TOP_COINS, keys: Sequence[str] = BY_RUN) -> DataFrame:
@@ -44,9 +45,10 @@ def cap_weighted(coins: DataFrame, keys: Sequence[str] = BY_RUN) -> DataFrame:
 
 def constituents(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """Each market's ``n`` largest coins per day with their weights in its index."""
+    latest = finite_doubles(first_row(quotes, BY_COIN_DAY, "quoted_at DESC"))
     kept_cap = Series(BY_RUN, "market_cap DESC, coin_id").whole("sum(market_cap)")
     return (
-        largest_coins(day_quotes(quotes), n)
+        largest_coins(latest, n)
         .selectExpr(
             *BY_RUN,
             "cap_rank",
@@ -118,10 +120,9 @@ def constituent_changes(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """The coins that enter or leave a market's ``n`` largest from one quoted day to the next."""
 
     def moved(movement: str, holder: str, other: str) -> str:
+        ids = f"array_except({holder}.coin_id, {other}.coin_id)"
         coin = f"{holder}[int(array_position({holder}.coin_id, id)) - 1]"
-        return f"""transform(
-            array_except({holder}.coin_id, {other}.coin_id), id -> named_struct('movement', '{movement}', 'coin', {coin})
-        )"""
+        return f"transform({ids}, id -> named_struct('movement', '{movement}', 'coin', {coin}))"
 
     return (
         largest_coins(day_quotes(quotes), n)

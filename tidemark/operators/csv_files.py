@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tidemark.catalog import MEASURES, SOURCES, Source
+from tidemark.catalog import BY_SOURCE_DATE, MEASURES, SOURCES, Source
 from tidemark.functions.csv_text import csv_cells, csv_lines, unquote
 from tidemark.functions.scalars import (
     exprs,
@@ -17,7 +17,7 @@ from tidemark.functions.scalars import (
     parse_iso_date,
     with_costly_columns,
 )
-from tidemark.operators.ranking import first_by, in_order, last_by
+from tidemark.operators.ranking import first_row, in_order, last_by
 from tidemark.operators.reconcile import of_source
 
 BY_FILE = ("market_id", "file_name")
@@ -26,10 +26,22 @@ WRITE_ORDER = ("written_at", "file_id")
 # Digits sort before letters, so by name the earliest daily file comes first and the backfill last.
 FILE_PRECEDENCE = in_order("file_name", "line_no")
 
+BACKFILL_LABEL = "backfill"
 DATE_HEADER = "date"
 DAILY_ONLY_MEASURE = "total_market_cap"
 
 
+def with_source_prefixes(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Rename the files that call a source something else: ``{"prices": "market"}`` for ``prices_backfill.csv``."""
+    if unknown := set(aliases.values()).difference(source.name for source in SOURCES):
+        raise ValueError(f"Not among the sources: {listed(sorted(unknown))}.")
+    renamed = (
+        f"IF(startswith(file_name, {literal(f'{alias}_')}), '{source}' || substring(file_name, {len(alias) + 1}), NULL)"
+        for alias, source in aliases.items()
+    )
+    return files.withColumn("file_name", *exprs(f"coalesce({listed([*renamed, 'file_name'])})"))
+
+
 def snapshot_writes(files: DataFrame) -> DataFrame:
     """The writes of files that are named like snapshots."""
     of_a_source = " OR ".join(f"startswith(file_name, '{source.name}_')" for source in SOURCES)
@@ -55,9 +67,9 @@ def parse_lines(writes: DataFrame) -> DataFrame:
         for name, (applies, header) in headers.items()
     )
     file = ("market_id", "source_name", "file_name", *WRITE_ORDER)
-    named = writes.selectExpr("*", "substring_index(file_name, '_', 1) AS source_name", f"{csv_lines('csv_text')} AS lines")
     cells = (
-        named.selectExpr("*", f"transform({csv_cells('get(lines, 0)')}, cell -> {unquote('cell')}) AS header")
+        writes.selectExpr("*", "substring_index(file_name, '_', 1) AS source_name", f"{csv_lines('csv_text')} AS lines")
+        .selectExpr("*", f"transform({csv_cells('get(lines, 0)')}, cell -> {unquote('cell')}) AS header")
         .selectExpr(*file, "lines", f"struct({listed(positions)}) AS position")
         .selectExpr(*file, "position", "posexplode_outer(slice(lines, 2, size(lines))) AS (pos, line_text)")
         .selectExpr("*", f"{csv_cells('line_text')} AS cells")
@@ -77,6 +89,13 @@ def parse_lines(writes: DataFrame) -> DataFrame:
     )
 
 
+def of_latest_writes(parsed: DataFrame) -> DataFrame:
+    """Of the ``parsed`` lines of any number of writes, those of every file's current version."""
+    writes = parsed.where("line_no IS NULL OR line_no = 1")
+    current = last_by(writes, BY_FILE, in_order(*WRITE_ORDER), ["file_id"])
+    return parsed.join(current, "file_id", "left_semi")
+
+
 def dated_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that have a date."""
     return parsed.where("obs_date IS NOT NULL").drop(*WRITE_ORDER, "line_text")
@@ -90,9 +109,29 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def winning_file_lines(lines: DataFrame) -> DataFrame:
     """The first of the dated ``lines`` per market, source and date."""
-    keys = ("market_id", "source_name", "obs_date")
-    packed = lines.selectExpr("*", f"struct(file_name, line_no, {listed(MEASURES)}) AS line")
-    return first_by(packed, keys, FILE_PRECEDENCE, ["line"]).select(*keys, "line.*")
+    winners = first_row(lines, BY_SOURCE_DATE, "file_name, line_no")
+    return winners.select("market_id", "source_name", "obs_date", "file_name", "line_no", *MEASURES)
+
+
+def as_snapshot_lines(parsed: DataFrame) -> DataFrame:
+    """The dated ones of the ``parsed`` lines as the store keeps them. A backfill's run day is the day it was written.
+
+    ``run_date`` is null for a file whose name holds neither a date nor 'backfill'.
+    """
+    label = "substring(file_name, length(source_name) + 2, length(file_name) - length(source_name || '_.csv'))"
+    return (
+        parsed.where("obs_date IS NOT NULL")
+        .selectExpr("*", f"{label} AS label")
+        .selectExpr(
+            "source_name",
+            "market_id",
+            f"label = '{BACKFILL_LABEL}' AS is_backfill",
+            f"IF(label = '{BACKFILL_LABEL}', date(written_at), {parse_iso_date('label')}) AS run_date",
+            "line_no",
+            "obs_date",
+            *MEASURES,
+        )
+    )
 
 
 def render_files(lines: DataFrame) -> DataFrame:
@@ -118,16 +157,22 @@ def render_files(lines: DataFrame) -> DataFrame:
             "market_id",
             "source_name",
             "is_backfill",
-            "IF(is_backfill, NULL, run_date) AS file_day",
+            f"IF(is_backfill, '{BACKFILL_LABEL}', {format_iso_date('run_date')}) AS label",
             "obs_date",
             f"struct(run_date, line_no, {per_layout(line)} AS text) AS line",
         )
-        .groupBy("market_id", "source_name", "is_backfill", "file_day")
-        .agg(*exprs("sort_array(collect_set(line)) AS lines", "min(obs_date) AS first_date", "max(obs_date) AS last_date"))
+        .groupBy("market_id", "source_name", "is_backfill", "label")
+        .agg(
+            *exprs(
+                "sort_array(collect_set(line)) AS lines",
+                "min(obs_date) AS first_date",
+                "max(obs_date) AS last_date",
+            )
+        )
         .selectExpr("*", f"{per_layout(header)} AS header_line")
         .selectExpr(
             "market_id",
-            f"concat(source_name, '_', coalesce({format_iso_date('file_day')}, 'backfill'), '.csv') AS file_name",
+            "concat(source_name, '_', label, '.csv') AS file_name",
             "header_line",
             "bigint(size(lines)) AS line_count",
             "first_date",

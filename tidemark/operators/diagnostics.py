@@ -86,9 +86,10 @@ def stage_one_scores(fitted: DataFrame) -> DataFrame:
     first_score = " + ".join(f"model.first_loading[{n}] * {model.standard_score(n)}" for n in range(len(FEATURES)))
     shared = " + ".join(f"model.first_loading[model.chosen[{n}]] * model.loading[{n}]" for n in range(len(PROXIES)))
     agreement = f"least(abs({shared}) * sqrt(model.first_eigenvalue / model.eigenvalue[0]), 1D)"
-    models = fitted.selectExpr("*", f"IF(model.varying > 0, {agreement}, NULL) AS stage_correlation")
-    return model.unpack_days(models).selectExpr(
-        "market_id", "obs_date", f"{first_score} AS stage_one_score", f"{model.SENTIMENT} AS sentiment", "stage_correlation"
+    return (
+        fitted.selectExpr("*", f"IF(model.varying > 0, {agreement}, NULL) AS stage_correlation")
+        .selectExpr("*", model.each_day(f"{first_score} AS stage_one_score", f"{model.SENTIMENT} AS sentiment"))
+        .select("market_id", "obs_date", "stage_one_score", "sentiment", "stage_correlation")
     )
 
 
@@ -113,11 +114,8 @@ def explained_variance(fitted: DataFrame) -> DataFrame:
 def sentiment_contributions(fitted: DataFrame) -> DataFrame:
     """Every sentiment value as the sum of one part per proxy."""
     parts = {f"{proxy}_part": model.contribution(number) for number, proxy in enumerate(PROXIES)}
-    return (
-        model.unpack_days(fitted)
-        .selectExpr("market_id", "obs_date", *(f"{part} AS {name}" for name, part in parts.items()))
-        .selectExpr("*", f"{' + '.join(parts)} AS sentiment")
-    )
+    days = fitted.selectExpr("market_id", model.each_day(*(f"{part} AS {name}" for name, part in parts.items())))
+    return days.selectExpr("*", f"{' + '.join(parts)} AS sentiment")
 
 
 def proxy_lag_profile(index: DataFrame, max_lag: int = 2 * LAG_ROWS) -> DataFrame:

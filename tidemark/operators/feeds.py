@@ -1,7 +1,7 @@
 """Validate and decode landed responses.
 
 A response is usable if its status is 200 and its body is one JSON value of its feed's shape. One
-bad element spoils the whole response. Decoding needs no shuffle, so bodies never cross the network.
+bad element spoils the whole response. Decoding needs no shuffle, and drops the bodies that it has read.
 """
 
 from __future__ import annotations

@@ -2,20 +2,20 @@
 
 A market's feature rows are packed into one array, ``days``, where the panel's shuffle has already
 put them. The array has one entry per date, so the calendar bounds it. An Arrow UDF adds the small
-``model`` beside it, and scoring unpacks the days again in the JVM. The panel is thus computed
-once, with no further shuffle, join or broadcast, and the results stay partitioned by market.
+``model`` and the days' ``scores`` beside it, and the JVM unpacks the days again. The panel is thus
+computed once, and neither fitting nor scoring needs a further shuffle, join or broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_MARKET, FEATURES, LAG_ROWS, PROXIES
-from tidemark.functions.components import MODEL_TYPE, fit_model, fit_models_at_lags
+from tidemark.functions.components import FITTED_TYPE, MODEL_TYPE, fit_and_score, fit_models_at_lags
 from tidemark.functions.matrices import matrix_udf
 from tidemark.functions.scalars import exprs, listed, text_array
 from tidemark.functions.series import Series
@@ -31,7 +31,7 @@ def add_lags(panel: DataFrame, lag_rows: int = LAG_ROWS, keys: Sequence[str] = B
 
 
 def pack_days(rows: DataFrame, keys: Sequence[str] = BY_MARKET, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per series, whose ``days`` hold each ``obs_date`` and its ``columns`` as the array ``x``, in date order."""
+    """One row per series, whose ``days`` hold each ``obs_date``, in order, with its ``columns`` as the array ``x``."""
     day = f"struct(obs_date, array({listed(columns)}) AS x)"
     return rows.groupBy(*keys).agg(*exprs(f"sort_array(collect_list({day})) AS days"))
 
@@ -46,9 +46,16 @@ def market_features(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
     return pack_days(add_lags(panel, lag_rows)).where(long_enough(lag_rows))
 
 
-def fit(packed: DataFrame) -> DataFrame:
-    """Add the ``model`` fitted to each packed series."""
-    return packed.withColumn("model", matrix_udf(fit_model, len(FEATURES), MODEL_TYPE)(F.flatten("days.x")))
+def fit(packed: DataFrame, lagged: Collection[str] | None = None) -> DataFrame:
+    """Add the ``model`` fitted to each packed series, and the ``scores`` that it gives the days.
+
+    Stage one chooses the proxies that enter with their lag, unless they are given as ``lagged``.
+    """
+    if unknown := set(lagged or ()).difference(PROXIES):
+        raise ValueError(f"Not among the proxies: {listed(sorted(unknown))}.")
+    takes_lag = None if lagged is None else [proxy in lagged for proxy in PROXIES]
+    fit_one = matrix_udf(partial(fit_and_score, takes_lag=takes_lag), len(FEATURES), FITTED_TYPE)
+    return packed.withColumn("fit", fit_one(F.flatten("days.x"))).selectExpr("* EXCEPT (fit)", "fit.*")
 
 
 def fit_at_lags(packed: DataFrame, lags: Sequence[int]) -> DataFrame:
@@ -62,33 +69,39 @@ def fit_at_lags(packed: DataFrame, lags: Sequence[int]) -> DataFrame:
 
 
 def standard_score(feature: object, moments: str = "model") -> str:
-    """An unpacked day's standard score in the ``feature``-th column; 0 if that column is constant."""
-    return f"coalesce(try_divide(x[{feature}] - {moments}.mean[{feature}], {moments}.std[{feature}]), 0D)"
+    """A packed ``day``'s standard score in the ``feature``-th column; 0 if that column is constant."""
+    return f"coalesce(try_divide(day.x[{feature}] - {moments}.mean[{feature}], {moments}.std[{feature}]), 0D)"
 
 
 def contribution(proxy_no: int) -> str:
-    """What one proxy adds to an unpacked day's sentiment."""
+    """What one proxy adds to a packed ``day``'s sentiment."""
     return f"model.loading[{proxy_no}] * {standard_score(f'model.chosen[{proxy_no}]')}"
 
 
 SENTIMENT = " + ".join(map(contribution, range(len(PROXIES))))
 
 
-def unpack_days(fitted: DataFrame) -> DataFrame:
-    """One row per day again, with ``obs_date``, ``x`` and the other columns of its series."""
-    return fitted.selectExpr("* EXCEPT (days)", "inline(days)")
+def each_day(*columns: str) -> str:
+    """A generator that unpacks ``days`` into rows of ``obs_date`` and the ``columns`` computed from each ``day``.
 
+    They are evaluated inside the array. On the unpacked rows, their code would be too long for the JVM to compile.
+    """
+    return f"inline(transform(days, day -> struct(day.obs_date, {listed(columns)})))"
 
-def score(fitted: DataFrame) -> DataFrame:
-    """The index: per market and date, the current proxies, the sentiment and its change from the previous row."""
-    return (
-        unpack_days(fitted)
-        .selectExpr(
-            "* EXCEPT (model, x)",
-            *(f"x[{number}] AS {proxy}" for number, proxy in enumerate(PROXIES)),
-            f"{SENTIMENT} AS sentiment",
-        )
-        .selectExpr("*", f"{Series(BY_MARKET).difference('sentiment')} AS sentiment_delta")
+
+def apply_model(packed: DataFrame, sentiment: str = SENTIMENT) -> DataFrame:
+    """Add the ``scores`` of packed series under a model that was fitted elsewhere."""
+    return packed.selectExpr("*", f"transform(days, day -> {sentiment}) AS scores")
+
+
+def score(fitted: DataFrame, keep: Sequence[str] = BY_MARKET) -> DataFrame:
+    """The index: per series and date, the current proxies, the sentiment and its change from the previous row."""
+    return fitted.selectExpr(*keep, "scores", "posexplode(days) AS (pos, day)").selectExpr(
+        *keep,
+        "day.obs_date",
+        *(f"day.x[{number}] AS {proxy}" for number, proxy in enumerate(PROXIES)),
+        "scores[pos] AS sentiment",
+        "scores[pos] - get(scores, pos - 1) AS sentiment_delta",
     )
 
 

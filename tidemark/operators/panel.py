@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tidemark.catalog import ALL_SOURCES, BY_MARKET, LAG_ROWS, PROXIES, SOURCES, VOLATILITY_ROWS
-from tidemark.functions.scalars import exprs, is_finite, listed, percent_of_max
+from tidemark.functions.scalars import exprs, finite_doubles, is_finite, listed, percent_of_max
 from tidemark.functions.series import Series
-from tidemark.operators.reconcile import has_source, on_market_dates, sources_seen
+from tidemark.operators.reconcile import PRECEDENCE, has_source, on_market_dates, sources_seen
 
 MARKET_DATES = Series(BY_MARKET)
 
@@ -74,3 +74,21 @@ def proxy_peaks(rows: DataFrame) -> DataFrame:
 def proxy_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
     """The scaled and filled panel of every market that has all four sources."""
     return scale_and_fill(raw_panel(aligned, window_rows))
+
+
+def revised_volatility(earlier: DataFrame, new: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
+    """The price and its unscaled rolling deviation on every date whose window holds one of the ``new`` market lines."""
+    return (
+        earlier.selectExpr("*", "false AS is_new")
+        .unionByName(new.selectExpr("*", "true AS is_new"))
+        .groupBy("market_id", "obs_date")
+        .agg(*exprs(f"min_by(price_index, {PRECEDENCE}) AS price_index", "bool_or(is_new) AS is_new"))
+        .selectExpr(
+            "* EXCEPT (is_new)",
+            f"{MARKET_DATES.rolling_std('price_index', window_rows)} AS volatility",
+            f"{MARKET_DATES.rolling('bool_or(is_new)', window_rows)} AS is_revised",
+        )
+        .where("is_revised")
+        .drop("is_revised")
+        .transform(finite_doubles)
+    )

@@ -14,7 +14,6 @@ from tidemark.catalog import FEATURES, PROXIES
 from tidemark.functions.components import model_from_moments, to_correlation
 from tidemark.functions.scalars import double, exprs
 from tidemark.operators import model
-from tidemark.operators.panel import MARKET_DATES
 
 
 def fit_pool(described: DataFrame) -> dict:
@@ -39,8 +38,8 @@ def score_pool(described: DataFrame, pool: dict) -> DataFrame:
         for feature, loading in zip(pool["chosen"], pool["loading"])
         if loading
     ]
-    scores = model.unpack_days(described).selectExpr("market_id", "obs_date", f"{' + '.join(terms) or '0D'} AS sentiment")
-    return scores.selectExpr("*", f"{MARKET_DATES.difference('sentiment')} AS sentiment_delta")
+    scores = model.score(model.apply_model(described, sentiment=" + ".join(terms) or "0D"))
+    return scores.select("market_id", "obs_date", "sentiment", "sentiment_delta")
 
 
 POOL_REPORT_SCHEMA = "proxy STRING, selected STRING, loading DOUBLE, explained_variance_ratio DOUBLE"

@@ -34,8 +34,20 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str =
     return rows.selectExpr("*", f"{Series(keys, order).row_number()} AS {rank}").where(f"{rank} <= {n}")
 
 
+def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each group's first row by ``order``. For text or many columns, this shuffles less than :func:`first_by`."""
+    return top_n(rows, keys, order, 1).drop("rank")
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's exact ``position`` in its group, from 0, and the ``group_size``.
+    """Add each row's ``position`` in its group, from 0, and the ``group_size``. A group must fit into one task."""
+    group = Series(keys, listed(order))
+    position = f"bigint({group.row_number()} - 1)"
+    return rows.selectExpr("*", f"{position} AS position", f"{group.whole('count(*)')} AS group_size")
+
+
+def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The same as :func:`number_rows`, for groups of any size.
 
     A window would sort a whole group in one task. Here a range shuffle cuts large groups into
     slices, and a row's position is its place in its slice plus the sizes of the slices before.

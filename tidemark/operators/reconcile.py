@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.catalog import MARKET, MEASURES, SOURCE_OF, SOURCES, STORED_PROXIES, Source
+from tidemark.catalog import BY_SOURCE_DATE, MARKET, MEASURES, SOURCE_OF, SOURCES, STORED_PROXIES, Source
 from tidemark.functions.scalars import exprs, listed
-from tidemark.operators.ranking import first_by
+from tidemark.operators.ranking import first_row
 
-BY_SOURCE_DATE = ("source_name", "market_id", "obs_date")
 LINE_POSITION = ("is_backfill", "run_date", "line_no")
 
 # LINE_POSITION as one BIGINT that sorts the same way. A struct would turn the hash aggregates
@@ -39,7 +38,7 @@ def sources_seen() -> str:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Snapshot lines with copies counted once."""
-    return lines.dropDuplicates(["source_name", "market_id", *LINE_POSITION])
+    return lines.distinct()
 
 
 def by_proxy(lines: DataFrame) -> DataFrame:
@@ -54,8 +53,15 @@ def by_proxy(lines: DataFrame) -> DataFrame:
 
 
 def winning_lines(lines: DataFrame) -> DataFrame:
-    """The first line per source, market and date. This also runs on a stream."""
-    return first_by(lines, BY_SOURCE_DATE, PRECEDENCE, (*LINE_POSITION, *MEASURES)).select(*lines.columns)
+    """The first line per source, market and date."""
+    return first_row(lines, BY_SOURCE_DATE, listed(LINE_POSITION))
+
+
+def displacing_lines(candidates: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``candidates`` that are new or come before the line ``held`` so far. Both have one line per date."""
+    to_beat = held.selectExpr(*BY_SOURCE_DATE, f"{PRECEDENCE} AS held_precedence")
+    compared = candidates.join(to_beat, list(BY_SOURCE_DATE), "left")
+    return compared.where(f"held_precedence IS NULL OR {PRECEDENCE} < held_precedence").select(*candidates.columns)
 
 
 def align_sources(lines: DataFrame, precedence: str = PRECEDENCE) -> DataFrame:
@@ -64,7 +70,8 @@ def align_sources(lines: DataFrame, precedence: str = PRECEDENCE) -> DataFrame:
     One aggregate over all four sources does the work of four deduplications and three joins.
     """
     winners = (
-        f"min_by({proxy}, precedence) FILTER (WHERE {of_source(SOURCE_OF[proxy])}) AS {proxy}" for proxy in STORED_PROXIES
+        f"min_by({proxy}, precedence) FILTER (WHERE {of_source(SOURCE_OF[proxy])}) AS {proxy}"
+        for proxy in STORED_PROXIES
     )
     ranked = lines.selectExpr("*", f"{precedence} AS precedence")
     return ranked.groupBy("market_id", "obs_date").agg(*exprs(f"{sources_seen()} AS sources", *winners))

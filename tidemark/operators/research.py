@@ -10,8 +10,8 @@ from tidemark.functions.series import Series
 from tidemark.functions.statistics import correlation, varies
 from tidemark.operators.coins import BY_COIN, COIN_DAYS, day_quotes
 from tidemark.operators.panel import MARKET_DATES
-from tidemark.operators.ranking import number_rows, quantile_of
-from tidemark.operators.skew import hot_markets, replicated, salted
+from tidemark.operators.ranking import number_large_groups, number_rows, quantile_of
+from tidemark.operators.skew import ROWS_PER_TASK, hot_markets, replicated, salted, split_off_hot_markets
 
 # Sentiment has mean 0, and anything this close to 0 is rounding noise.
 NEUTRAL = 1e-9
@@ -100,21 +100,29 @@ def forward_returns(index: DataFrame, horizon_days: int = 7) -> DataFrame:
     )
 
 
-def size_returns(quotes: DataFrame, index: DataFrame) -> DataFrame:
-    """Coins' next-day returns by size quintile within their market, after days of high and of low sentiment.
-
-    Coins are summed per market, day and quintile before they meet the index, so that join has no hot key.
-    """
+def _next_day_returns(days: DataFrame) -> DataFrame:
+    """The day quotes with a positive cap, each with the coin's return up to the next calendar day."""
     tomorrow = f"IF(datediff({COIN_DAYS.lead('run_date')}, run_date) = 1, {COIN_DAYS.lead('current_price')}, NULL)"
-    coins = (
-        day_quotes(quotes)
-        .selectExpr("*", f"{tomorrow} AS next_price")
+    return (
+        days.selectExpr("*", f"{tomorrow} AS next_price")
         .where("market_cap > 0")
         .selectExpr(*BY_RUN, "market_cap", "coin_id", f"{growth_rate('current_price', 'next_price')} AS next_return")
     )
+
+
+def size_returns(quotes: DataFrame, index: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Coins' next-day returns by size quintile within their market, after days of high and of low sentiment.
+
+    An ordinary market gets its returns and its ranks in one task, and a hot one is ranked across many.
+    Coins are summed per market, day and quintile before they meet the index, so that join has no hot key.
+    """
+    by_size = ("market_cap", "coin_id")
+    ordinary, hot = split_off_hot_markets(quotes, rows_per_task)
+    coins = number_rows(_next_day_returns(day_quotes(ordinary).repartition("market_id")), BY_RUN, by_size)
+    if hot is not None:
+        coins = coins.unionByName(number_large_groups(_next_day_returns(day_quotes(hot)), BY_RUN, by_size))
     quintiles = (
-        number_rows(coins, BY_RUN, ("market_cap", "coin_id"))
-        .where("group_size >= 5 AND next_return IS NOT NULL")
+        coins.where("group_size >= 5 AND next_return IS NOT NULL")
         .selectExpr("*", f"{quantile_of('position', 'group_size')} AS size_quintile")
         .groupBy(*BY_RUN, "size_quintile")
         .agg(
@@ -140,13 +148,15 @@ def size_returns(quotes: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def coin_betas(quotes: DataFrame, index: DataFrame, min_pairs: int = 20) -> DataFrame:
+def coin_betas(
+    quotes: DataFrame, index: DataFrame, min_pairs: int = 20, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """The least-squares line of each coin's daily return on the change in its market's sentiment.
 
     Large markets are split by coin. Each part meets the market's changes as one map by date, so
     the returns, the join and the regression all use one shuffle of the day quotes.
     """
-    hot = hot_markets(quotes)
+    hot = hot_markets(quotes, rows_per_task)
     changes = (
         index.where("sentiment_delta IS NOT NULL")
         .groupBy("market_id")
@@ -160,7 +170,11 @@ def coin_betas(quotes: DataFrame, index: DataFrame, min_pairs: int = 20) -> Data
         .repartition("market_id", "salt")
         .selectExpr("*", f"{yesterday} AS previous_price")
         .join(replicated(changes, hot), ["market_id", "salt"])
-        .selectExpr(*coin, "try_element_at(changes, run_date) AS x", f"{growth_rate('previous_price', 'current_price')} AS y")
+        .selectExpr(
+            *coin,
+            "try_element_at(changes, run_date) AS x",
+            f"{growth_rate('previous_price', 'current_price')} AS y",
+        )
         .where("y IS NOT NULL AND x IS NOT NULL")
         .groupBy(*coin)
         .agg(

@@ -1,23 +1,33 @@
-"""Split the largest markets over many tasks, for joins on the market alone."""
+"""Find the markets that are too large for one task, and split them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 1_000_000
+from tidemark.functions.scalars import listed
 
-# The bound on the broadcast. A market that misses this list holds less than a 100,000th of the
-# rows; it is joined whole, with the same result.
-MAX_HOT_MARKETS = 100_000
+ROWS_PER_TASK = 2_000_000
 
+# The bound on what is broadcast or collected. A market that misses this list holds less than a
+# 20,000th of the rows; it is handled whole, with the same result.
+MAX_HOT_MARKETS = 20_000
 
-def hot_markets(rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The markets with more than ``rows_per_salt`` rows, and the number of ``salts`` to split each into."""
-    counts = rows.groupBy("market_id").agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS salts"))
+
+def hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The markets with more than ``rows_per_task`` rows, and the number of ``salts`` to split each into."""
+    counts = rows.groupBy("market_id").agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS salts"))
     return counts.where("salts > 1").orderBy(F.desc("salts"), "market_id").limit(MAX_HOT_MARKETS)
 
 
+def split_off_hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary markets and those of the :func:`hot_markets`, if there are any."""
+    ids = [f"{market.market_id}L" for market in hot_markets(rows, rows_per_task).collect()]
+    if not ids:
+        return rows, None
+    return rows.where(f"market_id NOT IN ({listed(ids)})"), rows.where(f"market_id IN ({listed(ids)})")
+
+
 def salted(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
     """Add the ``salt`` of the large side. Rows that agree in ``spread_by`` stay together."""
     with_salts = rows.join(F.broadcast(hot), "market_id", "left")

@@ -22,9 +22,10 @@ LATEST_ATTEMPT = in_order("run_date", "fetched_at")
 
 def market_files(responses: DataFrame, top_coins: int = DEFAULTS.top_coins) -> DataFrame:
     """The cap-weighted price and total cap of the first ``top_coins`` coins served, with the global volume."""
+    of_coins = cap_weighted(_first_coins(responses, top_coins), BY_ATTEMPT).drop("dollar_volume")
     return (
-        _complete_market_attempts(responses)
-        .join(cap_weighted(_first_coins(responses, top_coins), BY_ATTEMPT).drop("dollar_volume"), list(BY_ATTEMPT), "left")
+        complete_market_attempts(responses)
+        .join(of_coins, list(BY_ATTEMPT), "left")
         .selectExpr(
             *BY_RUN,
             "1 AS line_no",
@@ -36,7 +37,7 @@ def market_files(responses: DataFrame, top_coins: int = DEFAULTS.top_coins) -> D
     )
 
 
-def _complete_market_attempts(responses: DataFrame) -> DataFrame:
+def complete_market_attempts(responses: DataFrame) -> DataFrame:
     """Each day's latest attempt with a global volume and an unbroken, non-empty list of coins."""
     of_coin_list = f"FILTER (WHERE {is_from([MARKETS])})"
     attempts = (

@@ -8,7 +8,7 @@ from tidemark.catalog import BY_RUN, DEFAULTS, MARKET, MEASURES, ONCHAIN, SEARCH
 from tidemark.jobs.backfill import backfill, backfill_source
 from tidemark.operators import histories
 from tidemark.operators.reconcile import distinct_lines
-from tidemark.plans.common import copied_store, empty_store
+from tidemark.plans.common import empty_store, store_on_logs
 from tidemark.session import checkpointed
 from tidemark.sources.inputs import as_lines, read_table
 
@@ -46,11 +46,13 @@ def search_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole backfill on a copy of the logs, and return its backfill lines, reloaded or kept."""
-    store = copied_store(spark, folder)
-    report = backfill(spark, folder, store.path)
-    lines = distinct_lines(store.lines().where("is_backfill")).join(report, ["source_name", "market_id"], "left")
-    return lines.selectExpr("source_name", *BY_RUN, "line_no", "obs_date", "outcome <=> 'loaded' AS reloaded", *MEASURES)
+    """Run the whole backfill on a store that starts from the logs, and return its backfills, reloaded or kept."""
+    store = store_on_logs(spark, folder)
+    loads = backfill(spark, folder, store.path)
+    stored = store.lines().where("is_backfill")
+    kept = distinct_lines(stored.join(loads.report.where("rows_saved > 0"), ["source_name", "market_id"], "left_anti"))
+    lines = loads.saved.selectExpr("*", "true AS reloaded").unionByName(kept.selectExpr("*", "false AS reloaded"))
+    return lines.select("source_name", *BY_RUN, "line_no", "obs_date", "reloaded", *MEASURES)
 
 
 def split_date_ranges(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,11 +55,9 @@ def empty_store(spark: SparkSession) -> SnapshotStore:
     return SnapshotStore(spark, scratch_folder(spark, "store"))
 
 
-def copied_store(spark: SparkSession, folder: str) -> SnapshotStore:
-    """A new store in scratch space that holds a copy of the logs."""
-    store = empty_store(spark)
-    store.import_lines(read_logs(spark, folder))
-    return store
+def store_on_logs(spark: SparkSession, folder: str) -> SnapshotStore:
+    """A new store in scratch space that starts from the logs."""
+    return SnapshotStore.start_from(spark, folder, scratch_folder(spark, "store"))
 
 
 def raise_failures(steps: Iterable[Step]) -> None:

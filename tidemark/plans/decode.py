@@ -8,15 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import BY_ATTEMPT, DEFAULTS
+from tidemark.jobs.loaders import read_pages
 from tidemark.operators import decode, feeds
 from tidemark.operators.snapshots import search_interest
 from tidemark.plans.common import empty_store
 from tidemark.session import checkpointed
-from tidemark.sources.inputs import read_table, union_all
+from tidemark.sources.inputs import on_all_cores, read_table, union_all
 
 
 def _checked(spark: SparkSession, folder: str, table: str, feed: feeds.Feed) -> DataFrame:
-    return feeds.check_responses(read_table(spark, folder, table).where(feeds.is_from([feed])), [feed])
+    return feeds.check_responses(on_all_cores(read_table(spark, folder, table).where(feeds.is_from([feed]))), [feed])
 
 
 def decode_markets(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def decode_xy_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_html_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every post count of every readable chart page."""
-    return decode.post_counts(feeds.check_pages(read_table(spark, folder, "chart_pages")))
+    return decode.post_counts(read_pages(spark, folder))
 
 
 def shape_search_interest(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,21 @@ def rescaled_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
     return model.sentiment_index(panel.proxy_panel(aligned))
 
 
+def stage_two_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index for a given choice of columns: all current ones, so that no part of it is a week old."""
+    return model.score(model.fit(features_in(spark, folder), lagged=()))
+
+
+def volatility_proxy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each panel date's price and 30-row volatility in the price's own unit, before any scaling."""
+    return panel.raw_panel(aligned_in(spark, folder)).select("market_id", "obs_date", "price_index", "volatility")
+
+
+def lag_proxies(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel beside its 7-row lags: the 14 columns that the models are fitted to, for use in other models."""
+    return model.add_lags(panel_in(spark, folder))
+
+
 def column_max(spark: SparkSession, folder: str) -> DataFrame:
     """What 100 stands for in each proxy of the panel, and when it was reached."""
     return panel.proxy_peaks(panel.raw_panel(aligned_in(spark, folder)))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import BY_RESPONSE, BY_RUN, DEFAULTS, MARKET, ONCHAIN, SEARCH, SOCIAL, Settings, Source
 from tidemark.jobs import daily
-from tidemark.jobs.loaders import daily_loaders
+from tidemark.jobs.loaders import daily_loaders, read_responses
 from tidemark.operators import audit, feeds
-from tidemark.plans.common import copied_store, empty_if_refused, empty_store, raise_failures
-from tidemark.session import scratch_folder
-from tidemark.sources.inputs import read_table, union_all
 from tidemark.operators.reconcile import distinct_lines
+from tidemark.plans.common import empty_if_refused, empty_store, raise_failures, store_on_logs
+from tidemark.session import checkpointed, scratch_folder
+from tidemark.sources.inputs import read_logs, read_table, union_all
 from tidemark.sources.store import Publication
 
 
@@ -48,26 +48,24 @@ def post_count_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every unusable daily or history response, and list them with the reason."""
-    checked = (
-        feeds.check_responses(read_table(spark, folder, "feed_payloads"), feeds.DAILY_FEEDS),
-        feeds.check_responses(read_table(spark, folder, "history_payloads"), feeds.HISTORY_FEEDS),
-    )
+    checked = (read_responses(spark, folder, table) for table in ("feed_payloads", "history_payloads"))
     quarantine = empty_store(spark).quarantine.responses
     return quarantine.upsert(union_all(map(feeds.rejected_responses, checked))).select(*BY_RESPONSE, "reason")
 
 
 def upsert_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new daily files of all sources into a copy of the logs, and return all its lines."""
-    store = copied_store(spark, folder)
+    store = empty_store(spark)
+    store.replace_all(distinct_lines(read_logs(spark, folder)))
     raise_failures(daily.ingest(spark, folder, store.path))
-    return distinct_lines(store.lines())
+    return store.lines()
 
 
 def daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily cycle on a copy of the logs, and return the index that it publishes."""
+    """Run the daily cycle on a store that starts from the logs, and return the index that it publishes."""
     output = scratch_folder(spark, "output")
     with empty_if_refused():
-        raise_failures(daily.daily_update(spark, folder, copied_store(spark, folder).path, output))
+        raise_failures(daily.daily_update(spark, folder, store_on_logs(spark, folder).path, output))
     return Publication(spark, output).index.read()
 
 
@@ -81,7 +79,7 @@ def cold_start_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per market, run day and source: whether the ingest saves a file, gets no data, fails or never ran."""
-    responses = feeds.check_responses(read_table(spark, folder, "feed_payloads"), feeds.DAILY_FEEDS)
+    responses = checkpointed(read_responses(spark, folder, "feed_payloads").drop("body_text", "reason"))
     exports = read_table(spark, folder, "search_exports")
     landed = {"feed_payloads": responses, "search_exports": exports}
     saved = union_all(loader.lines(landed[loader.table]) for loader in daily_loaders(DEFAULTS))

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import MARKET, SEARCH
-from tidemark.jobs.files import export_files, scan_files
+from tidemark.jobs.files import export_files, import_files, scan_files
 from tidemark.operators import audit, breaks, gaps, rescale
 from tidemark.operators.panel import raw_panel
-from tidemark.operators.reconcile import on_market_dates, winning_lines
+from tidemark.operators.reconcile import distinct_lines, on_market_dates, winning_lines
 from tidemark.plans.common import aligned_in
 from tidemark.session import scratch_folder
 from tidemark.sources.inputs import read_logs, read_table
 
 
+def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """All daily files and backfills of the four logs as one table, with copies counted once."""
+    return distinct_lines(read_logs(spark, folder))
+
+
 def reconcile_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The winning line per source, market and date, with the file that it comes from."""
     return winning_lines(read_logs(spark, folder))
@@ -29,6 +34,11 @@ def scan_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return scan_files(spark, folder, scratch_folder(spark, "output"))
 
 
+def import_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the CSV snapshots into a store, each file with the run day that its name tells."""
+    return import_files(spark, folder, scratch_folder(spark, "store"))
+
+
 def export_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The logs as named CSV files, stored by market and name."""
     return export_files(spark, folder, scratch_folder(spark, "output"))

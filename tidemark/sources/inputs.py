@@ -13,6 +13,12 @@ from pyspark.sql.types import StructType
 from tidemark.catalog import MEASURES, SOURCES, Source
 from tidemark.functions.scalars import finite, identifier, listed
 
+
+def with_doubles(schema: str, *names: str) -> str:
+    """``schema``, followed by a DOUBLE column for each of ``names``."""
+    return listed([schema, *(f"{name} DOUBLE" for name in names)])
+
+
 _LOG_LINE = "market_id BIGINT, is_backfill BOOLEAN, run_date DATE, line_no INT, obs_date DATE"
 
 SCHEMAS = {
@@ -35,11 +41,11 @@ SCHEMAS = {
     ),
     "snapshot_files": "file_id BIGINT, market_id BIGINT, file_name STRING, written_at TIMESTAMP_NTZ, csv_text STRING",
     "backfill_requests": "request_id BIGINT, market_id BIGINT, end_date DATE, days_back INT",
-    **{source.log: listed([_LOG_LINE, *(f"{name} DOUBLE" for name in source.measures)]) for source in SOURCES},
+    **{source.log: with_doubles(_LOG_LINE, *source.measures) for source in SOURCES},
 }
 
 # Snapshot lines: the four logs as one table, in which the measures of other sources are NULL.
-LINES_SCHEMA = listed(["source_name STRING", _LOG_LINE, *(f"{name} DOUBLE" for name in MEASURES)])
+LINES_SCHEMA = with_doubles(f"source_name STRING, {_LOG_LINE}", *MEASURES)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,6 +58,15 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def on_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal out a scan that is too small to keep every core busy. A larger one is left unshuffled.
+
+    Bodies compress tenfold and are slow to parse, so even a table of one row group is worth spreading.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if texts.rdd.getNumPartitions() <= cores else texts
+
+
 def search_export_schema(spark: SparkSession, folder: str, keyword: str) -> str:
     """The schema of the search exports with a column for ``keyword``.
 

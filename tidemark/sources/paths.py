@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,20 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(folder)]
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if it exists."""
+def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a small file that holds ``note``. Fails if it exists."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(note.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The note in a marker file; None if there is no such file."""
     filesystem, location = _resolve(spark, path)
-    filesystem.create(location, False).close()
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def qualified(spark: SparkSession, path: str, as_uri: bool = False) -> str:

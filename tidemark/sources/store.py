@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.catalog import BY_ATTEMPT, BY_MARKET, BY_RESPONSE, PROXIES, SOURCES
-from tidemark.functions.scalars import listed
-from tidemark.sources.inputs import LINES_SCHEMA, read_logs, table_path
-from tidemark.sources.paths import exists
+from tidemark.catalog import BY_ATTEMPT, BY_MARKET, BY_RESPONSE, BY_RUN, BY_SOURCE_DATE, MEASURES, PROXIES, SOURCES
+from tidemark.sources.inputs import LINES_SCHEMA, read_logs, table_path, with_doubles
+from tidemark.sources.paths import create_marker, exists, qualified, read_marker
 from tidemark.sources.table import Table
 
-INDEX_SCHEMA = listed(
-    ["market_id BIGINT", "obs_date DATE", *(f"{name} DOUBLE" for name in (*PROXIES, "sentiment", "sentiment_delta"))]
+INDEX_SCHEMA = with_doubles("market_id BIGINT, obs_date DATE", *PROXIES, "sentiment", "sentiment_delta")
+VOLATILITY_SCHEMA = with_doubles("market_id BIGINT, obs_date DATE", "price_index", "volatility")
+CAP_INDEX_SCHEMA = with_doubles(
+    "market_id BIGINT, run_date DATE, coin_count BIGINT", "total_market_cap", "dollar_volume", "price_index"
+)
+FILE_LINES_SCHEMA = with_doubles(
+    "market_id BIGINT, source_name STRING, obs_date DATE, file_name STRING, line_no INT", *MEASURES
+)
+WAITING_SCHEMA = (
+    "market_id BIGINT, run_date DATE, fetched_at TIMESTAMP_NTZ, source_name STRING, "
+    "missing_feed STRING, missing_status INT"
+)
+HEALTH_SCHEMA = (
+    "feed STRING, hour_start TIMESTAMP_NTZ, responses BIGINT, failed BIGINT, throttled BIGINT, "
+    "timed_out BIGINT, markets_failed BIGINT"
 )
 
 
@@ -19,16 +33,17 @@ class Quarantine:
     """Input that could not be used, kept whole. Each table is keyed, so a rerun adds no second copy."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.responses = Table(spark, f"{path}/quarantine/responses", key=BY_RESPONSE)
-        self.pages = Table(spark, f"{path}/quarantine/pages", key=BY_ATTEMPT)
-        self.lines = Table(spark, f"{path}/quarantine/lines", key=("market_id", "file_name", "file_id"))
+        self.responses = Table(spark, f"{path}/quarantine/responses", BY_RESPONSE, day="run_date")
+        self.pages = Table(spark, f"{path}/quarantine/pages", BY_ATTEMPT, day="run_date")
+        self.lines = Table(spark, f"{path}/quarantine/lines", ("market_id", "file_name", "file_id"))
 
 
 class SnapshotStore:
     """The snapshot files of all sources and markets, with the records of the runs that wrote them.
 
-    A file is one source's lines for one market and run day, or its backfill. ``path`` may also
-    hold four plain logs: they are read as they are, and copied in before the first change.
+    A file is one source's lines for one market and run day, or its backfill. A store may start
+    from four plain logs, either in ``path`` itself or named by :meth:`start_from`. These are read
+    where they lie and never written to; saved files take the place of theirs.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,63 +52,81 @@ class SnapshotStore:
         self.quarantine = Quarantine(spark, path)
         self.step_log = Table(spark, f"{path}/step_log")
         self.backfill_report = Table(spark, f"{path}/backfill_report")
-        self._files = Table(
-            spark,
-            f"{path}/snapshots",
-            key=("source_name", "market_id", "file_day"),
-            schema=f"{LINES_SCHEMA}, file_day DATE",
-        )
+
+    @classmethod
+    def start_from(cls, spark: SparkSession, logs: str, store: str) -> SnapshotStore:
+        """Create a store that builds on the four logs in ``logs``, without copying them."""
+        create_marker(spark, f"{store}/_base_logs", qualified(spark, logs))
+        return cls(spark, store)
 
     def lines(self) -> DataFrame:
-        """All stored snapshot lines. Copies among imported lines are still there."""
-        plain = self._plain_logs()
-        return self._files.read().drop("file_day") if plain is None else plain
+        """All stored snapshot lines. Copies in the logs that the store started from are still there."""
+        return self._files.read().drop("file_day")
 
-    def import_lines(self, lines: DataFrame) -> None:
-        """Make ``lines`` the whole content of the store. This is a plain copy without a shuffle."""
+    def replace_all(self, lines: DataFrame) -> None:
+        """Make ``lines`` the whole content of the store."""
         self._files.replace(_with_file_day(lines))
 
-    def prepare(self) -> None:
-        """Get ready for a run's writes: copy plain logs in, and merge the changes that have piled up."""
-        plain = self._plain_logs()
-        if plain is not None:
-            self.import_lines(plain)
-        for table in (self._files, self.step_log, self.quarantine.responses, self.quarantine.pages):
-            table.compact()
-
     def save(self, lines: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
         """Add or replace the files that ``lines`` make up, and return the lines as read back.
 
         ``withdrawn`` lists daily files, by source, market and run day, that go even if ``lines``
         has nothing in their place.
         """
-        cleared = None if withdrawn is None else withdrawn.withColumnRenamed("run_date", "file_day")
+        cleared = None if withdrawn is None else _with_file_day(withdrawn.selectExpr("*", "false AS is_backfill"))
         return self._files.upsert(_with_file_day(lines), cleared).drop("file_day")
 
-    def _plain_logs(self) -> DataFrame | None:
-        if self._files.exists():
-            return None
-        sources = [source for source in SOURCES if exists(self.spark, table_path(self.path, source.log))]
-        return read_logs(self.spark, self.path, sources) if sources else None
+    def compact(self) -> None:
+        """Merge the changes that have piled up. Jobs call this before their first write."""
+        for table in (self._files, self.step_log, *vars(self.quarantine).values()):
+            table.compact()
+
+    @cached_property
+    def _files(self) -> Table:
+        logs = read_marker(self.spark, f"{self.path}/_base_logs")
+        sources = SOURCES if logs else [each for each in SOURCES if exists(self.spark, table_path(self.path, each.log))]
+
+        def read_base() -> DataFrame:
+            return _with_file_day(read_logs(self.spark, logs or self.path, sources))
+
+        return Table(
+            self.spark,
+            f"{self.path}/snapshots",
+            key=("source_name", "market_id", "is_backfill", "file_day"),
+            schema=f"{LINES_SCHEMA}, file_day DATE",
+            day="file_day",
+            base=read_base if sources else None,
+        )
 
 
 def _with_file_day(lines: DataFrame) -> DataFrame:
-    """A market has one backfill per source, whatever day it was loaded on."""
-    return lines.selectExpr("*", "IF(is_backfill, NULL, run_date) AS file_day")
+    """A market has one backfill per source, whatever day it was loaded on, so all backfills share one late day."""
+    return lines.selectExpr("*", "IF(is_backfill, DATE'9999-12-31', run_date) AS file_day")
 
 
 class Publication:
-    """The tables of an output location: the index, the fitted models, and the reports that go with them."""
+    """The tables of an output location: the index, the fitted models, their reports, and what the streams keep."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.index = Table(spark, f"{path}/index", key=BY_MARKET, schema=INDEX_SCHEMA)
-        self.index_csv = Table(spark, f"{path}/index_csv", schema=INDEX_SCHEMA, file_format="csv")
-        self.loadings = Table(spark, f"{path}/loadings")
-        self.market_report = Table(spark, f"{path}/market_report")
-        self.incomplete_markets = Table(spark, f"{path}/incomplete_markets")
-        self.pooled_loadings = Table(spark, f"{path}/pooled_loadings")
-        self.saved_models = Table(spark, f"{path}/saved_models")
-        self.frozen_scores = Table(spark, f"{path}/frozen_scores")
-        self.scanned_lines = Table(spark, f"{path}/scanned_lines")
-        self.exported_files = Table(spark, f"{path}/exported_files", key=("market_id", "file_name"))
-        self.quarantine = Quarantine(spark, path)
+        def table(name: str, *key_and_schema, **options) -> Table:
+            return Table(spark, f"{path}/{name}", *key_and_schema, **options)
+
+        self.index = table("index", BY_MARKET, INDEX_SCHEMA)
+        self.index_csv = table("index_csv", schema=INDEX_SCHEMA, file_format="csv")
+        self.loadings = table("loadings")
+        self.market_report = table("market_report")
+        self.incomplete_markets = table("incomplete_markets")
+        self.pooled_loadings = table("pooled_loadings")
+        self.saved_models = table("saved_models")
+        self.frozen_scores = table("frozen_scores")
+
+        self.scanned_lines = table("scanned_lines")
+        self.exported_files = table("exported_files", ("market_id", "file_name"))
+        self.rejected_lines = Quarantine(spark, path).lines
+
+        self.reconciled_lines = table("reconciled_lines", BY_SOURCE_DATE, LINES_SCHEMA, day="obs_date")
+        self.file_lines = table("file_lines", ("market_id", "source_name"), FILE_LINES_SCHEMA)
+        self.volatility = table("volatility", ("market_id", "obs_date"), VOLATILITY_SCHEMA, day="obs_date")
+        self.cap_index = table("cap_index", BY_RUN, CAP_INDEX_SCHEMA, day="run_date")
+        self.waiting_attempts = table("waiting_attempts", (*BY_ATTEMPT, "source_name"), WAITING_SCHEMA)
+        self.feed_health = table("feed_health", ("feed", "hour_start"), HEALTH_SCHEMA)

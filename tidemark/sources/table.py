@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +19,22 @@ from tidemark.sources.paths import create_marker, list_folder
 
 # A table is rewritten as one version once a read has to merge more than this many.
 MAX_VERSIONS = 50
+# Changes of up to this many rows have their keys broadcast to the scan of the older rows.
+MAX_BROADCAST_ROWS = 500_000
 
+_BASE = 0
 _FOLDER = re.compile(r"version=(\d+)")
 _MARKER = re.compile(r"_(\d+)\.(whole|changes)")
 
 
 class Table:
-    """A table at ``path``. ``key`` names the unit that an upsert replaces, which may span many rows.
+    """A table at ``path``.
 
-    ``schema`` may be left out if the table is never read before its first write.
+    Args:
+        key: the unit that an upsert replaces, which may span many rows. Its columns are never null.
+        schema: may be left out if the table is never read before its first write.
+        day: a date column of ``key``. However large an upsert, rows outside its days are read without a shuffle.
+        base: reads the rows that the table starts with, which stay where they are.
     """
 
     def __init__(
@@ -36,28 +43,33 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         schema: str | None = None,
+        *,
+        day: str | None = None,
+        base: Callable[[], DataFrame] | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = str(path)
         self.key = tuple(key)
         self._schema = schema
+        self._day = day
+        self._base = base
         self._format = file_format
         self._options = {"header": "true"} if file_format == "csv" else {}
         self._numbering = threading.Lock()
-        self._last_number = 0
+        self._last_number = _BASE
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
+        """Whether the table has a base or a completed write."""
         return bool(self._live_versions())
 
     def folders(self) -> list[str]:
-        """The folders that make up the table, oldest first. After :meth:`replace` there is one."""
-        return [self._folder(version) for version in self._live_versions()]
+        """The written folders that make up the table, oldest first. After :meth:`replace` there is one."""
+        return [self._folder(version) for version in self._live_versions() if version != _BASE]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read will use, for a retention job to drop."""
-        oldest = min(self._live_versions(), default=0)
+        oldest = min(self._live_versions(), default=_BASE)
         return [self._folder(version) for version in self._started_versions() if version < oldest]
 
     def read(self) -> DataFrame:
@@ -66,13 +78,10 @@ class Table:
         if not versions:
             if self._schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-            return self.spark.createDataFrame([], self._schema)
+            return self._visible(self._scan([]))
         rows = self._scan(versions)
         if self.key and len(versions) > 1:
-            newest = self._scan(versions[1:]).groupBy(*self.key).agg(F.max("version").alias("version"))
-            same_key = " AND ".join(f"stored.{name} <=> newest.{name}" for name in self.key)
-            replaced = F.expr(f"{same_key} AND stored.version < newest.version")
-            rows = rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
+            rows = self._without_replaced(rows, changes=self._scan(versions[1:]))
         return self._visible(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -93,14 +102,32 @@ class Table:
         if not self.key:
             raise ValueError("An upsert needs a table with a key.")
         changes = self._flagged(rows)
-        if cleared is not None:
+        if cleared is not None and self.exists():
             changes = changes.unionByName(cleared.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
         return self._write(changes, "changes")
 
-    def compact(self, max_versions: int = MAX_VERSIONS) -> None:
-        """Merge the table into one version if it has more than ``max_versions``. No other write may be under way."""
-        if len(self._live_versions()) > max_versions:
-            self.replace(self.read())
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the versions into one once there are too many, keeping only what ``reduce`` makes of the rows.
+
+        No other write may be under way.
+        """
+        if len(self._live_versions()) > MAX_VERSIONS:
+            self.replace(reduce(self.read()) if reduce else self.read())
+
+    def _without_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The ``rows`` whose key has no later version among the ``changes``."""
+
+        def current(stored: DataFrame, newest: DataFrame) -> DataFrame:
+            compared = stored.join(newest, list(self.key), "left")
+            return compared.where("newest_version IS NULL OR version = newest_version").select(*rows.columns)
+
+        newest = changes.groupBy(*self.key).agg(F.max("version").alias("newest_version"))
+        if changes.count() <= MAX_BROADCAST_ROWS:
+            return current(rows, F.broadcast(newest))
+        if not self._day:
+            return current(rows, newest)
+        touched = F.col(self._day).between(*changes.agg(F.min(self._day), F.max(self._day)).first())
+        return rows.where(~touched).unionByName(current(rows.where(touched), newest))
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         with self._numbering:
@@ -111,9 +138,15 @@ class Table:
         return self._visible(self._scan([version]))
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.format(self._format).options(basePath=self.path, **self._options)
+        """All rows of ``versions``, each with its ``version``."""
+        if _BASE in versions:
+            base = self._flagged(self._base()).selectExpr("*", f"{_BASE} AS version")
+            return base.unionByName(self._scan(versions[1:])) if versions[1:] else base
+        reader = self.spark.read.format(self._format).options(**self._options)
         if self._schema:
             reader = reader.schema(self._schema + (", _cleared BOOLEAN" if self.key else "") + ", version INT")
+        if versions:
+            reader = reader.option("basePath", self.path)
         return reader.load([self._folder(version) for version in versions])
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
@@ -135,5 +168,7 @@ class Table:
     def _live_versions(self) -> list[int]:
         """The newest whole version and the completed changes since."""
         kinds = {int(match[1]): match[2] for match in self._matches(_MARKER)}
-        start = max((version for version, kind in kinds.items() if kind == "whole"), default=0)
+        if self._base:
+            kinds[_BASE] = "whole"
+        start = max((version for version, kind in kinds.items() if kind == "whole"), default=_BASE)
         return sorted(version for version in kinds if version >= start)

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.catalog import BY_RUN, DEFAULTS, MEASURES, SEARCH, SOCIAL, Settings
-from tidemark.functions.scalars import exprs, listed
+from tidemark.catalog import BY_RUN, DEFAULTS, MARKET, SEARCH, SOCIAL, Settings
 from tidemark.jobs.loaders import daily_loaders
-from tidemark.operators import csv_files, feeds
-from tidemark.operators.coins import cap_weighted_index
-from tidemark.operators.ranking import in_order
+from tidemark.operators import coins, csv_files, feeds
 from tidemark.operators.reconcile import of_source
+from tidemark.operators.snapshots import complete_market_attempts
 from tidemark.session import run_together
 from tidemark.sources.inputs import search_export_schema, union_all
-from tidemark.sources.store import Quarantine, SnapshotStore
-from tidemark.sources.table import Table
-from tidemark.streaming.runner import CATCH_UP, Journal, Maintained, Pace, maintain, read_stream, start
+from tidemark.sources.store import Publication, Quarantine, SnapshotStore
+from tidemark.streaming.journal import Journal
+from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_stream, start
 
 
 def ingest(
@@ -23,24 +21,27 @@ def ingest(
 ) -> Maintained:
     """Keep the store's daily files in step with the landed responses and exports.
 
-    A body is parsed once, on arrival. The parts of an attempt may come in any batches, and a late
-    part can spoil it, so every file that a batch touches is built anew from all its parts, or withdrawn.
+    A body is parsed once, on arrival. The parts of an attempt may come in any batches, so every
+    file that a batch touches is built anew from all its parts. A late page can spoil a coin list,
+    and the file that this stream made from it is then withdrawn. Other stored files stay.
     """
     snapshots = SnapshotStore(spark, store)
     location = f"{store}/ingest"
     journal = Journal(spark, location, ("source_name", *BY_RUN))
 
-    def on_batch(landed: DataFrame) -> None:
-        snapshots.prepare()
-        arrival = journal.record(landed)
+    def on_batch(landed: DataFrame, batch_no: int) -> None:
+        snapshots.compact()
+        arrival = journal.record(landed.selectExpr("*", f"{batch_no}L AS batch_no"))
         files = (loader.lines(arrival.history.where(of_source(loader.source))) for loader in daily_loaders(settings))
-        actions = [
-            lambda: snapshots.save(union_all(files), withdrawn=arrival.touched),
-            lambda: snapshots.quarantine.responses.upsert(feeds.rejected_responses(arrival.new_rows.where("feed IS NOT NULL"))),
-        ]
-        if settings.use_post_counts:
-            actions.append(lambda: snapshots.quarantine.pages.upsert(feeds.rejected_pages(arrival.new_rows.where("feed IS NULL"))))
-        run_together(spark, actions)
+        made_before = complete_market_attempts(arrival.earlier_rows.where(f"batch_no < {batch_no}"))
+        withdrawn = made_before.selectExpr(f"'{MARKET.name}' AS source_name", *BY_RUN)
+        run_together(
+            spark,
+            [
+                lambda: snapshots.save(union_all(files), withdrawn),
+                lambda: _quarantine(arrival.new_rows, snapshots.quarantine, settings),
+            ],
+        )
 
     return Maintained(start(_landed_stream(spark, landing, pace, settings), location, on_batch, pace), snapshots.lines)
 
@@ -53,39 +54,40 @@ def _landed_stream(spark: SparkSession, landing: str, pace: Pace, settings: Sett
         pages = feeds.check_pages(read_stream(spark, landing, "chart_pages", pace))
         landed = landed.where(f"NOT {feeds.is_from([feeds.FEAR_GREED])}")
         landed = landed.unionByName(pages.selectExpr("*", f"'{SOCIAL.name}' AS source_name"), allowMissingColumns=True)
-    exports = read_stream(spark, landing, "search_exports", pace, search_export_schema(spark, landing, settings.keyword))
-    exports = exports.where("NOT is_backfill").selectExpr("*", f"'{SEARCH.name}' AS source_name")
-    return landed.unionByName(exports, allowMissingColumns=True)
+    schema = search_export_schema(spark, landing, settings.keyword)
+    exports = read_stream(spark, landing, "search_exports", pace, schema).where("NOT is_backfill")
+    return landed.unionByName(exports.selectExpr("*", f"'{SEARCH.name}' AS source_name"), allowMissingColumns=True)
+
+
+def _quarantine(landed: DataFrame, quarantine: Quarantine, settings: Settings) -> None:
+    quarantine.responses.upsert(feeds.rejected_responses(landed.where("feed IS NOT NULL")))
+    if settings.use_post_counts:
+        quarantine.pages.upsert(feeds.rejected_pages(landed.where("feed IS NULL")))
 
 
-def snapshot_files(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
+def snapshot_files(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
     """Keep the winning CSV line per market, source and date as files land and are rewritten.
 
     A rewritten file withdraws its old lines, which may pass a date on to another file, so all
     dates of a touched market and source are decided again.
     """
-    scope = ("market_id", "source_name")
-    position = "market_id BIGINT, source_name STRING, obs_date DATE, file_name STRING, line_no INT"
-    table = Table(spark, f"{output}/file_lines", scope, listed([position, *(f"{name} DOUBLE" for name in MEASURES)]))
-    journal = Journal(spark, table.path, scope)
-    quarantine = Quarantine(spark, output).lines
+    publication = Publication(spark, output)
+    table = publication.file_lines
+    journal = Journal(spark, table.path, table.key, reduce=csv_files.of_latest_writes)
 
     def on_batch(parsed: DataFrame) -> None:
-        quarantine.compact()
+        publication.rejected_lines.compact()
         arrival = journal.record(parsed)
-        latest = f"max_by(file_id, {in_order(*csv_files.WRITE_ORDER)}) AS file_id"
-        writes = arrival.history.where("line_no IS NULL OR line_no = 1")
-        current = writes.groupBy(*csv_files.BY_FILE).agg(*exprs(latest))
-        lines = csv_files.dated_lines(arrival.history.join(current, "file_id", "left_semi"))
+        lines = csv_files.dated_lines(csv_files.of_latest_writes(arrival.history))
         run_together(
             spark,
             [
                 lambda: table.upsert(csv_files.winning_file_lines(lines), cleared=arrival.touched),
-                lambda: quarantine.upsert(csv_files.rejected_lines(arrival.new_rows)),
+                lambda: publication.rejected_lines.upsert(csv_files.rejected_lines(arrival.new_rows)),
             ],
         )
 
-    writes = csv_files.snapshot_writes(read_stream(spark, raw, "snapshot_files", pace))
+    writes = csv_files.snapshot_writes(read_stream(spark, landing, "snapshot_files", pace))
     return maintain(table, csv_files.parse_lines(writes), on_batch, pace)
 
 
@@ -96,15 +98,11 @@ def cap_weighted(
 
     A correction can let any coin into the largest ``n``, so the touched days are ranked again from all their quotes.
     """
-    schema = (
-        "market_id BIGINT, run_date DATE, coin_count BIGINT, total_market_cap DOUBLE, dollar_volume DOUBLE, "
-        "price_index DOUBLE"
-    )
-    table = Table(spark, f"{output}/cap_weighted_index", BY_RUN, schema)
-    journal = Journal(spark, table.path, BY_RUN)
+    table = Publication(spark, output).cap_index
+    journal = Journal(spark, table.path, BY_RUN, reduce=coins.day_quotes)
 
     def on_batch(quotes: DataFrame) -> None:
         arrival = journal.record(quotes)
-        table.upsert(cap_weighted_index(arrival.history, settings.top_coins), cleared=arrival.touched)
+        table.upsert(coins.cap_weighted_index(arrival.history, settings.top_coins), cleared=arrival.touched)
 
-    return maintain(table, read_stream(spark, landing, "coin_quotes", pace), on_batch, pace)
+    return maintain(table, read_stream(spark, landing, "coin_quotes", pace).drop("symbol"), on_batch, pace)

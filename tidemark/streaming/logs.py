@@ -5,44 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import BY_MARKET, DEFAULTS, MARKET, Settings
-from tidemark.functions.scalars import exprs, finite_doubles
 from tidemark.operators.model import sentiment_index
-from tidemark.operators.panel import MARKET_DATES, proxy_panel
-from tidemark.operators.reconcile import BY_SOURCE_DATE, PRECEDENCE, align_sources, winning_lines
-from tidemark.sources.inputs import LINES_SCHEMA
+from tidemark.operators.panel import proxy_panel, revised_volatility
+from tidemark.operators.reconcile import align_sources, displacing_lines, winning_lines
 from tidemark.sources.store import Publication
-from tidemark.sources.table import Table
-from tidemark.streaming.runner import CATCH_UP, Journal, Maintained, Pace, maintain, read_log_streams
+from tidemark.streaming.journal import Journal, within_range_of
+from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_log_streams
 
 
 def reconcile(spark: SparkSession, logs: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
-    """Keep the winning line per source, market and date. The state holds just that line, so a batch reads no history."""
-    table = Table(spark, f"{output}/reconciled_lines", BY_SOURCE_DATE, LINES_SCHEMA)
-    return maintain(table, winning_lines(read_log_streams(spark, logs, pace)), table.upsert, pace)
+    """Keep the winning line per source, market and date.
+
+    The stored winners are all the state that this needs: a batch writes only the lines that beat them.
+    """
+    table = Publication(spark, output).reconciled_lines
+
+    def on_batch(lines: DataFrame) -> None:
+        winners = winning_lines(lines)
+        if table.exists():
+            winners = displacing_lines(winners, within_range_of(table.read(), lines, ["market_id", "obs_date"]))
+        table.upsert(winners)
+
+    return maintain(table, read_log_streams(spark, logs, pace), on_batch, pace)
 
 
 def rolling_volatility(
     spark: SparkSession, logs: str, output: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
 ) -> Maintained:
     """Keep each market's price and its rolling deviation. Only the dates whose window holds a new line are written."""
-    schema = "market_id BIGINT, obs_date DATE, price_index DOUBLE, volatility DOUBLE"
-    table = Table(spark, f"{output}/rolling_volatility", ("market_id", "obs_date"), schema)
-    journal = Journal(spark, table.path, BY_MARKET)
+    table = Publication(spark, output).volatility
+    journal = Journal(spark, table.path, BY_MARKET, reduce=winning_lines)
 
     def on_batch(lines: DataFrame) -> None:
-        arrival = journal.record(lines.selectExpr("market_id", "obs_date", "price_index", f"{PRECEDENCE} AS precedence"))
-        revised = (
-            arrival.history.selectExpr("*", "false AS is_new")
-            .unionByName(arrival.new_rows.selectExpr("*", "true AS is_new"))
-            .groupBy("market_id", "obs_date")
-            .agg(*exprs("min_by(price_index, precedence) AS price_index", "bool_or(is_new) AS is_new"))
-            .selectExpr(
-                "* EXCEPT (is_new)",
-                f"{MARKET_DATES.rolling_std('price_index', settings.volatility_rows)} AS volatility",
-                f"{MARKET_DATES.rolling('bool_or(is_new)', settings.volatility_rows)} AS is_revised",
-            )
-        )
-        table.upsert(finite_doubles(revised.where("is_revised").drop("is_revised")))
+        arrival = journal.record(lines)
+        table.upsert(revised_volatility(arrival.earlier_rows, arrival.new_rows, settings.volatility_rows))
 
     return maintain(table, read_log_streams(spark, logs, pace, [MARKET]), on_batch, pace)
 
@@ -52,7 +48,7 @@ def refresh_index(
 ) -> Maintained:
     """Refit and republish the markets that get new lines, each on its full history; the others keep their rows."""
     table = Publication(spark, output).index
-    journal = Journal(spark, table.path, BY_MARKET)
+    journal = Journal(spark, table.path, BY_MARKET, reduce=winning_lines)
 
     def on_batch(lines: DataFrame) -> None:
         arrival = journal.record(lines)

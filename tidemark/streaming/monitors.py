@@ -8,7 +8,7 @@ from tidemark.catalog import BY_ATTEMPT, MARKET, ONCHAIN
 from tidemark.functions.scalars import exprs
 from tidemark.operators.feeds import DAILY_FEEDS_OF, is_from, source_of_feed
 from tidemark.session import cached
-from tidemark.sources.table import Table
+from tidemark.sources.store import Publication
 from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_stream
 
 # The two responses that one snapshot needs.
@@ -45,15 +45,13 @@ def attempt_states(payloads: DataFrame) -> DataFrame:
 
 def incomplete_attempts(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
     """Keep the list of attempts that have one of their two responses. The partner removes the row, however late."""
-    states = attempt_states(read_stream(spark, landing, "feed_payloads", pace))
-    schema = states.drop("is_waiting").schema.toNullable().toDDL()
-    table = Table(spark, f"{output}/incomplete_attempts", (*BY_ATTEMPT, "source_name"), schema)
+    table = Publication(spark, output).waiting_attempts
 
     def on_batch(updated: DataFrame) -> None:
         with cached(updated):
             table.upsert(updated.where("is_waiting").drop("is_waiting"), cleared=updated.where("NOT is_waiting"))
 
-    return maintain(table, states, on_batch, pace)
+    return maintain(table, attempt_states(read_stream(spark, landing, "feed_payloads", pace)), on_batch, pace)
 
 
 def hourly_health(payloads: DataFrame) -> DataFrame:
@@ -90,6 +88,5 @@ def hourly_health(payloads: DataFrame) -> DataFrame:
 
 def feed_health(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
     """Keep hourly counts of responses and failures per feed. A late response counts in its own hour."""
-    hours = hourly_health(read_stream(spark, landing, "feed_payloads", pace))
-    table = Table(spark, f"{output}/feed_health", ("feed", "hour_start"), hours.schema.toNullable().toDDL())
-    return maintain(table, hours, table.upsert, pace)
+    table = Publication(spark, output).feed_health
+    return maintain(table, hourly_health(read_stream(spark, landing, "feed_payloads", pace)), table.upsert, pace)

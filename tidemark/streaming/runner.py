@@ -1,12 +1,11 @@
-"""What all streams share: reading an input table as it grows, starting, and refreshing a result."""
+"""What all streams share: reading an input table as it grows, and keeping a stored result current."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.catalog import SOURCES, Source
@@ -43,8 +42,8 @@ def read_log_streams(spark: SparkSession, folder: str, pace: Pace, sources: Iter
     return union_all(as_lines(read_stream(spark, folder, source.log, pace), source) for source in sources)
 
 
-def start(stream: DataFrame, location: str, on_batch: Callable[[DataFrame], object], pace: Pace) -> StreamingQuery:
-    """Pass the new or updated rows of every batch to ``on_batch``, keeping the checkpoint in ``location``.
+def start(stream: DataFrame, location: str, on_batch: Callable[[DataFrame, int], None], pace: Pace) -> StreamingQuery:
+    """Pass every batch's new or updated rows and its number to ``on_batch``, with the checkpoint in ``location``.
 
     A batch is repeated after a stop, so ``on_batch`` must be idempotent. State is never dropped,
     so it goes to RocksDB instead of the heap unless the session has chosen a state store.
@@ -55,7 +54,7 @@ def start(stream: DataFrame, location: str, on_batch: Callable[[DataFrame], obje
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{location}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: on_batch(batch))
+        .foreachBatch(on_batch)
     )
     if conf.get(_STATE_STORE, None):
         return writer.start()
@@ -82,47 +81,8 @@ class Maintained:
 def maintain(table: Table, stream: DataFrame, on_batch: Callable[[DataFrame], object], pace: Pace) -> Maintained:
     """Start a stream whose ``on_batch`` upserts into ``table``, which also holds the checkpoint."""
 
-    def compact_and_apply(batch: DataFrame) -> None:
+    def compact_and_apply(batch: DataFrame, _: int) -> None:
         table.compact()
         on_batch(batch)
 
     return Maintained(start(stream, table.path, compact_and_apply, pace), table.read)
-
-
-@dataclass(frozen=True)
-class Arrival:
-    """What a batch brought, and everything received so far for the scopes that it ``touched``.
-
-    ``touched`` is None for the very first batch, which has no earlier results to withdraw.
-    """
-
-    new_rows: DataFrame
-    history: DataFrame
-    touched: DataFrame | None
-
-
-class Journal:
-    """All that a stream has received, for results that a late row can revise in ways no running total can follow.
-
-    Such a result is recomputed, by the batch operator, for each ``scope`` that a batch touches. A
-    repeated batch only adds copies, which those operators count once.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, scope: Sequence[str]):
-        self._table = Table(spark, f"{location}/_journal")
-        self._scope = list(scope)
-
-    def record(self, rows: DataFrame) -> Arrival:
-        """Store a batch."""
-        self._table.compact()
-        is_first = not self._table.exists()
-        new_rows = self._table.append(rows)
-        if is_first:
-            return Arrival(new_rows, new_rows, None)
-        touched = new_rows.select(*self._scope).distinct()
-        history = self._table.read()
-        if "run_date" in self._scope:
-            # Literal days reach the Parquet scan, which then skips the files of all other days.
-            days = [day for (day,) in new_rows.select("run_date").distinct().collect()]
-            history = history.where(F.col("run_date").isin(days))
-        return Arrival(new_rows, history.join(touched, self._scope, "left_semi"), touched)
