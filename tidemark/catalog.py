@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,18 @@ LAG_ROWS = 7
 class Settings:
     """What the ingest, backfill and build jobs can be tuned by.
 
-    ``use_post_counts`` takes the social source from chart pages instead of fear-and-greed scores.
-    It is a switch, never a fallback, because the two are on different scales.
+    Attributes:
+        top_coins: how many of the largest coins make up the cap-weighted price.
+        keyword: the column of the search exports to follow.
+        search_days: how far back a daily search snapshot reaches.
+        daily_scores: how many fear-and-greed scores a daily snapshot keeps.
+        daily_post_counts: how many post counts a daily snapshot keeps.
+        use_post_counts: take the social source from chart pages instead of fear-and-greed scores.
+            It is a switch, never a fallback, because the two are on different scales.
+        history_days: how far back the on-chain, social and search backfills reach.
+        market_history_days: how far back the market backfill reaches.
+        volatility_rows: the length of the volatility window.
+        lag_rows: how many rows back the lagged proxies look.
     """
 
     top_coins: int = TOP_COINS
@@ -84,5 +94,11 @@ class Settings:
     volatility_rows: int = VOLATILITY_ROWS
     lag_rows: int = LAG_ROWS
 
+    def __post_init__(self) -> None:
+        for name, value in asdict(self).items():
+            least = 2 if name == "volatility_rows" else 1
+            if type(value) is int and value < least:
+                raise ValueError(f"{name} must be at least {least}, not {value}.")
+
 
 DEFAULTS = Settings()

@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``query`` for the ready-made queries."""
+"""The command line: one command per job, ``show`` for what they publish, and ``query`` for the ready-made queries."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import Settings
 from tidemark.jobs import backfill, build, daily, files, models
 from tidemark.plans import all_queries
 from tidemark.session import build_session
+from tidemark.sources.store import Publication, SnapshotStore
 from tidemark.streaming import ingest, logs, monitors
 from tidemark.streaming.runner import Maintained, Pace
 
@@ -21,12 +22,14 @@ log = logging.getLogger(__name__)
 
 JOBS = {
     "cold-start": daily.cold_start,
+    "start-store": SnapshotStore.start_from,
     "daily-update": daily.daily_update,
     "ingest": daily.ingest,
     "backfill": backfill.backfill,
     "build": build.build_index,
     "build-from-files": build.build_index_from_files,
     "scan-files": files.scan_files,
+    "import-files": files.import_files,
     "land-files": files.land_files,
     "export-files": files.export_files,
     "train": models.train,
@@ -51,48 +54,74 @@ LOCATIONS = {
 }
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
-
-
-def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
-    """A job's locations become its arguments, and the fields of its settings and pace its options."""
-    command = commands.add_parser(name, help=_summary(job), description=_summary(job))
-    for parameter in inspect.signature(job).parameters.values():
-        if parameter.name in LOCATIONS:
-            flag = "" if parameter.default is parameter.empty else "--"
-            command.add_argument(flag + parameter.name, help=LOCATIONS[parameter.name])
-        elif parameter.name == "pace":
-            command.add_argument("--interval", help="keep running, with a batch this often, e.g. '1 minute'")
-            command.add_argument("--files-per-batch", type=int, help="read at most this many new files per table and batch")
-        elif parameter.name == "settings":
-            for field in dataclasses.fields(Settings):
-                kind = {"action": "store_true"} if field.default is False else {"type": type(field.default)}
-                command.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **kind)
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a step failed or a build refused to publish."""
+    options = _parser().parse_args(argv)
+    if options.command == "queries":
+        for name, function in all_queries().items():
+            print(f"{name:28} {_summary(function)}")
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tidemark").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    if options.command == "query":
+        return _deliver(all_queries()[options.name](spark, options.tables), options.to)
+    if options.command == "show":
+        return _show(spark, options)
+    return _run_job(spark, JOBS[options.command], vars(options))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Daily sentiment indices for crypto markets.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        _add_job(commands, name, job)
-    commands.add_parser("queries", help="List the ready-made queries.")
+        _add_job_arguments(commands.add_parser(name, help=_summary(job), description=_summary(job)), job)
+
+    show = commands.add_parser("show", help="Read a table of a store or an output location.")
+    show.add_argument("location", help="the folder that a job wrote to")
+    show.add_argument("table", nargs="?", help="leave out to list the tables that are there")
     query = commands.add_parser("query", help="Run a ready-made query.")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that 'queries' lists")
     query.add_argument("tables", help="folder of the input tables")
-    query.add_argument("--to", help="write the result to this new Parquet folder instead of showing its first rows")
+    for command in (show, query):
+        command.add_argument("--to", help="write all rows to this new Parquet folder instead of showing the first")
+    commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
 
-def _run_job(spark: SparkSession, job: Callable, options: dict) -> int:
-    def filled(kind: type):
-        return kind(**{field.name: options[field.name] for field in dataclasses.fields(kind)})
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
 
-    parameters = inspect.signature(job).parameters
-    arguments = {name: options[name] for name in parameters if name in LOCATIONS}
-    arguments |= {name: filled(kind) for name, kind in (("settings", Settings), ("pace", Pace)) if name in parameters}
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    """A job's locations become the command's arguments, and its settings, pace and aliases the options."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in LOCATIONS:
+            command.add_argument(name if parameter.default is parameter.empty else f"--{name}", help=LOCATIONS[name])
+        elif name == "pace":
+            command.add_argument("--interval", help="keep running, with a batch this often, e.g. '1 minute'")
+            command.add_argument("--files-per-batch", type=int, help="most new files to read per table and batch")
+        elif name == "aliases":
+            meaning = "read the files named PREFIX_*.csv as those of SOURCE"
+            command.add_argument("--alias", action="append", default=[], metavar="PREFIX=SOURCE", help=meaning)
+        elif name == "settings":
+            for field in dataclasses.fields(Settings):
+                kind = {"action": "store_true"} if field.default is False else {"type": type(field.default)}
+                flag = "--" + field.name.replace("_", "-")
+                command.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
+
+
+def _run_job(spark: SparkSession, job: Callable, options: dict) -> int:
+    def argument(name: str) -> object:
+        if name == "aliases":
+            return {prefix: source for prefix, _, source in (alias.partition("=") for alias in options["alias"])}
+        if kind := {"settings": Settings, "pace": Pace}.get(name):
+            return kind(**{field.name: options[field.name] for field in dataclasses.fields(kind)})
+        return options[name]
+
+    names = inspect.signature(job).parameters.keys() & {*LOCATIONS, "aliases", "settings", "pace"}
     try:
-        result = job(spark, **arguments)
+        result = job(spark, **{name: argument(name) for name in names})
     except build.MissingSourceError as refusal:
         log.error("%s", refusal)
         return 1
@@ -101,21 +130,17 @@ def _run_job(spark: SparkSession, job: Callable, options: dict) -> int:
     return int(isinstance(result, list) and any(step.error for step in result))
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a step failed or a build refused to publish."""
-    options = _parser().parse_args(argv)
-    if options.command == "queries":
-        for name, function in all_queries().items():
-            print(f"{name:28} {_summary(function)}")
-        return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tidemark").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    if options.command != "query":
-        return _run_job(spark, JOBS[options.command], vars(options))
-    result = all_queries()[options.name](spark, options.tables)
-    if options.to:
-        result.write.parquet(options.to)
+def _show(spark: SparkSession, options: argparse.Namespace) -> int:
+    readers = SnapshotStore(spark, options.location).readers() | Publication(spark, options.location).readers()
+    if options.table in readers:
+        return _deliver(readers[options.table](), options.to)
+    print(f"Tables in {options.location}: {', '.join(readers) or 'none'}")
+    return int(options.table is not None)
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> int:
+    if folder:
+        rows.write.parquet(folder)
     else:
-        result.show()
+        rows.show()
     return 0

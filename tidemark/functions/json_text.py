@@ -2,7 +2,8 @@
 
 Left to itself, ``from_json`` ignores whatever follows the first value, takes an object for a
 one-element array and turns numbers into strings. Wrapping the text in an envelope, and declaring
-as VARIANT the fields whose JSON type matters, makes all of that visible.
+as VARIANT the fields whose JSON type matters, makes all of that visible. The envelope is sealed
+with the text's own hash, so no text can imitate it.
 """
 
 from __future__ import annotations
@@ -12,21 +13,25 @@ from tidemark.functions.scalars import finite, let
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 
+def _seal(text: str) -> str:
+    return f"string(xxhash64({text}))"
+
+
 def decode_json(text: str, schema: str, value: str) -> str:
     """Parse ``text`` once and evaluate ``value`` on it, under the name ``doc``.
 
     NULL unless ``text`` is exactly one well-formed JSON value that fits ``schema`` throughout.
     """
-    envelope = f"""concat('{{"docs":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'docs ARRAY<{schema}>, closed BOOLEAN, corrupt STRING', {_STRICT})"
-    intact = "parsed.corrupt IS NULL AND parsed.closed AND size(parsed.docs) = 1"
-    decoded = f"get(transform(parsed.docs, doc -> IF(doc IS NOT NULL, {value}, NULL)), 0)"
-    return let("parsed", parsed, f"IF({intact}, {decoded}, NULL)")
+    envelope = f"""concat('{{"parts":{{"', seal, '":', {text}, ',"/', seal, '":null}}}}')"""
+    parsed = f"from_json({envelope}, 'parts MAP<STRING, {schema}>, corrupt STRING', {_STRICT})"
+    intact = "parsed.corrupt IS NULL AND map_keys(parsed.parts) = array(seal, '/' || seal)"
+    decoded = let("doc", "parsed.parts[seal]", f"IF(doc IS NOT NULL, {value}, NULL)")
+    return let("seal", _seal(text), let("parsed", parsed, f"IF({intact}, {decoded}, NULL)"))
 
 
 def is_one_json_value(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON value, of any shape."""
-    seal = f"string(xxhash64({text}))"
+    seal = _seal(text)
     values = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'ARRAY<STRING>', {_STRICT})"
     return f"get({values}, 1) <=> {seal}"
 

@@ -51,7 +51,7 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def with_costly_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Add ``columns`` through a one-row generator. In a projection, every later filter on them would repeat the work."""
+    """Add ``columns`` through a one-row generator. In a projection, every later filter on them would redo the work."""
     return rows.selectExpr("*", f"inline(array(struct({listed(columns)})))")
 
 

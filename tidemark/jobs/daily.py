@@ -65,7 +65,9 @@ def ingest(
     return [step for steps in run_together(spark, [partial(ingest_table, table) for table in tables]) for step in steps]
 
 
-def daily_update(spark: SparkSession, landing: str, store: str, output: str, settings: Settings = DEFAULTS) -> list[Step]:
+def daily_update(
+    spark: SparkSession, landing: str, store: str, output: str, settings: Settings = DEFAULTS
+) -> list[Step]:
     """Ingest all sources, rebuild the index from the store whatever failed, and add the steps to the store's log."""
     steps = ingest(spark, landing, store, settings)
     steps.append(_run_step("index", lambda: build_index(spark, store, output, settings).index.read()))

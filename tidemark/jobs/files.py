@@ -48,14 +48,14 @@ def import_files(spark: SparkSession, raw: str, store: str, aliases: Mapping[str
 
 
 def land_files(spark: SparkSession, raw: str, landing: str, aliases: Mapping[str, str] | None = None) -> None:
-    """Add the new and rewritten CSV files below ``raw`` to the table of file writes in ``landing``.
+    """Add the new, rewritten and emptied CSV files below ``raw`` to the table of file writes in ``landing``.
 
     A stream never looks at a path twice, so this is how rewritten files reach it.
     """
     table = table_path(landing, "snapshot_files")
     writes = csv_files.with_source_prefixes(read_snapshot_folders(spark, raw), aliases or {})
     if exists(spark, table):
-        writes = writes.join(read_table(spark, landing, "snapshot_files"), "file_id", "left_anti")
+        writes = csv_files.writes_since(read_table(spark, landing, "snapshot_files"), writes)
     writes.write.mode("append").parquet(table)
 
 

@@ -37,10 +37,12 @@ def daily_run_report(responses: DataFrame, exports: DataFrame, saved: DataFrame)
     )
     attempts = of_responses.unionByName(of_exports)
     facts = attempts.unionByName(saved.select(*BY_RUN, "source_name", "line_no"), allowMissingColumns=True)
-    tally = "struct(count(DISTINCT fetched_at) AS attempts, count(line_no) AS rows_saved, bool_or(answered) AS answered)"
+    tally = listed(
+        ["count(DISTINCT fetched_at) AS attempts", "count(line_no) AS rows_saved", "bool_or(answered) AS answered"]
+    )
     return (
         facts.groupBy(*BY_RUN, "source_name")
-        .agg(*exprs(f"{tally} AS tally"))
+        .agg(*exprs(f"struct({tally}) AS tally"))
         .groupBy(*BY_RUN)
         .agg(*exprs("map_from_entries(collect_list(struct(coalesce(source_name, 'unknown'), tally))) AS tallies"))
         .selectExpr("*", f"explode({text_array(source.name for source in SOURCES)}) AS source_name")
@@ -176,7 +178,9 @@ def source_gaps(aligned: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(array({names})) AS source_name")
         .where("source_name IS NOT NULL")
         .selectExpr(
-            "*", f"{log_dates.lag('obs_date')} AS previous_date", f"{log_dates.difference('market_dates')} AS dates_since"
+            "*",
+            f"{log_dates.lag('obs_date')} AS previous_date",
+            f"{log_dates.difference('market_dates')} AS dates_since",
         )
         .where("datediff(obs_date, previous_date) > 1")
         .selectExpr(

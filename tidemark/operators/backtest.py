@@ -37,8 +37,11 @@ def unscaled_features(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS, la
     But a new maximum rescales the whole panel, which a model saved on its scale would not survive.
     Only the sign of the scaling is kept.
     """
-    panel = scale_and_fill(raw_panel(aligned, window_rows), scale=lambda value, peak: f"IF({peak} < 0, -{value}, {value})")
-    return model.market_features(panel, lag_rows)
+
+    def sign_only(value: str, peak: str) -> str:
+        return f"IF({peak} < 0, -{value}, {value})"
+
+    return model.market_features(scale_and_fill(raw_panel(aligned, window_rows), scale=sign_only), lag_rows)
 
 
 def train_models(packed: DataFrame, held_out_rows: int = 30, min_rows: int = MIN_FIT_ROWS) -> DataFrame:

@@ -53,6 +53,23 @@ def latest_writes(files: DataFrame) -> DataFrame:
     return last_by(snapshot_writes(files), BY_FILE, in_order(*WRITE_ORDER), (*WRITE_ORDER, "csv_text"))
 
 
+def writes_since(known: DataFrame, listing: DataFrame) -> DataFrame:
+    """The writes that explain how the files in ``listing`` differ from the ``known`` writes.
+
+    Spark lists no file of zero bytes. A file that its market's folder no longer shows was emptied or removed, and
+    gets an empty write.
+    """
+    versions = known.selectExpr("*", "csv_text IS NOT NULL AS has_text")
+    emptied = (
+        last_by(versions, BY_FILE, in_order(*WRITE_ORDER), (*WRITE_ORDER, "has_text"))
+        .where("has_text")
+        .join(listing.select("market_id").distinct(), "market_id", "left_semi")
+        .join(listing, list(BY_FILE), "left_anti")
+        .selectExpr("xxhash64(file_id) AS file_id", *BY_FILE, "written_at + INTERVAL 1 MICROSECOND AS written_at")
+    )
+    return listing.join(known, "file_id", "left_anti").unionByName(emptied, allowMissingColumns=True)
+
+
 def parse_lines(writes: DataFrame) -> DataFrame:
     """One typed row per data line, its cells bound by the names in the file's own header.
 

@@ -65,6 +65,7 @@ def feature_correlations(packed: DataFrame) -> DataFrame:
     """The correlation of every two features per market; NULL if either is constant."""
     pairs = listed(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(FEATURES)), 2))
     names = text_array(FEATURES)
+    cell = f"moments.correlation[a * {len(FEATURES)} + b]"
     return (
         with_moments(packed)
         .selectExpr("market_id", "moments", f"inline(array({pairs}))")
@@ -72,7 +73,7 @@ def feature_correlations(packed: DataFrame) -> DataFrame:
             "market_id",
             f"{names}[a] AS feature_a",
             f"{names}[b] AS feature_b",
-            f"IF(moments.std[a] > 0 AND moments.std[b] > 0, moments.correlation[a * {len(FEATURES)} + b], NULL) AS correlation",
+            f"IF(moments.std[a] > 0 AND moments.std[b] > 0, {cell}, NULL) AS correlation",
         )
     )
 
@@ -96,10 +97,9 @@ def stage_one_scores(fitted: DataFrame) -> DataFrame:
 def explained_variance(fitted: DataFrame) -> DataFrame:
     """The variance along every principal component of the chosen columns, largest first."""
     so_far = "aggregate(slice(spectrum, 1, pos + 1), 0D, (total, value) -> total + value)"
+    spectrum = f"transform(model.eigenvalue, value -> IF(value < {TIE}, 0D, value))"
     return (
-        fitted.selectExpr(
-            "market_id", "model.varying", f"transform(model.eigenvalue, value -> IF(value < {TIE}, 0D, value)) AS spectrum"
-        )
+        fitted.selectExpr("market_id", "model.varying", f"{spectrum} AS spectrum")
         .selectExpr("*", "posexplode_outer(spectrum) AS (pos, eigenvalue)")
         .selectExpr(
             "market_id",
@@ -143,7 +143,8 @@ def parameter_sweep(
     """A summary of each market's model for every volatility window and lag. The variants share all shuffles."""
     by_window = ("market_id", "window_rows")
     volatilities = listed(
-        f"struct({rows} AS window_rows, {MARKET_DATES.rolling_std('price_index', rows)} AS volatility)" for rows in windows
+        f"struct({rows} AS window_rows, {MARKET_DATES.rolling_std('price_index', rows)} AS volatility)"
+        for rows in windows
     )
     rows = (
         complete_markets(aligned)

@@ -45,6 +45,7 @@ def _finite_or_missing(number: str) -> str:
     return f"coalesce({is_finite(number)}, true)"
 
 
+_COIN_FIELDS = "id: VARIANT, symbol: VARIANT, market_cap: DOUBLE, current_price: DOUBLE, total_volume: DOUBLE"
 _COIN_TEXTS = ("coin.id", "coin.symbol")
 _COIN_NUMBERS = ("coin.market_cap", "coin.current_price", "coin.total_volume")
 _COIN_IS_VALID = " AND ".join(
@@ -52,15 +53,18 @@ _COIN_IS_VALID = " AND ".join(
 )
 _COIN = f"struct(string(coin.id) AS coin_id, string(coin.symbol) AS symbol, {listed(_COIN_NUMBERS)})"
 
+# One page of the coin list, largest cap first. Any field of a coin may be null or absent.
 MARKETS = Feed(
     "markets",
     column="coins",
-    schema="ARRAY<STRUCT<id: VARIANT, symbol: VARIANT, market_cap: DOUBLE, current_price: DOUBLE, total_volume: DOUBLE>>",
+    schema=f"ARRAY<STRUCT<{_COIN_FIELDS}>>",
     value=all_or_null(f"transform(doc, coin -> IF({_COIN_IS_VALID}, {_COIN}, NULL))"),
     paged=True,
 )
 
 _USD = "doc.data.total_volume.usd"
+
+# The worldwide 24-hour volume, which may be null but not absent.
 GLOBAL = Feed(
     "global",
     column="totals",
@@ -72,6 +76,7 @@ GLOBAL = Feed(
     ),
 )
 
+# A short chart of active addresses, of which only the last point counts, whatever its time.
 ADDRESSES = Feed(
     "addresses",
     column="active_addresses",
@@ -79,6 +84,7 @@ ADDRESSES = Feed(
     value=json_number("try_variant_get(try_element_at(doc.values, -1), '$.y')"),
 )
 
+# The day's transaction value. An absent key means 0, but a null is an error.
 CHAIN_STATS = Feed(
     "chain_stats",
     column="onchain_usd",
@@ -95,6 +101,7 @@ def _points(items: str, epoch: str, value: str, is_valid: str) -> str:
 
 _DIGITS_AS_EPOCH = rf"IF(digits RLIKE r'\A[0-9]+\z', {whole_epoch('try_cast(digits AS BIGINT)')}, NULL)"
 
+# Mood scores from 0 to 100. Both the epoch seconds and the score come as strings.
 FEAR_GREED = Feed(
     "fear_greed",
     column="scores",
@@ -109,10 +116,12 @@ FEAR_GREED = Feed(
 
 
 def _pair_points(items: str) -> str:
+    """An array of ``[epoch milliseconds, number or null]`` as points."""
     epoch = f"IF(size(entry) = 2, {whole_epoch('entry[0]', ticks_per_second=1000)}, NULL)"
     return _points(items, epoch, "get(entry, 1)", _finite_or_missing("point.value"))
 
 
+# The history of prices and of volumes, as two arrays that need not have the same instants.
 MARKET_CHART = Feed(
     "market_chart",
     column="chart",
@@ -128,6 +137,8 @@ _XY_SCHEMA = "STRUCT<values: ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>"
 _XY_POINTS = _points(
     "IF(size(doc.values) > 0, doc.values, NULL)", whole_epoch("entry.x"), "entry.y", _finite_or_missing("point.value")
 )
+
+# The two on-chain histories: at least one point each, of epoch seconds x and a value y that may be null.
 ADDRESS_CHART = Feed("address_chart", column="address_points", schema=_XY_SCHEMA, value=_XY_POINTS)
 USD_CHART = Feed("usd_chart", column="usd_points", schema=_XY_SCHEMA, value=_XY_POINTS)
 

@@ -48,7 +48,7 @@ def calendar_asof_panel(aligned: DataFrame) -> DataFrame:
 
 
 def impute_gaps(joined: DataFrame, passes: int = 10) -> DataFrame:
-    """An estimate for every null of the joined sources, from repeated rank-one fits of each market's standard scores."""
+    """An estimate for every null of the joined sources, from repeated rank-one fits of each market's measures."""
     width = len(STORED_PROXIES)
     estimate = matrix_udf(partial(rank_one_fill, passes=passes), width, "ARRAY<DOUBLE>")
     return (

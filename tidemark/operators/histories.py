@@ -17,6 +17,7 @@ from tidemark.functions.series import Series
 from tidemark.operators.decode import paired_points
 from tidemark.operators.feeds import ADDRESS_CHART, MARKET_CHART, USD_CHART, is_from
 from tidemark.operators.ranking import first_by
+from tidemark.operators.reconcile import of_source
 from tidemark.operators.snapshots import latest_export, latest_response, newest_scores, search_interest
 
 # The longest range that the search service still answers with one value per day.
@@ -29,7 +30,8 @@ def market_history(responses: DataFrame, days: int = DEFAULTS.market_history_day
     charts = responses.where(f"{is_from([MARKET_CHART])} AND chart IS NOT NULL").selectExpr(
         *BY_ATTEMPT, f"filter(chart.prices, point -> {within_lookback(day, days)}) AS prices", "chart.volumes"
     )
-    latest = latest_response(charts.where("arrays_overlap(prices.epoch, volumes.epoch)"), BY_MARKET, ["prices", "volumes"])
+    fruitful = charts.where("arrays_overlap(prices.epoch, volumes.epoch)")
+    latest = latest_response(fruitful, BY_MARKET, ["prices", "volumes"])
     pairs = paired_points(latest, BY_RUN, "epoch", prices="price_index", volumes="dollar_volume")
     dated = pairs.selectExpr("*", f"{epoch_to_date('epoch', ticks_per_second=1000)} AS obs_date")
     return _numbered(first_by(dated, (*BY_RUN, "obs_date"), "pos", ["price_index", "dollar_volume"]))
@@ -93,7 +95,7 @@ def load_report(markets: DataFrame, saved: DataFrame, order: Sequence[Source]) -
     ``markets`` holds the ``market_id`` of everything that landed, any number of times.
     """
     counts = (
-        f"struct({step} AS step_no, '{source.name}' AS source_name, count_if(source_name = '{source.name}') AS rows_saved)"
+        f"struct({step} AS step_no, '{source.name}' AS source_name, count_if({of_source(source)}) AS rows_saved)"
         for step, source in enumerate(order, 1)
     )
     return (
@@ -104,7 +106,11 @@ def load_report(markets: DataFrame, saved: DataFrame, order: Sequence[Source]) -
         .selectExpr("market_id", "array_position(steps.rows_saved, 0L) AS stopped_at", "inline(steps)")
         .selectExpr(
             "* EXCEPT (stopped_at)",
-            "CASE WHEN rows_saved > 0 THEN 'loaded' WHEN step_no = stopped_at THEN 'stopped' ELSE 'skipped' END AS outcome",
+            """CASE
+                WHEN rows_saved > 0 THEN 'loaded'
+                WHEN step_no = stopped_at THEN 'stopped'
+                ELSE 'skipped'
+            END AS outcome""",
         )
     )
 
@@ -127,5 +133,5 @@ def split_date_ranges(
             f"date_sub(end_date, skipped + least(days_back - skipped, {chunk_days - 1})) AS chunk_start",
             "date_sub(end_date, skipped) AS chunk_end",
         )
-        .selectExpr("*", f"concat_ws(' ', {format_iso_date('chunk_start')}, {format_iso_date('chunk_end')}) AS timeframe")
+        .selectExpr("*", f"{format_iso_date('chunk_start')} || ' ' || {format_iso_date('chunk_end')} AS timeframe")
     )

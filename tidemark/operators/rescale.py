@@ -19,6 +19,8 @@ from tidemark.operators.reconcile import PRECEDENCE, of_source
 # The chunk that a stored search line came from: a backfill was fetched in windows that count back from its run day.
 STORED_CHUNK = f"IF(is_backfill, int(greatest(datediff(run_date, obs_date), 0) DIV {CHUNK_DAYS}), 0) + 1"
 
+NEWEST_CHUNK_FIRST = Series(BY_MARKET, "chunk_no")
+
 
 def splice_market_history(lines: DataFrame) -> DataFrame:
     """Prices with the backfill rescaled to meet the daily prices on the first date that both cover."""
@@ -54,7 +56,7 @@ def _search_file_values(lines: DataFrame) -> DataFrame:
 
 
 def chain_search_windows(lines: DataFrame) -> DataFrame:
-    """Search interest with each file scaled to match the one before; a file that cannot be matched starts a new chain."""
+    """Search interest with each file scaled to match the one before. A file that has no match starts a new chain."""
     file_no = Series(BY_MARKET, "is_backfill DESC, run_date").over("dense_rank()")
     same_date = Series(("market_id", "obs_date"), "file_no")
     shared = "previous_file = file_no - 1 AND search_interest IS NOT NULL AND previous_interest IS NOT NULL"
@@ -85,7 +87,8 @@ def chain_search_windows(lines: DataFrame) -> DataFrame:
         )
         .withColumn("scale_factor", Series(("market_id", "chain_no"), "file_no").running_product("step"))
         .selectExpr("market_id", "chain_no", "scale_factor", "inline(won)")
-        .selectExpr("market_id", "obs_date", "chain_no", "scale_factor", "search_interest * scale_factor AS chained_interest")
+        .selectExpr("*", "search_interest * scale_factor AS chained_interest")
+        .select("market_id", "obs_date", "chain_no", "scale_factor", "chained_interest")
         .transform(finite_doubles)
     )
 
@@ -112,26 +115,14 @@ def align_search_chunks(
     - 'none': one of the two holds no positive value, and their scales are left as they are.
     """
     history = search_history(exports, keyword, days)
-    positive = "FILTER (WHERE search_interest > 0)"
-    newest_first = Series(BY_MARKET, "chunk_no")
-    chunks = (
-        history.groupBy("market_id", "run_date", "chunk_no")
-        .agg(
-            *exprs(
-                f"min_by(search_interest, obs_date) {positive} AS opening",
-                f"max_by(search_interest, obs_date) {positive} AS closing",
-                f"max(search_interest) {positive} AS peak",
-                "collect_list(struct(obs_date, search_interest)) AS days",
-            )
-        )
-        .selectExpr(
-            "*", f"{newest_first.lag('chunk_no')} AS newer_chunk", f"ln({newest_first.lag('opening')} / closing) AS at_border"
-        )
-        .join(_chunk_links(history, _search_series(exports, lines, keyword)), ["market_id", "chunk_no", "newer_chunk"], "left")
-    )
+    links = _chunk_links(history, _search_series(exports, lines, keyword))
+    log_scale = NEWEST_CHUNK_FIRST.running("sum(coalesce(by_overlap, at_border, 0D))")
+    overall_peak = NEWEST_CHUNK_FIRST.whole("max(peak * scale)")
     return (
-        chunks.selectExpr("*", f"exp({newest_first.running('sum(coalesce(by_overlap, at_border, 0D))')}) AS scale")
-        .selectExpr("*", f"coalesce(try_divide(100 * scale, {newest_first.whole('max(peak * scale)')}), 1D) AS scale_factor")
+        _chunks(history)
+        .join(links, ["market_id", "chunk_no", "newer_chunk"], "left")
+        .selectExpr("*", f"exp({log_scale}) AS scale")
+        .selectExpr("*", f"coalesce(try_divide(100 * scale, {overall_peak}), 1D) AS scale_factor")
         .selectExpr("*", "inline(days)")
         .selectExpr(
             "market_id",
@@ -151,6 +142,27 @@ def align_search_chunks(
     )
 
 
+def _chunks(history: DataFrame) -> DataFrame:
+    """One row per chunk, with its ``days`` and the log factor that would make it meet the ``newer_chunk``."""
+    positive = "FILTER (WHERE search_interest > 0)"
+    return (
+        history.groupBy("market_id", "run_date", "chunk_no")
+        .agg(
+            *exprs(
+                f"min_by(search_interest, obs_date) {positive} AS opening",
+                f"max_by(search_interest, obs_date) {positive} AS closing",
+                f"max(search_interest) {positive} AS peak",
+                "collect_list(struct(obs_date, search_interest)) AS days",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"{NEWEST_CHUNK_FIRST.lag('chunk_no')} AS newer_chunk",
+            f"ln({NEWEST_CHUNK_FIRST.lag('opening')} / closing) AS at_border",
+        )
+    )
+
+
 def _search_series(exports: DataFrame, lines: DataFrame, keyword: str) -> DataFrame:
     """The positive values of every exported or stored stretch that has one scale throughout, named by ``series``."""
     exported = exports.selectExpr(
@@ -160,7 +172,12 @@ def _search_series(exports: DataFrame, lines: DataFrame, keyword: str) -> DataFr
     return (
         exported.unionByName(stored, allowMissingColumns=True)
         .where("search_interest > 0")
-        .selectExpr("market_id", "obs_date", "struct(is_backfill, run_date, fetched_at, chunk_no) AS series", "search_interest AS value")
+        .selectExpr(
+            "market_id",
+            "obs_date",
+            "struct(is_backfill, run_date, fetched_at, chunk_no) AS series",
+            "search_interest AS value",
+        )
     )
 
 

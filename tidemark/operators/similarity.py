@@ -1,6 +1,6 @@
 """Each market's most similar markets, without comparing all pairs.
 
-Markets are filed under the nearest of about sqrt(n) centres, and each looks for neighbours only
+Markets are filed under the nearest of up to sqrt(n) centres, and each looks for neighbours only
 under the few centres nearest to it (an inverted-file search). How many it must probe depends on
 the data, so that number is measured: the exact neighbours of some test markets show how far from
 home true neighbours lie. A crowded cell is cut into blocks, all of which are searched.
@@ -34,6 +34,11 @@ MAX_CELLS = 4_096
 MAX_SAMPLE_ROWS = 16_384
 TEST_MARKETS = 200
 
+# Sending a vector to a cell costs about as much as a thousand products there, so smaller cells save nothing.
+CELL_ROWS = 1_024
+MIN_CELLS = 16
+SAMPLE_ROWS_PER_CELL = 32
+
 PAIRS_SCHEMA = "market_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
 BEST_FIRST = "similarity DESC, neighbor_id"
 
@@ -55,15 +60,17 @@ def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97,
         densify = matrix_udf(partial(unit_vector, axis=np.sort(days)), 2, "ARRAY<DOUBLE>")
         return rows.select("market_id", densify(F.flatten("entries")).alias("point"))
 
-    cells = min(math.isqrt(markets), MAX_CELLS)
-    sample = as_points(histories.orderBy(F.xxhash64("market_id")).limit(min(16 * cells, MAX_SAMPLE_ROWS))).toArrow()
+    def drawn(count: int, seed: str) -> pa.Table:
+        return as_points(histories.orderBy(F.xxhash64("market_id", F.lit(seed))).limit(count)).toArrow()
+
+    cells = min(math.isqrt(markets), max(markets // CELL_ROWS, MIN_CELLS), MAX_CELLS)
+    sample = drawn(min(SAMPLE_ROWS_PER_CELL * cells, MAX_SAMPLE_ROWS), "centres")
     centres = index.sparkSession.sparkContext.broadcast(_unit_rows(seed_centres(stacked(sample["point"]), cells)))
-    tests = as_points(histories.orderBy(F.xxhash64("market_id", F.lit("test"))).limit(TEST_MARKETS)).toArrow()
 
     # Of markets with the very same history, only those with the lowest ids can be anyone's neighbours.
     eligible = top_n(histories, ["xxhash64(entries)"], "market_id", neighbors + 1)
     members = checkpointed(_filed(as_points(eligible), centres, probes=1))
-    probes = _probes_needed(tests, members, centres.value, neighbors, recall)
+    probes = _probes_needed(drawn(TEST_MARKETS, "tests"), members, centres.value, neighbors, recall)
     log.info("Each of %d markets searches %d of %d cells.", markets, probes, cells)
     seekers = _filed(as_points(histories), centres, probes)
     return _ranked(_search_cells(seekers, members, neighbors, block_rows), neighbors)

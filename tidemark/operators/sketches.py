@@ -19,9 +19,10 @@ DISTINCT_PRECISION = 14
 
 def _percentiles(rows: DataFrame, key: str, value: str, count_name: str, percents: Sequence[int]) -> DataFrame:
     shares = listed(f"{percent / 100}D" for percent in percents)
+    cuts = f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY})"
     return (
         rows.groupBy(key)
-        .agg(*exprs(f"count(*) AS {count_name}", f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY}) AS cuts"))
+        .agg(*exprs(f"count(*) AS {count_name}", f"{cuts} AS cuts"))
         .selectExpr(key, count_name, *(f"cuts[{number}] AS p{percent}" for number, percent in enumerate(percents)))
     )
 

@@ -1,6 +1,7 @@
 WITH rolled AS (
     SELECT market_id, run_date, price_index AS raw_price,
-        if(min(price_index) OVER recent = max(price_index) OVER recent, 0, stddev_samp(price_index) OVER recent) AS raw_volatility
+        if(min(price_index) OVER recent = max(price_index) OVER recent, 0, stddev_samp(price_index) OVER recent)
+            AS raw_volatility
     FROM $cap_weighted_index
     WINDOW recent AS (PARTITION BY market_id ORDER BY run_date ROWS 29 PRECEDING)
     QUALIFY count(price_index) OVER recent = 30

@@ -1,5 +1,7 @@
 WITH targets AS MATERIALIZED (
-    SELECT *, if(price_index > 0 AND lead(price_index) OVER dates > 0, lead(price_index) OVER dates / price_index - 1, NULL) AS target
+    SELECT *,
+        if(price_index > 0 AND lead(price_index) OVER dates > 0, lead(price_index) OVER dates / price_index - 1, NULL)
+            AS target
     FROM $held_out_scores
     WINDOW dates AS (PARTITION BY market_id ORDER BY obs_date)
 ), fitted AS (

@@ -1,7 +1,8 @@
 WITH winners AS MATERIALIZED $reconcile_snapshots,
 windows AS (SELECT unnest([14, 30, 60]) AS window_rows),
 variants AS (
-    SELECT *, [price_index, volatility, search_interest, social_score, dollar_volume, active_addresses, onchain_usd] AS now,
+    SELECT *,
+        [price_index, volatility, search_interest, social_score, dollar_volume, active_addresses, onchain_usd] AS now,
         count(*) OVER (PARTITION BY market_id, window_rows, lag_rows) AS panel_rows
     FROM $panels_of_winners, (SELECT unnest([1, 7, 14]) AS lag_rows)
 ), samples AS (

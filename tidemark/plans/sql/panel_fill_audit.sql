@@ -11,7 +11,8 @@ WITH cells AS (
         END AS kind
     FROM cells
 )
-SELECT market_id, proxy, count(*) FILTER (kind = 'observed') AS observed_rows, count(*) FILTER (kind = 'carried') AS carried_rows,
+SELECT market_id, proxy, count(*) FILTER (kind = 'observed') AS observed_rows,
+    count(*) FILTER (kind = 'carried') AS carried_rows,
     count(*) FILTER (kind = 'zeroed') AS zeroed_rows, max(run) AS longest_filled_run,
     max(obs_date) FILTER (kind = 'observed') AS last_observed
 FROM kinds

@@ -8,7 +8,8 @@ WITH scaled AS (
     ))
     WINDOW series AS (PARTITION BY market_id, window_rows, proxy)
 ), filled AS (
-    SELECT * REPLACE (coalesce(if(proxy = 'search_interest', last_value(value IGNORE NULLS) OVER so_far, value), 0) AS value)
+    SELECT * REPLACE (coalesce(if(proxy = 'search_interest', last_value(value IGNORE NULLS) OVER so_far, value), 0)
+        AS value)
     FROM scaled
     WINDOW so_far AS (PARTITION BY market_id, window_rows, proxy ORDER BY obs_date)
 )

@@ -30,7 +30,8 @@ SELECT is_backfill, market_id, feed, run_date, fetched_at, page_no, doc,
             WHEN feed = 'global' AND NOT is_backfill THEN json_type(doc, '$$.data.total_volume.usd') IN optional_numbers
             WHEN feed = 'addresses' AND NOT is_backfill THEN json_type(doc, '$$.values[#-1].y') IN numbers
             WHEN feed = 'chain_stats' AND NOT is_backfill THEN
-                json_type(doc) = 'OBJECT' AND coalesce(json_type(doc, 'estimated_transaction_volume_usd') IN numbers, true)
+                json_type(doc) = 'OBJECT'
+                    AND coalesce(json_type(doc, 'estimated_transaction_volume_usd') IN numbers, true)
             WHEN feed = 'fear_greed' THEN json_type(doc, 'data') = 'ARRAY' AND [] = [
                 entry FOR entry IN json_extract(doc, '$$.data[*]') IF (
                     json_type(entry, ['timestamp', 'value']) = ['VARCHAR', 'VARCHAR']
@@ -41,7 +42,8 @@ SELECT is_backfill, market_id, feed, run_date, fetched_at, page_no, doc,
             ]
             WHEN feed = 'market_chart' AND is_backfill THEN
                 json_type(doc, ['prices', 'total_volumes']) = ['ARRAY', 'ARRAY'] AND [] = [
-                    point FOR point IN json_extract(doc, '$$.prices[*]') || json_extract(doc, '$$.total_volumes[*]') IF (
+                    point FOR point IN json_extract(doc, '$$.prices[*]') || json_extract(doc, '$$.total_volumes[*]')
+                        IF (
                         json_array_length(point) = 2
                         AND json_type(point, '$$[0]') IN numbers
                         AND json_type(point, '$$[1]') IN optional_numbers
@@ -49,7 +51,8 @@ SELECT is_backfill, market_id, feed, run_date, fetched_at, page_no, doc,
                         AND try_cast(point ->> 0 AS DOUBLE) BETWEEN 0 AND 253402300799999
                     ) IS NOT TRUE
                 ]
-            WHEN feed IN ('address_chart', 'usd_chart') AND is_backfill THEN json_array_length(doc, 'values') > 0 AND [] = [
+            WHEN feed IN ('address_chart', 'usd_chart') AND is_backfill THEN json_array_length(doc, 'values') > 0
+                AND [] = [
                 point FOR point IN json_extract(doc, '$$.values[*]') IF (
                     json_type(point, 'x') IN numbers
                     AND coalesce(json_type(point, 'y'), 'NULL') IN optional_numbers

@@ -10,7 +10,8 @@ WITH cells AS (
 )
 SELECT market_id, proxy, lag_rows, count(earlier) AS pair_count,
     if(
-        count(earlier) >= 3 AND count(DISTINCT earlier) > 1 AND count(DISTINCT sentiment) FILTER (earlier IS NOT NULL) > 1,
+        count(earlier) >= 3 AND count(DISTINCT earlier) > 1
+            AND count(DISTINCT sentiment) FILTER (earlier IS NOT NULL) > 1,
         corr(sentiment, earlier),
         NULL
     ) AS correlation

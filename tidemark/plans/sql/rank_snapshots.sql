@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT source_name, market_id, is_backfill, run_date, count(DISTINCT obs_date) AS dates_held FROM $log_lines GROUP BY ALL
+    SELECT source_name, market_id, is_backfill, run_date, count(DISTINCT obs_date) AS dates_held FROM $log_lines
+    GROUP BY ALL
 ), won AS (
     SELECT source_name, market_id, is_backfill, run_date, count(*) AS n FROM $reconcile_snapshots GROUP BY ALL
 )

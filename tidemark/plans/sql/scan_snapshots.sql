@@ -22,7 +22,8 @@ WITH files AS (
             FOR cell IN line
         ] AS numbers
     FROM (
-        SELECT * EXCLUDE (grid), grid[1] AS header, unnest(grid[2:]) AS line, unnest(range(1, len(grid)))::INT AS line_no
+        SELECT * EXCLUDE (grid), grid[1] AS header, unnest(grid[2:]) AS line,
+            unnest(range(1, len(grid)))::INT AS line_no
         FROM files
     )
 )

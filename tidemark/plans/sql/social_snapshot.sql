@@ -1,4 +1,5 @@
-SELECT market_id, run_date, row_number() OVER (PARTITION BY market_id, run_date, fetched_at ORDER BY entry_no)::INT AS line_no,
+SELECT market_id, run_date,
+    row_number() OVER (PARTITION BY market_id, run_date, fetched_at ORDER BY entry_no)::INT AS line_no,
     obs_date, social_score
 FROM $score_entries
 WHERE NOT is_backfill AND recency <= 7

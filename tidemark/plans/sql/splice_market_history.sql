@@ -8,6 +8,7 @@ WITH firsts AS MATERIALIZED (
     WHERE NOT daily.is_backfill AND history.is_backfill AND daily.price_index > 0 AND history.price_index > 0
     QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY obs_date) = 1
 )
-SELECT firsts.*, seam_date, coalesce(factor, 1) AS splice_factor, price_index * if(is_backfill, splice_factor, 1) AS spliced_price
+SELECT firsts.*, seam_date, coalesce(factor, 1) AS splice_factor,
+    price_index * if(is_backfill, splice_factor, 1) AS spliced_price
 FROM firsts LEFT JOIN seams USING (market_id)
 QUALIFY row_number() OVER (PARTITION BY market_id, obs_date ORDER BY is_backfill) = 1

@@ -6,5 +6,6 @@ partners(source_name, feed, missing_feed) AS (
 SELECT market_id, run_date, fetched_at, source_name, missing_feed, other.http_status AS missing_status
 FROM firsts AS landed
 JOIN partners USING (feed)
-LEFT JOIN (SELECT * RENAME (feed AS missing_feed) FROM firsts) AS other USING (market_id, run_date, fetched_at, missing_feed)
+LEFT JOIN (SELECT * RENAME (feed AS missing_feed) FROM firsts) AS other
+    USING (market_id, run_date, fetched_at, missing_feed)
 WHERE landed.http_status = 200 AND other.http_status IS DISTINCT FROM 200

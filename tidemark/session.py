@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One daily update generates more classes than the default of 100, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

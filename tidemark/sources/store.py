@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,13 @@ class SnapshotStore:
         for table in (self._files, self.step_log, *vars(self.quarantine).values()):
             table.compact()
 
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        """The way to read each table that the store has, by its name."""
+        tables = {"step_log": self.step_log, "backfill_report": self.backfill_report}
+        tables |= {f"rejected_{name}": table for name, table in vars(self.quarantine).items()}
+        readers = {"snapshots": self.lines} if self._files.exists() else {}
+        return readers | {name: table.read for name, table in tables.items() if table.exists()}
+
     @cached_property
     def _files(self) -> Table:
         logs = read_marker(self.spark, f"{self.path}/_base_logs")
@@ -130,3 +138,7 @@ class Publication:
         self.cap_index = table("cap_index", BY_RUN, CAP_INDEX_SCHEMA, day="run_date")
         self.waiting_attempts = table("waiting_attempts", (*BY_ATTEMPT, "source_name"), WAITING_SCHEMA)
         self.feed_health = table("feed_health", ("feed", "hour_start"), HEALTH_SCHEMA)
+
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        """The way to read each table that has been published here, by its name."""
+        return {name: table.read for name, table in vars(self).items() if table.exists()}
