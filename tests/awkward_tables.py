@@ -70,15 +70,20 @@ def _logs(chance: random.Random) -> dict[str, list[tuple]]:
 
 
 def _quotes(chance: random.Random) -> list[tuple]:
-    quotes = []
-    for market, listed in zip(MARKETS, (3, 8, 6, len(COINS), 1, 5, 2, 7, 9)):
-        for number, coin in enumerate(COINS[:listed]):
-            for run in range(LAST_DAY - 45, LAST_DAY + 1):
-                for hour in chance.choice([(), (1,), (1,), (1,), (1,), (1,), (1,), (1, 50), (1, 2, 3)]):
-                    price = 0.1 if number == 2 and run < LAST_DAY else chance.uniform(9, 11) * chance.choice([1] * 60 + [100])
-                    cap, volume = (_spoilt(chance, float(chance.randrange(1, 30)), 0.07) for _ in range(2))
-                    quotes.append((market, coin, day(run), at(run, hour), chance.choice([None, " x", "X"]), cap, _spoilt(chance, price, 0.01), volume))
-    return quotes
+    """Each market's third coin keeps one price until the last day. Others are now and then off by a factor of 100."""
+
+    def values(is_constant: bool) -> tuple:
+        price = 0.1 if is_constant else chance.uniform(9, 11) * chance.choice([1] * 60 + [100])
+        cap, volume = (_spoilt(chance, float(chance.randrange(1, 30)), 0.07) for _ in range(2))
+        return chance.choice([None, " x", "X"]), cap, _spoilt(chance, price, 0.01), volume
+
+    return [
+        (market, coin, day(run), at(run, hour), *values(number == 2 and run < LAST_DAY))
+        for market, listed in zip(MARKETS, (3, 8, 6, len(COINS), 1, 5, 2, 7, 9))
+        for number, coin in enumerate(COINS[:listed])
+        for run in range(LAST_DAY - 45, LAST_DAY + 1)
+        for hour in chance.choice([(), *[(1,)] * 6, (1, 50), (1, 2, 3)])
+    ]
 
 
 def _garbled(chance: random.Random, body: object, rate: float) -> tuple[str | None, int | None]:
@@ -147,8 +152,9 @@ def _history_responses(chance: random.Random) -> list[tuple]:
     for market in MARKETS:
         for run, hour in chance.sample([(100, 1), (100, 2), (101, -30), (99, 90)], 3):
             prices = pairs(run, lambda: chance.uniform(1, 9))
+            volumes = pairs(run, lambda: _maybe(chance, chance.random()))
             bodies = {
-                "market_chart": {"prices": prices, "total_volumes": pairs(run, lambda: _maybe(chance, chance.random()))},
+                "market_chart": {"prices": prices, "total_volumes": volumes},
                 "address_chart": _chart(chance, days(run)),
                 "usd_chart": _chart(chance, days(run + (900 if market == 4 else 0))),
                 "fear_greed": _scores(chance, run, chance.choice([0, 60, 60, 800])),
@@ -160,18 +166,25 @@ def _history_responses(chance: random.Random) -> list[tuple]:
 
 
 def _pages(chance: random.Random) -> list[tuple]:
-    pages = []
-    for market in MARKETS:
-        for run in RUN_DAYS:
-            for hour in (1, 2):
-                counts = ["7", "12.5", "3.", ".5", "007", "null", "-1", " 4", "1e3"]
-                pairs = [f'["{day(chance.randrange(60)):%Y/%m/%d}",{chance.choice(counts)}]' for _ in range(chance.choice([1, 9, 90]))]
-                pairs.insert(0, chance.choice(['["2024/02/30",1]', '["2024/01/01",1.2.3]', '["2024/01/01",.]', *["[]"] * 12]))
-                chart = f"new Dygraph(el, [1], [{chance.choice([',', ',' + chr(10)]).join(pairs)}], {{}})"
-                decoy = 'é [["2020/01/01",1]] '
-                html = chance.choice([None, decoy, chart[:-9], chart.lower(), *[f"{decoy}{chart} new Dygraph({decoy})"] * 9])
-                pages.append((market, day(run), at(run, hour), chance.choice([None, 503, *[200] * 9]), html))
-    return pages
+    counts = ["7", "12.5", "3.", ".5", "007", "null", "-1", " 4", "1e3"]
+    bad_pairs = ['["2024/02/30",1]', '["2024/01/01",1.2.3]', '["2024/01/01",.]']
+    decoy = 'é [["2020/01/01",1]] '
+
+    def status_and_html() -> tuple[int | None, str | None]:
+        length = chance.choice([1, 9, 90])
+        pairs = [f'["{day(chance.randrange(60)):%Y/%m/%d}",{chance.choice(counts)}]' for _ in range(length)]
+        pairs.insert(0, chance.choice([*bad_pairs, *["[]"] * 12]))
+        block = chance.choice([",", ",\n"]).join(pairs)
+        chart = f"new Dygraph(el, [1], [{block}], {{}})"
+        html = chance.choice([None, decoy, chart[:-9], chart.lower(), *[f"{decoy}{chart} new Dygraph({decoy})"] * 9])
+        return chance.choice([None, 503, *[200] * 9]), html
+
+    return [
+        (market, day(run), at(run, hour), *status_and_html())
+        for market in MARKETS
+        for run in RUN_DAYS
+        for hour in (1, 2)
+    ]
 
 
 def _exports(chance: random.Random) -> list[tuple]:
@@ -180,10 +193,11 @@ def _exports(chance: random.Random) -> list[tuple]:
         attempts = [(False, run, hour) for run in RUN_DAYS for hour in (1, 2)] + [(True, 100, 50), (True, 101, 1)]
         for is_backfill, run, hour in chance.sample(attempts, 8):
             ages = [*range(-1, 33), 730, 731] if chance.random() > 0.15 else [-1, 731]
+            attempt = (market, is_backfill, day(run), at(run, hour))
             for chunk_no in (1, 2):
                 for age in chance.sample(ages, len(ages) * 2 // 3):
                     interest = _maybe(chance, chance.randrange(101))
-                    exports.append((market, is_backfill, day(run), at(run, hour), chunk_no, day(run - age), interest, age == 0))
+                    exports.append((*attempt, chunk_no, day(run - age), interest, age == 0))
     return exports
 
 
@@ -215,6 +229,7 @@ def _files(chance: random.Random) -> list[tuple]:
             for run in range(55, 66):
                 name = f"{source.name}_{day(run)}.csv"
                 for spelling in chance.choice([[name], [name, name, name], [name.title(), name + ".tmp"]]):
-                    writes.append((market, spelling, at(run, chance.choice([1, 2])), text(source, range(run - 2, run + 1))))
+                    written_at = at(run, chance.choice([1, 2]))
+                    writes.append((market, spelling, written_at, text(source, range(run - 2, run + 1))))
     chance.shuffle(writes)
     return [(file_id, *write) for file_id, write in enumerate(writes, -5)]

@@ -1,13 +1,15 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables
+from tests.support import Stop, land
 from tidemark.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tidemark.sources import table
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # On so few rows, the JVM's optimizing compiler and Spark's large memory pages cost more than they save.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -33,3 +38,35 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables at their three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A folder of all input tables with nulls, copies, extreme ids and broken bodies."""
+    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """A context in which the process seems to die once a table's rows are written but before they count.
+
+    It dies at the ``nth`` write to a path that holds ``name``, and no write completes after that.
+    """
+
+    @contextmanager
+    def context(name: str, nth: int = 1):
+        create_marker, matches = table.create_marker, []
+
+        def unreliable(spark, path):
+            if name in path:
+                matches.append(path)
+            if len(matches) >= nth:
+                raise Stop(path)
+            create_marker(spark, path)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(table, "create_marker", unreliable)
+            yield
+        assert len(matches) >= nth, f"The run never reached write {nth} to {name}."
+
+    return context

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import SOURCES
 from tidemark.plans import sql
-from tidemark.sources.inputs import SCHEMAS
+from tidemark.sources.inputs import SCHEMAS, as_lines, union_all
 
 FIRST_DAY = date(2024, 1, 1)
 
@@ -31,6 +31,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands for the death of the process."""
+
+
 def day(number: int) -> date:
     return FIRST_DAY + timedelta(days=int(number))
 
@@ -70,7 +74,9 @@ def land(folder: Path, **tables: Iterable[Sequence]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_arrow(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(as_arrow(name, rows), table / "_landing")
+        (table / "_landing").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -86,6 +92,16 @@ def logs_of(markets: dict[int, np.ndarray], run: int = 0) -> dict[str, list[tupl
     return logs
 
 
+def lines_of(spark: SparkSession, **logs: Iterable[Sequence]) -> DataFrame:
+    """Snapshot lines from the rows of any of the four logs."""
+    return union_all(as_lines(frame(spark, source.log, logs.get(source.log, [])), source) for source in SOURCES)
+
+
+def quote(coin: str, cap: float | None, price: float | None, run=0, hour=1, market=1, volume=1.0) -> tuple:
+    """A row of ``coin_quotes``."""
+    return market, coin, day(run), at(run, hour), coin.upper(), cap, price, volume
+
+
 def moody_market(seed: int, days: int, noise: float = 0.1) -> np.ndarray:
     """Seven positive measures that follow one slowly changing mood."""
     generator = np.random.default_rng(seed)
@@ -99,6 +115,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def column(result: DataFrame, name: str, order: str = "obs_date") -> list:
+    """One column's values, in the order of another."""
+    return [value for _, value in rows(result, order, name)]
+
+
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:

@@ -2,14 +2,21 @@
 
 import pytest
 
-from tests.awkward_tables import awkward_tables
 from tests.support import assert_same, land, stated
 from tidemark.plans import all_queries, sql
+from tidemark.sources.inputs import SCHEMAS
 
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def empty(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture
+def without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield spark
+    spark.conf.unset("spark.sql.ansi.enabled")
 
 
 @pytest.mark.parametrize("name", sql.names())
@@ -23,3 +30,13 @@ def test_on_awkward_tables(spark, awkward, name):
     expected = stated(awkward, name)
     assert expected.num_rows
     assert_same(all_queries()[name](spark, awkward), expected)
+
+
+@pytest.mark.parametrize("name", ["quarantine_payloads", "cold_start_index", "post_count_snapshot", "scan_snapshots"])
+def test_parsing_does_not_depend_on_ansi_mode(without_ansi, awkward, name):
+    assert_same(all_queries()[name](without_ansi, awkward), stated(awkward, name))
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_no_rows(spark, empty, name):
+    assert all_queries()[name](spark, empty).collect() == []
