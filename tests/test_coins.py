@@ -50,6 +50,11 @@ def test_a_change_of_coins_is_listed_and_does_not_move_the_linked_index(spark):
     ]
 
 
+def test_the_chain_steps_over_a_day_on_which_no_coin_has_a_cap(spark):
+    table = quotes(spark, quote("a", 1, 10), quote("a", None, 99, 1), quote("a", None, 20, 2), quote("b", 1, 5, 2))
+    assert rows(coins.chain_linked_index(table), "run_date", "index_level") == [(day(0), 100), (day(2), 200)]
+
+
 def test_only_a_departure_from_a_constant_price_is_an_outlier(spark):
     table = quotes(spark, *(quote("a", 1, 0.1, run) for run in range(40)), quote("a", 1, 0.1001, run=40))
     assert rows(coins.price_outliers(table), "run_date", "trailing_mean", "trailing_std", "z_score") == [

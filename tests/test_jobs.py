@@ -140,7 +140,7 @@ def test_a_backfill_stops_a_market_at_its_first_empty_source(spark, tmp_path):
         history_response("fear_greed", one_score(9), run=1),
     ]
     folder = land(tmp_path, history_payloads=payloads, search_exports=[], **logs_of({1: moody_market(1, 2)}))
-    report = backfill(spark, folder, folder).report
+    report = backfill(spark, folder, folder)
     assert rows(report, "step_no", "source_name", "rows_saved", "outcome") == [
         (1, "market", 1, "loaded"),
         (2, "onchain", 0, "stopped"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +14,8 @@ from tidemark.sources.inputs import union_all
 from tidemark.sources.store import SnapshotStore
 
 
-@dataclass(frozen=True)
-class Loads:
-    """The lines that a backfill ``saved``, and its ``report`` per market and source, both as read back."""
-
-    saved: DataFrame
-    report: DataFrame
-
-
-def backfill(spark: SparkSession, landing: str, store: str, settings: Settings = DEFAULTS) -> Loads:
-    """Load each market's market, on-chain, social and search history, in that order.
+def backfill(spark: SparkSession, landing: str, store: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load each market's market, on-chain, social and search history, in that order, and return the report.
 
     The first source that gives a market nothing stops that market: its earlier loads stand and its
     other backfills stay as they were. All loads reach the store in one write. Daily files are left
@@ -42,7 +33,7 @@ def backfill(spark: SparkSession, landing: str, store: str, settings: Settings =
         loaded = union_all(loader.lines(landed[loader.table]) for loader in loaders)
         saved = snapshots.save(until_first_failure(loaded, order))
         report = load_report(_markets_asked_for(list(landed.values())), saved, order)
-        return Loads(saved, snapshots.backfill_report.replace(report))
+        return snapshots.backfill_report.replace(report)
 
 
 def backfill_source(

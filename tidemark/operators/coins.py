@@ -19,6 +19,7 @@ BY_COIN = ("market_id", "coin_id")
 BY_COIN_DAY = ("market_id", "coin_id", "run_date")
 COIN_DAYS = Series(BY_COIN, "run_date")
 MARKET_DAYS = Series(BY_MARKET, "run_date")
+LARGEST_FIRST = "market_cap DESC, coin_id"
 
 
 def day_quotes(quotes: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def day_quotes(quotes: DataFrame) -> DataFrame:
 
 def largest_coins(coins: DataFrame, n: int = TOP_COINS, keys: Sequence[str] = BY_RUN) -> DataFrame:
     """The ``n`` coins with the greatest cap per day, with their ``cap_rank``. Coins without a cap are left out."""
-    return top_n(coins.where("market_cap IS NOT NULL"), keys, "market_cap DESC, coin_id", n, "cap_rank")
+    return top_n(coins.where("market_cap IS NOT NULL"), keys, LARGEST_FIRST, n, "cap_rank")
 
 
 def cap_weighted(coins: DataFrame, keys: Sequence[str] = BY_RUN) -> DataFrame:
@@ -46,7 +47,7 @@ def cap_weighted(coins: DataFrame, keys: Sequence[str] = BY_RUN) -> DataFrame:
 def constituents(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """Each market's ``n`` largest coins per day with their weights in its index."""
     latest = finite_doubles(first_row(quotes, BY_COIN_DAY, "quoted_at DESC"))
-    kept_cap = Series(BY_RUN, "market_cap DESC, coin_id").whole("sum(market_cap)")
+    kept_cap = Series(BY_RUN, LARGEST_FIRST).whole("sum(market_cap)")
     return (
         largest_coins(latest, n)
         .selectExpr(
@@ -140,36 +141,43 @@ def constituent_changes(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
 
 def chain_linked_index(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """An index that starts at 100 and grows by the cap-weighted return of the previous day's largest coins."""
-    coins = day_quotes(quotes)
-    days = (
-        largest_coins(coins, n)
-        .groupBy(*BY_RUN)
-        .agg(
-            *exprs(
-                """collect_list(struct(coin_id, market_cap AS weight, current_price AS previous_price))
-                   FILTER (WHERE market_cap > 0 AND current_price > 0) AS holdings"""
-            )
-        )
-        .selectExpr(*BY_RUN, f"{MARKET_DAYS.lag('holdings')} AS holdings")
-    )
-    prices = coins.where("current_price > 0").select(*BY_COIN, "run_date", "current_price")
+    by_later_date = "collect_list(struct(later_date, link)) FILTER (WHERE later_date IS NOT NULL)"
     return (
-        days.selectExpr(*BY_RUN, "inline_outer(holdings)")
-        .join(prices, [*BY_COIN, "run_date"], "left")
+        _growth_of_largest(day_quotes(quotes), n)
         .groupBy(*BY_RUN)
-        .agg(
-            *exprs(
-                "count(current_price) AS linked_coins",
-                """coalesce(
-                    sum(weight * (current_price / previous_price)) / sum(weight) FILTER (WHERE current_price > 0), 1D
-                ) AS growth""",
-            )
-        )
+        .agg(*exprs(f"map_from_entries({by_later_date}) AS links"))
+        .selectExpr(*BY_RUN, f"try_element_at({MARKET_DAYS.lag('links')}, run_date) AS link")
+        .selectExpr(*BY_RUN, "coalesce(link.coins, 0) AS linked_coins", "coalesce(link.growth, 1D) AS growth")
         .withColumn("index_level", 100 * MARKET_DAYS.running_product("growth"))
         .transform(finite_doubles)
     )
 
 
+def _growth_of_largest(days: DataFrame, n: int) -> DataFrame:
+    """The ``link`` from each day's ``n`` largest coins to every ``later_date`` that may be the market's next day.
+
+    That day comes no later than a coin's next quote with a cap. So each quote with a cap takes
+    along the coin's prices up to then, nearly always just one, and the ranked coins need no join.
+    """
+    capped = "IF(market_cap IS NULL, NULL, struct(run_date, market_cap, current_price))"
+    linked = "FILTER (WHERE market_cap > 0 AND current_price > 0 AND later_price > 0)"
+    growth = f"sum(market_cap * (later_price / current_price)) {linked} / sum(market_cap) {linked}"
+    return (
+        days.selectExpr(
+            *BY_COIN,
+            f"{COIN_DAYS.forward_fill(capped)} AS capped",
+            f"{COIN_DAYS.lead('run_date')} AS later_date",
+            f"{COIN_DAYS.lead('current_price')} AS later_price",
+        )
+        .where("capped IS NOT NULL")
+        .selectExpr("* EXCEPT (capped)", "capped.*")
+        .selectExpr("*", f"{Series(BY_RUN, LARGEST_FIRST).over('dense_rank()')} AS cap_rank")
+        .where(f"cap_rank <= {n}")
+        .groupBy(*BY_RUN, "later_date")
+        .agg(*exprs(f"struct(count(*) {linked} AS coins, {growth} AS growth) AS link"))
+    )
+
+
 def coin_series(quotes: DataFrame, window_rows: int = VOLATILITY_ROWS, lag_rows: int = LAG_ROWS) -> DataFrame:
     """Every coin's price with its rolling deviation, lag and first difference."""
     series = day_quotes(quotes).selectExpr(

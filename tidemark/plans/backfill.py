@@ -48,11 +48,9 @@ def search_history(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole backfill on a store that starts from the logs, and return its backfills, reloaded or kept."""
     store = store_on_logs(spark, folder)
-    loads = backfill(spark, folder, store.path)
-    stored = store.lines().where("is_backfill")
-    kept = distinct_lines(stored.join(loads.report.where("rows_saved > 0"), ["source_name", "market_id"], "left_anti"))
-    lines = loads.saved.selectExpr("*", "true AS reloaded").unionByName(kept.selectExpr("*", "false AS reloaded"))
-    return lines.select("source_name", *BY_RUN, "line_no", "obs_date", "reloaded", *MEASURES)
+    backfill(spark, folder, store.path)
+    lines = distinct_lines(store.lines_with_origin().where("is_backfill"))
+    return lines.selectExpr("source_name", *BY_RUN, "line_no", "obs_date", "is_saved AS reloaded", *MEASURES)
 
 
 def split_date_ranges(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,10 @@ class SnapshotStore:
         """All stored snapshot lines. Copies in the logs that the store started from are still there."""
         return self._files.read().drop("file_day")
 
+    def lines_with_origin(self) -> DataFrame:
+        """The same lines; ``is_saved`` is false for those that are still read from the logs."""
+        return self._files.read_with_version().selectExpr("* EXCEPT (file_day, version)", "version > 0 AS is_saved")
+
     def replace_all(self, lines: DataFrame) -> None:
         """Make ``lines`` the whole content of the store."""
         self._files.replace(_with_file_day(lines))

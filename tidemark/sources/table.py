@@ -74,11 +74,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not change the returned DataFrame."""
+        return self.read_with_version().drop("version")
+
+    def read_with_version(self) -> DataFrame:
+        """The same rows, each with the ``version`` that wrote it; 0 for a row of the base."""
         versions = self._live_versions()
-        if not versions:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-            return self._visible(self._scan([]))
+        if not versions and self._schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         rows = self._scan(versions)
         if self.key and len(versions) > 1:
             rows = self._without_replaced(rows, changes=self._scan(versions[1:]))
@@ -135,7 +137,7 @@ class Table:
         rows.write.format(self._format).options(**self._options).save(self._folder(version))
         create_marker(self.spark, f"{self.path}/_{version}.{kind}")
         self._schema = self._schema or rows.drop("_cleared").schema.toNullable().toDDL()
-        return self._visible(self._scan([version]))
+        return self._visible(self._scan([version])).drop("version")
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         """All rows of ``versions``, each with its ``version``."""
@@ -153,7 +155,7 @@ class Table:
         return rows.selectExpr("*", "false AS _cleared") if self.key else rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return (rows.where("NOT _cleared") if self.key else rows).drop("_cleared", "version")
+        return rows.where("NOT _cleared").drop("_cleared") if self.key else rows
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
