@@ -1,12 +1,14 @@
 """The column expressions, on values worked out by hand."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import column, day
-from tidemark.functions import scalars
+from tidemark.functions import dates, numbers
+from tidemark.functions.columns import lookup, quoted
 from tidemark.functions.csv_text import csv_cells, csv_lines, unquote
 from tidemark.functions.json_text import is_one_json_value
 from tidemark.functions.series import Series
@@ -18,45 +20,55 @@ DATES = Series(["market_id"])
 
 @pytest.fixture
 def evaluate(spark):
-    """Apply an expression over ``x`` to a series of values."""
+    """Apply a function of one column to a series of values."""
 
-    def run(expression: str, values, kind: str = "DOUBLE") -> list:
+    def run(function, values, kind: str = "DOUBLE") -> list:
         series = [(1, day(number), value) for number, value in enumerate(values)]
         table = small_table(spark, series, f"market_id INT, obs_date DATE, x {kind}")
-        return column(table.selectExpr("obs_date", f"{expression} AS y"), "y")
+        return column(table.withColumn("y", function(F.col("x"))), "y")
 
     return run
 
 
 def test_nan_and_infinity_become_null(evaluate):
-    assert evaluate(scalars.finite("x"), [1.5, math.nan, math.inf, -math.inf, None]) == [1.5, None, None, None, None]
+    assert evaluate(numbers.finite, [1.5, math.nan, math.inf, -math.inf, None]) == [1.5, None, None, None, None]
 
 
 def test_decimals_allow_signs_and_exponents_but_nothing_else(evaluate):
     good = {"7": 7, "-3.": -3, "+.5e1": 5, "1E-2": 0.01}
     bad = ["", " 1", "1 ", "1d", "0x1", "NaN", "inf", "1e999", "1.2.3", ".", "1\n", None]
-    assert evaluate(scalars.parse_decimal("x"), [*good, *bad], "STRING") == [*good.values(), *[None] * len(bad)]
+    assert evaluate(numbers.parse_decimal, [*good, *bad], "STRING") == [*good.values(), *[None] * len(bad)]
 
 
 def test_dates_must_be_real_and_fully_spelt(evaluate):
     bad = ["2023-02-29", "2024-1-05", " 2024-01-05", "2024-01-05T00:00", "2024", "0000-01-01"]
-    assert evaluate(scalars.parse_iso_date("x"), ["2024-02-29", *bad], "STRING") == [date(2024, 2, 29), *[None] * 6]
-    assert evaluate(scalars.parse_slash_date("x"), ["2024/01/05", "2024/13/01"], "STRING") == [date(2024, 1, 5), None]
+    assert evaluate(dates.parse_iso_date, ["2024-02-29", *bad], "STRING") == [date(2024, 2, 29), *[None] * 6]
+    assert evaluate(dates.parse_slash_date, ["2024/01/05", "2024/13/01"], "STRING") == [date(2024, 1, 5), None]
 
 
 def test_epochs_fall_on_their_utc_day(evaluate):
-    days = [date(2023, 12, 31), date(2024, 1, 1)]
-    assert evaluate(scalars.epoch_to_date("x"), [1_704_067_199, 1_704_067_200], "BIGINT") == days
-    assert evaluate(scalars.epoch_to_date("x", 1000), [1_704_067_199_999, 1_704_067_200_000], "BIGINT") == days
+    days, end = [date(2023, 12, 31), date(2024, 1, 1), date.max], dates.EPOCH_SECONDS_END
+    assert evaluate(dates.epoch_to_date, [1_704_067_199, 1_704_067_200, end - 1], "BIGINT") == days
+    millis = [1_704_067_199_999, 1_704_067_200_000, 1000 * end - 1]
+    assert evaluate(lambda x: dates.epoch_to_date(x, dates.MILLISECONDS), millis, "BIGINT") == days
 
 
 def test_epochs_are_whole_and_within_four_digit_years(evaluate):
-    last = scalars.EPOCH_SECONDS_END - 1
-    assert evaluate(scalars.whole_epoch("x"), [0, last, last + 1, -1, 0.5, math.nan]) == [0, last, *[None] * 4]
+    last = dates.EPOCH_SECONDS_END - 1
+    assert evaluate(dates.whole_epoch, [0, last, last + 1, -1, 0.5, math.nan]) == [0, last, *[None] * 4]
 
 
-def test_any_text_survives_as_a_literal(evaluate):
-    assert evaluate(scalars.literal("it's a \\n"), [0]) == ["it's a \\n"]
+def test_an_hour_that_the_session_time_zone_skips_is_kept(evaluate):
+    assert evaluate(dates.hour_start, [datetime(2024, 3, 10, 2, 30)], "TIMESTAMP_NTZ") == [datetime(2024, 3, 10, 2)]
+
+
+def test_any_text_can_name_a_column(spark):
+    name = "web 3.0 `coins`"
+    assert spark.range(1).toDF(name).select(quoted(name)).columns == [name]
+
+
+def test_a_lookup_gives_null_for_other_keys(evaluate):
+    assert evaluate(lambda x: lookup(x, {1: "one", 2: "two"}), [2, 3, None], "INT") == ["two", None, None]
 
 
 @pytest.mark.parametrize(
@@ -64,42 +76,41 @@ def test_any_text_survives_as_a_literal(evaluate):
     [([10, 20, None], [50, 100, None]), ([0, -1], [0, -1]), ([-2, -1], [200, 100]), ([None], [None])],
 )
 def test_scaling_divides_by_the_maximum_unless_it_is_zero(evaluate, values, scaled):
-    assert evaluate(scalars.percent_of_max("x", DATES.whole("max(x)")), values) == scaled
+    assert evaluate(lambda x: numbers.percent_of_max(x, F.max(x).over(DATES.whole)), values) == scaled
 
 
 def test_rolling_deviation_is_that_of_a_sample_and_needs_a_full_window(evaluate):
-    assert evaluate(DATES.rolling_std("x", 30), range(1, 31)) == [*[None] * 29, pytest.approx(8.803408430829505)]
+    assert evaluate(lambda x: DATES.rolling_std(x, 30), range(1, 31)) == [*[None] * 29, pytest.approx(8.8034084308)]
 
 
 def test_one_null_spoils_thirty_windows(evaluate):
     values = [None if number == 45 else number for number in range(100)]
-    assert evaluate(DATES.rolling_std("x", 30), values).count(None) == 29 + 30
+    assert evaluate(lambda x: DATES.rolling_std(x, 30), values).count(None) == 29 + 30
 
 
 def test_equal_values_have_a_deviation_of_exactly_zero(evaluate):
-    assert evaluate(DATES.rolling_std("x", 30), [1e9, *[0.1] * 30])[-1] == 0
+    assert evaluate(lambda x: DATES.rolling_std(x, 30), [1e9, *[0.1] * 30])[-1] == 0
 
 
 def test_fills_lags_and_differences_count_rows(evaluate):
-    assert evaluate(DATES.forward_fill("x"), [None, 4, None, 6]) == [None, 4, 4, 6]
-    assert evaluate(DATES.lag_or_zero("x", 7), range(1, 10)) == [*[0] * 7, 1, 2]
-    assert evaluate(DATES.difference("x"), [1, 4, None, 6]) == [None, 3, None, None]
+    assert evaluate(DATES.forward_fill, [None, 4, None, 6]) == [None, 4, 4, 6]
+    assert evaluate(lambda x: numbers.or_zero(DATES.lag(x, 7)), range(1, 10)) == [*[0] * 7, 1, 2]
+    assert evaluate(DATES.difference, [1, 4, None, 6]) == [None, 3, None, None]
 
 
 def test_correlation_with_a_constant_is_null_rather_than_an_error(spark):
     table = small_table(spark, [(1, 1), (2, 3), (3, 2), (4, 4)], "x DOUBLE, y DOUBLE")
-    correlations = table.selectExpr(correlation("x", "y"), correlation("x", "0.1D")).first()
+    correlations = table.agg(correlation("x", "y"), correlation("x", F.lit(0.1))).first()
     assert tuple(correlations) == (pytest.approx(0.8), None)
 
 
 def test_csv_text_splits_into_lines_and_cells(evaluate):
-    assert evaluate(csv_lines("x"), ["a\r\n\r\nb\n \nc"], "STRING") == [["a", "b", " ", "c"]]
-    cells = f"transform({csv_cells('x')}, cell -> {unquote('cell')})"
-    lines = ["a, b,,", '"1,5","say ""hi""",x']
-    assert evaluate(cells, lines, "STRING") == [["a", " b", "", ""], ["1,5", 'say "hi"', "x"]]
+    assert evaluate(csv_lines, ["a\r\n\r\nb\n \nc"], "STRING") == [["a", "b", " ", "c"]]
+    cells = evaluate(lambda x: F.transform(csv_cells(x), unquote), ["a, b,,", '"1,5","say ""hi""",x'], "STRING")
+    assert cells == [["a", " b", "", ""], ["1,5", 'say "hi"', "x"]]
 
 
 def test_only_a_single_well_formed_value_is_json(evaluate):
     good = ["7", "null", '"a"', ' {"a": [1, {}]}\n']
-    bad = ["1,2", "{} {}", "{}]", "[1],[2]", '{"a":', "{'a':1}", "[1,]", "NaN", "01", "<html>"]
-    assert evaluate(is_one_json_value("x"), good + bad, "STRING") == [True] * len(good) + [False] * len(bad)
+    bad = ["1,2", "{} {}", "{}]", "[1],[2]", '{"a":', "{'a':1}", "[1,]", "NaN", "01", "<html>", None]
+    assert evaluate(is_one_json_value, good + bad, "STRING") == [True] * len(good) + [False] * len(bad)

@@ -14,7 +14,7 @@ from tidemark.operators import backtest, model
 from tidemark.operators.panel import proxy_panel
 from tidemark.operators.reconcile import align_sources, winning_lines
 
-PRICE, SEARCH_INTEREST, SOCIAL_SCORE = map(MEASURES.index, ("price_index", "search_interest", "social_score"))
+SEARCH_INTEREST, SOCIAL_SCORE = map(MEASURES.index, ("search_interest", "social_score"))
 
 
 def aligned_of(spark, markets):

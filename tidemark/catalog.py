@@ -63,6 +63,8 @@ BY_RESPONSE = ("is_backfill", "market_id", "feed", "run_date", "fetched_at", "pa
 TOP_COINS = 100
 VOLATILITY_ROWS = 30
 LAG_ROWS = 7
+# The fewest rows that a variant or a part of a panel is fitted on.
+MIN_FIT_ROWS = 30
 
 
 @dataclass(frozen=True)

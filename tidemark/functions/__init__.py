@@ -1,6 +1,4 @@
-"""Column expressions.
+"""Column expressions. Bad input gives null, with or without ANSI mode, in any session time zone.
 
-The helpers take and return Spark SQL text, to be used in ``selectExpr``, ``where`` or ``F.expr``.
-A wide projection then reaches the JVM in one call instead of one call per operator. Only
-``components`` and ``vectors`` run Python on executors, for the linear algebra that Spark SQL lacks.
+Only ``components`` and ``vectors`` run Python on executors, for the linear algebra that Spark SQL lacks.
 """

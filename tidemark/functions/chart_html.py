@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from tidemark.functions.scalars import let, parse_slash_date
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The call that draws the chart, and the form of one dated count in its data.
-CHART_CALL = "new Dygraph("
-CHART_PAIR = r'\["([0-9]{4}/[0-9]{2}/[0-9]{2}",[0-9.]+)\]'
+from tidemark.functions.columns import ColumnOrName, record
+from tidemark.functions.dates import parse_slash_date
 
+# The first chart's data block. The anchor and the atomic groups keep the search linear on broken pages.
+CHART_BLOCK = r"(?s)\A(?>.*?new Dygraph\()(?>.*?(?=\[\[))(\[\[.*?\]\])"
+# One dated count in the block. The group holds the date, two separators and the count.
+CHART_PAIR = r'\["([0-9]{4}/[0-9]{2}/[0-9]{2}",[0-9.]+)\]'
 
-def chart_pairs(html: str) -> str:
-    """The pairs in the first chart's data block, each as ``YYYY/MM/DD",N``; NULL if there is no block.
 
-    The block is found by three substring searches, so the cost stays linear on broken pages.
-    """
-    call = f"instr({html}, '{CHART_CALL}')"
-    pairs = f"regexp_extract_all(substring({html}, opened, closed - opened + 2), r'{CHART_PAIR}', 1)"
-    found = f"IF(called > 0 AND opened > 0 AND closed > 0, {pairs}, NULL)"
-    closed = let("closed", f"locate(']]', {html}, opened)", found)
-    return let("called", call, let("opened", f"locate('[[', {html}, called)", closed))
+def chart_points(html: ColumnOrName) -> Column:
+    """The first chart's pairs as ``(obs_date, social_score)``, in page order. An unreadable half is null."""
 
+    def point(pair: Column) -> Column:
+        date, count = F.substring_index(pair, '"', 1), F.substring_index(pair, ",", -1)
+        return record(obs_date=parse_slash_date(date), social_score=count.try_cast("double"))
 
-def chart_point(pair: str) -> str:
-    """One of :func:`chart_pairs` as ``(obs_date, social_score)``; an unreadable half is NULL."""
-    date = parse_slash_date(f"left({pair}, 10)")
-    return f"named_struct('obs_date', {date}, 'social_score', try_cast(substring({pair}, 13) AS DOUBLE))"
+    block = F.regexp_extract(html, CHART_BLOCK, 1)
+    return F.transform(F.regexp_extract_all(block, F.lit(CHART_PAIR), 1), point)

@@ -97,14 +97,18 @@ def model_from_moments(
     return {"mean": mean, "std": std, **fit._asdict(), "varying": np.count_nonzero(std[fit.chosen])}
 
 
-FITTED_TYPE = f"model STRUCT<{MODEL_TYPE}>, scores ARRAY<DOUBLE>"
+FITTED_TYPE = f"model STRUCT<{MODEL_TYPE}>, first_scores ARRAY<DOUBLE>, scores ARRAY<DOUBLE>"
 
 
 def fit_and_score(matrix: np.ndarray, takes_lag: np.ndarray | None = None) -> dict:
-    """A :data:`FITTED_TYPE` value: both stages fitted to all rows of ``matrix``, and each row's score."""
+    """A :data:`FITTED_TYPE` value: both stages fitted to all rows of ``matrix``, and each row's score in either."""
     model = model_from_moments(*moments(matrix), takes_lag)
     standard = _ratio(matrix - model["mean"], model["std"])
-    return {"model": model, "scores": (standard[:, model["chosen"]] * model["loading"]).sum(axis=1)}
+    return {
+        "model": model,
+        "first_scores": (standard * model["first_loading"]).sum(axis=1),
+        "scores": (standard[:, model["chosen"]] * model["loading"]).sum(axis=1),
+    }
 
 
 def fit_models_at_lags(proxies: np.ndarray, lags: list[int]) -> list[dict]:

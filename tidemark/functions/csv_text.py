@@ -5,22 +5,26 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A cell and its closing comma; a quoted stretch at its start may hold commas and doubled quotes.
 _CELL = r'((?:"[^"]*+")*+[^,]*+),'
 
 
-def csv_lines(text: str) -> str:
+def csv_lines(text: Column) -> Column:
     """The non-empty lines of ``text``, which end in LF or CRLF."""
-    return rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def csv_cells(line: str) -> str:
+def csv_cells(line: Column) -> Column:
     """The cells of a line, untrimmed and still in their quotes."""
-    quoted = f"regexp_extract_all(concat({line}, ','), r'{_CELL}', 1)"
-    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(cell: str) -> str:
+def unquote(cell: Column) -> Column:
     """The content of a cell that may stand in double quotes."""
-    is_quoted = f"""startswith({cell}, '"') AND endswith({cell}, '"') AND length({cell}) > 1"""
-    return f"""IF({is_quoted}, replace(substring({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+    length = F.length(cell)
+    content = F.replace(F.substring(cell, 2, length - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.endswith('"') & (length > 1), content).otherwise(cell)

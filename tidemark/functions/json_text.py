@@ -8,45 +8,55 @@ with the text's own hash, so no text can imitate it.
 
 from __future__ import annotations
 
-from tidemark.functions.scalars import finite, let
+from collections.abc import Callable
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tidemark.functions.columns import once
+from tidemark.functions.numbers import finite
 
-def _seal(text: str) -> str:
-    return f"string(xxhash64({text}))"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def decode_json(text: str, schema: str, value: str) -> str:
-    """Parse ``text`` once and evaluate ``value`` on it, under the name ``doc``.
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
-    NULL unless ``text`` is exactly one well-formed JSON value that fits ``schema`` throughout.
+
+def decode_json(text: Column, schema: str, extract: Callable[[Column], Column]) -> Column:
+    """Parse ``text`` once and give what ``extract`` makes of the document.
+
+    Null unless ``text`` is exactly one well-formed JSON value that fits ``schema`` throughout.
     """
-    envelope = f"""concat('{{"parts":{{"', seal, '":', {text}, ',"/', seal, '":null}}}}')"""
-    parsed = f"from_json({envelope}, 'parts MAP<STRING, {schema}>, corrupt STRING', {_STRICT})"
-    intact = "parsed.corrupt IS NULL AND map_keys(parsed.parts) = array(seal, '/' || seal)"
-    decoded = let("doc", "parsed.parts[seal]", f"IF(doc IS NOT NULL, {value}, NULL)")
-    return let("seal", _seal(text), let("parsed", parsed, f"IF({intact}, {decoded}, NULL)"))
+    opening = _seal(text)
+    closing = F.concat(F.lit("/"), opening)
+
+    def unwrap(parsed: Column) -> Column:
+        document = F.get(F.map_values(parsed.parts), 0)
+        is_intact = parsed.corrupt.isNull() & (F.map_keys(parsed.parts) == F.array(opening, closing))
+        return F.when(is_intact & document.isNotNull(), extract(document))
+
+    envelope = F.format_string('{"parts": {"%s": %s, "%s": null}}', opening, text, closing)
+    return once(F.from_json(envelope, f"parts MAP<STRING, {schema}>, corrupt STRING", _STRICT), unwrap)
 
 
-def is_one_json_value(text: str) -> str:
+def is_one_json_value(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON value, of any shape."""
     seal = _seal(text)
-    values = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'ARRAY<STRING>', {_STRICT})"
-    return f"get({values}, 1) <=> {seal}"
+    values = F.from_json(F.format_string("[%s, %s]", text, seal), "ARRAY<STRING>", _STRICT)
+    return text.isNotNull() & F.get(values, 1).eqNullSafe(seal)
 
 
-def is_string_or_missing(variant: str) -> str:
+def is_string_or_missing(variant: Column) -> Column:
     """Whether a VARIANT field is a JSON string, null or absent."""
-    return f"coalesce(schema_of_variant({variant}) IN ('STRING', 'VOID'), true)"
+    return variant.isNull() | F.schema_of_variant(variant).isin("STRING", "VOID")
 
 
-def json_string(variant: str) -> str:
+def json_string(variant: Column) -> Column:
     """The text of a VARIANT field if it is a JSON string."""
-    return f"IF(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS STRING), NULL)"
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
 
 
-def json_number(variant: str) -> str:
+def json_number(variant: Column) -> Column:
     """The value of a VARIANT field if it is a finite JSON number."""
-    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"IF({is_number}, {finite(f'try_cast({variant} AS DOUBLE)')}, NULL)"
+    return F.when(F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)"), finite(variant.try_cast("double")))

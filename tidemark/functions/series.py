@@ -1,84 +1,79 @@
-"""Window expressions over daily series."""
+"""Windows over daily series."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import listed
+from tidemark.functions.columns import ColumnOrName, as_column
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Series:
-    """The rows that share ``keys``, in ``order``. Frames count rows, not calendar days.
+    """The rows that share ``keys``, in ``order``. Frames count rows, not calendar days, and all share one sort.
 
     A window puts a whole series into one task. Use it only on rows already reduced to one per
     date, so that the calendar bounds a series however many raw rows its key had.
     """
 
-    keys: Sequence[str]
-    order: str = "obs_date"
+    keys: Sequence[ColumnOrName]
+    order: Sequence[ColumnOrName] = ("obs_date",)
 
-    def over(self, function: str, frame: str = "") -> str:
-        """Any window ``function`` over the series."""
-        return f"{function} OVER (PARTITION BY {listed(self.keys)} ORDER BY {self.order} {frame})"
+    @cached_property
+    def window(self) -> WindowSpec:
+        """The series without a frame, for ranks and offsets."""
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def whole(self, aggregate: str) -> str:
-        """``aggregate`` over all rows of the series. It shares the sort of the other frames."""
-        return self.over(aggregate, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    @cached_property
+    def whole(self) -> WindowSpec:
+        """All rows of the series."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def running(self, aggregate: str) -> str:
-        """``aggregate`` over the first row through this one."""
-        return self.over(aggregate, "ROWS UNBOUNDED PRECEDING")
+    @cached_property
+    def so_far(self) -> WindowSpec:
+        """The first row through this one."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def running_product(self, column: str) -> Column:
-        """The product of ``column`` from the first row through this one. SQL text has no name for it."""
-        rows = Window.partitionBy(*self.keys).orderBy(self.order)
-        return F.product(column).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def last(self, rows: int) -> WindowSpec:
+        """The last ``rows`` rows, this one included."""
+        return self.window.rowsBetween(1 - rows, Window.currentRow)
 
-    def rolling(self, aggregate: str, rows: int) -> str:
-        """``aggregate`` over the last ``rows`` rows, this one included."""
-        return self.over(aggregate, f"ROWS {rows - 1} PRECEDING")
+    def before(self, rows: int) -> WindowSpec:
+        """The ``rows`` rows before this one."""
+        return self.window.rowsBetween(-rows, -1)
 
-    def trailing(self, aggregate: str, rows: int) -> str:
-        """``aggregate`` over the ``rows`` rows before this one."""
-        return self.over(aggregate, f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
+    def onward(self, rows: int) -> WindowSpec:
+        """The next ``rows`` rows, this one included."""
+        return self.window.rowsBetween(Window.currentRow, rows - 1)
 
-    def coming(self, aggregate: str, rows: int) -> str:
-        """``aggregate`` over the next ``rows`` rows, this one included."""
-        return self.over(aggregate, f"ROWS BETWEEN CURRENT ROW AND {rows - 1} FOLLOWING")
-
-    def row_number(self) -> str:
+    def row_number(self) -> Column:
         """The row's position, from 1."""
-        return self.over("row_number()")
+        return F.row_number().over(self.window)
 
-    def lag(self, value: str, rows: int = 1) -> str:
+    def lag(self, value: ColumnOrName, rows: int = 1) -> Column:
         """``value`` as it was ``rows`` rows earlier."""
-        return self.over(f"lag({value}, {rows})")
+        return F.lag(value, rows).over(self.window)
 
-    def lead(self, value: str) -> str:
+    def lead(self, value: ColumnOrName) -> Column:
         """``value`` on the next row."""
-        return self.over(f"lead({value})")
-
-    def lag_or_zero(self, value: str, rows: int) -> str:
-        """The lag as the model uses it: 0 where there is no earlier value."""
-        return f"coalesce({self.lag(value, rows)}, 0D)"
+        return F.lead(value).over(self.window)
 
-    def difference(self, value: str) -> str:
-        """``value`` minus that of the previous row; NULL on the first."""
-        return f"{value} - {self.lag(value)}"
+    def difference(self, value: ColumnOrName) -> Column:
+        """``value`` minus that of the previous row; null on the first."""
+        return as_column(value) - self.lag(value)
 
-    def forward_fill(self, value: str) -> str:
+    def forward_fill(self, value: ColumnOrName) -> Column:
         """The latest non-null ``value`` so far, however old."""
-        return self.running(f"last({value}, true)")
+        return F.last(value, ignorenulls=True).over(self.so_far)
 
-    def rolling_std(self, value: str, rows: int) -> str:
-        """The sample standard deviation of the last ``rows`` values; NULL unless all of them exist.
+    def rolling_std(self, value: ColumnOrName, rows: int) -> Column:
+        """The sample standard deviation of the last ``rows`` values; null unless all of them exist.
 
         Spark accumulates deviations from a running mean, so equal values give exactly 0.
         """
-        complete = f"{self.rolling(f'count({value})', rows)} = {rows}"
-        return f"IF({complete}, {self.rolling(f'stddev_samp({value})', rows)}, NULL)"
+        frame = self.last(rows)
+        return F.when(F.count(value).over(frame) == rows, F.stddev_samp(value).over(frame))

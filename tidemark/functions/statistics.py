@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def varies(value: str) -> str:
+from tidemark.functions.columns import ColumnOrName
+
+
+def varies(value: ColumnOrName) -> Column:
     """Whether the group holds at least two different values. Unlike a variance, this is free of rounding."""
-    return f"min({value}) < max({value})"
+    return F.min(value) < F.max(value)
 
 
-def correlation(x: str, y: str) -> str:
-    """The Pearson correlation of two columns that are null on the same rows; NULL if either is constant."""
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return f"IF({varies(x)} AND {varies(y)}, IF(abs({ratio}) > 1, sign({ratio}), {ratio}), NULL)"
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """The Pearson correlation of two columns that are null on the same rows; null if either is constant."""
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), F.signum(ratio) * F.least(F.abs(ratio), F.lit(1.0)))

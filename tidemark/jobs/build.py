@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidemark.catalog import DEFAULTS, SOURCES, Settings
 from tidemark.jobs.files import parse_files
 from tidemark.operators import csv_files, model, pooled
-from tidemark.operators.audit import market_outcomes
-from tidemark.operators.diagnostics import with_moments
+from tidemark.operators.outcomes import market_outcomes
 from tidemark.operators.panel import proxy_panel, source_coverage
-from tidemark.operators.reconcile import PRECEDENCE, align_sources
+from tidemark.operators.reconcile import align_sources, line_precedence
 from tidemark.session import cached, checkpointed, run_together
 from tidemark.sources.inputs import small_table
 from tidemark.sources.store import Publication, SnapshotStore
@@ -33,7 +32,7 @@ def build_index(spark: SparkSession, store: str, output: str, settings: Settings
     in ``market_report``. Raises :class:`MissingSourceError` before anything is written.
     """
     publication = Publication(spark, output)
-    _publish(SnapshotStore(spark, store).lines(), PRECEDENCE, publication, publication.index, settings)
+    _publish(SnapshotStore(spark, store).lines(), line_precedence(), publication, publication.index, settings)
     return publication
 
 
@@ -44,11 +43,12 @@ def build_index_from_files(
     publication = Publication(spark, output)
     with cached(parse_files(spark, raw, aliases)) as parsed:
         publication.rejected_lines.replace(csv_files.rejected_lines(parsed))
-        _publish(csv_files.dated_lines(parsed), csv_files.FILE_PRECEDENCE, publication, publication.index_csv, settings)
+        lines = csv_files.dated_lines(parsed)
+        _publish(lines, csv_files.file_precedence(), publication, publication.index_csv, settings)
     return publication
 
 
-def _publish(lines: DataFrame, precedence: str, publication: Publication, index: Table, settings: Settings) -> None:
+def _publish(lines: DataFrame, precedence: Column, publication: Publication, index: Table, settings: Settings) -> None:
     panel = proxy_panel(align_sources(lines, precedence), settings.volatility_rows)
     packed = model.pack_days(model.add_lags(panel, settings.lag_rows))
     with cached(source_coverage(lines)) as coverage, cached(model.fit(packed)) as fitted:
@@ -84,7 +84,7 @@ def build_panel(spark: SparkSession, store: str, output: str, settings: Settings
 def build_pooled_index(spark: SparkSession, store: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The index of ``store`` under one model for all markets, which is reported in ``output``."""
     panel = proxy_panel(align_sources(SnapshotStore(spark, store).lines()), settings.volatility_rows)
-    markets = checkpointed(with_moments(model.market_features(panel, settings.lag_rows)))
+    markets = checkpointed(model.with_moments(model.market_features(panel, settings.lag_rows)))
     pool = pooled.fit_pool(markets)
     report = Publication(spark, output).pooled_loadings
     report.replace(small_table(spark, pooled.pool_report(pool), pooled.POOL_REPORT_SCHEMA))

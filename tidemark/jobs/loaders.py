@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import MARKET, ONCHAIN, SEARCH, SOCIAL, SOURCES, Settings, Source
 from tidemark.operators import feeds, histories, snapshots
@@ -72,7 +72,7 @@ def read_responses(spark: SparkSession, landing: str, table: str, sources: Seque
     others = [feed for source, known in _FEEDS_IN[table].items() if source not in sources for feed in known]
     payloads = read_table(spark, landing, table)
     if others:
-        payloads = payloads.where(f"NOT {feeds.is_from(others)}")
+        payloads = payloads.where(~feeds.is_from(*others))
     return feeds.check_responses(on_all_cores(payloads), wanted)
 
 

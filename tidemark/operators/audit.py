@@ -1,129 +1,42 @@
-"""Reports on what was collected, what is stored and what the panel makes of it."""
+"""Reports on what the store holds and on what the panel makes of it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from tidemark.catalog import (
-    BY_MARKET,
-    BY_RUN,
-    BY_SOURCE_DATE,
-    LAG_ROWS,
-    MARKET,
-    SEARCH,
-    SOURCES,
-    STORED_PROXIES,
-    VOLATILITY_ROWS,
-)
-from tidemark.functions.scalars import exprs, listed, text_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.catalog import BY_SOURCE_DATE, MARKET, SOURCES, STORED_PROXIES
+from tidemark.functions.columns import ColumnOrName, record
+from tidemark.functions.numbers import or_zero
 from tidemark.functions.series import Series
-from tidemark.operators.feeds import source_of_feed
-from tidemark.operators.panel import CARRIED_PROXY, MARKET_DATES, build_outcome
-from tidemark.operators.reconcile import PRECEDENCE, by_proxy, has_source
+from tidemark.operators.panel import CARRIED_PROXY, MARKET_DATES
+from tidemark.operators.reconcile import LINE_POSITION, by_proxy, has_source, line_precedence
 
 BY_LOG = ("source_name", "market_id")
-
-
-def daily_run_report(responses: DataFrame, exports: DataFrame, saved: DataFrame) -> DataFrame:
-    """Per market, run day and source: the attempts, the lines ``saved`` from them, and the outcome.
-
-    The outcome is 'saved', 'absent' (no attempt), 'empty' (a good answer without data) or 'failed'.
-    """
-    of_responses = responses.selectExpr(
-        *BY_RUN, "fetched_at", f"{source_of_feed()} AS source_name", "scores IS NOT NULL AS answered"
-    )
-    of_exports = exports.where("NOT is_backfill").selectExpr(
-        *BY_RUN, "fetched_at", f"'{SEARCH.name}' AS source_name", "true AS answered"
-    )
-    attempts = of_responses.unionByName(of_exports)
-    facts = attempts.unionByName(saved.select(*BY_RUN, "source_name", "line_no"), allowMissingColumns=True)
-    tally = listed(
-        ["count(DISTINCT fetched_at) AS attempts", "count(line_no) AS rows_saved", "bool_or(answered) AS answered"]
-    )
-    return (
-        facts.groupBy(*BY_RUN, "source_name")
-        .agg(*exprs(f"struct({tally}) AS tally"))
-        .groupBy(*BY_RUN)
-        .agg(*exprs("map_from_entries(collect_list(struct(coalesce(source_name, 'unknown'), tally))) AS tallies"))
-        .selectExpr("*", f"explode({text_array(source.name for source in SOURCES)}) AS source_name")
-        .selectExpr("*", "try_element_at(tallies, source_name) AS tally")
-        .selectExpr(
-            *BY_RUN,
-            "source_name",
-            "coalesce(tally.attempts, 0) AS attempts",
-            "coalesce(tally.rows_saved, 0) AS rows_saved",
-            """CASE
-                WHEN tally.rows_saved > 0 THEN 'saved'
-                WHEN tally IS NULL THEN 'absent'
-                WHEN tally.answered THEN 'empty'
-                ELSE 'failed'
-            END AS outcome""",
-        )
-    )
-
-
-def market_outcomes(coverage: DataFrame, packed: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
-    """What a build did with every market, given their source ``coverage`` and the ``packed`` panels that it made."""
-    sizes = packed.selectExpr("market_id", "size(days) AS panel_rows")
-    outcome = build_outcome("missing_sources = ''", "panel_rows", lag_rows)
-    markets = coverage.drop("sources").join(sizes, "market_id", "left").fillna(0, subset=["panel_rows"])
-    return markets.selectExpr("*", f"{outcome} AS outcome")
-
-
-def build_report(
-    markets: DataFrame, aligned: DataFrame, window_rows: int = VOLATILITY_ROWS, lag_rows: int = LAG_ROWS
-) -> DataFrame:
-    """For every listed or stored market, the size of its panel and whether an index can be built from it."""
-    on_spine = has_source(MARKET)
-    # Dates without a market row sort first, where they interrupt no run of prices.
-    prices = Series(BY_MARKET, f"{on_spine}, obs_date").rolling("count(price_index)", window_rows)
-    stored = (
-        aligned.selectExpr("*", f"{prices} = {window_rows} AS in_panel")
-        .groupBy("market_id")
-        .agg(
-            *exprs(
-                "bit_count(bit_or(sources)) AS sources_present",
-                f"count_if({on_spine}) AS market_dates",
-                "count_if(in_panel) AS panel_rows",
-                "min(obs_date) FILTER (WHERE in_panel) AS first_date",
-                "max(obs_date) FILTER (WHERE in_panel) AS last_date",
-            )
-        )
-    )
-    complete = f"sources_present <=> {len(SOURCES)}"
-    return markets.join(stored, "market_id", "full").selectExpr(
-        "market_id",
-        "market_name",
-        "coalesce(sources_present, 0) AS sources_present",
-        "coalesce(market_dates, 0) AS market_dates",
-        f"IF({complete}, panel_rows, 0) AS panel_rows",
-        f"IF({complete}, first_date, NULL) AS first_date",
-        f"IF({complete}, last_date, NULL) AS last_date",
-        f"{build_outcome(complete, 'panel_rows', lag_rows)} AS outcome",
-    )
+FILE_ORDER = ("is_backfill", "run_date")
 
 
 def source_row_counts(lines: DataFrame) -> DataFrame:
-    """The rows, copies, files and dates that the store holds per source and market.
+    """The rows, copies, files and dates that the store holds per source and market."""
 
-    The sets that count files and dates are bounded by the calendar.
-    """
+    def days_among(dates: ColumnOrName) -> Column:
+        # The calendar bounds the set. Several ``count_distinct`` would each repeat all rows.
+        return F.size(F.collect_set(dates)).cast("long")
+
+    is_daily, run_date = ~F.col("is_backfill"), F.col("run_date")
     return (
-        lines.groupBy(*BY_SOURCE_DATE, "is_backfill", "run_date", "line_no")
-        .agg(*exprs("count(*) AS copies"))
+        lines.groupBy(*BY_SOURCE_DATE, *LINE_POSITION)
+        .agg(F.count("*").alias("copies"))
         .groupBy(*BY_LOG)
         .agg(
-            *exprs(
-                "sum(copies) AS stored_rows",
-                "count(*) AS distinct_rows",
-                "bigint(size(collect_set(2L * unix_date(run_date) + int(is_backfill)))) AS file_count",
-                "bigint(size(collect_set(obs_date))) AS date_count",
-                """bigint(size(collect_set(obs_date)) - size(collect_set(obs_date) FILTER (WHERE NOT is_backfill)))
-                   AS backfill_only_dates""",
-                "min(obs_date) AS first_date",
-                "max(obs_date) AS last_date",
-                "max(run_date) FILTER (WHERE NOT is_backfill) AS last_daily_run",
-            )
+            F.sum("copies").alias("stored_rows"),
+            F.count("*").alias("distinct_rows"),
+            (days_among(F.when(is_daily, run_date)) + days_among(F.when(~is_daily, run_date))).alias("file_count"),
+            days_among("obs_date").alias("date_count"),
+            (days_among("obs_date") - days_among(F.when(is_daily, F.col("obs_date")))).alias("backfill_only_dates"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+            F.max(F.when(is_daily, run_date)).alias("last_daily_run"),
         )
     )
 
@@ -131,38 +44,35 @@ def source_row_counts(lines: DataFrame) -> DataFrame:
 def ranked_files(lines: DataFrame) -> DataFrame:
     """Each source's files in order of precedence, with the dates that they hold and win.
 
-    A file that wins no date has no effect on the index.
+    A file that wins no date has no effect on the index. The calendar bounds both a log's files and their dates.
     """
-    file = ("is_backfill", "run_date")
     return (
-        lines.select(*BY_SOURCE_DATE, *file)
+        lines.select(*BY_SOURCE_DATE, *FILE_ORDER)
         .distinct()
         .repartition(*BY_LOG)
-        .selectExpr("*", f"{Series(BY_SOURCE_DATE, listed(file)).row_number()} = 1 AS wins")
-        .groupBy(*BY_LOG, *file)
-        .agg(*exprs("count(*) AS dates_held", "count_if(wins) AS dates_won"))
-        .selectExpr("*", f"{Series(BY_LOG, listed(file)).row_number()} AS file_rank")
+        .withColumn("wins", Series(BY_SOURCE_DATE, FILE_ORDER).row_number() == 1)
+        .groupBy(*BY_LOG, *FILE_ORDER)
+        .agg(F.count("*").alias("dates_held"), F.count_if("wins").alias("dates_won"))
+        .withColumn("file_rank", Series(BY_LOG, FILE_ORDER).row_number())
     )
 
 
 def snapshot_conflicts(lines: DataFrame) -> DataFrame:
-    """The dates on which lines disagree about a proxy, NULL being a value, with the value that is kept."""
+    """The dates on which lines disagree about a proxy, null being a value, with the value that is kept."""
     keys = ("market_id", "obs_date", "proxy")
     return (
         by_proxy(lines)
-        .selectExpr(*keys, "value", f"{PRECEDENCE} AS precedence")
+        .select(*keys, "value", line_precedence().alias("precedence"))
         .distinct()
         .groupBy(*keys, "value")
-        .agg(*exprs("count(*) AS lines", "min(precedence) AS precedence"))
+        .agg(F.count("*").alias("lines"), F.min("precedence").alias("precedence"))
         .groupBy(*keys)
         .agg(
-            *exprs(
-                "sum(lines) AS line_count",
-                "count(*) AS value_count",
-                "min_by(value, precedence) AS kept_value",
-                "min(value) AS min_value",
-                "max(value) AS max_value",
-            )
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("value_count"),
+            F.min_by("value", "precedence").alias("kept_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
         .where("value_count > 1")
     )
@@ -170,50 +80,48 @@ def snapshot_conflicts(lines: DataFrame) -> DataFrame:
 
 def source_gaps(aligned: DataFrame) -> DataFrame:
     """Each run of calendar days that a source lacks between two of its dates, and the market dates in it."""
-    is_market_date = f"int({has_source(MARKET)})"
-    names = listed(f"IF({has_source(source)}, '{source.name}', NULL)" for source in SOURCES)
+    is_market_date = has_source(MARKET).cast("int")
+    present_sources = F.array(*(F.when(has_source(source), source.name) for source in SOURCES))
     log_dates = Series(BY_LOG)
+    gap_days = F.datediff("obs_date", "previous_date") - 1
     return (
-        aligned.selectExpr("*", f"{MARKET_DATES.running(f'sum({is_market_date})')} AS market_dates")
-        .selectExpr("*", f"explode(array({names})) AS source_name")
+        aligned.withColumn("market_dates", F.sum(is_market_date).over(MARKET_DATES.so_far))
+        .withColumn("source_name", F.explode(present_sources))
         .where("source_name IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{log_dates.lag('obs_date')} AS previous_date",
-            f"{log_dates.difference('market_dates')} AS dates_since",
-        )
-        .where("datediff(obs_date, previous_date) > 1")
-        .selectExpr(
+        .withColumns({"previous_date": log_dates.lag("obs_date"), "dates_since": log_dates.difference("market_dates")})
+        .where(gap_days > 0)
+        .select(
             *BY_LOG,
-            "date_add(previous_date, 1) AS gap_start",
-            "date_sub(obs_date, 1) AS gap_end",
-            "datediff(obs_date, previous_date) - 1 AS gap_days",
-            f"dates_since - {is_market_date} AS market_dates_hit",
+            F.date_add("previous_date", 1).alias("gap_start"),
+            F.date_sub("obs_date", 1).alias("gap_end"),
+            gap_days.alias("gap_days"),
+            (F.col("dates_since") - is_market_date).alias("market_dates_hit"),
         )
     )
 
 
 def panel_fill_audit(raw_panel: DataFrame) -> DataFrame:
     """Per market and stored proxy, how many panel rows are observed, carried forward or filled with zero."""
+    row_no = F.col("row_no")
+
+    def last_observed_row(proxy: str) -> Column:
+        return MARKET_DATES.forward_fill(F.when(F.isnotnull(proxy), row_no))
+
+    def summary(proxy: str) -> Column:
+        carried = F.count_if(F.isnull(proxy) & F.isnotnull(f"{proxy}_seen")) if proxy == CARRIED_PROXY else F.lit(0)
+        return record(
+            proxy=F.lit(proxy),
+            observed_rows=F.count(proxy),
+            carried_rows=carried.cast("long"),
+            zeroed_rows=F.count_if(F.isnull(proxy)) - carried,
+            longest_filled_run=F.max(row_no - or_zero(f"{proxy}_seen")).cast("long"),
+            last_observed=F.max(F.when(F.isnotnull(proxy), F.col("obs_date"))),
+        )
 
-    def summary(proxy: str) -> str:
-        carried = f"count_if({proxy} IS NULL AND {proxy}_seen IS NOT NULL)" if proxy == CARRIED_PROXY else "0L"
-        return f"""struct(
-            '{proxy}' AS proxy,
-            count({proxy}) AS observed_rows,
-            {carried} AS carried_rows,
-            count(*) - count({proxy}) - {carried} AS zeroed_rows,
-            bigint(max(row_no - coalesce({proxy}_seen, 0))) AS longest_filled_run,
-            max(obs_date) FILTER (WHERE {proxy} IS NOT NULL) AS last_observed
-        )"""
-
-    last_seen = (
-        f"{MARKET_DATES.forward_fill(f'IF({proxy} IS NULL, NULL, row_no)')} AS {proxy}_seen" for proxy in STORED_PROXIES
-    )
     return (
-        raw_panel.selectExpr("*", f"{MARKET_DATES.row_number()} AS row_no")
-        .selectExpr("*", *last_seen)
+        raw_panel.withColumn("row_no", MARKET_DATES.row_number())
+        .withColumns({f"{proxy}_seen": last_observed_row(proxy) for proxy in STORED_PROXIES})
         .groupBy("market_id")
-        .agg(*exprs(f"array({listed(map(summary, STORED_PROXIES))}) AS proxies"))
-        .selectExpr("market_id", "inline(proxies)")
+        .agg(F.array(*map(summary, STORED_PROXIES)).alias("proxies"))
+        .select("market_id", F.inline_outer("proxies"))
     )

@@ -4,28 +4,31 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.catalog import FEATURES, LAG_ROWS, VOLATILITY_ROWS
+from tidemark.catalog import FEATURES, LAG_ROWS, MIN_FIT_ROWS, PROXIES, VOLATILITY_ROWS
 from tidemark.functions.components import EXPANDING_TYPE, expanding_scores
 from tidemark.functions.matrices import matrix_udf
-from tidemark.functions.scalars import finite_doubles, growth_rate
+from tidemark.functions.numbers import finite_doubles, growth_rate
 from tidemark.operators import model
-from tidemark.operators.diagnostics import MIN_FIT_ROWS
 from tidemark.operators.panel import MARKET_DATES, raw_panel, scale_and_fill
 
 
 def point_in_time_index(packed: DataFrame, min_rows: int = MIN_FIT_ROWS) -> DataFrame:
     """Each day's sentiment under a model fitted to that day and the days before it."""
     expanding = matrix_udf(partial(expanding_scores, min_rows=min_rows), len(FEATURES), EXPANDING_TYPE)
+    scored_dates = F.slice("days.obs_date", min_rows, F.size("days"))
     return (
-        packed.where(f"size(days) >= {min_rows}")
-        .withColumn("scores", expanding(F.flatten("days.x")))
-        .selectExpr("market_id", f"slice(days.obs_date, {min_rows}, size(days)) AS obs_date", "scores.*")
-        .selectExpr("market_id", "posexplode(arrays_zip(obs_date, lagged_proxies, sentiment)) AS (pos, day)")
-        .selectExpr(
-            "market_id", "day.obs_date", f"bigint(pos + {min_rows}) AS fit_rows", "day.lagged_proxies", "day.sentiment"
+        packed.where(F.size("days") >= min_rows)
+        .withColumn("fits", expanding(model.day_matrix()))
+        .select("market_id", "fits", F.posexplode(scored_dates).alias("fit_no", "obs_date"))
+        .select(
+            "market_id",
+            "obs_date",
+            (F.col("fit_no") + min_rows).cast("long").alias("fit_rows"),
+            F.get("fits.lagged_proxies", "fit_no").alias("lagged_proxies"),
+            F.get("fits.sentiment", "fit_no").alias("sentiment"),
         )
     )
 
@@ -38,29 +41,31 @@ def unscaled_features(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS, la
     Only the sign of the scaling is kept.
     """
 
-    def sign_only(value: str, peak: str) -> str:
-        return f"IF({peak} < 0, -{value}, {value})"
+    def sign_only(value: Column, peak: Column) -> Column:
+        return F.when(peak < 0, -value).otherwise(value)
 
     return model.market_features(scale_and_fill(raw_panel(aligned, window_rows), scale=sign_only), lag_rows)
 
 
 def train_models(packed: DataFrame, held_out_rows: int = 30, min_rows: int = MIN_FIT_ROWS) -> DataFrame:
     """One model per market, fitted to all but its last ``held_out_rows``, with the date it was ``trained_through``."""
-    training = packed.where(f"size(days) >= {held_out_rows + min_rows}").selectExpr(
-        "market_id", f"slice(days, 1, size(days) - {held_out_rows}) AS days"
-    )
-    return model.fit(training).selectExpr("market_id", "element_at(days, -1).obs_date AS trained_through", "model")
+    training_rows = F.size("days") - held_out_rows
+    training = packed.where(training_rows >= min_rows).withColumn("days", F.slice("days", 1, training_rows))
+    return model.fit(training).select("market_id", F.array_max("days.obs_date").alias("trained_through"), "model")
 
 
 def _apply_models(packed: DataFrame, models: DataFrame) -> DataFrame:
-    """Score all days with given models. Both sides of the join hold one row per market."""
-    return model.score(model.apply_model(packed.join(models, "market_id")), keep=("market_id", "trained_through"))
+    """All days with their price and their sentiment under given models. Both sides hold one row per market."""
+    sentiment = sum(map(model.contribution, PROXIES))
+    return model.unpack_days(packed.join(models, "market_id")).select(
+        "market_id", "obs_date", "trained_through", model.current_value("price_index"), sentiment.alias("sentiment")
+    )
 
 
 def score_new_days(packed: DataFrame, models: DataFrame) -> DataFrame:
     """The sentiment of the days after each model's training, without refitting."""
-    scored = _apply_models(packed, models).where("obs_date > trained_through")
-    return scored.select("market_id", "obs_date", "trained_through", "sentiment", "sentiment_delta")
+    scores = _apply_models(packed, models).withColumn("sentiment_delta", MARKET_DATES.difference("sentiment"))
+    return scores.where("obs_date > trained_through").drop("price_index")
 
 
 def forecast_next_return(packed: DataFrame, models: DataFrame) -> DataFrame:
@@ -68,28 +73,22 @@ def forecast_next_return(packed: DataFrame, models: DataFrame) -> DataFrame:
 
     The line is fitted to the training days whose next row is a training day too.
     """
-    is_fitted = "obs_date < trained_through AND actual_return IS NOT NULL"
+    is_fitted = F.expr("obs_date < trained_through AND actual_return IS NOT NULL")
+    x, y = F.when(is_fitted, F.col("sentiment")), F.when(is_fitted, F.col("actual_return"))
+    market = MARKET_DATES.whole
     line = {
-        "slope": "regr_slope(y, x)",
-        "mean_x": "avg(x)",
-        "baseline_return": "avg(y)",
-        "min_x": "min(x)",
-        "max_x": "max(x)",
+        "has_line": F.min(x).over(market) < F.max(x).over(market),
+        "slope": F.regr_slope(y, x).over(market),
+        "mean_sentiment": F.avg(x).over(market),
+        "baseline_return": F.avg(y).over(market),
     }
     return (
         _apply_models(packed, models)
-        .selectExpr("*", f"{MARKET_DATES.lead('price_index')} AS next_price")
-        .selectExpr("*", f"{growth_rate('price_index', 'next_price')} AS actual_return")
-        .selectExpr("*", f"IF({is_fitted}, sentiment, NULL) AS x", f"IF({is_fitted}, actual_return, NULL) AS y")
-        .selectExpr("*", *(f"{MARKET_DATES.whole(aggregate)} AS {name}" for name, aggregate in line.items()))
-        .where("obs_date > trained_through AND min_x < max_x")
-        .selectExpr(
-            "market_id",
-            "obs_date",
-            "sentiment",
-            "baseline_return + slope * (sentiment - mean_x) AS predicted_return",
-            "baseline_return",
-            "actual_return",
-        )
+        .withColumn("next_price", MARKET_DATES.lead("price_index"))
+        .withColumn("actual_return", growth_rate("price_index", "next_price"))
+        .withColumns(line)
+        .where("obs_date > trained_through AND has_line")
+        .withColumn("predicted_return", F.expr("baseline_return + slope * (sentiment - mean_sentiment)"))
+        .select("market_id", "obs_date", "sentiment", "predicted_return", "baseline_return", "actual_return")
         .transform(finite_doubles)
     )

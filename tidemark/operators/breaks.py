@@ -12,14 +12,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tidemark.catalog import SEARCH, SOURCE_OF, STORED_PROXIES
-from tidemark.functions.scalars import exprs, finite_doubles, listed
+from tidemark.functions.columns import lookup
+from tidemark.functions.numbers import finite_doubles, or_zero
 from tidemark.functions.series import Series
 from tidemark.operators.ranking import first_row
-from tidemark.operators.reconcile import PRECEDENCE, by_proxy, of_source
-from tidemark.operators.rescale import STORED_CHUNK
+from tidemark.operators.reconcile import by_proxy, line_precedence, of_source
+from tidemark.operators.rescale import stored_chunk_no
 
 BY_SERIES = ("market_id", "proxy")
 
@@ -29,12 +31,22 @@ MAD_TO_STD = 1.4826
 
 @dataclass(frozen=True)
 class BreakRules:
-    """How large and how clear a jump must be. Scores count standard errors."""
+    """How large and how clear a jump must be.
+
+    Attributes:
+        min_factor: the smallest change of level that is reported.
+        seam_score: the standard errors that a jump needs where the scale is known to change.
+        step_score: the standard errors that it needs anywhere else.
+        lasting_rows: how many rows on each side of such a step show whether it lasts.
+        lasting_share: the part of the step that must separate all of those rows.
+        min_noise: the least noise that a series is taken to have, as a log ratio.
+    """
 
     min_factor: float = 1.1
     seam_score: float = 4.0
     step_score: float = 6.0
     lasting_rows: int = 5
+    lasting_share: float = 2 / 3
     min_noise: float = 0.01
 
 
@@ -47,32 +59,25 @@ def level_breaks(lines: DataFrame, rules: BreakRules | None = None) -> DataFrame
     """
     rules = rules or BreakRules()
     values = _values_per_scale(lines)
-    sources = listed(f"'{proxy}', '{SOURCE_OF[proxy].name}'" for proxy in STORED_PROXIES)
-    # Fewer than three shared dates cannot show their own scatter, so the series' noise stands in.
-    overlap_error = f"IF(overlap_days < 3, noise, greatest(overlap_std, {rules.min_noise})) / sqrt(overlap_days)"
-    clearest = "max(IF(is_seam, score, NULL)) OVER (PARTITION BY market_id, source_name, obs_date)"
+    winners = first_row(values, (*BY_SERIES, "obs_date"), ["precedence"])
+    is_seam = F.col("is_seam")
+    seam_score = F.max(F.when(is_seam, F.col("score"))).over(Window.partitionBy("market_id", "source_name", "obs_date"))
+    cause = F.when(~is_seam, "unexplained").when(of_source(SEARCH), "search_rescaled").otherwise("backfill_seam")
     return (
-        _candidates(first_row(values, (*BY_SERIES, "obs_date"), "precedence"), rules)
-        .selectExpr("*", f"map({sources})[proxy] AS source_name", "sort_array(array(previous_scale, scale)) AS scales")
-        .join(_overlaps(values), [*BY_SERIES, "scales"], "left")
-        .selectExpr("*", "coalesce(IF(scale > previous_scale, log_ratio, -log_ratio), step) AS jump")
-        .selectExpr("*", f"abs(jump) / coalesce({overlap_error}, step_error) AS score")
-        .selectExpr("*", f"{clearest} AS seam_score")
-        .where(f"abs(jump) >= {math.log(rules.min_factor)} AND (NOT is_seam OR seam_score >= {rules.seam_score})")
-        .selectExpr(
+        _measured(_candidates(winners, rules), _overlaps(values), rules)
+        .withColumn("source_name", lookup("proxy", {proxy: SOURCE_OF[proxy].name for proxy in STORED_PROXIES}))
+        .withColumn("is_clear", ~is_seam | (seam_score >= rules.seam_score))
+        .where(F.col("is_clear") & (F.abs("jump") >= math.log(rules.min_factor)))
+        .select(
             "market_id",
             "source_name",
             "proxy",
-            "obs_date AS break_date",
+            F.col("obs_date").alias("break_date"),
             "previous_date",
-            f"""CASE
-                WHEN NOT is_seam THEN 'unexplained'
-                WHEN {of_source(SEARCH)} THEN 'search_rescaled'
-                ELSE 'backfill_seam'
-            END AS cause""",
-            "IF(overlap_days IS NULL, 'step', 'overlap') AS method",
-            "coalesce(overlap_days, 0) AS overlap_days",
-            "exp(jump) AS jump_factor",
+            cause.alias("cause"),
+            F.when(F.isnull("overlap_days"), "step").otherwise("overlap").alias("method"),
+            or_zero("overlap_days").alias("overlap_days"),
+            F.exp("jump").alias("jump_factor"),
             "score",
         )
         .transform(finite_doubles)
@@ -80,55 +85,50 @@ def level_breaks(lines: DataFrame, rules: BreakRules | None = None) -> DataFrame
 
 
 def _values_per_scale(lines: DataFrame) -> DataFrame:
-    """The first line's log value per series, scale and date, by market. The calendar bounds both scales and dates.
-
-    A scale is coded as the precedence of a notional line.
-    """
-    scale = f"""CASE
-        WHEN {of_source(SEARCH)} THEN precedence - line_no + {STORED_CHUNK}
-        WHEN is_backfill THEN precedence - line_no
-        ELSE 0
-    END"""
+    """The first line's log value per series, scale and date, by market. The calendar bounds both scales and dates."""
+    # A scale is numbered like a notional line of its file: line 0, or the line with its chunk's number.
+    file = F.col("precedence") - F.col("line_no")
+    scale = F.when(of_source(SEARCH), file + stored_chunk_no()).when(F.col("is_backfill"), file).otherwise(0)
     return (
-        lines.selectExpr("*", f"{PRECEDENCE} AS precedence")
-        .selectExpr("*", f"{scale} AS scale")
+        lines.withColumn("precedence", line_precedence())
+        .withColumn("scale", scale)
         .transform(by_proxy)
         # A later join adds this filter to one side only, after which the sides would no longer share these shuffles.
         .where("market_id IS NOT NULL AND proxy IS NOT NULL")
         .groupBy(*BY_SERIES, "scale", "obs_date")
-        .agg(*exprs("ln(min_by(value, precedence)) AS level", "min(precedence) AS precedence"))
+        .agg(F.ln(F.min_by("value", "precedence")).alias("level"), F.min("precedence").alias("precedence"))
         .repartition("market_id")
     )
 
 
 def _candidates(winners: DataFrame, rules: BreakRules) -> DataFrame:
     """The dates of the reconciled series that start a new scale, or that make an unusual step which lasts."""
-    dates, rows = Series(BY_SERIES), rules.lasting_rows
+    dates, size = Series(BY_SERIES), F.abs("step")
+    before, after = dates.before(rules.lasting_rows), dates.onward(rules.lasting_rows)
     # How far the values from this row on stay clear of those before it, upwards or downwards.
-    rise = f"{dates.coming('min(level)', rows)} - {dates.trailing('max(level)', rows)}"
-    fall = f"{dates.trailing('min(level)', rows)} - {dates.coming('max(level)', rows)}"
-    is_inside = f"{dates.coming('count(*)', rows)} + {dates.trailing('count(*)', rows)} = {2 * rows}"
+    rise = F.min("level").over(after) - F.max("level").over(before)
+    fall = F.min("level").over(before) - F.max("level").over(after)
+    is_inside = F.count("*").over(before) + F.count("*").over(after) == 2 * rules.lasting_rows
+    noise = F.greatest(MAD_TO_STD * F.percentile(size, 0.5).over(dates.whole), F.lit(rules.min_noise))
+    # A series drifts further over an outage, as a random walk would.
+    drift = F.sqrt(F.greatest(F.col("days") / F.avg("days").over(dates.whole), F.lit(1.0)))
+    is_unusual = size >= rules.step_score * F.col("step_error")
+    lasts = F.col("clearance") >= rules.lasting_share * size
     return (
         winners.where("level IS NOT NULL")
-        .selectExpr(
-            *BY_SERIES,
-            "obs_date",
-            "scale",
-            f"{dates.lag('obs_date')} AS previous_date",
-            f"{dates.lag('scale')} AS previous_scale",
-            f"{dates.difference('level')} AS step",
-            f"IF({is_inside}, greatest({rise}, {fall}), 0D) AS clearance",
+        .withColumns(
+            {
+                "previous_date": dates.lag("obs_date"),
+                "previous_scale": dates.lag("scale"),
+                "step": dates.difference("level"),
+                "clearance": F.when(is_inside, F.greatest(rise, fall)),
+            }
         )
         .where("previous_date IS NOT NULL")
-        .selectExpr("*", "scale != previous_scale AS is_seam", "datediff(obs_date, previous_date) AS days")
-        .selectExpr(
-            "*",
-            f"greatest({MAD_TO_STD} * {dates.whole('percentile(abs(step), 0.5)')}, {rules.min_noise}) AS noise",
-            f"{dates.whole('avg(days)')} AS usual_days",
-        )
-        # A series drifts further over an outage, as a random walk would.
-        .selectExpr("*", "noise * sqrt(greatest(days / usual_days, 1)) AS step_error")
-        .where(f"is_seam OR (abs(step) >= {rules.step_score} * step_error AND clearance >= abs(step) * 2 / 3)")
+        .withColumns({"is_seam": F.expr("scale != previous_scale"), "days": F.datediff("obs_date", "previous_date")})
+        .withColumns({"noise": noise, "drift": drift})
+        .withColumn("step_error", F.col("noise") * F.col("drift"))
+        .where(F.col("is_seam") | (is_unusual & lasts))
     )
 
 
@@ -137,18 +137,27 @@ def _overlaps(values: DataFrame) -> DataFrame:
 
     Each value is compared with at most two others of its date: the winner and the one just ahead of it.
     """
-    same_date = Series((*BY_SERIES, "obs_date"), "precedence")
-    value = "struct(scale, level)"
+    same_date, value = Series((*BY_SERIES, "obs_date"), ["precedence"]), F.struct("scale", "level")
+    gap = (F.col("level") - F.col("other.level")) * F.signum(F.col("scale") - F.col("other.scale"))
     return (
-        values.selectExpr("*", f"{same_date.lag(value)} AS ahead", f"{same_date.running(f'first({value})')} AS winner")
+        values.withColumns({"ahead": same_date.lag(value), "winner": F.first(value).over(same_date.so_far)})
         .where("ahead IS NOT NULL")
-        .selectExpr("*", "explode(array_distinct(array(ahead, winner))) AS other")
-        .selectExpr(
-            *BY_SERIES,
-            "sort_array(array(other.scale, scale)) AS scales",
-            "IF(scale > other.scale, level - other.level, other.level - level) AS gap",
-        )
-        .where("gap IS NOT NULL")
-        .groupBy(*BY_SERIES, "scales")
-        .agg(*exprs("avg(gap) AS log_ratio", "stddev_samp(gap) AS overlap_std", "count(*) AS overlap_days"))
+        .withColumn("other", F.explode(F.array_distinct(F.array("ahead", "winner"))))
+        .where(gap.isNotNull())
+        .groupBy(*BY_SERIES, F.sort_array(F.array("other.scale", "scale")).alias("scales"))
+        .agg(F.avg(gap).alias("log_ratio"), F.stddev_samp(gap).alias("overlap_std"), F.count("*").alias("overlap_days"))
+    )
+
+
+def _measured(candidates: DataFrame, overlaps: DataFrame, rules: BreakRules) -> DataFrame:
+    """Add each candidate's log ``jump``, from the overlap if there is one, and its ``score`` in standard errors."""
+    overlap_jump = F.col("log_ratio") * F.signum(F.col("scale") - F.col("previous_scale"))
+    # Fewer than three shared dates cannot show their own scatter, so the series' noise stands in.
+    scatter = F.when(F.col("overlap_days") < 3, F.col("noise")).otherwise(F.col("overlap_std"))
+    overlap_error = F.greatest(scatter, F.lit(rules.min_noise)) / F.sqrt("overlap_days")
+    return (
+        candidates.withColumn("scales", F.sort_array(F.array("previous_scale", "scale")))
+        .join(overlaps, [*BY_SERIES, "scales"], "left")
+        .withColumn("jump", F.coalesce(overlap_jump, "step"))
+        .withColumn("score", F.abs("jump") / F.coalesce(overlap_error, "step_error"))
     )

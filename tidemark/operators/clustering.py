@@ -9,10 +9,10 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import double, exprs, listed
+from tidemark.functions.columns import ColumnOrName, lookup, record
 from tidemark.functions.vectors import nearest_centres, stacked
 from tidemark.session import checkpointed
 
@@ -52,7 +52,7 @@ def cluster_markets(
     of the markets are nearer to another cluster's mean than to their own.
     """
     # Rounding lets points that differ only by floating-point noise count as one.
-    points = checkpointed(markets.selectExpr("market_id", "transform(point, value -> round(value, 13)) AS point"))
+    points = checkpointed(markets.select("market_id", F.transform("point", lambda x: F.round(x, 13)).alias("point")))
     sample = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").limit(sample_rows).toArrow()
     if not len(sample):
         return markets.sparkSession.createDataFrame([], CLUSTERS_SCHEMA)
@@ -72,33 +72,31 @@ def cluster_markets(
     return _labelled(points, centres, clusters)
 
 
-def _squared_distance(centre: list[str]) -> str:
-    return " + ".join(f"pow(point[{axis}] - {value}, 2)" for axis, value in enumerate(centre))
+def _squared_distance(centre: ColumnOrName) -> Column:
+    squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def _nearest(centres: np.ndarray) -> str:
-    """A point's nearest centre, as its number ``cell`` and its squared ``distance``."""
-    options = (
-        f"struct({_squared_distance(list(map(double, centre)))} AS distance, {cell} AS cell)"
-        for cell, centre in enumerate(centres)
+def _nearest(centres: np.ndarray) -> Column:
+    """A point's nearest centre, as its squared ``distance`` and its number ``cell``."""
+    options = F.transform(
+        F.lit(centres.tolist()), lambda centre, cell: record(distance=_squared_distance(centre), cell=cell)
     )
-    return f"array_min(array({listed(options)}))"
+    return F.array_min(options)
 
 
 def _summarize(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
     """One pass over all points: a row per non-empty cluster, which tells how many ``moved`` in since ``previous``."""
-    means = (f"double(sum(cast(point[{axis}] AS DECIMAL(24, 13)))) / count(*)" for axis in range(centres.shape[1]))
+    sums = (F.sum(F.get("point", axis).cast("decimal(24, 13)")) for axis in range(centres.shape[1]))
     return (
-        points.selectExpr("*", f"{_nearest(centres)} AS nearest", f"{_nearest(previous)}.cell AS previous_cell")
+        points.withColumns({"nearest": _nearest(centres), "previous": _nearest(previous)})
         .groupBy("nearest.cell")
         .agg(
-            *exprs(
-                "count(*) AS size",
-                "count_if(nearest.cell != previous_cell) AS moved",
-                "min(market_id) AS first_market",
-                f"array({listed(means)}) AS mean",
-                "max(struct(nearest.distance, point)) AS farthest",
-            )
+            F.count("*").alias("size"),
+            F.count_if(F.col("nearest.cell") != F.col("previous.cell")).alias("moved"),
+            F.min("market_id").alias("first_market"),
+            F.array(*(total.cast("double") / F.count("*") for total in sums)).alias("mean"),
+            F.max(F.struct("nearest.distance", "point")).alias("farthest"),
         )
         .collect()
     )
@@ -112,12 +110,17 @@ def _next_centres(clusters: list[Row], centres: np.ndarray) -> np.ndarray:
 
 
 def _labelled(points: DataFrame, centres: np.ndarray, clusters: list[Row]) -> DataFrame:
-    cases = (
-        f"WHEN {cluster.cell} THEN struct({number} AS number, {cluster.size}L AS size, "
-        f"array({listed(map(double, cluster.mean))}) AS mean)"
+    labels = {
+        cluster.cell: record(cluster_no=F.lit(number), size=F.lit(cluster.size), mean=F.lit(cluster.mean))
         for number, cluster in enumerate(sorted(clusters, key=lambda cluster: cluster.first_market), 1)
-    )
-    distance = _squared_distance([f"own.mean[{axis}]" for axis in range(centres.shape[1])])
-    return points.selectExpr("*", f"CASE {_nearest(centres)}.cell {' '.join(cases)} END AS own").selectExpr(
-        "market_id", "own.number AS cluster_no", "own.size AS cluster_size", f"sqrt({distance}) AS distance"
+    }
+    return (
+        points.withColumn("nearest", _nearest(centres))
+        .withColumn("own", lookup("nearest.cell", labels))
+        .select(
+            "market_id",
+            "own.cluster_no",
+            F.col("own.size").cast("long").alias("cluster_size"),
+            F.sqrt(_squared_distance("own.mean")).alias("distance"),
+        )
     )

@@ -8,59 +8,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_MARKET, BY_RUN, LAG_ROWS, TOP_COINS, VOLATILITY_ROWS
-from tidemark.functions.scalars import exprs, finite, finite_doubles, percent_of_max
+from tidemark.functions.columns import record
+from tidemark.functions.numbers import finite, finite_doubles, or_zero, percent_of_max
 from tidemark.functions.series import Series
-from tidemark.operators.ranking import first_row, in_order, last_by, top_n
+from tidemark.operators.ranking import first_row, last_by, top_n
 
 BY_COIN = ("market_id", "coin_id")
 BY_COIN_DAY = ("market_id", "coin_id", "run_date")
-COIN_DAYS = Series(BY_COIN, "run_date")
-MARKET_DAYS = Series(BY_MARKET, "run_date")
-LARGEST_FIRST = "market_cap DESC, coin_id"
+COIN_DAYS = Series(BY_COIN, ["run_date"])
+MARKET_DAYS = Series(BY_MARKET, ["run_date"])
+
+QUOTE_NUMBERS = ("market_cap", "current_price", "total_volume")
 
 
 def day_quotes(quotes: DataFrame) -> DataFrame:
     """The numbers of each coin's latest quote per market and day. A correction also brings its nulls."""
-    columns = ("quoted_at", "market_cap", "current_price", "total_volume")
-    return finite_doubles(last_by(quotes, BY_COIN_DAY, "quoted_at", columns))
+    return finite_doubles(last_by(quotes, BY_COIN_DAY, "quoted_at", ("quoted_at", *QUOTE_NUMBERS)))
+
+
+def _largest_first() -> list[Column]:
+    return [F.desc("market_cap"), F.asc("coin_id")]
 
 
 def largest_coins(coins: DataFrame, n: int = TOP_COINS, keys: Sequence[str] = BY_RUN) -> DataFrame:
     """The ``n`` coins with the greatest cap per day, with their ``cap_rank``. Coins without a cap are left out."""
-    return top_n(coins.where("market_cap IS NOT NULL"), keys, LARGEST_FIRST, n, "cap_rank")
+    return top_n(coins.where("market_cap IS NOT NULL"), keys, _largest_first(), n, rank="cap_rank")
 
 
 def cap_weighted(coins: DataFrame, keys: Sequence[str] = BY_RUN) -> DataFrame:
     """Totals and the cap-weighted price per group. A coin without a price still weighs in the divisor."""
-    totals = exprs(
-        "count(*) AS coin_count",
-        "sum(market_cap) AS total_market_cap",
-        "coalesce(sum(total_volume), 0D) AS dollar_volume",
-        "try_divide(coalesce(sum(current_price * market_cap), 0D), sum(market_cap)) AS price_index",
+    total_cap = F.sum("market_cap")
+    weighted_prices = or_zero(F.sum(F.col("current_price") * F.col("market_cap")))
+    totals = coins.groupBy(*keys).agg(
+        F.count("*").alias("coin_count"),
+        total_cap.alias("total_market_cap"),
+        or_zero(F.sum("total_volume")).alias("dollar_volume"),
+        F.try_divide(weighted_prices, total_cap).alias("price_index"),
     )
-    return finite_doubles(coins.groupBy(*keys).agg(*totals))
+    return finite_doubles(totals)
 
 
 def constituents(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """Each market's ``n`` largest coins per day with their weights in its index."""
-    latest = finite_doubles(first_row(quotes, BY_COIN_DAY, "quoted_at DESC"))
-    kept_cap = Series(BY_RUN, LARGEST_FIRST).whole("sum(market_cap)")
+    latest = finite_doubles(first_row(quotes, BY_COIN_DAY, [F.desc("quoted_at")]))
     return (
         largest_coins(latest, n)
-        .selectExpr(
-            *BY_RUN,
-            "cap_rank",
-            "coin_id",
-            "symbol",
-            "market_cap",
-            "current_price",
-            "total_volume",
-            f"try_divide(market_cap, {kept_cap}) AS cap_weight",
-        )
-        .transform(finite_doubles)
+        .withColumn("kept_cap", F.sum("market_cap").over(Series(BY_RUN, _largest_first()).whole))
+        .withColumn("cap_weight", finite(F.try_divide("market_cap", "kept_cap")))
+        .select(*BY_RUN, "cap_rank", "coin_id", "symbol", *QUOTE_NUMBERS, "cap_weight")
     )
 
 
@@ -74,45 +73,43 @@ def market_totals(quotes: DataFrame) -> DataFrame:
 
     ``concentration`` is the sum of the squared cap shares: 1 for a single coin, 1/n for n equal ones.
     """
-    totals = exprs(
-        "count(*) AS coin_count",
-        "count(market_cap) AS capped_coins",
-        "coalesce(sum(market_cap), 0D) AS total_market_cap",
-        "coalesce(sum(total_volume), 0D) AS dollar_volume",
-        "try_divide(sum(market_cap * market_cap), pow(sum(market_cap), 2)) AS concentration",
+    cap = F.col("market_cap")
+    return (
+        day_quotes(quotes)
+        .groupBy(*BY_RUN)
+        .agg(
+            F.count("*").alias("coin_count"),
+            F.count(cap).alias("capped_coins"),
+            or_zero(F.sum(cap)).alias("total_market_cap"),
+            or_zero(F.sum("total_volume")).alias("dollar_volume"),
+            F.try_divide(F.sum(cap * cap), F.sum(cap) ** 2).alias("concentration"),
+        )
+        .transform(finite_doubles)
     )
-    return finite_doubles(day_quotes(quotes).groupBy(*BY_RUN).agg(*totals))
 
 
 def price_proxies(index: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
     """A :func:`cap_weighted_index` and the rolling deviation of its level, raw and scaled to a maximum of 100."""
-    rolling = MARKET_DAYS.rolling_std("price_index", window_rows)
+
+    def scaled(raw: str) -> Column:
+        return percent_of_max(F.col(raw), F.max(raw).over(MARKET_DAYS.whole))
+
     return (
-        index.selectExpr(*BY_RUN, "price_index AS raw_price", f"{rolling} AS raw_volatility")
+        index.select(*BY_RUN, F.col("price_index").alias("raw_price"))
+        .withColumn("raw_volatility", MARKET_DAYS.rolling_std("raw_price", window_rows))
         .where("raw_volatility IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{MARKET_DAYS.whole('max(raw_price)')} AS peak_price",
-            f"{MARKET_DAYS.whole('max(raw_volatility)')} AS peak_volatility",
-        )
-        .selectExpr(
-            *BY_RUN,
-            "raw_price",
-            f"{finite('raw_volatility')} AS raw_volatility",
-            f"{percent_of_max('raw_price', 'peak_price')} AS price_index",
-            f"{percent_of_max('raw_volatility', 'peak_volatility')} AS volatility",
-        )
+        .transform(finite_doubles)
+        .withColumns({"price_index": scaled("raw_price"), "volatility": scaled("raw_volatility")})
     )
 
 
 def global_cap_index(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """One daily cap-weighted price over all markets. A coin counts once, as quoted where it trades most."""
-    listings = day_quotes(quotes).where("market_cap IS NOT NULL")
-    listings = listings.selectExpr("*", "struct(market_cap, current_price, total_volume) AS quote")
-    coins = last_by(listings, ("run_date", "coin_id"), in_order("total_volume", "~market_id"), ["quote"])
+    listings = day_quotes(quotes).where("market_cap IS NOT NULL").withColumn("quote", F.struct(*QUOTE_NUMBERS))
+    coins = first_row(listings, ("coin_id", "run_date"), [F.desc_nulls_last("total_volume"), "market_id"])
     # Both branches read ``quote``, so Spark computes the shuffles below them once.
-    breadth = coins.groupBy("run_date").agg(*exprs("count(quote) AS coins_quoted"))
-    largest = largest_coins(coins.selectExpr("run_date", "coin_id", "quote.*"), n, ["run_date"])
+    breadth = coins.groupBy("run_date").agg(F.count("quote").alias("coins_quoted"))
+    largest = largest_coins(coins.select("run_date", "coin_id", "quote.*"), n, ["run_date"])
     index = cap_weighted(largest, ["run_date"]).join(breadth, "run_date")
     return index.select("run_date", "coins_quoted", "total_market_cap", "price_index")
 
@@ -120,35 +117,32 @@ def global_cap_index(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
 def constituent_changes(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """The coins that enter or leave a market's ``n`` largest from one quoted day to the next."""
 
-    def moved(movement: str, holder: str, other: str) -> str:
-        ids = f"array_except({holder}.coin_id, {other}.coin_id)"
-        coin = f"{holder}[int(array_position({holder}.coin_id, id)) - 1]"
-        return f"transform({ids}, id -> named_struct('movement', '{movement}', 'coin', {coin}))"
+    def only_in(holder: str, other: str, movement: str) -> Column:
+        ids = F.array_except(F.map_keys(holder), F.map_keys(other))
+        return F.transform(ids, lambda key: record(coin_id=key, movement=F.lit(movement), place=F.col(holder)[key]))
 
+    by_coin = F.map_from_entries(F.collect_list(F.struct("coin_id", F.struct("cap_rank", "market_cap"))))
     return (
         largest_coins(day_quotes(quotes), n)
         .groupBy(*BY_RUN)
-        .agg(*exprs("collect_list(struct(coin_id, cap_rank, market_cap)) AS newer"))
-        .selectExpr("*", f"{MARKET_DAYS.lag('run_date')} AS previous_date", f"{MARKET_DAYS.lag('newer')} AS older")
-        .selectExpr(
-            *BY_RUN,
-            "previous_date",
-            f"inline(concat({moved('enter', 'newer', 'older')}, {moved('exit', 'older', 'newer')}))",
-        )
-        .select(*BY_RUN, "previous_date", "coin.coin_id", "movement", "coin.cap_rank", "coin.market_cap")
+        .agg(by_coin.alias("newer"))
+        .withColumns({"previous_date": MARKET_DAYS.lag("run_date"), "older": MARKET_DAYS.lag("newer")})
+        .select("*", F.inline(F.concat(only_in("newer", "older", "enter"), only_in("older", "newer", "exit"))))
+        .select(*BY_RUN, "previous_date", "coin_id", "movement", "place.*")
     )
 
 
 def chain_linked_index(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """An index that starts at 100 and grows by the cap-weighted return of the previous day's largest coins."""
-    by_later_date = "collect_list(struct(later_date, link)) FILTER (WHERE later_date IS NOT NULL)"
+    dated_link = F.when(F.isnotnull("later_date"), F.struct("later_date", "link"))
     return (
         _growth_of_largest(day_quotes(quotes), n)
         .groupBy(*BY_RUN)
-        .agg(*exprs(f"map_from_entries({by_later_date}) AS links"))
-        .selectExpr(*BY_RUN, f"try_element_at({MARKET_DAYS.lag('links')}, run_date) AS link")
-        .selectExpr(*BY_RUN, "coalesce(link.coins, 0) AS linked_coins", "coalesce(link.growth, 1D) AS growth")
-        .withColumn("index_level", 100 * MARKET_DAYS.running_product("growth"))
+        .agg(F.map_from_entries(F.collect_list(dated_link)).alias("links"))
+        .withColumn("link", F.try_element_at(MARKET_DAYS.lag("links"), "run_date"))
+        .withColumns({"linked_coins": or_zero("link.coins"), "growth": F.coalesce("link.growth", F.lit(1.0))})
+        .withColumn("index_level", 100 * F.product("growth").over(MARKET_DAYS.so_far))
+        .select(*BY_RUN, "linked_coins", "growth", "index_level")
         .transform(finite_doubles)
     )
 
@@ -159,61 +153,54 @@ def _growth_of_largest(days: DataFrame, n: int) -> DataFrame:
     That day comes no later than a coin's next quote with a cap. So each quote with a cap takes
     along the coin's prices up to then, nearly always just one, and the ranked coins need no join.
     """
-    capped = "IF(market_cap IS NULL, NULL, struct(run_date, market_cap, current_price))"
-    linked = "FILTER (WHERE market_cap > 0 AND current_price > 0 AND later_price > 0)"
-    growth = f"sum(market_cap * (later_price / current_price)) {linked} / sum(market_cap) {linked}"
+    capped = F.when(F.isnotnull("market_cap"), F.struct("run_date", "market_cap", "current_price"))
+    weight = F.when(F.expr("market_cap > 0 AND current_price > 0 AND later_price > 0"), F.col("market_cap"))
+    growth = F.sum(weight * F.try_divide("later_price", "current_price")) / F.sum(weight)
     return (
-        days.selectExpr(
-            *BY_COIN,
-            f"{COIN_DAYS.forward_fill(capped)} AS capped",
-            f"{COIN_DAYS.lead('run_date')} AS later_date",
-            f"{COIN_DAYS.lead('current_price')} AS later_price",
+        days.withColumns(
+            {
+                "capped": COIN_DAYS.forward_fill(capped),
+                "later_date": COIN_DAYS.lead("run_date"),
+                "later_price": COIN_DAYS.lead("current_price"),
+            }
         )
         .where("capped IS NOT NULL")
-        .selectExpr("* EXCEPT (capped)", "capped.*")
-        .selectExpr("*", f"{Series(BY_RUN, LARGEST_FIRST).over('dense_rank()')} AS cap_rank")
-        .where(f"cap_rank <= {n}")
+        .select(*BY_COIN, "capped.*", "later_date", "later_price")
+        .withColumn("cap_rank", F.dense_rank().over(Series(BY_RUN, _largest_first()).window))
+        .where(F.col("cap_rank") <= n)
         .groupBy(*BY_RUN, "later_date")
-        .agg(*exprs(f"struct(count(*) {linked} AS coins, {growth} AS growth) AS link"))
+        .agg(record(coins=F.count(weight), growth=growth).alias("link"))
     )
 
 
 def coin_series(quotes: DataFrame, window_rows: int = VOLATILITY_ROWS, lag_rows: int = LAG_ROWS) -> DataFrame:
-    """Every coin's price with its rolling deviation, lag and first difference."""
-    series = day_quotes(quotes).selectExpr(
-        *BY_COIN,
-        "run_date",
+    """Every coin's price with its rolling deviation, its lag (0 where there is none) and its first difference."""
+    series = day_quotes(quotes).select(
+        *BY_COIN_DAY,
         "current_price",
-        f"{COIN_DAYS.rolling_std('current_price', window_rows)} AS volatility",
-        f"{COIN_DAYS.lag_or_zero('current_price', lag_rows)} AS price_lag",
-        f"{COIN_DAYS.difference('current_price')} AS price_delta",
+        COIN_DAYS.rolling_std("current_price", window_rows).alias("volatility"),
+        or_zero(COIN_DAYS.lag("current_price", lag_rows)).alias("price_lag"),
+        COIN_DAYS.difference("current_price").alias("price_delta"),
     )
     return finite_doubles(series)
 
 
 def price_outliers(quotes: DataFrame, window_rows: int = VOLATILITY_ROWS, deviations: float = 5.0) -> DataFrame:
     """The prices more than ``deviations`` standard deviations from the mean of the coin's previous prices."""
+    price, std, trailing = F.col("current_price"), F.col("trailing_std"), COIN_DAYS.before(window_rows)
+    # The average of equal prices can be a rounding error off, which would flag the next equal one.
+    mean = F.when(std == 0, F.col("oldest_price")).otherwise(F.col("average"))
     return (
         day_quotes(quotes)
-        .where("current_price IS NOT NULL")
-        .selectExpr(
-            *BY_COIN,
-            "run_date",
-            "current_price",
-            f"{COIN_DAYS.lag('current_price', window_rows)} AS oldest_price",
-            f"{COIN_DAYS.trailing('avg(current_price)', window_rows)} AS average",
-            f"{COIN_DAYS.trailing('stddev_samp(current_price)', window_rows)} AS trailing_std",
-        )
-        # The average of equal prices can be a rounding error off, which would flag the next equal one.
-        .selectExpr("*", "IF(trailing_std = 0, oldest_price, average) AS trailing_mean")
-        .where(f"oldest_price IS NOT NULL AND abs(current_price - trailing_mean) > {deviations} * trailing_std")
-        .selectExpr(
-            *BY_COIN,
-            "run_date",
-            "current_price",
-            "trailing_mean",
-            "trailing_std",
-            "try_divide(current_price - trailing_mean, trailing_std) AS z_score",
+        .where(price.isNotNull())
+        .withColumns(
+            {
+                "oldest_price": COIN_DAYS.lag(price, window_rows),
+                "average": F.avg(price).over(trailing),
+                "trailing_std": F.stddev_samp(price).over(trailing),
+            }
         )
+        .where(F.isnotnull("oldest_price") & (F.abs(price - mean) > deviations * std))
+        .select(*BY_COIN_DAY, price, mean.alias("trailing_mean"), std, F.try_divide(price - mean, std).alias("z_score"))
         .transform(finite_doubles)
     )

@@ -1,30 +1,28 @@
-"""Between snapshot lines and their native layout: ``SOURCE_YYYY-MM-DD.csv`` and ``SOURCE_backfill.csv``."""
+"""Between snapshot lines and their native layout: ``SOURCE_YYYY-MM-DD.csv`` and ``SOURCE_backfill.csv``.
+
+The input has one row per write of a file. A later write of the same name replaces the earlier ones.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_SOURCE_DATE, MEASURES, SOURCES, Source
+from tidemark.functions.columns import any_of, lookup, record, with_costly_columns
 from tidemark.functions.csv_text import csv_cells, csv_lines, unquote
-from tidemark.functions.scalars import (
-    exprs,
-    format_iso_date,
-    listed,
-    literal,
-    parse_decimal,
-    parse_iso_date,
-    with_costly_columns,
-)
-from tidemark.operators.ranking import first_row, in_order, last_by
+from tidemark.functions.dates import format_iso_date, parse_iso_date
+from tidemark.functions.numbers import parse_decimal
+from tidemark.operators.ranking import first_row, last_by
 from tidemark.operators.reconcile import of_source
 
 BY_FILE = ("market_id", "file_name")
 WRITE_ORDER = ("written_at", "file_id")
 
 # Digits sort before letters, so by name the earliest daily file comes first and the backfill last.
-FILE_PRECEDENCE = in_order("file_name", "line_no")
+LINE_ORDER = ("file_name", "line_no")
 
 BACKFILL_LABEL = "backfill"
 DATE_HEADER = "date"
@@ -34,34 +32,38 @@ DAILY_ONLY_MEASURE = "total_market_cap"
 def with_source_prefixes(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Rename the files that call a source something else: ``{"prices": "market"}`` for ``prices_backfill.csv``."""
     if unknown := set(aliases.values()).difference(source.name for source in SOURCES):
-        raise ValueError(f"Not among the sources: {listed(sorted(unknown))}.")
+        raise ValueError(f"Not among the sources: {', '.join(sorted(unknown))}.")
+    name = F.col("file_name")
     renamed = (
-        f"IF(startswith(file_name, {literal(f'{alias}_')}), '{source}' || substring(file_name, {len(alias) + 1}), NULL)"
+        F.when(name.startswith(f"{alias}_"), F.overlay(name, F.lit(source), 1, len(alias)))
         for alias, source in aliases.items()
     )
-    return files.withColumn("file_name", *exprs(f"coalesce({listed([*renamed, 'file_name'])})"))
+    return files.withColumn("file_name", F.coalesce(*renamed, name))
 
 
 def snapshot_writes(files: DataFrame) -> DataFrame:
     """The writes of files that are named like snapshots."""
-    of_a_source = " OR ".join(f"startswith(file_name, '{source.name}_')" for source in SOURCES)
-    return files.where(f"({of_a_source}) AND endswith(file_name, '.csv')")
+    name = F.col("file_name")
+    return files.where(any_of(name.startswith(f"{source.name}_") for source in SOURCES) & name.endswith(".csv"))
 
 
 def latest_writes(files: DataFrame) -> DataFrame:
     """The current version of every snapshot file, even if it is empty."""
-    return last_by(snapshot_writes(files), BY_FILE, in_order(*WRITE_ORDER), (*WRITE_ORDER, "csv_text"))
+    return _latest(snapshot_writes(files), "csv_text")
+
+
+def _latest(writes: DataFrame, *columns: str) -> DataFrame:
+    return last_by(writes, BY_FILE, F.struct(*WRITE_ORDER), (*WRITE_ORDER, *columns))
 
 
 def writes_since(known: DataFrame, listing: DataFrame) -> DataFrame:
     """The writes that explain how the files in ``listing`` differ from the ``known`` writes.
 
-    Spark lists no file of zero bytes. A file that its market's folder no longer shows was emptied or removed, and
-    gets an empty write.
+    Spark lists no file of zero bytes. A file that its market's folder no longer shows was emptied
+    or removed, and gets an empty write.
     """
-    versions = known.selectExpr("*", "csv_text IS NOT NULL AS has_text")
     emptied = (
-        last_by(versions, BY_FILE, in_order(*WRITE_ORDER), (*WRITE_ORDER, "has_text"))
+        _latest(known.withColumn("has_text", F.isnotnull("csv_text")), "has_text")
         .where("has_text")
         .join(listing.select("market_id").distinct(), "market_id", "left_semi")
         .join(listing, list(BY_FILE), "left_anti")
@@ -76,41 +78,45 @@ def parse_lines(writes: DataFrame) -> DataFrame:
     A line without a valid date has a null ``obs_date`` and keeps its ``line_text``. A file without
     data lines gives one row with a null ``line_no``, so that its version is still known.
     """
-    headers = {"obs_date": ("true", DATE_HEADER)}
-    for source in SOURCES:
-        headers |= {name: (of_source(source), header) for name, header in zip(source.measures, source.headers)}
-    positions = (
-        f"IF({applies}, int(array_position(header, {literal(header)})), 0) - 1 AS {name}"
-        for name, (applies, header) in headers.items()
-    )
-    file = ("market_id", "source_name", "file_name", *WRITE_ORDER)
+    data_lines = F.slice("lines", 2, F.size("lines"))
     cells = (
-        writes.selectExpr("*", "substring_index(file_name, '_', 1) AS source_name", f"{csv_lines('csv_text')} AS lines")
-        .selectExpr("*", f"transform({csv_cells('get(lines, 0)')}, cell -> {unquote('cell')}) AS header")
-        .selectExpr(*file, "lines", f"struct({listed(positions)}) AS position")
-        .selectExpr(*file, "position", "posexplode_outer(slice(lines, 2, size(lines))) AS (pos, line_text)")
-        .selectExpr("*", f"{csv_cells('line_text')} AS cells")
-        .selectExpr(
-            *file,
-            "pos + 1 AS line_no",
-            "line_text",
-            *(f"{unquote(f'get(cells, position.{name})')} AS {name}_text" for name in headers),
-        )
+        writes.withColumn("source_name", F.substring_index("file_name", "_", 1))
+        .withColumn("lines", csv_lines(F.col("csv_text")))
+        .withColumn("header", F.transform(csv_cells(F.get("lines", 0)), unquote))
+        .withColumn("position", _column_positions("header"))
+        .select("*", F.posexplode_outer(data_lines).alias("pos", "line_text"))
+        .withColumn("cells", csv_cells(F.col("line_text")))
+        .withColumns({f"{name}_text": unquote(F.get("cells", f"position.{name}")) for name in ("obs_date", *MEASURES)})
     )
-    return with_costly_columns(cells, [f"{parse_iso_date('obs_date_text')} AS obs_date"]).selectExpr(
-        *file,
-        "line_no",
+    return with_costly_columns(cells, {"obs_date": parse_iso_date(F.col("obs_date_text"))}).select(
+        "market_id",
+        "source_name",
+        "file_name",
+        *WRITE_ORDER,
+        (F.col("pos") + 1).alias("line_no"),
         "obs_date",
-        *(f"{parse_decimal(f'{name}_text')} AS {name}" for name in MEASURES),
-        "IF(obs_date IS NULL, line_text, NULL) AS line_text",
+        *(parse_decimal(F.col(f"{name}_text")).alias(name) for name in MEASURES),
+        F.when(F.isnull("obs_date"), F.col("line_text")).alias("line_text"),
     )
 
 
+def _column_positions(header: str) -> Column:
+    """Where the date and each measure stand in a file's lines, from 0; negative or null for those that it lacks."""
+
+    def position(name: str) -> Column:
+        return F.array_position(header, name).cast("int") - 1
+
+    measures = {
+        measure: F.when(of_source(source), position(name))
+        for source in SOURCES
+        for measure, name in zip(source.measures, source.headers)
+    }
+    return record(obs_date=position(DATE_HEADER), **measures)
+
+
 def of_latest_writes(parsed: DataFrame) -> DataFrame:
     """Of the ``parsed`` lines of any number of writes, those of every file's current version."""
-    writes = parsed.where("line_no IS NULL OR line_no = 1")
-    current = last_by(writes, BY_FILE, in_order(*WRITE_ORDER), ["file_id"])
-    return parsed.join(current, "file_id", "left_semi")
+    return parsed.join(_latest(parsed.where("line_no IS NULL OR line_no = 1")), "file_id", "left_semi")
 
 
 def dated_lines(parsed: DataFrame) -> DataFrame:
@@ -124,10 +130,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select(*BY_FILE, *WRITE_ORDER, "line_no", "line_text")
 
 
+def file_precedence() -> Column:
+    """The order in which dated lines win a date."""
+    return F.struct(*LINE_ORDER)
+
+
 def winning_file_lines(lines: DataFrame) -> DataFrame:
     """The first of the dated ``lines`` per market, source and date."""
-    winners = first_row(lines, BY_SOURCE_DATE, "file_name, line_no")
-    return winners.select("market_id", "source_name", "obs_date", "file_name", "line_no", *MEASURES)
+    winners = first_row(lines, BY_SOURCE_DATE, LINE_ORDER)
+    return winners.select("market_id", "source_name", "obs_date", *LINE_ORDER, *MEASURES)
 
 
 def as_snapshot_lines(parsed: DataFrame) -> DataFrame:
@@ -135,71 +146,48 @@ def as_snapshot_lines(parsed: DataFrame) -> DataFrame:
 
     ``run_date`` is null for a file whose name holds neither a date nor 'backfill'.
     """
-    label = "substring(file_name, length(source_name) + 2, length(file_name) - length(source_name || '_.csv'))"
+    label = F.regexp_extract("file_name", r"(?s)_(.*)\.csv", 1)
+    run_date = F.when(F.col("is_backfill"), F.col("written_at").cast("date")).otherwise(parse_iso_date(label))
     return (
         parsed.where("obs_date IS NOT NULL")
-        .selectExpr("*", f"{label} AS label")
-        .selectExpr(
-            "source_name",
-            "market_id",
-            f"label = '{BACKFILL_LABEL}' AS is_backfill",
-            f"IF(label = '{BACKFILL_LABEL}', date(written_at), {parse_iso_date('label')}) AS run_date",
-            "line_no",
-            "obs_date",
-            *MEASURES,
-        )
+        .withColumn("is_backfill", label == BACKFILL_LABEL)
+        .withColumn("run_date", run_date)
+        .select("source_name", "market_id", "is_backfill", "run_date", "line_no", "obs_date", *MEASURES)
     )
 
 
 def render_files(lines: DataFrame) -> DataFrame:
     """One row per snapshot file, with its whole ``csv_text``. Numbers are spelt so that they read back exactly."""
-
-    def per_layout(render: Callable[[dict[str, str]], str]) -> str:
-        cases = (
-            f"WHEN {of_source(source)} AND is_backfill = {is_backfill} THEN {render(_layout(source, is_backfill))}"
-            for source in SOURCES
-            for is_backfill in (False, True)
-        )
-        return f"CASE {' '.join(cases)} END"
-
-    def header(layout: dict[str, str]) -> str:
-        return literal(",".join([DATE_HEADER, *layout.values()]))
-
-    def line(layout: dict[str, str]) -> str:
-        cells = (f"coalesce(string({name}), '')" for name in layout)
-        return f"concat_ws(',', {format_iso_date('obs_date')}, {listed(cells)})"
-
+    label = F.when(F.col("is_backfill"), BACKFILL_LABEL).otherwise(format_iso_date("run_date"))
+    header = _csv_line(F.lit(DATE_HEADER), lambda _, name: F.lit(name))
+    text = _csv_line(format_iso_date("obs_date"), lambda measure, _: F.nvl(F.col(measure).cast("string"), F.lit("")))
     return (
-        lines.selectExpr(
-            "market_id",
-            "source_name",
-            "is_backfill",
-            f"IF(is_backfill, '{BACKFILL_LABEL}', {format_iso_date('run_date')}) AS label",
-            "obs_date",
-            f"struct(run_date, line_no, {per_layout(line)} AS text) AS line",
-        )
-        .groupBy("market_id", "source_name", "is_backfill", "label")
+        lines.withColumn("line", record(run_date="run_date", line_no="line_no", text=text))
+        .groupBy("market_id", "source_name", "is_backfill", label.alias("label"))
         .agg(
-            *exprs(
-                "sort_array(collect_set(line)) AS lines",
-                "min(obs_date) AS first_date",
-                "max(obs_date) AS last_date",
-            )
+            F.sort_array(F.collect_set("line")).alias("lines"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
         )
-        .selectExpr("*", f"{per_layout(header)} AS header_line")
-        .selectExpr(
+        .select(
             "market_id",
-            "concat(source_name, '_', label, '.csv') AS file_name",
-            "header_line",
-            "bigint(size(lines)) AS line_count",
+            F.format_string("%s_%s.csv", "source_name", "label").alias("file_name"),
+            header.alias("header_line"),
+            F.size("lines").cast("long").alias("line_count"),
             "first_date",
             "last_date",
-            r"concat_ws('\n', header_line, lines.text, '') AS csv_text",
+            F.concat_ws("\n", header, "lines.text", F.lit("")).alias("csv_text"),
         )
     )
 
 
-def _layout(source: Source, is_backfill: bool) -> dict[str, str]:
-    """The measures of one kind of file, with their headers."""
-    pairs = zip(source.measures, source.headers)
-    return {name: header for name, header in pairs if not (is_backfill and name == DAILY_ONLY_MEASURE)}
+def _csv_line(first_cell: Column, cell: Callable[[str, str], Column]) -> Column:
+    """``first_cell``, then ``cell(measure, header)`` for each column of the row's kind of file."""
+
+    def line(source: Source) -> Column:
+        cells = {measure: cell(measure, name) for measure, name in zip(source.measures, source.headers)}
+        if DAILY_ONLY_MEASURE in cells:
+            cells[DAILY_ONLY_MEASURE] = F.when(~F.col("is_backfill"), cells[DAILY_ONLY_MEASURE])
+        return F.concat_ws(",", first_cell, *cells.values())
+
+    return lookup("source_name", {source.name: line(source) for source in SOURCES})

@@ -5,44 +5,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_ATTEMPT
-from tidemark.functions.scalars import epoch_to_date, exprs, finite_doubles
-from tidemark.operators.feeds import MARKET_CHART, MARKETS, Feed, is_from
+from tidemark.functions.dates import MILLISECONDS, epoch_to_date
+from tidemark.functions.numbers import finite_doubles
+from tidemark.operators.feeds import MARKET_CHART, MARKETS, Feed, usable
 
 
-def usable(responses: DataFrame, feed: Feed) -> DataFrame:
+def entries(rows: DataFrame, array: str, number: str = "entry_no") -> DataFrame:
+    """One row per struct in ``array``: the other columns, its ``number`` from 1, and its fields."""
+    others = [name for name in rows.columns if name != array]
+    exploded = rows.select(*others, F.posexplode(array).alias("pos", "entry"))
+    return exploded.select(*others, (F.col("pos") + 1).alias(number), "entry.*")
+
+
+def decoded(responses: DataFrame, feed: Feed) -> DataFrame:
     """The usable responses of one feed, once each, with its decoded column."""
     identity = [*BY_ATTEMPT, "page_no"] if feed.paged else list(BY_ATTEMPT)
-    decoded = responses.where(f"{is_from([feed])} AND {feed.column} IS NOT NULL")
-    return decoded.select(*identity, feed.column).dropDuplicates(identity)
+    return usable(responses, feed).select(*identity, feed.column).dropDuplicates(identity)
 
 
 def coin_records(responses: DataFrame) -> DataFrame:
     """One row per coin of every coin list, numbered as it was served."""
-    coins = usable(responses, MARKETS).selectExpr(*BY_ATTEMPT, "page_no", "posexplode(coins) AS (pos, coin)")
-    return coins.selectExpr(*BY_ATTEMPT, "page_no", "pos + 1 AS entry_no", "coin.*")
+    return entries(decoded(responses, MARKETS), "coins")
 
 
 def dated_points(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per point of a feed whose points are timed in epoch seconds, with its UTC day and ``value``."""
-    points = usable(responses, feed).selectExpr(*BY_ATTEMPT, f"posexplode({feed.column}) AS (pos, point)")
-    return points.selectExpr(
-        *BY_ATTEMPT,
-        f"'{feed.name}' AS feed",
-        "pos + 1 AS entry_no",
-        f"{epoch_to_date('point.epoch')} AS obs_date",
-        "point.value",
+    return entries(decoded(responses, feed), feed.column).select(
+        *BY_ATTEMPT, F.lit(feed.name).alias("feed"), "entry_no", epoch_to_date("epoch").alias("obs_date"), "value"
     )
 
 
 def price_points(responses: DataFrame) -> DataFrame:
     """One row per market chart and millisecond that has both a price and a volume."""
-    charts = usable(responses, MARKET_CHART).select(*BY_ATTEMPT, "chart.*")
-    return paired_points(charts, BY_ATTEMPT, "epoch", prices="price_index", volumes="dollar_volume").selectExpr(
+    charts = decoded(responses, MARKET_CHART).select(*BY_ATTEMPT, "chart.*")
+    return paired_points(charts, BY_ATTEMPT, "epoch", prices="price_index", volumes="dollar_volume").select(
         *BY_ATTEMPT,
-        "epoch AS epoch_millis",
-        f"{epoch_to_date('epoch', ticks_per_second=1000)} AS obs_date",
+        F.col("epoch").alias("epoch_millis"),
+        epoch_to_date("epoch", MILLISECONDS).alias("obs_date"),
         "price_index",
         "dollar_volume",
     )
@@ -55,24 +57,24 @@ def paired_points(rows: DataFrame, keys: Sequence[str], on: str, **measures: str
     counts, so they are grouped instead of joined and never multiply. ``pos`` is the place in the first array.
     """
     (left, left_measure), (right, right_measure) = measures.items()
+    pos = F.col("pos")
+    on_left, on_right = F.when(pos < F.col("border"), pos), F.when(pos >= F.col("border"), pos)
     return (
-        rows.selectExpr(*keys, f"size({left}) AS border", f"posexplode(concat({left}, {right})) AS (pos, point)")
+        rows.withColumn("border", F.size(left))
+        .select(*keys, "border", F.posexplode(F.concat(left, right)).alias("pos", "point"))
         .groupBy(*keys, f"point.{on}")
         .agg(
-            *exprs(
-                "min(pos) AS pos",
-                f"min_by(point.value, pos) AS {left_measure}",
-                f"min_by(point.value, pos) FILTER (WHERE pos >= border) AS {right_measure}",
-                "bool_or(pos < border) AND bool_or(pos >= border) AS in_both",
-            )
+            F.min(on_left).alias("pos"),
+            F.min(on_right).alias("right_pos"),
+            F.min_by("point.value", on_left).alias(left_measure),
+            F.min_by("point.value", on_right).alias(right_measure),
         )
-        .where("in_both")
-        .drop("in_both")
+        .dropna(subset=["pos", "right_pos"])
+        .drop("right_pos")
     )
 
 
 def post_counts(pages: DataFrame) -> DataFrame:
     """One row per dated count of every readable one of the checked ``pages``, numbered in page order."""
     readable = pages.where("counts IS NOT NULL").select(*BY_ATTEMPT, "counts").dropDuplicates(list(BY_ATTEMPT))
-    points = readable.selectExpr(*BY_ATTEMPT, "posexplode(counts) AS (pos, point)")
-    return finite_doubles(points.selectExpr(*BY_ATTEMPT, "pos + 1 AS entry_no", "point.*"))
+    return finite_doubles(entries(readable, "counts"))

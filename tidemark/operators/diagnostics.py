@@ -1,79 +1,57 @@
-"""Look inside the fitted models: their inputs, their parts, and how much they depend on choices and chance."""
+"""Look inside the fitted models: what goes into them and what the index is made of."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import FEATURES, LAG_ROWS, PROXIES
-from tidemark.functions.components import BOOTSTRAP_TYPE, MOMENTS_TYPE, TIE, bootstrap_intervals, describe
-from tidemark.functions.matrices import matrix_udf
-from tidemark.functions.scalars import exprs, is_finite, listed, text_array
-from tidemark.functions.statistics import correlation, varies
+from tidemark.functions.components import TIE
+from tidemark.functions.numbers import or_zero, whole_part
 from tidemark.operators import model
-from tidemark.operators.panel import MARKET_DATES, complete_markets, scale_and_fill
-
-# The fewest rows that a variant or a part of a panel is fitted on.
-MIN_FIT_ROWS = 30
+from tidemark.operators.panel import MARKET_DATES
 
 
 def standardized_features(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
     """The proxies and their lags as standard scores within each market; a constant column becomes 0."""
-    return (
-        model.add_lags(panel, lag_rows)
-        .selectExpr(
-            "*",
-            f"{MARKET_DATES.whole('count(*)')} AS panel_rows",
-            *(f"{MARKET_DATES.whole(f'avg({name})')} AS {name}_mean" for name in FEATURES),
-            *(f"{MARKET_DATES.whole(f'stddev_pop({name})')} AS {name}_std" for name in FEATURES),
-        )
-        .where(f"panel_rows > {lag_rows}")
-        .selectExpr(
-            "market_id",
-            "obs_date",
-            *(f"coalesce(try_divide({name} - {name}_mean, {name}_std), 0D) AS {name}_z" for name in FEATURES),
-        )
-    )
+    market = MARKET_DATES.whole
 
+    def standardized(name: str) -> Column:
+        deviation = F.col(name) - F.avg(name).over(market)
+        return or_zero(F.try_divide(deviation, F.stddev_pop(name).over(market))).alias(f"{name}_z")
 
-def feature_moments(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
-    """The mean and population standard deviation that each market's features are standardized by."""
-    features = listed(
-        f"struct('{name}' AS feature, avg({name}) AS feature_mean, "
-        f"IF({varies(name)}, stddev_pop({name}), 0D) AS feature_std)"
-        for name in FEATURES
-    )
     return (
         model.add_lags(panel, lag_rows)
-        .groupBy("market_id")
-        .agg(*exprs("count(*) AS panel_rows", f"array({features}) AS features"))
-        .where(f"panel_rows > {lag_rows}")
-        .selectExpr("market_id", "panel_rows", "inline(features)")
+        .select("market_id", "obs_date", F.count("*").over(market).alias("panel_rows"), *map(standardized, FEATURES))
+        .where(F.col("panel_rows") > lag_rows)
+        .drop("panel_rows")
     )
 
 
-def with_moments(packed: DataFrame) -> DataFrame:
-    """Add the ``moments`` of each packed series: its features' means, deviations and correlations."""
-    return packed.withColumn("moments", matrix_udf(describe, len(FEATURES), MOMENTS_TYPE)(F.flatten("days.x")))
+def feature_moments(packed: DataFrame) -> DataFrame:
+    """The mean and population standard deviation that each market's features are standardized by."""
+    features = F.arrays_zip(F.lit(list(FEATURES)), "moments.mean", "moments.std")
+    return model.with_moments(packed).select(
+        "market_id",
+        F.size("days").cast("long").alias("panel_rows"),
+        F.inline(features).alias("feature", "feature_mean", "feature_std"),
+    )
 
 
 def feature_correlations(packed: DataFrame) -> DataFrame:
-    """The correlation of every two features per market; NULL if either is constant."""
-    pairs = listed(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(FEATURES)), 2))
-    names = text_array(FEATURES)
-    cell = f"moments.correlation[a * {len(FEATURES)} + b]"
+    """The correlation of every two features per market; null if either is constant."""
+    names, cell_no = F.lit(list(FEATURES)), F.col("cell_no")
+    both_vary = (F.get("std", "a") > 0) & (F.get("std", "b") > 0)
     return (
-        with_moments(packed)
-        .selectExpr("market_id", "moments", f"inline(array({pairs}))")
-        .selectExpr(
+        model.with_moments(packed)
+        .select("market_id", "moments.std", F.posexplode_outer("moments.correlation").alias("cell_no", "value"))
+        .withColumns({"a": whole_part(cell_no, len(FEATURES)), "b": cell_no % len(FEATURES)})
+        .where("a < b")
+        .select(
             "market_id",
-            f"{names}[a] AS feature_a",
-            f"{names}[b] AS feature_b",
-            f"IF(moments.std[a] > 0 AND moments.std[b] > 0, {cell}, NULL) AS correlation",
+            F.get(names, "a").alias("feature_a"),
+            F.get(names, "b").alias("feature_b"),
+            F.when(both_vary, F.col("value")).alias("correlation"),
         )
     )
 
@@ -84,122 +62,43 @@ def stage_one_scores(fitted: DataFrame) -> DataFrame:
     The first loadings are an eigenvector of the correlation matrix, so the covariance of the two
     scores follows from the model and takes no pass over the days.
     """
-    first_score = " + ".join(f"model.first_loading[{n}] * {model.standard_score(n)}" for n in range(len(FEATURES)))
-    shared = " + ".join(f"model.first_loading[model.chosen[{n}]] * model.loading[{n}]" for n in range(len(PROXIES)))
-    agreement = f"least(abs({shared}) * sqrt(model.first_eigenvalue / model.eigenvalue[0]), 1D)"
-    return (
-        fitted.selectExpr("*", f"IF(model.varying > 0, {agreement}, NULL) AS stage_correlation")
-        .selectExpr("*", model.each_day(f"{first_score} AS stage_one_score", f"{model.SENTIMENT} AS sentiment"))
-        .select("market_id", "obs_date", "stage_one_score", "sentiment", "stage_correlation")
+    products = F.zip_with(
+        "model.chosen", "model.loading", lambda feature, loading: F.get("model.first_loading", feature) * loading
+    )
+    spread = F.sqrt(F.try_divide("model.first_eigenvalue", F.get("model.eigenvalue", 0)))
+    agreement = F.when(F.col("model.varying") > 0, F.least(F.abs(_total(products)) * spread, F.lit(1.0)))
+    return model.unpack_days(fitted.withColumn("stage_correlation", agreement)).select(
+        "market_id",
+        "obs_date",
+        F.get("first_scores", "day_no").alias("stage_one_score"),
+        F.get("scores", "day_no").alias("sentiment"),
+        "stage_correlation",
     )
 
 
 def explained_variance(fitted: DataFrame) -> DataFrame:
     """The variance along every principal component of the chosen columns, largest first."""
-    so_far = "aggregate(slice(spectrum, 1, pos + 1), 0D, (total, value) -> total + value)"
-    spectrum = f"transform(model.eigenvalue, value -> IF(value < {TIE}, 0D, value))"
+    spectrum = F.transform("model.eigenvalue", lambda value: F.when(value < TIE, 0.0).otherwise(value))
+    component_no = F.col("pos") + 1
     return (
-        fitted.selectExpr("market_id", "model.varying", f"{spectrum} AS spectrum")
-        .selectExpr("*", "posexplode_outer(spectrum) AS (pos, eigenvalue)")
-        .selectExpr(
+        fitted.select("market_id", "model.varying", spectrum.alias("spectrum"))
+        .select("*", F.posexplode_outer("spectrum").alias("pos", "eigenvalue"))
+        .select(
             "market_id",
-            "pos + 1 AS component_no",
+            component_no.alias("component_no"),
             "eigenvalue",
-            "try_divide(eigenvalue, varying) AS variance_ratio",
-            f"try_divide({so_far}, varying) AS cumulative_ratio",
+            F.try_divide("eigenvalue", "varying").alias("variance_ratio"),
+            F.try_divide(_total(F.slice("spectrum", 1, component_no)), "varying").alias("cumulative_ratio"),
         )
     )
 
 
 def sentiment_contributions(fitted: DataFrame) -> DataFrame:
     """Every sentiment value as the sum of one part per proxy."""
-    parts = {f"{proxy}_part": model.contribution(number) for number, proxy in enumerate(PROXIES)}
-    days = fitted.selectExpr("market_id", model.each_day(*(f"{part} AS {name}" for name, part in parts.items())))
-    return days.selectExpr("*", f"{' + '.join(parts)} AS sentiment")
-
-
-def proxy_lag_profile(index: DataFrame, max_lag: int = 2 * LAG_ROWS) -> DataFrame:
-    """The correlation of the sentiment with each proxy as it was 0 to ``max_lag`` rows earlier."""
-    earlier = listed(["x", *(MARKET_DATES.lag("x", rows) for rows in range(1, max_lag + 1))])
-    per_proxy = listed(
-        f"struct('{proxy}' AS proxy, IF(count(score) >= 3, {correlation(proxy, 'score')}, NULL) AS correlation)"
-        for proxy in PROXIES
-    )
-    return (
-        index.selectExpr("market_id", "obs_date", "sentiment", f"struct({listed(PROXIES)}) AS x")
-        .selectExpr("market_id", "sentiment", f"array({earlier}) AS earlier")
-        .selectExpr("market_id", "sentiment", "posexplode_outer(earlier) AS (lag_rows, x)")
-        .selectExpr("market_id", "lag_rows", "IF(x IS NULL, NULL, sentiment) AS score", "x.*")
-        .groupBy("market_id", "lag_rows")
-        .agg(*exprs("count(score) AS pair_count", f"array({per_proxy}) AS proxies"))
-        .selectExpr("market_id", "lag_rows", "pair_count", "inline_outer(proxies)")
-        .select("market_id", "proxy", "lag_rows", "pair_count", "correlation")
-    )
-
-
-def parameter_sweep(
-    aligned: DataFrame, windows: Sequence[int] = (14, 30, 60), lags: Sequence[int] = (1, 7, 14)
-) -> DataFrame:
-    """A summary of each market's model for every volatility window and lag. The variants share all shuffles."""
-    by_window = ("market_id", "window_rows")
-    volatilities = listed(
-        f"struct({rows} AS window_rows, {MARKET_DATES.rolling_std('price_index', rows)} AS volatility)"
-        for rows in windows
-    )
-    rows = (
-        complete_markets(aligned)
-        .selectExpr("*", f"array({volatilities}) AS variants")
-        .selectExpr("*", "inline_outer(variants)")
-        .where(is_finite("volatility"))
-    )
-    return (
-        model.pack_days(scale_and_fill(rows, by_window), by_window, PROXIES)
-        .where(f"size(days) >= {MIN_FIT_ROWS}")
-        .transform(model.fit_at_lags, lags)
-        .selectExpr(
-            *by_window,
-            "lag_rows",
-            "bigint(size(days)) AS panel_rows",
-            f"{model.LAGGED_PROXIES} AS lagged_proxies",
-            f"{model.EXPLAINED_VARIANCE} AS explained_variance_ratio",
-        )
-    )
-
-
-def quarterly_loadings(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
-    """Both stages fitted anew within each calendar quarter. Lags reach back into the quarter before."""
-    quarter = "make_date(year(obs_date), 3 * quarter(obs_date) - 2, 1) AS quarter_start"
-    quarters = model.pack_days(model.add_lags(panel, lag_rows).selectExpr("*", quarter), ("market_id", "quarter_start"))
-    return model.per_proxy(model.fit(quarters.where(f"size(days) >= {MIN_FIT_ROWS}"))).selectExpr(
-        "market_id",
-        "quarter_start",
-        "proxy",
-        "bigint(size(days)) AS quarter_rows",
-        "selected",
-        "model.loading[number] AS loading",
-        f"{model.EXPLAINED_VARIANCE} AS explained_variance_ratio",
-    )
+    parts = (model.contribution(proxy).alias(f"{proxy}_part") for proxy in PROXIES)
+    sentiment = F.get("scores", "day_no").alias("sentiment")
+    return model.unpack_days(fitted).select("market_id", "obs_date", *parts, sentiment)
 
 
-def loading_intervals(fitted: DataFrame, block_rows: int = 14, resamples: int = 200, level: float = 0.95) -> DataFrame:
-    """Confidence intervals for the loadings and the explained variance, from refits on resampled blocks of days.
-
-    Blocks keep neighbouring days together, as they are not independent; a short series gets blocks
-    of a quarter of its length. Every refit chooses its lags anew, and ``lag_share`` tells how often
-    it chose the lag. The market's id seeds its draws, so every run gives the same intervals.
-    """
-    resample = partial(bootstrap_intervals, resamples=resamples, level=level)
-    block = F.expr(f"greatest(least({block_rows}, size(days) DIV 4), 1)")
-    intervals = matrix_udf(resample, len(FEATURES), BOOTSTRAP_TYPE)(F.flatten("days.x"), "market_id", block)
-    return model.per_proxy(fitted.withColumn("bounds", intervals)).selectExpr(
-        "market_id",
-        "proxy",
-        "selected",
-        "bounds.lag_share[number] AS lag_share",
-        "model.loading[number] AS loading",
-        "bounds.low[number] AS loading_low",
-        "bounds.high[number] AS loading_high",
-        f"{model.EXPLAINED_VARIANCE} AS explained_variance_ratio",
-        "bounds.ratio_low AS explained_variance_low",
-        "bounds.ratio_high AS explained_variance_high",
-    )
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -6,141 +6,42 @@ bad element spoils the whole response. Decoding needs no shuffle, and drops the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_ATTEMPT, BY_RESPONSE, MARKET, ONCHAIN, SOCIAL
-from tidemark.functions.chart_html import chart_pairs, chart_point
-from tidemark.functions.json_text import decode_json, is_one_json_value, is_string_or_missing, json_number, json_string
-from tidemark.functions.scalars import (
-    all_or_null,
-    is_finite,
-    let,
-    listed,
-    literal,
-    parse_decimal,
-    whole_epoch,
-    with_costly_columns,
-)
+from tidemark.functions import bodies
+from tidemark.functions.chart_html import chart_points
+from tidemark.functions.columns import all_of, lookup, with_costly_columns
+from tidemark.functions.json_text import decode_json, is_one_json_value
 
 
 @dataclass(frozen=True)
 class Feed:
     """A kind of response: the declared ``schema`` of its body and what it contributes.
 
-    ``value`` is SQL over the parsed body, ``doc``. It gives NULL if the shape is wrong, and lands
-    in ``column``. Only a ``paged`` feed may have pages other than 1.
+    ``extract`` takes the parsed body to the value of ``column``, or to null if its shape is wrong.
+    Only a ``paged`` feed may have pages other than 1.
     """
 
     name: str
     column: str
     schema: str
-    value: str
+    extract: Callable[[Column], Column]
     paged: bool = False
 
 
-def _finite_or_missing(number: str) -> str:
-    return f"coalesce({is_finite(number)}, true)"
-
-
-_COIN_FIELDS = "id: VARIANT, symbol: VARIANT, market_cap: DOUBLE, current_price: DOUBLE, total_volume: DOUBLE"
-_COIN_TEXTS = ("coin.id", "coin.symbol")
-_COIN_NUMBERS = ("coin.market_cap", "coin.current_price", "coin.total_volume")
-_COIN_IS_VALID = " AND ".join(
-    ["coin IS NOT NULL", *map(is_string_or_missing, _COIN_TEXTS), *map(_finite_or_missing, _COIN_NUMBERS)]
-)
-_COIN = f"struct(string(coin.id) AS coin_id, string(coin.symbol) AS symbol, {listed(_COIN_NUMBERS)})"
-
-# One page of the coin list, largest cap first. Any field of a coin may be null or absent.
-MARKETS = Feed(
-    "markets",
-    column="coins",
-    schema=f"ARRAY<STRUCT<{_COIN_FIELDS}>>",
-    value=all_or_null(f"transform(doc, coin -> IF({_COIN_IS_VALID}, {_COIN}, NULL))"),
-    paged=True,
-)
-
-_USD = "doc.data.total_volume.usd"
-
-# The worldwide 24-hour volume, which may be null but not absent.
-GLOBAL = Feed(
-    "global",
-    column="totals",
-    schema="STRUCT<data: STRUCT<total_volume: STRUCT<usd: VARIANT>>>",
-    value=let(
-        "volume",
-        json_number(_USD),
-        f"IF(volume IS NOT NULL OR is_variant_null({_USD}), named_struct('dollar_volume', volume), NULL)",
-    ),
-)
-
-# A short chart of active addresses, of which only the last point counts, whatever its time.
-ADDRESSES = Feed(
-    "addresses",
-    column="active_addresses",
-    schema="STRUCT<values: ARRAY<VARIANT>>",
-    value=json_number("try_variant_get(try_element_at(doc.values, -1), '$.y')"),
-)
-
-# The day's transaction value. An absent key means 0, but a null is an error.
-CHAIN_STATS = Feed(
-    "chain_stats",
-    column="onchain_usd",
-    schema="STRUCT<estimated_transaction_volume_usd: VARIANT>",
-    value=let("usd", "doc.estimated_transaction_volume_usd", f"IF(usd IS NULL, 0D, {json_number('usd')})"),
-)
-
-
-def _points(items: str, epoch: str, value: str, is_valid: str) -> str:
-    """An array as ``(epoch, value)`` points, or NULL if any lacks an epoch or is not valid."""
-    points = f"transform({items}, entry -> named_struct('epoch', {epoch}, 'value', {value}))"
-    return let("points", points, f"IF(forall(points, point -> point.epoch IS NOT NULL AND {is_valid}), points, NULL)")
-
-
-_DIGITS_AS_EPOCH = rf"IF(digits RLIKE r'\A[0-9]+\z', {whole_epoch('try_cast(digits AS BIGINT)')}, NULL)"
-
-# Mood scores from 0 to 100. Both the epoch seconds and the score come as strings.
-FEAR_GREED = Feed(
-    "fear_greed",
-    column="scores",
-    schema="STRUCT<data: ARRAY<STRUCT<timestamp: VARIANT, value: VARIANT>>>",
-    value=_points(
-        "doc.data",
-        epoch=let("digits", json_string("entry.timestamp"), _DIGITS_AS_EPOCH),
-        value=let("number", json_string("entry.value"), parse_decimal("number")),
-        is_valid="point.value IS NOT NULL",
-    ),
-)
-
-
-def _pair_points(items: str) -> str:
-    """An array of ``[epoch milliseconds, number or null]`` as points."""
-    epoch = f"IF(size(entry) = 2, {whole_epoch('entry[0]', ticks_per_second=1000)}, NULL)"
-    return _points(items, epoch, "get(entry, 1)", _finite_or_missing("point.value"))
-
-
-# The history of prices and of volumes, as two arrays that need not have the same instants.
-MARKET_CHART = Feed(
-    "market_chart",
-    column="chart",
-    schema="STRUCT<prices: ARRAY<ARRAY<DOUBLE>>, total_volumes: ARRAY<ARRAY<DOUBLE>>>",
-    value=let(
-        "series",
-        f"named_struct('prices', {_pair_points('doc.prices')}, 'volumes', {_pair_points('doc.total_volumes')})",
-        "IF(series.prices IS NULL OR series.volumes IS NULL, NULL, series)",
-    ),
-)
-
-_XY_SCHEMA = "STRUCT<values: ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>"
-_XY_POINTS = _points(
-    "IF(size(doc.values) > 0, doc.values, NULL)", whole_epoch("entry.x"), "entry.y", _finite_or_missing("point.value")
-)
-
-# The two on-chain histories: at least one point each, of epoch seconds x and a value y that may be null.
-ADDRESS_CHART = Feed("address_chart", column="address_points", schema=_XY_SCHEMA, value=_XY_POINTS)
-USD_CHART = Feed("usd_chart", column="usd_points", schema=_XY_SCHEMA, value=_XY_POINTS)
+MARKETS = Feed("markets", "coins", bodies.COIN_LIST, bodies.coins, paged=True)
+GLOBAL = Feed("global", "totals", bodies.GLOBAL_TOTALS, bodies.global_volume)
+ADDRESSES = Feed("addresses", "active_addresses", bodies.SHORT_CHART, bodies.last_value)
+CHAIN_STATS = Feed("chain_stats", "onchain_usd", bodies.CHAIN_STATS, bodies.transaction_value)
+FEAR_GREED = Feed("fear_greed", "scores", bodies.SCORE_LIST, bodies.scores)
+MARKET_CHART = Feed("market_chart", "chart", bodies.MARKET_CHART, bodies.prices_and_volumes)
+ADDRESS_CHART = Feed("address_chart", "address_points", bodies.XY_CHART, bodies.xy_points)
+USD_CHART = Feed("usd_chart", "usd_points", bodies.XY_CHART, bodies.xy_points)
 
 DAILY_FEEDS_OF = {MARKET: (MARKETS, GLOBAL), ONCHAIN: (ADDRESSES, CHAIN_STATS), SOCIAL: (FEAR_GREED,)}
 HISTORY_FEEDS_OF = {MARKET: (MARKET_CHART,), ONCHAIN: (ADDRESS_CHART, USD_CHART), SOCIAL: (FEAR_GREED,)}
@@ -148,15 +49,19 @@ DAILY_FEEDS = tuple(feed for feeds in DAILY_FEEDS_OF.values() for feed in feeds)
 HISTORY_FEEDS = tuple(feed for feeds in HISTORY_FEEDS_OF.values() for feed in feeds)
 
 
-def is_from(feeds: Sequence[Feed]) -> str:
+def is_from(*feeds: Feed) -> Column:
     """Whether a response belongs to one of ``feeds``."""
-    return f"feed IN ({listed(literal(feed.name) for feed in feeds)})"
+    return F.col("feed").isin([feed.name for feed in feeds])
 
 
-def source_of_feed() -> str:
-    """The name of the source that a daily response serves; NULL for an unknown feed."""
-    cases = " ".join(f"WHEN {is_from(feeds)} THEN '{source.name}'" for source, feeds in DAILY_FEEDS_OF.items())
-    return f"CASE {cases} END"
+def succeeded(status: str = "http_status") -> Column:
+    """Whether a request was answered with status 200. False after a timeout, which has no status."""
+    return F.col(status).eqNullSafe(200)
+
+
+def source_of_feed() -> Column:
+    """The name of the source that a daily response serves; null for an unknown feed."""
+    return lookup("feed", {feed.name: source.name for source, feeds in DAILY_FEEDS_OF.items() for feed in feeds})
 
 
 def check_responses(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -166,29 +71,38 @@ def check_responses(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     'empty', 'syntax' or 'shape', and only it keeps its ``body_text``. Payloads without page
     numbers are history loads. Copies stay, for the aggregates that follow to absorb.
     """
-    is_history = "page_no" not in payloads.columns
-    responses = payloads.selectExpr("*", f"{is_history} AS is_backfill", *(["1 AS page_no"] if is_history else []))
-
-    def decoded(feed: Feed) -> str:
-        applies = f"{is_from([feed])} AND http_status = 200" + ("" if feed.paged else " AND page_no = 1")
-        return f"IF({applies}, {decode_json('body_text', feed.schema, feed.value)}, NULL) AS {feed.column}"
-
-    usable = " OR ".join(f"{feed.column} IS NOT NULL" for feed in feeds)
-    return with_costly_columns(responses, [decoded(feed) for feed in feeds]).selectExpr(
+    body, is_history = F.col("body_text"), "page_no" not in payloads.columns
+    responses = payloads.withColumn("is_backfill", F.lit(is_history))
+    if is_history:
+        responses = responses.withColumn("page_no", F.lit(1))
+
+    def decoded(feed: Feed) -> Column:
+        applies = is_from(feed) & succeeded()
+        if not feed.paged:
+            applies &= F.col("page_no") == 1
+        return F.when(applies, decode_json(body, feed.schema, feed.extract))
+
+    is_unusable = all_of(F.isnull(feed.column) for feed in feeds)
+    reason = (
+        F.when(~succeeded(), "http")
+        .when(body.isNull() | (F.btrim(body, F.lit(" \t\r\n")) == ""), "empty")
+        .when(~is_one_json_value(body), "syntax")
+        .otherwise("shape")
+    )
+    return with_costly_columns(responses, {feed.column: decoded(feed) for feed in feeds}).select(
         *BY_RESPONSE,
         "http_status",
         *(feed.column for feed in feeds),
-        f"IF({usable}, NULL, body_text) AS body_text",
-        rf"""CASE
-            WHEN {usable} THEN NULL
-            WHEN NOT http_status <=> 200 THEN 'http'
-            WHEN body_text IS NULL OR btrim(body_text, ' \t\r\n') = '' THEN 'empty'
-            WHEN NOT ({is_one_json_value("body_text")}) THEN 'syntax'
-            ELSE 'shape'
-        END AS reason""",
+        F.when(is_unusable, body).alias("body_text"),
+        F.when(is_unusable, reason).alias("reason"),
     )
 
 
+def usable(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The usable ones of one feed's checked ``responses``, copies included."""
+    return responses.where(is_from(feed) & F.isnotnull(feed.column))
+
+
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The unusable ones of the checked ``responses``, whole and once each."""
     return responses.where("reason IS NOT NULL").select(*BY_RESPONSE, "reason", "http_status", "body_text").distinct()
@@ -200,21 +114,21 @@ def check_pages(pages: DataFrame) -> DataFrame:
     A page that fails has no counts, keeps its ``html`` and gets a ``reason``: 'http', 'no_chart',
     'date' or 'number'.
     """
-    found = f"IF(http_status = 200, transform({chart_pairs('html')}, pair -> {chart_point('pair')}), NULL) AS counts"
-    reason = """CASE
-        WHEN NOT http_status <=> 200 THEN 'http'
-        WHEN counts IS NULL OR size(counts) = 0 THEN 'no_chart'
-        WHEN exists(counts, point -> point.obs_date IS NULL) THEN 'date'
-        WHEN exists(counts, point -> point.social_score IS NULL) THEN 'number'
-    END AS reason"""
+    counts = F.col("counts")
+    reason = (
+        F.when(~succeeded(), "http")
+        .when(counts.isNull() | (F.size(counts) == 0), "no_chart")
+        .when(F.exists("counts.obs_date", F.isnull), "date")
+        .when(F.exists("counts.social_score", F.isnull), "number")
+    )
     return (
-        with_costly_columns(pages, [found])
-        .selectExpr("*", reason)
-        .selectExpr(
+        with_costly_columns(pages, {"counts": F.when(succeeded(), chart_points("html"))})
+        .withColumn("reason", reason)
+        .select(
             *BY_ATTEMPT,
             "http_status",
-            "IF(reason IS NULL, counts, NULL) AS counts",
-            "IF(reason IS NULL, NULL, html) AS html",
+            F.when(F.isnull("reason"), counts).alias("counts"),
+            F.when(F.isnotnull("reason"), F.col("html")).alias("html"),
             "reason",
         )
     )

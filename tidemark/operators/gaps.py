@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.catalog import MARKET, STORED_PROXIES
 from tidemark.functions.components import rank_one_fill
 from tidemark.functions.matrices import matrix_udf
-from tidemark.functions.scalars import finite, text_array
-from tidemark.operators.model import pack_days
+from tidemark.functions.numbers import finite, whole_part
+from tidemark.operators.model import day_matrix, pack_days
 from tidemark.operators.panel import MARKET_DATES
 from tidemark.operators.reconcile import has_source
 
@@ -22,44 +22,45 @@ def calendar_asof_panel(aligned: DataFrame) -> DataFrame:
     The known dates are filled forward first and then repeated up to the next known date, so no
     calendar table and no range join are needed.
     """
-    market_date = f"IF({has_source(MARKET)}, obs_date, NULL)"
+    date = F.col("obs_date")
+    market_date = F.when(has_source(MARKET), date)
+    known = aligned.withColumns(
+        {
+            **{proxy: MARKET_DATES.forward_fill(proxy) for proxy in STORED_PROXIES},
+            "searched_on": MARKET_DATES.forward_fill(F.when(F.isnotnull("search_interest"), date)),
+            "first_day": F.min(market_date).over(MARKET_DATES.whole),
+            "last_day": F.max(market_date).over(MARKET_DATES.whole),
+            "next_known_on": MARKET_DATES.lead(date),
+        }
+    )
+    valid_through = F.least(F.date_sub("next_known_on", 1), "last_day")
     return (
-        aligned.selectExpr(
-            "market_id",
-            "obs_date AS known_on",
-            "sources",
-            *(f"{MARKET_DATES.forward_fill(proxy)} AS {proxy}" for proxy in STORED_PROXIES),
-            f"{MARKET_DATES.forward_fill('IF(search_interest IS NULL, NULL, obs_date)')} AS searched_on",
-            f"{MARKET_DATES.running(f'min({market_date})')} AS first_day",
-            f"{MARKET_DATES.whole(f'max({market_date})')} AS last_day",
-            f"{MARKET_DATES.lead('obs_date')} AS next_known_on",
-        )
-        .where("known_on >= first_day AND known_on <= last_day")
-        .selectExpr("*", "least(datediff(next_known_on, known_on) - 1, datediff(last_day, known_on)) AS repeats")
-        .selectExpr("*", "explode(sequence(0, repeats)) AS age")
-        .selectExpr(
+        known.where("obs_date BETWEEN first_day AND last_day")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff(valid_through, date))))
+        .withColumn("obs_date", F.date_add(date, "age"))
+        .select(
             "market_id",
-            "date_add(known_on, age) AS obs_date",
-            f"age = 0 AND {has_source(MARKET)} AS is_market_date",
+            "obs_date",
+            ((F.col("age") == 0) & has_source(MARKET)).alias("is_market_date"),
             *STORED_PROXIES,
-            "datediff(known_on, searched_on) + age AS search_age_days",
+            F.datediff(date, "searched_on").alias("search_age_days"),
         )
     )
 
 
 def impute_gaps(joined: DataFrame, passes: int = 10) -> DataFrame:
     """An estimate for every null of the joined sources, from repeated rank-one fits of each market's measures."""
-    width = len(STORED_PROXIES)
+    width, cell_no = len(STORED_PROXIES), F.col("cell_no")
     estimate = matrix_udf(partial(rank_one_fill, passes=passes), width, "ARRAY<DOUBLE>")
     return (
         pack_days(joined, columns=STORED_PROXIES)
-        .select("market_id", F.col("days.obs_date").alias("dates"), estimate(F.flatten("days.x")).alias("cells"))
-        .selectExpr("market_id", "dates", "posexplode_outer(cells) AS (cell_no, estimate)")
+        .select("market_id", F.col("days.obs_date").alias("dates"), estimate(day_matrix()).alias("cells"))
+        .select("market_id", "dates", F.posexplode_outer("cells").alias("cell_no", "estimate"))
         .where("estimate IS NOT NULL")
-        .selectExpr(
+        .select(
             "market_id",
-            f"dates[int(cell_no DIV {width})] AS obs_date",
-            f"{text_array(STORED_PROXIES)}[cell_no % {width}] AS proxy",
-            f"{finite('estimate')} AS imputed_value",
+            F.get("dates", whole_part(cell_no, width)).alias("obs_date"),
+            F.get(F.lit(list(STORED_PROXIES)), cell_no % width).alias("proxy"),
+            finite("estimate").alias("imputed_value"),
         )
     )

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_ATTEMPT, BY_MARKET, BY_RUN, DEFAULTS, Source
-from tidemark.functions.scalars import epoch_to_date, exprs, format_iso_date, listed, text_array, within_lookback
-from tidemark.functions.series import Series
-from tidemark.operators.decode import paired_points
-from tidemark.operators.feeds import ADDRESS_CHART, MARKET_CHART, USD_CHART, is_from
+from tidemark.functions.columns import lookup, record
+from tidemark.functions.dates import MILLISECONDS, epoch_to_date, format_iso_date, within_lookback
+from tidemark.operators.decode import entries, paired_points
+from tidemark.operators.feeds import ADDRESS_CHART, MARKET_CHART, USD_CHART, is_from, usable
+from tidemark.operators.panel import MARKET_DATES
 from tidemark.operators.ranking import first_by
 from tidemark.operators.reconcile import of_source
 from tidemark.operators.snapshots import latest_export, latest_response, newest_scores, search_interest
@@ -23,33 +25,39 @@ from tidemark.operators.snapshots import latest_export, latest_response, newest_
 # The longest range that the search service still answers with one value per day.
 CHUNK_DAYS = 270
 
+_BY_DAY = (*BY_RUN, "obs_date")
+
 
 def market_history(responses: DataFrame, days: int = DEFAULTS.market_history_days) -> DataFrame:
     """Each day's first price that has a volume at the very same millisecond."""
-    day = epoch_to_date("point.epoch", ticks_per_second=1000)
-    charts = responses.where(f"{is_from([MARKET_CHART])} AND chart IS NOT NULL").selectExpr(
-        *BY_ATTEMPT, f"filter(chart.prices, point -> {within_lookback(day, days)}) AS prices", "chart.volumes"
+    recent = F.filter("chart.prices", lambda point: within_lookback(epoch_to_date(point.epoch, MILLISECONDS), days))
+    charts = (
+        usable(responses, MARKET_CHART)
+        .select(*BY_ATTEMPT, recent.alias("prices"), "chart.volumes")
+        .where(F.arrays_overlap("prices.epoch", "volumes.epoch"))
     )
-    fruitful = charts.where("arrays_overlap(prices.epoch, volumes.epoch)")
-    latest = latest_response(fruitful, BY_MARKET, ["prices", "volumes"])
+    latest = latest_response(charts, BY_MARKET, ["prices", "volumes"])
     pairs = paired_points(latest, BY_RUN, "epoch", prices="price_index", volumes="dollar_volume")
-    dated = pairs.selectExpr("*", f"{epoch_to_date('epoch', ticks_per_second=1000)} AS obs_date")
-    return _numbered(first_by(dated, (*BY_RUN, "obs_date"), "pos", ["price_index", "dollar_volume"]))
+    dated = pairs.withColumn("obs_date", epoch_to_date("epoch", MILLISECONDS))
+    return _numbered(first_by(dated, _BY_DAY, "pos", ["price_index", "dollar_volume"]))
 
 
 def onchain_history(responses: DataFrame, days: int = DEFAULTS.history_days) -> DataFrame:
     """The days that both charts of one attempt cover, each with its first point in either chart."""
 
-    def dated(points: str) -> str:
-        by_day = f"transform({points}, point -> struct({epoch_to_date('point.epoch')} AS obs_date, point.value))"
-        return f"filter({by_day}, point -> {within_lookback('point.obs_date', days)}) AS {points}"
+    def recent(points: str) -> Column:
+        dated = F.transform(points, lambda point: record(obs_date=epoch_to_date(point.epoch), value=point.value))
+        return F.filter(dated, lambda point: within_lookback(point.obs_date, days))
 
     attempts = (
-        responses.where(is_from([ADDRESS_CHART, USD_CHART]))
-        .selectExpr(*BY_ATTEMPT, dated("address_points"), dated("usd_points"))
+        responses.where(is_from(ADDRESS_CHART, USD_CHART))
         .groupBy(*BY_ATTEMPT)
-        .agg(*exprs("first(address_points, true) AS addresses", "first(usd_points, true) AS dollars"))
-        .where("arrays_overlap(addresses.obs_date, dollars.obs_date)")
+        .agg(
+            F.first(ADDRESS_CHART.column, ignorenulls=True).alias("addresses"),
+            F.first(USD_CHART.column, ignorenulls=True).alias("dollars"),
+        )
+        .withColumns({"addresses": recent("addresses"), "dollars": recent("dollars")})
+        .where(F.arrays_overlap("addresses.obs_date", "dollars.obs_date"))
     )
     latest = latest_response(attempts, BY_MARKET, ["addresses", "dollars"])
     pairs = paired_points(latest, BY_RUN, "obs_date", addresses="active_addresses", dollars="onchain_usd")
@@ -58,15 +66,13 @@ def onchain_history(responses: DataFrame, days: int = DEFAULTS.history_days) ->
 
 def social_history(responses: DataFrame, scores: int = DEFAULTS.history_days) -> DataFrame:
     """The newest fear-and-greed ``scores``; of several on one day, the first served."""
-    newest = newest_scores(responses, BY_MARKET, scores)
-    return _numbered(first_by(newest, (*BY_RUN, "obs_date"), "pos", ["social_score"]))
+    return _numbered(first_by(newest_scores(responses, BY_MARKET, scores), _BY_DAY, "entry_no", ["social_score"]))
 
 
 def post_count_history(pages: DataFrame) -> DataFrame:
     """All post counts of the market's latest readable chart page; of a repeated date, the first."""
     latest = latest_response(pages.where("counts IS NOT NULL"), BY_MARKET, ["counts"])
-    points = latest.selectExpr(*BY_RUN, "posexplode(counts) AS (pos, point)").selectExpr(*BY_RUN, "pos", "point.*")
-    return _numbered(first_by(points, (*BY_RUN, "obs_date"), "pos", ["social_score"]))
+    return _numbered(first_by(entries(latest, "counts"), _BY_DAY, "entry_no", ["social_score"]))
 
 
 def search_history(exports: DataFrame, keyword: str = DEFAULTS.keyword, days: int = DEFAULTS.history_days) -> DataFrame:
@@ -75,17 +81,20 @@ def search_history(exports: DataFrame, keyword: str = DEFAULTS.keyword, days: in
 
 
 def _numbered(history: DataFrame) -> DataFrame:
-    return history.selectExpr("*", f"{Series(BY_MARKET).row_number()} AS line_no")
+    return history.withColumn("line_no", MARKET_DATES.row_number())
 
 
 def until_first_failure(lines: DataFrame, order: Sequence[Source]) -> DataFrame:
-    """Keep each market's loaded histories in ``order`` up to the first source that gave it no lines."""
-    step = f"int(array_position({text_array(source.name for source in order)}, source_name))"
+    """Keep each market's loaded histories in ``order`` up to the first source that gave it no lines.
+
+    The look-backs bound a market's lines, so they fit into one task.
+    """
+    step_bit = lookup("source_name", {source.name: 1 << step for step, source in enumerate(order)})
+    earlier_steps = step_bit - 1
     return (
-        lines.selectExpr("*", f"shiftleft(1, {step} - 1) AS step_bit")
-        .selectExpr("*", "bit_or(step_bit) OVER (PARTITION BY market_id) AS loaded_steps")
-        .where("loaded_steps & (step_bit - 1) = step_bit - 1")
-        .select(*lines.columns)
+        lines.withColumn("loaded_steps", F.bit_or(step_bit).over(Window.partitionBy("market_id")))
+        .where(F.col("loaded_steps").bitwiseAND(earlier_steps) == earlier_steps)
+        .drop("loaded_steps")
     )
 
 
@@ -94,24 +103,23 @@ def load_report(markets: DataFrame, saved: DataFrame, order: Sequence[Source]) -
 
     ``markets`` holds the ``market_id`` of everything that landed, any number of times.
     """
-    counts = (
-        f"struct({step} AS step_no, '{source.name}' AS source_name, count_if({of_source(source)}) AS rows_saved)"
+    steps = (
+        record(step_no=F.lit(step), source_name=F.lit(source.name), rows_saved=F.count_if(of_source(source)))
         for step, source in enumerate(order, 1)
     )
+    outcome = (
+        F.when(F.col("rows_saved") > 0, "loaded")
+        .when(F.col("step_no") == F.array_position("steps.rows_saved", 0), "stopped")
+        .otherwise("skipped")
+    )
     return (
         saved.select("market_id", "source_name")
         .unionByName(markets.select("market_id"), allowMissingColumns=True)
         .groupBy("market_id")
-        .agg(*exprs(f"array({listed(counts)}) AS steps"))
-        .selectExpr("market_id", "array_position(steps.rows_saved, 0L) AS stopped_at", "inline(steps)")
-        .selectExpr(
-            "* EXCEPT (stopped_at)",
-            """CASE
-                WHEN rows_saved > 0 THEN 'loaded'
-                WHEN step_no = stopped_at THEN 'stopped'
-                ELSE 'skipped'
-            END AS outcome""",
-        )
+        .agg(F.array(*steps).alias("steps"))
+        .select("*", F.inline("steps"))
+        .withColumn("outcome", outcome)
+        .drop("steps")
     )
 
 
@@ -122,16 +130,19 @@ def split_date_ranges(
 
     A window must end after the range's first day, so that day is left out when it would make a window of its own.
     """
+    offsets = F.sequence(F.lit(0), F.col("days_back") - 1, F.lit(chunk_days))
+    chunk_end = F.date_sub("end_date", "offset")
+    chunk_start = F.greatest(F.date_sub(chunk_end, chunk_days - 1), F.date_sub("end_date", "days_back"))
     return (
-        requests.selectExpr("request_id", "market_id", "end_date", f"coalesce(days_back, {default_days}) AS days_back")
+        requests.fillna(default_days, subset=["days_back"])
         .where("end_date IS NOT NULL AND days_back > 0")
-        .selectExpr("*", f"posexplode(sequence(0, days_back - 1, {chunk_days})) AS (pos, skipped)")
-        .selectExpr(
+        .select("*", F.posexplode(offsets).alias("pos", "offset"))
+        .select(
             "request_id",
             "market_id",
-            "pos + 1 AS chunk_no",
-            f"date_sub(end_date, skipped + least(days_back - skipped, {chunk_days - 1})) AS chunk_start",
-            "date_sub(end_date, skipped) AS chunk_end",
+            (F.col("pos") + 1).alias("chunk_no"),
+            chunk_start.alias("chunk_start"),
+            chunk_end.alias("chunk_end"),
+            F.concat_ws(" ", format_iso_date(chunk_start), format_iso_date(chunk_end)).alias("timeframe"),
         )
-        .selectExpr("*", f"{format_iso_date('chunk_start')} || ' ' || {format_iso_date('chunk_end')} AS timeframe")
     )

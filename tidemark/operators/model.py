@@ -11,133 +11,131 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_MARKET, FEATURES, LAG_ROWS, PROXIES
-from tidemark.functions.components import FITTED_TYPE, MODEL_TYPE, fit_and_score, fit_models_at_lags
+from tidemark.functions.components import FITTED_TYPE, MOMENTS_TYPE, describe, fit_and_score
 from tidemark.functions.matrices import matrix_udf
-from tidemark.functions.scalars import exprs, listed, text_array
-from tidemark.functions.series import Series
+from tidemark.functions.numbers import or_zero
+from tidemark.operators.panel import MARKET_DATES
 
-EXPLAINED_VARIANCE = "try_divide(model.eigenvalue[0], model.varying)"
-LAGGED_PROXIES = f"size(filter(model.chosen, feature -> feature >= {len(PROXIES)}))"
+
+def sentiment_index(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
+    """Fit and score every market of ``panel`` on its whole history."""
+    return score(fit(market_features(panel, lag_rows)))
+
+
+def market_features(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
+    """The packed features of the markets that are long enough for a model."""
+    return pack_days(add_lags(panel, lag_rows)).where(long_enough(lag_rows))
 
 
-def add_lags(panel: DataFrame, lag_rows: int = LAG_ROWS, keys: Sequence[str] = BY_MARKET) -> DataFrame:
-    """Add ``PROXY_lag`` for each proxy. The leading zeros take part in every fit."""
-    dates = Series(keys)
-    return panel.selectExpr("*", *(f"{dates.lag_or_zero(proxy, lag_rows)} AS {proxy}_lag" for proxy in PROXIES))
+def add_lags(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
+    """Add ``PROXY_lag`` for each proxy. It is 0 on the first rows, and these zeros take part in every fit."""
+    lags = {f"{proxy}_lag": F.lag(proxy, lag_rows, 0.0).over(MARKET_DATES.window) for proxy in PROXIES}
+    return panel.withColumns(lags)
+
+
+def long_enough(lag_rows: int = LAG_ROWS) -> Column:
+    """Whether a packed series has a lag that is not one of the leading zeros."""
+    return F.size("days") > lag_rows
 
 
 def pack_days(rows: DataFrame, keys: Sequence[str] = BY_MARKET, columns: Sequence[str] = FEATURES) -> DataFrame:
     """One row per series, whose ``days`` hold each ``obs_date``, in order, with its ``columns`` as the array ``x``."""
-    day = f"struct(obs_date, array({listed(columns)}) AS x)"
-    return rows.groupBy(*keys).agg(*exprs(f"sort_array(collect_list({day})) AS days"))
+    day = F.struct("obs_date", F.array(*columns).alias("x"))
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(day)).alias("days"))
 
 
-def long_enough(lag_rows: int = LAG_ROWS) -> str:
-    """Whether a packed series has a lag that is not one of the leading zeros."""
-    return f"size(days) > {lag_rows}"
+def day_matrix() -> Column:
+    """The values of a packed series, row by row, as a :func:`~tidemark.functions.matrices.matrix_udf` takes them."""
+    return F.flatten("days.x")
 
 
-def market_features(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
-    """The packed features of the markets that are long enough for a model."""
-    return pack_days(add_lags(panel, lag_rows)).where(long_enough(lag_rows))
+def unpack_days(packed: DataFrame) -> DataFrame:
+    """One row per day again, with ``obs_date``, ``x``, its ``day_no`` from 0 and the other columns of its series."""
+    return packed.select("*", F.posexplode("days").alias("day_no", "day")).selectExpr("* EXCEPT (days, day)", "day.*")
+
+
+def with_moments(packed: DataFrame) -> DataFrame:
+    """Add the ``moments`` of each packed series: its features' means, deviations and correlations."""
+    return packed.withColumn("moments", matrix_udf(describe, len(FEATURES), MOMENTS_TYPE)(day_matrix()))
 
 
 def fit(packed: DataFrame, lagged: Collection[str] | None = None) -> DataFrame:
-    """Add the ``model`` fitted to each packed series, and the ``scores`` that it gives the days.
+    """Add the ``model`` fitted to each packed series, with the days' ``first_scores`` and final ``scores``.
 
     Stage one chooses the proxies that enter with their lag, unless they are given as ``lagged``.
     """
     if unknown := set(lagged or ()).difference(PROXIES):
-        raise ValueError(f"Not among the proxies: {listed(sorted(unknown))}.")
+        raise ValueError(f"Not among the proxies: {', '.join(sorted(unknown))}.")
     takes_lag = None if lagged is None else [proxy in lagged for proxy in PROXIES]
     fit_one = matrix_udf(partial(fit_and_score, takes_lag=takes_lag), len(FEATURES), FITTED_TYPE)
-    return packed.withColumn("fit", fit_one(F.flatten("days.x"))).selectExpr("* EXCEPT (fit)", "fit.*")
+    return packed.withColumn("fit", fit_one(day_matrix())).select(*packed.columns, "fit.*")
 
 
-def fit_at_lags(packed: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """One ``model`` per series and ``lag_rows``, for series packed without lags. The days cross to Python once."""
-    fit_all = matrix_udf(partial(fit_models_at_lags, lags=list(lags)), len(PROXIES), f"ARRAY<STRUCT<{MODEL_TYPE}>>")
-    return (
-        packed.withColumn("models", fit_all(F.flatten("days.x")))
-        .selectExpr("*", f"posexplode(array({listed(lags)})) AS (variant, lag_rows)")
-        .selectExpr("* EXCEPT (models, variant)", "models[variant] AS model")
+def score(fitted: DataFrame) -> DataFrame:
+    """The index: per market and date, the current proxies, the sentiment and its change from the previous row."""
+    sentiment, previous = F.get("scores", "day_no"), F.get("scores", F.col("day_no") - 1)
+    return unpack_days(fitted).select(
+        "market_id",
+        "obs_date",
+        *map(current_value, PROXIES),
+        sentiment.alias("sentiment"),
+        (sentiment - previous).alias("sentiment_delta"),
     )
 
 
-def standard_score(feature: object, moments: str = "model") -> str:
-    """A packed ``day``'s standard score in the ``feature``-th column; 0 if that column is constant."""
-    return f"coalesce(try_divide(day.x[{feature}] - {moments}.mean[{feature}], {moments}.std[{feature}]), 0D)"
-
-
-def contribution(proxy_no: int) -> str:
-    """What one proxy adds to a packed ``day``'s sentiment."""
-    return f"model.loading[{proxy_no}] * {standard_score(f'model.chosen[{proxy_no}]')}"
-
-
-SENTIMENT = " + ".join(map(contribution, range(len(PROXIES))))
-
-
-def each_day(*columns: str) -> str:
-    """A generator that unpacks ``days`` into rows of ``obs_date`` and the ``columns`` computed from each ``day``.
-
-    They are evaluated inside the array. On the unpacked rows, their code would be too long for the JVM to compile.
-    """
-    return f"inline(transform(days, day -> struct(day.obs_date, {listed(columns)})))"
+def current_value(proxy: str) -> Column:
+    """An unpacked day's value of ``proxy``, under that name."""
+    return F.get("x", FEATURES.index(proxy)).alias(proxy)
 
 
-def apply_model(packed: DataFrame, sentiment: str = SENTIMENT) -> DataFrame:
-    """Add the ``scores`` of packed series under a model that was fitted elsewhere."""
-    return packed.selectExpr("*", f"transform(days, day -> {sentiment}) AS scores")
+def standard_score(feature: Column | int, moments: str = "model") -> Column:
+    """An unpacked day's standard score in the ``feature``-th column; 0 if that column is constant."""
+    value, mean, std = (F.get(values, feature) for values in ("x", f"{moments}.mean", f"{moments}.std"))
+    return or_zero(F.try_divide(value - mean, std))
 
 
-def score(fitted: DataFrame, keep: Sequence[str] = BY_MARKET) -> DataFrame:
-    """The index: per series and date, the current proxies, the sentiment and its change from the previous row."""
-    return fitted.selectExpr(*keep, "scores", "posexplode(days) AS (pos, day)").selectExpr(
-        *keep,
-        "day.obs_date",
-        *(f"day.x[{number}] AS {proxy}" for number, proxy in enumerate(PROXIES)),
-        "scores[pos] AS sentiment",
-        "scores[pos] - get(scores, pos - 1) AS sentiment_delta",
-    )
+def contribution(proxy: str) -> Column:
+    """What one proxy adds to an unpacked day's sentiment under its ``model``."""
+    number = PROXIES.index(proxy)
+    return F.get("model.loading", number) * standard_score(F.get("model.chosen", number))
 
 
-def sentiment_index(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
-    """Fit and score every market of ``panel`` on its whole history."""
-    return score(fit(market_features(panel, lag_rows)))
+def variance_ratio() -> Column:
+    """The share of the chosen columns' variance that a ``model`` explains; null if they have none."""
+    return F.try_divide(F.get("model.eigenvalue", 0), "model.varying").alias("explained_variance_ratio")
 
 
 def per_proxy(fitted: DataFrame) -> DataFrame:
-    """Seven rows per model: ``proxy``, its ``number``, its chosen ``feature`` and which side was ``selected``."""
-    return (
-        fitted.selectExpr("*", f"posexplode({text_array(PROXIES)}) AS (number, proxy)")
-        .selectExpr("*", "model.chosen[number] AS feature")
-        .selectExpr("*", "IF(feature = number, 'current', 'lag') AS selected")
-    )
+    """Seven rows per model: ``proxy``, its ``number``, its chosen ``feature``, the ``selected`` side, ``loading``."""
+    feature = F.get("model.chosen", "number")
+    selected = F.when(feature < len(PROXIES), "current").otherwise("lag")
+    proxies = fitted.select("*", F.posexplode(F.lit(list(PROXIES))).alias("number", "proxy"))
+    return proxies.withColumns({"feature": feature, "selected": selected, "loading": F.get("model.loading", "number")})
 
 
 def lead_lag_choices(fitted: DataFrame) -> DataFrame:
     """Stage one: how closely each proxy's current and lagged column track the first score, and which was kept."""
-    return per_proxy(fitted).selectExpr(
+    return per_proxy(fitted).select(
         "market_id",
         "proxy",
-        "model.strength[number] AS corr_current",
-        f"model.strength[number + {len(PROXIES)}] AS corr_lag",
+        F.get("model.strength", "number").alias("corr_current"),
+        F.get("model.strength", F.col("number") + len(PROXIES)).alias("corr_lag"),
         "selected",
     )
 
 
-def loadings(fitted: DataFrame, keys: Sequence[str] = BY_MARKET) -> DataFrame:
+def loadings(fitted: DataFrame) -> DataFrame:
     """Stage two: each chosen column's scaling and loading, and the share of variance that the index explains."""
-    return per_proxy(fitted).selectExpr(
-        *keys,
+    return per_proxy(fitted).select(
+        "market_id",
         "proxy",
         "selected",
-        "model.mean[feature] AS feature_mean",
-        "model.std[feature] AS feature_std",
-        "model.loading[number] AS loading",
-        f"{EXPLAINED_VARIANCE} AS explained_variance_ratio",
+        F.get("model.mean", "feature").alias("feature_mean"),
+        F.get("model.std", "feature").alias("feature_std"),
+        "loading",
+        variance_ratio(),
     )

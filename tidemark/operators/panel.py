@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.catalog import ALL_SOURCES, BY_MARKET, LAG_ROWS, PROXIES, SOURCES, VOLATILITY_ROWS
-from tidemark.functions.scalars import exprs, finite_doubles, is_finite, listed, percent_of_max
+from tidemark.catalog import ALL_SOURCES, BY_MARKET, PROXIES, SOURCES, VOLATILITY_ROWS
+from tidemark.functions.columns import record
+from tidemark.functions.numbers import finite, is_finite, percent_of_max
 from tidemark.functions.series import Series
-from tidemark.operators.reconcile import PRECEDENCE, has_source, on_market_dates, sources_seen
+from tidemark.operators.reconcile import has_source, line_precedence, on_market_dates, sources_seen
 
 MARKET_DATES = Series(BY_MARKET)
 
@@ -22,73 +24,66 @@ MARKET_DATES = Series(BY_MARKET)
 CARRIED_PROXY = "search_interest"
 
 
-def source_coverage(lines: DataFrame) -> DataFrame:
-    """Per market, the set of its ``sources`` and the names of its ``missing_sources``. Reads no measure."""
-    missing = listed(f"IF({has_source(source)}, NULL, '{source.name}')" for source in SOURCES)
-    coverage = lines.groupBy("market_id").agg(*exprs(f"{sources_seen()} AS sources"))
-    return coverage.selectExpr("*", f"concat_ws(',', {missing}) AS missing_sources")
-
-
-def build_outcome(has_all_sources: str, panel_rows: str, lag_rows: int = LAG_ROWS) -> str:
-    """'built', or why a market gets no index: 'missing_source' or 'too_short'."""
-    return f"IF({has_all_sources}, IF({panel_rows} > {lag_rows}, 'built', 'too_short'), 'missing_source')"
+def proxy_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
+    """The scaled and filled panel of every market that has all four sources."""
+    return scale_and_fill(raw_panel(aligned, window_rows))
 
 
 def complete_markets(aligned: DataFrame) -> DataFrame:
     """The market dates of the markets that have all four sources, on whatever dates."""
-    flagged = aligned.selectExpr("*", f"{MARKET_DATES.whole('bit_or(sources)')} AS market_sources")
-    return on_market_dates(flagged.where(f"market_sources = {ALL_SOURCES}"))
+    is_complete = F.bit_or("sources").over(MARKET_DATES.whole) == ALL_SOURCES
+    return on_market_dates(aligned.withColumn("is_complete", is_complete).where("is_complete"))
 
 
 def raw_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
     """The panel's rows before scaling and filling: those with a volatility of the price level."""
     volatility = MARKET_DATES.rolling_std("price_index", window_rows)
-    return complete_markets(aligned).selectExpr("*", f"{volatility} AS volatility").where(is_finite("volatility"))
+    return complete_markets(aligned).withColumn("volatility", volatility).where(is_finite("volatility"))
 
 
 def scale_and_fill(
-    rows: DataFrame, keys: Sequence[str] = BY_MARKET, scale: Callable[[str, str], str] = percent_of_max
+    rows: DataFrame, keys: Sequence[str] = BY_MARKET, scale: Callable[[Column, Column], Column] = percent_of_max
 ) -> DataFrame:
     """Scale each proxy of a raw panel by its maximum, carry search interest forward and fill the rest with 0."""
     dates = Series(keys)
-    with_peaks = rows.selectExpr(
-        *keys,
-        "obs_date",
-        *(f"{dates.forward_fill(proxy)} AS {proxy}" if proxy == CARRIED_PROXY else proxy for proxy in PROXIES),
-        *(f"{dates.whole(f'max({proxy})')} AS peak_{proxy}" for proxy in PROXIES),
+    peaks = {f"peak_{proxy}": F.max(proxy).over(dates.whole) for proxy in PROXIES}
+    scaled = (scale(F.col(proxy), F.col(f"peak_{proxy}")).alias(proxy) for proxy in PROXIES)
+    return (
+        rows.withColumns({**peaks, CARRIED_PROXY: dates.forward_fill(CARRIED_PROXY)})
+        .select(*keys, "obs_date", *scaled)
+        .fillna(0.0, subset=list(PROXIES))
     )
-    scaled = (f"coalesce({scale(proxy, f'peak_{proxy}')}, 0D) AS {proxy}" for proxy in PROXIES)
-    return with_peaks.selectExpr(*keys, "obs_date", *scaled)
+
+
+def source_coverage(lines: DataFrame) -> DataFrame:
+    """Per market, the set of its ``sources`` and the names of its ``missing_sources``. Reads no measure."""
+    missing = (F.when(~has_source(source), source.name) for source in SOURCES)
+    return lines.groupBy("market_id").agg(sources_seen()).withColumn("missing_sources", F.concat_ws(",", *missing))
 
 
 def proxy_peaks(rows: DataFrame) -> DataFrame:
     """The maximum that each proxy of a raw panel is scaled by, in its own unit, and the first date that reaches it."""
-    peaks = listed(
-        f"struct('{proxy}' AS proxy, max({proxy}) AS peak_value, min_by(obs_date, "
-        f"IF({proxy} IS NULL, NULL, struct(-{proxy}, obs_date))) AS peak_date)"
-        for proxy in PROXIES
-    )
-    return rows.groupBy("market_id").agg(*exprs(f"array({peaks}) AS peaks")).selectExpr("market_id", "inline(peaks)")
 
+    def peak(proxy: str) -> Column:
+        highest_first = F.when(F.isnotnull(proxy), F.struct(F.negative(proxy), "obs_date"))
+        return record(proxy=F.lit(proxy), peak_value=F.max(proxy), peak_date=F.min_by("obs_date", highest_first))
 
-def proxy_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
-    """The scaled and filled panel of every market that has all four sources."""
-    return scale_and_fill(raw_panel(aligned, window_rows))
+    peaks = rows.groupBy("market_id").agg(F.array(*map(peak, PROXIES)).alias("peaks"))
+    return peaks.select("market_id", F.inline_outer("peaks"))
 
 
 def revised_volatility(earlier: DataFrame, new: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
     """The price and its unscaled rolling deviation on every date whose window holds one of the ``new`` market lines."""
+    lines = earlier.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     return (
-        earlier.selectExpr("*", "false AS is_new")
-        .unionByName(new.selectExpr("*", "true AS is_new"))
-        .groupBy("market_id", "obs_date")
-        .agg(*exprs(f"min_by(price_index, {PRECEDENCE}) AS price_index", "bool_or(is_new) AS is_new"))
-        .selectExpr(
-            "* EXCEPT (is_new)",
-            f"{MARKET_DATES.rolling_std('price_index', window_rows)} AS volatility",
-            f"{MARKET_DATES.rolling('bool_or(is_new)', window_rows)} AS is_revised",
+        lines.groupBy("market_id", "obs_date")
+        .agg(F.min_by("price_index", line_precedence()).alias("price_index"), F.bool_or("is_new").alias("is_new"))
+        .withColumns(
+            {
+                "volatility": MARKET_DATES.rolling_std("price_index", window_rows),
+                "is_revised": F.bool_or("is_new").over(MARKET_DATES.last(window_rows)),
+            }
         )
         .where("is_revised")
-        .drop("is_revised")
-        .transform(finite_doubles)
+        .select("market_id", "obs_date", "price_index", finite("volatility").alias("volatility"))
     )

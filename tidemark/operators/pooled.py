@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.catalog import FEATURES, PROXIES
 from tidemark.functions.components import model_from_moments, to_correlation
-from tidemark.functions.scalars import double, exprs
 from tidemark.operators import model
+from tidemark.operators.panel import MARKET_DATES
+
+POOL_REPORT_SCHEMA = "proxy STRING, selected STRING, loading DOUBLE, explained_variance_ratio DOUBLE"
 
 
 def fit_pool(described: DataFrame) -> dict:
     """Fit both stages to the pooled standard scores of packed markets that carry their ``moments``."""
     width = len(FEATURES)
     cells = (
-        described.selectExpr("size(days) AS weight", "moments.correlation")
-        .selectExpr("weight", "posexplode(correlation) AS (cell_no, value)")
+        described.withColumn("weight", F.size("days"))
+        .select("weight", F.posexplode("moments.correlation").alias("cell_no", "value"))
         .groupBy("cell_no")
-        .agg(*exprs("sum(weight * value) / sum(weight) AS covariance"))
+        .agg(F.expr("sum(weight * value) / sum(weight)"))
     )
     covariance = np.zeros((width, width))
     for cell_no, value in cells.collect():
@@ -33,16 +36,13 @@ def fit_pool(described: DataFrame) -> dict:
 
 def score_pool(described: DataFrame, pool: dict) -> DataFrame:
     """Every market's sentiment and its change under the model from :func:`fit_pool`."""
-    terms = [
-        f"{double(loading / pool['std'][feature])} * {model.standard_score(feature, 'moments')}"
+    terms = (
+        model.standard_score(int(feature), "moments") * float(loading / pool["std"][feature])
         for feature, loading in zip(pool["chosen"], pool["loading"])
         if loading
-    ]
-    scores = model.score(model.apply_model(described, sentiment=" + ".join(terms) or "0D"))
-    return scores.select("market_id", "obs_date", "sentiment", "sentiment_delta")
-
-
-POOL_REPORT_SCHEMA = "proxy STRING, selected STRING, loading DOUBLE, explained_variance_ratio DOUBLE"
+    )
+    scores = model.unpack_days(described).select("market_id", "obs_date", sum(terms, F.lit(0.0)).alias("sentiment"))
+    return scores.withColumn("sentiment_delta", MARKET_DATES.difference("sentiment"))
 
 
 def pool_report(pool: dict) -> list[tuple]:

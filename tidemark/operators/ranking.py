@@ -1,52 +1,56 @@
-"""First, last, top-n and position within a group, for groups of any size."""
+"""First, last, top-n and position within a group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import exprs, listed
+from tidemark.functions.columns import ColumnOrName
+from tidemark.functions.numbers import whole_part
 from tidemark.functions.series import Series
 from tidemark.session import checkpointed
 
 
-def first_by(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def first_by(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each group's row with the least ``order``, nulls included.
 
     Rows that tie on ``order`` must be copies. As an aggregate, this leaves one row per group and
     task before the shuffle, so a hot group or a flood of copies costs nothing extra.
     """
-    return rows.groupBy(*keys).agg(*exprs(*(f"min_by({name}, {order}) AS {name}" for name in columns)))
+    return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in columns))
 
 
-def last_by(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def last_by(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, columns: Sequence[str]) -> DataFrame:
     """Like :func:`first_by`, for the greatest ``order``."""
-    return rows.groupBy(*keys).agg(*exprs(*(f"max_by({name}, {order}) AS {name}" for name in columns)))
+    return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in columns))
 
 
-def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str = "rank") -> DataFrame:
+def top_n(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], n: int, rank: str = "rank"
+) -> DataFrame:
     """Each group's first ``n`` rows by ``order``, numbered from 1 in the column ``rank``.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark cuts every task's share
-    of a group to ``n`` rows before the shuffle.
+    of a group to ``n`` rows before the shuffle, so groups may be of any size.
     """
-    return rows.selectExpr("*", f"{Series(keys, order).row_number()} AS {rank}").where(f"{rank} <= {n}")
+    return rows.withColumn(rank, Series(keys, order).row_number()).where(F.col(rank) <= n)
 
 
-def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Each group's first row by ``order``. For text or many columns, this shuffles less than :func:`first_by`."""
     return top_n(rows, keys, order, 1).drop("rank")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``. A group must fit into one task."""
-    group = Series(keys, listed(order))
-    position = f"bigint({group.row_number()} - 1)"
-    return rows.selectExpr("*", f"{position} AS position", f"{group.whole('count(*)')} AS group_size")
+    group = Series(keys, order)
+    position = (group.row_number() - 1).cast("long")
+    return rows.withColumns({"position": position, "group_size": F.count("*").over(group.whole)})
 
 
-def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The same as :func:`number_rows`, for groups of any size.
 
     A window would sort a whole group in one task. Here a range shuffle cuts large groups into
@@ -56,28 +60,19 @@ def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     placed = checkpointed(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS slice_no", "monotonically_increasing_id() AS place")
+        .withColumns({"slice_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    group = Series(keys, "slice_no")
+    group = Series(keys, ["slice_no"])
+    rows_before = F.sum("size").over(group.so_far) - F.col("size")
     slices = (
         placed.groupBy(*keys, "slice_no")
-        .agg(*exprs("count(*) AS size", "min(place) AS first_place"))
-        .selectExpr(
-            *keys,
-            "slice_no",
-            f"{group.running('sum(size)')} - size - first_place AS shift",
-            f"{group.whole('sum(size)')} AS group_size",
-        )
+        .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
+        .withColumns({"shift": rows_before - F.col("first_place"), "group_size": F.sum("size").over(group.whole)})
     )
-    numbered = placed.join(slices, [*keys, "slice_no"])
-    return numbered.selectExpr(*rows.columns, "place + shift AS position", "group_size")
+    position = F.col("place") + F.col("shift")
+    return placed.join(slices, [*keys, "slice_no"]).select(*rows.columns, position.alias("position"), "group_size")
 
 
-def quantile_of(position: str, size: str, quantiles: int = 5) -> str:
-    """Which of ``quantiles`` equal parts, from 1, holds ``position``, counted from 0 among ``size`` rows."""
-    return f"int(1 + ({quantiles} * ({position})) DIV {size})"
-
-
-def in_order(*terms: str) -> str:
-    """One sort key that compares ``terms`` from left to right."""
-    return f"struct({listed(terms)})"
+def quantile_no(quantiles: int) -> Column:
+    """Which of ``quantiles`` equal parts of its group, from 1, holds a numbered row."""
+    return whole_part(quantiles * F.col("position"), F.col("group_size")) + 1

@@ -6,34 +6,37 @@ day, then the lowest line number. Later revisions never rewrite what was first r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_SOURCE_DATE, MARKET, MEASURES, SOURCE_OF, SOURCES, STORED_PROXIES, Source
-from tidemark.functions.scalars import exprs, listed
+from tidemark.functions.columns import lookup, record
 from tidemark.operators.ranking import first_row
 
 LINE_POSITION = ("is_backfill", "run_date", "line_no")
 
-# LINE_POSITION as one BIGINT that sorts the same way. A struct would turn the hash aggregates
-# over the logs, the largest step of every build, into sorts.
-PRECEDENCE = "shiftleft(bigint(is_backfill), 62) + shiftleft(bigint(unix_date(run_date)), 32) + line_no"
 
+def line_precedence() -> Column:
+    """:data:`LINE_POSITION` as one BIGINT that sorts the same way.
 
-def of_source(source: Source) -> str:
+    A struct would turn the hash aggregates over the logs, the largest step of every build, into sorts.
+    """
+    return F.expr("shiftleft(bigint(is_backfill), 62) + shiftleft(bigint(unix_date(run_date)), 32) + line_no")
+
+
+def of_source(source: Source) -> Column:
     """Whether a snapshot line belongs to ``source``."""
-    return f"source_name = '{source.name}'"
+    return F.col("source_name") == source.name
 
 
-def has_source(source: Source) -> str:
+def has_source(source: Source) -> Column:
     """Whether the set ``sources`` holds ``source``."""
-    return f"sources & {source.bit} != 0"
+    return F.col("sources").bitwiseAND(source.bit) != 0
 
 
-def sources_seen() -> str:
-    """An aggregate over snapshot lines: the set of their sources, as the sum of their bits."""
-    cases = " ".join(f"WHEN {of_source(source)} THEN {source.bit}" for source in SOURCES)
-    return f"bit_or(CASE {cases} END)"
+def sources_seen() -> Column:
+    """An aggregate over snapshot lines: the set of their ``sources``, as the sum of their bits."""
+    return F.bit_or(lookup("source_name", {source.name: source.bit for source in SOURCES})).alias("sources")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -44,37 +47,41 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def by_proxy(lines: DataFrame) -> DataFrame:
     """One row per line and stored ``proxy`` of its source, with the ``value``, null or not."""
 
-    def cells(source: Source) -> str:
-        proxies = (name for name in source.measures if name in STORED_PROXIES)
-        return listed(f"struct('{proxy}' AS proxy, {proxy} AS value)" for proxy in proxies)
+    def cells(source: Source) -> Column:
+        return F.array(*(record(proxy=F.lit(name), value=name) for name in source.measures if name in STORED_PROXIES))
 
-    cases = " ".join(f"WHEN {of_source(source)} THEN array({cells(source)})" for source in SOURCES)
-    return lines.selectExpr(f"* EXCEPT ({listed(MEASURES)})", f"inline(CASE {cases} END)")
+    own_cells = lookup("source_name", {source.name: cells(source) for source in SOURCES})
+    return lines.select("*", F.inline(own_cells)).drop(*MEASURES)
 
 
 def winning_lines(lines: DataFrame) -> DataFrame:
     """The first line per source, market and date."""
-    return first_row(lines, BY_SOURCE_DATE, listed(LINE_POSITION))
+    return first_row(lines, BY_SOURCE_DATE, LINE_POSITION)
 
 
 def displacing_lines(candidates: DataFrame, held: DataFrame) -> DataFrame:
     """The ``candidates`` that are new or come before the line ``held`` so far. Both have one line per date."""
-    to_beat = held.selectExpr(*BY_SOURCE_DATE, f"{PRECEDENCE} AS held_precedence")
-    compared = candidates.join(to_beat, list(BY_SOURCE_DATE), "left")
-    return compared.where(f"held_precedence IS NULL OR {PRECEDENCE} < held_precedence").select(*candidates.columns)
+    to_beat = held.select(*BY_SOURCE_DATE, line_precedence().alias("to_beat"))
+    return (
+        candidates.withColumn("precedence", line_precedence())
+        .join(to_beat, list(BY_SOURCE_DATE), "left")
+        .where("to_beat IS NULL OR precedence < to_beat")
+        .select(*candidates.columns)
+    )
 
 
-def align_sources(lines: DataFrame, precedence: str = PRECEDENCE) -> DataFrame:
+def align_sources(lines: DataFrame, precedence: Column | None = None) -> DataFrame:
     """One row per market and date of any source: the winning values, and the set of ``sources`` that have the date.
 
-    One aggregate over all four sources does the work of four deduplications and three joins.
+    The line with the least ``precedence`` wins, by default :func:`line_precedence`. One aggregate
+    over all four sources does the work of four deduplications and three joins.
     """
     winners = (
-        f"min_by({proxy}, precedence) FILTER (WHERE {of_source(SOURCE_OF[proxy])}) AS {proxy}"
+        F.expr(f"min_by({proxy}, precedence) FILTER (WHERE source_name = '{SOURCE_OF[proxy].name}') AS {proxy}")
         for proxy in STORED_PROXIES
     )
-    ranked = lines.selectExpr("*", f"{precedence} AS precedence")
-    return ranked.groupBy("market_id", "obs_date").agg(*exprs(f"{sources_seen()} AS sources", *winners))
+    ranked = lines.withColumn("precedence", line_precedence() if precedence is None else precedence)
+    return ranked.groupBy("market_id", "obs_date").agg(sources_seen(), *winners)
 
 
 def on_market_dates(aligned: DataFrame) -> DataFrame:

@@ -6,45 +6,64 @@ its own peak of 100. Where two scales cover the same dates, the ratio of their v
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.catalog import BY_ATTEMPT, BY_MARKET, DEFAULTS, MARKET, SEARCH
-from tidemark.functions.scalars import exprs, finite_doubles, identifier
+from tidemark.catalog import BY_ATTEMPT, BY_MARKET, BY_RUN, DEFAULTS, MARKET, SEARCH
+from tidemark.functions.columns import quoted
+from tidemark.functions.numbers import finite_doubles, whole_part
 from tidemark.functions.series import Series
 from tidemark.operators.histories import CHUNK_DAYS, search_history
 from tidemark.operators.panel import MARKET_DATES
 from tidemark.operators.ranking import first_by
-from tidemark.operators.reconcile import PRECEDENCE, of_source
+from tidemark.operators.reconcile import line_precedence, of_source
 
-# The chunk that a stored search line came from: a backfill was fetched in windows that count back from its run day.
-STORED_CHUNK = f"IF(is_backfill, int(greatest(datediff(run_date, obs_date), 0) DIV {CHUNK_DAYS}), 0) + 1"
+_FILES = Series(BY_MARKET, ["file_no"])
+_NEWEST_CHUNK_FIRST = Series(BY_MARKET, ["chunk_no"])
 
-NEWEST_CHUNK_FIRST = Series(BY_MARKET, "chunk_no")
+
+def stored_chunk_no() -> Column:
+    """The chunk that a stored search line came from. A backfill was fetched in windows counting back from its run."""
+    age = F.greatest(F.datediff("run_date", "obs_date"), F.lit(0))
+    return F.when(F.col("is_backfill"), whole_part(age, CHUNK_DAYS) + 1).otherwise(1)
 
 
 def splice_market_history(lines: DataFrame) -> DataFrame:
     """Prices with the backfill rescaled to meet the daily prices on the first date that both cover."""
-    seam = "IF(daily_price > 0 AND backfill_price > 0, obs_date, NULL)"
-    factor = MARKET_DATES.whole(f"min_by(try_divide(daily_price, backfill_price), {seam})")
+    is_backfill, daily, backfill = F.col("is_backfill"), F.col("daily_price"), F.col("backfill_price")
+    shared_date = F.when((daily > 0) & (backfill > 0), F.col("obs_date"))
+    factor = F.min_by(F.try_divide(daily, backfill), shared_date).over(MARKET_DATES.whole)
     return (
         lines.where(of_source(MARKET))
         .groupBy("market_id", "obs_date")
         .agg(
-            *exprs(
-                f"min_by(price_index, {PRECEDENCE}) FILTER (WHERE NOT is_backfill) AS daily_price",
-                f"min_by(price_index, {PRECEDENCE}) FILTER (WHERE is_backfill) AS backfill_price",
-                "bool_and(is_backfill) AS is_backfill",
-            )
+            F.min_by("price_index", F.when(~is_backfill, line_precedence())).alias("daily_price"),
+            F.min_by("price_index", F.when(is_backfill, line_precedence())).alias("backfill_price"),
+            F.bool_and(is_backfill).alias("is_backfill"),
         )
-        .selectExpr(
+        .select(
             "market_id",
             "obs_date",
-            "is_backfill",
-            "IF(is_backfill, backfill_price, daily_price) AS price_index",
-            f"{MARKET_DATES.whole(f'min({seam})')} AS seam_date",
-            f"coalesce({factor}, 1D) AS splice_factor",
+            is_backfill,
+            F.when(is_backfill, backfill).otherwise(daily).alias("price_index"),
+            F.min(shared_date).over(MARKET_DATES.whole).alias("seam_date"),
+            F.coalesce(factor, F.lit(1.0)).alias("splice_factor"),
         )
-        .selectExpr("*", "IF(is_backfill, price_index * splice_factor, price_index) AS spliced_price")
+        .withColumn("spliced_price", F.col("price_index") * F.when(is_backfill, F.col("splice_factor")).otherwise(1.0))
+        .transform(finite_doubles)
+    )
+
+
+def chain_search_windows(lines: DataFrame) -> DataFrame:
+    """Search interest with each file scaled to match the one before. A file that has no match starts a new chain."""
+    chain = Series(("market_id", "chain_no"), ["file_no"])
+    return (
+        _linked_files(_search_file_values(lines))
+        .withColumn("chain_no", F.count_if(F.isnull("link")).over(_FILES.so_far).cast("int"))
+        .withColumn("scale_factor", F.product(F.coalesce("link", F.lit(1.0))).over(chain.so_far))
+        .select("*", F.inline("won"))
+        .withColumn("chained_interest", F.col("search_interest") * F.col("scale_factor"))
+        .select("market_id", "obs_date", "chain_no", "scale_factor", "chained_interest")
         .transform(finite_doubles)
     )
 
@@ -55,49 +74,33 @@ def _search_file_values(lines: DataFrame) -> DataFrame:
     return first_by(lines.where(of_source(SEARCH)), keys, "line_no", ["search_interest"])
 
 
-def chain_search_windows(lines: DataFrame) -> DataFrame:
-    """Search interest with each file scaled to match the one before. A file that has no match starts a new chain."""
-    file_no = Series(BY_MARKET, "is_backfill DESC, run_date").over("dense_rank()")
-    same_date = Series(("market_id", "obs_date"), "file_no")
-    shared = "previous_file = file_no - 1 AND search_interest IS NOT NULL AND previous_interest IS NOT NULL"
-    files = (
-        _search_file_values(lines)
-        .selectExpr("*", f"{file_no} AS file_no")
-        .selectExpr(
-            "*",
-            f"{same_date.lag('file_no')} AS previous_file",
-            f"{same_date.lag('search_interest')} AS previous_interest",
-            f"{same_date.whole('min_by(file_no, struct(is_backfill, run_date))')} AS winning_file",
+def _linked_files(values: DataFrame) -> DataFrame:
+    """One row per file, backfills first: the dates that it ``won``, and the ``link`` to the previous file's scale."""
+    file_no, interest = F.col("file_no"), F.col("search_interest")
+    same_date = Series(("market_id", "obs_date"), ["file_no"])
+    is_shared = (same_date.lag(file_no) == file_no - 1) & interest.isNotNull()
+    own_sum, previous_sum = F.sum(F.when(F.isnotnull("previous"), interest)), F.sum("previous")
+    return (
+        values.withColumn("file_no", F.dense_rank().over(Series(BY_MARKET, [F.desc("is_backfill"), "run_date"]).window))
+        .withColumns(
+            {
+                "previous": F.when(is_shared, same_date.lag(interest)),
+                "wins": file_no == F.min_by(file_no, F.struct("is_backfill", "run_date")).over(same_date.whole),
+            }
         )
         .groupBy("market_id", "file_no")
         .agg(
-            *exprs(
-                f"sum(search_interest) FILTER (WHERE {shared}) AS own_sum",
-                f"sum(previous_interest) FILTER (WHERE {shared}) AS previous_sum",
-                "collect_list(struct(obs_date, search_interest)) FILTER (WHERE file_no = winning_file) AS won",
-            )
+            F.when((own_sum > 0) & (previous_sum > 0), F.try_divide(previous_sum, own_sum)).alias("link"),
+            F.collect_list(F.when(F.col("wins"), F.struct("obs_date", interest))).alias("won"),
         )
     )
-    return (
-        files.selectExpr("*", "IF(own_sum > 0 AND previous_sum > 0, previous_sum / own_sum, NULL) AS link")
-        .selectExpr(
-            "*",
-            f"int({Series(BY_MARKET, 'file_no').running('count_if(link IS NULL)')}) AS chain_no",
-            "coalesce(link, 1D) AS step",
-        )
-        .withColumn("scale_factor", Series(("market_id", "chain_no"), "file_no").running_product("step"))
-        .selectExpr("market_id", "chain_no", "scale_factor", "inline(won)")
-        .selectExpr("*", "search_interest * scale_factor AS chained_interest")
-        .select("market_id", "obs_date", "chain_no", "scale_factor", "chained_interest")
-        .transform(finite_doubles)
-    )
 
 
 def without_scale_breaks(lines: DataFrame, aligned: DataFrame) -> DataFrame:
     """The ``aligned`` sources with spliced prices and chained search interest in place of the stored values."""
     date = ["market_id", "obs_date"]
-    prices = splice_market_history(lines).selectExpr(*date, "spliced_price AS price_index")
-    interest = chain_search_windows(lines).selectExpr(*date, "chained_interest AS search_interest")
+    prices = splice_market_history(lines).select(*date, F.col("spliced_price").alias("price_index"))
+    interest = chain_search_windows(lines).select(*date, F.col("chained_interest").alias("search_interest"))
     return aligned.drop("price_index", "search_interest").join(prices, date, "left").join(interest, date, "left")
 
 
@@ -116,68 +119,58 @@ def align_search_chunks(
     """
     history = search_history(exports, keyword, days)
     links = _chunk_links(history, _search_series(exports, lines, keyword))
-    log_scale = NEWEST_CHUNK_FIRST.running("sum(coalesce(by_overlap, at_border, 0D))")
-    overall_peak = NEWEST_CHUNK_FIRST.whole("max(peak * scale)")
+    log_scale = F.sum(F.coalesce("by_overlap", "at_border", F.lit(0.0))).over(_NEWEST_CHUNK_FIRST.so_far)
+    overall_peak = F.max(F.col("peak") * F.col("scale")).over(_NEWEST_CHUNK_FIRST.whole)
+    evidence = (
+        F.when(F.isnull("newer_chunk"), "anchor")
+        .when(F.isnotnull("by_overlap"), "overlap")
+        .when(F.isnotnull("at_border"), "continuity")
+        .otherwise("none")
+    )
+    aligned = F.col("search_interest") * F.col("scale_factor")
     return (
         _chunks(history)
         .join(links, ["market_id", "chunk_no", "newer_chunk"], "left")
-        .selectExpr("*", f"exp({log_scale}) AS scale")
-        .selectExpr("*", f"coalesce(try_divide(100 * scale, {overall_peak}), 1D) AS scale_factor")
-        .selectExpr("*", "inline(days)")
-        .selectExpr(
-            "market_id",
-            "run_date",
-            "obs_date",
-            "chunk_no",
-            "search_interest",
-            "scale_factor",
-            "least(search_interest * scale_factor, IF(search_interest IS NULL, NULL, 100D)) AS aligned_interest",
-            """CASE
-                WHEN newer_chunk IS NULL THEN 'anchor'
-                WHEN by_overlap IS NOT NULL THEN 'overlap'
-                WHEN at_border IS NOT NULL THEN 'continuity'
-                ELSE 'none'
-            END AS evidence""",
-        )
+        .withColumns({"scale": F.exp(log_scale), "evidence": evidence})
+        .withColumn("scale_factor", F.coalesce(F.try_divide(100 * F.col("scale"), overall_peak), F.lit(1.0)))
+        .select("*", F.inline("days"))
+        # Rounding can lift the peak a hair above 100.
+        .withColumn("aligned_interest", F.when(aligned > 100, 100.0).otherwise(aligned))
+        .select(*BY_RUN, "obs_date", "chunk_no", "search_interest", "scale_factor", "aligned_interest", "evidence")
     )
 
 
 def _chunks(history: DataFrame) -> DataFrame:
     """One row per chunk, with its ``days`` and the log factor that would make it meet the ``newer_chunk``."""
-    positive = "FILTER (WHERE search_interest > 0)"
+    interest = F.col("search_interest")
+    positive_date = F.when(interest > 0, F.col("obs_date"))
     return (
-        history.groupBy("market_id", "run_date", "chunk_no")
+        history.groupBy(*BY_RUN, "chunk_no")
         .agg(
-            *exprs(
-                f"min_by(search_interest, obs_date) {positive} AS opening",
-                f"max_by(search_interest, obs_date) {positive} AS closing",
-                f"max(search_interest) {positive} AS peak",
-                "collect_list(struct(obs_date, search_interest)) AS days",
-            )
+            F.min_by(interest, positive_date).alias("opening"),
+            F.max_by(interest, positive_date).alias("closing"),
+            F.max(F.when(interest > 0, interest)).alias("peak"),
+            F.collect_list(F.struct("obs_date", interest)).alias("days"),
         )
-        .selectExpr(
-            "*",
-            f"{NEWEST_CHUNK_FIRST.lag('chunk_no')} AS newer_chunk",
-            f"ln({NEWEST_CHUNK_FIRST.lag('opening')} / closing) AS at_border",
+        .withColumns(
+            {
+                "newer_chunk": _NEWEST_CHUNK_FIRST.lag("chunk_no"),
+                "at_border": F.ln(_NEWEST_CHUNK_FIRST.lag("opening") / F.col("closing")),
+            }
         )
     )
 
 
 def _search_series(exports: DataFrame, lines: DataFrame, keyword: str) -> DataFrame:
     """The positive values of every exported or stored stretch that has one scale throughout, named by ``series``."""
-    exported = exports.selectExpr(
-        *BY_ATTEMPT, "is_backfill", "chunk_no", "obs_date", f"double({identifier(keyword)}) AS search_interest"
-    ).distinct()
-    stored = _search_file_values(lines).selectExpr("*", f"{STORED_CHUNK} AS chunk_no")
+    value = F.col(quoted(keyword)).cast("double").alias("value")
+    exported = exports.select(*BY_ATTEMPT, "is_backfill", "chunk_no", "obs_date", value).distinct()
+    stored = _search_file_values(lines).withColumns({"chunk_no": stored_chunk_no(), "value": F.col("search_interest")})
     return (
         exported.unionByName(stored, allowMissingColumns=True)
-        .where("search_interest > 0")
-        .selectExpr(
-            "market_id",
-            "obs_date",
-            "struct(is_backfill, run_date, fetched_at, chunk_no) AS series",
-            "search_interest AS value",
-        )
+        .where("value > 0")
+        .withColumn("series", F.struct("is_backfill", "run_date", "fetched_at", "chunk_no"))
+        .select("market_id", "obs_date", "series", "value")
     )
 
 
@@ -186,18 +179,20 @@ def _chunk_links(history: DataFrame, series: DataFrame) -> DataFrame:
 
     A series weighs by the precision of its estimate, which the smaller of its two overlaps limits.
     """
-    along = Series(("market_id", "series"), "chunk_no")
+    along = Series(("market_id", "series"), ["chunk_no"])
+    log_ratio = F.ln(F.col("value") / F.col("search_interest"))
     return (
         series.join(history.where("search_interest > 0"), ["market_id", "obs_date"])
         .groupBy("market_id", "series", "chunk_no")
-        .agg(*exprs("median(ln(value / search_interest)) AS log_ratio", "count(*) AS dates"))
-        .selectExpr(
-            "*",
-            f"{along.lag('chunk_no')} AS newer_chunk",
-            f"{along.difference('log_ratio')} AS link",
-            f"1 / (1 / dates + 1 / {along.lag('dates')}) AS weight",
+        .agg(F.median(log_ratio).alias("log_ratio"), F.count("*").alias("dates"))
+        .withColumns(
+            {
+                "newer_chunk": along.lag("chunk_no"),
+                "link": along.difference("log_ratio"),
+                "weight": 1 / (1 / F.col("dates") + 1 / along.lag("dates")),
+            }
         )
         .where("newer_chunk IS NOT NULL")
         .groupBy("market_id", "chunk_no", "newer_chunk")
-        .agg(*exprs("sum(link * weight) / sum(weight) AS by_overlap"))
+        .agg(F.expr("sum(link * weight) / sum(weight)").alias("by_overlap"))
     )

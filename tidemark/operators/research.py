@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_MARKET, BY_RUN
-from tidemark.functions.scalars import exprs, finite_doubles, growth_rate
+from tidemark.functions.numbers import finite_doubles, growth_rate
 from tidemark.functions.series import Series
 from tidemark.functions.statistics import correlation, varies
 from tidemark.operators.coins import BY_COIN, COIN_DAYS, day_quotes
 from tidemark.operators.panel import MARKET_DATES
-from tidemark.operators.ranking import number_large_groups, number_rows, quantile_of
+from tidemark.operators.ranking import number_large_groups, number_rows, quantile_no
 from tidemark.operators.skew import ROWS_PER_TASK, hot_markets, replicated, salted, split_off_hot_markets
 
 # Sentiment has mean 0, and anything this close to 0 is rounding noise.
 NEUTRAL = 1e-9
-REGIME = f"IF(sentiment > {NEUTRAL}, 'high', 'low')"
+QUINTILES = 5
 
 
-def _denoised(value: str) -> str:
-    return f"IF(abs({value}) < {NEUTRAL}, 0D, {value})"
+def _regime() -> Column:
+    return F.when(F.col("sentiment") > NEUTRAL, "high").otherwise("low").alias("regime")
+
+
+def _denoised(value: Column) -> Column:
+    return F.when(F.abs(value) < NEUTRAL, 0.0).otherwise(value)
 
 
 def with_segment(rows: DataFrame, markets: DataFrame) -> DataFrame:
@@ -30,124 +35,121 @@ def with_segment(rows: DataFrame, markets: DataFrame) -> DataFrame:
 
 def revisions(old_index: DataFrame, new_index: DataFrame) -> DataFrame:
     """Two editions of the index side by side, with the change from the old to the new."""
-    old = old_index.selectExpr("market_id", "obs_date", "sentiment AS old_sentiment")
-    new = new_index.selectExpr("market_id", "obs_date", "sentiment AS new_sentiment")
+    old = old_index.select("market_id", "obs_date", F.col("sentiment").alias("old_sentiment"))
+    new = new_index.select("market_id", "obs_date", F.col("sentiment").alias("new_sentiment"))
     both = old.join(new, ["market_id", "obs_date"], "full")
-    return both.selectExpr("*", f"{_denoised('new_sentiment - old_sentiment')} AS revision")
+    return both.withColumn("revision", _denoised(F.col("new_sentiment") - F.col("old_sentiment")))
 
 
 def episodes(index: DataFrame) -> DataFrame:
     """Each market's alternating spells of high and low sentiment."""
+    regime = F.col("regime")
     return (
-        index.selectExpr("market_id", "obs_date", "sentiment", f"{REGIME} AS regime")
-        .selectExpr("*", f"NOT regime <=> {MARKET_DATES.lag('regime')} AS is_turn")
-        .selectExpr("*", f"int({MARKET_DATES.running('count_if(is_turn)')}) AS episode_no")
+        index.select("market_id", "obs_date", "sentiment", _regime())
+        .withColumn("is_turn", ~regime.eqNullSafe(MARKET_DATES.lag(regime)))
+        .withColumn("episode_no", F.count_if("is_turn").over(MARKET_DATES.so_far).cast("int"))
         .groupBy("market_id", "episode_no", "regime")
         .agg(
-            *exprs(
-                "min(obs_date) AS start_date",
-                "max(obs_date) AS end_date",
-                "count(*) AS row_count",
-                "IF(regime = 'high', max(sentiment), min(sentiment)) AS extreme_sentiment",
-                "avg(sentiment) AS mean_sentiment",
-            )
+            F.min("obs_date").alias("start_date"),
+            F.max("obs_date").alias("end_date"),
+            F.count("*").alias("row_count"),
+            F.when(regime == "high", F.max("sentiment")).otherwise(F.min("sentiment")).alias("extreme_sentiment"),
+            F.avg("sentiment").alias("mean_sentiment"),
         )
     )
 
 
 def segment_months(index: DataFrame, markets: DataFrame) -> DataFrame:
     """Sentiment per segment and month, over the markets' monthly means, so that every market weighs the same."""
-    months = (
-        index.selectExpr("*", "date_sub(obs_date, day(obs_date) - 1) AS month_start")
-        .groupBy("market_id", "month_start")
-        .agg(*exprs(f"{_denoised('avg(sentiment)')} AS sentiment", "count(*) AS days"))
+    months = index.groupBy("market_id", F.trunc("obs_date", "month").alias("month_start")).agg(
+        _denoised(F.avg("sentiment")).alias("sentiment"), F.count("*").alias("days")
     )
     return (
         with_segment(months, markets)
         .groupBy("segment_name", "month_start")
         .agg(
-            *exprs(
-                "count(*) AS market_count",
-                "sum(days) AS index_rows",
-                "avg(sentiment) AS mean_sentiment",
-                "min(sentiment) AS min_sentiment",
-                "max(sentiment) AS max_sentiment",
-            )
+            F.count("*").alias("market_count"),
+            F.sum("days").alias("index_rows"),
+            F.avg("sentiment").alias("mean_sentiment"),
+            F.min("sentiment").alias("min_sentiment"),
+            F.max("sentiment").alias("max_sentiment"),
         )
     )
 
 
 def forward_returns(index: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Per market and sentiment quintile, the return of the price over the next ``horizon_days`` calendar days."""
-    horizon = f"RANGE BETWEEN {horizon_days} FOLLOWING AND {horizon_days} FOLLOWING"
+    at_horizon = Series(BY_MARKET, [F.unix_date("obs_date")]).window.rangeBetween(horizon_days, horizon_days)
+    returns = (
+        index.withColumn("later_price", F.max("price_index").over(at_horizon))
+        .withColumn("forward_return", growth_rate("price_index", "later_price"))
+        .where("forward_return IS NOT NULL")
+    )
     # Rounding keeps noise in the last digits from reordering equal sentiments.
-    by_sentiment = Series(BY_MARKET, "round(sentiment, 6), obs_date")
-    quintile = quantile_of(f"{by_sentiment.row_number()} - 1", by_sentiment.whole("count(*)"))
+    by_sentiment = [F.round("sentiment", 6), "obs_date"]
     return (
-        index.selectExpr("*", f"{MARKET_DATES.over('max(price_index)', horizon)} AS later_price")
-        .selectExpr("*", f"{growth_rate('price_index', 'later_price')} AS forward_return")
-        .where("forward_return IS NOT NULL")
-        .selectExpr("*", f"{quintile} AS quintile")
-        .groupBy("market_id", "quintile")
+        number_rows(returns, BY_MARKET, by_sentiment)
+        .groupBy("market_id", quantile_no(QUINTILES).alias("quintile"))
         .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "avg(sentiment) AS mean_sentiment",
-                "avg(forward_return) AS mean_return",
-                "avg(int(forward_return > 0)) AS gain_share",
-            )
+            F.count("*").alias("row_count"),
+            F.avg("sentiment").alias("mean_sentiment"),
+            F.avg("forward_return").alias("mean_return"),
+            (F.count_if(F.col("forward_return") > 0) / F.count("*")).alias("gain_share"),
         )
     )
 
 
-def _next_day_returns(days: DataFrame) -> DataFrame:
-    """The day quotes with a positive cap, each with the coin's return up to the next calendar day."""
-    tomorrow = f"IF(datediff({COIN_DAYS.lead('run_date')}, run_date) = 1, {COIN_DAYS.lead('current_price')}, NULL)"
-    return (
-        days.selectExpr("*", f"{tomorrow} AS next_price")
-        .where("market_cap > 0")
-        .selectExpr(*BY_RUN, "market_cap", "coin_id", f"{growth_rate('current_price', 'next_price')} AS next_return")
-    )
-
-
 def size_returns(quotes: DataFrame, index: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Coins' next-day returns by size quintile within their market, after days of high and of low sentiment.
 
-    An ordinary market gets its returns and its ranks in one task, and a hot one is ranked across many.
     Coins are summed per market, day and quintile before they meet the index, so that join has no hot key.
     """
-    by_size = ("market_cap", "coin_id")
-    ordinary, hot = split_off_hot_markets(quotes, rows_per_task)
-    coins = number_rows(_next_day_returns(day_quotes(ordinary).repartition("market_id")), BY_RUN, by_size)
-    if hot is not None:
-        coins = coins.unionByName(number_large_groups(_next_day_returns(day_quotes(hot)), BY_RUN, by_size))
     quintiles = (
-        coins.where("group_size >= 5 AND next_return IS NOT NULL")
-        .selectExpr("*", f"{quantile_of('position', 'group_size')} AS size_quintile")
-        .groupBy(*BY_RUN, "size_quintile")
+        _returns_by_size(quotes, rows_per_task)
+        .where((F.col("group_size") >= QUINTILES) & F.isnotnull("next_return"))
+        .groupBy(*BY_RUN, quantile_no(QUINTILES).alias("size_quintile"))
         .agg(
-            *exprs(
-                "count(*) AS coins",
-                "sum(next_return) AS returns",
-                "sum(market_cap) AS cap",
-                "sum(next_return * market_cap) AS gain",
-            )
+            F.count("*").alias("coins"),
+            F.sum("next_return").alias("returns"),
+            F.sum("market_cap").alias("cap"),
+            F.sum(F.col("next_return") * F.col("market_cap")).alias("gain"),
         )
     )
+    regimes = index.select("market_id", F.col("obs_date").alias("run_date"), _regime())
     return (
-        quintiles.join(index.selectExpr("market_id", "obs_date AS run_date", f"{REGIME} AS regime"), list(BY_RUN))
+        quintiles.join(regimes, list(BY_RUN))
         .groupBy("regime", "size_quintile")
         .agg(
-            *exprs(
-                "sum(coins) AS return_count",
-                "sum(returns) / sum(coins) AS mean_return",
-                "sum(gain) / sum(cap) AS weighted_return",
-            )
+            F.sum("coins").alias("return_count"),
+            (F.sum("returns") / F.sum("coins")).alias("mean_return"),
+            (F.sum("gain") / F.sum("cap")).alias("weighted_return"),
         )
         .transform(finite_doubles)
     )
 
 
+def _returns_by_size(quotes: DataFrame, rows_per_task: int) -> DataFrame:
+    """The coins with a positive cap, numbered by size per market and day, with their return up to the next day.
+
+    An ordinary market gets its returns and its ranks in one task. A hot one is ranked across many.
+    """
+    is_tomorrow = F.datediff(COIN_DAYS.lead("run_date"), "run_date") == 1
+
+    def with_returns(days: DataFrame) -> DataFrame:
+        return (
+            days.withColumn("next_price", F.when(is_tomorrow, COIN_DAYS.lead("current_price")))
+            .where("market_cap > 0")
+            .select(*BY_RUN, "market_cap", "coin_id", growth_rate("current_price", "next_price").alias("next_return"))
+        )
+
+    by_size = ("market_cap", "coin_id")
+    ordinary, hot = split_off_hot_markets(quotes, rows_per_task)
+    coins = number_rows(with_returns(day_quotes(ordinary).repartition("market_id")), BY_RUN, by_size)
+    if hot is None:
+        return coins
+    return coins.unionByName(number_large_groups(with_returns(day_quotes(hot)), BY_RUN, by_size))
+
+
 def coin_betas(
     quotes: DataFrame, index: DataFrame, min_pairs: int = 20, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -157,37 +159,28 @@ def coin_betas(
     the returns, the join and the regression all use one shuffle of the day quotes.
     """
     hot = hot_markets(quotes, rows_per_task)
-    changes = (
-        index.where("sentiment_delta IS NOT NULL")
-        .groupBy("market_id")
-        .agg(*exprs("map_from_entries(collect_list(struct(obs_date, sentiment_delta))) AS changes"))
-    )
-    coin = (*BY_COIN, "salt")
-    days = Series(("market_id", "salt", "coin_id"), "run_date")
-    yesterday = f"IF(datediff(run_date, {days.lag('run_date')}) = 1, {days.lag('current_price')}, NULL)"
+    by_date = F.map_from_entries(F.collect_list(F.struct("obs_date", "sentiment_delta")))
+    changes = index.groupBy("market_id").agg(by_date.alias("changes"))
+    by_part = ["market_id", "salt"]
+    days = Series([*by_part, "coin_id"], ["run_date"])
+    price_yesterday = F.when(F.datediff("run_date", days.lag("run_date")) == 1, days.lag("current_price"))
+    beta = F.when(varies("y"), F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))).otherwise(0.0)
     return (
-        salted(day_quotes(quotes), hot, "coin_id")
-        .repartition("market_id", "salt")
-        .selectExpr("*", f"{yesterday} AS previous_price")
-        .join(replicated(changes, hot), ["market_id", "salt"])
-        .selectExpr(
-            *coin,
-            "try_element_at(changes, run_date) AS x",
-            f"{growth_rate('previous_price', 'current_price')} AS y",
-        )
+        salted(day_quotes(quotes), hot, spread_by="coin_id")
+        .repartition(*by_part)
+        .withColumn("previous", price_yesterday)
+        .join(replicated(changes, hot), by_part)
+        .withColumns({"x": F.try_element_at("changes", "run_date"), "y": growth_rate("previous", "current_price")})
         .where("y IS NOT NULL AND x IS NOT NULL")
-        .groupBy(*coin)
+        .groupBy(*by_part, "coin_id")
         .agg(
-            *exprs(
-                "count(*) AS pair_count",
-                f"{varies('x')} AS has_line",
-                "avg(x) AS mean_x",
-                "avg(y) AS mean_y",
-                f"IF({varies('y')}, try_divide(covar_pop(x, y), var_pop(x)), 0D) AS beta",
-                f"pow({correlation('x', 'y')}, 2) AS r_squared",
-            )
+            F.count("*").alias("pair_count"),
+            varies("x").alias("has_line"),
+            (F.avg("y") - beta * F.avg("x")).alias("alpha"),
+            beta.alias("beta"),
+            (correlation("x", "y") ** 2).alias("r_squared"),
         )
-        .where(f"pair_count >= {min_pairs} AND has_line")
-        .selectExpr(*BY_COIN, "pair_count", "mean_y - beta * mean_x AS alpha", "beta", "r_squared")
+        .where((F.col("pair_count") >= min_pairs) & F.col("has_line"))
+        .select(*BY_COIN, "pair_count", "alpha", "beta", "r_squared")
         .transform(finite_doubles)
     )

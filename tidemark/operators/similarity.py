@@ -16,11 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.matrices import matrix_udf
-from tidemark.functions.scalars import exprs
+from tidemark.functions.numbers import whole_part
 from tidemark.functions.vectors import best_matches, nearest_centres, stacked, unit_vector
 from tidemark.operators.clustering import seed_centres
 from tidemark.operators.model import pack_days
@@ -40,7 +40,6 @@ MIN_CELLS = 16
 SAMPLE_ROWS_PER_CELL = 32
 
 PAIRS_SCHEMA = "market_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
-BEST_FIRST = "similarity DESC, neighbor_id"
 
 
 def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97, block_rows: int = 8_192) -> DataFrame:
@@ -49,10 +48,11 @@ def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97,
     A date without a row counts as 0. Every similarity is the pair's true cosine, and about
     ``recall`` of the true neighbours are found.
     """
-    histories = pack_days(index.where("sentiment != 0"), columns=["double(unix_date(obs_date))", "sentiment"])
-    histories = checkpointed(histories.selectExpr("market_id", "days.x AS entries"))
-    entries = histories.selectExpr("posexplode(entries) AS (pos, entry)")
-    markets, days = entries.agg(*exprs("count_if(pos = 0)", "collect_set(entry[0])")).first()
+    dated = index.where("sentiment != 0").withColumn("day", F.unix_date("obs_date").cast("double"))
+    packed = pack_days(dated, columns=["day", "sentiment"])
+    histories = checkpointed(packed.select("market_id", F.col("days.x").alias("entries")))
+    entries = histories.select(F.posexplode("entries").alias("pos", "entry"))
+    markets, days = entries.agg(F.count_if(F.col("pos") == 0), F.collect_set(F.get("entry", 0))).first()
     if markets < 2:
         return _ranked(index.sparkSession.createDataFrame([], PAIRS_SCHEMA), neighbors)
 
@@ -68,7 +68,7 @@ def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97,
     centres = index.sparkSession.sparkContext.broadcast(_unit_rows(seed_centres(stacked(sample["point"]), cells)))
 
     # Of markets with the very same history, only those with the lowest ids can be anyone's neighbours.
-    eligible = top_n(histories, ["xxhash64(entries)"], "market_id", neighbors + 1)
+    eligible = top_n(histories, [F.xxhash64("entries")], ["market_id"], neighbors + 1)
     members = checkpointed(_filed(as_points(eligible), centres, probes=1))
     probes = _probes_needed(drawn(TEST_MARKETS, "tests"), members, centres.value, neighbors, recall)
     log.info("Each of %d markets searches %d of %d cells.", markets, probes, cells)
@@ -80,9 +80,12 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
 
+def _best(pairs: DataFrame, seeker: str, neighbors: int) -> DataFrame:
+    return top_n(pairs, [seeker], [F.desc("similarity"), "neighbor_id"], neighbors, rank="neighbor_rank")
+
+
 def _ranked(pairs: DataFrame, neighbors: int) -> DataFrame:
-    best = top_n(pairs, ["market_id"], BEST_FIRST, neighbors, "neighbor_rank")
-    return best.select("market_id", "neighbor_id", "neighbor_rank", "similarity")
+    return _best(pairs, "market_id", neighbors).select("market_id", "neighbor_id", "neighbor_rank", "similarity")
 
 
 def _filed(points: DataFrame, centres: Broadcast, probes: int) -> DataFrame:
@@ -106,20 +109,19 @@ def _probes_needed(tests: pa.Table, members: DataFrame, centres: np.ndarray, nei
             yield pa.record_batch(columns, names=["test_no", "neighbor_id", "similarity", "cell"])
 
     found = members.mapInArrow(scan, "test_no BIGINT, neighbor_id BIGINT, similarity DOUBLE, cell INT")
-    exact = top_n(found, ["test_no"], BEST_FIRST, neighbors).toArrow()
+    exact = _best(found, "test_no", neighbors).toArrow()
     probe_no = np.argsort(nearest_centres(test_points, centres, len(centres)), axis=1) + 1
     return int(np.quantile(probe_no[exact["test_no"].to_numpy(), exact["cell"].to_numpy()], recall, method="higher"))
 
 
 def _search_cells(seekers: DataFrame, members: DataFrame, neighbors: int, block_rows: int) -> DataFrame:
     """Each seeker's best members in each of its cells. Every block of seekers meets every block of members."""
-    sides = seekers.selectExpr("*", "false AS is_member").unionByName(members.selectExpr("*", "true AS is_member"))
+    is_member = F.col("is_member")
+    sides = seekers.withColumn("is_member", F.lit(False)).unionByName(members.withColumn("is_member", F.lit(True)))
     # One row per cell, so at most MAX_CELLS.
     blocks = sides.groupBy("cell").agg(
-        *exprs(
-            f"count_if(NOT is_member) DIV {block_rows} + 1 AS seeker_blocks",
-            f"count_if(is_member) DIV {block_rows} + 1 AS member_blocks",
-        )
+        (whole_part(F.count_if(~is_member), block_rows) + 1).alias("seeker_blocks"),
+        (whole_part(F.count_if(is_member), block_rows) + 1).alias("member_blocks"),
     )
 
     def search(block: pa.Table) -> pa.Table:
@@ -127,13 +129,14 @@ def _search_cells(seekers: DataFrame, members: DataFrame, neighbors: int, block_
         seeker, member, cosine = best_matches(ids[~filed], points[~filed], ids[filed], points[filed], neighbors)
         return pa.table({"market_id": ids[~filed][seeker], "neighbor_id": ids[filed][member], "similarity": cosine})
 
-    def block_numbers(is_own_side: str, count: str) -> str:
-        return f"explode(IF({is_own_side}, array(pmod(xxhash64(market_id), {count})), sequence(0, {count} - 1)))"
+    def block_numbers(is_own_side: Column, count: Column) -> Column:
+        own_block = F.array(F.pmod(F.hash("market_id"), count))
+        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), count - 1)))
 
     return (
         sides.join(F.broadcast(blocks), "cell")
-        .selectExpr("*", f"{block_numbers('NOT is_member', 'seeker_blocks')} AS seeker_block")
-        .selectExpr("*", f"{block_numbers('is_member', 'member_blocks')} AS member_block")
+        .withColumn("seeker_block", block_numbers(~is_member, F.col("seeker_blocks")))
+        .withColumn("member_block", block_numbers(is_member, F.col("member_blocks")))
         .groupBy("cell", "seeker_block", "member_block")
         .applyInArrow(search, PAIRS_SCHEMA)
     )

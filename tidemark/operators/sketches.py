@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import exprs, listed
 from tidemark.functions.series import Series
 from tidemark.operators.coins import day_quotes
 from tidemark.operators.research import with_segment
@@ -17,16 +17,6 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_PRECISION = 14
 
 
-def _percentiles(rows: DataFrame, key: str, value: str, count_name: str, percents: Sequence[int]) -> DataFrame:
-    shares = listed(f"{percent / 100}D" for percent in percents)
-    cuts = f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY})"
-    return (
-        rows.groupBy(key)
-        .agg(*exprs(f"count(*) AS {count_name}", f"{cuts} AS cuts"))
-        .selectExpr(key, count_name, *(f"cuts[{number}] AS p{percent}" for number, percent in enumerate(percents)))
-    )
-
-
 def sentiment_bands(index: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Each day's percentiles of sentiment over the markets."""
     return _percentiles(index, "obs_date", "sentiment", "market_count", percents)
@@ -37,23 +27,26 @@ def cap_quantiles(quotes: DataFrame, percents: Sequence[int] = (20, 50, 80, 99))
     return _percentiles(day_quotes(quotes).where("market_cap > 0"), "run_date", "market_cap", "listing_count", percents)
 
 
+def _percentiles(rows: DataFrame, key: str, value: str, count_name: str, percents: Sequence[int]) -> DataFrame:
+    cuts = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    columns = (F.get("cuts", number).alias(f"p{percent}") for number, percent in enumerate(percents))
+    return rows.groupBy(key).agg(F.count("*").alias(count_name), cuts.alias("cuts")).select(key, count_name, *columns)
+
+
 def distinct_coins(quotes: DataFrame, markets: DataFrame) -> DataFrame:
     """The distinct coins per segment in each week and up to it. Quotes become sketches before anything is shuffled."""
-    weeks = (
-        quotes.selectExpr("*", "date_sub(run_date, weekday(run_date)) AS week_start")
-        .groupBy("market_id", "week_start")
-        # Hashing first also counts an empty id, which the sketch would skip.
-        .agg(*exprs(f"hll_sketch_agg(xxhash64(coin_id), {DISTINCT_PRECISION}) AS coins"))
-    )
-    to_date = Series(["segment_name"], "week_start").running("hll_union_agg(coins)")
+    # Hashing first also counts an empty id, which the sketch would skip.
+    sketch = F.hll_sketch_agg(F.xxhash64("coin_id"), DISTINCT_PRECISION)
+    weeks = quotes.groupBy("market_id", F.trunc("run_date", "week").alias("week_start")).agg(sketch.alias("coins"))
+    to_date = F.hll_union_agg("coins").over(Series(["segment_name"], ["week_start"]).so_far)
     return (
         with_segment(weeks, markets)
         .groupBy("segment_name", "week_start")
-        .agg(*exprs("hll_union_agg(coins) AS coins"))
-        .selectExpr(
+        .agg(F.hll_union_agg("coins").alias("coins"))
+        .select(
             "segment_name",
             "week_start",
-            "hll_sketch_estimate(coins) AS coins_in_week",
-            f"hll_sketch_estimate({to_date}) AS coins_to_date",
+            F.hll_sketch_estimate("coins").alias("coins_in_week"),
+            F.hll_sketch_estimate(to_date).alias("coins_to_date"),
         )
     )

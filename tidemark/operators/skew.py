@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import listed
-
 ROWS_PER_TASK = 2_000_000
 
 # The bound on what is broadcast or collected. A market that misses this list holds less than a
@@ -16,25 +14,28 @@ MAX_HOT_MARKETS = 20_000
 
 def hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The markets with more than ``rows_per_task`` rows, and the number of ``salts`` to split each into."""
-    counts = rows.groupBy("market_id").agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS salts"))
+    counts = rows.groupBy("market_id").agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
     return counts.where("salts > 1").orderBy(F.desc("salts"), "market_id").limit(MAX_HOT_MARKETS)
 
 
 def split_off_hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ordinary markets and those of the :func:`hot_markets`, if there are any."""
-    ids = [f"{market.market_id}L" for market in hot_markets(rows, rows_per_task).collect()]
+    ids = [market.market_id for market in hot_markets(rows, rows_per_task).collect()]
     if not ids:
         return rows, None
-    return rows.where(f"market_id NOT IN ({listed(ids)})"), rows.where(f"market_id IN ({listed(ids)})")
+    is_hot = F.col("market_id").isin(ids)
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def salted(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
-    """Add the ``salt`` of the large side. Rows that agree in ``spread_by`` stay together."""
-    with_salts = rows.join(F.broadcast(hot), "market_id", "left")
-    return with_salts.selectExpr("* EXCEPT (salts)", f"int(pmod(xxhash64({spread_by}), coalesce(salts, 1))) AS salt")
+    """Add the ``salt`` of the large side of a join. Rows that agree in ``spread_by`` stay together."""
+    return _with_salts(rows, hot).withColumn("salt", F.pmod(F.xxhash64(spread_by), "salts")).drop("salts")
 
 
 def replicated(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Repeat the small side's rows once for every ``salt`` of their market."""
-    with_salts = rows.join(F.broadcast(hot), "market_id", "left")
-    return with_salts.selectExpr("* EXCEPT (salts)", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt")
+    return _with_salts(rows, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+
+
+def _with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(hot), "market_id", "left").fillna(1, subset=["salts"])

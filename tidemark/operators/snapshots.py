@@ -1,7 +1,7 @@
 """Daily snapshot files from checked responses, chart pages and search exports.
 
-Every function gives ``market_id, run_date, line_no, obs_date`` and its source's measures. A file
-comes whole from the day's latest good attempt: attempts never mix, and a later failure changes nothing.
+Every ``*_files`` function gives ``market_id, run_date, line_no, obs_date`` and its source's measures. A
+file comes whole from the day's latest good attempt: attempts never mix, and a later failure changes nothing.
 """
 
 from __future__ import annotations
@@ -9,116 +9,109 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_ATTEMPT, BY_RUN, DEFAULTS
-from tidemark.functions.scalars import epoch_to_date, exprs, identifier, within_lookback
+from tidemark.functions.columns import quoted, record
+from tidemark.functions.dates import epoch_to_date, within_lookback
 from tidemark.functions.series import Series
 from tidemark.operators.coins import cap_weighted
-from tidemark.operators.feeds import ADDRESSES, CHAIN_STATS, FEAR_GREED, GLOBAL, MARKETS, is_from
-from tidemark.operators.ranking import in_order, last_by, top_n
-
-LATEST_ATTEMPT = in_order("run_date", "fetched_at")
+from tidemark.operators.decode import entries
+from tidemark.operators.feeds import ADDRESSES, CHAIN_STATS, FEAR_GREED, GLOBAL, MARKETS, is_from, usable
+from tidemark.operators.ranking import first_row, last_by, top_n
 
 
 def market_files(responses: DataFrame, top_coins: int = DEFAULTS.top_coins) -> DataFrame:
     """The cap-weighted price and total cap of the first ``top_coins`` coins served, with the global volume."""
     of_coins = cap_weighted(_first_coins(responses, top_coins), BY_ATTEMPT).drop("dollar_volume")
-    return (
-        complete_market_attempts(responses)
-        .join(of_coins, list(BY_ATTEMPT), "left")
-        .selectExpr(
-            *BY_RUN,
-            "1 AS line_no",
-            "run_date AS obs_date",
-            "price_index",
-            "dollar_volume",
-            "IF(coin_count IS NULL, 0D, total_market_cap) AS total_market_cap",
-        )
-    )
+    total_cap = F.when(F.isnull("coin_count"), 0.0).otherwise(F.col("total_market_cap"))
+    attempts = complete_market_attempts(responses).join(of_coins, list(BY_ATTEMPT), "left")
+    return _one_line(attempts.select(*BY_RUN, "price_index", "dollar_volume", total_cap.alias("total_market_cap")))
 
 
 def complete_market_attempts(responses: DataFrame) -> DataFrame:
     """Each day's latest attempt with a global volume and an unbroken, non-empty list of coins."""
-    of_coin_list = f"FILTER (WHERE {is_from([MARKETS])})"
+    is_page = is_from(MARKETS)
+    page_no = F.when(is_page, F.col("page_no"))
     attempts = (
-        responses.where(is_from([MARKETS, GLOBAL]))
+        responses.where(is_from(MARKETS, GLOBAL))
         .groupBy(*BY_ATTEMPT)
         .agg(
-            *exprs(
-                "bool_or(totals IS NOT NULL) AS has_totals",
-                "max(totals.dollar_volume) AS dollar_volume",
-                "bool_or(size(coins) > 0) AS has_coins",
-                f"bool_and(coins IS NOT NULL) {of_coin_list} AS all_usable",
-                f"min(page_no) {of_coin_list} AS first_page",
-                f"max(page_no) {of_coin_list} AS last_page",
-                f"count(DISTINCT IF({is_from([MARKETS])}, page_no, NULL)) AS pages",
-            )
+            F.bool_or(F.isnotnull("totals")).alias("has_totals"),
+            F.max("totals.dollar_volume").alias("dollar_volume"),
+            F.bool_or(F.size("coins") > 0).alias("has_coins"),
+            F.bool_or(is_page & F.isnull("coins")).alias("has_bad_page"),
+            F.min(page_no).alias("first_page"),
+            F.max(page_no).alias("last_page"),
+            F.count_distinct(page_no).alias("pages"),
         )
-        .where("has_totals AND has_coins AND all_usable AND first_page = 1 AND last_page = pages")
+        .where("has_totals AND has_coins AND NOT has_bad_page AND first_page = 1 AND last_page = pages")
     )
     return last_by(attempts, BY_RUN, "fetched_at", ["fetched_at", "dollar_volume"])
 
 
 def _first_coins(responses: DataFrame, n: int) -> DataFrame:
     """Each attempt's first ``n`` coins with a cap. No page can give more, so each is cut before the shuffle."""
-    coins = (
-        responses.where(f"{is_from([MARKETS])} AND coins IS NOT NULL")
-        .selectExpr(
-            *BY_ATTEMPT,
-            "page_no",
-            f"""transform(
-                slice(filter(coins, coin -> coin.market_cap IS NOT NULL), 1, {n}),
-                coin -> struct(coin.market_cap, coin.current_price, coin.total_volume)
-            ) AS coins""",
-        )
-        .dropDuplicates([*BY_ATTEMPT, "page_no"])
-        .selectExpr(*BY_ATTEMPT, "page_no", "posexplode(coins) AS (pos, coin)")
-        .selectExpr(*BY_ATTEMPT, "page_no", "pos", "coin.*")
-    )
-    return top_n(coins, BY_ATTEMPT, "page_no, pos", n)
+    capped = F.slice(F.filter("coins", lambda coin: coin.market_cap.isNotNull()), 1, n)
+    numbers = F.transform(capped, lambda coin: coin.dropFields("coin_id", "symbol"))
+    page = [*BY_ATTEMPT, "page_no"]
+    pages = usable(responses, MARKETS).select(*page, numbers.alias("coins")).dropDuplicates(page)
+    return top_n(entries(pages, "coins"), BY_ATTEMPT, ["page_no", "entry_no"], n)
 
 
 def onchain_files(responses: DataFrame) -> DataFrame:
-    """The newest address count and the transaction value, both from one attempt and dated by the run."""
+    """The newest address count and the transaction value, both from one attempt."""
+    measures = [ADDRESSES.column, CHAIN_STATS.column]
     attempts = (
-        responses.where(is_from([ADDRESSES, CHAIN_STATS]))
+        responses.where(is_from(ADDRESSES, CHAIN_STATS))
         .groupBy(*BY_ATTEMPT)
-        .agg(*exprs("max(active_addresses) AS active_addresses", "max(onchain_usd) AS onchain_usd"))
-        .where("active_addresses IS NOT NULL AND onchain_usd IS NOT NULL")
+        .agg(*(F.max(name).alias(name) for name in measures))
+        .dropna(subset=measures)
     )
-    latest = last_by(attempts, BY_RUN, "fetched_at", ["active_addresses", "onchain_usd"])
-    return latest.selectExpr("*", "1 AS line_no", "run_date AS obs_date")
+    return _one_line(last_by(attempts, BY_RUN, "fetched_at", measures))
 
 
-def newest_scores(responses: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """The ``n`` newest scores of the latest non-empty response per ``keys``, with their ``pos`` in it."""
-    filled = responses.where(f"{is_from([FEAR_GREED])} AND size(scores) > 0")
-    scores = latest_response(filled, keys, ["scores"]).selectExpr(*BY_RUN, "posexplode(scores) AS (pos, score)")
-    return top_n(scores, keys, "score.epoch DESC, pos", n).selectExpr(
-        *BY_RUN, "pos", f"{epoch_to_date('score.epoch')} AS obs_date", "score.value AS social_score"
-    )
+def _one_line(runs: DataFrame) -> DataFrame:
+    """A file of one line is dated by its run, whatever day the feed measured."""
+    return runs.withColumns({"line_no": F.lit(1), "obs_date": F.col("run_date")})
 
 
 def social_files(responses: DataFrame, scores: int = DEFAULTS.daily_scores) -> DataFrame:
     """The newest fear-and-greed ``scores``, in the order in which they were served."""
-    line_no = Series(BY_RUN, "pos").row_number()
-    return newest_scores(responses, BY_RUN, scores).selectExpr("* EXCEPT (pos)", f"{line_no} AS line_no")
+    line_no = Series(BY_RUN, ["entry_no"]).row_number()
+    return newest_scores(responses, BY_RUN, scores).withColumn("line_no", line_no).drop("entry_no")
+
+
+def newest_scores(responses: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` newest scores of the latest non-empty response per ``keys``, with their ``entry_no`` in it."""
+    latest = latest_response(usable(responses, FEAR_GREED).where(F.size("scores") > 0), keys, ["scores"])
+    return top_n(entries(latest, "scores"), keys, [F.desc("epoch"), "entry_no"], n).select(
+        *BY_RUN, "entry_no", epoch_to_date("epoch").alias("obs_date"), F.col("value").alias("social_score")
+    )
 
 
 def post_count_files(pages: DataFrame, counts: int = DEFAULTS.daily_post_counts) -> DataFrame:
     """The last ``counts`` post counts of the day's latest readable chart page."""
-    tails = pages.where("counts IS NOT NULL").selectExpr(
-        *BY_ATTEMPT, f"slice(counts, greatest(size(counts) - {counts}, 0) + 1, {counts}) AS counts"
-    )
-    points = latest_response(tails, BY_RUN, ["counts"]).selectExpr(*BY_RUN, "posexplode(counts) AS (pos, point)")
-    return points.selectExpr(*BY_RUN, "pos + 1 AS line_no", "point.*")
+    first_kept = F.greatest(F.size("counts") - counts, F.lit(0)) + 1
+    tails = pages.where("counts IS NOT NULL").withColumn("counts", F.slice("counts", first_kept, counts))
+    return entries(latest_response(tails, BY_RUN, ["counts"]), "counts", number="line_no")
+
+
+def latest_response(responses: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``run_date`` and ``columns`` of the latest attempt per ``keys``, given one row per attempt."""
+    attempt = F.struct("run_date", "fetched_at")
+    return last_by(responses, keys, attempt, [name for name in ("run_date", *columns) if name not in keys])
+
+
+def search_files(exports: DataFrame, keyword: str = DEFAULTS.keyword, days: int = DEFAULTS.search_days) -> DataFrame:
+    """The trailing ``days`` of interest in ``keyword``, unscaled."""
+    return latest_export(search_interest(exports.where("NOT is_backfill"), keyword, days), BY_RUN)
 
 
 def search_interest(exports: DataFrame, keyword: str, days: int) -> DataFrame:
     """The exported interest in one ``keyword`` over the ``days`` up to each run day."""
-    return exports.where(within_lookback("obs_date", days)).selectExpr(
-        *BY_ATTEMPT, "chunk_no", "obs_date", f"double({identifier(keyword)}) AS search_interest"
-    )
+    interest = F.col(quoted(keyword)).cast("double").alias("search_interest")
+    return exports.where(within_lookback("obs_date", days)).select(*BY_ATTEMPT, "chunk_no", "obs_date", interest)
 
 
 def latest_export(interest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -127,28 +120,11 @@ def latest_export(interest: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each date is reduced first, so the window that drops older attempts sees one row per date
     however many attempts there were.
     """
-    cells = interest.selectExpr("*", f"struct({LATEST_ATTEMPT} AS attempt, chunk_no, search_interest) AS cell")
     dates = Series(keys)
     return (
-        last_by(cells, (*keys, "obs_date"), in_order("run_date", "fetched_at", "~chunk_no"), ["cell"])
-        .selectExpr("*", f"{dates.whole('max(cell.attempt)')} AS latest")
-        .where("cell.attempt = latest")
-        .selectExpr(
-            "market_id",
-            "latest.run_date",
-            f"{dates.row_number()} AS line_no",
-            "obs_date",
-            "cell.chunk_no",
-            "cell.search_interest",
-        )
+        first_row(interest, (*keys, "obs_date"), [F.desc("run_date"), F.desc("fetched_at"), "chunk_no"])
+        .withColumn("attempt", record(day="run_date", time="fetched_at"))
+        .withColumn("latest_attempt", F.max("attempt").over(dates.whole))
+        .where("attempt = latest_attempt")
+        .select(*BY_RUN, dates.row_number().alias("line_no"), "obs_date", "chunk_no", "search_interest")
     )
-
-
-def search_files(exports: DataFrame, keyword: str = DEFAULTS.keyword, days: int = DEFAULTS.search_days) -> DataFrame:
-    """The trailing ``days`` of interest in ``keyword``, unscaled."""
-    return latest_export(search_interest(exports.where("NOT is_backfill"), keyword, days), BY_RUN)
-
-
-def latest_response(responses: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The ``run_date`` and ``columns`` of the latest attempt per ``keys``, given one row per attempt."""
-    return last_by(responses, keys, LATEST_ATTEMPT, [name for name in ("run_date", *columns) if name not in keys])

@@ -17,7 +17,7 @@ from tidemark.sources.inputs import on_all_cores, read_table, union_all
 
 
 def _checked(spark: SparkSession, folder: str, table: str, feed: feeds.Feed) -> DataFrame:
-    return feeds.check_responses(on_all_cores(read_table(spark, folder, table).where(feeds.is_from([feed]))), [feed])
+    return feeds.check_responses(on_all_cores(read_table(spark, folder, table).where(feeds.is_from(feed))), [feed])
 
 
 def decode_markets(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,17 +30,17 @@ def decode_markets(spark: SparkSession, folder: str) -> DataFrame:
 def decode_global_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The worldwide 24-hour volume that each attempt was told."""
     responses = _checked(spark, folder, "feed_payloads", feeds.GLOBAL)
-    return decode.usable(responses, feeds.GLOBAL).select(*BY_ATTEMPT, "totals.dollar_volume")
+    return decode.decoded(responses, feeds.GLOBAL).select(*BY_ATTEMPT, "totals.dollar_volume")
 
 
 def decode_latest_point(spark: SparkSession, folder: str) -> DataFrame:
     """The last point of each attempt's address chart."""
-    return decode.usable(_checked(spark, folder, "feed_payloads", feeds.ADDRESSES), feeds.ADDRESSES)
+    return decode.decoded(_checked(spark, folder, "feed_payloads", feeds.ADDRESSES), feeds.ADDRESSES)
 
 
 def decode_chain_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction value in each attempt's chain statistics; 0 where they do not mention it."""
-    return decode.usable(_checked(spark, folder, "feed_payloads", feeds.CHAIN_STATS), feeds.CHAIN_STATS)
+    return decode.decoded(_checked(spark, folder, "feed_payloads", feeds.CHAIN_STATS), feeds.CHAIN_STATS)
 
 
 def decode_fear_greed(spark: SparkSession, folder: str) -> DataFrame:

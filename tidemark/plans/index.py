@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import build
-from tidemark.operators import backtest, diagnostics, model, panel
+from tidemark.operators import backtest, diagnostics, model, panel, stability
 from tidemark.operators.rescale import without_scale_breaks
 from tidemark.plans.common import aligned_in, empty_if_refused, features_in, index_in, models_in, panel_in
 from tidemark.session import checkpointed, scratch_folder
@@ -62,7 +62,7 @@ def column_max(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_moments(spark: SparkSession, folder: str) -> DataFrame:
     """The mean and standard deviation of each market's 14 features."""
-    return diagnostics.feature_moments(panel_in(spark, folder))
+    return diagnostics.feature_moments(features_in(spark, folder))
 
 
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,22 +102,22 @@ def sentiment_contributions(spark: SparkSession, folder: str) -> DataFrame:
 
 def proxy_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The index's correlation with each proxy at lags of 0 to 14 rows, as a check on the fixed lag."""
-    return diagnostics.proxy_lag_profile(index_in(spark, folder))
+    return stability.proxy_lag_profile(index_in(spark, folder))
 
 
 def index_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's model under three volatility windows and three lags."""
-    return diagnostics.parameter_sweep(aligned_in(spark, folder))
+    return stability.parameter_sweep(aligned_in(spark, folder))
 
 
 def quarterly_loadings(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's loadings when fitted on one calendar quarter at a time, to show their drift."""
-    return diagnostics.quarterly_loadings(panel_in(spark, folder))
+    return stability.quarterly_loadings(panel_in(spark, folder))
 
 
 def loading_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """95% block-bootstrap intervals for each market's loadings and explained variance."""
-    return diagnostics.loading_intervals(models_in(spark, folder))
+    return stability.loading_intervals(models_in(spark, folder))
 
 
 def pooled_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.catalog import BY_RESPONSE, BY_RUN, DEFAULTS, MARKET, ONCHAIN, SEARCH, SOCIAL, Settings, Source
 from tidemark.jobs import daily
 from tidemark.jobs.loaders import daily_loaders, read_responses
-from tidemark.operators import audit, feeds
+from tidemark.operators import feeds, outcomes
 from tidemark.operators.reconcile import distinct_lines
 from tidemark.plans.common import empty_if_refused, empty_store, raise_failures, store_on_logs
 from tidemark.session import checkpointed, scratch_folder
@@ -83,4 +83,4 @@ def daily_run_report(spark: SparkSession, folder: str) -> DataFrame:
     exports = read_table(spark, folder, "search_exports")
     landed = {"feed_payloads": responses, "search_exports": exports}
     saved = union_all(loader.lines(landed[loader.table]) for loader in daily_loaders(DEFAULTS))
-    return audit.daily_run_report(responses, exports, saved)
+    return outcomes.daily_run_report(responses, exports, saved)

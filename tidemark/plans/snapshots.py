@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import MARKET, SEARCH
 from tidemark.jobs.files import export_files, import_files, scan_files
-from tidemark.operators import audit, breaks, gaps, rescale
+from tidemark.operators import audit, breaks, gaps, outcomes, rescale
 from tidemark.operators.panel import raw_panel
 from tidemark.operators.reconcile import distinct_lines, on_market_dates, winning_lines
 from tidemark.plans.common import aligned_in
@@ -46,7 +46,7 @@ def export_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_build_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each market's index can be built from the logs, and if not, why."""
-    return audit.build_report(read_table(spark, folder, "markets"), aligned_in(spark, folder))
+    return outcomes.build_report(read_table(spark, folder, "markets"), aligned_in(spark, folder))
 
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:

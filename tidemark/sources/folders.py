@@ -6,12 +6,14 @@ from collections.abc import Iterable
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.inputs import read_table, table_path
 from tidemark.sources.paths import exists, qualified
 
 # The id that files get when they lie in no market's folder, as when there is only one market.
 SOLE_MARKET = 1
+MARKET_FOLDER = r"/(?:market_id=)?(-?[0-9]+)/[^/]+\z"
 
 
 def read_snapshot_files(spark: SparkSession, raw: str) -> DataFrame:
@@ -23,18 +25,19 @@ def read_snapshot_files(spark: SparkSession, raw: str) -> DataFrame:
 
 def read_snapshot_folders(spark: SparkSession, root: str) -> DataFrame:
     """The CSV files below ``root`` as file writes. A market's folder is named ``7`` or ``market_id=7``."""
-    below_root = f"substring(path, {len(qualified(spark, root)) + 1})"
-    market = rf"regexp_extract({below_root}, r'/(?:market_id=)?(-?[0-9]+)/[^/]+\z', 1)"
+    below_root = F.substr("path", F.lit(len(qualified(spark, root)) + 1))
+    market_id = F.regexp_extract(below_root, MARKET_FOLDER, 1).try_cast("long")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup="true", pathGlobFilter="*.csv")
         .load(str(root))
-        .selectExpr(
-            "xxhash64(path, modificationTime) AS file_id",
-            f"coalesce(try_cast({market} AS BIGINT), {SOLE_MARKET}) AS market_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01') AS written_at",
-            "string(content) AS csv_text",
+        .select(
+            F.xxhash64("path", "modificationTime").alias("file_id"),
+            F.coalesce(market_id, F.lit(SOLE_MARKET)).alias("market_id"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("written_at"),
+            F.col("content").cast("string").alias("csv_text"),
         )
     )
 

@@ -7,16 +7,18 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.catalog import MEASURES, SOURCES, Source
-from tidemark.functions.scalars import finite, identifier, listed
+from tidemark.functions.columns import quoted
+from tidemark.functions.numbers import finite
 
 
 def with_doubles(schema: str, *names: str) -> str:
     """``schema``, followed by a DOUBLE column for each of ``names``."""
-    return listed([schema, *(f"{name} DOUBLE" for name in names)])
+    return ", ".join([schema, *(f"{name} DOUBLE" for name in names)])
 
 
 _LOG_LINE = "market_id BIGINT, is_backfill BOOLEAN, run_date DATE, line_no INT, obs_date DATE"
@@ -77,7 +79,7 @@ def search_export_schema(spark: SparkSession, folder: str, keyword: str) -> str:
     if f" {keyword} INT" in declared:
         return declared
     kind = spark.read.parquet(table_path(folder, "search_exports")).schema[keyword].dataType
-    return f"{declared}, {identifier(keyword)} {kind.simpleString()}"
+    return f"{declared}, {quoted(keyword)} {kind.simpleString()}"
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -95,14 +97,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def as_lines(rows: DataFrame, source: Source, is_backfill: bool | None = None) -> DataFrame:
     """Widen one source's rows to snapshot lines. Pass ``is_backfill`` for rows without that column."""
     present = set(source.measures).intersection(rows.columns)
-    return rows.selectExpr(
-        f"'{source.name}' AS source_name",
+    absent = F.lit(None).cast("double")
+    return rows.select(
+        F.lit(source.name).alias("source_name"),
         "market_id",
-        "is_backfill" if is_backfill is None else f"{is_backfill} AS is_backfill",
+        "is_backfill" if is_backfill is None else F.lit(is_backfill).alias("is_backfill"),
         "run_date",
         "line_no",
         "obs_date",
-        *(f"{finite(name) if name in present else 'double(NULL)'} AS {name}" for name in MEASURES),
+        *((finite(name) if name in present else absent).alias(name) for name in MEASURES),
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_ATTEMPT, BY_MARKET, BY_RESPONSE, BY_RUN, BY_SOURCE_DATE, MEASURES, PROXIES, SOURCES
 from tidemark.sources.inputs import LINES_SCHEMA, read_logs, table_path, with_doubles
@@ -78,7 +79,7 @@ class SnapshotStore:
         ``withdrawn`` lists daily files, by source, market and run day, that go even if ``lines``
         has nothing in their place.
         """
-        cleared = None if withdrawn is None else _with_file_day(withdrawn.selectExpr("*", "false AS is_backfill"))
+        cleared = None if withdrawn is None else _with_file_day(withdrawn.withColumn("is_backfill", F.lit(False)))
         return self._files.upsert(_with_file_day(lines), cleared).drop("file_day")
 
     def compact(self) -> None:
@@ -113,7 +114,7 @@ class SnapshotStore:
 
 def _with_file_day(lines: DataFrame) -> DataFrame:
     """A market has one backfill per source, whatever day it was loaded on, so all backfills share one late day."""
-    return lines.selectExpr("*", "IF(is_backfill, DATE'9999-12-31', run_date) AS file_day")
+    return lines.withColumn("file_day", F.expr("IF(is_backfill, DATE'9999-12-31', run_date)"))
 
 
 class Publication:

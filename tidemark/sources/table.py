@@ -142,7 +142,7 @@ class Table:
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         """All rows of ``versions``, each with its ``version``."""
         if _BASE in versions:
-            base = self._flagged(self._base()).selectExpr("*", f"{_BASE} AS version")
+            base = self._flagged(self._base()).withColumn("version", F.lit(_BASE))
             return base.unionByName(self._scan(versions[1:])) if versions[1:] else base
         reader = self.spark.read.format(self._format).options(**self._options)
         if self._schema:
@@ -152,7 +152,7 @@ class Table:
         return reader.load([self._folder(version) for version in versions])
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "false AS _cleared") if self.key else rows
+        return rows.withColumn("_cleared", F.lit(False)) if self.key else rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _cleared").drop("_cleared") if self.key else rows

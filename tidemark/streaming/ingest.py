@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_RUN, DEFAULTS, MARKET, SEARCH, SOCIAL, Settings
 from tidemark.jobs.loaders import daily_loaders
@@ -31,10 +32,10 @@ def ingest(
 
     def on_batch(landed: DataFrame, batch_no: int) -> None:
         snapshots.compact()
-        arrival = journal.record(landed.selectExpr("*", f"{batch_no}L AS batch_no"))
+        arrival = journal.record(landed.withColumn("batch_no", F.lit(batch_no).cast("long")))
         files = (loader.lines(arrival.history.where(of_source(loader.source))) for loader in daily_loaders(settings))
-        made_before = complete_market_attempts(arrival.earlier_rows.where(f"batch_no < {batch_no}"))
-        withdrawn = made_before.selectExpr(f"'{MARKET.name}' AS source_name", *BY_RUN)
+        made_before = complete_market_attempts(arrival.earlier_rows.where(F.col("batch_no") < batch_no))
+        withdrawn = made_before.select(F.lit(MARKET.name).alias("source_name"), *BY_RUN)
         run_together(
             spark,
             [
@@ -49,14 +50,14 @@ def ingest(
 def _landed_stream(spark: SparkSession, landing: str, pace: Pace, settings: Settings) -> DataFrame:
     """The checked rows of all landing tables as one stream, each with the ``source_name`` that it serves."""
     responses = feeds.check_responses(read_stream(spark, landing, "feed_payloads", pace), feeds.DAILY_FEEDS)
-    landed = responses.selectExpr("*", f"{feeds.source_of_feed()} AS source_name")
+    landed = responses.withColumn("source_name", feeds.source_of_feed())
     if settings.use_post_counts:
         pages = feeds.check_pages(read_stream(spark, landing, "chart_pages", pace))
-        landed = landed.where(f"NOT {feeds.is_from([feeds.FEAR_GREED])}")
-        landed = landed.unionByName(pages.selectExpr("*", f"'{SOCIAL.name}' AS source_name"), allowMissingColumns=True)
+        landed = landed.where(~feeds.is_from(feeds.FEAR_GREED))
+        landed = landed.unionByName(pages.withColumn("source_name", F.lit(SOCIAL.name)), allowMissingColumns=True)
     schema = search_export_schema(spark, landing, settings.keyword)
     exports = read_stream(spark, landing, "search_exports", pace, schema).where("NOT is_backfill")
-    return landed.unionByName(exports.selectExpr("*", f"'{SEARCH.name}' AS source_name"), allowMissingColumns=True)
+    return landed.unionByName(exports.withColumn("source_name", F.lit(SEARCH.name)), allowMissingColumns=True)
 
 
 def _quarantine(landed: DataFrame, quarantine: Quarantine, settings: Settings) -> None:

@@ -63,7 +63,7 @@ def within_range_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str])
 
     The bounds reach the Parquet scan as literals, so a batch of recent days skips the files of all other days.
     """
-    bounds = batch.selectExpr(*(f"array(min({name}), max({name}))" for name in columns)).first()
+    bounds = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
     for name, (least, greatest) in zip(columns, bounds):
         stored = stored.where(F.col(name).between(least, greatest))
     return stored

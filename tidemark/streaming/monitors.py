@@ -4,44 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.catalog import BY_ATTEMPT, MARKET, ONCHAIN
-from tidemark.functions.scalars import exprs
-from tidemark.operators.feeds import DAILY_FEEDS_OF, is_from, source_of_feed
+from tidemark.operators.collectors import attempt_states, hourly_health
 from tidemark.session import cached
 from tidemark.sources.store import Publication
 from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_stream
 
-# The two responses that one snapshot needs.
-_PAIRS = [DAILY_FEEDS_OF[source] for source in (MARKET, ONCHAIN)]
-
-
-def attempt_states(payloads: DataFrame) -> DataFrame:
-    """Per attempt and source, whether it ``is_waiting`` for one of its two responses, and for which."""
-    firsts, seconds = zip(*_PAIRS)
-
-    def feed_name(side: int) -> str:
-        cases = (f"WHEN '{source.name}' THEN '{DAILY_FEEDS_OF[source][side].name}'" for source in (MARKET, ONCHAIN))
-        return f"CASE source_name {' '.join(cases)} END"
-
-    return (
-        payloads.where(f"page_no = 1 AND {is_from([*firsts, *seconds])}")
-        .selectExpr("*", f"{source_of_feed()} AS source_name")
-        .groupBy(*BY_ATTEMPT, "source_name")
-        .agg(
-            *exprs(
-                f"max(IF({is_from(firsts)}, http_status, NULL)) AS first_status",
-                f"max(IF({is_from(seconds)}, http_status, NULL)) AS second_status",
-            )
-        )
-        .selectExpr(
-            *BY_ATTEMPT,
-            "source_name",
-            f"IF(first_status <=> 200, {feed_name(1)}, {feed_name(0)}) AS missing_feed",
-            "IF(first_status <=> 200, second_status, first_status) AS missing_status",
-            "(first_status <=> 200) != (second_status <=> 200) AS is_waiting",
-        )
-    )
-
 
 def incomplete_attempts(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
     """Keep the list of attempts that have one of their two responses. The partner removes the row, however late."""
@@ -54,38 +21,6 @@ def incomplete_attempts(spark: SparkSession, landing: str, output: str, pace: Pa
     return maintain(table, attempt_states(read_stream(spark, landing, "feed_payloads", pace)), on_batch, pace)
 
 
-def hourly_health(payloads: DataFrame) -> DataFrame:
-    """Responses and failures per feed and hour, with the number of markets affected.
-
-    A stream cannot count distinct values. So each failure also yields a row that stands for its
-    market and hour, and the one deduplication that removes copies leaves one such row per market.
-    """
-    hour = "make_timestamp_ntz(year(fetched_at), month(fetched_at), day(fetched_at), hour(fetched_at), 0, 0)"
-    return (
-        payloads.selectExpr(
-            "feed",
-            f"{hour} AS hour_start",
-            "market_id",
-            "struct(run_date, fetched_at, page_no, http_status) AS received",
-        )
-        .selectExpr(
-            "* EXCEPT (received)",
-            "explode(IF(received.http_status <=> 200, array(received), array(received, NULL))) AS response",
-        )
-        .dropDuplicates()
-        .groupBy("feed", "hour_start")
-        .agg(
-            *exprs(
-                "count(response) AS responses",
-                "count(response) - count_if(response.http_status = 200) AS failed",
-                "count_if(response.http_status = 429) AS throttled",
-                "count(response) - count(response.http_status) AS timed_out",
-                "count_if(response IS NULL) AS markets_failed",
-            )
-        )
-    )
-
-
 def feed_health(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP) -> Maintained:
     """Keep hourly counts of responses and failures per feed. A late response counts in its own hour."""
     table = Publication(spark, output).feed_health
