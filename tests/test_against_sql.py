@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same, land, stated
@@ -8,35 +10,40 @@ from tidemark.sources.inputs import SCHEMAS
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+def folders(tmp_path_factory, data_dir, awkward):
+    empty = land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+    return {"sample": str(data_dir / "sf0.01"), "awkward": awkward, "empty": empty}
 
 
-@pytest.fixture
-def without_ansi(spark):
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    yield spark
-    spark.conf.unset("spark.sql.ansi.enabled")
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The queries of all selected tests, started a few at a time. One alone would leave most cores idle."""
 
+    def run(tables: str, name: str):
+        return all_queries()[name](spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_the_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_same(all_queries()[name](spark, folder), stated(folder, name))
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_tables(spark, awkward, name):
-    expected = stated(awkward, name)
+def test_a_query_equals_its_statement(runs, folders, name, tables):
+    expected = stated(folders[tables], name)
     assert expected.num_rows
-    assert_same(all_queries()[name](spark, awkward), expected)
+    assert_same(runs[tables, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", ["quarantine_payloads", "cold_start_index", "post_count_snapshot", "scan_snapshots"])
-def test_parsing_does_not_depend_on_ansi_mode(without_ansi, awkward, name):
-    assert_same(all_queries()[name](without_ansi, awkward), stated(awkward, name))
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", all_queries())
+def test_no_input_gives_no_rows(runs, name, tables):
+    assert runs[tables, name].result().num_rows == 0
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert all_queries()[name](spark, empty).collect() == []
+@pytest.mark.parametrize("name", ["quarantine_payloads", "cold_start_index", "post_count_snapshot", "scan_snapshots"])
+def test_parsing_does_not_depend_on_ansi_mode(spark, awkward, name):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    assert_same(all_queries()[name](lenient, awkward), stated(awkward, name))

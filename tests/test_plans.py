@@ -20,6 +20,8 @@ MOST_SHUFFLES = {
     "top_n_by_cap": 2,
     "cap_weighted_index": 2,
     "coin_rolling_volatility": 2,
+    "chain_linked_index": 4,
+    "global_cap_index": 4,
     "detect_level_breaks": 5,
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,12 @@ def finite(number: ColumnOrName) -> Column:
     return F.when(is_finite(number), number)
 
 
+_finite_column = cache(finite)
+
+
 def finite_doubles(rows: DataFrame) -> DataFrame:
     """Apply :func:`finite` to every DOUBLE column."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+    return rows.withColumns({name: _finite_column(name) for name, kind in rows.dtypes if kind == "double"})
 
 
 def or_zero(number: ColumnOrName) -> Column:

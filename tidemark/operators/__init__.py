@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is stored."""
+"""Transformations from DataFrames to DataFrames. They know nothing about where data is stored.
+
+Every operation on a Column takes several calls to the JVM, and a stream builds its plans anew for
+each batch. Columns are immutable, so the functions that build the widest expressions are cached.
+"""

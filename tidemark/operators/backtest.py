@@ -40,11 +40,11 @@ def unscaled_features(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS, la
     But a new maximum rescales the whole panel, which a model saved on its scale would not survive.
     Only the sign of the scaling is kept.
     """
+    return model.market_features(scale_and_fill(raw_panel(aligned, window_rows), scale=_sign_only), lag_rows)
 
-    def sign_only(value: Column, peak: Column) -> Column:
-        return F.when(peak < 0, -value).otherwise(value)
 
-    return model.market_features(scale_and_fill(raw_panel(aligned, window_rows), scale=sign_only), lag_rows)
+def _sign_only(value: Column, peak: Column) -> Column:
+    return F.when(peak < 0, -value).otherwise(value)
 
 
 def train_models(packed: DataFrame, held_out_rows: int = 30, min_rows: int = MIN_FIT_ROWS) -> DataFrame:

@@ -104,9 +104,13 @@ def price_proxies(index: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataF
 
 
 def global_cap_index(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
-    """One daily cap-weighted price over all markets. A coin counts once, as quoted where it trades most."""
+    """One daily cap-weighted price over all markets.
+
+    A coin counts once, as quoted where it trades most. Of equal volumes, the lowest market id wins.
+    """
     listings = day_quotes(quotes).where("market_cap IS NOT NULL").withColumn("quote", F.struct(*QUOTE_NUMBERS))
-    coins = first_row(listings, ("coin_id", "run_date"), [F.desc_nulls_last("total_volume"), "market_id"])
+    most_traded = F.struct("total_volume", F.bitwise_not("market_id"))
+    coins = last_by(listings, ("coin_id", "run_date"), most_traded, ["quote"])
     # Both branches read ``quote``, so Spark computes the shuffles below them once.
     breadth = coins.groupBy("run_date").agg(F.count("quote").alias("coins_quoted"))
     largest = largest_coins(coins.select("run_date", "coin_id", "quote.*"), n, ["run_date"])

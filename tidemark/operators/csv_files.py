@@ -6,6 +6,7 @@ The input has one row per write of a file. A later write of the same name replac
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ def parse_lines(writes: DataFrame) -> DataFrame:
         .withColumn("position", _column_positions("header"))
         .select("*", F.posexplode_outer(data_lines).alias("pos", "line_text"))
         .withColumn("cells", csv_cells(F.col("line_text")))
-        .withColumns({f"{name}_text": unquote(F.get("cells", f"position.{name}")) for name in ("obs_date", *MEASURES)})
+        .withColumns({f"{name}_text": _cell_text(name) for name in ("obs_date", *MEASURES)})
     )
     return with_costly_columns(cells, {"obs_date": parse_iso_date(F.col("obs_date_text"))}).select(
         "market_id",
@@ -95,11 +96,22 @@ def parse_lines(writes: DataFrame) -> DataFrame:
         *WRITE_ORDER,
         (F.col("pos") + 1).alias("line_no"),
         "obs_date",
-        *(parse_decimal(F.col(f"{name}_text")).alias(name) for name in MEASURES),
+        *map(_measure, MEASURES),
         F.when(F.isnull("obs_date"), F.col("line_text")).alias("line_text"),
     )
 
 
+@cache
+def _cell_text(name: str) -> Column:
+    return unquote(F.get("cells", f"position.{name}"))
+
+
+@cache
+def _measure(name: str) -> Column:
+    return parse_decimal(F.col(f"{name}_text")).alias(name)
+
+
+@cache
 def _column_positions(header: str) -> Column:
     """Where the date and each measure stand in a file's lines, from 0; negative or null for those that it lacks."""
 

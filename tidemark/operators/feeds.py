@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +50,19 @@ DAILY_FEEDS = tuple(feed for feeds in DAILY_FEEDS_OF.values() for feed in feeds)
 HISTORY_FEEDS = tuple(feed for feeds in HISTORY_FEEDS_OF.values() for feed in feeds)
 
 
+@cache
 def is_from(*feeds: Feed) -> Column:
     """Whether a response belongs to one of ``feeds``."""
     return F.col("feed").isin([feed.name for feed in feeds])
 
 
+@cache
 def succeeded(status: str = "http_status") -> Column:
     """Whether a request was answered with status 200. False after a timeout, which has no status."""
     return F.col(status).eqNullSafe(200)
 
 
+@cache
 def source_of_feed() -> Column:
     """The name of the source that a daily response serves; null for an unknown feed."""
     return lookup("feed", {feed.name: source.name for source, feeds in DAILY_FEEDS_OF.items() for feed in feeds})
@@ -71,31 +75,37 @@ def check_responses(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     'empty', 'syntax' or 'shape', and only it keeps its ``body_text``. Payloads without page
     numbers are history loads. Copies stay, for the aggregates that follow to absorb.
     """
-    body, is_history = F.col("body_text"), "page_no" not in payloads.columns
+    is_history = "page_no" not in payloads.columns
     responses = payloads.withColumn("is_backfill", F.lit(is_history))
     if is_history:
         responses = responses.withColumn("page_no", F.lit(1))
+    is_unusable = all_of(F.isnull(feed.column) for feed in feeds)
+    return with_costly_columns(responses, {feed.column: _decoded(feed) for feed in feeds}).select(
+        *BY_RESPONSE,
+        "http_status",
+        *(feed.column for feed in feeds),
+        F.when(is_unusable, F.col("body_text")).alias("body_text"),
+        F.when(is_unusable, _why_unusable()).alias("reason"),
+    )
 
-    def decoded(feed: Feed) -> Column:
-        applies = is_from(feed) & succeeded()
-        if not feed.paged:
-            applies &= F.col("page_no") == 1
-        return F.when(applies, decode_json(body, feed.schema, feed.extract))
 
-    is_unusable = all_of(F.isnull(feed.column) for feed in feeds)
-    reason = (
+@cache
+def _decoded(feed: Feed) -> Column:
+    applies = is_from(feed) & succeeded()
+    if not feed.paged:
+        applies &= F.col("page_no") == 1
+    return F.when(applies, decode_json(F.col("body_text"), feed.schema, feed.extract))
+
+
+@cache
+def _why_unusable() -> Column:
+    body = F.col("body_text")
+    return (
         F.when(~succeeded(), "http")
         .when(body.isNull() | (F.btrim(body, F.lit(" \t\r\n")) == ""), "empty")
         .when(~is_one_json_value(body), "syntax")
         .otherwise("shape")
     )
-    return with_costly_columns(responses, {feed.column: decoded(feed) for feed in feeds}).select(
-        *BY_RESPONSE,
-        "http_status",
-        *(feed.column for feed in feeds),
-        F.when(is_unusable, body).alias("body_text"),
-        F.when(is_unusable, reason).alias("reason"),
-    )
 
 
 def usable(responses: DataFrame, feed: Feed) -> DataFrame:

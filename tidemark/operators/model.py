@@ -9,7 +9,7 @@ computed once, and neither fitting nor scoring needs a further shuffle, join or
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,12 @@ def market_features(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
 
 def add_lags(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
     """Add ``PROXY_lag`` for each proxy. It is 0 on the first rows, and these zeros take part in every fit."""
-    lags = {f"{proxy}_lag": F.lag(proxy, lag_rows, 0.0).over(MARKET_DATES.window) for proxy in PROXIES}
-    return panel.withColumns(lags)
+    return panel.withColumns({f"{proxy}_lag": _lagged(proxy, lag_rows) for proxy in PROXIES})
+
+
+@cache
+def _lagged(proxy: str, rows: int) -> Column:
+    return F.lag(proxy, rows, 0.0).over(MARKET_DATES.window)
 
 
 def long_enough(lag_rows: int = LAG_ROWS) -> Column:
@@ -87,6 +91,7 @@ def score(fitted: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def current_value(proxy: str) -> Column:
     """An unpacked day's value of ``proxy``, under that name."""
     return F.get("x", FEATURES.index(proxy)).alias(proxy)
@@ -98,6 +103,7 @@ def standard_score(feature: Column | int, moments: str = "model") -> Column:
     return or_zero(F.try_divide(value - mean, std))
 
 
+@cache
 def contribution(proxy: str) -> Column:
     """What one proxy adds to an unpacked day's sentiment under its ``model``."""
     number = PROXIES.index(proxy)

@@ -8,13 +8,14 @@ shuffle and one sort by market.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import ALL_SOURCES, BY_MARKET, PROXIES, SOURCES, VOLATILITY_ROWS
 from tidemark.functions.columns import record
-from tidemark.functions.numbers import finite, is_finite, percent_of_max
+from tidemark.functions.numbers import finite, is_finite, or_zero, percent_of_max
 from tidemark.functions.series import Series
 from tidemark.operators.reconcile import has_source, line_precedence, on_market_dates, sources_seen
 
@@ -23,6 +24,9 @@ MARKET_DATES = Series(BY_MARKET)
 # Search interest is often weekly, so its last value stands until the next. Other gaps become 0.
 CARRIED_PROXY = "search_interest"
 
+# Takes a proxy's value and its maximum to the scaled value.
+Scale = Callable[[Column, Column], Column]
+
 
 def proxy_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFrame:
     """The scaled and filled panel of every market that has all four sources."""
@@ -41,18 +45,22 @@ def raw_panel(aligned: DataFrame, window_rows: int = VOLATILITY_ROWS) -> DataFra
     return complete_markets(aligned).withColumn("volatility", volatility).where(is_finite("volatility"))
 
 
-def scale_and_fill(
-    rows: DataFrame, keys: Sequence[str] = BY_MARKET, scale: Callable[[Column, Column], Column] = percent_of_max
-) -> DataFrame:
+def scale_and_fill(rows: DataFrame, keys: Sequence[str] = BY_MARKET, scale: Scale = percent_of_max) -> DataFrame:
     """Scale each proxy of a raw panel by its maximum, carry search interest forward and fill the rest with 0."""
+    with_peaks = rows.withColumns(_peaks_and_carried(tuple(keys)))
+    return with_peaks.select(*keys, "obs_date", *(_scaled(proxy, scale) for proxy in PROXIES))
+
+
+@cache
+def _peaks_and_carried(keys: tuple[str, ...]) -> dict[str, Column]:
     dates = Series(keys)
     peaks = {f"peak_{proxy}": F.max(proxy).over(dates.whole) for proxy in PROXIES}
-    scaled = (scale(F.col(proxy), F.col(f"peak_{proxy}")).alias(proxy) for proxy in PROXIES)
-    return (
-        rows.withColumns({**peaks, CARRIED_PROXY: dates.forward_fill(CARRIED_PROXY)})
-        .select(*keys, "obs_date", *scaled)
-        .fillna(0.0, subset=list(PROXIES))
-    )
+    return {**peaks, CARRIED_PROXY: dates.forward_fill(CARRIED_PROXY)}
+
+
+@cache
+def _scaled(proxy: str, scale: Scale) -> Column:
+    return or_zero(scale(F.col(proxy), F.col(f"peak_{proxy}"))).alias(proxy)
 
 
 def source_coverage(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ day, then the lowest line number. Later revisions never rewrite what was first r
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,19 @@ def line_precedence() -> Column:
     return F.expr("shiftleft(bigint(is_backfill), 62) + shiftleft(bigint(unix_date(run_date)), 32) + line_no")
 
 
+@cache
 def of_source(source: Source) -> Column:
     """Whether a snapshot line belongs to ``source``."""
     return F.col("source_name") == source.name
 
 
+@cache
 def has_source(source: Source) -> Column:
     """Whether the set ``sources`` holds ``source``."""
     return F.col("sources").bitwiseAND(source.bit) != 0
 
 
+@cache
 def sources_seen() -> Column:
     """An aggregate over snapshot lines: the set of their ``sources``, as the sum of their bits."""
     return F.bit_or(lookup("source_name", {source.name: source.bit for source in SOURCES})).alias("sources")

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,16 +96,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def as_lines(rows: DataFrame, source: Source, is_backfill: bool | None = None) -> DataFrame:
     """Widen one source's rows to snapshot lines. Pass ``is_backfill`` for rows without that column."""
-    present = set(source.measures).intersection(rows.columns)
+    present = tuple(name for name in source.measures if name in rows.columns)
+    return rows.select(*_line_columns(source.name, present, is_backfill))
+
+
+@cache
+def _line_columns(source_name: str, measures: tuple[str, ...], is_backfill: bool | None) -> tuple[Column, ...]:
     absent = F.lit(None).cast("double")
-    return rows.select(
-        F.lit(source.name).alias("source_name"),
-        "market_id",
-        "is_backfill" if is_backfill is None else F.lit(is_backfill).alias("is_backfill"),
-        "run_date",
-        "line_no",
-        "obs_date",
-        *((finite(name) if name in present else absent).alias(name) for name in MEASURES),
+    return (
+        F.lit(source_name).alias("source_name"),
+        F.col("market_id"),
+        F.col("is_backfill") if is_backfill is None else F.lit(is_backfill).alias("is_backfill"),
+        *map(F.col, ("run_date", "line_no", "obs_date")),
+        *((finite(name) if name in measures else absent).alias(name) for name in MEASURES),
     )
 
 
