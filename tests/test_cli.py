@@ -1,8 +1,9 @@
 """The command line runs the jobs and tells by its exit status how they ended."""
 
-from tests.support import land, logs_of, moody_market
+from tests.support import at, day, land, logs_of, moody_market, rows
 from tidemark.cli import main
 from tidemark.plans import all_queries
+from tidemark.sources.store import SnapshotStore
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -21,6 +22,13 @@ def test_options_reach_the_job_and_its_tables_can_be_read(spark, tmp_path, capsy
     assert "index, loadings, market_report, volatility" in capsys.readouterr().out
 
 
+def test_an_ingest_can_start_at_a_given_run_day(spark, tmp_path):
+    exports = [(1, False, day(run), at(run), 1, day(0), 50, False) for run in range(3)]
+    landing, store = land(tmp_path, feed_payloads=[], search_exports=exports), str(tmp_path / "store")
+    assert main(["ingest", landing, store, "--since", str(day(1))]) == 0
+    assert rows(SnapshotStore(spark, store).lines(), "run_date") == [(day(1),), (day(2),)]
+
+
 def test_failures_give_a_status_of_one(spark, tmp_path):
     nowhere, store, output = (str(tmp_path / name) for name in ("nowhere", "store", "output"))
     assert main(["ingest", nowhere, store]) == 1

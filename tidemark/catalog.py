@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from datetime import date
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,7 @@ class Settings:
     """What the ingest, backfill and build jobs can be tuned by.
 
     Attributes:
+        since: the first run day that a batch job reads from the landing tables; by default, all.
         top_coins: how many of the largest coins make up the cap-weighted price.
         keyword: the column of the search exports to follow.
         search_days: how far back a daily search snapshot reaches.
@@ -85,6 +87,7 @@ class Settings:
         lag_rows: how many rows back the lagged proxies look.
     """
 
+    since: date | None = None
     top_coins: int = TOP_COINS
     keyword: str = "cryptocurrency"
     search_days: int = 30

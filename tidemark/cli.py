@@ -6,7 +6,9 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,7 +92,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    """The first line of the docstring, with the parameters that it names spelt as on the command line."""
+    return re.sub(r"``(\w+)``", lambda name: name[1].upper(), inspect.getdoc(function).splitlines()[0])
 
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -105,10 +108,15 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             meaning = "read the files named PREFIX_*.csv as those of SOURCE"
             command.add_argument("--alias", action="append", default=[], metavar="PREFIX=SOURCE", help=meaning)
         elif name == "settings":
-            for field in dataclasses.fields(Settings):
-                kind = {"action": "store_true"} if field.default is False else {"type": type(field.default)}
-                flag = "--" + field.name.replace("_", "-")
-                command.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
+            _add_settings(command)
+
+
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    special = {"since": {"type": date.fromisoformat}, "use_post_counts": {"action": "store_true"}}
+    for field in dataclasses.fields(Settings):
+        kind = special.get(field.name, {"type": type(field.default)})
+        flag = "--" + field.name.replace("_", "-")
+        command.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
 
 
 def _run_job(spark: SparkSession, job: Callable, options: dict) -> int:

@@ -2,42 +2,54 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidemark.functions.matrices import ship_with_tasks
 
 # Products are taken this many rows at a time, which bounds their memory.
-SLICE_ROWS = 1024
+SLICE_ROWS = 256
 
+Lists = pa.Array | pa.ChunkedArray
 
-def stacked(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+
+def stacked(points: Lists) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
-    lists = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1. A row of zeros stays."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
-def unit_vector(entries: np.ndarray, axis: np.ndarray) -> np.ndarray:
-    """Rows of ``(position on axis, value)`` as a dense vector of length 1."""
-    vector = np.zeros(len(axis))
-    vector[np.searchsorted(axis, entries[:, 0])] = entries[:, 1] / np.linalg.norm(entries[:, 1])
-    return vector
+def unit_vectors(positions: Lists, values: Lists, axis: np.ndarray) -> np.ndarray:
+    """Sparse vectors, given by their ``values`` at ``positions`` of the sorted ``axis``, as dense rows of length 1."""
+    matrix = np.zeros((len(positions), len(axis)))
+    rows = np.arange(len(positions)).repeat(pc.list_value_length(positions).to_numpy())
+    matrix[rows, np.searchsorted(axis, pc.list_flatten(positions).to_numpy())] = pc.list_flatten(values).to_numpy()
+    return unit_rows(matrix)
 
 
 def _slices(rows: int) -> list[slice]:
     return [slice(start, start + SLICE_ROWS) for start in range(0, rows, SLICE_ROWS)]
 
 
-def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` greatest scores, best first."""
-    if count == 1:
-        return scores.argmax(axis=1, keepdims=True)
-    best = np.sort(np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count], axis=1)
-    return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1, kind="stable"), 1)
+def _take_greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strike out each row's ``count`` greatest scores, and give their columns and values. Ties go to the left."""
+    rows, taken = np.arange(len(scores)), []
+    for _ in range(min(count, scores.shape[1])):
+        best = scores.argmax(axis=1)
+        taken.append((best, scores[rows, best]))
+        scores[rows, best] = -np.inf
+    columns, values = zip(*taken)
+    return np.column_stack(columns), np.column_stack(values)
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The numbers of each point's ``count`` nearest centres, nearest first."""
     half_norms = (centres**2).sum(axis=1) / 2
-    return np.vstack([_greatest(points[rows] @ centres.T - half_norms, count) for rows in _slices(len(points))])
+    return np.vstack([_take_greatest(points[rows] @ centres.T - half_norms, count)[0] for rows in _slices(len(points))])
 
 
 def best_matches(
@@ -49,13 +61,15 @@ def best_matches(
     """
     if not (len(ids) and len(member_ids)):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
-    by_id = np.argsort(np.argsort(member_ids)) * (0.5e-10 / len(member_ids))
+    by_id = np.argsort(member_ids)
+    ordered = members[by_id].T
     found = []
     for rows in _slices(len(points)):
-        cosines = np.clip(points[rows] @ members.T, -1.0, 1.0)
-        best = _greatest(np.where(ids[rows, None] == member_ids, -np.inf, cosines.round(10) - by_id), count)
-        row, place = np.nonzero(ids[rows, None] != member_ids[best])
-        found.append((row + rows.start, best[row, place], cosines[row, best[row, place]].round(13)))
+        cosines = (points[rows] @ ordered).round(12)
+        cosines[ids[rows, None] == member_ids[by_id]] = -np.inf
+        best, values = _take_greatest(cosines, count)
+        row, place = np.nonzero(values > -np.inf)
+        found.append((row + rows.start, by_id[best[row, place]], values[row, place]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 

@@ -42,9 +42,9 @@ class Step:
 def ingest(
     spark: SparkSession, landing: str, store: str, settings: Settings = DEFAULTS, sources: Sequence[Source] = SOURCES
 ) -> list[Step]:
-    """Store the daily files of ``sources`` for every run day in ``landing``.
+    """Store the daily files of every run day in ``landing``.
 
-    Each file replaces only the stored file of its own source, market and day. The sources run side
+    Each file replaces only the stored file of its own source, market and day. The ``sources`` run side
     by side, and one that fails is reported in its step without stopping the others.
     """
     snapshots = SnapshotStore(spark, store)

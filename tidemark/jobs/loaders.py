@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.catalog import MARKET, ONCHAIN, SEARCH, SOCIAL, SOURCES, Settings, Source
+from tidemark.catalog import DEFAULTS, MARKET, ONCHAIN, SEARCH, SOCIAL, SOURCES, Settings, Source
 from tidemark.operators import feeds, histories, snapshots
 from tidemark.session import cached
 from tidemark.sources.inputs import as_lines, on_all_cores, read_table, search_export_schema
@@ -66,19 +67,28 @@ def by_table(loaders: Sequence[Loader]) -> dict[str, list[Loader]]:
     return {loader.table: [other for other in loaders if other.table == loader.table] for loader in loaders}
 
 
-def read_responses(spark: SparkSession, landing: str, table: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+def read_landed(spark: SparkSession, landing: str, table: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A landing table, from the first run day that ``settings`` ask for."""
+    schema = search_export_schema(spark, landing, settings.keyword) if table == "search_exports" else None
+    rows = read_table(spark, landing, table, schema)
+    return rows.where(F.col("run_date") >= settings.since) if settings.since else rows
+
+
+def read_responses(
+    spark: SparkSession, landing: str, table: str, settings: Settings = DEFAULTS, sources: Sequence[Source] = SOURCES
+) -> DataFrame:
     """The checked responses in a table of payloads, except those that only other sources need."""
     wanted = [feed for source, known in _FEEDS_IN[table].items() if source in sources for feed in known]
     others = [feed for source, known in _FEEDS_IN[table].items() if source not in sources for feed in known]
-    payloads = read_table(spark, landing, table)
+    payloads = read_landed(spark, landing, table, settings)
     if others:
         payloads = payloads.where(~feeds.is_from(*others))
     return feeds.check_responses(on_all_cores(payloads), wanted)
 
 
-def read_pages(spark: SparkSession, landing: str) -> DataFrame:
+def read_pages(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The checked chart pages."""
-    return feeds.check_pages(on_all_cores(read_table(spark, landing, "chart_pages")))
+    return feeds.check_pages(on_all_cores(read_landed(spark, landing, "chart_pages", settings)))
 
 
 @contextmanager
@@ -88,12 +98,13 @@ def open_landed(
     """The checked rows of the table that ``loaders`` share, parsed once, with the unusable ones quarantined."""
     spark, table = store.spark, loaders[0].table
     if table == "search_exports":
-        yield read_table(spark, landing, table, search_export_schema(spark, landing, settings.keyword))
+        yield read_landed(spark, landing, table, settings)
     elif table == "chart_pages":
-        with cached(read_pages(spark, landing)) as pages:
+        with cached(read_pages(spark, landing, settings)) as pages:
             store.quarantine.pages.upsert(feeds.rejected_pages(pages))
             yield pages
     else:
-        with cached(read_responses(spark, landing, table, [loader.source for loader in loaders])) as responses:
+        sources = [loader.source for loader in loaders]
+        with cached(read_responses(spark, landing, table, settings, sources)) as responses:
             store.quarantine.responses.upsert(feeds.rejected_responses(responses))
             yield responses

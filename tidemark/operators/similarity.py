@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.matrices import matrix_udf
+from tidemark.functions.columns import record
 from tidemark.functions.numbers import whole_part
-from tidemark.functions.vectors import best_matches, nearest_centres, stacked, unit_vector
+from tidemark.functions.vectors import best_matches, nearest_centres, stacked, unit_rows, unit_vectors
 from tidemark.operators.clustering import seed_centres
-from tidemark.operators.model import pack_days
 from tidemark.operators.ranking import top_n
 from tidemark.session import checkpointed
 
@@ -34,13 +32,16 @@ MAX_CELLS = 4_096
 MAX_SAMPLE_ROWS = 16_384
 TEST_MARKETS = 200
 
-# Sending a vector to a cell costs about as much as a thousand products there, so smaller cells save nothing.
-CELL_ROWS = 1_024
+# Sending a vector to a cell costs about as much as a thousand products there, so small cells save nothing.
+CELL_ROWS = 2_048
 MIN_CELLS = 16
-SAMPLE_ROWS_PER_CELL = 32
+SAMPLE_ROWS_PER_CELL = 64
 
 PAIRS_SCHEMA = "market_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
 
+# Takes Arrow rows of sparse histories to a matrix of unit vectors.
+Densify = Callable[[pa.Table | pa.RecordBatch], np.ndarray]
+
 
 def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97, block_rows: int = 8_192) -> DataFrame:
     """Up to ``neighbors`` markets per market, by the cosine of their sentiment over all dates.
@@ -48,91 +49,92 @@ def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97,
     A date without a row counts as 0. Every similarity is the pair's true cosine, and about
     ``recall`` of the true neighbours are found.
     """
-    dated = index.where("sentiment != 0").withColumn("day", F.unix_date("obs_date").cast("double"))
-    packed = pack_days(dated, columns=["day", "sentiment"])
-    histories = checkpointed(packed.select("market_id", F.col("days.x").alias("entries")))
-    entries = histories.select(F.posexplode("entries").alias("pos", "entry"))
-    markets, days = entries.agg(F.count_if(F.col("pos") == 0), F.collect_set(F.get("entry", 0))).first()
-    if markets < 2:
-        return _ranked(index.sparkSession.createDataFrame([], PAIRS_SCHEMA), neighbors)
-
-    def as_points(rows: DataFrame) -> DataFrame:
-        densify = matrix_udf(partial(unit_vector, axis=np.sort(days)), 2, "ARRAY<DOUBLE>")
-        return rows.select("market_id", densify(F.flatten("entries")).alias("point"))
-
-    def drawn(count: int, seed: str) -> pa.Table:
-        return as_points(histories.orderBy(F.xxhash64("market_id", F.lit(seed))).limit(count)).toArrow()
+    spark = index.sparkSession
+    histories = checkpointed(_sparse_histories(index))
+    entries = histories.select(F.posexplode("day").alias("pos", "day"))
+    markets, axis = entries.agg(F.count_if(F.col("pos") == 0), F.sort_array(F.collect_set("day"))).first()
 
-    cells = min(math.isqrt(markets), max(markets // CELL_ROWS, MIN_CELLS), MAX_CELLS)
-    sample = drawn(min(SAMPLE_ROWS_PER_CELL * cells, MAX_SAMPLE_ROWS), "centres")
-    centres = index.sparkSession.sparkContext.broadcast(_unit_rows(seed_centres(stacked(sample["point"]), cells)))
+    def densify(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return unit_vectors(rows["day"], rows["sentiment"], np.array(axis))
 
-    # Of markets with the very same history, only those with the lowest ids can be anyone's neighbours.
-    eligible = top_n(histories, [F.xxhash64("entries")], ["market_id"], neighbors + 1)
-    members = checkpointed(_filed(as_points(eligible), centres, probes=1))
-    probes = _probes_needed(drawn(TEST_MARKETS, "tests"), members, centres.value, neighbors, recall)
-    log.info("Each of %d markets searches %d of %d cells.", markets, probes, cells)
-    seekers = _filed(as_points(histories), centres, probes)
-    return _ranked(_search_cells(seekers, members, neighbors, block_rows), neighbors)
+    if markets < 2:
+        pairs = spark.createDataFrame([], PAIRS_SCHEMA)
+    else:
+        cells = min(math.isqrt(markets), max(markets // CELL_ROWS, MIN_CELLS), MAX_CELLS)
+        seeds = min(SAMPLE_ROWS_PER_CELL * cells, MAX_SAMPLE_ROWS)
+        sample = histories.orderBy(F.xxhash64("market_id")).limit(seeds + TEST_MARKETS).toArrow()
+        centres = spark.sparkContext.broadcast(unit_rows(seed_centres(densify(sample[:seeds]), cells)))
+        probes = _probes_needed(histories, sample[-TEST_MARKETS:], densify, centres.value, neighbors, recall)
+        log.info("Each of %d markets searches %d of %d cells.", markets, probes, cells)
+        pairs = _search_cells(checkpointed(_routed(histories, densify, centres, probes)), neighbors, block_rows)
+    return _best(pairs, "market_id", neighbors).select("market_id", "neighbor_id", "neighbor_rank", "similarity")
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+def _sparse_histories(index: DataFrame) -> DataFrame:
+    """One row per market whose sentiment is not all 0, with the parallel arrays ``day`` and ``sentiment``."""
+    entries = F.sort_array(F.collect_list(record(day=F.unix_date("obs_date"), sentiment="sentiment")))
+    packed = index.where("sentiment != 0").groupBy("market_id").agg(entries.alias("entries"))
+    return packed.select("market_id", "entries.day", "entries.sentiment")
 
 
 def _best(pairs: DataFrame, seeker: str, neighbors: int) -> DataFrame:
     return top_n(pairs, [seeker], [F.desc("similarity"), "neighbor_id"], neighbors, rank="neighbor_rank")
 
 
-def _ranked(pairs: DataFrame, neighbors: int) -> DataFrame:
-    return _best(pairs, "market_id", neighbors).select("market_id", "neighbor_id", "neighbor_rank", "similarity")
-
-
-def _filed(points: DataFrame, centres: Broadcast, probes: int) -> DataFrame:
-    """Each point once for every ``cell`` of its ``probes`` nearest centres."""
-
-    def route(column):
-        return pa.array(list(nearest_centres(stacked(column), centres.value, probes).astype(np.int32)))
+def _probes_needed(
+    histories: DataFrame, tests: pa.Table, densify: Densify, centres: np.ndarray, neighbors: int, recall: float
+) -> int:
+    """The fewest cells that the test markets must search to find ``recall`` of their exact neighbours."""
+    test_ids, test_points = tests["market_id"].to_numpy(), densify(tests)
 
-    return points.withColumn("cell", F.explode_outer(F.arrow_udf(route, "ARRAY<INT>")("point")))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["neighbor_id"].to_numpy()
+            test, member, cosine = best_matches(test_ids, test_points, ids, densify(batch), neighbors)
+            yield batch.take(member).append_column("test_no", test).append_column("similarity", cosine)
+
+    others = histories.withColumnRenamed("market_id", "neighbor_id")
+    schema = "neighbor_id BIGINT, day ARRAY<INT>, sentiment ARRAY<DOUBLE>, test_no BIGINT, similarity DOUBLE"
+    exact = _best(others.mapInArrow(scan, schema), "test_no", neighbors).toArrow()
+    homes = nearest_centres(densify(exact), centres)[:, 0]
+    probe_no = np.argsort(nearest_centres(test_points, centres, len(centres)), axis=1) + 1
+    return int(np.quantile(probe_no[exact["test_no"].to_numpy(), homes], recall, method="higher"))
 
 
-def _probes_needed(tests: pa.Table, members: DataFrame, centres: np.ndarray, neighbors: int, recall: float) -> int:
-    """The fewest cells that the test markets must search to find ``recall`` of their exact neighbours."""
-    test_ids, test_points = tests["market_id"].to_numpy(), stacked(tests["point"])
+def _routed(histories: DataFrame, densify: Densify, centres: Broadcast, probes: int) -> DataFrame:
+    """Each market's unit vector ``point``, and the ``cells`` of its ``probes`` nearest centres, its own first."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["market_id"].to_numpy()
-            test, member, cosine = best_matches(test_ids, test_points, ids, stacked(batch["point"]), neighbors)
-            columns = [test, ids[member], cosine, batch["cell"].take(member)]
-            yield pa.record_batch(columns, names=["test_no", "neighbor_id", "similarity", "cell"])
+            points = densify(batch)
+            cells = nearest_centres(points, centres.value, probes)
+            yield pa.record_batch({"market_id": batch["market_id"], "point": list(points), "cells": list(cells)})
 
-    found = members.mapInArrow(scan, "test_no BIGINT, neighbor_id BIGINT, similarity DOUBLE, cell INT")
-    exact = _best(found, "test_no", neighbors).toArrow()
-    probe_no = np.argsort(nearest_centres(test_points, centres, len(centres)), axis=1) + 1
-    return int(np.quantile(probe_no[exact["test_no"].to_numpy(), exact["cell"].to_numpy()], recall, method="higher"))
+    return histories.mapInArrow(route, "market_id BIGINT, point ARRAY<DOUBLE>, cells ARRAY<BIGINT>")
 
 
-def _search_cells(seekers: DataFrame, members: DataFrame, neighbors: int, block_rows: int) -> DataFrame:
-    """Each seeker's best members in each of its cells. Every block of seekers meets every block of members."""
-    is_member = F.col("is_member")
-    sides = seekers.withColumn("is_member", F.lit(False)).unionByName(members.withColumn("is_member", F.lit(True)))
+def _search_cells(routed: DataFrame, neighbors: int, block_rows: int) -> DataFrame:
+    """Each market's best matches in each of its cells. Every block of seekers meets every block of members."""
+    # Of markets with the very same history, only those with the lowest ids can be anyone's neighbours.
+    eligible = top_n(routed, [F.xxhash64("point")], ["market_id"], neighbors + 1)
+    members = eligible.select("market_id", "point", F.get("cells", 0).alias("cell"), F.lit(True).alias("is_member"))
+    seekers = routed.select("market_id", "point", F.explode("cells").alias("cell"), F.lit(False).alias("is_member"))
+    sides, is_member = seekers.unionByName(members), F.col("is_member")
     # One row per cell, so at most MAX_CELLS.
     blocks = sides.groupBy("cell").agg(
         (whole_part(F.count_if(~is_member), block_rows) + 1).alias("seeker_blocks"),
         (whole_part(F.count_if(is_member), block_rows) + 1).alias("member_blocks"),
     )
 
+    def block_numbers(is_own_side: Column, count: Column) -> Column:
+        own_block = F.array(F.pmod(F.hash("market_id"), count))
+        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), count - 1)))
+
     def search(block: pa.Table) -> pa.Table:
         ids, points, filed = block["market_id"].to_numpy(), stacked(block["point"]), block["is_member"].to_numpy()
         seeker, member, cosine = best_matches(ids[~filed], points[~filed], ids[filed], points[filed], neighbors)
         return pa.table({"market_id": ids[~filed][seeker], "neighbor_id": ids[filed][member], "similarity": cosine})
 
-    def block_numbers(is_own_side: Column, count: Column) -> Column:
-        own_block = F.array(F.pmod(F.hash("market_id"), count))
-        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), count - 1)))
-
     return (
         sides.join(F.broadcast(blocks), "cell")
         .withColumn("seeker_block", block_numbers(~is_member, F.col("seeker_blocks")))

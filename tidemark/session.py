@@ -19,8 +19,14 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A log line compresses to a few bytes, so a split of the default 128 MB would hold tens of millions of them.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Lets adaptive execution size the last shuffle of a cached plan too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the call site of every Column operation doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One daily update generates more classes than the default of 100, so a stream would compile them for every batch.
+    # With the default of 100 classes, a session that runs several streams compiles them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

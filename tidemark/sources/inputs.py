@@ -66,7 +66,8 @@ def on_all_cores(texts: DataFrame) -> DataFrame:
     Bodies compress tenfold and are slow to parse, so even a table of one row group is worth spreading.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(cores) if texts.rdd.getNumPartitions() <= cores else texts
+    is_small = texts.rdd.getNumPartitions() <= cores and len(texts.inputFiles()) < cores
+    return texts.repartition(cores) if is_small else texts
 
 
 def search_export_schema(spark: SparkSession, folder: str, keyword: str) -> str:
