@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # On so few rows, clearing memory pages of the default size takes longer than the work.
             "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -62,6 +62,12 @@ def test_only_a_departure_from_a_constant_price_is_an_outlier(spark):
     ]
 
 
+def test_a_market_with_a_third_of_the_rows_is_hot_at_any_size(spark):
+    table = spark.range(900).selectExpr("IF(id % 3 = 0, -1, id % 50) AS market_id")
+    assert rows(hot_markets(table)) == [(-1, 3)]
+    assert rows(hot_markets(table, rows_per_task=30)) == [(-1, 10)]
+
+
 def test_a_group_numbered_across_tasks_gets_the_same_positions(spark):
     table = spark.range(6_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS key", "id % 4 AS tied", "id")
     assert_same(number_large_groups(table, ["key"], ["tied", "id"]), number_rows(table, ["key"], ["tied", "id"]))

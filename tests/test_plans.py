@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.support import frame, quote
 from tidemark.jobs.loaders import read_responses
+from tidemark.operators.coins import chain_linked_index
+from tidemark.operators.skew import per_market
 from tidemark.plans import all_queries
 from tidemark.plans.common import index_in
 
@@ -20,7 +23,6 @@ MOST_SHUFFLES = {
     "top_n_by_cap": 2,
     "cap_weighted_index": 2,
     "coin_rolling_volatility": 2,
-    "chain_linked_index": 4,
     "global_cap_index": 4,
     "detect_level_breaks": 5,
 }
@@ -66,6 +68,13 @@ def test_raw_rows_are_reduced_before_they_are_shuffled(spark, folder, plan_of):
     assert "partial_max_by" in scan and "symbol" not in scan
 
 
+def test_ordinary_markets_are_shuffled_once_and_hot_ones_finely(spark, plan_of):
+    even = [quote("a", 1, 1, run, market=market) for market in range(2_000) for run in range(2)]
+    hot = [quote(f"coin-{number}", 1, 1, market=-1) for number in range(2_000)]
+    for quotes, most in ((even, 1), (even + hot, 1 + 4)):
+        assert shuffles(plan_of(per_market(frame(spark, "coin_quotes", quotes), chain_linked_index))) <= most
+
+
 def test_a_body_is_parsed_once_however_often_it_is_filtered(spark, folder, plan_of):
     responses = read_responses(spark, folder, "feed_payloads").where("size(coins) > 0").select("coins")
     assert sum("from_json" in line for line in plan_of(responses).splitlines()) == 1

@@ -27,14 +27,19 @@ XY_CHART = "STRUCT<values: ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>"
 
 def coins(body: Column) -> Column:
     """One page of a :data:`COIN_LIST`, largest cap first. Any field of a coin may be null or absent."""
+    typed = body.cast(f"ARRAY<STRUCT<coin_id: STRING, symbol: STRING, {_COIN_NUMBERS}>>")
+    return F.when(F.forall(body, _is_coin), typed)
 
-    def is_valid(coin: Column) -> Column:
-        texts = (is_string_or_missing(coin[name]) for name in ("id", "symbol"))
-        numbers = (_is_finite_or_missing(coin[name]) for name in ("market_cap", "current_price", "total_volume"))
-        return all_of([coin.isNotNull(), *texts, *numbers])
 
-    typed = body.cast(f"ARRAY<STRUCT<coin_id: STRING, symbol: STRING, {_COIN_NUMBERS}>>")
-    return F.when(F.forall(body, is_valid), typed)
+def coin_numbers(body: Column) -> Column:
+    """The same without ids and symbols, which cost a third of the time to convert."""
+    return F.when(F.forall(body, _is_coin), F.transform(body, lambda coin: coin.dropFields("id", "symbol")))
+
+
+def _is_coin(coin: Column) -> Column:
+    texts = (is_string_or_missing(coin[name]) for name in ("id", "symbol"))
+    numbers = (_is_finite_or_missing(coin[name]) for name in ("market_cap", "current_price", "total_volume"))
+    return all_of([coin.isNotNull(), *texts, *numbers])
 
 
 def global_volume(body: Column) -> Column:

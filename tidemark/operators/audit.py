@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_SOURCE_DATE, MARKET, SOURCES, STORED_PROXIES
-from tidemark.functions.columns import ColumnOrName, record
+from tidemark.functions.columns import record
 from tidemark.functions.numbers import or_zero
 from tidemark.functions.series import Series
 from tidemark.operators.panel import CARRIED_PROXY, MARKET_DATES
@@ -17,26 +17,32 @@ FILE_ORDER = ("is_backfill", "run_date")
 
 
 def source_row_counts(lines: DataFrame) -> DataFrame:
-    """The rows, copies, files and dates that the store holds per source and market."""
+    """The rows, copies, files and dates that the store holds per source and market.
 
-    def days_among(dates: ColumnOrName) -> Column:
-        # The calendar bounds the set. Several ``count_distinct`` would each repeat all rows.
-        return F.size(F.collect_set(dates)).cast("long")
-
-    is_daily, run_date = ~F.col("is_backfill"), F.col("run_date")
+    Files and dates are counted in sets, which the calendar bounds. Each ``count_distinct`` would repeat all rows.
+    """
+    is_daily, dates = ~F.col("is_backfill"), F.array_distinct(F.flatten(F.collect_list("dates")))
+    daily_dates = or_zero(F.sum(F.when(is_daily, F.size("dates"))))
     return (
         lines.groupBy(*BY_SOURCE_DATE, *LINE_POSITION)
         .agg(F.count("*").alias("copies"))
+        .groupBy("market_id", "source_name", "is_backfill")
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("lines"),
+            F.collect_set("run_date").alias("runs"),
+            F.collect_set("obs_date").alias("dates"),
+        )
         .groupBy(*BY_LOG)
         .agg(
             F.sum("copies").alias("stored_rows"),
-            F.count("*").alias("distinct_rows"),
-            (days_among(F.when(is_daily, run_date)) + days_among(F.when(~is_daily, run_date))).alias("file_count"),
-            days_among("obs_date").alias("date_count"),
-            (days_among("obs_date") - days_among(F.when(is_daily, F.col("obs_date")))).alias("backfill_only_dates"),
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-            F.max(F.when(is_daily, run_date)).alias("last_daily_run"),
+            F.sum("lines").alias("distinct_rows"),
+            F.sum(F.size("runs")).alias("file_count"),
+            F.size(dates).cast("long").alias("date_count"),
+            (F.size(dates) - daily_dates).alias("backfill_only_dates"),
+            F.array_min(dates).alias("first_date"),
+            F.array_max(dates).alias("last_date"),
+            F.max(F.when(is_daily, F.array_max("runs"))).alias("last_daily_run"),
         )
     )
 

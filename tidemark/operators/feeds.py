@@ -35,7 +35,8 @@ class Feed:
     paged: bool = False
 
 
-MARKETS = Feed("markets", "coins", bodies.COIN_LIST, bodies.coins, paged=True)
+MARKETS = Feed("markets", "coins", bodies.COIN_LIST, bodies.coin_numbers, paged=True)
+MARKETS_WITH_IDS = Feed("markets", "coins", bodies.COIN_LIST, bodies.coins, paged=True)
 GLOBAL = Feed("global", "totals", bodies.GLOBAL_TOTALS, bodies.global_volume)
 ADDRESSES = Feed("addresses", "active_addresses", bodies.SHORT_CHART, bodies.last_value)
 CHAIN_STATS = Feed("chain_stats", "onchain_usd", bodies.CHAIN_STATS, bodies.transaction_value)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ MAX_HOT_MARKETS = 20_000
 
 
 def hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The markets with more than ``rows_per_task`` rows, and the number of ``salts`` to split each into."""
-    counts = rows.groupBy("market_id").agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
-    return counts.where("salts > 1").orderBy(F.desc("salts"), "market_id").limit(MAX_HOT_MARKETS)
+    """The markets that exceed ``rows_per_task`` or one core's share of all rows, each with its number of ``salts``."""
+    counts = rows.groupBy("market_id").agg(F.count("*").alias("size"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    capacity = counts.agg(F.least(F.sum("size") / cores, F.lit(rows_per_task))).scalar()
+    salts = counts.select("market_id", F.ceil(F.col("size") / capacity).alias("salts"))
+    return salts.where("salts > 1").orderBy(F.desc("salts"), "market_id").limit(MAX_HOT_MARKETS)
 
 
 def split_off_hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame | None]:
@@ -27,6 +32,17 @@ def split_off_hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def per_market(rows: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as ``operator(rows)``, for an operator that regroups each market's rows several times.
+
+    Ordinary markets are shuffled once, after which none of the operator's groupings needs a shuffle.
+    Hot markets keep all of its fine-grained ones. Telling them apart costs a scan of the market ids.
+    """
+    ordinary, hot = split_off_hot_markets(rows)
+    result = operator(ordinary.repartition("market_id"))
+    return result if hot is None else result.unionByName(operator(hot))
+
+
 def salted(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
     """Add the ``salt`` of the large side of a join. Rows that agree in ``spread_by`` stay together."""
     return _with_salts(rows, hot).withColumn("salt", F.pmod(F.xxhash64(spread_by), "salts")).drop("salts")

@@ -53,9 +53,8 @@ def complete_market_attempts(responses: DataFrame) -> DataFrame:
 def _first_coins(responses: DataFrame, n: int) -> DataFrame:
     """Each attempt's first ``n`` coins with a cap. No page can give more, so each is cut before the shuffle."""
     capped = F.slice(F.filter("coins", lambda coin: coin.market_cap.isNotNull()), 1, n)
-    numbers = F.transform(capped, lambda coin: coin.dropFields("coin_id", "symbol"))
     page = [*BY_ATTEMPT, "page_no"]
-    pages = usable(responses, MARKETS).select(*page, numbers.alias("coins")).dropDuplicates(page)
+    pages = usable(responses, MARKETS).select(*page, capped.alias("coins")).dropDuplicates(page)
     return top_n(entries(pages, "coins"), BY_ATTEMPT, ["page_no", "entry_no"], n)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import coins, sketches
+from tidemark.operators.skew import per_market
 from tidemark.plans.common import quotes_in
 from tidemark.sources.inputs import read_table
 
@@ -36,12 +37,12 @@ def global_cap_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def constituent_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The coins that enter and leave each market's top 100."""
-    return coins.constituent_changes(quotes_in(spark, folder))
+    return per_market(quotes_in(spark, folder), coins.constituent_changes)
 
 
 def chain_linked_index(spark: SparkSession, folder: str) -> DataFrame:
     """A cap-weighted index that does not jump when its coins change."""
-    return coins.chain_linked_index(quotes_in(spark, folder))
+    return per_market(quotes_in(spark, folder), coins.chain_linked_index)
 
 
 def coin_rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def _checked(spark: SparkSession, folder: str, table: str, feed: feeds.Feed) ->
 
 def decode_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Every coin of every usable coin list, in the order served. Unusable lists are quarantined."""
-    responses = checkpointed(_checked(spark, folder, "feed_payloads", feeds.MARKETS))
+    responses = checkpointed(_checked(spark, folder, "feed_payloads", feeds.MARKETS_WITH_IDS))
     empty_store(spark).quarantine.responses.upsert(feeds.rejected_responses(responses))
     return decode.coin_records(responses)
 
