@@ -143,6 +143,18 @@ def test_there_are_no_more_clusters_than_different_points(spark):
     assert_settled(clustering.cluster_markets(small_table(spark, list(points.items()), POINT_COLUMNS)), points, 2)
 
 
+def test_explained_variance_equals_the_singular_values_of_the_chosen_columns(spark, folder):
+    choices, expected = stated(folder, "select_lead_lag").to_pandas().set_index("market_id"), []
+    names = choices.proxy + choices.selected.map({"current": "_z", "lag": "_lag_z"})
+    for market, features in stated(folder, "standardized_features").to_pandas().groupby("market_id"):
+        chosen = features[names[market]].to_numpy()
+        spectrum = np.linalg.svd(chosen, compute_uv=False) ** 2 / len(chosen)
+        shares = spectrum / chosen.any(axis=0).sum()
+        expected += [(market, *values) for values in zip(range(1, 8), spectrum, shares, shares.cumsum())]
+    for found, wanted in zip(rows(index.explained_variance(spark, folder)), expected, strict=True):
+        assert found[:2] == wanted[:2] and found[2:] == pytest.approx(wanted[2:], abs=1e-9)
+
+
 def test_imputed_values_equal_repeated_singular_value_decompositions(spark, folder):
     expected = {}
     for market, panel in stated(folder, "join_sources").to_pandas().groupby("market_id"):

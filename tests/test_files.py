@@ -2,13 +2,18 @@
 
 import csv
 import os
+from collections import defaultdict
+from datetime import date
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same, day, land, logs_of, moody_market, rows, stated
+from tidemark.catalog import SOURCES
 from tidemark.jobs import files
 from tidemark.jobs.build import build_index_from_files
+from tidemark.plans.snapshots import export_snapshot_files
 from tidemark.sources.inputs import read_logs
 from tidemark.sources.store import Publication, SnapshotStore
 from tidemark.streaming.ingest import snapshot_files
@@ -74,6 +79,27 @@ def test_exported_files_read_back_exactly_and_give_the_same_index(spark, tmp_pat
         assert dates == [str(day(number)) for number in range(29, 45)]
 
 
+def test_every_stored_line_is_exported_once_in_its_own_file_and_place(spark, awkward):
+    expected = defaultdict(list)
+    for line in sorted(stated(awkward, "union_snapshots").to_pylist(), key=itemgetter("run_date", "line_no")):
+        source = next(source for source in SOURCES if source.name == line["source_name"])
+        cells = {"date": line["obs_date"], **dict(zip(source.headers, map(line.get, source.measures)))}
+        if line["is_backfill"]:
+            cells.pop("total_market_cap", None)
+        label = "backfill" if line["is_backfill"] else line["run_date"]
+        expected[line["market_id"], f"{source.name}_{label}.csv"].append(cells)
+
+    for file in export_snapshot_files(spark, awkward).collect():
+        wanted = expected.pop((file.market_id, file.file_name))
+        header, *lines = csv.reader(file.csv_text.splitlines())
+        found = [[date.fromisoformat(iso), *(float(cell) if cell else None for cell in rest)] for iso, *rest in lines]
+        assert found == [list(cells.values()) for cells in wanted]
+        assert header == file.header_line.split(",") == list(wanted[0]) and file.csv_text.endswith("\n")
+        dates = [cells["date"] for cells in wanted]
+        assert (file.line_count, file.first_date, file.last_date) == (len(dates), min(dates), max(dates))
+    assert not expected
+
+
 def test_a_rewritten_file_passes_its_dates_on(spark, tmp_path):
     raw, landing, output = tmp_path / "raw", str(tmp_path / "landing"), str(tmp_path / "output")
 

@@ -11,8 +11,10 @@ from tests.support import assert_same, column, day, lines_of, logs_of, moody_mar
 from tidemark.catalog import FEATURES, MEASURES, PROXIES
 from tidemark.functions import components
 from tidemark.operators import backtest, model
+from tidemark.operators.diagnostics import feature_moments
 from tidemark.operators.panel import proxy_panel
 from tidemark.operators.reconcile import align_sources, winning_lines
+from tidemark.operators.stability import proxy_lag_profile
 
 SEARCH_INTEREST, SOCIAL_SCORE = map(MEASURES.index, ("search_interest", "social_score"))
 
@@ -124,6 +126,15 @@ def test_a_market_is_scored_by_its_own_rows_in_any_layout(spark):
     assert delta[0] is None and delta[1:] == pytest.approx(np.diff(scores))
 
 
+def test_a_variance_that_overflows_gives_nulls_rather_than_infinities(spark):
+    measures = moody_market(1, 60)
+    measures[40, SOCIAL_SCORE] = -1e300
+    features = model.market_features(proxy_panel(aligned_of(spark, {1: measures})))
+    fitted = model.fit(features)
+    for result in (model.loadings(fitted), feature_moments(features), proxy_lag_profile(model.score(fitted))):
+        assert all(math.isfinite(value) for row in result.collect() for value in row if isinstance(value, float))
+
+
 def test_a_given_choice_of_lags_overrules_stage_one(spark):
     features = model.market_features(proxy_panel(aligned_of(spark, {1: moody_market(1, 60)})))
     chosen = model.loadings(model.fit(features, lagged=["volatility"]))

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same, day, land, logs_of, moody_market, quote, response, rows, stated
 from tidemark.catalog import SOURCES, Settings
+from tidemark.operators.model import index_of_lines
 from tidemark.sources import table
 from tidemark.sources.store import Publication, SnapshotStore
 from tidemark.streaming import ingest, logs, monitors
@@ -65,6 +66,20 @@ def test_a_late_page_spoils_an_attempt_but_other_stored_files_stay(spark, tmp_pa
     assert SnapshotStore(spark, output).quarantine.responses.read().count() == len(cut_pages)
 
 
+def test_the_streamed_update_publishes_its_store_even_after_a_crash(spark, catch_up, awkward, output, stopping_at):
+    def update(spark, landing, output):
+        return ingest.daily_update(spark, landing, output, output)
+
+    store = SnapshotStore.start_from(spark, awkward, output)
+    tables = {name: awkward_tables()[name] for name in ("feed_payloads", "search_exports")}
+    catch_up(update, **{name: [row for row in items if row[0] < 0] for name, items in tables.items()})
+    with stopping_at("/index/_"), pytest.raises(StreamingQueryException, match="Stop"):
+        catch_up(update, **{name: [row for row in items if row[0] >= 0] for name, items in tables.items()})
+    published = catch_up(update)
+    assert_same(published, index_of_lines(store.lines()))
+    assert_same(published, stated(awkward, "daily_update"))
+
+
 def test_the_ingest_can_be_switched_to_post_counts(spark, awkward, output):
     lines = ingest.ingest(spark, awkward, output, settings=Settings(use_post_counts=True)).result()
     expected = stated(awkward, "post_count_snapshot")

@@ -37,6 +37,7 @@ JOBS = {
     "train": models.train,
     "score": models.score,
     "stream-ingest": ingest.ingest,
+    "stream-update": ingest.daily_update,
     "stream-files": ingest.snapshot_files,
     "stream-cap-index": ingest.cap_weighted,
     "stream-reconcile": logs.reconcile,

@@ -1,4 +1,4 @@
-"""How the collectors are doing, judged by statuses alone. These aggregates run on tables and on streams alike."""
+"""How the collectors are doing, as far as statuses tell. These aggregates run on tables and on streams alike."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.catalog import FEATURES, LAG_ROWS, PROXIES
 from tidemark.functions.components import TIE
-from tidemark.functions.numbers import or_zero, whole_part
+from tidemark.functions.numbers import finite_doubles, or_zero, whole_part
 from tidemark.operators import model
 from tidemark.operators.panel import MARKET_DATES
 
@@ -31,11 +31,12 @@ def standardized_features(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFra
 def feature_moments(packed: DataFrame) -> DataFrame:
     """The mean and population standard deviation that each market's features are standardized by."""
     features = F.arrays_zip(F.lit(list(FEATURES)), "moments.mean", "moments.std")
-    return model.with_moments(packed).select(
+    moments = model.with_moments(packed).select(
         "market_id",
         F.size("days").cast("long").alias("panel_rows"),
         F.inline(features).alias("feature", "feature_mean", "feature_std"),
     )
+    return finite_doubles(moments)
 
 
 def feature_correlations(packed: DataFrame) -> DataFrame:

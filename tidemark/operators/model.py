@@ -14,11 +14,17 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.catalog import BY_MARKET, FEATURES, LAG_ROWS, PROXIES
+from tidemark.catalog import BY_MARKET, DEFAULTS, FEATURES, LAG_ROWS, PROXIES, Settings
 from tidemark.functions.components import FITTED_TYPE, MOMENTS_TYPE, describe, fit_and_score
 from tidemark.functions.matrices import matrix_udf
-from tidemark.functions.numbers import or_zero
-from tidemark.operators.panel import MARKET_DATES
+from tidemark.functions.numbers import finite, or_zero
+from tidemark.operators.panel import MARKET_DATES, proxy_panel
+from tidemark.operators.reconcile import align_sources
+
+
+def index_of_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The whole way from snapshot lines to the index of their markets."""
+    return sentiment_index(proxy_panel(align_sources(lines), settings.volatility_rows), settings.lag_rows)
 
 
 def sentiment_index(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
@@ -140,8 +146,8 @@ def loadings(fitted: DataFrame) -> DataFrame:
         "market_id",
         "proxy",
         "selected",
-        F.get("model.mean", "feature").alias("feature_mean"),
-        F.get("model.std", "feature").alias("feature_std"),
+        finite(F.get("model.mean", "feature")).alias("feature_mean"),
+        finite(F.get("model.std", "feature")).alias("feature_std"),
         "loading",
         variance_ratio(),
     )

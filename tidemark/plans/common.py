@@ -47,7 +47,7 @@ def models_in(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_in(spark: SparkSession, folder: str) -> DataFrame:
     """The sentiment index of the logs, without publishing it."""
-    return model.score(models_in(spark, folder))
+    return model.index_of_lines(read_logs(spark, folder))
 
 
 def empty_store(spark: SparkSession) -> SnapshotStore:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import clustering, model, research, similarity, sketches
-from tidemark.operators.panel import proxy_panel
-from tidemark.operators.reconcile import align_sources, before_newest_run
+from tidemark.operators.reconcile import before_newest_run
 from tidemark.plans.common import index_in, models_in, quotes_in
 from tidemark.sources.inputs import read_logs, read_table
 
@@ -14,7 +13,7 @@ from tidemark.sources.inputs import read_logs, read_table
 def sentiment_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How the newest run day rewrites the history of every index."""
     earlier = before_newest_run(read_logs(spark, folder))
-    return research.revisions(model.sentiment_index(proxy_panel(align_sources(earlier))), index_in(spark, folder))
+    return research.revisions(model.index_of_lines(earlier), index_in(spark, folder))
 
 
 def sentiment_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,5 +3,6 @@ SELECT market_id, run_date, obs_date, addresses.value AS active_addresses, dolla
 FROM points AS addresses JOIN points AS dollars USING (market_id, run_date, fetched_at, obs_date)
 WHERE addresses.feed = 'address_chart' AND dollars.feed = 'usd_chart'
 QUALIFY rank() OVER (PARTITION BY market_id ORDER BY run_date DESC, fetched_at DESC) = 1
-    AND row_number() OVER (PARTITION BY market_id, run_date, fetched_at, obs_date ORDER BY addresses.entry_no,
-        dollars.entry_no) = 1
+    AND row_number() OVER (
+        PARTITION BY market_id, run_date, fetched_at, obs_date ORDER BY addresses.entry_no, dollars.entry_no
+    ) = 1

@@ -43,7 +43,7 @@ SELECT is_backfill, market_id, feed, run_date, fetched_at, page_no, doc,
             WHEN feed = 'market_chart' AND is_backfill THEN
                 json_type(doc, ['prices', 'total_volumes']) = ['ARRAY', 'ARRAY'] AND [] = [
                     point FOR point IN json_extract(doc, '$$.prices[*]') || json_extract(doc, '$$.total_volumes[*]')
-                        IF (
+                    IF (
                         json_array_length(point) = 2
                         AND json_type(point, '$$[0]') IN numbers
                         AND json_type(point, '$$[1]') IN optional_numbers
@@ -51,15 +51,14 @@ SELECT is_backfill, market_id, feed, run_date, fetched_at, page_no, doc,
                         AND try_cast(point ->> 0 AS DOUBLE) BETWEEN 0 AND 253402300799999
                     ) IS NOT TRUE
                 ]
-            WHEN feed IN ('address_chart', 'usd_chart') AND is_backfill THEN json_array_length(doc, 'values') > 0
-                AND [] = [
+            WHEN feed IN ('address_chart', 'usd_chart') AND is_backfill THEN [] = [
                 point FOR point IN json_extract(doc, '$$.values[*]') IF (
                     json_type(point, 'x') IN numbers
                     AND coalesce(json_type(point, 'y'), 'NULL') IN optional_numbers
                     AND try_cast(point ->> 'x' AS DOUBLE) % 1 = 0
                     AND try_cast(point ->> 'x' AS DOUBLE) BETWEEN 0 AND 253402300799
                 ) IS NOT TRUE
-            ]
+            ] AND json_array_length(doc, 'values') > 0
         END THEN NULL
         ELSE 'shape'
     END AS reason

@@ -9,7 +9,7 @@ gaps AS (
 SELECT *, (gap_end - gap_start + 1)::INT AS gap_days,
     (
         SELECT count(*) FROM dates
-        WHERE dates.source_name = 'market' AND dates.market_id = gaps.market_id AND obs_date BETWEEN gap_start
-            AND gap_end
+        WHERE dates.source_name = 'market' AND dates.market_id = gaps.market_id
+            AND obs_date BETWEEN gap_start AND gap_end
     ) AS market_dates_hit
 FROM gaps

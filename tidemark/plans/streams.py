@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.plans.common import store_on_logs
 from tidemark.session import scratch_folder
 from tidemark.streaming import ingest, logs, monitors
 
@@ -13,6 +14,12 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest(spark, folder, scratch_folder(spark, "store")).result().drop("is_backfill")
 
 
+def stream_daily_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily cycle as a stream, on a store that starts from the logs: the index after the last batch."""
+    store, output = store_on_logs(spark, folder), scratch_folder(spark, "output")
+    return ingest.daily_update(spark, folder, store.path, output).result()
+
+
 def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The winning CSV line per market, source and date, from a stream of file writes."""
     return ingest.snapshot_files(spark, folder, scratch_folder(spark, "output")).result()

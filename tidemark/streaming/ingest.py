@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.catalog import BY_RUN, DEFAULTS, MARKET, SEARCH, SOCIAL, Settings
+from tidemark.catalog import BY_MARKET, BY_RUN, DEFAULTS, MARKET, SEARCH, SOCIAL, Settings
 from tidemark.jobs.loaders import daily_loaders
 from tidemark.operators import coins, csv_files, feeds
+from tidemark.operators.model import index_of_lines
 from tidemark.operators.reconcile import of_source
 from tidemark.operators.snapshots import complete_market_attempts
 from tidemark.session import run_together
 from tidemark.sources.inputs import search_export_schema, union_all
 from tidemark.sources.store import Publication, Quarantine, SnapshotStore
-from tidemark.streaming.journal import Journal
+from tidemark.streaming.journal import Journal, within_range_of
 from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_stream, start
 
 
@@ -27,7 +31,37 @@ def ingest(
     and the file that this stream made from it is then withdrawn. Other stored files stay.
     """
     snapshots = SnapshotStore(spark, store)
-    location = f"{store}/ingest"
+    return Maintained(_start_ingest(landing, snapshots, f"{store}/ingest", pace, settings), snapshots.lines)
+
+
+def daily_update(
+    spark: SparkSession, landing: str, store: str, output: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
+) -> Maintained:
+    """Ingest what lands, and after every batch republish the index of the markets that it touched.
+
+    If nothing has been published yet, the first batch builds all markets of the store.
+    """
+    snapshots, index = SnapshotStore(spark, store), Publication(spark, output).index
+
+    def republish(touched: DataFrame) -> None:
+        lines, markets = snapshots.lines(), touched.select("market_id").distinct()
+        if index.exists():
+            lines = within_range_of(lines, markets, BY_MARKET).join(markets, "market_id", "left_semi")
+        index.compact()
+        index.upsert(index_of_lines(lines, settings), cleared=markets)
+
+    return Maintained(_start_ingest(landing, snapshots, f"{store}/daily_update", pace, settings, republish), index.read)
+
+
+def _start_ingest(
+    landing: str,
+    snapshots: SnapshotStore,
+    location: str,
+    pace: Pace,
+    settings: Settings,
+    after_save: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    spark = snapshots.spark
     journal = Journal(spark, location, ("source_name", *BY_RUN))
 
     def on_batch(landed: DataFrame, batch_no: int) -> None:
@@ -43,8 +77,10 @@ def ingest(
                 lambda: _quarantine(arrival.new_rows, snapshots.quarantine, settings),
             ],
         )
+        if after_save:
+            after_save(arrival.touched)
 
-    return Maintained(start(_landed_stream(spark, landing, pace, settings), location, on_batch, pace), snapshots.lines)
+    return start(_landed_stream(spark, landing, pace, settings), location, on_batch, pace)
 
 
 def _landed_stream(spark: SparkSession, landing: str, pace: Pace, settings: Settings) -> DataFrame:

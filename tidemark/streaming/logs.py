@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import BY_MARKET, DEFAULTS, MARKET, Settings
-from tidemark.operators.model import sentiment_index
-from tidemark.operators.panel import proxy_panel, revised_volatility
-from tidemark.operators.reconcile import align_sources, displacing_lines, winning_lines
+from tidemark.operators.model import index_of_lines
+from tidemark.operators.panel import revised_volatility
+from tidemark.operators.reconcile import displacing_lines, winning_lines
 from tidemark.sources.store import Publication
 from tidemark.streaming.journal import Journal, within_range_of
 from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_log_streams
@@ -52,7 +52,6 @@ def refresh_index(
 
     def on_batch(lines: DataFrame) -> None:
         arrival = journal.record(lines)
-        panel = proxy_panel(align_sources(arrival.history), settings.volatility_rows)
-        table.upsert(sentiment_index(panel, settings.lag_rows), cleared=arrival.touched)
+        table.upsert(index_of_lines(arrival.history, settings), cleared=arrival.touched)
 
     return maintain(table, read_log_streams(spark, logs, pace), on_batch, pace)
