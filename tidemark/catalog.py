@@ -73,7 +73,7 @@ class Settings:
     """What the ingest, backfill and build jobs can be tuned by.
 
     Attributes:
-        since: the first run day that a batch job reads from the landing tables; by default, all.
+        since: the first run day that is read from the landing tables; by default, all.
         top_coins: how many of the largest coins make up the cap-weighted price.
         keyword: the column of the search exports to follow.
         search_days: how far back a daily search snapshot reaches.

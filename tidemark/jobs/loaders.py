@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.catalog import DEFAULTS, MARKET, ONCHAIN, SEARCH, SOCIAL, SOURCES, Settings, Source
 from tidemark.operators import feeds, histories, snapshots
 from tidemark.session import cached
-from tidemark.sources.inputs import as_lines, on_all_cores, read_table, search_export_schema
+from tidemark.sources.inputs import as_lines, landed_since, on_all_cores, read_table, search_export_schema
 from tidemark.sources.store import SnapshotStore
 
 _FEEDS_IN = {"feed_payloads": feeds.DAILY_FEEDS_OF, "history_payloads": feeds.HISTORY_FEEDS_OF}
@@ -70,8 +69,7 @@ def by_table(loaders: Sequence[Loader]) -> dict[str, list[Loader]]:
 def read_landed(spark: SparkSession, landing: str, table: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A landing table, from the first run day that ``settings`` ask for."""
     schema = search_export_schema(spark, landing, settings.keyword) if table == "search_exports" else None
-    rows = read_table(spark, landing, table, schema)
-    return rows.where(F.col("run_date") >= settings.since) if settings.since else rows
+    return landed_since(read_table(spark, landing, table, schema), settings.since)
 
 
 def read_responses(

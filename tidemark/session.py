@@ -14,27 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings; they only make the jobs faster or tidier.
-RECOMMENDED_CONF = {
+# Results depend on none of these settings. The first group is fixed once a session has started.
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every Column operation doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the default of 100 classes, a session that runs several streams compiles them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
     # A log line compresses to a few bytes, so a split of the default 128 MB would hold tens of millions of them.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
     # Lets adaptive execution size the last shuffle of a cached plan too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the call site of every Column operation doubles the time that it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With the default of 100 classes, a session that runs several streams compiles them again for every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Under ``spark-submit``, leave ``master`` out."""
-    builder = SparkSession.builder.appName("tidemark").config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. Under ``spark-submit``, leave ``master`` out.
+
+    A recommended setting applies only where neither ``conf`` nor the cluster nor the command line has chosen one.
+    """
+    builder = SparkSession.builder.appName("tidemark").config(map={**STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

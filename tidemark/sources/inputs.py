@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import cache, reduce
 
 import pyarrow as pa
@@ -60,6 +61,11 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def landed_since(rows: DataFrame, first_run: date | None) -> DataFrame:
+    """The rows of a table or stream from the run day ``first_run`` on; all of them if it is None."""
+    return rows.where(F.col("run_date") >= first_run) if first_run else rows
+
+
 def on_all_cores(texts: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to keep every core busy. A larger one is left unshuffled.
 

@@ -15,7 +15,7 @@ from tidemark.operators.model import index_of_lines
 from tidemark.operators.reconcile import of_source
 from tidemark.operators.snapshots import complete_market_attempts
 from tidemark.session import run_together
-from tidemark.sources.inputs import search_export_schema, union_all
+from tidemark.sources.inputs import landed_since, search_export_schema, union_all
 from tidemark.sources.store import Publication, Quarantine, SnapshotStore
 from tidemark.streaming.journal import Journal, within_range_of
 from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_stream, start
@@ -85,14 +85,17 @@ def _start_ingest(
 
 def _landed_stream(spark: SparkSession, landing: str, pace: Pace, settings: Settings) -> DataFrame:
     """The checked rows of all landing tables as one stream, each with the ``source_name`` that it serves."""
-    responses = feeds.check_responses(read_stream(spark, landing, "feed_payloads", pace), feeds.DAILY_FEEDS)
+
+    def read(table: str, schema: str | None = None) -> DataFrame:
+        return landed_since(read_stream(spark, landing, table, pace, schema), settings.since)
+
+    responses = feeds.check_responses(read("feed_payloads"), feeds.DAILY_FEEDS)
     landed = responses.withColumn("source_name", feeds.source_of_feed())
     if settings.use_post_counts:
-        pages = feeds.check_pages(read_stream(spark, landing, "chart_pages", pace))
+        pages = feeds.check_pages(read("chart_pages"))
         landed = landed.where(~feeds.is_from(feeds.FEAR_GREED))
         landed = landed.unionByName(pages.withColumn("source_name", F.lit(SOCIAL.name)), allowMissingColumns=True)
-    schema = search_export_schema(spark, landing, settings.keyword)
-    exports = read_stream(spark, landing, "search_exports", pace, schema).where("NOT is_backfill")
+    exports = read("search_exports", search_export_schema(spark, landing, settings.keyword)).where("NOT is_backfill")
     return landed.unionByName(exports.withColumn("source_name", F.lit(SEARCH.name)), allowMissingColumns=True)
 
 
@@ -138,8 +141,9 @@ def cap_weighted(
     table = Publication(spark, output).cap_index
     journal = Journal(spark, table.path, BY_RUN, reduce=coins.day_quotes)
 
-    def on_batch(quotes: DataFrame) -> None:
-        arrival = journal.record(quotes)
+    def on_batch(new_quotes: DataFrame) -> None:
+        arrival = journal.record(new_quotes)
         table.upsert(coins.cap_weighted_index(arrival.history, settings.top_coins), cleared=arrival.touched)
 
-    return maintain(table, read_stream(spark, landing, "coin_quotes", pace).drop("symbol"), on_batch, pace)
+    quotes = landed_since(read_stream(spark, landing, "coin_quotes", pace), settings.since)
+    return maintain(table, quotes.drop("symbol"), on_batch, pace)

@@ -48,7 +48,7 @@ class Journal:
 
     def record(self, rows: DataFrame) -> Arrival:
         """Store a batch."""
-        self._table.compact(self._reduce)
+        self._table.compact(self._merged)
         earlier = self._table.read() if self._table.exists() else None
         new_rows = self._table.append(rows)
         touched = new_rows.select(*self._scope).distinct()
@@ -57,6 +57,11 @@ class Journal:
         earlier = within_range_of(earlier, new_rows, self._scope).join(touched, self._scope, "left_semi")
         return Arrival(new_rows, earlier, touched)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """Clustered by the scope from its last column, the day if it has one, so that later batches can skip files."""
+        kept = self._reduce(rows) if self._reduce else rows
+        return kept.repartitionByRange(*reversed(self._scope))
+
 
 def within_range_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``stored`` rows that lie between the least and the greatest value of ``batch`` in all ``columns``.
