@@ -4,12 +4,11 @@ import re
 
 import pytest
 
-from tests.support import frame, quote
+from tests.support import land, quote
 from tidemark.jobs.loaders import read_responses
-from tidemark.operators.coins import chain_linked_index
-from tidemark.operators.skew import per_market
+from tidemark.operators.coins import cap_weighted_index
 from tidemark.plans import all_queries
-from tidemark.plans.common import index_in
+from tidemark.plans.common import index_in, quotes_in
 
 MOST_SHUFFLES = {
     "split_date_ranges": 0,
@@ -20,11 +19,14 @@ MOST_SHUFFLES = {
     "index_parameter_sweep": 2,
     "point_in_time_index": 2,
     "calendar_asof_panel": 2,
+    "global_cap_index": 4,
+    "detect_level_breaks": 5,
+}
+MOST_SHUFFLES_IF_HOT = {
     "top_n_by_cap": 2,
     "cap_weighted_index": 2,
     "coin_rolling_volatility": 2,
-    "global_cap_index": 4,
-    "detect_level_breaks": 5,
+    "chain_linked_index": 4,
 }
 
 
@@ -62,17 +64,23 @@ def test_the_index_takes_one_scan_per_log_two_shuffles_and_no_join(spark, folder
     assert "Join" not in plan and "total_market_cap" not in plan
 
 
-def test_raw_rows_are_reduced_before_they_are_shuffled(spark, folder, plan_of):
-    _, ranking, scan = plan_of(all_queries()["cap_weighted_index"](spark, folder)).split("- Exchange ")
+def test_a_filter_on_the_index_does_not_repeat_the_fit(spark, folder, plan_of):
+    assert plan_of(index_in(spark, folder).where("sentiment > 0 AND sentiment_delta > 0")).count("ArrowEvalPython") == 1
+
+
+def test_the_quotes_of_a_hot_market_are_reduced_before_they_are_shuffled(spark, folder, plan_of):
+    _, ranking, scan = plan_of(cap_weighted_index(quotes_in(spark, folder))).split("- Exchange ")
     assert re.search("WindowGroupLimit .* 100, Partial", ranking)
     assert "partial_max_by" in scan and "symbol" not in scan
 
 
-def test_ordinary_markets_are_shuffled_once_and_hot_ones_finely(spark, plan_of):
+@pytest.mark.parametrize("name", MOST_SHUFFLES_IF_HOT)
+def test_ordinary_markets_are_shuffled_once_and_hot_ones_finely(spark, tmp_path, plan_of, name):
     even = [quote("a", 1, 1, run, market=market) for market in range(2_000) for run in range(2)]
+    assert shuffles(plan_of(all_queries()[name](spark, land(tmp_path, coin_quotes=even)))) == 1
     hot = [quote(f"coin-{number}", 1, 1, market=-1) for number in range(2_000)]
-    for quotes, most in ((even, 1), (even + hot, 1 + 4)):
-        assert shuffles(plan_of(per_market(frame(spark, "coin_quotes", quotes), chain_linked_index))) <= most
+    both = shuffles(plan_of(all_queries()[name](spark, land(tmp_path, coin_quotes=hot))))
+    assert 1 < both <= 1 + MOST_SHUFFLES_IF_HOT[name]
 
 
 def test_a_body_is_parsed_once_however_often_it_is_filtered(spark, folder, plan_of):

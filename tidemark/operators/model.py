@@ -87,7 +87,9 @@ def fit(packed: DataFrame, lagged: Collection[str] | None = None) -> DataFrame:
 
 def score(fitted: DataFrame) -> DataFrame:
     """The index: per market and date, the current proxies, the sentiment and its change from the previous row."""
-    sentiment, previous = F.get("scores", "day_no"), F.get("scores", F.col("day_no") - 1)
+    # Both tolerate null scores. Otherwise a filter on them implies one on ``scores``, for which Spark would fit twice.
+    sentiment = or_zero(F.get("scores", "day_no"))
+    previous = F.expr("IF(day_no > 0, scores[day_no - 1], NULL)")
     return unpack_days(fitted).select(
         "market_id",
         "obs_date",

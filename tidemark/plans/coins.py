@@ -1,4 +1,8 @@
-"""Queries over the coin quotes."""
+"""Queries over the coin quotes.
+
+Few quotes are copies or corrections, so reducing them before a shuffle pays only in a hot market.
+Most of these queries therefore run :func:`~tidemark.operators.skew.per_market`.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +16,12 @@ from tidemark.sources.inputs import read_table
 
 def top_n_by_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's 100 largest coins per day, with their index weights."""
-    return coins.constituents(quotes_in(spark, folder))
+    return per_market(quotes_in(spark, folder), coins.constituents)
 
 
 def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's daily cap-weighted price, total cap and volume over its 100 largest coins."""
-    return coins.cap_weighted_index(quotes_in(spark, folder))
+    return per_market(quotes_in(spark, folder), coins.cap_weighted_index)
 
 
 def market_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +51,12 @@ def chain_linked_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def coin_rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Every coin's 30-row volatility, 7-row lag and first difference."""
-    return coins.coin_series(quotes_in(spark, folder))
+    return per_market(quotes_in(spark, folder), coins.coin_series)
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that lie far outside their coin's trailing range and would distort the index."""
-    return coins.price_outliers(quotes_in(spark, folder))
+    return per_market(quotes_in(spark, folder), coins.price_outliers)
 
 
 def approx_cap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
