@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ColumnOrName
-from tidemark.functions.numbers import finite
+from tidemark.functions.numbers import is_finite
 
 
 def varies(value: ColumnOrName) -> Column:
@@ -16,6 +16,6 @@ def varies(value: ColumnOrName) -> Column:
 
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
     """The Pearson correlation of two columns that are null on the same rows; null if either is constant."""
-    ratio = finite(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     # Rounding can take the ratio a hair beyond 1 or -1.
-    return F.when(varies(x) & varies(y), F.signum(ratio) * F.least(F.abs(ratio), F.lit(1.0)))
+    return F.when(varies(x) & varies(y) & is_finite(ratio), F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))
