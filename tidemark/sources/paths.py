@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +28,28 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(folder)]
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
     """Create a small file that holds ``note``. Fails if it exists."""
+    create_file(spark, path, note.encode())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
     filesystem, location = _resolve(spark, path)
-    with closing(filesystem.create(location, False)) as stream:
-        stream.write(note.encode())
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
