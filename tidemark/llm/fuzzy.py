@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from itertools import combinations, pairwise
-from os.path import commonprefix
 
 import numpy as np
 
@@ -52,10 +51,32 @@ def pigeonhole_masks(blocks: int, agreeing: int) -> list[int]:
 
 
 def edit_distance(ours: str, theirs: str) -> int:
-    """The Levenshtein distance, by Myers' bit-vector algorithm (1999) on what the common ends leave."""
-    for _ in range(2):
-        common = len(commonprefix([ours, theirs]))
-        ours, theirs = ours[common:][::-1], theirs[common:][::-1]
+    """The Levenshtein distance.
+
+    Few edits are found by following the diagonals of the distance matrix (Ukkonen, 1985), at a cost that hardly
+    depends on the length. Many are counted with bit vectors.
+    """
+    furthest = {0: _slide(ours, theirs, 0, 0)}
+    for edits in range(len(ours) // 32 + 1):
+        if furthest.get(len(theirs) - len(ours)) == len(ours):
+            return edits
+        before, furthest = furthest, {}
+        for shift in range(max(-edits - 1, -len(ours)), min(edits + 1, len(theirs)) + 1):
+            row = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0))
+            furthest[shift] = _slide(ours, theirs, min(row, len(ours), len(theirs) - shift), shift)
+    return _bit_vector_distance(ours, theirs)
+
+
+def _slide(ours: str, theirs: str, row: int, shift: int) -> int:
+    """The first position from ``row`` on at which ``ours`` differs from ``theirs``, read ``shift`` further on."""
+    for step in (256, 16, 1):
+        while row + step <= len(ours) and theirs.startswith(ours[row : row + step], row + shift):
+            row += step
+    return row
+
+
+def _bit_vector_distance(ours: str, theirs: str) -> int:
+    """The same distance, a whole column of the matrix at a time (Myers, 1999)."""
     places: dict[str, int] = {}
     for index, character in enumerate(ours):
         places[character] = places.get(character, 0) | 1 << index
