@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.support import assert_same, day, frame, quote, rows, stated
-from tidemark.operators import coins, research
+from tidemark.operators import coins, research, skew
 from tidemark.operators.ranking import number_large_groups, number_rows
 from tidemark.operators.skew import hot_markets
 from tidemark.plans.common import index_in, quotes_in
@@ -68,6 +68,13 @@ def test_a_market_with_a_third_of_the_rows_is_hot_at_any_size(spark):
     assert rows(hot_markets(table, rows_per_task=30)) == [(-1, 10)]
 
 
+@pytest.mark.parametrize("broadcast_markets", [2, 100_000])
+def test_every_hot_market_is_split_off_however_many_there_are(spark, monkeypatch, broadcast_markets):
+    monkeypatch.setattr(skew, "BROADCAST_MARKETS", broadcast_markets)
+    table = spark.range(50_010).selectExpr("IF(id < 50000, id DIV 2, -id) AS market_id")
+    assert [part.count() for part in skew.split_off_hot_markets(table, rows_per_task=1)] == [10, 50_000]
+
+
 def test_a_group_numbered_across_tasks_gets_the_same_positions(spark):
     table = spark.range(6_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS key", "id % 4 AS tied", "id")
     assert_same(number_large_groups(table, ["key"], ["tied", "id"]), number_rows(table, ["key"], ["tied", "id"]))

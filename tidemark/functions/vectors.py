@@ -10,6 +10,8 @@ from tidemark.functions.matrices import ship_with_tasks
 SLICE_ROWS = 256
 
 Lists = pa.Array | pa.ChunkedArray
+# Sparse unit vectors: a ``market_id``, and the parallel lists ``day`` and ``sentiment``.
+Vectors = pa.Table | pa.RecordBatch
 
 
 def stacked(points: Lists) -> np.ndarray:
@@ -17,60 +19,36 @@ def stacked(points: Lists) -> np.ndarray:
     return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length 1. A row of zeros stays."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1.0)
+def _dense(vectors: Vectors, axis: np.ndarray) -> np.ndarray:
+    """Sparse vectors as a matrix with a column for each day of the sorted ``axis``. Other days are left out."""
+    days, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("day", "sentiment"))
+    rows = np.arange(len(vectors)).repeat(pc.list_value_length(vectors["day"]).to_numpy())
+    matrix, on_axis = np.zeros((len(vectors), len(axis))), np.isin(days, axis)
+    matrix[rows[on_axis], np.searchsorted(axis, days[on_axis])] = values[on_axis]
+    return matrix
 
 
-def unit_vectors(positions: Lists, values: Lists, axis: np.ndarray) -> np.ndarray:
-    """Sparse vectors, given by their ``values`` at ``positions`` of the sorted ``axis``, as dense rows of length 1."""
-    matrix = np.zeros((len(positions), len(axis)))
-    rows = np.arange(len(positions)).repeat(pc.list_value_length(positions).to_numpy())
-    matrix[rows, np.searchsorted(axis, pc.list_flatten(positions).to_numpy())] = pc.list_flatten(values).to_numpy()
-    return unit_rows(matrix)
+def best_matches(seekers: Vectors, members: Vectors, count: int, with_itself: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each of the ``seekers``: the ids of its ``count`` most similar ``members``, and their cosines.
 
-
-def _slices(rows: int) -> list[slice]:
-    return [slice(start, start + SLICE_ROWS) for start in range(0, rows, SLICE_ROWS)]
-
-
-def _take_greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Strike out each row's ``count`` greatest scores, and give their columns and values. Ties go to the left."""
-    rows, taken = np.arange(len(scores)), []
-    for _ in range(min(count, scores.shape[1])):
-        best = scores.argmax(axis=1)
-        taken.append((best, scores[rows, best]))
-        scores[rows, best] = -np.inf
-    columns, values = zip(*taken)
-    return np.column_stack(columns), np.column_stack(values)
-
-
-def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The numbers of each point's ``count`` nearest centres, nearest first."""
-    half_norms = (centres**2).sum(axis=1) / 2
-    return np.vstack([_take_greatest(points[rows] @ centres.T - half_norms, count)[0] for rows in _slices(len(points))])
-
-
-def best_matches(
-    ids: np.ndarray, points: np.ndarray, member_ids: np.ndarray, members: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each unit vector's ``count`` most similar members other than itself: its row, the member's row and their cosine.
-
-    Cosines are rounded so that equal vectors tie exactly, and ties go to the lower id.
+    Cosines are rounded so that equal vectors tie exactly, and ties go to the lower id. Unless ``with_itself``, a
+    seeker's cosine with a member of its own id is minus infinity.
     """
-    if not (len(ids) and len(member_ids)):
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    by_id = np.argsort(member_ids)
-    ordered = members[by_id].T
-    found = []
-    for rows in _slices(len(points)):
-        cosines = (points[rows] @ ordered).round(12)
-        cosines[ids[rows, None] == member_ids[by_id]] = -np.inf
-        best, values = _take_greatest(cosines, count)
-        row, place = np.nonzero(values > -np.inf)
-        found.append((row + rows.start, by_id[best[row, place]], values[row, place]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+    members = members.sort_by("market_id")
+    member_ids, axis = members["market_id"].to_numpy(), np.unique(pc.list_flatten(members["day"]))
+    columns = _dense(members, axis).T
+    shape = len(seekers), min(count, len(members))
+    ids, best = np.empty(shape, np.int64), np.empty(shape)
+    for start in range(0, len(seekers), SLICE_ROWS):
+        some, rows = seekers.slice(start, SLICE_ROWS), slice(start, start + SLICE_ROWS)
+        cosines = (_dense(some, axis) @ columns).round(12)
+        if not with_itself:
+            cosines[some["market_id"].to_numpy()[:, None] == member_ids] = -np.inf
+        for place in range(shape[1]):
+            winners = np.arange(len(some)), cosines.argmax(axis=1)
+            ids[rows, place], best[rows, place] = member_ids[winners[1]], cosines[winners]
+            cosines[winners] = -np.inf
+    return ids, best
 
 
 ship_with_tasks(__name__)

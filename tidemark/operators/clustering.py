@@ -1,42 +1,24 @@
 """K-means whose result depends on the points alone.
 
 MLlib seeds its k-means by partition, so the same rows in another layout can give another split.
-Here the seeds come from a bounded sample in hash order, and the passes over all points sum exactly.
+Here the seeds are drawn by hash among all points, and every pass over all points sums exactly.
+Several starts share the first passes, and the one with the least error goes on alone.
 """
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import ColumnOrName, lookup, record
-from tidemark.functions.vectors import nearest_centres, stacked
+from tidemark.functions.columns import lookup, record
+from tidemark.functions.vectors import stacked
 from tidemark.session import checkpointed
 
-log = logging.getLogger(__name__)
-
-SEED_SAMPLE_ROWS = 5_000
 CLUSTERS_SCHEMA = "market_id BIGINT, cluster_no INT, cluster_size BIGINT, distance DOUBLE"
 
-
-def seed_centres(sample: np.ndarray, k: int, starts: int = 1, passes: int = 10) -> np.ndarray:
-    """``k`` centres for a sample in random order: the best of several ``starts``, each from ``k`` of its rows."""
-
-    def settle(start: int) -> tuple[float, np.ndarray]:
-        centres = np.take(sample, range(start * k, start * k + k), axis=0, mode="wrap")
-        cells = None
-        for _ in range(passes):
-            previous, cells = cells, nearest_centres(sample, centres)[:, 0]
-            if np.array_equal(previous, cells):
-                break
-            for cell in np.unique(cells):
-                centres[cell] = sample[cells == cell].mean(axis=0)
-        return ((sample - centres[cells]) ** 2).sum(), centres
-
-    return min(map(settle, range(starts)), key=lambda result: result[0])[1]
+_EXACT = "decimal(24, 13)"
 
 
 def cluster_markets(
@@ -44,69 +26,84 @@ def cluster_markets(
     k: int = 6,
     tolerance: float = 0.005,
     max_passes: int = 100,
-    sample_rows: int = SEED_SAMPLE_ROWS,
+    starts: int = 10,
+    trial_passes: int = 3,
 ) -> DataFrame:
     """Split markets by their ``point`` into ``k`` clusters, or as many as there are different points.
 
     Clusters are numbered by their lowest ``market_id``. Passes go on until at most ``tolerance``
-    of the markets are nearer to another cluster's mean than to their own.
+    of the markets are nearer to another cluster's mean than to their own. If ``max_passes`` are
+    not enough for that, a ``RuntimeError`` is raised.
     """
     # Rounding lets points that differ only by floating-point noise count as one.
     points = checkpointed(markets.select("market_id", F.transform("point", lambda x: F.round(x, 13)).alias("point")))
-    sample = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").limit(sample_rows).toArrow()
-    if not len(sample):
+    if not (k := min(k, points.select("point").distinct().count())):
         return markets.sparkSession.createDataFrame([], CLUSTERS_SCHEMA)
-    centres = seed_centres(stacked(sample["point"]), min(k, len(sample)), starts=10, passes=100)
-    clusters = _summarize(points, centres, centres)
+
+    trials = _seeds(points, starts * k).reshape(starts, k, -1)
+    for _ in range(trial_passes):
+        trials = np.array([_next_centres(clusters, k) for clusters in _summarize(points, trials)])
+    outcomes = zip(trials, _summarize(points, trials))
+    centres, clusters = min(outcomes, key=lambda outcome: sum(cluster.error for cluster in outcome[1]))
+
     for _ in range(max_passes):
-        means = _next_centres(clusters, centres)
-        if np.allclose(means, centres, rtol=0, atol=1e-14):
-            break
-        following = _summarize(points, means, centres)
+        means = _next_centres(clusters, k)
+        _, following = _summarize(points, np.array([centres, means]))
         moved = sum(cluster.moved for cluster in following) / sum(cluster.size for cluster in following)
-        if len(clusters) == len(centres) and moved <= tolerance:
-            break
+        if len(clusters) == k and moved <= tolerance:
+            return _labelled(points, centres, clusters)
         centres, clusters = means, following
-    else:
-        log.warning("The clusters had not settled after %d passes.", max_passes)
-    return _labelled(points, centres, clusters)
+    raise RuntimeError(f"The clusters had not settled after {max_passes} passes.")
 
 
-def _squared_distance(centre: ColumnOrName) -> Column:
-    squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _seeds(points: DataFrame, count: int) -> np.ndarray:
+    """``count`` independent draws, in each of which every different point has the same chance."""
+    draws = points.select("point", F.explode(F.sequence(F.lit(1), F.lit(count))).alias("draw"))
+    winners = draws.groupBy("draw").agg(F.min_by("point", F.xxhash64("draw", "point")))
+    return np.array([point for _, point in sorted(winners.collect())])
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """A point's nearest centre, as its squared ``distance`` and its number ``cell``."""
-    options = F.transform(
-        F.lit(centres.tolist()), lambda centre, cell: record(distance=_squared_distance(centre), cell=cell)
-    )
-    return F.array_min(options)
+def _with_nearest(points: DataFrame, trials: np.ndarray) -> DataFrame:
+    """Add the ``nearest`` centre in each of several sets of centres, as its ``cells`` and squared ``distances``."""
 
+    @F.arrow_udf("cells ARRAY<BIGINT>, distances ARRAY<DOUBLE>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        distances = ((stacked(batch)[:, None, None] - trials) ** 2).sum(axis=3)
+        columns = [pa.array(list(values)) for values in (distances.argmin(axis=2), distances.min(axis=2))]
+        return pa.StructArray.from_arrays(columns, ["cells", "distances"])
 
-def _summarize(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
-    """One pass over all points: a row per non-empty cluster, which tells how many ``moved`` in since ``previous``."""
-    sums = (F.sum(F.get("point", axis).cast("decimal(24, 13)")) for axis in range(centres.shape[1]))
-    return (
-        points.withColumns({"nearest": _nearest(centres), "previous": _nearest(previous)})
-        .groupBy("nearest.cell")
+    return points.withColumn("nearest", nearest("point"))
+
+
+def _summarize(points: DataFrame, trials: np.ndarray) -> list[list[Row]]:
+    """One pass over all points: the non-empty clusters of each set of centres.
+
+    A point has ``moved`` if its cluster is not the one that it has in the first set.
+    """
+    distance = F.get("nearest.distances", "trial").alias("distance")
+    sums = (F.sum(F.get("point", axis).cast(_EXACT)) for axis in range(trials.shape[2]))
+    clusters = (
+        _with_nearest(points, trials)
+        .select("*", F.posexplode_outer("nearest.cells").alias("trial", "cell"))
+        .groupBy("trial", "cell")
         .agg(
             F.count("*").alias("size"),
-            F.count_if(F.col("nearest.cell") != F.col("previous.cell")).alias("moved"),
+            F.count_if(F.col("cell") != F.get("nearest.cells", 0)).alias("moved"),
+            F.sum(distance.cast(_EXACT)).alias("error"),
             F.min("market_id").alias("first_market"),
             F.array(*(total.cast("double") / F.count("*") for total in sums)).alias("mean"),
-            F.max(F.struct("nearest.distance", "point")).alias("farthest"),
+            F.max(F.struct(distance, "point")).alias("farthest"),
         )
         .collect()
     )
+    return [[cluster for cluster in clusters if cluster.trial == trial] for trial in range(len(trials))]
 
 
-def _next_centres(clusters: list[Row], centres: np.ndarray) -> np.ndarray:
+def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
     """The clusters' means. A centre that has lost all its points restarts at the point that fits worst."""
     means = {cluster.cell: cluster.mean for cluster in clusters}
     worst = max(cluster.farthest for cluster in clusters).point
-    return np.array([means.get(cell, worst) for cell in range(len(centres))])
+    return np.array([means.get(cell, worst) for cell in range(k)])
 
 
 def _labelled(points: DataFrame, centres: np.ndarray, clusters: list[Row]) -> DataFrame:
@@ -114,13 +111,14 @@ def _labelled(points: DataFrame, centres: np.ndarray, clusters: list[Row]) -> Da
         cluster.cell: record(cluster_no=F.lit(number), size=F.lit(cluster.size), mean=F.lit(cluster.mean))
         for number, cluster in enumerate(sorted(clusters, key=lambda cluster: cluster.first_market), 1)
     }
+    squares = F.zip_with("point", "own.mean", lambda own, other: (own - other) * (own - other))
     return (
-        points.withColumn("nearest", _nearest(centres))
-        .withColumn("own", lookup("nearest.cell", labels))
+        _with_nearest(points, centres[None])
+        .withColumn("own", lookup(F.get("nearest.cells", 0), labels))
         .select(
             "market_id",
             "own.cluster_no",
             F.col("own.size").cast("long").alias("cluster_size"),
-            F.sqrt(_squared_distance("own.mean")).alias("distance"),
+            F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
         )
     )

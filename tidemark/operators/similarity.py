@@ -1,144 +1,170 @@
 """Each market's most similar markets, without comparing all pairs.
 
-Markets are filed under the nearest of up to sqrt(n) centres, and each looks for neighbours only
-under the few centres nearest to it (an inverted-file search). How many it must probe depends on
-the data, so that number is measured: the exact neighbours of some test markets show how far from
-home true neighbours lie. A crowded cell is cut into blocks, all of which are searched.
+Markets are filed under the nearest of about sqrt(n) centres, which k-means passes over all markets
+have placed (an inverted-file search). Each market first searches its two nearest cells, and then
+twice as many in every step. The markets of a cell stop together, once a step has changed few of
+their neighbours. So every market has a say in how far the search goes, and histories without
+structure get the wide search that they need. A crowded cell is cut into blocks, all of which are
+searched.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import record
 from tidemark.functions.numbers import whole_part
-from tidemark.functions.vectors import best_matches, nearest_centres, stacked, unit_rows, unit_vectors
-from tidemark.operators.clustering import seed_centres
+from tidemark.functions.vectors import best_matches
 from tidemark.operators.ranking import top_n
 from tidemark.session import checkpointed
 
 log = logging.getLogger(__name__)
 
-# These bound what is collected and broadcast, in vectors as long as the calendar.
-MAX_CELLS = 4_096
-MAX_SAMPLE_ROWS = 16_384
-TEST_MARKETS = 200
-
-# Sending a vector to a cell costs about as much as a thousand products there, so small cells save nothing.
-CELL_ROWS = 2_048
-MIN_CELLS = 16
-SAMPLE_ROWS_PER_CELL = 64
+# Up to this many centres, each as long as the calendar at most, are broadcast. More meet the markets in blocks.
+BROADCAST_CELLS = 4_096
 
 PAIRS_SCHEMA = "market_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
 
-# Takes Arrow rows of sparse histories to a matrix of unit vectors.
-Densify = Callable[[pa.Table | pa.RecordBatch], np.ndarray]
+_VECTOR = ("market_id", "day", "sentiment")
 
 
-def similar_markets(index: DataFrame, neighbors: int = 5, recall: float = 0.97, block_rows: int = 8_192) -> DataFrame:
+def similar_markets(
+    index: DataFrame,
+    neighbors: int = 5,
+    settled: float = 0.1,
+    passes: int = 2,
+    block_rows: int = 8_192,
+    comparisons: Accumulator | None = None,
+) -> DataFrame:
     """Up to ``neighbors`` markets per market, by the cosine of their sentiment over all dates.
 
-    A date without a row counts as 0. Every similarity is the pair's true cosine, and about
-    ``recall`` of the true neighbours are found.
+    A date without a row counts as 0. Every similarity is the pair's true cosine. A cell is settled
+    when doubling its search replaces no more than the share ``settled`` of its markets' neighbours;
+    those still missed are then fewer than that. ``comparisons`` counts the cosines that are taken.
     """
     spark = index.sparkSession
-    histories = checkpointed(_sparse_histories(index))
-    entries = histories.select(F.posexplode("day").alias("pos", "day"))
-    markets, axis = entries.agg(F.count_if(F.col("pos") == 0), F.sort_array(F.collect_set("day"))).first()
-
-    def densify(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return unit_vectors(rows["day"], rows["sentiment"], np.array(axis))
-
-    if markets < 2:
-        pairs = spark.createDataFrame([], PAIRS_SCHEMA)
+    days = index.select("market_id", F.unix_date("obs_date").alias("day"), "sentiment")
+    histories = checkpointed(_unit_vectors(days))
+    if (markets := histories.count()) < 2:
+        found = _best(spark.createDataFrame([], PAIRS_SCHEMA), neighbors)
     else:
-        cells = min(math.isqrt(markets), max(markets // CELL_ROWS, MIN_CELLS), MAX_CELLS)
-        seeds = min(SAMPLE_ROWS_PER_CELL * cells, MAX_SAMPLE_ROWS)
-        sample = histories.orderBy(F.xxhash64("market_id")).limit(seeds + TEST_MARKETS).toArrow()
-        centres = spark.sparkContext.broadcast(unit_rows(seed_centres(densify(sample[:seeds]), cells)))
-        probes = _probes_needed(histories, sample[-TEST_MARKETS:], densify, centres.value, neighbors, recall)
-        log.info("Each of %d markets searches %d of %d cells.", markets, probes, cells)
-        pairs = _search_cells(checkpointed(_routed(histories, densify, centres, probes)), neighbors, block_rows)
-    return _best(pairs, "market_id", neighbors).select("market_id", "neighbor_id", "neighbor_rank", "similarity")
+        search = _Search(histories, block_rows, comparisons or spark.sparkContext.accumulator(0))
+        found = search.widening(search.centres(math.isqrt(markets), passes), neighbors, settled)
+        log.info("Each of %d markets took %d comparisons.", markets, search.comparisons.value // markets)
+    return found.select("market_id", "neighbor_id", "neighbor_rank", "similarity")
 
 
-def _sparse_histories(index: DataFrame) -> DataFrame:
+def _unit_vectors(days: DataFrame) -> DataFrame:
     """One row per market whose sentiment is not all 0, with the parallel arrays ``day`` and ``sentiment``."""
-    entries = F.sort_array(F.collect_list(record(day=F.unix_date("obs_date"), sentiment="sentiment")))
-    packed = index.where("sentiment != 0").groupBy("market_id").agg(entries.alias("entries"))
-    return packed.select("market_id", "entries.day", "entries.sentiment")
-
-
-def _best(pairs: DataFrame, seeker: str, neighbors: int) -> DataFrame:
-    return top_n(pairs, [seeker], [F.desc("similarity"), "neighbor_id"], neighbors, rank="neighbor_rank")
-
-
-def _probes_needed(
-    histories: DataFrame, tests: pa.Table, densify: Densify, centres: np.ndarray, neighbors: int, recall: float
-) -> int:
-    """The fewest cells that the test markets must search to find ``recall`` of their exact neighbours."""
-    test_ids, test_points = tests["market_id"].to_numpy(), densify(tests)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["neighbor_id"].to_numpy()
-            test, member, cosine = best_matches(test_ids, test_points, ids, densify(batch), neighbors)
-            yield batch.take(member).append_column("test_no", test).append_column("similarity", cosine)
-
-    others = histories.withColumnRenamed("market_id", "neighbor_id")
-    schema = "neighbor_id BIGINT, day ARRAY<INT>, sentiment ARRAY<DOUBLE>, test_no BIGINT, similarity DOUBLE"
-    exact = _best(others.mapInArrow(scan, schema), "test_no", neighbors).toArrow()
-    homes = nearest_centres(densify(exact), centres)[:, 0]
-    probe_no = np.argsort(nearest_centres(test_points, centres, len(centres)), axis=1) + 1
-    return int(np.quantile(probe_no[exact["test_no"].to_numpy(), homes], recall, method="higher"))
-
-
-def _routed(histories: DataFrame, densify: Densify, centres: Broadcast, probes: int) -> DataFrame:
-    """Each market's unit vector ``point``, and the ``cells`` of its ``probes`` nearest centres, its own first."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = densify(batch)
-            cells = nearest_centres(points, centres.value, probes)
-            yield pa.record_batch({"market_id": batch["market_id"], "point": list(points), "cells": list(cells)})
-
-    return histories.mapInArrow(route, "market_id BIGINT, point ARRAY<DOUBLE>, cells ARRAY<BIGINT>")
-
-
-def _search_cells(routed: DataFrame, neighbors: int, block_rows: int) -> DataFrame:
-    """Each market's best matches in each of its cells. Every block of seekers meets every block of members."""
-    # Of markets with the very same history, only those with the lowest ids can be anyone's neighbours.
-    eligible = top_n(routed, [F.xxhash64("point")], ["market_id"], neighbors + 1)
-    members = eligible.select("market_id", "point", F.get("cells", 0).alias("cell"), F.lit(True).alias("is_member"))
-    seekers = routed.select("market_id", "point", F.explode("cells").alias("cell"), F.lit(False).alias("is_member"))
-    sides, is_member = seekers.unionByName(members), F.col("is_member")
-    # One row per cell, so at most MAX_CELLS.
-    blocks = sides.groupBy("cell").agg(
-        (whole_part(F.count_if(~is_member), block_rows) + 1).alias("seeker_blocks"),
-        (whole_part(F.count_if(is_member), block_rows) + 1).alias("member_blocks"),
-    )
-
-    def block_numbers(is_own_side: Column, count: Column) -> Column:
-        own_block = F.array(F.pmod(F.hash("market_id"), count))
-        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), count - 1)))
-
-    def search(block: pa.Table) -> pa.Table:
-        ids, points, filed = block["market_id"].to_numpy(), stacked(block["point"]), block["is_member"].to_numpy()
-        seeker, member, cosine = best_matches(ids[~filed], points[~filed], ids[filed], points[filed], neighbors)
-        return pa.table({"market_id": ids[~filed][seeker], "neighbor_id": ids[filed][member], "similarity": cosine})
-
-    return (
-        sides.join(F.broadcast(blocks), "cell")
-        .withColumn("seeker_block", block_numbers(~is_member, F.col("seeker_blocks")))
-        .withColumn("member_block", block_numbers(is_member, F.col("member_blocks")))
-        .groupBy("cell", "seeker_block", "member_block")
-        .applyInArrow(search, PAIRS_SCHEMA)
-    )
+    entries = F.sort_array(F.collect_list(F.struct("day", "sentiment"))).alias("entries")
+    packed = days.where("sentiment != 0").groupBy("market_id").agg(entries)
+
+    def scaled(squares: Column) -> Column:
+        return F.transform("entries.sentiment", lambda value: value / F.sqrt(squares))
+
+    unit = F.aggregate("entries.sentiment", F.lit(0.0), lambda total, value: total + value * value, scaled)
+    return packed.select("market_id", "entries.day", unit.alias("sentiment"))
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_n(pairs, ["market_id"], [F.desc("similarity"), "neighbor_id"], count, rank="neighbor_rank")
+
+
+class _Search:
+    """A centre is a vector like any market's, under the ``market_id`` of its seed."""
+
+    def __init__(self, histories: DataFrame, block_rows: int, comparisons: Accumulator):
+        self.histories, self.block_rows, self.comparisons = histories, block_rows, comparisons
+
+    def centres(self, cells: int, passes: int) -> DataFrame:
+        """Up to ``cells`` centres: different histories in hash order, moved to the mean of all markets near them."""
+        different = top_n(self.histories, [F.xxhash64("day", "sentiment")], ["market_id"], 1).select(*_VECTOR)
+        centres = checkpointed(different.orderBy(F.xxhash64("market_id")).limit(cells))
+        for _ in range(passes):
+            filed = self._probes(self.histories, centres, 0, 1)
+            days = filed.select(F.col("cell").alias("market_id"), F.inline(F.arrays_zip("day", "sentiment")))
+            # Exact sums make the centres the same in every layout.
+            total = F.sum(F.round(F.col("sentiment") * 2**24).cast("long")).cast("double").alias("sentiment")
+            moved = checkpointed(_unit_vectors(days.groupBy("market_id", "day").agg(total)))
+            centres = centres if moved.isEmpty() else moved
+        return centres
+
+    def widening(self, centres: DataFrame, neighbors: int, settled: float) -> DataFrame:
+        """Every market's best matches, from ever more cells until its own cell is settled."""
+        cells, homes = centres.count(), checkpointed(self._probes(self.histories, centres, 0, 1))
+        # Of markets with the very same history, only those with the lowest ids can be anyone's neighbours.
+        members = checkpointed(top_n(homes, [F.xxhash64("day", "sentiment")], ["market_id"], neighbors + 1))
+        seekers, found, searched = homes, None, 0
+        while True:
+            probes = checkpointed(self._probes(seekers, centres, searched, max(2, 2 * searched)))
+            pairs = self._in_blocks(probes, members, neighbors, cells).withColumn("is_old", F.lit(False))
+            if found is not None:
+                pairs = pairs.unionByName(found.drop("neighbor_rank").withColumn("is_old", F.lit(True)))
+            found, searched = checkpointed(_best(pairs, neighbors)), max(2, 2 * searched)
+            if searched >= cells:
+                return found
+            if searched > 2:
+                kept = found.groupBy("market_id").agg((F.count_if("is_old") / neighbors).alias("kept"))
+                shares = seekers.select("market_id", "cell").join(kept, "market_id", "left").fillna(0, ["kept"])
+                open_cells = shares.groupBy("cell").agg(F.avg("kept").alias("kept")).where(F.col("kept") < 1 - settled)
+                seekers = checkpointed(seekers.join(open_cells, "cell", "left_semi"))
+                if seekers.isEmpty():
+                    return found
+
+    def _probes(self, markets: DataFrame, centres: DataFrame, first: int, last: int) -> DataFrame:
+        """Each market's vector once for every ``cell`` from its ``first`` nearest, counting from 0, up to ``last``."""
+        markets, comparisons = markets.select(*_VECTOR), self.comparisons
+        if centres.count() > BROADCAST_CELLS:
+            pairs = self._in_blocks(*(side.withColumn("cell", F.lit(0)) for side in (markets, centres)), last, 1, True)
+            near = _best(pairs, last).where(F.col("neighbor_rank") > first)
+            return markets.join(near.select("market_id", F.col("neighbor_id").alias("cell")), "market_id")
+        shared = markets.sparkSession.sparkContext.broadcast(centres.toArrow())
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                comparisons.add(len(batch) * len(shared.value))
+                for cell in best_matches(batch, shared.value, last, with_itself=True)[0].T[first:]:
+                    yield batch.append_column("cell", pa.array(cell))
+
+        return markets.mapInArrow(route, "market_id BIGINT, day ARRAY<INT>, sentiment ARRAY<DOUBLE>, cell BIGINT")
+
+    def _in_blocks(
+        self, seekers: DataFrame, members: DataFrame, count: int, cells: int, with_itself: bool = False
+    ) -> DataFrame:
+        """Each seeker's best matches in each of its cells. Every block of seekers meets every block of members."""
+        is_member, comparisons = F.col("is_member"), self.comparisons
+        sides = seekers.select(*_VECTOR, "cell", F.lit(False).alias("is_member"))
+        sides = sides.union(members.select(*_VECTOR, "cell", F.lit(True)))
+        blocks = sides.groupBy("cell").agg(
+            (whole_part(F.count_if(~is_member) - 1, self.block_rows) + 1).alias("seeker_blocks"),
+            (whole_part(F.count_if(is_member) - 1, self.block_rows) + 1).alias("member_blocks"),
+        )
+        blocks = blocks.where("seeker_blocks > 0 AND member_blocks > 0")
+
+        def block_numbers(is_own_side: Column, total: Column) -> Column:
+            own_block = F.array(F.pmod(F.hash("market_id"), total))
+            return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), total - 1)))
+
+        def search(block: pa.Table) -> pa.Table:
+            filed = block["is_member"].to_numpy()
+            seeking = block.filter(~filed)
+            comparisons.add(len(seeking) * int(filed.sum()))
+            ids, cosines = best_matches(seeking, block.filter(filed), count, with_itself)
+            matched = np.nonzero(cosines > -np.inf)
+            own_ids = seeking["market_id"].take(matched[0])
+            return pa.table({"market_id": own_ids, "neighbor_id": ids[matched], "similarity": cosines[matched]})
+
+        return (
+            sides.join(F.broadcast(blocks) if cells <= BROADCAST_CELLS else blocks, "cell")
+            .withColumn("seeker_block", block_numbers(~is_member, F.col("seeker_blocks")))
+            .withColumn("member_block", block_numbers(is_member, F.col("member_blocks")))
+            .groupBy("cell", "seeker_block", "member_block")
+            .applyInArrow(search, PAIRS_SCHEMA)
+        )

@@ -7,29 +7,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointed
+from tidemark.sources.inputs import small_table
+
 ROWS_PER_TASK = 2_000_000
 
-# The bound on what is broadcast or collected. A market that misses this list holds less than a
-# 20,000th of the rows; it is handled whole, with the same result.
-MAX_HOT_MARKETS = 20_000
+# A table of up to this many hot markets is broadcast. A longer one is joined by a shuffle.
+BROADCAST_MARKETS = 100_000
+
 
+def hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """All markets that exceed ``rows_per_task`` or one core's share of all rows, each with its number of ``salts``.
 
-def hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The markets that exceed ``rows_per_task`` or one core's share of all rows, each with its number of ``salts``."""
+    The table is computed once and is ready to be joined. It is None if no market is hot.
+    """
     counts = rows.groupBy("market_id").agg(F.count("*").alias("size"))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     capacity = counts.agg(F.least(F.sum("size") / cores, F.lit(rows_per_task))).scalar()
-    salts = counts.select("market_id", F.ceil(F.col("size") / capacity).alias("salts"))
-    return salts.where("salts > 1").orderBy(F.desc("salts"), "market_id").limit(MAX_HOT_MARKETS)
+    hot = counts.select("market_id", F.ceil(F.col("size") / capacity).alias("salts")).where("salts > 1")
+    first = hot.take(BROADCAST_MARKETS + 1)
+    if len(first) > BROADCAST_MARKETS:
+        return checkpointed(hot)
+    return F.broadcast(small_table(rows.sparkSession, first, hot.schema.toDDL())) if first else None
 
 
 def split_off_hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ordinary markets and those of the :func:`hot_markets`, if there are any."""
-    ids = [market.market_id for market in hot_markets(rows, rows_per_task).collect()]
-    if not ids:
+    if (hot := hot_markets(rows, rows_per_task)) is None:
         return rows, None
-    is_hot = F.col("market_id").isin(ids)
-    return rows.where(~is_hot), rows.where(is_hot)
+    return tuple(rows.join(hot, "market_id", kind).select(rows.columns) for kind in ("left_anti", "left_semi"))
 
 
 def per_market(rows: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -43,15 +49,17 @@ def per_market(rows: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> D
     return result if hot is None else result.unionByName(operator(hot))
 
 
-def salted(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
+def salted(rows: DataFrame, hot: DataFrame | None, spread_by: str) -> DataFrame:
     """Add the ``salt`` of the large side of a join. Rows that agree in ``spread_by`` stay together."""
     return _with_salts(rows, hot).withColumn("salt", F.pmod(F.xxhash64(spread_by), "salts")).drop("salts")
 
 
-def replicated(rows: DataFrame, hot: DataFrame) -> DataFrame:
+def replicated(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Repeat the small side's rows once for every ``salt`` of their market."""
     return _with_salts(rows, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
 
 
-def _with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(hot), "market_id", "left").fillna(1, subset=["salts"])
+def _with_salts(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        return rows.withColumn("salts", F.lit(1).cast("long"))
+    return rows.join(hot, "market_id", "left").fillna(1, subset=["salts"])
