@@ -5,7 +5,20 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same, at, day, frame, lines_of, logs_of, moody_market, rows, run_sql, stated
+from tests.support import (
+    assert_same,
+    at,
+    column,
+    day,
+    frame,
+    land,
+    lines_of,
+    logs_of,
+    moody_market,
+    rows,
+    run_sql,
+    stated,
+)
 from tidemark.catalog import MEASURES, STORED_PROXIES
 from tidemark.functions import components
 from tidemark.operators import breaks, clustering, gaps, rescale, similarity, sketches
@@ -112,6 +125,32 @@ def test_similar_markets_copes_with_noise_twins_and_crowded_cells(spark, shared_
     assert recall_of(similarity.similar_markets(table, block_rows=40), table.toPandas()) >= 0.93
 
 
+def families(spark, markets: int):
+    """Histories of 24 days that vary along three hidden traits, with a little noise."""
+    generator = np.random.default_rng(0)
+    traits = generator.normal(size=(3, 24))
+    histories = generator.normal(size=(markets, 3)) @ traits + generator.normal(0, 0.02, (markets, 24))
+    cells = [(market, day(number), value) for (market, number), value in np.ndenumerate(histories)]
+    return small_table(spark, cells, INDEX_COLUMNS).repartition(4)
+
+
+def test_comparisons_per_market_grow_like_the_root_of_the_markets(spark):
+    per_market = {}
+    for markets in (400, 6400):
+        table, counter = families(spark, markets), spark.sparkContext.accumulator(0)
+        found = similarity.similar_markets(table, comparisons=counter).where("market_id % 16 = 0")
+        per_market[markets] = counter.value / markets
+        assert 16 * recall_of(found, table.toPandas()) >= 0.93
+    assert per_market[6400] < 4.5 * per_market[400] and per_market[6400] < 6400 / 5
+
+
+def test_centres_that_are_too_many_to_broadcast_give_the_same_neighbours(spark, monkeypatch):
+    table = families(spark, 60)
+    expected = similarity.similar_markets(table, passes=1)
+    monkeypatch.setattr(similarity, "BROADCAST_CELLS", 0)
+    assert_same(similarity.similar_markets(table.repartition(3), passes=1, block_rows=5), expected)
+
+
 def assert_settled(result, points: dict, k: int) -> None:
     markets, numbers, sizes, distances = map(np.array, zip(*rows(result)))
     assert list(markets) == sorted(points) and list(dict.fromkeys(numbers)) == list(range(1, k + 1))
@@ -129,13 +168,15 @@ def test_clusters_of_loadings_are_a_local_optimum(spark, folder):
     assert_settled(research.cluster_markets(spark, folder), loadings, min(6, len(loadings)))
 
 
-def test_clusters_settle_beyond_the_sample_and_ignore_the_layout(spark):
+def test_clusters_settle_and_ignore_the_layout(spark):
     generator = np.random.default_rng(1)
     points = dict(enumerate((generator.normal(size=(600, 2)) + 3 * generator.integers(3, size=(600, 1))).tolist()))
     table = small_table(spark, list(points.items()), POINT_COLUMNS)
-    first, second = (clustering.cluster_markets(table.repartition(tasks), k=3, sample_rows=12) for tasks in (2, 7))
+    first, second = (clustering.cluster_markets(table.repartition(tasks), k=3) for tasks in (2, 7))
     assert_settled(first, points, 3)
     assert_same(first, second)
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        clustering.cluster_markets(table, tolerance=0, max_passes=1, trial_passes=0)
 
 
 def test_there_are_no_more_clusters_than_different_points(spark):
@@ -245,6 +286,28 @@ def test_planted_breaks_are_found_but_a_spike_is_not(spark):
     ]
 
 
+def test_the_rescaled_index_is_that_of_the_unbroken_series(spark, tmp_path):
+    phases = np.arange(340)[:, None] / 25 + np.linspace(0, 1, len(MEASURES))
+    truth = 50 * np.exp(0.3 * np.sin(phases) + np.random.default_rng(0).normal(0, 0.002, phases.shape))
+    backfill = truth[:321] * [2.5, 0.6, 1, 1, 1, 1, 53]
+    # A backfill of day 320 has chunks of 270 days, so its older one ends on day 50.
+    backfill[:51, MEASURES.index("search_interest")] *= 1.8
+    broken = logs_of({1: backfill}, run=320)
+    for log, lines in logs_of({1: truth * [1, 1, 1, 1, 1, 0.7, 1]}).items():
+        # The daily prices start where the backfill ends; the other sources overlap it.
+        broken[log] += [(1, False, day(339), *line[3:]) for line in lines[321 if log == "market_log" else 310 :]]
+
+    expected = column(index.sentiment_index(spark, land(tmp_path / "whole", **logs_of({1: truth}))), "sentiment")
+    folder = land(tmp_path / "broken", **broken)
+    assert column(index.rescaled_sentiment_index(spark, folder), "sentiment") == pytest.approx(expected, abs=0.1)
+    assert column(index.sentiment_index(spark, folder), "sentiment") != pytest.approx(expected, abs=1)
+
+
+def test_the_rescaled_index_has_the_rows_of_the_plain_one(spark, folder):
+    key = ["market_id", "obs_date"]
+    assert_same(index.rescaled_sentiment_index(spark, folder).select(key), stated(folder, "sentiment_index").select(key))
+
+
 def test_breaks_lie_between_stored_dates_and_have_a_size(spark, folder):
     found = snapshots.detect_level_breaks(spark, folder).collect()
     lines = stated(folder, "log_lines").to_pylist()

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.catalog import SEARCH, SOURCE_OF, STORED_PROXIES
+from tidemark.catalog import BY_MARKET, SEARCH, SOURCE_OF, STORED_PROXIES
 from tidemark.functions.columns import lookup
 from tidemark.functions.numbers import finite_doubles, or_zero
 from tidemark.functions.series import Series
 from tidemark.operators.ranking import first_row
-from tidemark.operators.reconcile import by_proxy, line_precedence, of_source
+from tidemark.operators.reconcile import align_sources, by_proxy, line_precedence, of_source
 from tidemark.operators.rescale import stored_chunk_no
 
 BY_SERIES = ("market_id", "proxy")
@@ -84,6 +84,26 @@ def level_breaks(lines: DataFrame, rules: BreakRules | None = None) -> DataFrame
     )
 
 
+def without_scale_breaks(lines: DataFrame, unit_change: float = 10.0) -> DataFrame:
+    """The aligned sources, with every stored proxy brought onto the scale of its newest values.
+
+    A seam is closed, however small, if it is twice its standard error: that between backfill and daily files, and
+    those between search files and chunks. Any other break may be a real event, and is closed only if it is a factor of
+    ``unit_change`` or more.
+    """
+    found = level_breaks(lines, BreakRules(min_factor=1.0, seam_score=2.0))
+    jump = F.ln("jump_factor")
+    closed = found.where((F.col("cause") != "unexplained") | (F.abs(jump) >= math.log(unit_change)))
+    jumps = closed.groupBy("market_id", F.col("break_date").alias("obs_date")).agg(
+        *(F.sum(F.when(F.col("proxy") == proxy, jump)).alias(f"{proxy}_jump") for proxy in STORED_PROXIES)
+    )
+    later = Series(BY_MARKET, [F.desc("obs_date")]).window.rowsBetween(Window.unboundedPreceding, -1)
+    rescaled = (F.col(proxy) * F.exp(or_zero(F.sum(f"{proxy}_jump").over(later))) for proxy in STORED_PROXIES)
+    aligned = align_sources(lines)
+    joined = aligned.join(jumps, ["market_id", "obs_date"], "left")
+    return finite_doubles(joined.withColumns(dict(zip(STORED_PROXIES, rescaled))).select(aligned.columns))
+
+
 def _values_per_scale(lines: DataFrame) -> DataFrame:
     """The first line's log value per series, scale and date, by market. The calendar bounds both scales and dates."""
     # A scale is numbered like a notional line of its file: line 0, or the line with its chunk's number.

@@ -96,14 +96,6 @@ def _linked_files(values: DataFrame) -> DataFrame:
     )
 
 
-def without_scale_breaks(lines: DataFrame, aligned: DataFrame) -> DataFrame:
-    """The ``aligned`` sources with spliced prices and chained search interest in place of the stored values."""
-    date = ["market_id", "obs_date"]
-    prices = splice_market_history(lines).select(*date, F.col("spliced_price").alias("price_index"))
-    interest = chain_search_windows(lines).select(*date, F.col("chained_interest").alias("search_interest"))
-    return aligned.drop("price_index", "search_interest").join(prices, date, "left").join(interest, date, "left")
-
-
 def align_search_chunks(
     exports: DataFrame, lines: DataFrame, keyword: str = DEFAULTS.keyword, days: int = DEFAULTS.history_days
 ) -> DataFrame:

@@ -82,8 +82,9 @@ def loading_intervals(fitted: DataFrame, block_rows: int = 14, resamples: int =
     """Confidence intervals for the loadings and the explained variance, from refits on resampled blocks of days.
 
     Blocks keep neighbouring days together, as they are not independent; a short series gets blocks
-    of a quarter of its length. Every refit chooses its lags anew, and ``lag_share`` tells how often
-    it chose the lag. The market's id seeds its draws, so every run gives the same intervals.
+    of a quarter of its length, as the column ``block_rows`` shows. Every refit chooses its lags anew,
+    and ``lag_share`` tells how often it chose the lag. The market's id seeds its draws, so every run
+    gives the same intervals.
     """
     resample = matrix_udf(partial(bootstrap_intervals, resamples=resamples, level=level), len(FEATURES), BOOTSTRAP_TYPE)
     block = F.greatest(F.least(whole_part(F.size("days"), 4), F.lit(block_rows)), F.lit(1))
@@ -98,4 +99,5 @@ def loading_intervals(fitted: DataFrame, block_rows: int = 14, resamples: int =
         model.variance_ratio(),
         F.col("bounds.ratio_low").alias("explained_variance_low"),
         F.col("bounds.ratio_high").alias("explained_variance_high"),
+        block.alias("block_rows"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import build
 from tidemark.operators import backtest, diagnostics, model, panel, stability
-from tidemark.operators.rescale import without_scale_breaks
+from tidemark.operators.breaks import without_scale_breaks
 from tidemark.plans.common import aligned_in, empty_if_refused, features_in, index_in, models_in, panel_in
 from tidemark.session import checkpointed, scratch_folder
 from tidemark.sources.inputs import read_logs
@@ -35,9 +35,8 @@ def proxy_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescaled_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index on spliced prices and chained search interest, so that changes of scale do not pass for sentiment."""
-    aligned = without_scale_breaks(read_logs(spark, folder), aligned_in(spark, folder))
-    return model.sentiment_index(panel.proxy_panel(aligned))
+    """The index with the seams of all stored proxies closed, so that changes of scale do not pass for sentiment."""
+    return model.sentiment_index(panel.proxy_panel(without_scale_breaks(read_logs(spark, folder))))
 
 
 def stage_two_index(spark: SparkSession, folder: str) -> DataFrame:
