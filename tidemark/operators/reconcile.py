@@ -94,6 +94,22 @@ def on_market_dates(aligned: DataFrame) -> DataFrame:
     return aligned.where(has_source(MARKET)).select("market_id", "obs_date", *STORED_PROXIES)
 
 
-def before_newest_run(lines: DataFrame) -> DataFrame:
-    """The lines that were stored before the newest run day of any market."""
-    return lines.where(F.col("run_date") < lines.agg(F.max("run_date")).scalar())
+def align_editions(lines: DataFrame) -> DataFrame:
+    """:func:`align_sources` of all lines and of those before the newest run day of any market, from one aggregate.
+
+    Each edition of a market goes on as a market of its own: ``market_id`` is a struct of ``id`` and ``is_old``.
+    """
+
+    def edition(is_old: bool) -> Column:
+        def winner(proxy: str) -> Column:
+            return F.min_by(proxy, F.when(counts & of_source(SOURCE_OF[proxy]), F.col("precedence"))).alias(proxy)
+
+        counts = F.col("is_old") | F.lit(not is_old)
+        sources = F.bit_or(F.when(counts, lookup("source_name", {source.name: source.bit for source in SOURCES})))
+        return F.struct(F.lit(is_old).alias("is_old"), sources.alias("sources"), *map(winner, STORED_PROXIES))
+
+    is_old = F.col("run_date") < lines.agg(F.max("run_date")).scalar()
+    dates = lines.withColumns({"precedence": line_precedence(), "is_old": is_old}).groupBy("market_id", "obs_date")
+    editions = dates.agg(F.array(edition(True), edition(False)).alias("both")).select("*", F.inline_outer("both"))
+    market = record(id="market_id", is_old="is_old").alias("market_id")
+    return editions.where("sources IS NOT NULL").select(market, "obs_date", "sources", *STORED_PROXIES)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_MARKET, BY_RUN
-from tidemark.functions.numbers import finite_doubles, growth_rate
+from tidemark.functions.numbers import finite, finite_doubles, growth_rate, is_finite
 from tidemark.functions.series import Series
 from tidemark.functions.statistics import correlation, varies
 from tidemark.operators.coins import BY_COIN, COIN_DAYS, day_quotes
@@ -18,6 +18,8 @@ from tidemark.operators.skew import ROWS_PER_TASK, hot_markets, replicated, salt
 NEUTRAL = 1e-9
 QUINTILES = 5
 
+_SALTED_DAYS = Series(("market_id", "salt", "coin_id"), ["run_date"])
+
 
 def _regime() -> Column:
     return F.when(F.col("sentiment") > NEUTRAL, "high").otherwise("low").alias("regime")
@@ -33,11 +35,13 @@ def with_segment(rows: DataFrame, markets: DataFrame) -> DataFrame:
     return rows.join(segments, "market_id", "left").fillna("unknown", subset=["segment_name"])
 
 
-def revisions(old_index: DataFrame, new_index: DataFrame) -> DataFrame:
-    """Two editions of the index side by side, with the change from the old to the new."""
-    old = old_index.select("market_id", "obs_date", F.col("sentiment").alias("old_sentiment"))
-    new = new_index.select("market_id", "obs_date", F.col("sentiment").alias("new_sentiment"))
-    both = old.join(new, ["market_id", "obs_date"], "full")
+def revisions(editions: DataFrame) -> DataFrame:
+    """The index of ``align_editions``, with the old and the new edition side by side and the change between them."""
+    is_old, sentiment = F.col("market_id.is_old"), F.col("sentiment")
+    both = editions.groupBy(F.col("market_id.id").alias("market_id"), "obs_date").agg(
+        F.max(F.when(is_old, sentiment)).alias("old_sentiment"),
+        F.max(F.when(~is_old, sentiment)).alias("new_sentiment"),
+    )
     return both.withColumn("revision", _denoised(F.col("new_sentiment") - F.col("old_sentiment")))
 
 
@@ -150,29 +154,45 @@ def _returns_by_size(quotes: DataFrame, rows_per_task: int) -> DataFrame:
     return coins.unionByName(number_large_groups(with_returns(day_quotes(hot)), BY_RUN, by_size))
 
 
-def coin_betas(
-    quotes: DataFrame, index: DataFrame, min_pairs: int = 20, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """The least-squares line of each coin's daily return on the change in its market's sentiment.
+def _returns_and_changes(quotes: DataFrame, index: DataFrame, rows_per_task: int) -> DataFrame:
+    """Each day quote with its return ``y``, and with its market's change in sentiment ``x`` if it ``is_indexed``.
 
     Large markets are split by coin. Each part meets the market's changes as one map by date, so
-    the returns, the join and the regression all use one shuffle of the day quotes.
+    the returns, the join and any further work per coin all use one shuffle of the day quotes.
     """
     hot = hot_markets(quotes, rows_per_task)
     by_date = F.map_from_entries(F.collect_list(F.struct("obs_date", "sentiment_delta")))
     changes = index.groupBy("market_id").agg(by_date.alias("changes"))
-    by_part = ["market_id", "salt"]
-    days = Series([*by_part, "coin_id"], ["run_date"])
-    price_yesterday = F.when(F.datediff("run_date", days.lag("run_date")) == 1, days.lag("current_price"))
-    beta = F.when(varies("y"), F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))).otherwise(0.0)
+    is_yesterday = F.datediff("run_date", _SALTED_DAYS.lag("run_date")) == 1
     return (
         salted(day_quotes(quotes), hot, spread_by="coin_id")
-        .repartition(*by_part)
-        .withColumn("previous", price_yesterday)
-        .join(replicated(changes, hot), by_part)
-        .withColumns({"x": F.try_element_at("changes", "run_date"), "y": growth_rate("previous", "current_price")})
+        .repartition("market_id", "salt")
+        .withColumn("previous", F.when(is_yesterday, _SALTED_DAYS.lag("current_price")))
+        .join(replicated(changes, hot), ["market_id", "salt"])
+        .select(
+            *_SALTED_DAYS.keys,
+            "run_date",
+            F.map_contains_key("changes", F.col("run_date")).alias("is_indexed"),
+            F.try_element_at("changes", "run_date").alias("x"),
+            growth_rate("previous", "current_price").alias("y"),
+        )
+    )
+
+
+def _slope(x: str, y: str) -> Column:
+    """The least-squares slope; exactly 0 if ``y`` is constant."""
+    return F.when(varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0)
+
+
+def coin_betas(
+    quotes: DataFrame, index: DataFrame, min_pairs: int = 20, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The least-squares line of each coin's daily return on the change in its market's sentiment."""
+    beta = _slope("x", "y")
+    return (
+        _returns_and_changes(quotes, index, rows_per_task)
         .where("y IS NOT NULL AND x IS NOT NULL")
-        .groupBy(*by_part, "coin_id")
+        .groupBy(*_SALTED_DAYS.keys)
         .agg(
             F.count("*").alias("pair_count"),
             varies("x").alias("has_line"),
@@ -184,3 +204,46 @@ def coin_betas(
         .select(*BY_COIN, "pair_count", "alpha", "beta", "r_squared")
         .transform(finite_doubles)
     )
+
+
+def risk_premium(
+    quotes: DataFrame,
+    index: DataFrame,
+    window_days: int = 30,
+    min_pairs: int = 20,
+    min_coins: int = 5,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """The next-day return that a market's coins earn per unit of exposure to sentiment, by day (Fama and MacBeth).
+
+    A coin's exposure is its beta over the last ``window_days``. Every row also has its market's mean
+    premium and that mean's t-statistic.
+    """
+    recent = Window.partitionBy(*_SALTED_DAYS.keys).orderBy(F.unix_date("run_date")).rangeBetween(1 - window_days, 0)
+    x, y = F.when(F.isnotnull("y"), F.col("x")), F.when(F.isnotnull("x"), F.col("y"))
+
+    def varies_over(value: Column, window: WindowSpec) -> Column:
+        return F.min(value).over(window) < F.max(value).over(window)
+
+    beta = F.when(varies_over(y, recent), F.regr_slope("y", "x").over(recent)).otherwise(0.0)
+    exposure = F.when((F.count(x).over(recent) >= min_pairs) & varies_over(x, recent), beta)
+    next_return = F.when(F.datediff(_SALTED_DAYS.lead("run_date"), "run_date") == 1, _SALTED_DAYS.lead("y"))
+
+    premium, market = F.col("premium"), MARKET_DATES.whole
+    error = F.stddev_samp(premium).over(market) / F.sqrt(F.count(premium).over(market))
+    return (
+        _returns_and_changes(quotes, index, rows_per_task)
+        .withColumns({"exposure": exposure, "next_return": next_return})
+        .where(F.col("is_indexed") & is_finite("exposure") & F.isnotnull("next_return"))
+        .groupBy("market_id", F.col("run_date").alias("obs_date"))
+        .agg(
+            F.count("*").alias("coin_count"),
+            (F.max("exposure") - F.min("exposure")).alias("span"),
+            finite(_slope("exposure", "next_return")).alias("premium"),
+        )
+        .where((F.col("coin_count") >= min_coins) & (F.col("span") > NEUTRAL))
+        .drop("span")
+        .withColumn("mean_premium", F.avg(premium).over(market))
+        .withColumn("t_statistic", F.when(varies_over(premium, market), F.try_divide("mean_premium", error)))
+        .transform(finite_doubles)
+    )

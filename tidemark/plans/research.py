@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import clustering, model, research, similarity, sketches
-from tidemark.operators.reconcile import before_newest_run
+from tidemark.operators.panel import proxy_panel
+from tidemark.operators.reconcile import align_editions
 from tidemark.plans.common import index_in, models_in, quotes_in
 from tidemark.sources.inputs import read_logs, read_table
 
 
 def sentiment_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How the newest run day rewrites the history of every index."""
-    earlier = before_newest_run(read_logs(spark, folder))
-    return research.revisions(model.index_of_lines(earlier), index_in(spark, folder))
+    return research.revisions(model.sentiment_index(proxy_panel(align_editions(read_logs(spark, folder)))))
 
 
 def sentiment_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +41,11 @@ def coin_sentiment_betas(spark: SparkSession, folder: str) -> DataFrame:
     return research.coin_betas(quotes_in(spark, folder), index_in(spark, folder))
 
 
+def sentiment_risk_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether sentiment is priced: each market's daily return per unit of its coins' trailing exposure."""
+    return research.risk_premium(quotes_in(spark, folder), index_in(spark, folder))
+
+
 def approx_sentiment_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The daily spread of sentiment across all markets, as percentile bands."""
     return sketches.sentiment_bands(index_in(spark, folder))
