@@ -57,12 +57,12 @@ def stopping_at(monkeypatch):
     def context(name: str, nth: int = 1):
         create_marker, matches = table.create_marker, []
 
-        def unreliable(spark, path):
+        def unreliable(spark, path, *note):
             if name in path:
                 matches.append(path)
             if len(matches) >= nth:
                 raise Stop(path)
-            create_marker(spark, path)
+            create_marker(spark, path, *note)
 
         with monkeypatch.context() as patch:
             patch.setattr(table, "create_marker", unreliable)

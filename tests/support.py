@@ -53,6 +53,12 @@ def response(feed: str, body: object, market=1, run=0, hour=1, page=1, status=20
     return market, feed, day(run), at(run, hour), page, status, text
 
 
+def attempt(price: int, **when) -> list[tuple]:
+    """The two responses of a good market attempt, with one coin at ``price``."""
+    coins = [{"market_cap": 1, "current_price": price}]
+    return [response("markets", coins, **when), response("global", {"data": {"total_volume": {"usd": 1}}}, **when)]
+
+
 def history_response(feed: str, body: object, market=1, run=0, hour=1, status=200) -> tuple:
     """A row of ``history_payloads``."""
     *identity, _, status, text = response(feed, body, market, run, hour, status=status)

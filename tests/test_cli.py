@@ -19,7 +19,7 @@ def test_options_reach_the_job_and_its_tables_can_be_read(spark, tmp_path, capsy
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 16
     assert main(["stream-volatility", logs, output, "--files-per-batch", "1"]) == 0
     assert main(["show", output]) == 0
-    assert "index, loadings, market_report, volatility" in capsys.readouterr().out
+    assert "index, loadings, market_report, model_report, volatility" in capsys.readouterr().out
 
 
 def test_an_ingest_can_start_at_a_given_run_day(spark, tmp_path):

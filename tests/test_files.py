@@ -51,11 +51,20 @@ def test_a_flat_folder_with_other_prefixes_is_one_market(spark, tmp_path):
         files.parse_files(spark, raw, aliases={"web_trends": "trends"})
 
 
-def test_a_name_without_a_run_day_fails_the_import(spark, tmp_path):
-    raw = write(tmp_path / "raw", {"social_old.csv": "date,total count\n2024-01-01,1\n"})
-    with pytest.raises(ValueError, match="no run day"):
-        files.import_files(spark, raw, str(tmp_path / "store"))
-    assert SnapshotStore(spark, str(tmp_path / "store")).lines().isEmpty()
+def test_a_name_without_a_run_day_is_quarantined_and_the_import_goes_on(spark, tmp_path):
+    text, store = "date,total count\n2024-01-01,1\n", str(tmp_path / "store")
+    names = ["1/social_2024-01-02.csv", "2/social_2024-01-02.csv", "2/social_2024-01-02 (1).csv"]
+    imported = files.import_files(spark, write(tmp_path / "raw", dict.fromkeys(names, text)), store)
+    assert rows(imported, "market_id", "run_date") == [(1, day(1)), (2, day(1))]
+    rejected = SnapshotStore(spark, store).quarantine.files.read()
+    assert rows(rejected, "market_id", "file_name", "csv_text") == [(2, "social_2024-01-02 (1).csv", text)]
+
+
+@pytest.mark.parametrize("folders", [("alpha", "beta"), ("7", "old/7"), ("7", "market_id=7"), (".", "1")])
+def test_folders_that_would_merge_into_one_market_are_refused(spark, tmp_path, folders):
+    raw = write(tmp_path, {f"{folder}/social_2024-01-02.csv": "date,total count\n2024-01-01,1" for folder in folders})
+    with pytest.raises(ValueError, match=f"{folders[1]} is "):
+        files.parse_files(spark, raw)
 
 
 def test_exported_files_read_back_exactly_and_give_the_same_index(spark, tmp_path):
@@ -70,10 +79,10 @@ def test_exported_files_read_back_exactly_and_give_the_same_index(spark, tmp_pat
     imported = files.import_files(spark, raw, str(tmp_path / "store"))
     assert rows(imported.drop("run_date")) == rows(read_logs(spark, logs).drop("run_date"))
 
-    index = build_index_from_files(spark, raw, output).index_csv
+    for _ in range(2):
+        index = build_index_from_files(spark, raw, output).index_csv
     assert_same(index.read(), stated(logs, "sentiment_index"))
-    (folder,) = index.folders()
-    written = [row for part in Path(folder).glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    written = [row for part in Path(index.path).glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
     for market in markets:
         dates = [row["obs_date"] for row in written if row["market_id"] == str(market)]
         assert dates == [str(day(number)) for number in range(29, 45)]

@@ -1,5 +1,6 @@
 """What the batch jobs store and report, and how they come through failures and restarts."""
 
+import csv
 import shutil
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from tests.support import (
     Stop,
     assert_same,
     at,
+    attempt,
     day,
     epoch,
     history_response,
@@ -20,11 +22,14 @@ from tests.support import (
     rows,
     stated,
 )
-from tidemark.catalog import BY_RESPONSE, SEARCH, SOCIAL, Settings
+from tidemark.catalog import BY_RESPONSE, MARKET, SEARCH, SOCIAL, Settings
 from tidemark.jobs import daily, models
-from tidemark.jobs.backfill import backfill
-from tidemark.jobs.build import MissingSourceError, build_index, build_pooled_index
+from tidemark.jobs.backfill import backfill, backfill_source
+from tidemark.jobs.build import MissingSourceError, build_index, build_panel, build_pooled_index
+from tidemark.operators import backtest
 from tidemark.operators.reconcile import distinct_lines
+from tidemark.plans.common import aligned_in
+from tidemark.sources import paths
 from tidemark.sources.store import Publication, SnapshotStore
 
 
@@ -162,6 +167,85 @@ def test_saved_models_score_the_days_since_training(spark, tmp_path, output):
     assert rows(scores, "market_id", "obs_date", "trained_through") == [(1, day(n), day(69)) for n in range(70, 75)]
 
 
+def test_a_saved_model_is_scored_with_its_own_window_and_lag(spark, tmp_path, output):
+    measures = moody_market(1, 75)
+    early, late = (land(tmp_path / str(days), **logs_of({1: measures[:days]})) for days in (70, 75))
+    models.train(spark, early, output, Settings(volatility_rows=5, lag_rows=2))
+    features = backtest.unscaled_features(aligned_in(spark, late), window_rows=5, lag_rows=2)
+    expected = backtest.score_new_days(features, backtest.train_models(features, held_out_rows=5))
+    assert_same(models.score(spark, late, output), expected)
+
+
+def test_any_csv_reader_finds_exactly_the_newest_index(spark, tmp_path, output):
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.enabled", "false")
+    first = land(tmp_path / "first", **logs_of({market: moody_market(market, 40) for market in range(9)}))
+    build_index(many_files, first, output, Settings(csv=True))
+    Path(output, "index_csv", "_notes.txt").write_text("someone else's")
+    build_index(spark, land(tmp_path / "second", **logs_of({2: moody_market(2, 37)})), output, Settings(csv=True))
+
+    parts = sorted(Path(output, "index_csv").glob("*.csv"))
+    found = [(row["market_id"], row["obs_date"]) for part in parts for row in csv.DictReader(part.read_text().split())]
+    assert len(parts) > 1 and found == [("2", str(day(number))) for number in range(29, 37)]
+    assert spark.read.csv(f"{output}/index_csv", header=True).count() == 8
+    assert Path(output, "index_csv", "_notes.txt").exists()
+
+
+def test_an_ingest_saves_only_what_new_arrivals_change(spark, tmp_path, store):
+    def saved(payloads: list[tuple]) -> list[tuple]:
+        tables = {"feed_payloads": payloads} if payloads else {}
+        (step,) = daily.ingest(spark, land(tmp_path / "landing zone", **tables), store, sources=[MARKET])
+        assert step.error is None
+        return rows(step.rows, "run_date", "price_index") if step.row_count else []
+
+    first = attempt(1, run=0) + attempt(2, run=1) + [response("global", "{", run=2)]
+    assert saved(first) == [(day(0), 1), (day(1), 2)]
+    assert saved([]) == saved(first) == saved([response("markets", None, run=1, hour=5, status=503)]) == []
+    assert saved(attempt(3, run=0, hour=9) + attempt(4, run=1, hour=0)) == [(day(0), 3)]
+    assert saved([response("markets", "[{", run=0, hour=9, page=2)]) == [(day(0), 1)]
+    coins, totals = attempt(5, run=400)
+    assert (saved([coins]), saved([totals])) == ([], [(day(400), 5)])
+    rejected = SnapshotStore(spark, store).quarantine.responses.read_with_version()
+    assert rows(rejected.where("feed = 'global'"), "version") == [(1,)]
+
+
+def test_a_stopped_start_of_a_store_can_be_repeated_but_only_on_the_same_logs(spark, monkeypatch, awkward, store):
+    def cut_off(spark, path, content):
+        create_file(spark, path, b"")
+        raise Stop(path)
+
+    create_file = paths.create_file
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(paths, "create_file", cut_off)
+        SnapshotStore.start_from(spark, awkward, store)
+    for _ in range(2):
+        assert not SnapshotStore.start_from(spark, awkward, store).lines().isEmpty()
+    with pytest.raises(ValueError, match="already builds on"):
+        SnapshotStore.start_from(spark, f"{awkward}-other", store)
+
+
+def test_the_panel_reports_the_markets_that_lack_a_source(spark, tmp_path, output):
+    logs = logs_of({1: moody_market(1, 31)})
+    logs["search_log"].append((2, False, day(0), 1, day(0), 5))
+    assert rows(build_panel(spark, land(tmp_path, **logs), output), "market_id") == [(1,)] * 2
+    assert rows(Publication(spark, output).incomplete_markets.read()) == [(2, "market,onchain,social")]
+
+
+@pytest.mark.parametrize("is_history", [False, True])
+def test_pages_with_a_bad_date_or_number_are_quarantined(spark, tmp_path, store, is_history):
+    pairs = ['["2024/01/01",5]', '["2024/02/30",5]', '["2024/01/01",1.2.3]']
+    pages = [(market, day(0), at(0), 200, f"new Dygraph(el,[{pair}])") for market, pair in enumerate(pairs)]
+    landing, settings = land(tmp_path, chart_pages=pages * 2), Settings(use_post_counts=True)
+    if is_history:
+        backfill_source(spark, landing, store, SOCIAL, settings)
+    else:
+        daily.ingest(spark, landing, store, settings, [SOCIAL])
+    snapshots = SnapshotStore(spark, store)
+    assert rows(snapshots.lines(), "market_id", "social_score") == [(0, 5)]
+    rejected = rows(snapshots.quarantine.pages.read(), "market_id", "reason", "html")
+    assert rejected == [(1, "date", pages[1][-1]), (2, "number", pages[2][-1])]
+
+
 def test_settings_out_of_range_are_refused():
     with pytest.raises(ValueError, match="volatility_rows must be at least 2"):
         Settings(volatility_rows=1)

@@ -7,8 +7,9 @@ import pytest
 from tests.support import land, quote
 from tidemark.jobs.loaders import read_responses
 from tidemark.operators.coins import cap_weighted_index
+from tidemark.operators.model import fit_markets
 from tidemark.plans import all_queries
-from tidemark.plans.common import index_in, quotes_in
+from tidemark.plans.common import aligned_in, index_in, quotes_in
 
 MOST_SHUFFLES = {
     "split_date_ranges": 0,
@@ -64,6 +65,11 @@ def test_the_index_takes_one_scan_per_log_two_shuffles_and_no_join(spark, folder
     assert "Join" not in plan and "total_market_cap" not in plan
 
 
+def test_a_build_gets_coverage_and_models_from_one_scan(spark, folder, plan_of):
+    plan = plan_of(fit_markets(aligned_in(spark, folder)))
+    assert (plan.count("FileScan"), shuffles(plan), plan.count("ArrowEvalPython")) == (4, 2, 1)
+
+
 def test_a_filter_on_the_index_does_not_repeat_the_fit(spark, folder, plan_of):
     assert plan_of(index_in(spark, folder).where("sentiment > 0 AND sentiment_delta > 0")).count("ArrowEvalPython") == 1
 

@@ -4,23 +4,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same, day, land, logs_of, moody_market, quote, response, rows, stated
+from tests.support import assert_same, at, attempt, day, land, logs_of, moody_market, quote, response, rows, stated
 from tidemark.catalog import SOURCES, Settings
+from tidemark.jobs import daily
+from tidemark.jobs.build import build_index
 from tidemark.operators.model import index_of_lines
 from tidemark.sources import table
 from tidemark.sources.store import Publication, SnapshotStore
 from tidemark.streaming import ingest, logs, monitors
 from tidemark.streaming.runner import Pace
 
+# Each stream, and the write of its second batch's result. The first has been merged by then.
 STREAMS = {
-    "stream_ingest": (ingest.ingest, "/snapshots/_"),
-    "stream_snapshot_files": (ingest.snapshot_files, "/file_lines/_2"),
-    "stream_cap_weighted_index": (ingest.cap_weighted, "/cap_index/_2"),
-    "stream_reconcile": (logs.reconcile, "/reconciled_lines/_"),
-    "stream_rolling_volatility": (logs.rolling_volatility, "/volatility/_2"),
-    "stream_refresh_index": (logs.refresh_index, "/index/_2"),
-    "stream_incomplete_attempts": (monitors.incomplete_attempts, "/waiting_attempts/_"),
-    "stream_feed_health": (monitors.feed_health, "/feed_health/_"),
+    "stream_ingest": (ingest.ingest, "/snapshots/_3"),
+    "stream_snapshot_files": (ingest.snapshot_files, "/file_lines/_3"),
+    "stream_cap_weighted_index": (ingest.cap_weighted, "/cap_index/_3"),
+    "stream_reconcile": (logs.reconcile, "/reconciled_lines/_3"),
+    "stream_rolling_volatility": (logs.rolling_volatility, "/volatility/_3"),
+    "stream_refresh_index": (logs.refresh_index, "/index/_3"),
+    "stream_incomplete_attempts": (monitors.incomplete_attempts, "/waiting_attempts/_3"),
+    "stream_feed_health": (monitors.feed_health, "/feed_health/_3"),
 }
 
 
@@ -41,7 +44,7 @@ def catch_up(spark, tmp_path, output):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_with_a_crash_and_compactions(monkeypatch, catch_up, awkward, stopping_at, name):
-    monkeypatch.setattr(table, "MAX_VERSIONS", 1)
+    monkeypatch.setattr(table, "MAX_VERSIONS", 0)
     stream, result_write = STREAMS[name]
     first, second, third = ({name: items[part::3] for name, items in awkward_tables().items()} for part in range(3))
     catch_up(stream, **first)
@@ -52,10 +55,6 @@ def test_shuffled_arrivals_with_a_crash_and_compactions(monkeypatch, catch_up, a
 
 
 def test_a_late_page_spoils_an_attempt_but_other_stored_files_stay(spark, tmp_path, catch_up, output):
-    def attempt(price: int, **when) -> list[tuple]:
-        coins = [{"market_cap": 1, "current_price": price}]
-        return [response("markets", coins, **when), response("global", {"data": {"total_volume": {"usd": 1}}}, **when)]
-
     def prices(payloads: list[tuple]) -> list[tuple]:
         return rows(catch_up(ingest.ingest, feed_payloads=payloads, search_exports=[]), "market_id", "price_index")
 
@@ -80,6 +79,61 @@ def test_the_streamed_update_publishes_its_store_even_after_a_crash(spark, catch
     assert_same(published, stated(awkward, "daily_update"))
 
 
+@pytest.mark.parametrize("split", ["one batch", "two batches", "crashes"])
+def test_a_spoilt_attempt_gives_way_to_the_file_that_it_had_replaced(spark, tmp_path, catch_up, stopping_at, split):
+    def update(spark, landing, output):
+        return ingest.daily_update(spark, landing, streamed.path, output)
+
+    stored = logs_of({1: moody_market(1, 45)})
+    stored["market_log"].append((1, False, day(45), 1, day(45), 55, 5, 5))
+    base = land(tmp_path / "logs", **stored)
+    streamed, batched = (SnapshotStore.start_from(spark, base, str(tmp_path / name)) for name in ("a", "b"))
+    good, bad = attempt(70, run=45), [response("markets", "[{", run=45, page=2)]
+    for payloads in [good + bad] if split == "one batch" else [good, bad]:
+        land(tmp_path / "landing", feed_payloads=payloads, search_exports=[])
+        if split == "crashes":
+            with stopping_at("/index/_"), pytest.raises(StreamingQueryException, match="Stop"):
+                catch_up(update)
+        published = catch_up(update)
+        assert rows(streamed.lines().where("NOT is_backfill"), "price_index") == [(70 if payloads is good else 55,)]
+
+    daily.daily_update(spark, str(tmp_path / "landing"), batched.path, batched.path)
+    assert_same(streamed.lines(), batched.lines())
+    assert_same(published, Publication(spark, batched.path).index.read())
+    assert_same(*(Publication(spark, str(path)).model_report.read() for path in (tmp_path / "output", batched.path)))
+
+
+def test_the_published_models_reproduce_the_index_after_every_batch(spark, tmp_path, catch_up, output):
+    publication = build_index(spark, land(tmp_path / "old", **logs_of({n: moody_market(9, 40) for n in (1, 3)})), output)
+    batches = [
+        (logs_of({1: moody_market(1, 45), 2: moody_market(2, 45)}), ["built", "built", "built"]),
+        ({"market_log": [(2, False, day(20), 1, day(20), None, 1, 1)]}, ["built", "too_short", "built"]),
+    ]
+    for tables, outcomes in batches:
+        index = catch_up(logs.refresh_index, **tables).toPandas().sort_values("obs_date")
+        loadings = publication.loadings.read().toPandas()
+        assert rows(publication.market_report.read(), "market_id", "outcome") == list(enumerate(outcomes, 1))
+        assert set(loadings.market_id) == set(index.market_id)
+        for market, days in index.groupby("market_id"):
+            parts = (
+                part.loading * (days[part.proxy].shift(7 * (part.selected == "lag"), fill_value=0) - part.feature_mean)
+                / part.feature_std
+                for part in loadings[loadings.market_id == market].itertuples()
+            )
+            assert list(sum(parts)) == pytest.approx(list(days.sentiment))
+
+
+def test_a_new_file_writes_only_the_dates_that_it_wins(spark, catch_up, output):
+    def file(number: int, label: str, dates: range) -> tuple:
+        text = "date,total count\n" + "".join(f"{day(date)},{number}\n" for date in dates)
+        return number, 1, f"social_{label}.csv", at(number), text
+
+    catch_up(ingest.snapshot_files, snapshot_files=[file(1, "backfill", range(50))])
+    assert catch_up(ingest.snapshot_files, snapshot_files=[file(2, str(day(50)), range(49, 51))]).count() == 51
+    written = spark.read.parquet(Publication(spark, output).file_lines.folders()[-1])
+    assert rows(written, "obs_date", "social_score") == [(day(49), 2), (day(50), 2)]
+
+
 def test_the_ingest_can_be_switched_to_post_counts(spark, awkward, output):
     lines = ingest.ingest(spark, awkward, output, settings=Settings(use_post_counts=True)).result()
     expected = stated(awkward, "post_count_snapshot")

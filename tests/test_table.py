@@ -10,6 +10,7 @@ from tidemark.sources.inputs import small_table
 from tidemark.sources.table import Table
 
 SCHEMA = "market_id INT, run_date DATE, value INT"
+PARTS = ("run_date", "market_id")
 
 
 @pytest.fixture
@@ -33,10 +34,10 @@ def test_an_unwritten_table_is_empty_if_its_schema_is_known(spark, tmp_path, ope
         Table(spark, tmp_path / "other").read()
 
 
-@pytest.mark.parametrize(("broadcast_rows", "by_day"), [(100, None), (0, None), (0, "run_date")])
-def test_an_upsert_replaces_whole_keys_whichever_join_reads_it(monkeypatch, values, open_table, broadcast_rows, by_day):
+@pytest.mark.parametrize(("broadcast_rows", "parts"), [(100, ()), (0, ()), (0, PARTS)])
+def test_an_upsert_replaces_whole_keys_whichever_join_reads_it(monkeypatch, values, open_table, broadcast_rows, parts):
     monkeypatch.setattr(table_module, "MAX_BROADCAST_ROWS", broadcast_rows)
-    table = open_table(day=by_day)
+    table = open_table(partition_by=parts)
     table.replace(values((1, 0, 1), (1, 1, 2), (1, 1, 3), (2, 1, 4), (1, 2, 5), (1, 3, 6)))
     table.upsert(values((1, 1, 7), (3, 1, 8)))
     table.upsert(values((3, 1, 9)), cleared=values((1, 2, None), (3, 1, None)))
@@ -77,3 +78,39 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(monkeypatch, values, open
     assert stored(table) == [1, 2]
     assert len(table.folders()) == 1
     assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
+
+
+@pytest.mark.parametrize("has_base", [False, True])
+def test_untouched_partitions_are_neither_rewritten_nor_read(monkeypatch, values, open_table, has_base):
+    monkeypatch.setattr(table_module, "MAX_VERSIONS", 0)
+    table = open_table(partition_by=PARTS, base=(lambda: values((1, 0, -1), (1, 400, 9))) if has_base else None)
+    table.upsert(values((1, 0, 1), (1, 40, 2), (5, 0, 3), (5, 40, 4), (9, 0, 5), (9, 40, 6)))
+    table.compact()
+    before = set(table.folders())
+    assert len(before) == 6
+
+    table.upsert(values((1, 1, 7)), cleared=values((9, 40, None)))
+    table.compact()
+    assert stored(table) == [1, 2, 3, 4, 5, 7] + [9] * has_base
+    assert len(before & set(table.folders())) == 4 and len(table.folders()) == 5
+    assert before - set(table.folders()) <= set(table.superseded_folders())
+    assert not set(table.folders()) & set(table.superseded_folders())
+
+    near = table.read(near=values((1, 0, None), (9, 0, None)))
+    assert rows(near, "value") == [(1,), (5,)] and len(near.inputFiles()) == 2
+
+
+def test_a_stopped_merge_changes_nothing_and_a_table_can_be_merged_to_nothing(
+    spark, tmp_path, monkeypatch, values, stopping_at
+):
+    def reopened() -> Table:
+        return Table(spark, tmp_path / "table", PARTS, partition_by=PARTS)
+
+    monkeypatch.setattr(table_module, "MAX_BROADCAST_ROWS", 0)
+    reopened().upsert(values((1, 0, 1)))
+    with stopping_at(".merged"), pytest.raises(Stop):
+        reopened().compact(for_lookups=True)
+    assert stored(reopened()) == [1]
+    reopened().upsert(values(), cleared=values((1, 0, None)))
+    reopened().compact(for_lookups=True)
+    assert stored(reopened()) == [] and reopened().folders() == []

@@ -85,6 +85,7 @@ class Settings:
         market_history_days: how far back the market backfill reaches.
         volatility_rows: the length of the volatility window.
         lag_rows: how many rows back the lagged proxies look.
+        csv: a build also replaces the index in the folder ``index_csv``, as plain CSV.
     """
 
     since: date | None = None
@@ -98,6 +99,7 @@ class Settings:
     market_history_days: int = 365
     volatility_rows: int = VOLATILITY_ROWS
     lag_rows: int = LAG_ROWS
+    csv: bool = False
 
     def __post_init__(self) -> None:
         for name, value in asdict(self).items():

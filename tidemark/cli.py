@@ -113,9 +113,9 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _add_settings(command: argparse.ArgumentParser) -> None:
-    special = {"since": {"type": date.fromisoformat}, "use_post_counts": {"action": "store_true"}}
+    special = {type(None): {"type": date.fromisoformat}, bool: {"action": "store_true"}}
     for field in dataclasses.fields(Settings):
-        kind = special.get(field.name, {"type": type(field.default)})
+        kind = special.get(type(field.default), {"type": type(field.default)})
         flag = "--" + field.name.replace("_", "-")
         command.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import DEFAULTS, SOURCES, Settings
 from tidemark.jobs.files import parse_files
 from tidemark.operators import csv_files, model, pooled
-from tidemark.operators.outcomes import market_outcomes
-from tidemark.operators.panel import proxy_panel, source_coverage
-from tidemark.operators.reconcile import align_sources, line_precedence
+from tidemark.operators.outcomes import model_report
+from tidemark.operators.panel import missing_sources, proxy_panel
+from tidemark.operators.reconcile import align_sources, sources_seen
 from tidemark.session import cached, checkpointed, run_together
+from tidemark.sources.csv_folder import CsvFolder
 from tidemark.sources.inputs import small_table
 from tidemark.sources.store import Publication, SnapshotStore
 from tidemark.sources.table import Table
@@ -29,41 +31,54 @@ def build_index(spark: SparkSession, store: str, output: str, settings: Settings
     """Replace the index in ``output`` with one built from the snapshots in ``store``.
 
     The models go to ``loadings``. Markets that lack a source or are too short are skipped and named
-    in ``market_report``. Raises :class:`MissingSourceError` before anything is written.
+    in ``market_report``. With ``settings.csv``, the folder ``index_csv`` gets the index too. Raises
+    :class:`MissingSourceError` before anything is written.
     """
     publication = Publication(spark, output)
-    _publish(SnapshotStore(spark, store).lines(), line_precedence(), publication, publication.index, settings)
+    editions = [publication.index, publication.index_csv] if settings.csv else [publication.index]
+    _publish(align_sources(SnapshotStore(spark, store).lines()), publication, editions, settings)
     return publication
 
 
 def build_index_from_files(
     spark: SparkSession, raw: str, output: str, settings: Settings = DEFAULTS, aliases: Mapping[str, str] | None = None
 ) -> Publication:
-    """Build the index from the CSV snapshots in ``raw`` and publish it as CSV. Undated lines are quarantined."""
+    """Build the index from the CSV snapshots in ``raw`` into the folder ``index_csv``. Undated lines are quarantined."""
     publication = Publication(spark, output)
     with cached(parse_files(spark, raw, aliases)) as parsed:
         publication.rejected_lines.replace(csv_files.rejected_lines(parsed))
-        lines = csv_files.dated_lines(parsed)
-        _publish(lines, csv_files.file_precedence(), publication, publication.index_csv, settings)
+        aligned = align_sources(csv_files.dated_lines(parsed), csv_files.file_precedence())
+        _publish(aligned, publication, [publication.index_csv], settings)
     return publication
 
 
-def _publish(lines: DataFrame, precedence: Column, publication: Publication, index: Table, settings: Settings) -> None:
-    panel = proxy_panel(align_sources(lines, precedence), settings.volatility_rows)
-    packed = model.pack_days(model.add_lags(panel, settings.lag_rows))
-    with cached(source_coverage(lines)) as coverage, cached(model.fit(packed)) as fitted:
-        run_together(lines.sparkSession, [lambda: _require_every_source(coverage), fitted.count])
-        built = fitted.where(model.long_enough(settings.lag_rows))
-        run_together(
-            lines.sparkSession,
-            [
-                # Scoring unpacks each market's days in order, so the files need no sort.
-                lambda: index.replace(model.score(built)),
-                lambda: publication.loadings.replace(model.loadings(built)),
-                lambda: publication.market_report.replace(market_outcomes(coverage, fitted, settings.lag_rows)),
-            ],
-        )
-    log.info("Published the index at %s; skipped markets are in %s.", index.path, publication.market_report.path)
+def _publish(
+    aligned: DataFrame, publication: Publication, editions: Sequence[Table | CsvFolder], settings: Settings
+) -> None:
+    with cached(model.fit_markets(aligned, settings)) as markets:
+        _require_every_source(markets)
+        # Scoring unpacks each market's days in order, so the files need no sort.
+        index = model.score(markets.where(model.long_enough(settings.lag_rows)))
+        report = partial(publication.model_report.replace, model_report(markets, settings.lag_rows))
+        run_together(aligned.sparkSession, [*(partial(edition.replace, index) for edition in editions), report])
+    log.info("Published the index at %s; skipped markets are in %s.", editions[0].path, publication.model_report.path)
+
+
+def republish(lines: DataFrame, touched: DataFrame, publication: Publication, settings: Settings = DEFAULTS) -> None:
+    """Replace the index and the models of the markets in ``lines``, from one fit. Other markets keep their rows.
+
+    The ``touched`` markets lose theirs even if nothing takes their place.
+    """
+
+    def upsert(table: Table, rows: DataFrame) -> None:
+        table.compact()
+        table.upsert(rows, cleared=touched)
+
+    with cached(model.fit_markets(align_sources(lines), settings)) as markets:
+        markets.count()
+        index = partial(upsert, publication.index, model.score(markets.where(model.long_enough(settings.lag_rows))))
+        report = partial(upsert, publication.model_report, model_report(markets, settings.lag_rows))
+        run_together(lines.sparkSession, [index, report])
 
 
 def _require_every_source(coverage: DataFrame) -> None:
@@ -76,7 +91,9 @@ def build_panel(spark: SparkSession, store: str, output: str, settings: Settings
     """The proxy panel of ``store``. The markets that it leaves out for lack of a source are listed in ``output``."""
     lines = SnapshotStore(spark, store).lines()
     report = Publication(spark, output).incomplete_markets
-    report.replace(source_coverage(lines).where("missing_sources != ''").drop("sources"))
+    # The panel is returned unevaluated, so the report takes a scan of its own. It reads only the market ids.
+    markets = lines.groupBy("market_id").agg(sources_seen()).select("market_id", missing_sources())
+    report.replace(markets.where("missing_sources != ''"))
     log.info("Markets that lack a source are in %s.", report.path)
     return proxy_panel(align_sources(lines), settings.volatility_rows)
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import DEFAULTS, SOURCES, Settings, Source
+from tidemark.jobs.arrivals import Arrivals
 from tidemark.jobs.backfill import backfill
 from tidemark.jobs.build import build_index
 from tidemark.jobs.loaders import Loader, by_table, daily_loaders, open_landed
@@ -25,11 +26,12 @@ STEP_LOG_SCHEMA = "run_id STRING, step STRING, outcome STRING, row_count BIGINT,
 
 @dataclass(frozen=True)
 class Step:
-    """How one source's ingest, or the rebuild, ended."""
+    """How one source's ingest, or the rebuild, ended. ``rows`` reads back what it saved."""
 
     name: str
     row_count: int = 0
     error: Exception | None = None
+    rows: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @property
     def outcome(self) -> str:
@@ -42,21 +44,33 @@ class Step:
 def ingest(
     spark: SparkSession, landing: str, store: str, settings: Settings = DEFAULTS, sources: Sequence[Source] = SOURCES
 ) -> list[Step]:
-    """Store the daily files of every run day in ``landing``.
+    """Store the daily files that change through what has reached ``landing`` since the last run.
 
     Each file replaces only the stored file of its own source, market and day. The ``sources`` run side
-    by side, and one that fails is reported in its step without stopping the others.
+    by side, and one that fails is reported in its step without stopping the others; the next run tries
+    it again. A run with other sources or settings than before reads everything once.
     """
     snapshots = SnapshotStore(spark, store)
     snapshots.compact()
 
-    def save(loader: Loader, landed: DataFrame) -> Step:
-        return _run_step(loader.source.name, lambda: snapshots.save(loader.lines(landed)))
+    def save_arrivals(loaders: list[Loader]) -> list[Step]:
+        arrivals = Arrivals(landing, loaders[0].table, snapshots, [loader.source for loader in loaders], settings)
+        news = None if arrivals.is_first else arrivals.news()
+        if not (news or arrivals.is_first):
+            return [Step(loader.source.name) for loader in loaders]
+
+        def save(loader: Loader) -> Step:
+            return _run_step(loader.source.name, lambda: snapshots.save(loader.lines(landed, news)))
+
+        with open_landed(landing, loaders, snapshots, settings, news) as landed:
+            steps = run_together(spark, [partial(save, loader) for loader in loaders])
+        if not any(step.error for step in steps):
+            arrivals.record()
+        return steps
 
     def ingest_table(loaders: list[Loader]) -> list[Step]:
         try:
-            with open_landed(landing, loaders, snapshots, settings) as landed:
-                return run_together(spark, [partial(save, loader, landed) for loader in loaders])
+            return save_arrivals(loaders)
         except Exception as error:
             log.exception("Could not read %s.", loaders[0].table)
             return [Step(loader.source.name, error=error) for loader in loaders]
@@ -85,7 +99,8 @@ def cold_start(spark: SparkSession, landing: str, store: str, output: str, setti
 
 def _run_step(name: str, write: Callable[[], DataFrame]) -> Step:
     try:
-        step = Step(name, write().count())
+        rows = write()
+        step = Step(name, rows.count(), rows=rows)
     except Exception as error:
         log.exception("The %s step failed.", name)
         return Step(name, error=error)

@@ -19,8 +19,11 @@ from tidemark.sources.store import Publication, SnapshotStore
 
 def parse_files(spark: SparkSession, raw: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """The parsed lines of the current version of every CSV snapshot in ``raw``."""
-    writes = csv_files.with_source_prefixes(read_snapshot_files(spark, raw), aliases or {})
-    return csv_files.parse_lines(csv_files.latest_writes(writes))
+    return csv_files.parse_lines(_current_files(spark, raw, aliases))
+
+
+def _current_files(spark: SparkSession, raw: str, aliases: Mapping[str, str] | None) -> DataFrame:
+    return csv_files.latest_writes(csv_files.with_source_prefixes(read_snapshot_files(spark, raw), aliases or {}))
 
 
 def scan_files(spark: SparkSession, raw: str, output: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
@@ -35,16 +38,15 @@ def import_files(spark: SparkSession, raw: str, store: str, aliases: Mapping[str
     """Add the CSV snapshots in ``raw`` to ``store``, so that daily updates can go on from them.
 
     Undated lines are quarantined. A file whose name tells no run day has no place in the order of
-    the files, so it fails the import before anything is saved.
+    the files, so it is quarantined whole and the others are imported.
     """
     snapshots = SnapshotStore(spark, store)
     snapshots.compact()
-    with cached(parse_files(spark, raw, aliases)) as parsed:
-        lines = csv_files.as_snapshot_lines(parsed)
-        if stray := lines.where("run_date IS NULL").first():
-            raise ValueError(f"Market {stray.market_id} has a {stray.source_name} file whose name tells no run day.")
+    writes = _current_files(spark, raw, aliases)
+    snapshots.quarantine.files.upsert(csv_files.misnamed_files(writes))
+    with cached(csv_files.parse_lines(writes)) as parsed:
         snapshots.quarantine.lines.upsert(csv_files.rejected_lines(parsed))
-        return snapshots.save(lines)
+        return snapshots.save(csv_files.as_snapshot_lines(parsed))
 
 
 def land_files(spark: SparkSession, raw: str, landing: str, aliases: Mapping[str, str] | None = None) -> None:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import DEFAULTS, MARKET, ONCHAIN, SEARCH, SOCIAL, SOURCES, Settings, Source
+from tidemark.jobs.arrivals import News
 from tidemark.operators import feeds, histories, snapshots
 from tidemark.session import cached
 from tidemark.sources.inputs import as_lines, landed_since, on_all_cores, read_table, search_export_schema
@@ -27,9 +28,10 @@ class Loader:
     build: Callable[[DataFrame], DataFrame]
     is_backfill: bool = False
 
-    def lines(self, landed: DataFrame) -> DataFrame:
-        """The new files as snapshot lines."""
-        return as_lines(self.build(landed), self.source, self.is_backfill)
+    def lines(self, landed: DataFrame, news: News | None = None) -> DataFrame:
+        """The files as snapshot lines; with ``news``, only those that it changes."""
+        files = self.build(landed)
+        return as_lines(news.changed(files, self.source) if news else files, self.source, self.is_backfill)
 
 
 def daily_loaders(settings: Settings, sources: Sequence[Source] = SOURCES) -> list[Loader]:
@@ -73,7 +75,12 @@ def read_landed(spark: SparkSession, landing: str, table: str, settings: Setting
 
 
 def read_responses(
-    spark: SparkSession, landing: str, table: str, settings: Settings = DEFAULTS, sources: Sequence[Source] = SOURCES
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    settings: Settings = DEFAULTS,
+    sources: Sequence[Source] = SOURCES,
+    narrow: Callable[[DataFrame], DataFrame] = on_all_cores,
 ) -> DataFrame:
     """The checked responses in a table of payloads, except those that only other sources need."""
     wanted = [feed for source, known in _FEEDS_IN[table].items() if source in sources for feed in known]
@@ -81,7 +88,7 @@ def read_responses(
     payloads = read_landed(spark, landing, table, settings)
     if others:
         payloads = payloads.where(~feeds.is_from(*others))
-    return feeds.check_responses(on_all_cores(payloads), wanted)
+    return feeds.check_responses(narrow(payloads), wanted)
 
 
 def read_pages(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,18 +98,22 @@ def read_pages(spark: SparkSession, landing: str, settings: Settings = DEFAULTS)
 
 @contextmanager
 def open_landed(
-    landing: str, loaders: Sequence[Loader], store: SnapshotStore, settings: Settings
+    landing: str, loaders: Sequence[Loader], store: SnapshotStore, settings: Settings, news: News | None = None
 ) -> Iterator[DataFrame]:
-    """The checked rows of the table that ``loaders`` share, parsed once, with the unusable ones quarantined."""
-    spark, table = store.spark, loaders[0].table
+    """The checked rows of the table that ``loaders`` share, parsed once, with the unusable ones quarantined.
+
+    With ``news``, only the run days that have some are parsed.
+    """
+    spark, table, narrow = store.spark, loaders[0].table, news.runs_of if news else on_all_cores
     if table == "search_exports":
-        yield read_landed(spark, landing, table, settings)
+        exports = read_landed(spark, landing, table, settings)
+        yield news.runs_of(exports) if news else exports
     elif table == "chart_pages":
-        with cached(read_pages(spark, landing, settings)) as pages:
+        with cached(feeds.check_pages(narrow(read_landed(spark, landing, table, settings)))) as pages:
             store.quarantine.pages.upsert(feeds.rejected_pages(pages))
             yield pages
     else:
         sources = [loader.source for loader in loaders]
-        with cached(read_responses(spark, landing, table, settings, sources)) as responses:
+        with cached(read_responses(spark, landing, table, settings, sources, narrow)) as responses:
             store.quarantine.responses.upsert(feeds.rejected_responses(responses))
             yield responses

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.catalog import DEFAULTS, Settings
 from tidemark.operators import backtest
 from tidemark.operators.reconcile import align_sources
 from tidemark.sources.store import Publication, SnapshotStore
 
+# The settings that decide what a model's features mean.
+_FEATURE_SETTINGS = ("volatility_rows", "lag_rows")
+
 
 def _features(spark: SparkSession, store: str, settings: Settings) -> DataFrame:
     aligned = align_sources(SnapshotStore(spark, store).lines())
@@ -16,13 +20,16 @@ def _features(spark: SparkSession, store: str, settings: Settings) -> DataFrame:
 
 
 def train(spark: SparkSession, store: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit every market on all that the store holds now, and save the models."""
+    """Fit every market on all that the store holds now, and save the models with their window and lag."""
     models = backtest.train_models(_features(spark, store, settings), held_out_rows=0)
-    return Publication(spark, output).saved_models.replace(models)
+    recorded = {name: F.lit(getattr(settings, name)) for name in _FEATURE_SETTINGS}
+    return Publication(spark, output).saved_models.replace(models.withColumns(recorded))
 
 
-def score(spark: SparkSession, store: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the sentiment of the days since training, from the saved models and without refitting."""
+def score(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Publish the sentiment of the days since training, from the saved models and with their window and lag."""
     publication = Publication(spark, output)
-    scores = backtest.score_new_days(_features(spark, store, settings), publication.saved_models.read())
-    return publication.frozen_scores.replace(scores)
+    models = publication.saved_models.read()
+    recorded = models.select(*_FEATURE_SETTINGS).first()
+    features = _features(spark, store, Settings(**recorded.asDict()) if recorded else DEFAULTS)
+    return publication.frozen_scores.replace(backtest.score_new_days(features, models))

@@ -153,19 +153,22 @@ def winning_file_lines(lines: DataFrame) -> DataFrame:
     return winners.select("market_id", "source_name", "obs_date", *LINE_ORDER, *MEASURES)
 
 
-def as_snapshot_lines(parsed: DataFrame) -> DataFrame:
-    """The dated ones of the ``parsed`` lines as the store keeps them. A backfill's run day is the day it was written.
-
-    ``run_date`` is null for a file whose name holds neither a date nor 'backfill'.
-    """
+def _with_run(rows: DataFrame) -> DataFrame:
+    """Add the ``is_backfill`` and ``run_date`` that a file's name tells. A backfill ran on the day it was written."""
     label = F.regexp_extract("file_name", r"(?s)_(.*)\.csv", 1)
     run_date = F.when(F.col("is_backfill"), F.col("written_at").cast("date")).otherwise(parse_iso_date(label))
-    return (
-        parsed.where("obs_date IS NOT NULL")
-        .withColumn("is_backfill", label == BACKFILL_LABEL)
-        .withColumn("run_date", run_date)
-        .select("source_name", "market_id", "is_backfill", "run_date", "line_no", "obs_date", *MEASURES)
-    )
+    return rows.withColumn("is_backfill", label == BACKFILL_LABEL).withColumn("run_date", run_date)
+
+
+def as_snapshot_lines(parsed: DataFrame) -> DataFrame:
+    """The dated ones of the ``parsed`` lines as the store keeps them, except those of :func:`misnamed_files`."""
+    lines = _with_run(parsed).where("obs_date IS NOT NULL AND run_date IS NOT NULL")
+    return lines.select("source_name", "market_id", "is_backfill", "run_date", "line_no", "obs_date", *MEASURES)
+
+
+def misnamed_files(writes: DataFrame) -> DataFrame:
+    """The ``writes`` whose name holds neither a date nor 'backfill', so that they have no place in the store."""
+    return _with_run(writes).where("run_date IS NULL").select(*writes.columns)
 
 
 def render_files(lines: DataFrame) -> DataFrame:

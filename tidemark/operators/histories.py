@@ -77,7 +77,7 @@ def post_count_history(pages: DataFrame) -> DataFrame:
 
 def search_history(exports: DataFrame, keyword: str = DEFAULTS.keyword, days: int = DEFAULTS.history_days) -> DataFrame:
     """The chunks of the market's latest history export in one series, each still on its own scale."""
-    return latest_export(search_interest(exports.where("is_backfill"), keyword, days), BY_MARKET)
+    return latest_export(search_interest(exports.where("is_backfill"), keyword, days), BY_MARKET).drop("fetched_at")
 
 
 def _numbered(history: DataFrame) -> DataFrame:

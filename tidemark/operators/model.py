@@ -18,7 +18,7 @@ from tidemark.catalog import BY_MARKET, DEFAULTS, FEATURES, LAG_ROWS, PROXIES, S
 from tidemark.functions.components import FITTED_TYPE, MOMENTS_TYPE, describe, fit_and_score
 from tidemark.functions.matrices import matrix_udf
 from tidemark.functions.numbers import finite, or_zero
-from tidemark.operators.panel import MARKET_DATES, proxy_panel
+from tidemark.operators.panel import MARKET_DATES, proxy_panel, source_coverage
 from tidemark.operators.reconcile import align_sources
 
 
@@ -27,6 +27,17 @@ def index_of_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return sentiment_index(proxy_panel(align_sources(lines), settings.volatility_rows), settings.lag_rows)
 
 
+def fit_markets(aligned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row for every market, from one pass: its source coverage, and its :func:`fit` if it has a panel.
+
+    Without one, ``days`` is null and the model is that of a single day of zeros.
+    """
+    # The join would add this filter to one side only, and the sides would then no longer share the shuffle.
+    aligned = aligned.where("market_id IS NOT NULL").repartition("market_id")
+    packed = pack_days(add_lags(proxy_panel(aligned, settings.volatility_rows), settings.lag_rows))
+    return fit(source_coverage(aligned).join(packed.hint("merge"), "market_id", "left"))
+
+
 def sentiment_index(panel: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
     """Fit and score every market of ``panel`` on its whole history."""
     return score(fit(market_features(panel, lag_rows)))
@@ -82,7 +93,8 @@ def fit(packed: DataFrame, lagged: Collection[str] | None = None) -> DataFrame:
         raise ValueError(f"Not among the proxies: {', '.join(sorted(unknown))}.")
     takes_lag = None if lagged is None else [proxy in lagged for proxy in PROXIES]
     fit_one = matrix_udf(partial(fit_and_score, takes_lag=takes_lag), len(FEATURES), FITTED_TYPE)
-    return packed.withColumn("fit", fit_one(day_matrix())).select(*packed.columns, "fit.*")
+    matrix = F.coalesce(day_matrix(), F.array_repeat(F.lit(0.0), len(FEATURES)))
+    return packed.withColumn("fit", fit_one(matrix)).select(*packed.columns, "fit.*")
 
 
 def score(fitted: DataFrame) -> DataFrame:
@@ -142,11 +154,12 @@ def lead_lag_choices(fitted: DataFrame) -> DataFrame:
     )
 
 
-def loadings(fitted: DataFrame) -> DataFrame:
+def loadings(fitted: DataFrame, *kept: str) -> DataFrame:
     """Stage two: each chosen column's scaling and loading, and the share of variance that the index explains."""
     return per_proxy(fitted).select(
         "market_id",
         "proxy",
+        *kept,
         "selected",
         finite(F.get("model.mean", "feature")).alias("feature_mean"),
         finite(F.get("model.std", "feature")).alias("feature_std"),

@@ -9,6 +9,7 @@ from tidemark.catalog import BY_MARKET, BY_RUN, LAG_ROWS, MARKET, SEARCH, SOURCE
 from tidemark.functions.columns import record
 from tidemark.functions.numbers import or_zero
 from tidemark.functions.series import Series
+from tidemark.operators import model
 from tidemark.operators.feeds import source_of_feed
 from tidemark.operators.reconcile import has_source
 
@@ -55,11 +56,32 @@ def _attempts(responses: DataFrame, exports: DataFrame) -> DataFrame:
     return of_responses.select(*columns).unionByName(of_exports.where("NOT is_backfill").select(*columns))
 
 
-def market_outcomes(coverage: DataFrame, packed: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
-    """What a build did with every market, given their source ``coverage`` and the ``packed`` panels that it made."""
-    sizes = packed.select("market_id", F.size("days").alias("panel_rows"))
-    markets = coverage.drop("sources").join(sizes, "market_id", "left").fillna(0, subset=["panel_rows"])
-    return markets.withColumn("outcome", _build_outcome(F.col("missing_sources") == "", lag_rows))
+def run_summary(before: DataFrame, saved: DataFrame, index: DataFrame) -> DataFrame:
+    """Per stored market: the daily files that a run ``saved``, given the lines ``before`` it, and its ``index``."""
+    by_file = ("market_id", "source_name", "is_backfill", "run_date")
+    lines = before.select(*by_file, F.lit(False).alias("is_saved")).union(saved.select(*by_file, F.lit(True)))
+    files = lines.groupBy(*by_file).agg(F.count_if("is_saved").alias("lines"), F.bool_and("is_saved").alias("is_new"))
+    stored = files.groupBy("market_id").agg(
+        F.count_if("is_new").alias("files_added"),
+        F.count_if(F.expr("lines > 0 AND NOT is_new")).alias("files_replaced"),
+        F.sum("lines").alias("lines_saved"),
+    )
+    published = index.groupBy("market_id").agg(
+        F.count("*").alias("index_rows"),
+        F.max("obs_date").alias("last_date"),
+        F.max_by("sentiment", "obs_date").alias("last_sentiment"),
+    )
+    return stored.join(published, "market_id", "left").fillna(0, subset=["index_rows"])
+
+
+def model_report(markets: DataFrame, lag_rows: int = LAG_ROWS) -> DataFrame:
+    """Seven rows for each of the fitted ``markets``: what a build does with it and, if it is built, its model."""
+    sizes = {"panel_rows": or_zero(F.array_size("days")).cast("long"), "last_date": F.array_max("days.obs_date")}
+    markets = markets.withColumns(sizes).withColumn("outcome", _build_outcome(F.col("missing_sources") == "", lag_rows))
+    described = ("market_id", "proxy", "missing_sources", "outcome", *sizes)
+    report = model.loadings(markets, *described[2:])
+    is_built = F.col("outcome") == "built"
+    return report.withColumns({name: F.when(is_built, F.col(name)) for name in report.columns if name not in described})
 
 
 def build_report(

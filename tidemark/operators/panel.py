@@ -13,11 +13,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.catalog import ALL_SOURCES, BY_MARKET, PROXIES, SOURCES, VOLATILITY_ROWS
+from tidemark.catalog import ALL_SOURCES, BY_MARKET, PROXIES, SOURCES, STORED_PROXIES, VOLATILITY_ROWS
 from tidemark.functions.columns import record
 from tidemark.functions.numbers import finite, is_finite, or_zero, percent_of_max
 from tidemark.functions.series import Series
-from tidemark.operators.reconcile import has_source, line_precedence, on_market_dates, sources_seen
+from tidemark.operators.reconcile import has_source, line_precedence, on_market_dates
 
 MARKET_DATES = Series(BY_MARKET)
 
@@ -63,10 +63,20 @@ def _scaled(proxy: str, scale: Scale) -> Column:
     return or_zero(scale(F.col(proxy), F.col(f"peak_{proxy}"))).alias(proxy)
 
 
-def source_coverage(lines: DataFrame) -> DataFrame:
-    """Per market, the set of its ``sources`` and the names of its ``missing_sources``. Reads no measure."""
-    missing = (F.when(~has_source(source), source.name) for source in SOURCES)
-    return lines.groupBy("market_id").agg(sources_seen()).withColumn("missing_sources", F.concat_ws(",", *missing))
+def source_coverage(aligned: DataFrame) -> DataFrame:
+    """Per market, the set of its ``sources``, the names of its ``missing_sources``, and its ``stored_values``.
+
+    Counting the values needs the same columns as the panel does, so in one plan the two share their scan and shuffles.
+    """
+    stored = F.array(*(F.count(name) for name in ("obs_date", *STORED_PROXIES))).alias("stored_values")
+    markets = aligned.groupBy("market_id").agg(F.bit_or("sources").alias("sources"), stored)
+    return markets.select("*", missing_sources())
+
+
+@cache
+def missing_sources() -> Column:
+    """The names of the sources that the set ``sources`` lacks."""
+    return F.concat_ws(",", *(F.when(~has_source(source), source.name) for source in SOURCES)).alias("missing_sources")
 
 
 def proxy_peaks(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Daily snapshot files from checked responses, chart pages and search exports.
 
-Every ``*_files`` function gives ``market_id, run_date, line_no, obs_date`` and its source's measures. A
-file comes whole from the day's latest good attempt: attempts never mix, and a later failure changes nothing.
+Every ``*_files`` function gives ``market_id, run_date, fetched_at, line_no, obs_date`` and its source's measures.
+A file comes whole from the day's latest good attempt: attempts never mix, and a later failure changes nothing.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from tidemark.operators.ranking import first_row, last_by, top_n
 
 def market_files(responses: DataFrame, top_coins: int = DEFAULTS.top_coins) -> DataFrame:
     """The cap-weighted price and total cap of the first ``top_coins`` coins served, with the global volume."""
-    of_coins = cap_weighted(_first_coins(responses, top_coins), BY_ATTEMPT).drop("dollar_volume")
-    total_cap = F.when(F.isnull("coin_count"), 0.0).otherwise(F.col("total_market_cap"))
-    attempts = complete_market_attempts(responses).join(of_coins, list(BY_ATTEMPT), "left")
-    return _one_line(attempts.select(*BY_RUN, "price_index", "dollar_volume", total_cap.alias("total_market_cap")))
+    winners = complete_market_attempts(responses).withColumnRenamed("dollar_volume", "global_volume")
+    return _one_line(
+        cap_weighted(_first_coins(responses, winners, top_coins), winners.columns).select(
+            *BY_ATTEMPT, "price_index", F.col("global_volume").alias("dollar_volume"), "total_market_cap"
+        )
+    )
 
 
 def complete_market_attempts(responses: DataFrame) -> DataFrame:
@@ -50,12 +52,17 @@ def complete_market_attempts(responses: DataFrame) -> DataFrame:
     return last_by(attempts, BY_RUN, "fetched_at", ["fetched_at", "dollar_volume"])
 
 
-def _first_coins(responses: DataFrame, n: int) -> DataFrame:
-    """Each attempt's first ``n`` coins with a cap. No page can give more, so each is cut before the shuffle."""
+def _first_coins(responses: DataFrame, attempts: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` coins with a cap of each of ``attempts``, or one with a cap of 0 if it has none.
+
+    No page can give more, so each is cut before the shuffle. Only pages of these attempts are taken apart.
+    """
     capped = F.slice(F.filter("coins", lambda coin: coin.market_cap.isNotNull()), 1, n)
     page = [*BY_ATTEMPT, "page_no"]
-    pages = usable(responses, MARKETS).select(*page, capped.alias("coins")).dropDuplicates(page)
-    return top_n(entries(pages, "coins"), BY_ATTEMPT, ["page_no", "entry_no"], n)
+    pages = usable(responses, MARKETS).select(*page, capped.alias("coins")).join(attempts, list(BY_ATTEMPT))
+    coins = pages.dropDuplicates(page).select("*", F.posexplode_outer("coins").alias("entry_no", "coin"))
+    first = top_n(coins.drop("coins"), BY_ATTEMPT, [F.isnull("entry_no"), "page_no", "entry_no"], n)
+    return first.select(*attempts.columns, "coin.*").fillna(0.0, subset=["market_cap"])
 
 
 def onchain_files(responses: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def onchain_files(responses: DataFrame) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in measures))
         .dropna(subset=measures)
     )
-    return _one_line(last_by(attempts, BY_RUN, "fetched_at", measures))
+    return _one_line(last_by(attempts, BY_RUN, "fetched_at", ["fetched_at", *measures]))
 
 
 def _one_line(runs: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def newest_scores(responses: DataFrame, keys: Sequence[str], n: int) -> DataFram
     """The ``n`` newest scores of the latest non-empty response per ``keys``, with their ``entry_no`` in it."""
     latest = latest_response(usable(responses, FEAR_GREED).where(F.size("scores") > 0), keys, ["scores"])
     return top_n(entries(latest, "scores"), keys, [F.desc("epoch"), "entry_no"], n).select(
-        *BY_RUN, "entry_no", epoch_to_date("epoch").alias("obs_date"), F.col("value").alias("social_score")
+        *BY_ATTEMPT, "entry_no", epoch_to_date("epoch").alias("obs_date"), F.col("value").alias("social_score")
     )
 
 
@@ -97,9 +104,9 @@ def post_count_files(pages: DataFrame, counts: int = DEFAULTS.daily_post_counts)
 
 
 def latest_response(responses: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The ``run_date`` and ``columns`` of the latest attempt per ``keys``, given one row per attempt."""
+    """The latest attempt per ``keys`` with its ``columns``, given one row per attempt."""
     attempt = F.struct("run_date", "fetched_at")
-    return last_by(responses, keys, attempt, [name for name in ("run_date", *columns) if name not in keys])
+    return last_by(responses, keys, attempt, [name for name in (*BY_ATTEMPT, *columns) if name not in keys])
 
 
 def search_files(exports: DataFrame, keyword: str = DEFAULTS.keyword, days: int = DEFAULTS.search_days) -> DataFrame:
@@ -125,5 +132,5 @@ def latest_export(interest: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("attempt", record(day="run_date", time="fetched_at"))
         .withColumn("latest_attempt", F.max("attempt").over(dates.whole))
         .where("attempt = latest_attempt")
-        .select(*BY_RUN, dates.row_number().alias("line_no"), "obs_date", "chunk_no", "search_interest")
+        .select(*BY_ATTEMPT, dates.row_number().alias("line_no"), "obs_date", "chunk_no", "search_interest")
     )

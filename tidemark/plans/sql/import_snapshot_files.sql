@@ -4,3 +4,4 @@ SELECT source_name, market_id, file_name = source_name || '_backfill.csv' AS is_
 FROM $scan_snapshots AS lines
 JOIN (SELECT market_id, file_name, max(written_at) AS written_at FROM snapshot_files GROUP BY ALL)
     USING (market_id, file_name)
+WHERE run_date IS NOT NULL

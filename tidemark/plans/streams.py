@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.common import store_on_logs
 from tidemark.session import scratch_folder
+from tidemark.sources.store import Publication
 from tidemark.streaming import ingest, logs, monitors
 
 
@@ -45,6 +46,13 @@ def stream_refresh_index(spark: SparkSession, folder: str) -> DataFrame:
     return logs.refresh_index(spark, folder, scratch_folder(spark, "output")).result()
 
 
+def stream_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's model as published beside the streamed index, or the reason why it has none."""
+    output = scratch_folder(spark, "output")
+    logs.refresh_index(spark, folder, output).query.awaitTermination()
+    return Publication(spark, output).model_report.read().drop("missing_sources")
+
+
 def stream_incomplete_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """The attempts that still wait for the second of their two responses."""
     return monitors.incomplete_attempts(spark, folder, scratch_folder(spark, "output")).result()

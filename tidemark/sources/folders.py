@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tidemark.sources.inputs import read_table, table_path
 from tidemark.sources.paths import exists, qualified
 
-# The id that files get when they lie in no market's folder, as when there is only one market.
+# The id of the files that lie directly in the root, as when there is only one market.
 SOLE_MARKET = 1
-MARKET_FOLDER = r"/(?:market_id=)?(-?[0-9]+)/[^/]+\z"
+MARKET_FOLDER = r"\A/(?:market_id=)?(-?[0-9]+)\z"
 
 
 def read_snapshot_files(spark: SparkSession, raw: str) -> DataFrame:
@@ -24,21 +24,27 @@ def read_snapshot_files(spark: SparkSession, raw: str) -> DataFrame:
 
 
 def read_snapshot_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files below ``root`` as file writes. A market's folder is named ``7`` or ``market_id=7``."""
-    below_root = F.substr("path", F.lit(len(qualified(spark, root)) + 1))
-    market_id = F.regexp_extract(below_root, MARKET_FOLDER, 1).try_cast("long")
+    """The CSV files below ``root`` as file writes. A market's folder is named ``7`` or ``market_id=7``.
+
+    Any other folder is refused, and so are two for one market, since files of the same name would hide each other.
+    """
+    folder = F.regexp_replace(F.substr("path", F.lit(len(qualified(spark, root)) + 1)), r"/[^/]*\z", "")
+    market_id = F.when(folder == "", SOLE_MARKET).otherwise(F.regexp_extract(folder, MARKET_FOLDER, 1).try_cast("long"))
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv").load(str(root))
+    files = files.withColumn("market_id", market_id)
+
+    folders = files.groupBy("market_id").agg(F.min(folder).alias("first"), F.max(folder).alias("last"))
+    if stray := folders.where("market_id IS NULL OR first != last").first():
+        problem = "is not named after a market id" if stray.market_id is None else "is a second one for its market"
+        raise ValueError(f"The folder {root}{stray.last} {problem}.")
+
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup="true", pathGlobFilter="*.csv")
-        .load(str(root))
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.coalesce(market_id, F.lit(SOLE_MARKET)).alias("market_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("written_at"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "market_id",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("written_at"),
+        F.col("content").cast("string").alias("csv_text"),
     )
 
 

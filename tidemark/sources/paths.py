@@ -36,8 +36,30 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Create a small file that holds ``note``. Fails if it exists."""
-    create_file(spark, path, note.encode())
+    """Create a small file that holds all of ``note`` from the moment it exists. Fails if it exists."""
+    if not note:
+        create_file(spark, path, b"")
+        return
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    create_file(spark, draft, note.encode())
+    put_in_place(spark, draft, path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str, update: bool = False) -> None:
+    """Give a finished file its name in one step. With ``update``, it may be the new content of an existing file."""
+    filesystem, location = _resolve(spark, path)
+    target, source = filesystem.makeQualified(location), filesystem.makeQualified(_resolve(spark, draft)[1])
+    modes = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(modes, 1)
+    options[0] = modes.OVERWRITE if update else modes.NONE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
 
 
 @contextmanager

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.catalog import BY_ATTEMPT, BY_MARKET, BY_RESPONSE, BY_RUN, BY_SOURCE_DATE, MEASURES, PROXIES, SOURCES
+from tidemark.sources.csv_folder import CsvFolder
 from tidemark.sources.inputs import LINES_SCHEMA, read_logs, table_path, with_doubles
 from tidemark.sources.paths import create_marker, exists, qualified, read_marker
 from tidemark.sources.table import Table
 
 INDEX_SCHEMA = with_doubles("market_id BIGINT, obs_date DATE", *PROXIES, "sentiment", "sentiment_delta")
+MODEL_COLUMNS = ("feature_mean", "feature_std", "loading", "explained_variance_ratio")
+MODEL_REPORT_SCHEMA = with_doubles(
+    "market_id BIGINT, proxy STRING, missing_sources STRING, outcome STRING, panel_rows BIGINT, last_date DATE, "
+    "selected STRING",
+    *MODEL_COLUMNS,
+)
 VOLATILITY_SCHEMA = with_doubles("market_id BIGINT, obs_date DATE", "price_index", "volatility")
 CAP_INDEX_SCHEMA = with_doubles(
     "market_id BIGINT, run_date DATE, coin_count BIGINT", "total_market_cap", "dollar_volume", "price_index"
@@ -35,9 +43,11 @@ class Quarantine:
     """Input that could not be used, kept whole. Each table is keyed, so a rerun adds no second copy."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.responses = Table(spark, f"{path}/quarantine/responses", BY_RESPONSE, day="run_date")
-        self.pages = Table(spark, f"{path}/quarantine/pages", BY_ATTEMPT, day="run_date")
-        self.lines = Table(spark, f"{path}/quarantine/lines", ("market_id", "file_name", "file_id"))
+        self.responses = Table(spark, f"{path}/quarantine/responses", BY_RESPONSE, partition_by=["run_date"])
+        self.pages = Table(spark, f"{path}/quarantine/pages", BY_ATTEMPT, partition_by=["run_date"])
+        by_write = ("market_id", "file_name", "file_id")
+        self.lines = Table(spark, f"{path}/quarantine/lines", by_write, partition_by=BY_MARKET)
+        self.files = Table(spark, f"{path}/quarantine/files", by_write, partition_by=BY_MARKET)
 
 
 class SnapshotStore:
@@ -54,17 +64,30 @@ class SnapshotStore:
         self.quarantine = Quarantine(spark, path)
         self.step_log = Table(spark, f"{path}/step_log")
         self.backfill_report = Table(spark, f"{path}/backfill_report")
+        self.ingested_files = Table(spark, f"{path}/ingested_files")
 
     @classmethod
     def start_from(cls, spark: SparkSession, logs: str, store: str) -> SnapshotStore:
-        """Create a store that builds on the four logs in ``logs``, without copying them."""
-        create_marker(spark, f"{store}/_base_logs", qualified(spark, logs))
+        """Create a store that builds on the four logs in ``logs``, without copying them.
+
+        This can be repeated, but not with other logs.
+        """
+        marker, logs = f"{store}/_base_logs", qualified(spark, logs)
+        if (known := read_marker(spark, marker)) is None:
+            create_marker(spark, marker, logs)
+        elif known != logs:
+            raise ValueError(f"The store {store} already builds on the logs in {known}.")
         return cls(spark, store)
 
     def lines(self) -> DataFrame:
         """All stored snapshot lines. Copies in the logs that the store started from are still there."""
         return self._files.read().drop("file_day")
 
+    def lines_of(self, wanted: DataFrame) -> DataFrame:
+        """The lines of some markets or, if ``wanted`` also has a source and a run day, of some daily files."""
+        wanted = wanted.withColumnRenamed("run_date", "file_day")
+        return self._files.read(near=wanted).join(wanted, wanted.columns, "left_semi").drop("file_day")
+
     def lines_with_origin(self) -> DataFrame:
         """The same lines; ``is_saved`` is false for those that are still read from the logs."""
         return self._files.read_with_version().selectExpr("* EXCEPT (file_day, version)", "version > 0 AS is_saved")
@@ -82,9 +105,10 @@ class SnapshotStore:
         cleared = None if withdrawn is None else _with_file_day(withdrawn.withColumn("is_backfill", F.lit(False)))
         return self._files.upsert(_with_file_day(lines), cleared).drop("file_day")
 
-    def compact(self) -> None:
-        """Merge the changes that have piled up. Jobs call this before their first write."""
-        for table in (self._files, self.step_log, *vars(self.quarantine).values()):
+    def compact(self, for_lookups: bool = False) -> None:
+        """Merge the changes that have piled up into their partitions. Jobs call this before their first write."""
+        self._files.compact(for_lookups=for_lookups)
+        for table in (self.step_log, self.ingested_files, *vars(self.quarantine).values()):
             table.compact()
 
     def readers(self) -> dict[str, Callable[[], DataFrame]]:
@@ -107,7 +131,7 @@ class SnapshotStore:
             f"{self.path}/snapshots",
             key=("source_name", "market_id", "is_backfill", "file_day"),
             schema=f"{LINES_SCHEMA}, file_day DATE",
-            day="file_day",
+            partition_by=("source_name", "file_day", "market_id"),
             base=read_base if sources else None,
         )
 
@@ -117,17 +141,38 @@ def _with_file_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_day", F.expr("IF(is_backfill, DATE'9999-12-31', run_date)"))
 
 
+@dataclass(frozen=True)
+class View:
+    """Some ``columns`` of the rows of a table that meet a ``condition``."""
+
+    table: Table
+    condition: str
+    columns: tuple[str, ...]
+
+    def exists(self) -> bool:
+        """Whether the table does."""
+        return self.table.exists()
+
+    def read(self) -> DataFrame:
+        """The rows as they stand now."""
+        return self.table.read().where(self.condition).select(*self.columns)
+
+
 class Publication:
     """The tables of an output location: the index, the fitted models, their reports, and what the streams keep."""
 
     def __init__(self, spark: SparkSession, path: str):
-        def table(name: str, *key_and_schema, **options) -> Table:
-            return Table(spark, f"{path}/{name}", *key_and_schema, **options)
+        def table(name: str, key: tuple[str, ...] = (), schema: str | None = None, by_month: str = "") -> Table:
+            partition_by = [column for column in (by_month, "market_id") if column in key]
+            return Table(spark, f"{path}/{name}", key, schema, partition_by=partition_by)
 
         self.index = table("index", BY_MARKET, INDEX_SCHEMA)
-        self.index_csv = table("index_csv", schema=INDEX_SCHEMA, file_format="csv")
-        self.loadings = table("loadings")
-        self.market_report = table("market_report")
+        self.index_csv = CsvFolder(spark, f"{path}/index_csv", INDEX_SCHEMA)
+        report = table("model_report", BY_MARKET, MODEL_REPORT_SCHEMA)
+        self.loadings = View(report, "outcome = 'built'", ("market_id", "proxy", "selected", *MODEL_COLUMNS))
+        per_market = ("market_id", "missing_sources", "panel_rows", "outcome")
+        self.market_report = View(report, f"proxy = '{PROXIES[0]}'", per_market)
+        self.model_report = report
         self.incomplete_markets = table("incomplete_markets")
         self.pooled_loadings = table("pooled_loadings")
         self.saved_models = table("saved_models")
@@ -137,12 +182,12 @@ class Publication:
         self.exported_files = table("exported_files", ("market_id", "file_name"))
         self.rejected_lines = Quarantine(spark, path).lines
 
-        self.reconciled_lines = table("reconciled_lines", BY_SOURCE_DATE, LINES_SCHEMA, day="obs_date")
-        self.file_lines = table("file_lines", ("market_id", "source_name"), FILE_LINES_SCHEMA)
-        self.volatility = table("volatility", ("market_id", "obs_date"), VOLATILITY_SCHEMA, day="obs_date")
-        self.cap_index = table("cap_index", BY_RUN, CAP_INDEX_SCHEMA, day="run_date")
-        self.waiting_attempts = table("waiting_attempts", (*BY_ATTEMPT, "source_name"), WAITING_SCHEMA)
-        self.feed_health = table("feed_health", ("feed", "hour_start"), HEALTH_SCHEMA)
+        self.reconciled_lines = table("reconciled_lines", BY_SOURCE_DATE, LINES_SCHEMA, by_month="obs_date")
+        self.file_lines = table("file_lines", BY_SOURCE_DATE, FILE_LINES_SCHEMA, by_month="obs_date")
+        self.volatility = table("volatility", ("market_id", "obs_date"), VOLATILITY_SCHEMA, by_month="obs_date")
+        self.cap_index = table("cap_index", BY_RUN, CAP_INDEX_SCHEMA, by_month="run_date")
+        self.waiting_attempts = table("waiting_attempts", (*BY_ATTEMPT, "source_name"), WAITING_SCHEMA, "run_date")
+        self.feed_health = table("feed_health", ("feed", "hour_start"), HEALTH_SCHEMA, by_month="hour_start")
 
     def readers(self) -> dict[str, Callable[[], DataFrame]]:
         """The way to read each table that has been published here, by its name."""

@@ -2,29 +2,50 @@
 
 Spark's overwrite modes delete before they write, so a job that stops midway loses rows. Here every
 write is an ordinary Spark write to a new ``version=N`` folder, which counts only once a marker
-file stands beside it. Nothing is deleted or rewritten in place, and an upsert writes only the rows
-that changed. One process at a time may write to a table.
+file stands beside it. An upsert writes only the rows that changed, into a few files. Now and then
+those changes are merged into the partitions that they touch, and all other partitions stay as they
+are. Nothing is deleted or rewritten in place. One process at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.paths import create_marker, list_folder
+from tidemark.sources.inputs import small_table, union_all
+from tidemark.sources.partitions import Partitioning
+from tidemark.sources.paths import create_marker, list_folder, read_marker
 
-# A table is rewritten as one version once a read has to merge more than this many.
+# Changes are merged once there are more than this many.
 MAX_VERSIONS = 50
 # Changes of up to this many rows have their keys broadcast to the scan of the older rows.
 MAX_BROADCAST_ROWS = 500_000
 
 _BASE = 0
 _FOLDER = re.compile(r"version=(\d+)")
-_MARKER = re.compile(r"_(\d+)\.(whole|changes)")
+_MARKER = re.compile(r"_(\d+)\.(whole|changes|merged)")
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """The versions that make up a table.
+
+    ``root`` is the base or the last whole version. ``merged`` names the version that holds each partition merged
+    since, which hides the root's rows there; None if it became empty. ``changes`` are not merged yet.
+    """
+
+    root: int | None
+    merged: dict[str, int | None]
+    changes: list[int]
+
+    def only(self, partitions: Collection[str]) -> _Contents:
+        return replace(self, merged={name: self.merged[name] for name in partitions if name in self.merged})
 
 
 class Table:
@@ -32,8 +53,8 @@ class Table:
 
     Args:
         key: the unit that an upsert replaces, which may span many rows. Its columns are never null.
-        schema: may be left out if the table is never read before its first write.
-        day: a date column of ``key``. However large an upsert, rows outside its days are read without a shuffle.
+        schema: may be left out if the table is never read while it has no files.
+        partition_by: ``source_name``, a date column and ``market_id``, or some of them. All must be in the key.
         base: reads the rows that the table starts with, which stay where they are.
     """
 
@@ -44,47 +65,50 @@ class Table:
         key: Sequence[str] = (),
         schema: str | None = None,
         *,
-        day: str | None = None,
+        partition_by: Sequence[str] = (),
         base: Callable[[], DataFrame] | None = None,
-        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = str(path)
         self.key = tuple(key)
         self._schema = schema
-        self._day = day
+        self._partitioning = Partitioning(tuple(partition_by))
         self._base = base
-        self._format = file_format
-        self._options = {"header": "true"} if file_format == "csv" else {}
         self._numbering = threading.Lock()
-        self._last_number = _BASE
+        self.last_version = _BASE
 
     def exists(self) -> bool:
         """Whether the table has a base or a completed write."""
-        return bool(self._live_versions())
+        return bool(self._base or self._matches(_MARKER))
 
     def folders(self) -> list[str]:
-        """The written folders that make up the table, oldest first. After :meth:`replace` there is one."""
-        return [self._folder(version) for version in self._live_versions() if version != _BASE]
+        """The written folders that make up the table, the newest change last. After :meth:`replace` there is one."""
+        contents = self._contents()
+        root = [self._folder(contents.root)] if contents.root else []
+        return [*root, *self._partition_folders(contents), *map(self._folder, contents.changes)]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read will use, for a retention job to drop."""
-        oldest = min(self._live_versions(), default=_BASE)
-        return [self._folder(version) for version in self._started_versions() if version < oldest]
+        newest, in_use = max((int(marker[1]) for marker in self._matches(_MARKER)), default=_BASE), set(self.folders())
+        folders = [self._folder(version) for version in self._started_versions() if version <= newest]
+        parts = ([f"{folder}/part={name}" for name in self._partitions_in(folder)] or [folder] for folder in folders)
+        return [folder for some in parts for folder in some if folder not in in_use]
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not change the returned DataFrame."""
-        return self.read_with_version().drop("version")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now; later writes do not change the returned DataFrame.
 
-    def read_with_version(self) -> DataFrame:
-        """The same rows, each with the ``version`` that wrote it; 0 for a row of the base."""
-        versions = self._live_versions()
-        if not versions and self._schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        rows = self._scan(versions)
-        if self.key and len(versions) > 1:
-            rows = self._without_replaced(rows, changes=self._scan(versions[1:]))
-        return self._visible(rows)
+        With ``near``, it holds at least the rows that agree with one of those rows in their partition columns.
+        Other partitions are not even listed.
+        """
+        return self.read_with_version(near).drop("version")
+
+    def read_with_version(self, near: DataFrame | None = None) -> DataFrame:
+        """The same rows, each with the ``version`` that wrote it; 0 for a row that is read from the base."""
+        contents = self._contents()
+        if near is None:
+            return self._read(contents)
+        partitions, is_near = self._partitioning.reach(near, contents.merged)
+        return self._read(contents.only(partitions)).where(is_near)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -108,16 +132,47 @@ class Table:
             changes = changes.unionByName(cleared.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
         return self._write(changes, "changes")
 
-    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge the versions into one once there are too many, keeping only what ``reduce`` makes of the rows.
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None, for_lookups: bool = False) -> None:
+        """Once changes have piled up, merge them into their partitions, keeping what ``reduce`` makes of those.
 
-        No other write may be under way.
+        Every read scans all unmerged changes, so ``for_lookups`` also merges them as soon as they are large. No other
+        write may be under way.
         """
-        if len(self._live_versions()) > MAX_VERSIONS:
-            self.replace(reduce(self.read()) if reduce else self.read())
+        contents = self._contents()
+        is_large = for_lookups and contents.changes and self._scan(contents.changes).count() > MAX_BROADCAST_ROWS
+        if len(contents.changes) <= MAX_VERSIONS and not is_large:
+            return
+        touched = self._partitions_of(self._scan(contents.changes))
+        rows = self._read(contents.only(touched)).where(self._partitioning.is_in(touched))
+        rows = self._flagged(reduce(rows) if reduce else rows).withColumn("part", self._partitioning.name())
+
+        version = self._next_version()
+        # A rebalance splits a large partition over many files. Sorting by market lets lookups skip row groups.
+        clustered = rows.hint("rebalance", "part").sortWithinPartitions("part", *{"market_id"} & {*rows.columns})
+        clustered.write.partitionBy("part").parquet(self._folder(version))
+        written = dict.fromkeys(touched) | dict.fromkeys(self._partitions_in(self._folder(version)), version)
+        note = {"schema": self._schema_of(rows.drop("part")), "merged": contents.merged | written}
+        create_marker(self.spark, f"{self.path}/_{version}.merged", json.dumps(note))
+
+    def _read(self, contents: _Contents) -> DataFrame:
+        parts = []
+        if contents.root is not None:
+            root = self._scan([contents.root])
+            parts.append(root.where(~self._partitioning.is_in(contents.merged)) if contents.merged else root)
+        if folders := self._partition_folders(contents):
+            parts.append(self._load(folders).drop("part"))
+        if contents.changes:
+            parts.append(self._scan(contents.changes))
+        if not parts and self._schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        if not parts:
+            return small_table(self.spark, [], f"{self._schema}, version INT")
+        replacing = contents.changes if len(parts) > 1 else contents.changes[1:]
+        rows = union_all(parts)
+        return self._visible(self._without_replaced(rows, self._scan(replacing)) if self.key and replacing else rows)
 
     def _without_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The ``rows`` whose key has no later version among the ``changes``."""
+        """The ``rows`` whose key has no later version among the ``changes``. Other partitions are not shuffled."""
 
         def current(stored: DataFrame, newest: DataFrame) -> DataFrame:
             compared = stored.join(newest, list(self.key), "left")
@@ -126,30 +181,30 @@ class Table:
         newest = changes.groupBy(*self.key).agg(F.max("version").alias("newest_version"))
         if changes.count() <= MAX_BROADCAST_ROWS:
             return current(rows, F.broadcast(newest))
-        if not self._day:
-            return current(rows, newest)
-        touched = F.col(self._day).between(*changes.agg(F.min(self._day), F.max(self._day)).first())
+        touched = self._partitioning.is_in(self._partitions_of(changes))
         return rows.where(~touched).unionByName(current(rows.where(touched), newest))
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        with self._numbering:
-            version = self._last_number = max([self._last_number, *self._started_versions()]) + 1
-        rows.write.format(self._format).options(**self._options).save(self._folder(version))
+        version = self._next_version()
+        rows.write.parquet(self._folder(version))
         create_marker(self.spark, f"{self.path}/_{version}.{kind}")
-        self._schema = self._schema or rows.drop("_cleared").schema.toNullable().toDDL()
+        self._schema = self._schema_of(rows)
         return self._visible(self._scan([version])).drop("version")
 
+    def _schema_of(self, rows: DataFrame) -> str:
+        return self._schema or rows.drop("_cleared").schema.toNullable().toDDL()
+
     def _scan(self, versions: Sequence[int]) -> DataFrame:
-        """All rows of ``versions``, each with its ``version``."""
-        if _BASE in versions:
-            base = self._flagged(self._base()).withColumn("version", F.lit(_BASE))
-            return base.unionByName(self._scan(versions[1:])) if versions[1:] else base
-        reader = self.spark.read.format(self._format).options(**self._options)
+        """All rows of the base, or of some unpartitioned ``versions``, each with its ``version``."""
+        if list(versions) == [_BASE]:
+            return self._flagged(self._base()).withColumn("version", F.lit(_BASE))
+        return self._load([self._folder(version) for version in versions])
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
         if self._schema:
             reader = reader.schema(self._schema + (", _cleared BOOLEAN" if self.key else "") + ", version INT")
-        if versions:
-            reader = reader.option("basePath", self.path)
-        return reader.load([self._folder(version) for version in versions])
+        return reader.parquet(*folders)
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_cleared", F.lit(False)) if self.key else rows
@@ -160,6 +215,15 @@ class Table:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def _partition_folders(self, contents: _Contents) -> list[str]:
+        return [f"{self._folder(version)}/part={name}" for name, version in sorted(contents.merged.items()) if version]
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [name.removeprefix("part=") for name in list_folder(self.spark, folder) if name.startswith("part=")]
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._partitioning.name()).distinct().collect()}
+
     def _matches(self, pattern: re.Pattern[str]) -> list[re.Match[str]]:
         return [match for name in list_folder(self.spark, self.path) if (match := pattern.fullmatch(name))]
 
@@ -167,10 +231,17 @@ class Table:
         """All version folders, including those that a stopped write left behind."""
         return sorted(int(match[1]) for match in self._matches(_FOLDER))
 
-    def _live_versions(self) -> list[int]:
-        """The newest whole version and the completed changes since."""
+    def _next_version(self) -> int:
+        with self._numbering:
+            self.last_version = max([self.last_version, *self._started_versions()]) + 1
+            return self.last_version
+
+    def _contents(self) -> _Contents:
         kinds = {int(match[1]): match[2] for match in self._matches(_MARKER)}
-        if self._base:
-            kinds[_BASE] = "whole"
-        start = max((version for version, kind in kinds.items() if kind == "whole"), default=_BASE)
-        return sorted(version for version in kinds if version >= start)
+        root = max((version for version, kind in kinds.items() if kind == "whole"), default=self._base and _BASE)
+        last = max((version for version, kind in kinds.items() if kind != "changes"), default=_BASE)
+        merged = {}
+        if kinds.get(last) == "merged":
+            note = json.loads(read_marker(self.spark, f"{self.path}/_{last}.merged"))
+            merged, self._schema = note["merged"], self._schema or note["schema"]
+        return _Contents(root, merged, sorted(version for version in kinds if version > last))

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.catalog import BY_MARKET, BY_RUN, DEFAULTS, MARKET, SEARCH, SOCIAL, Settings
+from tidemark.catalog import BY_RUN, DEFAULTS, MARKET, SEARCH, SOCIAL, Settings
+from tidemark.jobs.build import republish
 from tidemark.jobs.loaders import daily_loaders
 from tidemark.operators import coins, csv_files, feeds
-from tidemark.operators.model import index_of_lines
 from tidemark.operators.reconcile import of_source
 from tidemark.operators.snapshots import complete_market_attempts
-from tidemark.session import run_together
-from tidemark.sources.inputs import landed_since, search_export_schema, union_all
+from tidemark.session import cached, run_together
+from tidemark.sources.inputs import LINES_SCHEMA, landed_since, search_export_schema, union_all
 from tidemark.sources.store import Publication, Quarantine, SnapshotStore
-from tidemark.streaming.journal import Journal, within_range_of
+from tidemark.sources.table import Table
+from tidemark.streaming.journal import Arrival, Journal
 from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_stream, start
 
+_BY_FILE = ["source_name", *BY_RUN]
+_BY_LOG = ["source_name", "market_id"]
+
 
 def ingest(
     spark: SparkSession, landing: str, store: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
@@ -28,7 +32,7 @@ def ingest(
 
     A body is parsed once, on arrival. The parts of an attempt may come in any batches, so every
     file that a batch touches is built anew from all its parts. A late page can spoil a coin list,
-    and the file that this stream made from it is then withdrawn. Other stored files stay.
+    and the file that this stream made from it then gives way to the one that was stored before.
     """
     snapshots = SnapshotStore(spark, store)
     return Maintained(_start_ingest(landing, snapshots, f"{store}/ingest", pace, settings), snapshots.lines)
@@ -37,20 +41,19 @@ def ingest(
 def daily_update(
     spark: SparkSession, landing: str, store: str, output: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
 ) -> Maintained:
-    """Ingest what lands, and after every batch republish the index of the markets that it touched.
+    """Ingest what lands, and after every batch republish the index and models of the markets that it touched.
 
     If nothing has been published yet, the first batch builds all markets of the store.
     """
-    snapshots, index = SnapshotStore(spark, store), Publication(spark, output).index
+    snapshots, publication = SnapshotStore(spark, store), Publication(spark, output)
 
-    def republish(touched: DataFrame) -> None:
-        lines, markets = snapshots.lines(), touched.select("market_id").distinct()
-        if index.exists():
-            lines = within_range_of(lines, markets, BY_MARKET).join(markets, "market_id", "left_semi")
-        index.compact()
-        index.upsert(index_of_lines(lines, settings), cleared=markets)
+    def after_save(touched: DataFrame) -> None:
+        markets = touched.select("market_id").distinct()
+        is_published = publication.index.exists() and publication.model_report.exists()
+        republish(snapshots.lines_of(markets) if is_published else snapshots.lines(), markets, publication, settings)
 
-    return Maintained(_start_ingest(landing, snapshots, f"{store}/daily_update", pace, settings, republish), index.read)
+    query = _start_ingest(landing, snapshots, f"{store}/daily_update", pace, settings, after_save)
+    return Maintained(query, publication.index.read)
 
 
 def _start_ingest(
@@ -62,18 +65,18 @@ def _start_ingest(
     after_save: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     spark = snapshots.spark
-    journal = Journal(spark, location, ("source_name", *BY_RUN))
+    journal = Journal(spark, location, _BY_FILE)
+    displaced = Table(spark, f"{location}/_displaced", BY_RUN, f"{LINES_SCHEMA}, batch_no BIGINT", partition_by=BY_RUN)
 
     def on_batch(landed: DataFrame, batch_no: int) -> None:
-        snapshots.compact()
+        snapshots.compact(for_lookups=True)
         arrival = journal.record(landed.withColumn("batch_no", F.lit(batch_no).cast("long")))
-        files = (loader.lines(arrival.history.where(of_source(loader.source))) for loader in daily_loaders(settings))
-        made_before = complete_market_attempts(arrival.earlier_rows.where(F.col("batch_no") < batch_no))
-        withdrawn = made_before.select(F.lit(MARKET.name).alias("source_name"), *BY_RUN)
+        files = [loader.lines(arrival.history.where(of_source(loader.source))) for loader in daily_loaders(settings)]
+        withdrawn, restored = _withdrawals(arrival, batch_no, snapshots, displaced)
         run_together(
             spark,
             [
-                lambda: snapshots.save(union_all(files), withdrawn),
+                lambda: snapshots.save(union_all([*files, restored]), withdrawn),
                 lambda: _quarantine(arrival.new_rows, snapshots.quarantine, settings),
             ],
         )
@@ -83,6 +86,31 @@ def _start_ingest(
     return start(_landed_stream(spark, landing, pace, settings), location, on_batch, pace)
 
 
+def _withdrawals(
+    arrival: Arrival, batch_no: int, snapshots: SnapshotStore, displaced: Table
+) -> tuple[DataFrame, DataFrame]:
+    """The market files whose last good attempt this batch spoils, and the lines that they had displaced.
+
+    A stored file is noted in ``displaced`` before the stream first replaces it, and so is its absence. A repeated
+    batch keeps its first notes, since by then the store may hold the stream's own file.
+    """
+
+    def made_from(rows: DataFrame) -> DataFrame:
+        return complete_market_attempts(rows).select(F.lit(MARKET.name).alias("source_name"), *BY_RUN)
+
+    touched = arrival.touched.where(of_source(MARKET))
+    made_before = made_from(arrival.earlier_rows.where(F.col("batch_no") < batch_no))
+    displaced.compact(for_lookups=True)
+    noted = displaced.read(near=touched)
+
+    known = made_before.unionByName(noted.where(F.col("batch_no") == batch_no).select(_BY_FILE))
+    notes = touched.join(known, _BY_FILE, "left_anti").join(snapshots.lines_of(touched), _BY_FILE, "left")
+    displaced.upsert(notes.withColumn("batch_no", F.lit(batch_no).cast("long")))
+
+    withdrawn = made_before.join(made_from(arrival.history), _BY_FILE, "left_anti")
+    return withdrawn, noted.where("line_no IS NOT NULL").join(withdrawn, _BY_FILE, "left_semi").drop("batch_no")
+
+
 def _landed_stream(spark: SparkSession, landing: str, pace: Pace, settings: Settings) -> DataFrame:
     """The checked rows of all landing tables as one stream, each with the ``source_name`` that it serves."""
 
@@ -109,11 +137,11 @@ def snapshot_files(spark: SparkSession, landing: str, output: str, pace: Pace =
     """Keep the winning CSV line per market, source and date as files land and are rewritten.
 
     A rewritten file withdraws its old lines, which may pass a date on to another file, so all
-    dates of a touched market and source are decided again.
+    dates of a touched market and source are decided again. Only those that change are written.
     """
     publication = Publication(spark, output)
     table = publication.file_lines
-    journal = Journal(spark, table.path, table.key, reduce=csv_files.of_latest_writes)
+    journal = Journal(spark, table.path, _BY_LOG, reduce=csv_files.of_latest_writes)
 
     def on_batch(parsed: DataFrame) -> None:
         publication.rejected_lines.compact()
@@ -122,7 +150,7 @@ def snapshot_files(spark: SparkSession, landing: str, output: str, pace: Pace =
         run_together(
             spark,
             [
-                lambda: table.upsert(csv_files.winning_file_lines(lines), cleared=arrival.touched),
+                lambda: _write_changes(table, csv_files.winning_file_lines(lines), arrival.touched),
                 lambda: publication.rejected_lines.upsert(csv_files.rejected_lines(arrival.new_rows)),
             ],
         )
@@ -131,6 +159,18 @@ def snapshot_files(spark: SparkSession, landing: str, output: str, pace: Pace =
     return maintain(table, csv_files.parse_lines(writes), on_batch, pace)
 
 
+def _write_changes(table: Table, rows: DataFrame, scopes: DataFrame) -> None:
+    """Make ``rows``, one per key, all that the table holds for ``scopes``, by writing only what differs."""
+    if not table.exists():
+        table.upsert(rows)
+        return
+    stored = table.read(near=scopes).join(scopes, scopes.columns, "left_semi")
+    key, row = list(table.key), F.struct(*rows.columns)
+    both = rows.select(*key, row.alias("new")).join(stored.select(*key, row.alias("old")), key, "full")
+    with cached(both.where("NOT new <=> old")) as changes:
+        table.upsert(changes.where("new IS NOT NULL").select("new.*"), cleared=changes.where("new IS NULL"))
+
+
 def cap_weighted(
     spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
 ) -> Maintained:

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.sources.table import Table
 
@@ -30,9 +29,9 @@ class Arrival:
 
 
 class Journal:
-    """The received rows, kept below ``location``.
+    """The received rows, kept below ``location`` and partitioned by their ``scope``.
 
-    ``reduce`` drops the rows that can no longer matter whenever the journal's files are merged.
+    ``reduce`` drops the rows that can no longer matter whenever a partition is merged.
     """
 
     def __init__(
@@ -42,33 +41,18 @@ class Journal:
         scope: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._table = Table(spark, f"{location}/_journal")
+        self._table = Table(spark, f"{location}/_journal", partition_by=scope)
         self._scope = list(scope)
         self._reduce = reduce
 
     def record(self, rows: DataFrame) -> Arrival:
-        """Store a batch."""
-        self._table.compact(self._merged)
-        earlier = self._table.read() if self._table.exists() else None
+        """Store a batch. Of the earlier rows, only the partitions that it touches are read."""
+        self._table.compact(self._reduce, for_lookups=True)
+        had_rows = self._table.exists()
         new_rows = self._table.append(rows)
         touched = new_rows.select(*self._scope).distinct()
-        if earlier is None:
+        if not had_rows:
             return Arrival(new_rows, new_rows.limit(0), touched)
-        earlier = within_range_of(earlier, new_rows, self._scope).join(touched, self._scope, "left_semi")
-        return Arrival(new_rows, earlier, touched)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        """Clustered by the scope from its last column, the day if it has one, so that later batches can skip files."""
-        kept = self._reduce(rows) if self._reduce else rows
-        return kept.repartitionByRange(*reversed(self._scope))
-
-
-def within_range_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows that lie between the least and the greatest value of ``batch`` in all ``columns``.
-
-    The bounds reach the Parquet scan as literals, so a batch of recent days skips the files of all other days.
-    """
-    bounds = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    for name, (least, greatest) in zip(columns, bounds):
-        stored = stored.where(F.col(name).between(least, greatest))
-    return stored
+        stored = self._table.read_with_version(near=new_rows)
+        earlier = stored.where(stored.version < self._table.last_version).drop("version")
+        return Arrival(new_rows, earlier.join(touched, self._scope, "left_semi"), touched)

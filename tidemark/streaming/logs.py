@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import BY_MARKET, DEFAULTS, MARKET, Settings
-from tidemark.operators.model import index_of_lines
+from tidemark.jobs.build import republish
 from tidemark.operators.panel import revised_volatility
 from tidemark.operators.reconcile import displacing_lines, winning_lines
 from tidemark.sources.store import Publication
-from tidemark.streaming.journal import Journal, within_range_of
+from tidemark.streaming.journal import Journal
 from tidemark.streaming.runner import CATCH_UP, Maintained, Pace, maintain, read_log_streams
 
 
@@ -23,10 +23,10 @@ def reconcile(spark: SparkSession, logs: str, output: str, pace: Pace = CATCH_UP
     def on_batch(lines: DataFrame) -> None:
         winners = winning_lines(lines)
         if table.exists():
-            winners = displacing_lines(winners, within_range_of(table.read(), lines, ["market_id", "obs_date"]))
+            winners = displacing_lines(winners, table.read(near=lines))
         table.upsert(winners)
 
-    return maintain(table, read_log_streams(spark, logs, pace), on_batch, pace)
+    return maintain(table, read_log_streams(spark, logs, pace), on_batch, pace, for_lookups=True)
 
 
 def rolling_volatility(
@@ -46,12 +46,13 @@ def rolling_volatility(
 def refresh_index(
     spark: SparkSession, logs: str, output: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
 ) -> Maintained:
-    """Refit and republish the markets that get new lines, each on its full history; the others keep their rows."""
-    table = Publication(spark, output).index
+    """Refit the markets that get new lines on their full history, and republish their index and models."""
+    publication = Publication(spark, output)
+    table = publication.index
     journal = Journal(spark, table.path, BY_MARKET, reduce=winning_lines)
 
     def on_batch(lines: DataFrame) -> None:
         arrival = journal.record(lines)
-        table.upsert(index_of_lines(arrival.history, settings), cleared=arrival.touched)
+        republish(arrival.history, arrival.touched, publication, settings)
 
     return maintain(table, read_log_streams(spark, logs, pace), on_batch, pace)

@@ -78,11 +78,16 @@ class Maintained:
         return self.read()
 
 
-def maintain(table: Table, stream: DataFrame, on_batch: Callable[[DataFrame], object], pace: Pace) -> Maintained:
-    """Start a stream whose ``on_batch`` upserts into ``table``, which also holds the checkpoint."""
+def maintain(
+    table: Table, stream: DataFrame, on_batch: Callable[[DataFrame], object], pace: Pace, for_lookups: bool = False
+) -> Maintained:
+    """Start a stream whose ``on_batch`` upserts into ``table``, which also holds the checkpoint.
+
+    Pass ``for_lookups`` if batches also read the table.
+    """
 
     def compact_and_apply(batch: DataFrame, _: int) -> None:
-        table.compact()
+        table.compact(for_lookups=for_lookups)
         on_batch(batch)
 
     return Maintained(start(stream, table.path, compact_and_apply, pace), table.read)
