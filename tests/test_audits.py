@@ -71,7 +71,8 @@ def test_the_seam_is_the_first_date_with_two_positive_prices(query):
     prices += [line(date, 1, date, price, 1, 1) for date, price in ((2, None), (3, 10), (4, 50))]
     spliced = [(True, None, None), (True, 10, 2.5), (False, None, None), (False, 10, 10), (False, 50, 50)]
     assert query("splice_market_history", market_log=prices) == [
-        (1, day(date), is_backfill, price, day(3), 0.25, result) for date, (is_backfill, price, result) in enumerate(spliced)
+        (1, day(date), is_backfill, price, day(3), 0.25, result)
+        for date, (is_backfill, price, result) in enumerate(spliced)
     ]
 
 
@@ -96,8 +97,8 @@ def test_coins_keep_their_order_their_repeats_and_their_nulls(query):
 
 def test_a_daily_step_is_saved_empty_failed_or_absent(query):
     scores = {"data": [{"timestamp": str(epoch(date)), "value": "5"} for date in (0, 1)]}
-    payloads = [response("fear_greed", scores), response("fear_greed", None, hour=2, status=503), response("global", {})]
-    payloads += [response("fear_greed", {"data": []}, run=1), response("Addresses", {}, run=1)]
+    payloads = [response("fear_greed", scores), response("fear_greed", None, hour=2, status=503)]
+    payloads += [response("global", {}), response("fear_greed", {"data": []}, run=1), response("Addresses", {}, run=1)]
     exports = [(1, False, day(1), at(1), 1, day(-99), 5, False), (1, True, day(2), at(2), 1, day(0), 5, False)]
     columns = ("run_date", "source_name", "attempts", "rows_saved", "outcome")
     found = query("daily_run_report", *columns, feed_payloads=payloads * 2, search_exports=exports)

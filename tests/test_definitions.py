@@ -211,8 +211,8 @@ def calendar_asof_panel(market):
 def market_totals(market):
     caps = coin_days(market).groupby("obs_date").cap
     totals = {"coin_count": caps.size(), "capped_coins": caps.count(), "dollar_volume": caps.size() * 1.0}
-    shares = caps.agg(lambda cap: ((cap / cap.sum()) ** 2).sum())
-    return pd.DataFrame({**totals, "total_market_cap": caps.sum(), "concentration": shares}).reset_index(names="run_date")
+    totals["concentration"] = caps.agg(lambda cap: ((cap / cap.sum()) ** 2).sum())
+    return pd.DataFrame({**totals, "total_market_cap": caps.sum()}).reset_index(names="run_date")
 
 
 def cap_index_volatility(market):

@@ -304,8 +304,8 @@ def test_the_rescaled_index_is_that_of_the_unbroken_series(spark, tmp_path):
 
 
 def test_the_rescaled_index_has_the_rows_of_the_plain_one(spark, folder):
-    key = ["market_id", "obs_date"]
-    assert_same(index.rescaled_sentiment_index(spark, folder).select(key), stated(folder, "sentiment_index").select(key))
+    rescaled, key = index.rescaled_sentiment_index(spark, folder), ["market_id", "obs_date"]
+    assert_same(rescaled.select(key), stated(folder, "sentiment_index").select(key))
 
 
 def test_breaks_lie_between_stored_dates_and_have_a_size(spark, folder):

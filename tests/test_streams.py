@@ -104,7 +104,8 @@ def test_a_spoilt_attempt_gives_way_to_the_file_that_it_had_replaced(spark, tmp_
 
 
 def test_the_published_models_reproduce_the_index_after_every_batch(spark, tmp_path, catch_up, output):
-    publication = build_index(spark, land(tmp_path / "old", **logs_of({n: moody_market(9, 40) for n in (1, 3)})), output)
+    earlier = land(tmp_path / "earlier", **logs_of({market: moody_market(9, 40) for market in (1, 3)}))
+    publication = build_index(spark, earlier, output)
     batches = [
         (logs_of({1: moody_market(1, 45), 2: moody_market(2, 45)}), ["built", "built", "built"]),
         ({"market_log": [(2, False, day(20), 1, day(20), None, 1, 1)]}, ["built", "too_short", "built"]),

@@ -43,7 +43,7 @@ def build_index(spark: SparkSession, store: str, output: str, settings: Settings
 def build_index_from_files(
     spark: SparkSession, raw: str, output: str, settings: Settings = DEFAULTS, aliases: Mapping[str, str] | None = None
 ) -> Publication:
-    """Build the index from the CSV snapshots in ``raw`` into the folder ``index_csv``. Undated lines are quarantined."""
+    """Build the index from the CSV snapshots in ``raw`` and replace its CSV files. Undated lines are quarantined."""
     publication = Publication(spark, output)
     with cached(parse_files(spark, raw, aliases)) as parsed:
         publication.rejected_lines.replace(csv_files.rejected_lines(parsed))

@@ -143,7 +143,7 @@ class Table:
         if len(contents.changes) <= MAX_VERSIONS and not is_large:
             return
         touched = self._partitions_of(self._scan(contents.changes))
-        rows = self._read(contents.only(touched)).where(self._partitioning.is_in(touched))
+        rows = self._read(contents.only(touched)).where(self._partitioning.is_in(touched)).drop("version")
         rows = self._flagged(reduce(rows) if reduce else rows).withColumn("part", self._partitioning.name())
 
         version = self._next_version()
