@@ -2,33 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm import arrays
 from tidemark.llm.joins import lookup
 from tidemark.llm.scratch import Scratch
+from tidemark.llm.tasks import Columns, map_batches
+
+LINKS_PER_TASK = 200_000
 
 
 def connected_components(links: DataFrame, scratch: Scratch, depth: int = 0) -> DataFrame:
     """A stored table of ``node`` and ``component`` for the ends of the stored links ``a``-``b``.
 
-    Every node moves to the first of itself and its neighbours in a random order, and the graph that remains is
-    solved in the same way. It shrinks by a constant factor each time, and a star ends at once (Lacki, Mirrokni and
-    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). A component is named after one of
-    its nodes.
+    The links are dealt to tasks in bounded shares. Every node moves to the first node, in a random order, that one
+    share connects it to, and the graph that remains is solved in the same way. It shrinks by a constant factor each
+    time (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). A component is
+    named after one of its nodes.
     """
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    choices = ends.select("node", F.explode(F.array("a", "b")).alias("choice"))
-    first = F.min_by("choice", F.xxhash64(F.lit(depth), "choice"))
-    moves = scratch.table(choices.groupBy("node").agg(first.alias("component")))
+    links, shares = links.select("a", "b"), links.count() // LINKS_PER_TASK + 1
+    offers = map_batches(links.repartition(shares), partial(_contract, seed=depth), "node LONG, first LONG, turn LONG")
+    moves = scratch.table(offers.groupBy("node").agg(F.min_by("first", "turn").alias("component")))
+    if shares == 1:
+        return moves
 
-    moved = lookup(links.select("a", "b"), moves.toDF("a", "new_a"), "a", spread_by="b")
+    moved = lookup(links, moves.toDF("a", "new_a"), "a", spread_by="b")
     moved = lookup(moved, moves.toDF("b", "new_b"), "b", spread_by="a").where(F.col("new_a") != F.col("new_b"))
     ordered = moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-    remaining = scratch.table(ordered.distinct())
-    if remaining.count() == 0:
-        return moves
-
-    merged = connected_components(remaining, scratch, depth + 1).toDF("component", "merged")
+    merged = connected_components(scratch.table(ordered.distinct()), scratch, depth + 1).toDF("component", "merged")
     nodes = lookup(moves, merged, "component", spread_by="node")
     return scratch.table(nodes.select("node", F.coalesce("merged", "component").alias("component")))
+
+
+def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[Columns]:
+    """For each node of one share of links, the ``first`` node that they connect it to, and that node's ``turn``."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)]).ravel()
+    turns = arrays.mix(arrays.mix(ends) + np.uint64(seed))
+    nodes = arrays.Groups(turns)
+    roots = np.arange(len(nodes.firsts))
+    a, b = nodes.spread(roots).reshape(2, -1)
+    while (a != b).any():
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+        a, b = roots[a], roots[b]
+    firsts = nodes.firsts[roots]
+    yield {"node": ends[nodes.firsts], "first": ends[firsts], "turn": (turns[firsts] >> np.uint64(1)).view(np.int64)}

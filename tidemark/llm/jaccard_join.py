@@ -6,9 +6,10 @@ similar sets differ in at most H shingles. So if a set spreads H + 1 *units* ove
 in fewer shingles than there are units in at least one of them. One unit looks up the segment's subset as it is. Two
 also look one deletion away. Each set takes the units whose index lists are shortest.
 
-A set is indexed in its home band, and visits the band below if it can have partners there. Most sets have so many
+A set stays in its home band, and also in the band below if it can have partners there. Most sets have so many
 segments to themselves that their cheapest allocation costs nothing. A first count finds those, and only the others
-pay for deletion neighbourhoods.
+pay for deletion neighbourhoods. Either set of a pair would find the other, so a set is left out of all lists that
+are longer than any it looks up itself. That keeps ordinary documents out of the lists of boilerplate.
 """
 
 from __future__ import annotations
@@ -200,11 +201,10 @@ class _Segments:
         visitors = np.flatnonzero((home > 0) & (self.sizes <= rule.largest_partner(band_starts[home] - 1)))
 
         self.rows = np.concatenate([residents, visitors])
-        self.at_home = np.arange(len(self.rows)) < len(residents)
-        bands, sizes = home[self.rows] - ~self.at_home, self.sizes[self.rows]
+        at_home = np.arange(len(self.rows)) < len(residents)
+        bands, sizes = home[self.rows] - ~at_home, self.sizes[self.rows]
         band_ends = band_starts[bands + 1] - 1
-        self.units_to_probe = rule.units(sizes, np.minimum(sizes, band_ends))
-        self.units_to_rule_out = rule.units(sizes, np.where(self.at_home, rule.largest_partner(sizes), band_ends))
+        self.units = rule.units(sizes, np.where(at_home, rule.largest_partner(sizes), band_ends))
 
         # A quarter more segments than any set needs units lets it pass over empty and common ones.
         counts = rule.units(band_ends, rule.largest_partner(band_ends)) * 5 // 4 + 1
@@ -221,14 +221,14 @@ class _Neighbourhoods:
 
     def __init__(self, docs: pa.RecordBatch, rule: _Rule):
         self.segments = _Segments(docs, rule)
-        self.deletions = self.segments.keys[self.segments.segment_of] - self.segments.shingles
-        self.keys = np.concatenate([self.segments.keys, self.deletions])
-        self.weights = np.repeat([1, _AS_DELETION], [len(self.segments.keys), len(self.deletions)])
+        deletions = self.segments.keys[self.segments.segment_of] - self.segments.shingles
+        self.keys = np.concatenate([self.segments.keys, deletions])
+        self.weights = np.repeat([1, _AS_DELETION], [len(self.segments.keys), len(deletions)])
 
 
 def _screen(_: int, docs: pa.RecordBatch, segments: _Segments, totals: np.ndarray) -> Iterator[Columns]:
     """Every row's set size. Rows that may have a partner get a digest of their words, and the first one the words."""
-    lacks_units = arrays.row_sums(totals == 1, segments.bounds) < segments.units_to_rule_out
+    lacks_units = arrays.row_sums(totals == 1, segments.bounds) < segments.units
     digests, texts, seen = [None] * len(docs), [None] * len(docs), set()
     for row in np.unique(segments.rows[lacks_units]).tolist():
         words = b" ".join(docs["text"][row].as_py().lower().split())
@@ -252,25 +252,27 @@ def _allocate(_: int, texts: pa.RecordBatch, found: _Neighbourhoods, totals: np.
     second_costs = one_more + np.bincount(segments.segment_of, one_less, n).astype(np.int64)
     # A segment's second unit is offered only after its first.
     offers = np.lexsort((np.concatenate([equal, np.maximum(equal, second_costs)]), np.tile(stays, 2)))
-    units = np.bincount(offers[arrays.ranges(2 * segments.bounds[:-1], segments.units_to_probe)] % n, minlength=n)
+    units = np.bincount(offers[arrays.ranges(2 * segments.bounds[:-1], segments.units)] % n, minlength=n)
 
-    def lists(*parts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
-        signatures = np.concatenate([signatures[chosen] for signatures, _, chosen in parts]).view(np.int64)
-        return arrays.list_column(signatures, np.concatenate([rows[chosen] for _, rows, chosen in parts]), len(texts))
+    # Each key is a segment or a deletion, and has two lists: of the sets that have it as one, and as the other.
+    is_segment = np.arange(len(totals)) < n
+    units, stays = (np.concatenate([values, values[segments.segment_of]]) for values in (units, stays))
+    in_segments, in_deletions = as_segment > is_segment, is_segment & (as_deletion > 0)
+    probes_segments, probes_deletions = in_segments & (units > ~is_segment), in_deletions & (units > 1)
+
+    lengths, longest = as_segment + as_deletion, np.zeros(len(segments.rows), np.int64)
+    np.maximum.at(longest, stays, lengths * (probes_segments | probes_deletions))
+    is_posted = (in_segments | in_deletions) & (lengths <= longest[stays])
+    rows, keys = segments.rows[stays], found.keys.view(np.int64)
+
+    def lists(of_segments: np.ndarray, of_deletions: np.ndarray) -> pa.Array:
+        owners = np.concatenate([rows[of_segments], rows[of_deletions]])
+        return arrays.list_column(np.concatenate([keys[of_segments], ~keys[of_deletions]]), owners, len(texts))
 
-    rows, at_home = segments.rows[stays], segments.at_home[stays]
-    deletion_rows = rows[segments.segment_of]
     yield {
         "node": texts["node"],
-        "postings": lists(
-            (segments.keys, rows, at_home & (equal + one_more > 0)),
-            (~found.deletions, deletion_rows, at_home[segments.segment_of] & (one_less > 0)),
-        ),
-        "probes": lists(
-            (segments.keys, rows, (units > 0) & (equal > 0)),
-            (~segments.keys, rows, (units > 1) & (one_more > 0)),
-            (found.deletions, deletion_rows, (units > 1)[segments.segment_of] & (one_less > 0)),
-        ),
-        "rank": np.bincount(rows, equal == 0) / np.bincount(rows),
+        "postings": lists(is_posted & is_segment, is_posted & ~is_segment),
+        "probes": lists(probes_segments, probes_deletions),
+        "rank": np.bincount(rows[:n], equal == 0) / np.bincount(rows[:n]),
         "payload": texts["text"],
     }
