@@ -72,8 +72,9 @@ def test_the_schedule_has_equal_blocks_and_every_prefix_is_balanced(spark):
 
 
 def test_rows_are_repeated_whole_and_a_source_without_weight_gives_nothing(spark):
-    docs = corpus(spark, [(n, prose(n, 10), "en", "ab"[n > 1]) for n in range(10)])
-    assert rows(repeat_to_mix(docs, mix_sources(docs, {"a": 1})), "doc_id") == [(0,)] * 3 + [(1,)] * 3
+    docs = corpus(spark, [(n, prose(n, 10), "en", "ab"[n > 1]) for n in range(10)] + [(10, "no source", "en", None)])
+    weights = {"a": 1, "b": float("nan")}
+    assert rows(repeat_to_mix(docs, mix_sources(docs, weights)), "doc_id") == [(0,)] * 3 + [(1,)] * 3
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -62,3 +62,13 @@ def test_odd_rows_are_mixed_and_packed(spark):
 def test_an_empty_table_passes_through(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "sequence_id") == []
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # Made up for the test: words of stray continuation bytes, alone and after ordinary text.
+    texts = [b" ".join(bytes([0x80 + n % 64, 0x80 + n // 64]) for n in range(70)), prose(0, 60).encode() + b" \xff"]
+    broken = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text BINARY")
+    docs = corpus(spark, [(n, prose(n, 60)) for n in range(2, 40)])
+    docs = docs.union(broken.selectExpr("doc_id", "string(text)", "'en'", "'web'"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert set(ids(corpus_pipeline.run(spark, str(tmp_path)))) == set(range(40))

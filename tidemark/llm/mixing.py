@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import finite
 from tidemark.llm.documents import apply_copies, pick, row_hash, whole_text
 from tidemark.llm.joins import lookup, shuffle_partitions, with_total_before
 from tidemark.llm.scratch import pinned
@@ -93,7 +94,8 @@ def _stream() -> Column:
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """A stored table of every source's size and target, and the target in whole words as ``quota``."""
     weight, cap = F.col("weight"), F.col("source_size") * max_epochs
-    weights = pick(weights, "source", "weight").where(weight > 0).groupBy(_stream()).agg(F.sum(weight).alias("weight"))
+    weights = pick(weights, "source", "weight").where(finite(weight) > 0)
+    weights = weights.groupBy(_stream()).agg(F.sum(weight).alias("weight"))
     sizes = sized.groupBy("stream").agg(F.sum("size").alias("source_size"))
     sources = pinned(sizes.join(weights, "stream", "left").withColumn("weight", F.coalesce(weight, F.lit(0.0))))
 

@@ -82,7 +82,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     with scratch_space(docs.sparkSession) as scratch:
         judged = scratch.table(measured).withColumns({"base_failed": failed, "vector": F.when(~failed, _vector())})
-        points = judged.where(~F.col("base_failed") & (n_words > 0)).select(*_PASSED[1:], vector).distinct()
+        points = judged.where("NOT base_failed AND word_chars > 0").select(*_PASSED[1:], vector).distinct()
         points = scratch.table(points.select(F.explode(F.array("own_group", "language_group")).alias("group"), vector))
         models = fit_mcd(points, spreads, scratch, rules.support, min_rows=rules.min_group_texts)
 

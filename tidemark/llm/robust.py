@@ -60,12 +60,12 @@ def fit_mcd(
     tolerance: float = 0.01,
     min_rows: int = 1,
 ) -> DataFrame:
-    """A reweighted MCD ``model`` for each ``group`` (a long) that has at least ``min_rows`` stored ``vector`` rows.
+    """A reweighted MCD ``model`` for each ``group`` (a long) that has at least ``min_rows`` finite ``vector`` rows.
 
-    The estimate rests on the ``support`` share of a group's rows, so up to the rest may be outliers. The squares of
-    ``least_spreads`` are added to the variances, which keeps a model defined where a statistic is constant. A group
-    takes steps until its log-determinant falls by no more than ``tolerance``. A model has a ``center`` and the lower
-    triangle of a ``whitening`` matrix.
+    ``points`` must be stored. The estimate rests on the ``support`` share of a group's rows, so up to the rest may be
+    outliers. The squares of ``least_spreads`` are added to the variances, which keeps a model defined where a statistic
+    is constant. A group takes steps until its log-determinant falls by no more than ``tolerance``. A model has a
+    ``center`` and the lower triangle of a ``whitening`` matrix.
     """
     if not 0.5 <= support < 1 or min(least_spreads) <= 0 or tolerance <= 0:
         raise ValueError("Need 0.5 <= support < 1, and positive spreads and tolerance.")
