@@ -12,6 +12,7 @@ from tidemark.catalog import BY_RUN, DEFAULTS, MARKET, SEARCH, SOCIAL, Settings
 from tidemark.jobs.build import republish
 from tidemark.jobs.loaders import daily_loaders
 from tidemark.operators import coins, csv_files, feeds
+from tidemark.operators.ranking import first_row
 from tidemark.operators.reconcile import of_source
 from tidemark.operators.snapshots import complete_market_attempts
 from tidemark.session import cached, run_together
@@ -65,7 +66,7 @@ def _start_ingest(
     after_save: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     spark = snapshots.spark
-    journal = Journal(spark, location, _BY_FILE)
+    journal = Journal(spark, location, _BY_FILE, reduce=_without_copies_and_bodies)
     displaced = Table(spark, f"{location}/_displaced", BY_RUN, f"{LINES_SCHEMA}, batch_no BIGINT", partition_by=BY_RUN)
 
     def on_batch(landed: DataFrame, batch_no: int) -> None:
@@ -86,6 +87,15 @@ def _start_ingest(
     return start(_landed_stream(spark, landing, pace, settings), location, on_batch, pace)
 
 
+def _without_copies_and_bodies(landed: DataFrame) -> DataFrame:
+    """Each landed row as it first arrived. The quarantine has the bodies of unusable ones.
+
+    Attempts that have lost must stay, since a late page can still spoil the winner.
+    """
+    first = first_row(landed, [*_BY_FILE, "fetched_at", "feed", "page_no", "chunk_no", "obs_date"], ["batch_no"])
+    return first.withColumns({name: F.lit(None).cast("string") for name in {"body_text", "html"} & {*landed.columns}})
+
+
 def _withdrawals(
     arrival: Arrival, batch_no: int, snapshots: SnapshotStore, displaced: Table
 ) -> tuple[DataFrame, DataFrame]:
