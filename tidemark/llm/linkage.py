@@ -8,17 +8,17 @@
 ``rank``      a number from 0 to 1, low for nodes that are likely to be at the centre of their group
 ``payload``   the bytes that a comparison needs
 
-Candidates are compared in cells, where a tile of probing nodes meets a tile of indexed ones. Tiles are bounded in
-bytes and in nodes, so a hot signature makes more cells but never a larger one.
+Candidates are compared in cells, where one tile of nodes meets another, or itself. Tiles are bounded in bytes and
+in nodes, so a hot signature makes more cells but never a larger one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import combinations, groupby, product
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import connected_components
@@ -45,10 +45,9 @@ def linked_groups(nodes: DataFrame, matcher: Matcher, scratch: Scratch) -> DataF
     heads = _list_heads(nodes, scratch)
     favourites = _favourite_heads(nodes, heads, scratch)
     followers = _with_tiles(favourites.where(F.col("node") != F.col("head")), F.col("head"), scratch)
-    cells = followers.select("tile", F.lit(True), "node", "node").union(
-        followers.select("tile", F.lit(False), "head", "head").distinct()
-    )
-    links = _compare(cells.toDF("cell", "is_probe", "node", "component"), nodes, matcher, skip_connected=True)
+    cells = followers.select("tile", F.lit(0), "node", "node")
+    cells = cells.union(followers.select("tile", F.lit(1), "head", "head").distinct())
+    links = _compare(cells.toDF("cell", "tile", "node", "component"), nodes, matcher, skip_connected=True)
     known = connected_components(scratch.table(links), scratch)
 
     cells = _candidate_cells(nodes, heads, favourites, known, scratch)
@@ -65,30 +64,30 @@ def all_links(nodes: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").distinct()
 
 
-def _load():
+def _load() -> Column:
     """The share of a tile that a node fills."""
     return F.greatest(F.length("payload") / TILE_BYTES, F.lit(1 / TILE_NODES)).alias("load")
 
 
 def _list_heads(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """For every signature that is both probed and posted, the best-ranked node in its list."""
+    """For every signature that is both probed and posted, the ``size`` of its list and its best-ranked node."""
     rank = F.col("rank") + F.xxhash64("node") / 2.0**83
     posted = nodes.select(F.explode("postings").alias("signature"), "node", rank.alias("rank"))
     probed = nodes.select(F.explode("probes").alias("signature"))
     lists = posted.unionByName(probed, allowMissingColumns=True).groupBy("signature")
-    lists = lists.agg(F.min_by("node", "rank").alias("head"), F.bool_or(F.isnull("node")).alias("is_probed"))
-    return scratch.table(lists.where(F.col("is_probed") & F.isnotnull("head")).drop("is_probed"))
+    lists = lists.agg(F.min_by("node", "rank").alias("head"), F.count("node").alias("size"), F.count("*").alias("uses"))
+    return scratch.table(lists.where(F.col("size").between(1, F.col("uses") - 1)).drop("uses"))
 
 
 def _favourite_heads(nodes: DataFrame, heads: DataFrame, scratch: Scratch) -> DataFrame:
-    """The two heads that most probes of each node lead to. The second lets two halves of a group meet."""
+    """The two heads that most of each node's candidates are under. The second lets two halves of a group meet."""
     probes = nodes.select("node", _load(), "probes").select("node", "load", F.explode("probes").alias("signature"))
-    votes = probes.join(heads, "signature").groupBy("node", "load", "head").count()
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "head"))
+    votes = probes.join(heads, "signature").groupBy("node", "load", "head").agg(F.sum("size").alias("votes"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("votes"), "head"))
     return scratch.table(votes.select("node", "load", "head", place.alias("place")).where(F.col("place") <= 2))
 
 
-def _with_tiles(members: DataFrame, family, scratch: Scratch) -> DataFrame:
+def _with_tiles(members: DataFrame, family: Column, scratch: Scratch) -> DataFrame:
     """Add a ``tile``: the members of one family, dealt over as many tiles as their load needs."""
     members = members.withColumn("family", family)
     sizes = members.groupBy("family").agg(F.ceil(F.sum("load")).alias("tiles"))
@@ -100,13 +99,14 @@ def _with_tiles(members: DataFrame, family, scratch: Scratch) -> DataFrame:
 def _candidate_cells(
     nodes: DataFrame, heads: DataFrame, favourites: DataFrame, known: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The cells that hold every candidate pair whose ``known`` components differ."""
-    members = (
-        nodes.select("node", _load(), "probes", "postings")
-        .join(favourites.where(F.col("place") == 1).select("node", "head"), "node", "left")
-        .join(known, "node", "left")
-    )
-    members = _with_tiles(members, F.xxhash64(F.coalesce("head", "node"), F.isnull("component")), scratch)
+    """The cells that hold every candidate pair whose ``known`` components differ.
+
+    A node is sent once to every tile that it meets. So nodes that their favourites connect fill tiles together.
+    """
+    circles = connected_components(favourites.selectExpr("node AS a", "head AS b"), scratch).toDF("node", "circle")
+    members = nodes.select("node", _load(), "probes", "postings").join(circles, "node", "left")
+    members = scratch.table(members.join(known, "node", "left"))
+    members = _with_tiles(members, F.xxhash64(F.coalesce("circle", "node"), F.isnull("component")), scratch)
     roles = F.array(
         F.struct(F.lit(True).alias("is_probe"), F.col("probes").alias("signatures")),
         F.struct(F.lit(False).alias("is_probe"), F.col("postings").alias("signatures")),
@@ -127,12 +127,12 @@ def _candidate_cells(
     partners = partners.agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
     met = entries.join(partners, ["key", "is_probe"])
     met = met.where((F.col("component") != F.col("least")) | (F.col("component") != F.col("greatest")))
-    cell = F.when(F.col("is_probe"), F.xxhash64("tile", "partner")).otherwise(F.xxhash64("partner", "tile"))
-    return met.select(cell.alias("cell"), "is_probe", "node", "component").distinct()
+    cell = F.xxhash64(F.least("tile", "partner"), F.greatest("tile", "partner"))
+    return met.select(cell.alias("cell"), "tile", "node", "component").distinct()
 
 
 def _compare(cells: DataFrame, nodes: DataFrame, matcher: Matcher, skip_connected: bool) -> DataFrame:
-    """The links between the probing and the indexed nodes of each cell."""
+    """The links between the two tiles of each cell, or within its only one."""
 
     def compare(batches):
         found = []
@@ -145,19 +145,18 @@ def _compare(cells: DataFrame, nodes: DataFrame, matcher: Matcher, skip_connecte
             yield dict(zip(("a", "b", "similarity"), zip(*found)))
 
     filled = cells.join(nodes.select("node", "payload"), "node").repartition("cell").sortWithinPartitions("cell")
-    filled = filled.select("cell", "is_probe", "node", "component", "payload")
+    filled = filled.select("cell", "tile", "node", "component", "payload")
     return map_batches(filled, compare, "a LONG, b LONG, similarity DOUBLE")
 
 
 def _links_in_cell(rows: list[tuple], matcher: Matcher, skip_connected: bool) -> Iterator[tuple[int, int, float]]:
-    _, is_probe, nodes, components, payloads = zip(*rows)
+    _, tiles, nodes, components, payloads = zip(*rows)
     similarity_of = matcher(payloads)
-    probing = [position for position, probes in enumerate(is_probe) if probes]
-    indexed = [position for position, probes in enumerate(is_probe) if not probes]
-    for ours in probing:
-        for theirs in indexed:
-            if components[ours] != components[theirs] and (similarity := similarity_of(ours, theirs)) is not None:
-                yield nodes[ours], nodes[theirs], similarity
-                if skip_connected:
-                    old, new = components[theirs], components[ours]
-                    components = [new if component == old else component for component in components]
+    one = [position for position, tile in enumerate(tiles) if tile == tiles[0]]
+    other = [position for position, tile in enumerate(tiles) if tile != tiles[0]]
+    for ours, theirs in product(one, other) if other else combinations(one, 2):
+        if components[ours] != components[theirs] and (similarity := similarity_of(ours, theirs)) is not None:
+            yield nodes[ours], nodes[theirs], similarity
+            if skip_connected:
+                old, new = components[theirs], components[ours]
+                components = [new if component == old else component for component in components]
