@@ -2,62 +2,90 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations, pairwise
 
 import numpy as np
 
 from tidemark.llm import arrays
 
-SHINGLE_BYTES = 5
+# Shorter shingles recur so often in a language that all its long lines would get similar hashes.
+SHINGLE_BYTES = 7
+SIMHASH_BITS = 128
 
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_VOTES_PER_BYTE = 255
-_RUNS_AT_ONCE = 256
+# Votes are added side by side within 64-bit words: 3 in two bits, 5 of those in four, and 17 of those in a byte.
+_GROUP, _GROUPS_PER_BYTE = 15, 17
+_ONE_IN_TWO, _TWO_IN_FOUR, _FOUR_IN_EIGHT = (np.uint64(0x0101010101010101 * byte) for byte in (0x55, 0x33, 0x0F))
+_CACHED_GROUPS = 2048
 
 
 def simhashes(strings: list[bytes]) -> np.ndarray:
-    """For each string of at least five bytes, the bitwise majority of the hashes of its 5-byte shingles.
+    """For each string, the bitwise majority of the 128-bit hashes of its shingles, as a low and a high word.
 
-    Similar strings differ in few bits (Charikar, 2002). Votes are added eight to a word, a byte each, so strings are
-    taken in runs that cannot overflow a byte.
+    Similar strings differ in few bits (Charikar, 2002). Every string must have a shingle.
     """
-    bounds = arrays.bounds_of([len(string) for string in strings])
-    shingles = np.diff(bounds) - SHINGLE_BYTES + 1
-    runs = -(-shingles // _VOTES_PER_BYTE)
-    starts = np.repeat(bounds[:-1], runs) + arrays.ranges(0, runs) * _VOTES_PER_BYTE
-    lengths = np.minimum(np.repeat(bounds[:-1] + shingles, runs) - starts, _VOTES_PER_BYTE)
-
-    words = np.ndarray(bounds[-1], "<u8", b"".join([*strings, bytes(8)]), strides=(1,))
-    votes = np.empty((len(starts), 8), np.uint64)
-    for first in range(0, len(starts), _RUNS_AT_ONCE):
-        some = slice(first, first + _RUNS_AT_ONCE)
-        hashes = arrays.mix(words[arrays.ranges(starts[some], lengths[some])] & np.uint64(256**SHINGLE_BYTES - 1))
-        firsts = arrays.bounds_of(lengths[some])[:-1]
-        for bit in range(8):
-            votes[some, bit] = np.add.reduceat(hashes >> np.uint64(bit) & _LOW_BIT_OF_EACH_BYTE, firsts)
-
-    totals = np.add.reduceat(votes.view(np.uint8), arrays.bounds_of(runs)[:-1], dtype=np.int32)
-    by_byte = (totals > shingles[:, None] // 2).reshape(-1, 8, 8).transpose(0, 2, 1)
-    return np.packbits(by_byte, bitorder="little").view("<u8")
+    lengths = np.fromiter(map(len, strings), np.int64)
+    shingles, groups = lengths - SHINGLE_BYTES + 1, -(-lengths // _GROUP)
+    padded = b"".join([*map(bytes.ljust, strings, (groups * _GROUP).tolist()), bytes(8)])
+    votes = _group_votes(padded, np.repeat(shingles, groups) - arrays.ranges(0, groups) * _GROUP)
+
+    runs = -(-groups // _GROUPS_PER_BYTE)
+    starts = np.repeat(arrays.bounds_of(groups)[:-1], runs) + arrays.ranges(0, runs) * _GROUPS_PER_BYTE
+    by_bit = np.empty((len(starts), 2, 8, 8), np.uint8)
+    for word, bit in np.ndindex(2, 8):
+        sums = np.add.reduceat(votes[word, bit % 4] >> np.uint64(bit & 4) & _FOUR_IN_EIGHT, starts)
+        by_bit[:, word, :, bit] = sums.view(np.uint8).reshape(-1, 8)
+
+    by_bit, is_first = by_bit.reshape(-1, SIMHASH_BITS), arrays.ranges(0, runs) == 0
+    totals = by_bit[is_first].astype(np.int32)
+    totals[runs > 1] += np.add.reduceat(by_bit[~is_first], arrays.bounds_of(runs[runs > 1] - 1)[:-1], dtype=np.int32)
+    return np.packbits(totals > shingles[:, None] // 2, bitorder="little").view("<u8").reshape(-1, 2)
+
+
+def _group_votes(padded: bytes, shingles: np.ndarray) -> np.ndarray:
+    """The votes of the first ``shingles`` in each group of bytes. Row (w, b) has those on every fourth bit from b."""
+    words = np.ndarray((_GROUP, len(shingles)), "<u8", padded, strides=(1, _GROUP))
+    votes = np.empty((2, 4, len(shingles)), np.uint64)
+    for first in range(0, len(shingles), _CACHED_GROUPS):
+        some = slice(first, first + _CACHED_GROUPS)
+        hashes = arrays.mix(np.bitwise_and(words[:, some], np.uint64(256**SHINGLE_BYTES - 1), order="C"))
+        hashes[np.arange(_GROUP)[:, None] >= shingles[some]] = 0
+        for word, values in enumerate((hashes, high_words(hashes))):
+            for odd in (0, 1):
+                threes = (values >> np.uint64(odd) & _ONE_IN_TWO).reshape(3, 5, -1).sum(axis=0)
+                for upper in (0, 2):
+                    votes[word, upper + odd, some] = (threes >> np.uint64(upper) & _TWO_IN_FOUR).sum(axis=0)
+    return votes
+
+
+def high_words(hashes: np.ndarray) -> np.ndarray:
+    """The second halves that make 128-bit hashes of 64-bit ones. That of 0 is 0."""
+    product = hashes * np.uint64(0xD1342543DE82EF95)
+    return product ^ product >> np.uint64(32)
 
 
 def pigeonhole_masks(blocks: int, agreeing: int) -> list[int]:
-    """A 64-bit mask for each choice of ``agreeing`` of ``blocks`` blocks of bits (Manku, Jain and Das Sarma, 2007).
+    """A mask for each choice of ``agreeing`` of a SimHash's ``blocks`` blocks (Manku, Jain and Das Sarma, 2007).
 
     Hashes that differ in at most ``blocks - agreeing`` bits are equal under one of the masks.
     """
-    parts = [2**end - 2**start for start, end in pairwise(64 * block // blocks for block in range(blocks + 1))]
+    parts = [2**end - 2**start for start, end in pairwise(SIMHASH_BITS * n // blocks for n in range(blocks + 1))]
     return [sum(chosen) for chosen in combinations(parts, agreeing)]
 
 
 def edit_distance(ours: str, theirs: str) -> int:
     """The Levenshtein distance.
 
-    Few edits are found by following the diagonals of the distance matrix (Ukkonen, 1985), at a cost that hardly
-    depends on the length. Many are counted with bit vectors.
+    Common ends are set aside. Few edits are then found by following the diagonals of the distance matrix (Ukkonen,
+    1985), at a cost that hardly depends on the length. Many are counted with bit vectors.
     """
-    furthest = {0: _slide(ours, theirs, 0, 0)}
-    for edits in range(len(ours) // 32 + 1):
+    for _ in range(2):
+        common = _slide(ours, theirs, 0, 0)
+        ours, theirs = ours[common:][::-1], theirs[common:][::-1]
+    theirs, ours = sorted((ours, theirs), key=len)
+
+    furthest = {0: 0}
+    for edits in range(math.isqrt(len(theirs) // 4)):
         if furthest.get(len(theirs) - len(ours)) == len(ours):
             return edits
         before, furthest = furthest, {}

@@ -11,11 +11,11 @@ import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +27,16 @@ from tidemark.llm.linkage import linked_groups
 from tidemark.llm.scratch import Scratch, pinned, scratch_space
 from tidemark.llm.tally import Route, Tally
 from tidemark.llm.tasks import Columns, map_batches, tuples
+from tidemark.llm.words import hash_strings
 
 _ZERO_FOR_DIGITS = bytes.maketrans(b"123456789", b"0" * 9)
 _IGNORED = (string.punctuation + string.whitespace.replace("\n", "")).encode()
 
-# A line is known by its block and its ``index`` among all lines there.
-_LINE = "high LONG, low LONG, simhash LONG, order LONG, row_hash LONG, block LONG, index INT"
+# A line is known by its block and its ``index`` among all lines there. ``low`` and ``high`` are its SimHash.
+_LINE = "digest LONG, low LONG, high LONG, order LONG, row_hash LONG, block LONG, index INT"
 _CANDIDATE = "block LONG, index INT, node LONG, rank DOUBLE, postings ARRAY<LONG>"
 _NODE = "node LONG, rank DOUBLE, postings ARRAY<LONG>, payload BINARY"
-_RESULT = "doc_id LONG, n_lines LONG, removed_lines ARRAY<INT>, text STRING"
+_RESULT = "doc_id LONG, n_lines LONG, removed_lines ARRAY<INT>, text BINARY"
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,8 @@ class LineRules:
 
     min_similarity: float = 0.8
     min_bytes: int = 12
-    blocks: int = 6
-    agreeing_blocks: int = 3
+    blocks: int = 8
+    agreeing_blocks: int = 2
 
     def __post_init__(self):
         if self.min_bytes < SHINGLE_BYTES or not 0 < self.agreeing_blocks <= self.blocks <= 64:
@@ -62,8 +63,8 @@ class LineRules:
 
     def matcher(self, payloads: Sequence[bytes]) -> Callable[[int, int], float | None]:
         """Compares forms, each given as its SimHash and its text."""
-        hashes = [int.from_bytes(payload[:8], "little") for payload in payloads]
-        forms = [payload[8:].decode() for payload in payloads]
+        hashes = [int.from_bytes(payload[:16], "little") for payload in payloads]
+        forms = [payload[16:].decode() for payload in payloads]
 
         def similarity(ours: int, theirs: int) -> float | None:
             shorter, longer = sorted((len(forms[ours]), len(forms[theirs])))
@@ -86,7 +87,7 @@ def remove_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), block
     repeated rows, one keeps its lines. Lines of any length are compared whole. Bytes that are not UTF-8 become U+FFFD.
     Other columns are ignored, and no rows give no rows.
     """
-    text = F.make_valid_utf8(whole_text()).alias("text")
+    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     rows = pick(docs, "doc_id", "text").select("doc_id", id_order().alias("order"), row_hash("text"), text)
     blocks = pinned(as_blocks(rows, block_bytes))
 
@@ -95,33 +96,39 @@ def remove_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), block
 
     with scratch_space(docs.sparkSession) as scratch:
         first = F.min(F.struct("order", "row_hash", "block", "index")).alias("first")
-        forms = map_batches(blocks, describe, _LINE).groupBy("high", "low", "simhash")
+        forms = map_batches(blocks, describe, _LINE).groupBy("digest", "low", "high")
         forms = forms.agg(first, (1 / F.count("*")).alias("rank"))
-        forms = scratch.table(forms.select(F.monotonically_increasing_id().alias("node"), "simhash", "rank", "first"))
+        forms = scratch.table(forms.drop("digest").withColumn("node", F.monotonically_increasing_id()))
 
         groups = linked_groups(_candidates(forms, blocks, rules, scratch), rules.matcher, scratch)
         firsts = forms.join(groups, "node").groupBy("component").agg(F.min("first").alias("first"))
         staying = forms.join(groups, "node", "left_anti").select("first").union(firsts.select("first"))
         staying = pinned(staying.groupBy("first.block").agg(F.collect_list("first.index").alias("indexes")))
-    return revisit(blocks, staying, partial(_keep, min_bytes=rules.min_bytes), _RESULT)
+    cleaned = revisit(blocks, staying, partial(_keep, min_bytes=rules.min_bytes), _RESULT)
+    return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-def normalised_lines(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
-    """The form of every line of some texts, and the bounds of each text's lines."""
-    lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-    forms = b"\n".join(lowered).translate(_ZERO_FOR_DIGITS, _IGNORED).split(b"\n")
-    return forms, arrays.bounds_of([text.count(b"\n") + 1 for text in lowered])
+def _split(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """All lines of some texts, and the bounds of each text's lines."""
+    lines = [text.split(b"\n") for text in texts.to_pylist()]
+    return list(chain.from_iterable(lines)), arrays.bounds_of([len(text) for text in lines])
+
+
+def _normalised(lines: list[bytes]) -> list[bytes]:
+    stripped = pa.array([line.translate(_ZERO_FOR_DIGITS, _IGNORED) for line in lines], pa.binary())
+    return pc.utf8_lower(stripped.view(pa.string())).view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def _describe(block: int, docs: pa.RecordBatch, rules: LineRules) -> Columns:
-    forms, bounds = normalised_lines(docs["text"])
+    lines, bounds = _split(docs["text"])
+    forms = _normalised(lines)
     indexes = [index for index, form in enumerate(forms) if len(form) >= rules.min_bytes]
     forms, rows = [forms[index] for index in indexes], arrays.row_numbers(bounds)[indexes]
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, forms)), np.int64)
+    low, high = simhashes(forms).view(np.int64).T
     return {
-        "high": digests[::2],
-        "low": digests[1::2],
-        "simhash": simhashes(forms).view(np.int64),
+        "digest": hash_strings(forms).view(np.int64),
+        "low": low,
+        "high": high,
         "order": docs["order"].take(rows),
         "row_hash": docs["row_hash"].take(rows),
         "block": np.full(len(forms), block),
@@ -135,8 +142,10 @@ class _BlockKeys:
     weights = None
 
     def __init__(self, forms: pa.RecordBatch, masks: list[int]):
-        masks, hashes = np.array(masks, np.uint64), forms["simhash"].to_numpy().view(np.uint64)
-        self.keys = arrays.mix((hashes[:, None] & masks) + arrays.mix(masks)).ravel()
+        keys = arrays.mix(np.arange(len(masks)))
+        for word, word_masks in zip(("high", "low"), np.array([divmod(mask, 2**64) for mask in masks], np.uint64).T):
+            keys = arrays.mix(keys ^ forms[word].to_numpy().view(np.uint64)[:, None] & word_masks)
+        self.keys = keys.ravel()
 
 
 def _candidates(forms: DataFrame, blocks: DataFrame, rules: LineRules, scratch: Scratch) -> DataFrame:
@@ -149,26 +158,27 @@ def _candidates(forms: DataFrame, blocks: DataFrame, rules: LineRules, scratch:
         yield {**{name: rows[name].take(chosen) for name in ("block", "index", "node", "rank")}, "postings": postings}
 
     def fetch(_: int, docs: pa.RecordBatch, wanted: pa.Table) -> Iterator[Columns]:
-        lines, _ = normalised_lines(docs["text"])
-        texts = [lines[index] for index in wanted["index"].to_numpy()]
+        lines, _ = _split(docs["text"])
+        texts = _normalised([lines[index] for index in wanted["index"].to_numpy()])
         payloads = [simhash.tobytes() + text for simhash, text in zip(simhashes(texts), texts)]
         yield {**{name: wanted[name] for name in ("node", "rank", "postings")}, "payload": payloads}
 
-    bundles = scratch.table(as_blocks(forms.select("node", "simhash", "rank", "first.block", "first.index")))
+    bundles = scratch.table(as_blocks(forms.select("node", "low", "high", "rank", "first.block", "first.index")))
     tally = Tally(partial(_BlockKeys, masks=rules.masks), Route.of(bundles))
     wanted = tally.join(bundles, tally.count(bundles), shared, _CANDIDATE)
     return scratch.table(revisit(blocks, wanted, fetch, _NODE)).withColumn("probes", F.col("postings"))
 
 
 def _keep(_: int, docs: pa.RecordBatch, staying: pa.Table, min_bytes: int) -> Iterator[Columns]:
-    forms, bounds = normalised_lines(docs["text"])
-    stays = np.fromiter(map(len, forms), np.int64) < min_bytes
+    lines, bounds = _split(docs["text"])
+    stays = np.zeros(len(lines), bool)
     stays[staying["indexes"].combine_chunks().flatten().to_numpy()] = True
-    rows, removed = arrays.row_numbers(bounds), np.flatnonzero(~stays)
-    lines = pc.split_pattern(docs["text"], "\n").flatten().filter(stays)
+    stays[~stays] = [len(form) < min_bytes for form in _normalised(list(compress(lines, ~stays)))]
+    removed, flags = np.flatnonzero(~stays), stays.tolist()
+    rows = arrays.row_numbers(bounds)[removed]
     yield {
         "doc_id": docs["doc_id"],
         "n_lines": np.diff(bounds),
-        "removed_lines": arrays.list_column(removed - bounds[rows[removed]], rows[removed], len(docs)),
-        "text": pc.binary_join(arrays.list_column(lines, rows[stays], len(docs)), pa.scalar("\n", lines.type)),
+        "removed_lines": arrays.list_column(removed - bounds[rows], rows, len(docs)),
+        "text": [b"\n".join(compress(lines[start:end], flags[start:end])) for start, end in pairwise(bounds.tolist())],
     }
