@@ -67,8 +67,7 @@ def remove_repeated_substrings(
 
     messages = labels.join(blocks, labels.count(blocks), search.send, _MESSAGE)
     for hop in range(len(search.route.hops)):
-        messages = search.route.with_relay(messages, hop)
-        messages = map_groups(messages, ["bucket", "relay"], partial(search.receive, hop=hop), _MESSAGE)
+        messages = map_groups(search.route.dealt(messages, hop), ["group"], partial(search.receive, hop=hop), _MESSAGE)
     cut = revisit(blocks, messages.select("block", "starts", "counts", "twins"), search.cut, _RESULT)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import Groups, bounds_of, pack_numbers, run_bounds, unpack_numbers
 from tidemark.llm.blocks import open_block, revisit
+from tidemark.llm.joins import shuffle_partitions
 from tidemark.llm.tasks import Columns, map_batches, map_cogroups, map_groups, tuples
 
 FAN_OUT_BITS = 10
@@ -65,6 +66,15 @@ class Route:
         """Add the ``relay`` that serves each chunk's sender. At the last hop, a bucket has only one."""
         return chunks.withColumn("relay", F.pmod("sender", F.lit(2 ** (self.hops[-1] - self.hops[hop]))))
 
+    def dealt(self, chunks: DataFrame, hop: int) -> DataFrame:
+        """Number each bucket and relay as a ``group``, and deal those to the partitions in turn.
+
+        Groups are about equally large, and a hash would give some partitions several times their share.
+        """
+        group = F.shiftleft("relay", self.hops[hop]) + F.pmod("bucket", F.lit(2 ** self.hops[hop]))
+        numbered = self.with_relay(chunks, hop).withColumn("group", group.cast("int"))
+        return numbered.repartitionById(shuffle_partitions(chunks), "group")
+
     def pack(self, keys: np.ndarray) -> bytes:
         """Sorted, shortened keys as compressed differences."""
         return pack_numbers(np.diff(keys, prepend=np.uint64(0)) >> np.uint64(64 - self.key_bits))
@@ -141,9 +151,9 @@ class Tally:
             keys, _, bounds = self._read(received)
             yield _reply(received, Groups(keys).spread(_counts_in_order(answers, "part")), bounds)
 
-        chunks, address = self.route.with_relay(chunks, hop), ["bucket", "relay"]
         if hop == len(self.route.hops) - 1:
-            return map_groups(chunks, address, add_up, _ANSWER)
+            return map_groups(self.route.dealt(chunks, hop), ["group"], add_up, _ANSWER)
+        chunks, address = self.route.with_relay(chunks, hop), ["bucket", "relay"]
         further = self._answers(map_groups(chunks, address, pass_on, _CHUNK), hop + 1).select(
             F.shiftright("bucket", self.route.hops[hop + 1] - self.route.hops[hop]).alias("bucket"),
             F.col("sender").alias("relay"),
