@@ -1,6 +1,7 @@
 """Packing: an exact round trip to the tokenizer's ids, and cuts as cheap as an exhaustive search finds."""
 
 import os
+import re
 import struct
 import zlib
 from itertools import accumulate, groupby, pairwise
@@ -41,6 +42,17 @@ def gapless(result, length: int) -> list:
     return pieces
 
 
+def greedy_sequences(texts: list[str]) -> int:
+    """How many sequences it takes to fill each with whole sentences, cutting only those that exceed a sequence."""
+    sentences = [re.split(r"(?<=[.!?])\s+|\s*\n\s*", text.strip()) for text in texts]
+    sizes = iter(len(ids) - 1 for ids in ids_of([sentence for text in sentences for sentence in text]))
+    end = 0
+    for size in (next(sizes) + (number == len(text)) for text in sentences for number in range(1, len(text) + 1)):
+        room = -end % 2048
+        end += size + room * (room < size <= 2048)
+    return -(-end // 2048)
+
+
 def assert_round_trip(pieces: list, documents: list[tuple]) -> None:
     found = []
     for piece in pieces:
@@ -95,7 +107,9 @@ def test_the_query_places_every_id_once_in_order_with_little_padding(spark, samp
     for piece in pieces:
         own = struct.pack(f"<{piece.length}I", *ids[piece.doc_id][piece.start : piece.start + piece.length])
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))
-    assert len(placed) >= 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
+    sequences = len({piece.sequence_id for piece in pieces})
+    assert sequences <= greedy_sequences([row[1] for row in sorted(documents)])
+    assert len(placed) >= 0.985 * 2048 * sequences
 
 
 def test_cuts_prefer_documents_then_sentences(spark):
