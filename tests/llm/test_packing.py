@@ -65,19 +65,29 @@ def assert_round_trip(pieces: list, documents: list[tuple]) -> None:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 3, 20]))))
-def test_the_queue_finds_the_cheapest_cuts(steps):
-    places, penalties = [0, *accumulate(gap for gap, _ in steps)], [0, *(penalty for _, penalty in steps)]
+@given(st.lists(st.tuples(st.integers(1, 35), st.sampled_from([0, 3, 20]))), st.sampled_from([3, 4, 20, 1000]))
+def test_the_queue_finds_the_cheapest_cuts_among_all_tokens(steps, inner_penalty):
+    places = [0, *accumulate(gap for gap, _ in steps)]
+    penalties = [0, *(min(penalty, inner_penalty) for _, penalty in steps)]
+    penalty_at = dict(zip(places, penalties))
 
     def cost(start: int, end: int) -> int:
-        return 10 - (end - start) + penalties[places.index(end)]
+        return 10 - (end - start) + penalty_at.get(end, inner_penalty)
 
-    best = {0: 0}
-    for end in places[1:]:
-        best[end] = min(total + cost(start, end) for start, total in best.items() if end - start <= 10)
-    cuts = cheapest_cuts(places, penalties, 10)
+    best = [0]
+    for end in range(1, places[-1] + 1):
+        best.append(min(best[start] + cost(start, end) for start in range(max(0, end - 10), end)))
+    cuts = cheapest_cuts(places, penalties, 10, inner_penalty)
     assert (cuts[0], cuts[-1]) == (0, places[-1]) and all(0 < end - start <= 10 for start, end in pairwise(cuts))
-    assert sum(cost(*window) for window in pairwise(cuts)) == best[places[-1]]
+    assert sum(cost(*window) for window in pairwise(cuts)) == best[-1]
+
+
+def test_a_sentence_is_truncated_only_where_that_saves_its_penalty():
+    places, penalties = [0, 6, 12, 18], [0, 1, 1, 0]
+    assert cheapest_cuts(places, penalties, 10, inner_penalty=11) == [0, 10, 18]
+    assert cheapest_cuts(places, penalties, 10, inner_penalty=13) == places
+    with pytest.raises(ValueError, match="sentence_cut_penalty <= inner_cut_penalty"):
+        Packing(sentence_cut_penalty=65)
 
 
 FRAGMENTS = [*"aZ7.~'\0 \t\n\x0b\x1c  ́İΣ😀漢", "'s", "ing", "<|endoftext|>"]
@@ -109,7 +119,7 @@ def test_the_query_places_every_id_once_in_order_with_little_padding(spark, samp
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))
     sequences = len({piece.sequence_id for piece in pieces})
     assert sequences <= greedy_sequences([row[1] for row in sorted(documents)])
-    assert len(placed) >= 0.985 * 2048 * sequences
+    assert len(placed) >= 0.99 * 2048 * sequences
 
 
 def test_cuts_prefer_documents_then_sentences(spark):

@@ -1,8 +1,8 @@
 """Packing documents, in order, into training sequences of a fixed length.
 
 The documents form one stream of tokens, and a dynamic programme chooses where to cut it. A cut between documents
-is free, one between sentences has a penalty, and one inside a long sentence a higher one. The sum of penalties and
-padding is minimal. The stream is dealt to tasks as *lanes* of consecutive documents, and each lane is solved in
+is free, one between sentences has a penalty, and one that truncates a sentence a higher one. The sum of penalties
+and padding is minimal. The stream is dealt to tasks as *lanes* of consecutive documents, and each lane is solved in
 *stretches* of a few million tokens, so that memory is bounded. A stretch ends with a sequence, which costs about
 half a sequence of padding in every thousand.
 """
@@ -43,15 +43,19 @@ _PIECE = (
 class Packing:
     """The length of a sequence, and what cuts cost in tokens of padding.
 
-    A sentence of over ``long_sentence`` tokens may also be cut after every eighth of that many.
+    A sentence is truncated only where that saves its penalty. With a very high ``inner_cut_penalty``, all sentences
+    that fit into a sequence stay whole.
     """
 
     length: int = 2048
     sentence_cut_penalty: int = 16
     inner_cut_penalty: int = 64
-    long_sentence: int = 128
     stretch_tokens: int = 1 << 21
 
+    def __post_init__(self):
+        if self.length < 1 or not 0 <= self.sentence_cut_penalty <= self.inner_cut_penalty:
+            raise ValueError("Need length >= 1 and 0 <= sentence_cut_penalty <= inner_cut_penalty.")
+
 
 def pack_documents(
     docs: DataFrame,
@@ -76,8 +80,6 @@ def pack_documents(
     The result does not depend on how ``docs`` is partitioned. It does depend on ``max_lanes``, which defaults to the
     session's shuffle partitions. The tokenizer's JSON file is read here and need not be on the executors.
     """
-    if packing.length < 1:
-        raise ValueError("A sequence must hold at least one token.")
     tokenizer = Tokenizer.from_file(tokenizer_path)
     id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
     definition = tokenizer.to_str()
@@ -123,26 +125,34 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = Packing.len
     return sequences.select("sequence_id", input_ids.alias("input_ids"), F.col("pieces.length").alias("piece_lengths"))
 
 
-def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
-    """The cuts among ascending ``places``, from the first to the last, with the least padding plus penalties.
+def cheapest_cuts(places: list[int], penalties: list[int], length: int, inner_penalty: int) -> list[int]:
+    """The cuts from the first to the last of ascending ``places`` with the least padding plus penalties.
+
+    A cut anywhere else costs ``inner_penalty``, which no other penalty may exceed. Padding is what the sequences hold
+    beyond the tokens, so a cut's value is ``length`` for each sequence up to it, plus their penalties. Its best origin
+    is the cut of least value within ``length``, which a monotone queue keeps at its front.
 
-    Reaching place j from place i costs ``cost[i] + length - (places[j] - places[i]) + penalties[j]``. So the best i
-    within ``length`` is the one with the least ``cost[i] + places[i]``, which a monotone queue keeps at its front.
+    An inner cut loses nothing by moving on until its sequence is full. So only one needs to be tried for each cut
+    that leaves the front of the queue, and the work follows the number of sentences rather than of tokens.
     """
-    queue, origins = deque([(places[0], 0)]), [0] * len(places)
-    for index in range(1, len(places)):
-        while places[queue[0][1]] < places[index] - length:
-            queue.popleft()
-        best, origins[index] = queue[0]
-        value = best + length + penalties[index]
-        while queue[-1][0] >= value:
+    queue = deque([(0, places[0], None)])
+
+    def offer(origin: tuple, place: int, penalty: int) -> None:
+        value = origin[0] + length + penalty
+        while queue and queue[-1][0] >= value:
             queue.pop()
-        queue.append((value, index))
+        queue.append((value, place, origin))
 
-    path = [len(places) - 1]
-    while path[-1]:
-        path.append(origins[path[-1]])
-    return [places[index] for index in reversed(path)]
+    for place, penalty in zip(places[1:], penalties[1:]):
+        while (full := queue[0][1] + length) < place:
+            offer(queue.popleft(), full, inner_penalty)
+        offer(queue[0], place, penalty)
+
+    cuts, cut = [], queue[-1]
+    while cut:
+        _, place, cut = cut
+        cuts.append(place)
+    return cuts[::-1]
 
 
 def _tokenized(docs: pa.RecordBatch, definition: str, end_id: int, id_type: np.dtype) -> Columns:
@@ -198,18 +208,12 @@ def _stretches(documents: Iterable[tuple], least_tokens: int) -> Iterator[list[t
         yield stretch
 
 
-def _possible_cuts(bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> tuple[list[int], list[int]]:
-    """The places where a stretch may be cut, and their penalties. No two are more than a sequence apart."""
-    boundaries = np.sort(np.concatenate([bounds, sentence_ends]))
-    longest = min(packing.long_sentence, packing.length)
-    step, gaps = max(1, longest // 8), np.diff(boundaries)
-    counts = np.where(gaps > longest, (gaps - 1) // step, 0)
-    inner = np.repeat(boundaries[:-1], counts) + arrays.ranges(1, counts) * step
-
-    places = np.concatenate([bounds, sentence_ends, inner])
-    kinds = [0, packing.sentence_cut_penalty, packing.inner_cut_penalty]
+def _boundaries(bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> tuple[list[int], list[int]]:
+    """The places where a stretch's documents and sentences end, and the penalty for a cut at each."""
+    places = np.concatenate([bounds, sentence_ends])
+    penalties = np.repeat([0, packing.sentence_cut_penalty], [len(bounds), len(sentence_ends)])
     order = np.argsort(places, kind="stable")
-    return places[order].tolist(), np.repeat(kinds, [len(bounds), len(sentence_ends), len(inner)])[order].tolist()
+    return places[order].tolist(), penalties[order].tolist()
 
 
 def _pieces(stretch: list[tuple], first_sequence: int, packing: Packing, id_type: np.dtype) -> Columns:
@@ -218,7 +222,7 @@ def _pieces(stretch: list[tuple], first_sequence: int, packing: Packing, id_type
     ends = np.frombuffer(b"".join(sentence_ends), "<u4")
     ends = ends + np.repeat(bounds[:-1], [len(part) // ends.itemsize for part in sentence_ends])
 
-    cuts = np.array(cheapest_cuts(*_possible_cuts(bounds, ends, packing), packing.length))
+    cuts = np.array(cheapest_cuts(*_boundaries(bounds, ends, packing), packing.length, packing.inner_cut_penalty))
     edges = np.union1d(bounds, cuts)
     starts = edges[:-1]
     rows, sequences = (np.searchsorted(places, starts, side="right") - 1 for places in (bounds, cuts))
