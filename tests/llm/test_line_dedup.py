@@ -3,7 +3,7 @@
 import random
 import re
 import string
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from tests.llm import support
 from tests.llm.support import corpus, prose
 from tests.support import rows
 from tidemark.llm import arrays, linkage, queries
-from tidemark.llm.fuzzy import edit_distance, high_words, pigeonhole_masks, simhashes
+from tidemark.llm.fuzzy import edit_distance, gapped_hashes, high_words, pigeonhole_masks, simhashes
 from tidemark.llm.line_dedup import LineRules, remove_repeated_lines
 
 
@@ -24,17 +24,27 @@ def plain_simhash(data: bytes) -> int:
     return sum(1 << bit for bit, votes in enumerate(bits.sum(axis=0)) if 2 * votes > len(shingles))
 
 
+def plain_gaps(form: str) -> list[tuple]:
+    bands = islice((n for n in range(len(form), -1, -1) if len(f"{n:b}".rstrip("0")) <= 6), 2)
+    return [
+        (band, part, form[: band * part // 6] if band >= 10 else form, form[::-1][: band - band * (part + 1) // 6])
+        for band in bands
+        for part in range(6)
+    ]
+
+
 def brute_force(documents: list[tuple], min_similarity: float = 0.8) -> list[tuple]:
     def form_of(line: str) -> str:
         return re.sub("[0-9]", "0", re.sub(f"[{re.escape(string.punctuation + string.whitespace)}]", "", line.lower()))
 
     def is_link(a: int, b: int) -> bool:
         longer = max(len(forms[a]), len(forms[b]))
-        return len(blocks[a] & blocks[b]) >= 2 and 1 - edit_distance(forms[a], forms[b]) / longer >= min_similarity
+        is_candidate = len(blocks[a] & blocks[b]) >= 2 or not gaps[a].isdisjoint(gaps[b])
+        return is_candidate and 1 - edit_distance(forms[a], forms[b]) / longer >= min_similarity
 
     texts = [(doc_id, text.split("\n")) for doc_id, text, *_ in sorted(documents)]
     forms = sorted({form for _, lines in texts for form in map(form_of, lines) if len(form.encode()) >= 12})
-    hashes = [plain_simhash(form.encode()) for form in forms]
+    hashes, gaps = [plain_simhash(form.encode()) for form in forms], [set(plain_gaps(form)) for form in forms]
     blocks = [{(mask, simhash & mask) for mask in pigeonhole_masks(8, 1)} for simhash in hashes]
     links = (pair for pair in combinations(range(len(forms)), 2) if is_link(*pair))
     group_of, first_of, results = dict(zip(forms, support.components(len(forms), links))), {}, []
@@ -75,6 +85,29 @@ def test_six_differing_bits_always_leave_a_key_intact(bits):
     assert any(not mask & sum(1 << bit for bit in bits) for mask in LineRules().masks)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("a😀", min_size=2, max_size=14).map(lambda end: end * (1 + 20 * end.startswith("aa")))))
+def test_gapped_hashes_are_equal_where_the_remaining_parts_are(strings):
+    pairs = set(zip((gap for string in strings for gap in plain_gaps(string)), gapped_hashes(strings).ravel()))
+    assert len(pairs) == len({gap for gap, _ in pairs}) == len({(gap[:2], value) for gap, value in pairs})
+
+
+@pytest.mark.parametrize("length", [11, 12, 30, 63, 64, 65, 127, 128, 131, 600])
+def test_one_edit_anywhere_leaves_a_gapped_hash_intact(length):
+    line = prose(length, length)[:length]
+    edits = [("漢", 0), ("漢", 1), ("", 1)]
+    typos = [line[:at] + new + line[at + dropped :] for at in range(length + 1) for new, dropped in edits]
+    ours = set(gapped_hashes([line]).ravel())
+    assert all(ours & set(theirs.ravel()) for theirs in gapped_hashes(typos))
+
+
+def test_every_line_with_one_typo_goes_however_short_it_is(spark):
+    lines = [prose(n, 3 + n % 30) for n in range(300)]
+    typos = [line[: n % 12] + ("q", "", "ø")[n % 3] + line[n % 12 + (n % 3 < 2) :] for n, line in enumerate(lines)]
+    found = remove_repeated_lines(corpus(spark, enumerate(map("\n".join, (lines, typos)))))
+    assert rows(found, "doc_id", "removed_lines") == [(0, []), (1, list(range(300)))]
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     found = rows(queries.repeated_lines(spark, folder), "doc_id", "n_lines", "removed_lines", "text")

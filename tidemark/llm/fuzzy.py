@@ -1,4 +1,4 @@
-"""SimHashes of byte strings, their pigeonhole keys, and edit distances."""
+"""SimHashes of byte strings, pigeonhole keys of those hashes and of the strings themselves, and edit distances."""
 
 from __future__ import annotations
 
@@ -13,6 +13,12 @@ from tidemark.llm import arrays
 SHINGLE_BYTES = 7
 SIMHASH_BITS = 128
 
+# With one part in six left out, strings that share a gapped hash have about 80% of their characters in common.
+GAP_PARTS = 6
+_BAND_BITS = 6
+_LEAST_GAPPED = 10
+_ODD_FACTOR = 0xD1342543DE82EF95
+
 # Votes are added side by side within 64-bit words: 3 in two bits, 5 of those in four, and 17 of those in a byte.
 _GROUP, _GROUPS_PER_BYTE = 15, 17
 _ONE_IN_TWO, _TWO_IN_FOUR, _FOUR_IN_EIGHT = (np.uint64(0x0101010101010101 * byte) for byte in (0x55, 0x33, 0x0F))
@@ -60,7 +66,7 @@ def _group_votes(padded: bytes, shingles: np.ndarray) -> np.ndarray:
 
 def high_words(hashes: np.ndarray) -> np.ndarray:
     """The second halves that make 128-bit hashes of 64-bit ones. That of 0 is 0."""
-    product = hashes * np.uint64(0xD1342543DE82EF95)
+    product = hashes * np.uint64(_ODD_FACTOR)
     return product ^ product >> np.uint64(32)
 
 
@@ -73,6 +79,41 @@ def pigeonhole_masks(blocks: int, agreeing: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(parts, agreeing)]
 
 
+def length_bands(lengths: np.ndarray) -> np.ndarray:
+    """For each length, the two greatest numbers of six significant bits up to it. Close lengths share one."""
+
+    def rounded_down(numbers: np.ndarray) -> np.ndarray:
+        dropped = (np.frexp(numbers)[1] - _BAND_BITS).clip(min=0)
+        return numbers >> dropped << dropped
+
+    upper = rounded_down(lengths.astype(np.int64))
+    return np.stack([upper, rounded_down(upper - 1)], axis=1)
+
+
+def gapped_hashes(strings: list[str]) -> np.ndarray:
+    """For each string, each of its :func:`length_bands` and each part of that length, a hash of all the other parts.
+
+    Parts before the gap are counted from the start, and those after it from the end. A single edit falls into one
+    gap, so it leaves one hash as it was. Bands under ten characters hash the whole string, as too little would remain.
+    """
+    characters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    bounds = arrays.bounds_of([len(string) for string in strings])
+    powers = np.cumprod(np.broadcast_to(np.uint64(_ODD_FACTOR), len(characters) + 1))
+    sums = np.zeros_like(powers)
+    np.cumsum(np.multiply(characters, powers[:-1], out=sums[1:]), out=sums[1:])
+
+    def hashed(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The polynomial hash of a range, divided by the power at which it starts."""
+        inverse = powers[len(characters) - first] * np.uint64(pow(_ODD_FACTOR, -len(characters), 2**64))
+        return (sums[last] - sums[first]) * inverse
+
+    starts, ends = bounds[:-1, None, None], bounds[1:, None, None]
+    bands = length_bands(np.diff(bounds))[:, :, None]
+    cuts = bands * np.arange(GAP_PARTS + 1) // GAP_PARTS
+    before = hashed(starts, np.where(bands < _LEAST_GAPPED, ends, starts + cuts[..., :-1]))
+    return arrays.mix(arrays.mix(before) + hashed(ends - bands + cuts[..., 1:], ends)).astype(np.uint32)
+
+
 def edit_distance(ours: str, theirs: str) -> int:
     """The Levenshtein distance.
 

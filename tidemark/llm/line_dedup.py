@@ -1,8 +1,9 @@
 """Fuzzy line deduplication: of each connected group of similar lines in a corpus, only the first occurrence stays.
 
 Lines are normalised, and equal ones merged into *forms*. Forms whose SimHashes agree in enough blocks are
-candidates, and link if their edit similarity is high enough. Block keys are counted first, so only the few forms
-that share one are joined, and only their texts are fetched.
+candidates, and link if their edit similarity is high enough. One typo flips many bits of a short line's SimHash, so
+the pigeonhole is applied to the line as well: forms that agree in all but one of six parts are candidates too. Keys
+are counted first, so only the few forms that share one are joined, and only their texts are fetched.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm import arrays
+from tidemark.llm import arrays, fuzzy
 from tidemark.llm.blocks import BLOCK_BYTES, as_blocks, open_block, revisit
 from tidemark.llm.documents import id_order, pick, row_hash, whole_text
-from tidemark.llm.fuzzy import SHINGLE_BYTES, edit_distance, pigeonhole_masks, simhashes
 from tidemark.llm.linkage import linked_groups
 from tidemark.llm.scratch import Scratch, pinned, scratch_space
 from tidemark.llm.tally import Route, Tally
@@ -32,8 +32,11 @@ from tidemark.llm.words import hash_strings
 _ZERO_FOR_DIGITS = bytes.maketrans(b"123456789", b"0" * 9)
 _IGNORED = (string.punctuation + string.whitespace.replace("\n", "")).encode()
 
-# A line is known by its block and its ``index`` among all lines there. ``low`` and ``high`` are its SimHash.
-_LINE = "digest LONG, low LONG, high LONG, order LONG, row_hash LONG, block LONG, index INT"
+# A line is known by its block and its ``index`` among all lines there. Its ``sketch`` is all that its keys need.
+_LINE = "digest LONG, sketch BINARY, order LONG, row_hash LONG, block LONG, index INT"
+_SKETCH = np.dtype([("simhash", "<u8", 2), ("length", "<u4"), ("gapped", "<u4", (2, fuzzy.GAP_PARTS))])
+_PLACE = ("order", "row_hash", "block", "index")
+_FORM = "node LONG, order LONG, row_hash LONG, block LONG, index INT"
 _CANDIDATE = "block LONG, index INT, node LONG, rank DOUBLE, postings ARRAY<LONG>"
 _NODE = "node LONG, rank DOUBLE, postings ARRAY<LONG>, payload BINARY"
 _RESULT = "doc_id LONG, n_lines LONG, removed_lines ARRAY<INT>, text BINARY"
@@ -44,8 +47,10 @@ class LineRules:
     """When two lines are alike.
 
     Normalising lower-cases a line, makes every digit 0, and drops ASCII punctuation and white space. Lines that
-    keep fewer than ``min_bytes`` are never removed. Two others link if their SimHashes are equal in ``agreeing_blocks``
-    of ``blocks`` blocks, and one minus their edit distance over the greater length is at least ``min_similarity``.
+    keep fewer than ``min_bytes`` are never removed. Two others are compared if their SimHashes are equal in
+    ``agreeing_blocks`` of ``blocks`` blocks, or if they differ only within one sixth of their length. That includes
+    all lines of ten or more characters that are one edit apart. They link if one minus their edit distance over the
+    greater length is at least ``min_similarity``.
     """
 
     min_similarity: float = 0.8
@@ -54,24 +59,26 @@ class LineRules:
     agreeing_blocks: int = 2
 
     def __post_init__(self):
-        if self.min_bytes < SHINGLE_BYTES or not 0 < self.agreeing_blocks <= self.blocks <= 64:
-            raise ValueError(f"Need min_bytes >= {SHINGLE_BYTES} and 0 < agreeing_blocks <= blocks <= 64.")
+        if self.min_bytes < fuzzy.SHINGLE_BYTES or not 0 < self.agreeing_blocks <= self.blocks <= 64:
+            raise ValueError(f"Need min_bytes >= {fuzzy.SHINGLE_BYTES} and 0 < agreeing_blocks <= blocks <= 64.")
 
     @cached_property
     def masks(self) -> list[int]:
-        return pigeonhole_masks(self.blocks, self.agreeing_blocks)
+        return fuzzy.pigeonhole_masks(self.blocks, self.agreeing_blocks)
 
     def matcher(self, payloads: Sequence[bytes]) -> Callable[[int, int], float | None]:
-        """Compares forms, each given as its SimHash and its text."""
-        hashes = [int.from_bytes(payload[:16], "little") for payload in payloads]
-        forms = [payload[16:].decode() for payload in payloads]
+        """Compares forms, each given as its text, a line break, and the keys that it shares with any other form."""
+        parts = [payload.partition(b"\n") for payload in payloads]
+        forms = [text.decode() for text, _, _ in parts]
+        keys = [set(np.frombuffer(shared, "<u8").tolist()) for _, _, shared in parts]
 
         def similarity(ours: int, theirs: int) -> float | None:
+            if keys[ours].isdisjoint(keys[theirs]):
+                return None
             shorter, longer = sorted((len(forms[ours]), len(forms[theirs])))
-            differing = hashes[ours] ^ hashes[theirs]
-            if shorter / longer < self.min_similarity or all(differing & mask for mask in self.masks):
+            if shorter / longer < self.min_similarity:
                 return None
-            value = (longer - edit_distance(forms[ours], forms[theirs])) / longer
+            value = (longer - fuzzy.edit_distance(forms[ours], forms[theirs])) / longer
             return value if value >= self.min_similarity else None
 
         return similarity
@@ -94,13 +101,19 @@ def remove_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), block
     def describe(batches):
         return (_describe(block, open_block(content), rules) for block, content in tuples(batches, at_once=1))
 
+    def places(batches):
+        for _, content in tuples(batches, at_once=1):
+            bundle = open_block(content)
+            yield {name: bundle[name] for name in ("node", *_PLACE)}
+
     with scratch_space(docs.sparkSession) as scratch:
-        first = F.min(F.struct("order", "row_hash", "block", "index")).alias("first")
-        forms = map_batches(blocks, describe, _LINE).groupBy("digest", "low", "high")
-        forms = forms.agg(first, (1 / F.count("*")).alias("rank"))
-        forms = scratch.table(forms.drop("digest").withColumn("node", F.monotonically_increasing_id()))
+        merged = map_batches(blocks, describe, _LINE).groupBy("digest", "sketch")
+        merged = merged.agg(F.min(F.struct(*_PLACE)).alias("first"), (1 / F.count("*")).alias("rank"))
+        node = F.monotonically_increasing_id().alias("node")
+        bundles = scratch.table(as_blocks(merged.select(node, "sketch", "rank", "first.*")))
 
-        groups = linked_groups(_candidates(forms, blocks, rules, scratch), rules.matcher, scratch)
+        groups = linked_groups(_candidates(bundles, blocks, rules, scratch), rules.matcher, scratch)
+        forms = map_batches(bundles, places, _FORM).select("node", F.struct(*_PLACE).alias("first"))
         firsts = forms.join(groups, "node").groupBy("component").agg(F.min("first").alias("first"))
         staying = forms.join(groups, "node", "left_anti").select("first").union(firsts.select("first"))
         staying = pinned(staying.groupBy("first.block").agg(F.collect_list("first.index").alias("indexes")))
@@ -124,11 +137,12 @@ def _describe(block: int, docs: pa.RecordBatch, rules: LineRules) -> Columns:
     forms = _normalised(lines)
     indexes = [index for index, form in enumerate(forms) if len(form) >= rules.min_bytes]
     forms, rows = [forms[index] for index in indexes], arrays.row_numbers(bounds)[indexes]
-    low, high = simhashes(forms).view(np.int64).T
+    sketches, texts = np.empty(len(forms), _SKETCH), [form.decode() for form in forms]
+    sketches["simhash"], sketches["gapped"] = fuzzy.simhashes(forms), fuzzy.gapped_hashes(texts)
+    sketches["length"] = [len(text) for text in texts]
     return {
         "digest": hash_strings(forms).view(np.int64),
-        "low": low,
-        "high": high,
+        "sketch": arrays.binary_column(sketches.view(np.uint8), np.arange(len(forms) + 1) * _SKETCH.itemsize),
         "order": docs["order"].take(rows),
         "row_hash": docs["row_hash"].take(rows),
         "block": np.full(len(forms), block),
@@ -137,33 +151,36 @@ def _describe(block: int, docs: pa.RecordBatch, rules: LineRules) -> Columns:
 
 
 class _BlockKeys:
-    """A key for each form and pigeonhole mask."""
+    """A row of keys for each form: one for each pigeonhole mask of its SimHash, and one for each gapped hash."""
 
     weights = None
 
     def __init__(self, forms: pa.RecordBatch, masks: list[int]):
-        keys = arrays.mix(np.arange(len(masks)))
-        for word, word_masks in zip(("high", "low"), np.array([divmod(mask, 2**64) for mask in masks], np.uint64).T):
-            keys = arrays.mix(keys ^ forms[word].to_numpy().view(np.uint64)[:, None] & word_masks)
-        self.keys = keys.ravel()
+        sketches = arrays.flat_bytes(forms["sketch"])[0].view(_SKETCH)
+        masked = arrays.mix(np.arange(len(masks)))
+        for word, word_masks in zip((1, 0), np.array([divmod(mask, 2**64) for mask in masks], np.uint64).T):
+            masked = arrays.mix(masked ^ sketches["simhash"][:, word, None] & word_masks)
+        gaps = fuzzy.length_bands(sketches["length"])[:, :, None] * fuzzy.GAP_PARTS + np.arange(fuzzy.GAP_PARTS)
+        gapped = arrays.mix(gaps << 32 | sketches["gapped"]).reshape(len(forms), -1)
+        self.per_form, self.keys = len(masks) + gapped.shape[1], np.hstack([masked, gapped]).ravel()
 
 
-def _candidates(forms: DataFrame, blocks: DataFrame, rules: LineRules, scratch: Scratch) -> DataFrame:
+def _candidates(bundles: DataFrame, blocks: DataFrame, rules: LineRules, scratch: Scratch) -> DataFrame:
     """The forms that share a key with another, as a stored table of nodes to be linked."""
 
     def shared(_: int, rows: pa.RecordBatch, found: _BlockKeys, totals: np.ndarray) -> Iterator[Columns]:
         keys = np.flatnonzero(totals > 1)
-        chosen, owners = np.unique(keys // len(rules.masks), return_inverse=True)
+        chosen, owners = np.unique(keys // found.per_form, return_inverse=True)
         postings = arrays.list_column(found.keys[keys].view(np.int64), owners, len(chosen))
         yield {**{name: rows[name].take(chosen) for name in ("block", "index", "node", "rank")}, "postings": postings}
 
     def fetch(_: int, docs: pa.RecordBatch, wanted: pa.Table) -> Iterator[Columns]:
         lines, _ = _split(docs["text"])
         texts = _normalised([lines[index] for index in wanted["index"].to_numpy()])
-        payloads = [simhash.tobytes() + text for simhash, text in zip(simhashes(texts), texts)]
+        keys = (np.array(postings, "<i8").tobytes() for postings in wanted["postings"].to_pylist())
+        payloads = list(map(b"\n".join, zip(texts, keys)))
         yield {**{name: wanted[name] for name in ("node", "rank", "postings")}, "payload": payloads}
 
-    bundles = scratch.table(as_blocks(forms.select("node", "low", "high", "rank", "first.block", "first.index")))
     tally = Tally(partial(_BlockKeys, masks=rules.masks), Route.of(bundles))
     wanted = tally.join(bundles, tally.count(bundles), shared, _CANDIDATE)
     return scratch.table(revisit(blocks, wanted, fetch, _NODE)).withColumn("probes", F.col("postings"))
