@@ -14,7 +14,7 @@ from tests.llm import support
 from tests.llm.support import corpus, prose
 from tests.support import rows
 from tidemark.llm import arrays, linkage, queries
-from tidemark.llm.fuzzy import edit_distance, gapped_hashes, high_words, pigeonhole_masks, simhashes
+from tidemark.llm.fuzzy import edit_bound, edit_distance, gapped_hashes, high_words, pigeonhole_masks, simhashes
 from tidemark.llm.line_dedup import LineRules, remove_repeated_lines
 
 
@@ -71,7 +71,7 @@ def test_edit_distances_equal_the_full_matrix(parts, common):
         above, row = row, [row[0] + 1]
         for place, other in enumerate(theirs):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (character != other)))
-    assert edit_distance(ours, theirs) == row[-1]
+    assert edit_distance(ours, theirs) == row[-1] <= edit_bound(ours, theirs)
 
 
 @settings(deadline=None)

@@ -119,9 +119,9 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     """Compress integers. Each byte position is coded alone, as the high ones are nearly constant."""
     numbers = numbers.astype("<u8")
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width]
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T[:width])
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([width]), *parts, stream.flush()])
 
 

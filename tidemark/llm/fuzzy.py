@@ -18,6 +18,10 @@ GAP_PARTS = 6
 _BAND_BITS = 6
 _LEAST_GAPPED = 10
 _ODD_FACTOR = 0xD1342543DE82EF95
+_CACHED_STRINGS = 256
+
+# A greedy alignment resumes where this many characters agree again, at most this far off its diagonal.
+_ANCHOR, _DRIFT = 8, 64
 
 # Votes are added side by side within 64-bit words: 3 in two bits, 5 of those in four, and 17 of those in a byte.
 _GROUP, _GROUPS_PER_BYTE = 15, 17
@@ -57,8 +61,11 @@ def _group_votes(padded: bytes, shingles: np.ndarray) -> np.ndarray:
         hashes = arrays.mix(np.bitwise_and(words[:, some], np.uint64(256**SHINGLE_BYTES - 1), order="C"))
         hashes[np.arange(_GROUP)[:, None] >= shingles[some]] = 0
         for word, values in enumerate((hashes, high_words(hashes))):
-            for odd in (0, 1):
-                threes = (values >> np.uint64(odd) & _ONE_IN_TWO).reshape(3, 5, -1).sum(axis=0)
+            a, b, c = values.reshape(3, 5, -1)
+            unequal = a ^ b
+            ones, twos = unequal ^ c, a & b | unequal & c
+            swapped = (ones >> np.uint64(1) ^ twos) & _ONE_IN_TWO
+            for odd, threes in enumerate((ones ^ swapped << np.uint64(1), twos ^ swapped)):
                 for upper in (0, 2):
                     votes[word, upper + odd, some] = (threes >> np.uint64(upper) & _TWO_IN_FOUR).sum(axis=0)
     return votes
@@ -96,11 +103,16 @@ def gapped_hashes(strings: list[str]) -> np.ndarray:
     Parts before the gap are counted from the start, and those after it from the end. A single edit falls into one
     gap, so it leaves one hash as it was. Bands under ten characters hash the whole string, as too little would remain.
     """
+    batches = [strings[first : first + _CACHED_STRINGS] for first in range(0, len(strings) or 1, _CACHED_STRINGS)]
+    powers = np.cumprod(np.full(max(sum(map(len, batch)) for batch in batches) + 1, _ODD_FACTOR, np.uint64))
+    return np.concatenate([_gapped_hashes(batch, powers) for batch in batches])
+
+
+def _gapped_hashes(strings: list[str], powers: np.ndarray) -> np.ndarray:
     characters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    bounds = arrays.bounds_of([len(string) for string in strings])
-    powers = np.cumprod(np.broadcast_to(np.uint64(_ODD_FACTOR), len(characters) + 1))
-    sums = np.zeros_like(powers)
-    np.cumsum(np.multiply(characters, powers[:-1], out=sums[1:]), out=sums[1:])
+    bounds = arrays.bounds_of(list(map(len, strings)))
+    sums = np.zeros(len(characters) + 1, np.uint64)
+    np.cumsum(np.multiply(characters, powers[: len(characters)], out=sums[1:]), out=sums[1:])
 
     def hashed(first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The polynomial hash of a range, divided by the power at which it starts."""
@@ -114,6 +126,20 @@ def gapped_hashes(strings: list[str]) -> np.ndarray:
     return arrays.mix(arrays.mix(before) + hashed(ends - bands + cuts[..., 1:], ends)).astype(np.uint32)
 
 
+def edit_bound(ours: str, theirs: str) -> int:
+    """A quick upper bound on the distance: common stretches are matched greedily, and all between them is replaced."""
+    edits = row = column = start = 0
+    while start < len(ours):
+        found = theirs.find(ours[start : start + _ANCHOR], column, column + start - row + _DRIFT)
+        if found < 0:
+            start += 2
+            continue
+        edits, shift = edits + max(start - row, found - column), found - start
+        start = row = _slide(ours, theirs, start, shift)
+        column = row + shift
+    return edits + max(len(ours) - row, len(theirs) - column)
+
+
 def edit_distance(ours: str, theirs: str) -> int:
     """The Levenshtein distance.
 

@@ -33,7 +33,7 @@ _ZERO_FOR_DIGITS = bytes.maketrans(b"123456789", b"0" * 9)
 _IGNORED = (string.punctuation + string.whitespace.replace("\n", "")).encode()
 
 # A line is known by its block and its ``index`` among all lines there. Its ``sketch`` is all that its keys need.
-_LINE = "digest LONG, sketch BINARY, order LONG, row_hash LONG, block LONG, index INT"
+_LINE = "digest LONG, sketch BINARY, order LONG, row_hash LONG, block LONG, index INT, copies LONG"
 _SKETCH = np.dtype([("simhash", "<u8", 2), ("length", "<u4"), ("gapped", "<u4", (2, fuzzy.GAP_PARTS))])
 _PLACE = ("order", "row_hash", "block", "index")
 _FORM = "node LONG, order LONG, row_hash LONG, block LONG, index INT"
@@ -67,7 +67,10 @@ class LineRules:
         return fuzzy.pigeonhole_masks(self.blocks, self.agreeing_blocks)
 
     def matcher(self, payloads: Sequence[bytes]) -> Callable[[int, int], float | None]:
-        """Compares forms, each given as its text, a line break, and the keys that it shares with any other form."""
+        """Compares forms, each given as its text, a line break, and the keys that it shares with any other form.
+
+        Where a quick alignment already proves a link, its similarity stands for the exact one.
+        """
         parts = [payload.partition(b"\n") for payload in payloads]
         forms = [text.decode() for text, _, _ in parts]
         keys = [set(np.frombuffer(shared, "<u8").tolist()) for _, _, shared in parts]
@@ -78,8 +81,10 @@ class LineRules:
             shorter, longer = sorted((len(forms[ours]), len(forms[theirs])))
             if shorter / longer < self.min_similarity:
                 return None
-            value = (longer - fuzzy.edit_distance(forms[ours], forms[theirs])) / longer
-            return value if value >= self.min_similarity else None
+            for edits in (fuzzy.edit_bound, fuzzy.edit_distance):
+                if (value := (longer - edits(forms[ours], forms[theirs])) / longer) >= self.min_similarity:
+                    return value
+            return None
 
         return similarity
 
@@ -108,7 +113,7 @@ def remove_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), block
 
     with scratch_space(docs.sparkSession) as scratch:
         merged = map_batches(blocks, describe, _LINE).groupBy("digest", "sketch")
-        merged = merged.agg(F.min(F.struct(*_PLACE)).alias("first"), (1 / F.count("*")).alias("rank"))
+        merged = merged.agg(F.min(F.struct(*_PLACE)).alias("first"), (1 / F.sum("copies")).alias("rank"))
         node = F.monotonically_increasing_id().alias("node")
         bundles = scratch.table(as_blocks(merged.select(node, "sketch", "rank", "first.*")))
 
@@ -133,10 +138,15 @@ def _normalised(lines: list[bytes]) -> list[bytes]:
 
 
 def _describe(block: int, docs: pa.RecordBatch, rules: LineRules) -> Columns:
+    """The first line of each form in a block, and the number of its ``copies`` there."""
     lines, bounds = _split(docs["text"])
-    forms = _normalised(lines)
-    indexes = [index for index, form in enumerate(forms) if len(form) >= rules.min_bytes]
-    forms, rows = [forms[index] for index in indexes], arrays.row_numbers(bounds)[indexes]
+    forms, rows = _normalised(lines), arrays.row_numbers(bounds)
+    indexes = np.flatnonzero(np.fromiter(map(len, forms), np.int64) >= rules.min_bytes)
+    indexes = indexes[np.lexsort([docs[name].to_numpy()[rows[indexes]] for name in ("row_hash", "order")])]
+    firsts: dict[bytes, int] = {}
+    twins = np.fromiter((firsts.setdefault(forms[index], index) for index in indexes.tolist()), np.int64)
+    indexes, copies = np.unique(twins, return_counts=True)
+    forms, rows = [forms[index] for index in indexes.tolist()], rows[indexes]
     sketches, texts = np.empty(len(forms), _SKETCH), [form.decode() for form in forms]
     sketches["simhash"], sketches["gapped"] = fuzzy.simhashes(forms), fuzzy.gapped_hashes(texts)
     sketches["length"] = [len(text) for text in texts]
@@ -147,6 +157,7 @@ def _describe(block: int, docs: pa.RecordBatch, rules: LineRules) -> Columns:
         "row_hash": docs["row_hash"].take(rows),
         "block": np.full(len(forms), block),
         "index": indexes,
+        "copies": copies,
     }
 
 
