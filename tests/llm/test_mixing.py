@@ -42,6 +42,14 @@ def test_the_query_meets_every_target_to_the_word(spark, sample):
     assert_mixed_in_cycle(queries.source_mix(spark, sample), support.sample_documents(sample))
 
 
+def test_weights_go_round_in_order_when_sources_are_ranked_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sources = [*sorted(f"{start}{n}" for start in ("", "Z", "é", "\uffee", "😀") for n in range(100)), None]
+    weights = queries.cyclic_weights(corpus(session, [(0, "text", "en", source) for source in sources[::-1] * 2]))
+    assert rows(weights) == in_order(zip(sources, cycle([5, 2, 1])))
+
+
 def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, as_if_large):
     counts = {"A": 1, "B": 5, "a": 80, "é": 10, "😀": 20, None: 3}
     documents = [(n, prose(n, 30), "en", source) for source, count in counts.items() for n in range(count)]

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import exact_dedup, jaccard_join, line_dedup, lm_scoring, mixing, packing, quality, substring_dedup
 from tidemark.llm.documents import pick
+from tidemark.operators.ranking import number_large_groups
 from tidemark.sources.inputs import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -28,9 +29,13 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
-    """The weights of ``cycle``, dealt in turn to the distinct sources in the order of their code points, NULL last."""
-    turn = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source"))) - 1
-    return pick(docs, "source").distinct().withColumn("weight", F.lit(list(cycle))[turn % len(cycle)])
+    """The weights of ``cycle``, dealt in turn to the distinct sources in the order of their code points, NULL last.
+
+    Sources may be as many as the hosts of a crawl, so a range shuffle ranks them.
+    """
+    sources = pick(docs, "source").distinct().withColumn("corpus", F.lit(0))
+    ranked = number_large_groups(sources, ["corpus"], [F.asc_nulls_last("source")])
+    return ranked.select("source", F.lit(list(cycle))[F.col("position") % len(cycle)].alias("weight"))
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
