@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -26,15 +27,27 @@ HASHES = st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1))
 
 @settings(deadline=None)
 @given(HASHES)
-def test_hashes_sort_stably_and_pack_without_loss(values):
+def test_hashes_sort_stably_and_are_counted(values):
     hashes = np.array(values, np.uint64)
     assert arrays.hash_order(hashes).tolist() == sorted(range(len(values)), key=values.__getitem__)
-    assert arrays.unpack_numbers(arrays.pack_numbers(hashes)).tolist() == values
-    assert arrays.unpack_numbers(arrays.pack_numbers(hashes.view(np.int64))).tolist() == values
     groups = arrays.Groups(hashes)
     assert groups.spread(groups.totals()).tolist() == [values.count(value) for value in values]
 
 
+@settings(deadline=None)
+@given(st.lists(HASHES.filter(bool), max_size=6), st.sampled_from([29, 56, 64]))
+def test_packed_rows_come_back_in_any_order_without_loss(lists, key_bits):
+    def flat(some: list[list[int]]) -> np.ndarray:
+        return np.array([value for values in some for value in values], np.uint64)
+
+    bounds, route = arrays.bounds_of(list(map(len, lists))), tally.Route((1,), key_bits)
+    for numbers in (flat(lists), flat(lists).view(np.int64)):
+        found, found_bounds = arrays.unpack_rows(arrays.pack_rows(numbers, bounds)[::-1])
+        assert [found[start:end].tolist() for start, end in pairwise(found_bounds)] == lists[::-1]
+    packed = route.pack(route.shorten(flat(lists)), bounds)
+    assert route.unpack(packed[::-1]).tolist() == route.shorten(flat(lists[::-1])).tolist()
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aZ@[é \t\n\x0b\x0e\x08\0", max_size=12), min_size=1), st.booleans())
 def test_words_end_at_ascii_white_space_and_with_their_text(texts, lower):

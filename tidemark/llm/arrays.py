@@ -5,6 +5,9 @@ Ragged rows are one flat array and its ``bounds``: row i is ``values[bounds[i]:b
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -115,20 +118,33 @@ def list_column(values: np.ndarray | pa.Array, rows: np.ndarray, n_rows: int) ->
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values.take(np.argsort(rows, kind="stable")))
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress integers. Each byte position is coded alone, as the high ones are nearly constant."""
-    numbers = numbers.astype("<u8")
-    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T[:width])
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes([width]), *parts, stream.flush()])
-
+def pack_rows(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Compress each row of integers. Each byte position is coded alone, as the high ones are nearly constant.
 
-def unpack_numbers(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack_numbers`, as unsigned 64-bit integers."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    Setting up a compressor costs more than coding a short row, so all rows share one. No row may be empty.
+    """
+    numbers = numbers.astype("<u8")
+    widths = [max(1, (most.bit_length() + 7) // 8) for most in np.maximum.reduceat(numbers, bounds[:-1]).tolist()]
+    planes = [plane.tobytes() for plane in numbers.view(np.uint8).reshape(-1, 8).T[: max(widths, default=0)]]
+    compressor, end_of_plane = zstandard.ZstdCompressor(level=1), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+
+    def pack(width: int, start: int, end: int) -> bytes:
+        stream = compressor.compressobj(size=width * (end - start))
+        parts = [stream.compress(plane[start:end]) + stream.flush(end_of_plane) for plane in planes[:width]]
+        return b"".join([bytes([width]), *parts, stream.flush()])
+
+    return list(map(pack, widths, bounds[:-1].tolist(), bounds[1:].tolist()))
+
+
+def unpack_rows(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned 64-bit integers in any rows from :func:`pack_rows`, and their bounds."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    rows = [np.frombuffer(decompress(row[1:]), np.uint8).reshape(row[0], -1) for row in packed]
+    bounds = bounds_of([row.shape[1] for row in rows])
+    planes = np.zeros((max(map(len, rows), default=0), bounds[-1]), np.uint8)
+    for row, (start, end) in zip(rows, pairwise(bounds.tolist())):
+        planes[: len(row), start:end] = row
+    numbers = np.zeros((bounds[-1], 8), np.uint8)
     for position, plane in enumerate(planes):
         numbers[:, position] = plane
-    return numbers.view("<u8").ravel()
+    return numbers.view("<u8").ravel(), bounds

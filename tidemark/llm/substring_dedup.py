@@ -176,10 +176,10 @@ class _Search:
         """Work through what a relay or a bucket has received. Findings just pass through."""
         findings = messages.filter(messages["segments"].is_null())
         yield {name: findings[name] for name in findings.schema.names}
-        chunks = [self._unpack(chunk.as_py()) for chunk in messages["segments"].drop_null()]
+        chunks = messages["segments"].drop_null().to_pylist()
         if not chunks:
             return
-        segments, undecided = _Segments.in_key_order(chunks), []
+        segments, undecided = _Segments.in_key_order([self._unpack(chunks)]), []
         cuts = np.unique(np.searchsorted(segments.keys, segments.keys[::_SEGMENTS_PER_SORT]))
         for start, end in pairwise([*cuts, len(segments.keys)]):
             part = segments[start:end]
@@ -250,18 +250,18 @@ class _Search:
         return replace(windows, keys=self.route.shorten(keys), text=text)
 
     def _chunks(self, sender: int, segments: _Segments, hop: int) -> Columns:
-        buckets, parts = self.route.buckets(segments.keys, hop)
-        packed = [self._pack(segments[part]) for part in parts]
-        return {"sender": [sender] * len(parts), "bucket": buckets, "segments": packed}
-
-    def _pack(self, segments: _Segments) -> list[bytes]:
         keys, text, *numbers = vars(segments).values()
-        return [self.route.pack(keys), zstandard.compress(text.tobytes(), 3), *map(arrays.pack_numbers, numbers)]
-
-    def _unpack(self, packed: list[bytes]) -> _Segments:
-        text = np.frombuffer(zstandard.decompress(packed[1]), np.uint8).reshape(-1, self.width)
-        numbers = (arrays.unpack_numbers(column).view(np.int64) for column in packed[2:])
-        return _Segments(self.route.unpack(packed[0]), text, *numbers)
+        buckets, bounds = self.route.buckets(keys, hop)
+        compress = zstandard.ZstdCompressor(level=3).compress
+        texts = [compress(text[start:end].tobytes()) for start, end in pairwise(bounds.tolist())]
+        packed = zip(self.route.pack(keys, bounds), texts, *(arrays.pack_rows(column, bounds) for column in numbers))
+        return {"sender": np.full(len(buckets), sender), "bucket": buckets, "segments": list(packed)}
+
+    def _unpack(self, chunks: list[list[bytes]]) -> _Segments:
+        keys, texts, *numbers = zip(*chunks)
+        text = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, texts)), np.uint8)
+        numbers = (arrays.unpack_rows(column)[0].view(np.int64) for column in numbers)
+        return _Segments(self.route.unpack(keys), text.reshape(-1, self.width), *numbers)
 
 
 def _findings(segments: _Segments, **more: np.ndarray) -> Columns:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import Groups, bounds_of, pack_numbers, run_bounds, unpack_numbers
+from tidemark.llm.arrays import Groups, pack_rows, run_bounds, unpack_rows
 from tidemark.llm.blocks import open_block, revisit
 from tidemark.llm.joins import shuffle_partitions
 from tidemark.llm.tasks import Columns, map_batches, map_cogroups, map_groups, tuples
@@ -56,11 +55,11 @@ class Route:
         """The hashes with all but their first ``key_bits`` bits cleared."""
         return hashes & np.uint64(2**64 - 2 ** (64 - self.key_bits))
 
-    def buckets(self, keys: np.ndarray, hop: int) -> tuple[np.ndarray, list[slice]]:
-        """The buckets that sorted keys go to at this hop, and the keys of each."""
+    def buckets(self, keys: np.ndarray, hop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that sorted keys go to at this hop, and the bounds of each one's keys."""
         prefixes = (keys >> np.uint64(64 - self.hops[hop])).view(np.int64)
         bounds = run_bounds(prefixes)
-        return prefixes[bounds[:-1]], [slice(start, end) for start, end in pairwise(bounds.tolist())]
+        return prefixes[bounds[:-1]], bounds
 
     def with_relay(self, chunks: DataFrame, hop: int) -> DataFrame:
         """Add the ``relay`` that serves each chunk's sender. At the last hop, a bucket has only one."""
@@ -75,13 +74,18 @@ class Route:
         numbered = self.with_relay(chunks, hop).withColumn("group", group.cast("int"))
         return numbered.repartitionById(shuffle_partitions(chunks), "group")
 
-    def pack(self, keys: np.ndarray) -> bytes:
-        """Sorted, shortened keys as compressed differences."""
-        return pack_numbers(np.diff(keys, prepend=np.uint64(0)) >> np.uint64(64 - self.key_bits))
+    def pack(self, keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """Rows of sorted, shortened keys, each as compressed differences."""
+        steps = np.diff(keys, prepend=np.uint64(0))
+        steps[bounds[:-1]] = keys[bounds[:-1]]
+        return pack_rows(steps >> np.uint64(64 - self.key_bits), bounds)
 
-    def unpack(self, packed: bytes) -> np.ndarray:
-        """The inverse of :meth:`pack`."""
-        return np.cumsum(unpack_numbers(packed)) << np.uint64(64 - self.key_bits)
+    def unpack(self, packed: Iterable[bytes]) -> np.ndarray:
+        """The keys in any rows from :meth:`pack`, one row after the other."""
+        steps, bounds = unpack_rows(packed)
+        # Taking back the sum of the row before lets one running total start afresh in each.
+        steps[bounds[1:-1]] -= np.add.reduceat(steps, bounds[:-1])[:-1]
+        return np.cumsum(steps) << np.uint64(64 - self.key_bits)
 
 
 class Keyed(Protocol):
@@ -123,19 +127,18 @@ class Tally:
     def _chunks(self, sender: int, keys: np.ndarray, weights: np.ndarray | None, hop: int) -> Columns:
         groups = Groups(keys)
         keys, weights = keys[groups.firsts], groups.totals(weights)
-        buckets, parts = self.route.buckets(keys, hop)
+        buckets, bounds = self.route.buckets(keys, hop)
         return {
-            "sender": [sender] * len(parts),
+            "sender": np.full(len(buckets), sender),
             "bucket": buckets,
-            "keys": [self.route.pack(keys[part]) for part in parts],
-            "weights": [pack_numbers(weights[part]) for part in parts],
+            "keys": self.route.pack(keys, bounds),
+            "weights": pack_rows(weights, bounds),
         }
 
     def _read(self, chunks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys and weights of all chunks, and the chunks' bounds."""
-        keys = [self.route.unpack(packed) for packed in chunks["keys"].to_pylist()]
-        weights = [unpack_numbers(packed) for packed in chunks["weights"].to_pylist()]
-        return np.concatenate(keys), np.concatenate(weights).view(np.int64), bounds_of([len(part) for part in keys])
+        weights, bounds = unpack_rows(chunks["weights"].to_pylist())
+        return self.route.unpack(chunks["keys"].to_pylist()), weights.view(np.int64), bounds
 
     def _answers(self, chunks: DataFrame, hop: int) -> DataFrame:
         def add_up(received: pa.Table):
@@ -164,10 +167,8 @@ class Tally:
 
 
 def _reply(chunks: pa.Table, counts: np.ndarray, bounds: np.ndarray) -> Columns:
-    packed = [pack_numbers(counts[start:end]) for start, end in pairwise(bounds.tolist())]
-    return {"sender": chunks["sender"], "bucket": chunks["bucket"], "counts": packed}
+    return {"sender": chunks["sender"], "bucket": chunks["bucket"], "counts": pack_rows(counts, bounds)}
 
 
 def _counts_in_order(answers: pa.Table, by: str) -> np.ndarray:
-    parts = map(unpack_numbers, answers.sort_by(by)["counts"].to_pylist())
-    return np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
+    return unpack_rows(answers.sort_by(by)["counts"].to_pylist())[0].view(np.int64)
