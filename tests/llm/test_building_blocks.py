@@ -57,6 +57,10 @@ def test_words_end_at_ascii_white_space_and_with_their_text(texts, lower):
     assert len(words.ngrams(2)[1]) == sum(max(0, len(words_of(text)) - 1) for text in texts)
 
 
+def test_routes_take_the_fewest_hops_and_fan_out_evenly():
+    assert [tally.even_hops(bits) for bits in (1, 13, 14, 25, 27)] == [(1,), (13,), (7, 14), (12, 25), (9, 18, 27)]
+
+
 @pytest.mark.parametrize(("fan_out_bits", "hops"), [(10, 1), (1, 3)])
 def test_a_tally_counts_alike_over_any_number_of_hops(spark, monkeypatch, fan_out_bits, hops):
     monkeypatch.setattr(tally, "FAN_OUT_BITS", fan_out_bits)

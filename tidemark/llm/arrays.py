@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+_BARE_FRAMES = zstandard.FORMAT_ZSTD1_MAGICLESS
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Integers scrambled one to one into uniform 64-bit hashes, by the SplitMix64 generator's output step."""
@@ -126,20 +128,21 @@ def pack_rows(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     numbers = numbers.astype("<u8")
     widths = [max(1, (most.bit_length() + 7) // 8) for most in np.maximum.reduceat(numbers, bounds[:-1]).tolist()]
     planes = [plane.tobytes() for plane in numbers.view(np.uint8).reshape(-1, 8).T[: max(widths, default=0)]]
-    compressor, end_of_plane = zstandard.ZstdCompressor(level=1), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    settings = zstandard.ZstdCompressionParameters(compression_level=1, format=_BARE_FRAMES, write_content_size=False)
+    compressor, end_of_plane = zstandard.ZstdCompressor(compression_params=settings), zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
     def pack(width: int, start: int, end: int) -> bytes:
         stream = compressor.compressobj(size=width * (end - start))
-        parts = [stream.compress(plane[start:end]) + stream.flush(end_of_plane) for plane in planes[:width]]
-        return b"".join([bytes([width]), *parts, stream.flush()])
+        parts = [stream.compress(plane[start:end]) + stream.flush(end_of_plane) for plane in planes[: width - 1]]
+        return b"".join([bytes([width]), *parts, stream.compress(planes[width - 1][start:end]), stream.flush()])
 
     return list(map(pack, widths, bounds[:-1].tolist(), bounds[1:].tolist()))
 
 
 def unpack_rows(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The unsigned 64-bit integers in any rows from :func:`pack_rows`, and their bounds."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    rows = [np.frombuffer(decompress(row[1:]), np.uint8).reshape(row[0], -1) for row in packed]
+    new_stream = zstandard.ZstdDecompressor(format=_BARE_FRAMES).decompressobj
+    rows = [np.frombuffer(new_stream().decompress(row[1:]), np.uint8).reshape(row[0], -1) for row in packed]
     bounds = bounds_of([row.shape[1] for row in rows])
     planes = np.zeros((max(map(len, rows), default=0), bounds[-1]), np.uint8)
     for row, (start, end) in zip(rows, pairwise(bounds.tolist())):

@@ -7,7 +7,7 @@ the chunks, and returns nothing but the counts, in the order of the keys asked f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -21,7 +21,8 @@ from tidemark.llm.blocks import open_block, revisit
 from tidemark.llm.joins import shuffle_partitions
 from tidemark.llm.tasks import Columns, map_batches, map_cogroups, map_groups, tuples
 
-FAN_OUT_BITS = 10
+# Up to this fan-out, the headers of small chunks cost less than sending everything once more through relays.
+FAN_OUT_BITS = 13
 
 # A block has up to about 2**21 keys. With 8 bits to spare, fewer than one key in 256 meets another by chance.
 _KEY_BITS_PER_BLOCK = 29
@@ -29,6 +30,12 @@ _CHUNK = "sender LONG, bucket LONG, keys BINARY, weights BINARY"
 _ANSWER = "sender LONG, bucket LONG, counts BINARY"
 
 
+def even_hops(bucket_bits: int) -> tuple[int, ...]:
+    """The prefix lengths of the fewest hops to ``2**bucket_bits`` buckets. Equal fan-outs make the fewest chunks."""
+    n_hops = -(-bucket_bits // FAN_OUT_BITS)
+    return tuple(bucket_bits * hop // n_hops for hop in range(1, n_hops + 1))
+
+
 @dataclass(frozen=True)
 class Route:
     """How hashes travel from blocks to buckets that each receive about as much as two blocks send.
@@ -48,8 +55,7 @@ class Route:
         block_bits = (max(1, blocks.count()) - 1).bit_length()
         core_bits = blocks.sparkSession.sparkContext.defaultParallelism.bit_length()
         last = max(block_bits - 1, min(core_bits, FAN_OUT_BITS))
-        hops = (*range(FAN_OUT_BITS, last, FAN_OUT_BITS), last)
-        return cls(hops, key_bits or min(64, block_bits + _KEY_BITS_PER_BLOCK))
+        return cls(even_hops(last), key_bits or min(64, block_bits + _KEY_BITS_PER_BLOCK))
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
         """The hashes with all but their first ``key_bits`` bits cleared."""
@@ -75,17 +81,17 @@ class Route:
         return numbered.repartitionById(shuffle_partitions(chunks), "group")
 
     def pack(self, keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        """Rows of sorted, shortened keys, each as compressed differences."""
-        steps = np.diff(keys, prepend=np.uint64(0))
-        steps[bounds[:-1]] = keys[bounds[:-1]]
-        return pack_rows(steps >> np.uint64(64 - self.key_bits), bounds)
+        """Rows of sorted, shortened keys, each as its first key and the compressed differences, which are narrower."""
+        steps = np.diff(keys, prepend=np.uint64(0)) >> np.uint64(64 - self.key_bits)
+        steps[bounds[:-1]] = 0
+        return [first.to_bytes(8) + row for first, row in zip(keys[bounds[:-1]].tolist(), pack_rows(steps, bounds))]
 
-    def unpack(self, packed: Iterable[bytes]) -> np.ndarray:
+    def unpack(self, packed: Sequence[bytes]) -> np.ndarray:
         """The keys in any rows from :meth:`pack`, one row after the other."""
-        steps, bounds = unpack_rows(packed)
-        # Taking back the sum of the row before lets one running total start afresh in each.
-        steps[bounds[1:-1]] -= np.add.reduceat(steps, bounds[:-1])[:-1]
-        return np.cumsum(steps) << np.uint64(64 - self.key_bits)
+        firsts = np.frombuffer(b"".join(row[:8] for row in packed), ">u8")
+        steps, bounds = unpack_rows(row[8:] for row in packed)
+        totals = np.cumsum(steps) << np.uint64(64 - self.key_bits)
+        return totals + np.repeat(firsts - totals[bounds[:-1]], np.diff(bounds))
 
 
 class Keyed(Protocol):
