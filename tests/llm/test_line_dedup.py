@@ -43,7 +43,7 @@ def brute_force(documents: list[tuple], min_similarity: float = 0.8) -> list[tup
         return is_candidate and 1 - edit_distance(forms[a], forms[b]) / longer >= min_similarity
 
     texts = [(doc_id, text.split("\n")) for doc_id, text, *_ in sorted(documents)]
-    forms = sorted({form for _, lines in texts for form in map(form_of, lines) if len(form.encode()) >= 12})
+    forms = sorted({form for _, lines in texts for form in map(form_of, lines) if form})
     hashes, gaps = [plain_simhash(form.encode()) for form in forms], [set(plain_gaps(form)) for form in forms]
     blocks = [{(mask, simhash & mask) for mask in pigeonhole_masks(8, 1)} for simhash in hashes]
     links = (pair for pair in combinations(range(len(forms)), 2) if is_link(*pair))
@@ -114,11 +114,18 @@ def test_the_query_equals_brute_force(spark, data_dir):
     assert found == brute_force(support.sample_documents(folder))
 
 
-def test_case_digits_and_marks_do_not_matter_and_short_lines_stay(spark):
+def test_case_digits_and_marks_do_not_matter_and_blank_lines_stay(spark):
     texts = ["Yes.\nUpdated on 2024-01-31 by Émile\n\nupdated on 1999/12/01, by éMILE!"]
     texts.append("Yes.\n\nUpdated on 00000000 byémile")
     found = remove_repeated_lines(corpus(spark, enumerate(texts)))
-    assert rows(found) == [(0, 4, [3], "Yes.\nUpdated on 2024-01-31 by Émile\n"), (1, 3, [2], "Yes.\n")]
+    assert rows(found) == [(0, 4, [3], "Yes.\nUpdated on 2024-01-31 by Émile\n"), (1, 3, [0, 2], "")]
+
+
+def test_short_lines_stay_only_once(spark):
+    # Page furniture, made up for the test.
+    texts = ["Read more\nA\n漢\n---\nRead more", "read more!\n---\na.\nB\n漢"]
+    found = remove_repeated_lines(corpus(spark, enumerate(texts)))
+    assert rows(found) == [(0, 5, [4], "Read more\nA\n漢\n---"), (1, 5, [0, 2, 4], "---\nB")]
 
 
 def test_a_hot_family_of_typos_in_small_tiles(spark, monkeypatch, as_if_large):

@@ -46,21 +46,20 @@ _RESULT = "doc_id LONG, n_lines LONG, removed_lines ARRAY<INT>, text BINARY"
 class LineRules:
     """When two lines are alike.
 
-    Normalising lower-cases a line, makes every digit 0, and drops ASCII punctuation and white space. Lines that
-    keep fewer than ``min_bytes`` are never removed. Two others are compared if their SimHashes are equal in
+    Normalising lower-cases a line, makes every digit 0, and drops ASCII punctuation and white space. Lines of which
+    nothing is left are layout, and stay. Two others, however short, are compared if their SimHashes are equal in
     ``agreeing_blocks`` of ``blocks`` blocks, or if they differ only within one sixth of their length. That includes
     all lines of ten or more characters that are one edit apart. They link if one minus their edit distance over the
     greater length is at least ``min_similarity``.
     """
 
     min_similarity: float = 0.8
-    min_bytes: int = 12
     blocks: int = 8
     agreeing_blocks: int = 2
 
     def __post_init__(self):
-        if self.min_bytes < fuzzy.SHINGLE_BYTES or not 0 < self.agreeing_blocks <= self.blocks <= 64:
-            raise ValueError(f"Need min_bytes >= {fuzzy.SHINGLE_BYTES} and 0 < agreeing_blocks <= blocks <= 64.")
+        if not 0 < self.agreeing_blocks <= self.blocks <= 64:
+            raise ValueError("Need 0 < agreeing_blocks <= blocks <= 64.")
 
     @cached_property
     def masks(self) -> list[int]:
@@ -104,7 +103,7 @@ def remove_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), block
     blocks = pinned(as_blocks(rows, block_bytes))
 
     def describe(batches):
-        return (_describe(block, open_block(content), rules) for block, content in tuples(batches, at_once=1))
+        return (_describe(block, open_block(content)) for block, content in tuples(batches, at_once=1))
 
     def places(batches):
         for _, content in tuples(batches, at_once=1):
@@ -122,7 +121,7 @@ def remove_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), block
         firsts = forms.join(groups, "node").groupBy("component").agg(F.min("first").alias("first"))
         staying = forms.join(groups, "node", "left_anti").select("first").union(firsts.select("first"))
         staying = pinned(staying.groupBy("first.block").agg(F.collect_list("first.index").alias("indexes")))
-    cleaned = revisit(blocks, staying, partial(_keep, min_bytes=rules.min_bytes), _RESULT)
+    cleaned = revisit(blocks, staying, _keep, _RESULT)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
@@ -137,18 +136,19 @@ def _normalised(lines: list[bytes]) -> list[bytes]:
     return pc.utf8_lower(stripped.view(pa.string())).view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _describe(block: int, docs: pa.RecordBatch, rules: LineRules) -> Columns:
+def _describe(block: int, docs: pa.RecordBatch) -> Columns:
     """The first line of each form in a block, and the number of its ``copies`` there."""
     lines, bounds = _split(docs["text"])
     forms, rows = _normalised(lines), arrays.row_numbers(bounds)
-    indexes = np.flatnonzero(np.fromiter(map(len, forms), np.int64) >= rules.min_bytes)
+    indexes = np.flatnonzero(np.fromiter(map(len, forms), np.int64))
     indexes = indexes[np.lexsort([docs[name].to_numpy()[rows[indexes]] for name in ("row_hash", "order")])]
     firsts: dict[bytes, int] = {}
     twins = np.fromiter((firsts.setdefault(forms[index], index) for index in indexes.tolist()), np.int64)
     indexes, copies = np.unique(twins, return_counts=True)
     forms, rows = [forms[index] for index in indexes.tolist()], rows[indexes]
     sketches, texts = np.empty(len(forms), _SKETCH), [form.decode() for form in forms]
-    sketches["simhash"], sketches["gapped"] = fuzzy.simhashes(forms), fuzzy.gapped_hashes(texts)
+    padded = [form.ljust(fuzzy.SHINGLE_BYTES) for form in forms]
+    sketches["simhash"], sketches["gapped"] = fuzzy.simhashes(padded), fuzzy.gapped_hashes(texts)
     sketches["length"] = [len(text) for text in texts]
     return {
         "digest": hash_strings(forms).view(np.int64),
@@ -197,11 +197,11 @@ def _candidates(bundles: DataFrame, blocks: DataFrame, rules: LineRules, scratch
     return scratch.table(revisit(blocks, wanted, fetch, _NODE)).withColumn("probes", F.col("postings"))
 
 
-def _keep(_: int, docs: pa.RecordBatch, staying: pa.Table, min_bytes: int) -> Iterator[Columns]:
+def _keep(_: int, docs: pa.RecordBatch, staying: pa.Table) -> Iterator[Columns]:
     lines, bounds = _split(docs["text"])
     stays = np.zeros(len(lines), bool)
     stays[staying["indexes"].combine_chunks().flatten().to_numpy()] = True
-    stays[~stays] = [len(form) < min_bytes for form in _normalised(list(compress(lines, ~stays)))]
+    stays[~stays] = [not form for form in _normalised(list(compress(lines, ~stays)))]
     removed, flags = np.flatnonzero(~stays), stays.tolist()
     rows = arrays.row_numbers(bounds)[removed]
     yield {
