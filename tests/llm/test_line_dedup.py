@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm import support
 from tests.llm.support import corpus, prose
 from tests.support import rows
-from tidemark.llm import arrays, linkage, queries
+from tidemark.llm import arrays, edit_join, linkage, queries
 from tidemark.llm.fuzzy import edit_bound, edit_distance, gapped_hashes, high_words, pigeonhole_masks, simhashes
 from tidemark.llm.line_dedup import LineRules, remove_repeated_lines
 
@@ -38,14 +38,13 @@ def brute_force(documents: list[tuple], min_similarity: float = 0.8) -> list[tup
         return re.sub("[0-9]", "0", re.sub(f"[{re.escape(string.punctuation + string.whitespace)}]", "", line.lower()))
 
     def is_link(a: int, b: int) -> bool:
-        longer = max(len(forms[a]), len(forms[b]))
-        is_candidate = len(blocks[a] & blocks[b]) >= 2 or not gaps[a].isdisjoint(gaps[b])
-        return is_candidate and 1 - edit_distance(forms[a], forms[b]) / longer >= min_similarity
+        shorter, longer = sorted((len(forms[a]), len(forms[b])))
+        if shorter / longer < min_similarity:
+            return False
+        return (longer - edit_distance(forms[a], forms[b])) / longer >= min_similarity
 
     texts = [(doc_id, text.split("\n")) for doc_id, text, *_ in sorted(documents)]
     forms = sorted({form for _, lines in texts for form in map(form_of, lines) if form})
-    hashes, gaps = [plain_simhash(form.encode()) for form in forms], [set(plain_gaps(form)) for form in forms]
-    blocks = [{(mask, simhash & mask) for mask in pigeonhole_masks(8, 1)} for simhash in hashes]
     links = (pair for pair in combinations(range(len(forms)), 2) if is_link(*pair))
     group_of, first_of, results = dict(zip(forms, support.components(len(forms), links))), {}, []
     for doc_id, lines in texts:
@@ -108,6 +107,15 @@ def test_every_line_with_one_typo_goes_however_short_it_is(spark):
     assert rows(found, "doc_id", "removed_lines") == [(0, []), (1, list(range(300)))]
 
 
+def test_scattered_typos_link_up_to_the_threshold_and_no_further(spark):
+    # Corrupted lines, made up for the test: every fifth letter is replaced, and in the last text one more.
+    lines = [re.sub(r"\W", "", prose(length, length))[:length] for length in (5, 10, 15, 60, 120, 280, 600, 2000)]
+    near = [re.sub("(....).", r"\1x", line) for line in lines]
+    far = ["z" + re.sub("(..).(..)", r"\1z\2", line)[1:] for line in lines]
+    found = remove_repeated_lines(corpus(spark, enumerate(map("\n".join, (lines, near, far)))))
+    assert rows(found, "doc_id", "removed_lines") == [(0, []), (1, list(range(len(lines)))), (2, [])]
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     found = rows(queries.repeated_lines(spark, folder), "doc_id", "n_lines", "removed_lines", "text")
@@ -130,6 +138,7 @@ def test_short_lines_stay_only_once(spark):
 
 def test_a_hot_family_of_typos_in_small_tiles(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(linkage, "TILE_NODES", 16)
+    monkeypatch.setattr(edit_join, "TILE_TEXTS", 16)
     documents = [(n, f"{with_typos(prose(0, 40), n, n % 7)}\n{prose(n + 1, 20)}") for n in range(210)]
     found = rows(remove_repeated_lines(corpus(spark, documents), LineRules(min_similarity=0.98), block_bytes=20_000))
     assert found == brute_force(documents, 0.98) != brute_force(documents, 0.8)
@@ -147,7 +156,9 @@ def test_odd_rows_and_clashing_columns(spark):
         (1, 3, []),
         (1, 3, []),
         (1, 3, [0, 1, 2]),
-        *((doc_id, lines, []) for doc_id, lines in {2: 1, 3: 1, 4: 3, 5: 1, 6: 1, 7: 3}.items()),
+        *((doc_id, lines, []) for doc_id, lines in {2: 1, 3: 1, 4: 3, 5: 1, 6: 1}.items()),
+        # Upper case spells ß as SS, which leaves these lines more than 0.9 similar to those of the first document.
+        (7, 3, [0, 1, 2]),
         (2**63 - 2, 3, [0, 1, 2]),
     ]
 

@@ -140,6 +140,26 @@ def edit_bound(ours: str, theirs: str) -> int:
     return edits + max(len(ours) - row, len(theirs) - column)
 
 
+def within_edits(ours: str, theirs: str, edits: int) -> bool:
+    """Whether the distance is at most ``edits``.
+
+    Two lower bounds turn unrelated strings away first: the number of separate pieces of ``ours`` that ``theirs`` lacks
+    within reach, and the distance that remains when both lose equally many last characters.
+    """
+    left, right = (len(theirs) - len(ours) - edits) // 2, (len(theirs) - len(ours) + edits) // 2
+    start = first = lacking = 0
+    for end in range(1, len(ours) + 1):
+        if ours[start:end] not in theirs[first : end + right]:
+            start, first, lacking = end, max(0, end + left), lacking + 1
+            if lacking > edits:
+                return False
+
+    shorter = min(len(ours), len(theirs))
+    cuts = [shorter - kept for kept in (3 * edits // 2 + 4, 5 * edits // 2 + 8) if kept < shorter]
+    distances = (edit_distance(ours[: len(ours) - cut], theirs[: len(theirs) - cut]) for cut in (*cuts, 0))
+    return edit_bound(ours, theirs) <= edits or all(distance <= edits for distance in distances)
+
+
 def edit_distance(ours: str, theirs: str) -> int:
     """The Levenshtein distance.
 

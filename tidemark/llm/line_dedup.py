@@ -1,9 +1,9 @@
 """Fuzzy line deduplication: of each connected group of similar lines in a corpus, only the first occurrence stays.
 
-Lines are normalised, and equal ones merged into *forms*. Forms whose SimHashes agree in enough blocks are
-candidates, and link if their edit similarity is high enough. One typo flips many bits of a short line's SimHash, so
-the pigeonhole is applied to the line as well: forms that agree in all but one of six parts are candidates too. Keys
-are counted first, so only the few forms that share one are joined, and only their texts are fetched.
+Lines are normalised, and equal ones merged into *forms*. Forms link if their edit similarity is high enough.
+A first pass connects close copies cheaply: forms whose SimHashes agree in enough blocks, or whose texts agree in all
+but one of six parts. Its keys are counted first, so only the few forms that share one are joined. An exact search
+(``edit_join``) then finds every link between the groups that are still apart.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tidemark.llm import arrays, fuzzy
 from tidemark.llm.blocks import BLOCK_BYTES, as_blocks, open_block, revisit
 from tidemark.llm.documents import id_order, pick, row_hash, whole_text
+from tidemark.llm.edit_join import edit_links
+from tidemark.llm.graph import connected_components
 from tidemark.llm.linkage import linked_groups
 from tidemark.llm.scratch import Scratch, pinned, scratch_space
 from tidemark.llm.tally import Route, Tally
@@ -39,6 +41,7 @@ _PLACE = ("order", "row_hash", "block", "index")
 _FORM = "node LONG, order LONG, row_hash LONG, block LONG, index INT"
 _CANDIDATE = "block LONG, index INT, node LONG, rank DOUBLE, postings ARRAY<LONG>"
 _NODE = "node LONG, rank DOUBLE, postings ARRAY<LONG>, payload BINARY"
+_TEXT = "component LONG, length INT, text STRING"
 _RESULT = "doc_id LONG, n_lines LONG, removed_lines ARRAY<INT>, text BINARY"
 
 
@@ -47,10 +50,11 @@ class LineRules:
     """When two lines are alike.
 
     Normalising lower-cases a line, makes every digit 0, and drops ASCII punctuation and white space. Lines of which
-    nothing is left are layout, and stay. Two others, however short, are compared if their SimHashes are equal in
-    ``agreeing_blocks`` of ``blocks`` blocks, or if they differ only within one sixth of their length. That includes
-    all lines of ten or more characters that are one edit apart. They link if one minus their edit distance over the
+    nothing is left are layout, and stay. Two others, however short, link if one minus their edit distance over the
     greater length is at least ``min_similarity``.
+
+    The first pass compares lines whose SimHashes are equal in ``agreeing_blocks`` of ``blocks`` blocks. Those two
+    numbers change the work, but never the result.
     """
 
     min_similarity: float = 0.8
@@ -116,8 +120,10 @@ def remove_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), block
         node = F.monotonically_increasing_id().alias("node")
         bundles = scratch.table(as_blocks(merged.select(node, "sketch", "rank", "first.*")))
 
-        groups = linked_groups(_candidates(bundles, blocks, rules, scratch), rules.matcher, scratch)
+        known = linked_groups(_candidates(bundles, blocks, rules, scratch), rules.matcher, scratch)
         forms = map_batches(bundles, places, _FORM).select("node", F.struct(*_PLACE).alias("first"))
+        links = edit_links(scratch.table(_texts(forms, known, blocks)), rules.min_similarity, scratch)
+        groups = connected_components(scratch.table(links).union(known), scratch)
         firsts = forms.join(groups, "node").groupBy("component").agg(F.min("first").alias("first"))
         staying = forms.join(groups, "node", "left_anti").select("first").union(firsts.select("first"))
         staying = pinned(staying.groupBy("first.block").agg(F.collect_list("first.index").alias("indexes")))
@@ -197,6 +203,19 @@ def _candidates(bundles: DataFrame, blocks: DataFrame, rules: LineRules, scratch
     return scratch.table(revisit(blocks, wanted, fetch, _NODE)).withColumn("probes", F.col("postings"))
 
 
+def _texts(forms: DataFrame, known: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The text of every form, and its ``known`` component. A form without one is its own."""
+
+    def fetch(_: int, docs: pa.RecordBatch, wanted: pa.Table) -> Iterator[Columns]:
+        lines, _ = _split(docs["text"])
+        texts = [form.decode() for form in _normalised([lines[index] for index in wanted["index"].to_numpy()])]
+        yield {"component": wanted["component"], "length": list(map(len, texts)), "text": texts}
+
+    component = F.coalesce("component", "node").alias("component")
+    wanted = forms.join(known, "node", "left").select("first.block", "first.index", component)
+    return revisit(blocks, wanted, fetch, _TEXT)
+
+
 def _keep(_: int, docs: pa.RecordBatch, staying: pa.Table) -> Iterator[Columns]:
     lines, bounds = _split(docs["text"])
     stays = np.zeros(len(lines), bool)
