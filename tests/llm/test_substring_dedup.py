@@ -6,6 +6,7 @@ import re
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,10 @@ from hypothesis import strategies as st
 from tests.llm import support
 from tests.llm.support import corpus, in_order, null_last, prose
 from tests.support import rows
-from tidemark.llm import queries
+from tidemark.llm import queries, substring_dedup
 from tidemark.llm.substring_dedup import remove_repeated_substrings
 from tidemark.llm.suffixes import SuffixArray
+from tidemark.llm.tally import Route
 
 
 def brute_force(documents: list[tuple], length: int = 50) -> list[tuple]:
@@ -72,6 +74,27 @@ def test_overlapping_periodic_and_hot_repeats_through_relays(spark, as_if_large,
     assert removed_from(corpus(spark, documents), **options) == brute_force(documents, length)
 
 
+def block_of(texts: list[str], first_id: int = 0) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": first_id + np.arange(len(texts)), "text": [text.encode() for text in texts]})
+
+
+def test_a_bucket_answers_each_block_once_however_many_sorts_it_takes(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SEGMENTS_PER_SORT", 10)
+    search, chunks = substring_dedup._Search(50, 4096, Route((1,), 40)), []
+    for block in range(3):
+        docs = block_of([prose(1, 400)], first_id=block)
+        labels = substring_dedup._Labels(docs, 50)
+        *_, sent = search.send(block, docs, labels, np.full(len(labels.keys), 3))
+        chunks.append(sent["segments"][0])
+    _, *answers = search.receive(pa.table({"segments": chunks}), hop=0)
+    assert sorted(block for answer in answers for block in answer["block"]) == [1, 2]
+
+
+def test_copies_within_a_block_do_not_make_a_label_hot():
+    once, often = (substring_dedup._Labels(block_of([prose(1, 40)] * copies), 50) for copies in (1, 500))
+    assert often.recurs.all() and np.array_equal(often.keys[often.weights], once.keys)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     documents = support.odd_documents()
     assert removed_from(support.with_clashing_columns(corpus(spark, documents))) == brute_force(documents)
