@@ -1,4 +1,4 @@
-"""Find the markets that are too large for one task, and split them."""
+"""Keep tasks small: deal markets to enough partitions, and split those that are too large for one task."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from tidemark.sources.inputs import small_table
 
 ROWS_PER_TASK = 2_000_000
 
+# A row takes 10 to 20 bytes in a shuffle, but up to a kilobyte in the hash tables and sorts that follow it.
+ROWS_PER_PARTITION = 250_000
+
 # A table of up to this many hot markets is broadcast. A longer one is joined by a shuffle.
 BROADCAST_MARKETS = 100_000
 
@@ -38,14 +41,24 @@ def split_off_hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     return tuple(rows.join(hot, "market_id", kind).select(rows.columns) for kind in ("left_anti", "left_semi"))
 
 
-def per_market(rows: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def by_market(rows: DataFrame, size: int) -> DataFrame:
+    """Shuffle whole markets into as many partitions as ``size`` rows need.
+
+    Adaptive execution goes by compressed bytes and never adds partitions, so it is left only the small tables.
+    """
+    partitions, cores = -(-size // ROWS_PER_PARTITION), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(partitions, cores), "market_id") if partitions > 1 else rows.repartition("market_id")
+
+
+def per_market(rows: DataFrame, operator: Callable[[DataFrame], DataFrame], size: int | None = None) -> DataFrame:
     """The same as ``operator(rows)``, for an operator that regroups each market's rows several times.
 
-    Ordinary markets are shuffled once, after which none of the operator's groupings needs a shuffle.
+    Ordinary markets are shuffled once, :func:`by_market`, after which none of the operator's groupings needs a shuffle.
     Hot markets keep all of its fine-grained ones. Telling them apart costs a scan of the market ids.
+    The rows are also counted, unless their ``size`` is given.
     """
     ordinary, hot = split_off_hot_markets(rows)
-    result = operator(ordinary.repartition("market_id"))
+    result = operator(by_market(ordinary, rows.count() if size is None else size))
     return result if hot is None else result.unionByName(operator(hot))
 
 
