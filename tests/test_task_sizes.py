@@ -11,6 +11,7 @@ PARTITIONS = 20
 
 QUERIES = [
     ("snapshot_conflicts", "logs"),
+    ("chain_linked_index", "quotes"),
 ]
 
 
