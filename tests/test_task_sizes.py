@@ -12,6 +12,7 @@ PARTITIONS = 20
 QUERIES = [
     ("snapshot_conflicts", "logs"),
     ("chain_linked_index", "quotes"),
+    ("source_row_counts", "logs"),
 ]
 
 
