@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same, day, land, logs_of, moody_market, quote, stated
-from tidemark.operators import skew
+from tidemark.operators import model, skew
 from tidemark.plans import all_queries
 from tidemark.sources.inputs import read_logs
 
@@ -42,3 +42,27 @@ def test_the_number_of_rows_sets_the_number_of_tasks(spark, request, name, table
     result = all_queries()[name](spark, folder)
     assert result.rdd.getNumPartitions() == PARTITIONS
     assert_same(result, stated(folder, name))
+
+
+@pytest.mark.parametrize("name", ["stream_model_report"])
+def test_a_large_batch_is_aligned_and_fitted_in_small_tasks(spark, logs, monkeypatch, name):
+    fit_markets, partitions = model.fit_markets, []
+
+    def watched(aligned, *options):
+        fitted = fit_markets(aligned, *options)
+        partitions.extend(step.rdd.getNumPartitions() for step in (aligned, fitted))
+        return fitted
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(model, "fit_markets", watched)
+    assert_same(all_queries()[name](spark, logs), stated(logs, name))
+    assert partitions == [PARTITIONS] * 2
+
+
+@pytest.mark.parametrize("name", ["join_sources", "sentiment_index", "sentiment_revisions"])
+def test_large_logs_with_a_hot_market_align_like_small_ones(spark, logs, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    land(tmp_path, **logs_of({-1: moody_market(99, 300)}))
+    land(tmp_path, **logs_of({-1: moody_market(98, 400)}, run=1))
+    assert skew.hot_markets(read_logs(spark, logs)).count() == 1
+    assert_same(all_queries()[name](spark, logs), stated(logs, name))

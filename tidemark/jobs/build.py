@@ -36,7 +36,7 @@ def build_index(spark: SparkSession, store: str, output: str, settings: Settings
     """
     publication = Publication(spark, output)
     editions = [publication.index, publication.index_csv] if settings.csv else [publication.index]
-    _publish(align_sources(SnapshotStore(spark, store).lines()), publication, editions, settings)
+    _publish(model.fit_lines(SnapshotStore(spark, store).lines(), settings), publication, editions, settings)
     return publication
 
 
@@ -47,20 +47,20 @@ def build_index_from_files(
     publication = Publication(spark, output)
     with cached(parse_files(spark, raw, aliases)) as parsed:
         publication.rejected_lines.replace(csv_files.rejected_lines(parsed))
-        aligned = align_sources(csv_files.dated_lines(parsed), csv_files.file_precedence())
-        _publish(aligned, publication, [publication.index_csv], settings)
+        fitted = model.fit_lines(csv_files.dated_lines(parsed), settings, csv_files.file_precedence())
+        _publish(fitted, publication, [publication.index_csv], settings)
     return publication
 
 
 def _publish(
-    aligned: DataFrame, publication: Publication, editions: Sequence[Table | CsvFolder], settings: Settings
+    fitted: DataFrame, publication: Publication, editions: Sequence[Table | CsvFolder], settings: Settings
 ) -> None:
-    with cached(model.fit_markets(aligned, settings)) as markets:
+    with cached(fitted) as markets:
         _require_every_source(markets)
         # Scoring unpacks each market's days in order, so the files need no sort.
         index = model.score(markets.where(model.long_enough(settings.lag_rows)))
         report = partial(publication.model_report.replace, model_report(markets, settings.lag_rows))
-        run_together(aligned.sparkSession, [*(partial(edition.replace, index) for edition in editions), report])
+        run_together(fitted.sparkSession, [*(partial(edition.replace, index) for edition in editions), report])
     log.info("Published the index at %s; skipped markets are in %s.", editions[0].path, publication.model_report.path)
 
 
@@ -74,7 +74,7 @@ def republish(lines: DataFrame, touched: DataFrame, publication: Publication, se
         table.compact()
         table.upsert(rows, cleared=touched)
 
-    with cached(model.fit_markets(align_sources(lines), settings)) as markets:
+    with cached(model.fit_lines(lines, settings)) as markets:
         markets.count()
         index = partial(upsert, publication.index, model.score(markets.where(model.long_enough(settings.lag_rows))))
         report = partial(upsert, publication.model_report, model_report(markets, settings.lag_rows))

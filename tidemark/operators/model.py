@@ -20,6 +20,7 @@ from tidemark.functions.matrices import matrix_udf
 from tidemark.functions.numbers import finite, or_zero
 from tidemark.operators.panel import MARKET_DATES, proxy_panel, source_coverage
 from tidemark.operators.reconcile import align_sources
+from tidemark.operators.skew import by_market
 
 
 def index_of_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,13 +28,20 @@ def index_of_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return sentiment_index(proxy_panel(align_sources(lines), settings.volatility_rows), settings.lag_rows)
 
 
-def fit_markets(aligned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def fit_lines(lines: DataFrame, settings: Settings = DEFAULTS, precedence: Column | None = None) -> DataFrame:
+    """:func:`fit_markets` straight from snapshot lines, whose number sizes the tasks of every step."""
+    size = lines.count()
+    return fit_markets(align_sources(lines, precedence, size), settings, size)
+
+
+def fit_markets(aligned: DataFrame, settings: Settings = DEFAULTS, size: int = 0) -> DataFrame:
     """One row for every market, from one pass: its source coverage, and its :func:`fit` if it has a panel.
 
     Without one, ``days`` is null and the model is that of a single day of zeros.
+    ``size`` is the number of lines behind ``aligned``; if it is left out, the session sizes the tasks.
     """
     # The join would add this filter to one side only, and the sides would then no longer share the shuffle.
-    aligned = aligned.where("market_id IS NOT NULL").repartition("market_id")
+    aligned = by_market(aligned.where("market_id IS NOT NULL"), size)
     packed = pack_days(add_lags(proxy_panel(aligned, settings.volatility_rows), settings.lag_rows))
     return fit(source_coverage(aligned).join(packed.hint("merge"), "market_id", "left"))
 

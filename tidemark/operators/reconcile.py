@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.catalog import BY_SOURCE_DATE, MARKET, MEASURES, SOURCE_OF, SOURCES, STORED_PROXIES, Source
 from tidemark.functions.columns import lookup, record
 from tidemark.operators.ranking import first_row
+from tidemark.operators.skew import aggregated
 
 LINE_POSITION = ("is_backfill", "run_date", "line_no")
 
@@ -75,18 +76,19 @@ def displacing_lines(candidates: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def align_sources(lines: DataFrame, precedence: Column | None = None) -> DataFrame:
+def align_sources(lines: DataFrame, precedence: Column | None = None, size: int | None = None) -> DataFrame:
     """One row per market and date of any source: the winning values, and the set of ``sources`` that have the date.
 
     The line with the least ``precedence`` wins, by default :func:`line_precedence`. One aggregate
-    over all four sources does the work of four deduplications and three joins.
+    over all four sources does the work of four deduplications and three joins. To keep its tasks
+    small, the lines are counted first, unless their ``size`` is given.
     """
-    winners = (
+    winners = [
         F.expr(f"min_by({proxy}, precedence) FILTER (WHERE source_name = '{SOURCE_OF[proxy].name}') AS {proxy}")
         for proxy in STORED_PROXIES
-    )
+    ]
     ranked = lines.withColumn("precedence", line_precedence() if precedence is None else precedence)
-    return ranked.groupBy("market_id", "obs_date").agg(sources_seen(), *winners)
+    return aggregated(ranked, lambda rows: rows.groupBy("market_id", "obs_date").agg(sources_seen(), *winners), size)
 
 
 def on_market_dates(aligned: DataFrame) -> DataFrame:
@@ -109,7 +111,9 @@ def align_editions(lines: DataFrame) -> DataFrame:
         return F.struct(F.lit(is_old).alias("is_old"), sources.alias("sources"), *map(winner, STORED_PROXIES))
 
     is_old = F.col("run_date") < lines.agg(F.max("run_date")).scalar()
-    dates = lines.withColumns({"precedence": line_precedence(), "is_old": is_old}).groupBy("market_id", "obs_date")
-    editions = dates.agg(F.array(edition(True), edition(False)).alias("both")).select("*", F.inline_outer("both"))
+    ranked = lines.withColumns({"precedence": line_precedence(), "is_old": is_old})
+    both = F.array(edition(True), edition(False)).alias("both")
+    dates = aggregated(ranked, lambda rows: rows.groupBy("market_id", "obs_date").agg(both))
+    editions = dates.select("*", F.inline_outer("both"))
     market = record(id="market_id", is_old="is_old").alias("market_id")
     return editions.where("sources IS NOT NULL").select(market, "obs_date", "sources", *STORED_PROXIES)

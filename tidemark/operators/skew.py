@@ -62,6 +62,16 @@ def per_market(rows: DataFrame, operator: Callable[[DataFrame], DataFrame], size
     return result if hot is None else result.unionByName(operator(hot))
 
 
+def aggregated(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], size: int | None = None) -> DataFrame:
+    """The same as ``aggregate(rows)``, for a single grouping that leaves many groups in each market.
+
+    A scan task would hold all groups of its split, which may have tens of millions of well-compressed rows.
+    So a table of more rows than one task should take is grouped :func:`per_market`, after its shuffle.
+    """
+    size = rows.count() if size is None else size
+    return per_market(rows, aggregate, size) if size > ROWS_PER_TASK else aggregate(rows)
+
+
 def salted(rows: DataFrame, hot: DataFrame | None, spread_by: str) -> DataFrame:
     """Add the ``salt`` of the large side of a join. Rows that agree in ``spread_by`` stay together."""
     return _with_salts(rows, hot).withColumn("salt", F.pmod(F.xxhash64(spread_by), "salts")).drop("salts")
