@@ -44,7 +44,7 @@ def test_the_number_of_rows_sets_the_number_of_tasks(spark, request, name, table
     assert_same(result, stated(folder, name))
 
 
-@pytest.mark.parametrize("name", ["stream_model_report"])
+@pytest.mark.parametrize("name", ["stream_model_report", "stream_refresh_index"])
 def test_a_large_batch_is_aligned_and_fitted_in_small_tasks(spark, logs, monkeypatch, name):
     fit_markets, partitions = model.fit_markets, []
 
