@@ -13,6 +13,7 @@ QUERIES = [
     ("snapshot_conflicts", "logs"),
     ("chain_linked_index", "quotes"),
     ("source_row_counts", "logs"),
+    ("constituent_changes", "quotes"),
 ]
 
 
