@@ -14,6 +14,7 @@ QUERIES = [
     ("chain_linked_index", "quotes"),
     ("source_row_counts", "logs"),
     ("constituent_changes", "quotes"),
+    ("coin_rolling_volatility", "quotes"),
 ]
 
 
