@@ -15,6 +15,7 @@ QUERIES = [
     ("source_row_counts", "logs"),
     ("constituent_changes", "quotes"),
     ("coin_rolling_volatility", "quotes"),
+    ("price_outliers", "quotes"),
 ]
 
 
