@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import assert_same, day, land, logs_of, moody_market, quote, stated
+from tests.support import assert_same, attempt, day, land, logs_of, moody_market, quote, stated
 from tidemark.operators import model, skew
 from tidemark.plans import all_queries
 from tidemark.sources.inputs import read_logs
+from tidemark.sources.store import SnapshotStore
 
 PARTITIONS = 20
 
@@ -69,3 +70,16 @@ def test_large_logs_with_a_hot_market_align_like_small_ones(spark, logs, tmp_pat
     land(tmp_path, **logs_of({-1: moody_market(98, 400)}, run=1))
     assert skew.hot_markets(read_logs(spark, logs)).count() == 1
     assert_same(all_queries()[name](spark, logs), stated(logs, name))
+
+
+def test_the_logs_are_copied_into_a_store_in_small_tasks(spark, logs, tmp_path, monkeypatch):
+    replace_all, partitions = SnapshotStore.replace_all, []
+
+    def watched(store, lines):
+        partitions.append(lines.rdd.getNumPartitions())
+        replace_all(store, lines)
+
+    land(tmp_path, feed_payloads=attempt(5), search_exports=[])
+    monkeypatch.setattr(SnapshotStore, "replace_all", watched)
+    assert_same(all_queries()["upsert_snapshots"](spark, logs), stated(logs, "upsert_snapshots"))
+    assert partitions == [PARTITIONS]
