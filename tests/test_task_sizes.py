@@ -17,6 +17,7 @@ QUERIES = [
     ("constituent_changes", "quotes"),
     ("coin_rolling_volatility", "quotes"),
     ("price_outliers", "quotes"),
+    ("cap_index_volatility", "quotes"),
 ]
 
 
