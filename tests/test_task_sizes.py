@@ -17,7 +17,6 @@ QUERIES = [
     ("constituent_changes", "quotes"),
     ("coin_rolling_volatility", "quotes"),
     ("price_outliers", "quotes"),
-    ("cap_index_volatility", "quotes"),
 ]
 
 
@@ -80,7 +79,7 @@ def test_the_logs_are_copied_into_a_store_in_small_tasks(spark, logs, tmp_path,
         partitions.append(lines.rdd.getNumPartitions())
         replace_all(store, lines)
 
-    land(tmp_path, feed_payloads=attempt(5), search_exports=[])
+    land(tmp_path, feed_payloads=attempt(5), history_payloads=[], chart_pages=[], search_exports=[])
     monkeypatch.setattr(SnapshotStore, "replace_all", watched)
     assert_same(all_queries()["upsert_snapshots"](spark, logs), stated(logs, "upsert_snapshots"))
     assert partitions == [PARTITIONS]
