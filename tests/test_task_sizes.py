@@ -17,6 +17,8 @@ QUERIES = [
     ("constituent_changes", "quotes"),
     ("coin_rolling_volatility", "quotes"),
     ("price_outliers", "quotes"),
+    ("cap_index_volatility", "quotes"),
+    ("cap_weighted_index", "quotes"),
 ]
 
 
