@@ -17,6 +17,7 @@ SPLIT_ROWS = 300
 
 QUERIES = [
     "chain_linked_index",
+    "source_row_counts",
 ]
 
 
