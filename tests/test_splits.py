@@ -18,6 +18,7 @@ SPLIT_ROWS = 300
 QUERIES = [
     "chain_linked_index",
     "source_row_counts",
+    "constituent_changes",
 ]
 
 
