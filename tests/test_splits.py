@@ -20,6 +20,7 @@ QUERIES = [
     "source_row_counts",
     "constituent_changes",
     "coin_rolling_volatility",
+    "price_outliers",
 ]
 
 
