@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 ROWS_PER_SPLIT = 1_000_000
 
@@ -38,6 +38,11 @@ def read_in_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame
     return rows.limit(0).union(read(reader))
 
 
+def splittable(rows: DataFrame) -> DataFrameWriter:
+    """A writer of files that fit into one split each. A row group of the default size might hold a hundred splits."""
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_SPLIT)
+
+
 def _copy_of(spark: SparkSession) -> SparkSession:
     copy = spark.newSession()
     for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.inputs import small_table, union_all
 from tidemark.sources.partitions import Partitioning
 from tidemark.sources.paths import create_marker, list_folder, read_marker
+from tidemark.sources.splits import read_in_splits, splittable
 
 # Changes are merged once there are more than this many.
 MAX_VERSIONS = 50
@@ -149,7 +150,7 @@ class Table:
         version = self._next_version()
         # A rebalance splits a large partition over many files. Sorting by market lets lookups skip row groups.
         clustered = rows.hint("rebalance", "part").sortWithinPartitions("part", *{"market_id"} & {*rows.columns})
-        clustered.write.partitionBy("part").parquet(self._folder(version))
+        splittable(clustered).partitionBy("part").parquet(self._folder(version))
         written = dict.fromkeys(touched) | dict.fromkeys(self._partitions_in(self._folder(version)), version)
         note = {"schema": self._schema_of(rows.drop("part")), "merged": contents.merged | written}
         create_marker(self.spark, f"{self.path}/_{version}.merged", json.dumps(note))
@@ -186,7 +187,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         version = self._next_version()
-        rows.write.parquet(self._folder(version))
+        splittable(rows).parquet(self._folder(version))
         create_marker(self.spark, f"{self.path}/_{version}.{kind}")
         self._schema = self._schema_of(rows)
         return self._visible(self._scan([version])).drop("version")
@@ -201,10 +202,13 @@ class Table:
         return self._load([self._folder(version) for version in versions])
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema + (", _cleared BOOLEAN" if self.key else "") + ", version INT")
-        return reader.parquet(*folders)
+        def read(session: SparkSession) -> DataFrame:
+            reader = session.read.option("basePath", self.path)
+            if self._schema:
+                reader = reader.schema(self._schema + (", _cleared BOOLEAN" if self.key else "") + ", version INT")
+            return reader.parquet(*folders)
+
+        return read_in_splits(self.spark, read)
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_cleared", F.lit(False)) if self.key else rows
