@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, attempt, day, land, logs_of, moody_market, quote, stated
 from tidemark.operators import skew
 from tidemark.plans import all_queries
-from tidemark.sources import splits
+from tidemark.sources import splits, table
 from tidemark.sources.inputs import read_table
 
 SPLIT_ROWS = 300
@@ -22,6 +22,7 @@ QUERIES = [
     "constituent_changes",
     "coin_rolling_volatility",
     "price_outliers",
+    "upsert_snapshots",
 ]
 
 
@@ -64,3 +65,20 @@ def test_splitting_changes_neither_the_rows_nor_the_session(spark, folder):
     assert quotes.schema == whole.schema and sorted(quotes.collect()) == sorted(whole.collect())
     assert largest_task(quotes) <= 2 * SPLIT_ROWS < largest_task(whole)
     assert quotes.sparkSession is spark and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("has_huge_key", [False, True])
+def test_many_changes_are_joined_in_small_tasks(spark, tmp_path, monkeypatch, request, has_huge_key):
+    monkeypatch.setattr(table, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(table, "ROWS_PER_SPLIT", SPLIT_ROWS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+
+    key = F.greatest(F.col("id") % 2000, F.lit(500 * has_huge_key)).alias("key")
+    stored = table.Table(spark, tmp_path, key=["key"])
+    stored.replace(spark.range(6000).select(key, F.lit("old").alias("value")))
+    stored.upsert(spark.range(1900, 2100).select(F.col("id").alias("key"), F.lit("new").alias("value")))
+    rows = stored.read()
+    assert dict(rows.groupBy("value").count().collect()) == {"old": 5700, "new": 200}
+    # Only a shuffle that is left to adaptive execution can have a key split.
+    assert (rows.rdd.getNumPartitions() >= 6000 // SPLIT_ROWS) != has_huge_key

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.inputs import small_table, union_all
 from tidemark.sources.partitions import Partitioning
 from tidemark.sources.paths import create_marker, list_folder, read_marker
-from tidemark.sources.splits import read_in_splits, splittable
+from tidemark.sources.splits import ROWS_PER_SPLIT, read_in_splits, splittable
 
 # Changes are merged once there are more than this many.
 MAX_VERSIONS = 50
@@ -183,7 +183,19 @@ class Table:
         if changes.count() <= MAX_BROADCAST_ROWS:
             return current(rows, F.broadcast(newest))
         touched = self._partitioning.is_in(self._partitions_of(changes))
-        return rows.where(~touched).unionByName(current(rows.where(touched), newest))
+        near = rows.where(touched)
+        return rows.where(~touched).unionByName(current(near, self._sized_for(near, newest)))
+
+    def _sized_for(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """``keys`` in as many partitions as the ``stored`` rows need. A join that shuffles those takes the number over.
+
+        Adaptive execution goes by compressed bytes, so it is left only small tables, and keys that it has to split.
+        """
+        size, largest = stored.groupBy(*self.key).count().agg(F.sum("count"), F.max("count")).first()
+        partitions = -(-(size or 0) // ROWS_PER_SPLIT)
+        if partitions <= self.spark.sparkContext.defaultParallelism or largest > ROWS_PER_SPLIT:
+            return keys
+        return keys.repartition(max(partitions, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), *self.key)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         version = self._next_version()
