@@ -23,6 +23,7 @@ QUERIES = [
     "coin_rolling_volatility",
     "price_outliers",
     "upsert_snapshots",
+    "cap_index_volatility",
 ]
 
 
