@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ ROWS_PER_PARTITION = 250_000
 # A table of up to this many hot markets is broadcast. A longer one is joined by a shuffle.
 BROADCAST_MARKETS = 100_000
 
+# The keys within hot markets are counted in this many slots, however many keys there are.
+_KEY_SLOTS = 4096
+
+Operator = Callable[[DataFrame], DataFrame]
+
 
 def hot_markets(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
     """All markets that exceed ``rows_per_task`` or one core's share of all rows, each with its number of ``salts``.
@@ -50,16 +55,49 @@ def by_market(rows: DataFrame, size: int) -> DataFrame:
     return rows.repartition(max(partitions, cores), "market_id") if partitions > 1 else rows.repartition("market_id")
 
 
-def per_market(rows: DataFrame, operator: Callable[[DataFrame], DataFrame], size: int | None = None) -> DataFrame:
+def by_key_range(rows: DataFrame, keys: Sequence[str], thin: Operator | None = None) -> DataFrame:
+    """Cut markets into ranges of ``keys``, in as many partitions as their rows need.
+
+    The rows of a key that is too large for one task first pass ``thin``, which must leave few of them. Without
+    ``thin``, a table with such a key stays unshuffled, so that the next grouping reduces it in the scan.
+    """
+    slot = F.pmod(F.xxhash64("market_id", *keys), F.lit(_KEY_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    if total <= ROWS_PER_PARTITION:
+        return rows
+    if crowded := [number for number, size in sizes.items() if size > ROWS_PER_TASK + total // _KEY_SLOTS]:
+        if thin is None:
+            return rows
+        rows = rows.where(~slot.isin(crowded)).unionByName(thin(rows.where(slot.isin(crowded))))
+    partitions, cores = -(-total // ROWS_PER_PARTITION), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(partitions, cores), "market_id", *keys)
+
+
+def per_market(
+    rows: DataFrame,
+    operator: Operator,
+    size: int | None = None,
+    split_by: Sequence[str] = (),
+    thin: Operator | None = None,
+) -> DataFrame:
     """The same as ``operator(rows)``, for an operator that regroups each market's rows several times.
 
     Ordinary markets are shuffled once, :func:`by_market`, after which none of the operator's groupings needs a shuffle.
     Hot markets keep all of its fine-grained ones. Telling them apart costs a scan of the market ids.
     The rows are also counted, unless their ``size`` is given.
+
+    ``split_by`` names keys of the operator's first grouping. In a large table, hot markets are then shuffled
+    :func:`by_key_range`, so that more rows make more tasks. ``thin`` may drop only rows that the operator ignores.
     """
+    size = rows.count() if size is None else size
     ordinary, hot = split_off_hot_markets(rows)
-    result = operator(by_market(ordinary, rows.count() if size is None else size))
-    return result if hot is None else result.unionByName(operator(hot))
+    result = operator(by_market(ordinary, size))
+    if hot is None:
+        return result
+    if split_by and size > ROWS_PER_TASK:
+        hot = by_key_range(hot, split_by, thin)
+    return result.unionByName(operator(hot))
 
 
 def aggregated(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], size: int | None = None) -> DataFrame:

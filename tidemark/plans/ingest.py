@@ -8,7 +8,7 @@ from tidemark.catalog import BY_RESPONSE, BY_RUN, DEFAULTS, MARKET, ONCHAIN, SEA
 from tidemark.jobs import daily
 from tidemark.jobs.loaders import daily_loaders, read_responses
 from tidemark.operators import feeds, outcomes
-from tidemark.operators.reconcile import distinct_lines
+from tidemark.operators.reconcile import LINE_POSITION, distinct_lines
 from tidemark.operators.skew import per_market
 from tidemark.plans.common import empty_if_refused, empty_store, raise_failures, store_on_logs
 from tidemark.session import checkpointed, scratch_folder
@@ -58,7 +58,7 @@ def upsert_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new daily files of all sources into a copy of the logs, and return all its lines."""
     store = empty_store(spark)
     # A market's lines stay together, so that the copy compresses as well as the logs do.
-    store.replace_all(per_market(read_logs(spark, folder), distinct_lines))
+    store.replace_all(per_market(read_logs(spark, folder), distinct_lines, split_by=LINE_POSITION, thin=distinct_lines))
     raise_failures(daily.ingest(spark, folder, store.path))
     return store.lines()
 

@@ -8,7 +8,7 @@ from tidemark.catalog import MARKET, SEARCH
 from tidemark.jobs.files import export_files, import_files, scan_files
 from tidemark.operators import audit, breaks, gaps, outcomes, rescale
 from tidemark.operators.panel import raw_panel
-from tidemark.operators.reconcile import distinct_lines, on_market_dates, winning_lines
+from tidemark.operators.reconcile import LINE_POSITION, distinct_lines, on_market_dates, winning_lines
 from tidemark.operators.skew import per_market
 from tidemark.plans.common import aligned_in
 from tidemark.session import scratch_folder
@@ -52,7 +52,7 @@ def index_build_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The files, rows, copies and dates stored per source and market."""
-    return per_market(read_logs(spark, folder), audit.source_row_counts)
+    return per_market(read_logs(spark, folder), audit.source_row_counts, split_by=("obs_date", *LINE_POSITION))
 
 
 def rank_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def rank_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The dates on which stored files disagree, with the value kept and the range of those hidden."""
-    return per_market(read_logs(spark, folder), audit.snapshot_conflicts)
+    return per_market(read_logs(spark, folder), audit.snapshot_conflicts, split_by=("obs_date",))
 
 
 def source_gaps(spark: SparkSession, folder: str) -> DataFrame:
