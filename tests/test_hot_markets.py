@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support import assert_same, land, logs_of, moody_market, stated
+from tests.support import assert_same, land, logs_of, moody_market, quote, stated
 from tests.test_splits import largest_task
-from tidemark.operators import audit, skew
+from tidemark.operators import audit, coins, skew
 from tidemark.plans import all_queries
 from tidemark.sources.inputs import read_logs
 
@@ -25,6 +25,18 @@ def logs(tmp_path) -> str:
     return land(tmp_path, **logs_of({1: moody_market(3, 300), 2: moody_market(4, 10)}, run=1))
 
 
+@pytest.fixture
+def quotes(tmp_path) -> str:
+    """A hot market whose 110 coins change ranks, and a small one. All prices jump on the last day."""
+    listings = [(1, coin) for coin in range(110)] + [(2, 0)]
+    listed = [
+        quote(f"coin-{coin}", (coin + run) % 110 + 1, coin + run % 3 + 1 + 99 * (run == 34), run, market=market)
+        for market, coin in listings
+        for run in range(35)
+    ]
+    return land(tmp_path, coin_quotes=listed)
+
+
 @pytest.fixture
 def most_rows_into(spark, monkeypatch):
     """Compare a query with its SQL, and tell the most rows in one task as ``module.step`` gets and groups them."""
@@ -56,3 +68,14 @@ def test_a_flood_of_one_line_is_counted_without_being_gathered(spark, logs, tmp_
     lines = read_logs(spark, logs)
     assert skew.by_key_range(lines, ["obs_date"]) is lines
     assert_same(all_queries()["source_row_counts"](spark, logs), stated(logs, "source_row_counts"))
+
+
+@pytest.mark.parametrize("name", ["constituent_changes", "top_n_by_cap"])
+def test_the_coins_of_a_hot_market_are_ranked_in_small_tasks(quotes, most_rows_into, name):
+    step = "constituents" if name == "top_n_by_cap" else name
+    assert most_rows_into(coins, step, name, quotes) <= 2 * PARTITION_ROWS
+
+
+def test_a_flood_of_corrections_and_copies_leaves_the_tasks_small(quotes, tmp_path, most_rows_into):
+    land(tmp_path, coin_quotes=[quote("coin-0", n, n, 3, hour=2 + n / 100) for n in range(TASK_ROWS)] * 2)
+    assert most_rows_into(coins, "day_quotes", "constituent_changes", quotes) <= 2 * PARTITION_ROWS

@@ -30,6 +30,11 @@ def day_quotes(quotes: DataFrame) -> DataFrame:
     return finite_doubles(last_by(quotes, BY_COIN_DAY, "quoted_at", ("quoted_at", *QUOTE_NUMBERS)))
 
 
+def latest_quotes(quotes: DataFrame) -> DataFrame:
+    """Each coin's latest quote per market and day, with all its columns as they are."""
+    return first_row(quotes, BY_COIN_DAY, [F.desc("quoted_at")])
+
+
 def _largest_first() -> list[Column]:
     return [F.desc("market_cap"), F.asc("coin_id")]
 
@@ -54,7 +59,7 @@ def cap_weighted(coins: DataFrame, keys: Sequence[str] = BY_RUN) -> DataFrame:
 
 def constituents(quotes: DataFrame, n: int = TOP_COINS) -> DataFrame:
     """Each market's ``n`` largest coins per day with their weights in its index."""
-    latest = finite_doubles(first_row(quotes, BY_COIN_DAY, [F.desc("quoted_at")]))
+    latest = finite_doubles(latest_quotes(quotes))
     return (
         largest_coins(latest, n)
         .withColumn("kept_cap", F.sum("market_cap").over(Series(BY_RUN, _largest_first()).whole))

@@ -9,14 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import coins, sketches
-from tidemark.operators.skew import per_market
+from tidemark.operators.skew import Operator, per_market
 from tidemark.plans.common import quotes_in
 from tidemark.sources.inputs import read_table
 
 
+def _across_coins(quotes: DataFrame, operator: Operator) -> DataFrame:
+    """Run an operator that ranks each day's coins. A hot market's tasks hold few days, so they pass on few coins."""
+    return per_market(quotes, operator, split_by=("run_date", "coin_id"), thin=coins.latest_quotes)
+
+
 def top_n_by_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's 100 largest coins per day, with their index weights."""
-    return per_market(quotes_in(spark, folder), coins.constituents)
+    return _across_coins(quotes_in(spark, folder), coins.constituents)
 
 
 def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +46,7 @@ def global_cap_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def constituent_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The coins that enter and leave each market's top 100."""
-    return per_market(quotes_in(spark, folder), coins.constituent_changes)
+    return _across_coins(quotes_in(spark, folder), coins.constituent_changes)
 
 
 def chain_linked_index(spark: SparkSession, folder: str) -> DataFrame:
