@@ -79,3 +79,8 @@ def test_the_coins_of_a_hot_market_are_ranked_in_small_tasks(quotes, most_rows_i
 def test_a_flood_of_corrections_and_copies_leaves_the_tasks_small(quotes, tmp_path, most_rows_into):
     land(tmp_path, coin_quotes=[quote("coin-0", n, n, 3, hour=2 + n / 100) for n in range(TASK_ROWS)] * 2)
     assert most_rows_into(coins, "day_quotes", "constituent_changes", quotes) <= 2 * PARTITION_ROWS
+
+
+@pytest.mark.parametrize("name", ["coin_rolling_volatility", "chain_linked_index"])
+def test_the_coins_of_a_hot_market_are_followed_in_small_tasks(quotes, most_rows_into, name):
+    assert most_rows_into(coins, "day_quotes", name, quotes) <= 2 * PARTITION_ROWS

@@ -19,6 +19,11 @@ def _across_coins(quotes: DataFrame, operator: Operator) -> DataFrame:
     return per_market(quotes, operator, split_by=("run_date", "coin_id"), thin=coins.latest_quotes)
 
 
+def _along_days(quotes: DataFrame, operator: Operator) -> DataFrame:
+    """Run an operator that follows each coin through time. A coin stays in one task, so its windows need no shuffle."""
+    return per_market(quotes, operator, split_by=("coin_id",), thin=coins.latest_quotes)
+
+
 def top_n_by_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's 100 largest coins per day, with their index weights."""
     return _across_coins(quotes_in(spark, folder), coins.constituents)
@@ -51,12 +56,12 @@ def constituent_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def chain_linked_index(spark: SparkSession, folder: str) -> DataFrame:
     """A cap-weighted index that does not jump when its coins change."""
-    return per_market(quotes_in(spark, folder), coins.chain_linked_index)
+    return _along_days(quotes_in(spark, folder), coins.chain_linked_index)
 
 
 def coin_rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Every coin's 30-row volatility, 7-row lag and first difference."""
-    return per_market(quotes_in(spark, folder), coins.coin_series)
+    return _along_days(quotes_in(spark, folder), coins.coin_series)
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
