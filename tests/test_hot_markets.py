@@ -84,3 +84,9 @@ def test_a_flood_of_corrections_and_copies_leaves_the_tasks_small(quotes, tmp_pa
 @pytest.mark.parametrize("name", ["coin_rolling_volatility", "chain_linked_index"])
 def test_the_coins_of_a_hot_market_are_followed_in_small_tasks(quotes, most_rows_into, name):
     assert most_rows_into(coins, "day_quotes", name, quotes) <= 2 * PARTITION_ROWS
+
+
+def test_outliers_are_found_in_small_tasks_beside_a_coin_quoted_all_day(quotes, tmp_path, most_rows_into):
+    ticks = [quote("busy", 1, n + 99 * (run == 33), run, hour=n / 4) for run in range(35) for n in range(60)]
+    land(tmp_path, coin_quotes=ticks)
+    assert most_rows_into(coins, "day_quotes", "price_outliers", quotes) <= 2 * PARTITION_ROWS

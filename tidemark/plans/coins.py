@@ -66,7 +66,7 @@ def coin_rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that lie far outside their coin's trailing range and would distort the index."""
-    return per_market(quotes_in(spark, folder), coins.price_outliers)
+    return _along_days(quotes_in(spark, folder), coins.price_outliers)
 
 
 def approx_cap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
