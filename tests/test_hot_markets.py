@@ -90,3 +90,14 @@ def test_outliers_are_found_in_small_tasks_beside_a_coin_quoted_all_day(quotes,
     ticks = [quote("busy", 1, n + 99 * (run == 33), run, hour=n / 4) for run in range(35) for n in range(60)]
     land(tmp_path, coin_quotes=ticks)
     assert most_rows_into(coins, "day_quotes", "price_outliers", quotes) <= 2 * PARTITION_ROWS
+
+
+def test_the_price_proxies_of_a_hot_market_start_from_small_tasks(quotes, most_rows_into):
+    assert most_rows_into(coins, "day_quotes", "cap_index_volatility", quotes) <= 2 * PARTITION_ROWS
+
+
+def test_a_hot_market_does_not_gather_the_price_proxies_of_the_others(spark, quotes, tmp_path):
+    land(tmp_path, coin_quotes=[quote("a", 1, run + 1, run, market=n) for n in range(3, 303) for run in range(35)])
+    proxies = all_queries()["cap_index_volatility"](spark, quotes)
+    assert_same(proxies, stated(quotes, "cap_index_volatility"))
+    assert largest_task(proxies) <= PARTITION_ROWS

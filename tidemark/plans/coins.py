@@ -41,7 +41,7 @@ def market_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_index_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """The two price proxies straight from the quotes: the cap-weighted price and its volatility."""
-    return coins.price_proxies(cap_weighted_index(spark, folder))
+    return _across_coins(quotes_in(spark, folder), lambda quotes: coins.price_proxies(coins.cap_weighted_index(quotes)))
 
 
 def global_cap_index(spark: SparkSession, folder: str) -> DataFrame:
