@@ -101,3 +101,8 @@ def test_a_hot_market_does_not_gather_the_price_proxies_of_the_others(spark, quo
     proxies = all_queries()["cap_index_volatility"](spark, quotes)
     assert_same(proxies, stated(quotes, "cap_index_volatility"))
     assert largest_task(proxies) <= PARTITION_ROWS
+
+
+def test_a_day_with_more_coins_than_a_task_takes_is_weighted_in_small_tasks(quotes, tmp_path, most_rows_into):
+    land(tmp_path, coin_quotes=[quote(f"new-{n}", n % 500, n, 7) for n in range(2 * TASK_ROWS)])
+    assert most_rows_into(coins, "day_quotes", "cap_weighted_index", quotes) <= 2 * PARTITION_ROWS

@@ -31,7 +31,7 @@ def top_n_by_cap(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's daily cap-weighted price, total cap and volume over its 100 largest coins."""
-    return per_market(quotes_in(spark, folder), coins.cap_weighted_index)
+    return _across_coins(quotes_in(spark, folder), coins.cap_weighted_index)
 
 
 def market_totals(spark: SparkSession, folder: str) -> DataFrame:
