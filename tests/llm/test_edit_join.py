@@ -1,14 +1,18 @@
 """The filters of the exact search never turn a similar pair away. All texts and their typos are made up."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import support
+from tidemark.llm import edit_join, edit_screen
 from tidemark.llm.edit_join import allowed_edits, may_link
 from tidemark.llm.fuzzy import edit_distance, within_edits
+from tidemark.llm.scratch import scratch_space
 
 SIMILARITIES = [0.3, 0.5, 0.7, 0.8, 0.9, 0.98, 1.0]
 
@@ -46,3 +50,73 @@ def test_all_allowed_edits_pass_wherever_they_fall(length, similarity):
     assert passed.diagonal().all() and all(map(within_edits, texts, others, edits.tolist()))
     if length >= 60 and similarity >= 0.8:
         assert passed.sum() == len(texts)
+
+
+def edits_of(texts: list[str], similarity: float = 0.8) -> np.ndarray:
+    return allowed_edits(np.array([len(text) for text in texts]), similarity)
+
+
+def edited(text: str, count: int, draw: random.Random) -> str:
+    """``text`` after ``count`` edits of one kind or of all, scattered over the whole or over a part of it."""
+    characters, kinds = list(text), draw.choice([[(0, 1)], [(1, 0)], [(1, 1)], [(0, 1), (1, 0), (1, 1)]])
+    low, high = draw.choice([(0, 1), (0, 0), (1, 1), (0, 0.3), (0.7, 1), (0, 0.8), (0.2, 1)])
+    for dropped, added in draw.choices(kinds, k=count):
+        place = round(draw.uniform(low, high) * (len(characters) - dropped))
+        characters[place : place + dropped] = draw.choice(text + "x" * len(text)) * added
+    return "".join(characters)
+
+
+def test_long_texts_of_the_same_few_syllables_are_turned_away():
+    draw = random.Random(0)
+    syllables = ["".join(draw.choices("etaoinshrdl", k=2 + n % 2)) for n in range(30)]
+    texts = ["".join(draw.choices(syllables, k=300))[:500] for _ in range(200)]
+    assert may_link(texts[:100], texts[100:], edits_of(texts[:100])).sum() <= 10
+
+
+def test_texts_in_other_letters_are_not_searched():
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(("abcdefgh", "efghijkl")[n % 3 == 0], k=200)) for n in range(4000)]
+    screen = edit_screen.Screen(texts, edits_of(texts))
+    searched = sum(len(rows) * len(panel) for rows, panel in screen.panels(screen.tile(texts)))
+    assert searched == 1334**2 + 2666**2
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+@pytest.mark.parametrize("length", [4, 20, 90, 300, 720, 1100])
+def test_no_bound_loses_a_pair_among_many_kinds_and_strips(monkeypatch, length, similarity):
+    monkeypatch.setattr(edit_screen, "_KIND_TEXTS", 100)
+    monkeypatch.setattr(edit_screen, "_PANEL", 70)
+    draw, alphabets = random.Random(length), ["ab", "abcdefghijklmnop", "ijklmnopqré\0😀漢"]
+    spread = 1 + length // 10 * (similarity != 0.8)
+    texts = ["".join(draw.choices(draw.choice(alphabets), k=length + n % spread)) for n in range(300)]
+    edits, numbers = edits_of(texts, similarity), np.arange(len(texts))
+    others = [edited(text, count, draw) for text, count in zip(texts, edits.tolist())]
+    assert may_link(texts, others, edits).diagonal().all()
+    assert all(may_link([texts[n]], [others[n]], edits[n : n + 1]).all() for n in range(40))
+    screen = edit_screen.Screen(texts, edits)
+    assert screen.by_prefixes(numbers, screen.tile(others), numbers).all()
+
+
+@pytest.mark.parametrize("length", [3, 63, 64, 65, 200])
+def test_prefixes_that_span_whole_texts_give_their_distance(length):
+    draw, numbers = random.Random(length), np.arange(100)
+    texts = ["".join(draw.choices("abcdé", k=length)) for _ in numbers]
+    others = ["x" * length, *(edited(text, draw.randrange(length), draw) for text in texts[1:])]
+    distances = np.array(list(map(edit_distance, texts, others)))
+    screen = edit_screen.Screen(texts, distances - numbers % 2)
+    assert screen.by_prefixes(numbers, screen.tile(others), numbers).tolist() == [True, False] * 50
+
+
+@pytest.mark.parametrize("tile_texts", [40, edit_join.TILE_TEXTS])
+def test_links_connect_the_same_groups_as_all_pairs(spark, monkeypatch, tile_texts):
+    monkeypatch.setattr(edit_join, "TILE_TEXTS", tile_texts)
+    draw = random.Random(0)
+    stems = ["".join(draw.choices("abcdé", k=draw.randrange(40, 60))) for _ in range(60)]
+    texts = sorted({edited(stem, count, draw) for stem in stems for count in (0, 6, 9, 11, 14)})
+    edits, pairs = edits_of(texts), combinations(range(len(texts)), 2)
+    expected = [(a, b) for a, b in pairs if edit_distance(texts[a], texts[b]) <= max(edits[a], edits[b])]
+    rows = [(number, len(text), text) for number, text in enumerate(texts)]
+    with scratch_space(spark) as scratch:
+        table = scratch.table(spark.createDataFrame(rows, "component LONG, length INT, text STRING"))
+        found = edit_join.edit_links(table, 0.8, scratch).collect()
+    assert support.components(len(texts), found) == support.components(len(texts), expected)
